@@ -1,6 +1,14 @@
-"""Handing reports over as Excel workbooks with a detail sheet and a summary sheet."""
+"""Handing reports over as Excel workbooks with a detail sheet and a summary sheet.
 
-from pyspark.sql import DataFrame
+A report with more lines than a sheet holds goes on in further volumes, each written by a task of
+its own. Each summary row is in the volume where its group first appears, and the total is in the
+first. Every export returns one row per report: its keys, ``workbooks``, ``detail_rows``,
+``summary_rows`` and both totals.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.functions import paths
@@ -14,75 +22,70 @@ from billmill.sources.workbook_writer import MAX_SHEET_ROWS, Sheet, path_segment
 from billmill.workspace import materialize, materialize_measured
 
 ORDER_SHEET, CONSOLIDATION_SHEET, SUMMARY_SHEET = "CONSOLIDADO", "RELATÓRIO", "SÍNTESE"
-
-# A sheet also needs a row for the captions, and one for the total.
-LINES_PER_WORKBOOK = MAX_SHEET_ROWS - 2
-
-
-def export_consolidations(
-    share: DataFrame, lines: DataFrame, folder: str, lines_per_workbook: int = LINES_PER_WORKBOOK
-) -> DataFrame:
-    """Write ``{client}/{month}/CONSOLIDADO_{client}.xlsx`` below ``folder``; one result row per share folder."""
-    client, month = paths.folder_client("folder"), F.substring_index("folder", "/", -1)
-    name = F.concat(F.lit(f"{paths.CONSOLIDATION_PREFIX}_"), report_form(client))
-    export = _Export(["folder"], (client, month, name), "share_id", CONSOLIDATION_SHEET, lines_per_workbook)
-    return export.write(filed_lines(share, lines), folder)
-
-
-def export_orders(detail: DataFrame, folder: str, lines_per_workbook: int = LINES_PER_WORKBOOK) -> DataFrame:
-    """Write ``{client}/{month}/{order}_{client}.xlsx`` from the cycle's order detail; one result row per order."""
-    client, month = F.col("client_folder"), F.col("month_year")
-    name = F.concat_ws("_", "order_number", client)
-    keys = ["order_number", "client_folder", "month_year"]
-    return _Export(keys, (client, month, name), "file_id", ORDER_SHEET, lines_per_workbook).write(detail, folder)
-
-
-class _Export:
-    """One workbook for each value of ``keys``, at the path that ``segments`` compute from them.
-
-    A report with more lines than a sheet holds goes on in further volumes, each written by a task of
-    its own. Each summary row is in the volume where its group first appears, and the total in the first.
-    """
-
-    def __init__(self, keys: list[str], segments: tuple, source_id: str, detail_sheet: str, lines_per_workbook: int):
-        self.keys = keys
-        self.source_id = source_id
-        self.detail_sheet = detail_sheet
-        self.lines_per_workbook = lines_per_workbook
-        volume = F.when(F.col("volume") > 1, F.format_string("~volume%d", "volume")).otherwise("")
-        self.path = F.concat(F.concat_ws("/", *map(path_segment, segments)), volume, F.lit(paths.WORKBOOK_SUFFIX))
-
-    def write(self, detail: DataFrame, folder: str) -> DataFrame:
-        """Write the files. Returns the keys, ``workbooks``, ``detail_rows``, ``summary_rows`` and both totals."""
-        detail, summary = self._in_volumes(detail)
-        files = summary.select(*self.keys, "volume").union(detail.select(*self.keys, "volume")).distinct()
-        files = materialize(files.withColumn("path", self.path), "workbook-paths")
-
-        def placed(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, files, [*self.keys, "volume"], null_is_key=True)
-
+VOLUME_MARK = "~volume"
+
+
+@dataclass(frozen=True)
+class WorkbookExport:
+    """Writes workbooks to ``{client}/{month}`` below ``folder``, replacing those of the same name."""
+
+    folder: str
+    # A sheet also needs a row for the captions, and one for the total.
+    lines_per_workbook: int = MAX_SHEET_ROWS - 2
+
+    def share_consolidations(self, share: DataFrame, lines: DataFrame) -> DataFrame:
+        """One ``CONSOLIDADO_{client}.xlsx`` for each share ``folder`` whose order reports have lines."""
+        report = _consolidation_path(paths.folder_client("folder"), F.substring_index("folder", "/", -1))
+        return self._write(filed_lines(share, lines), ["folder"], report, "share_id", CONSOLIDATION_SHEET)
+
+    def cycle_consolidations(self, detail: DataFrame) -> DataFrame:
+        """One ``CONSOLIDADO_{client}.xlsx`` for each client and month in the billing cycle's detail."""
+        report = _consolidation_path(F.col("client_folder"), F.col("month_year"))
+        return self._write(detail, ["client_folder", "month_year"], report, "file_id", CONSOLIDATION_SHEET)
+
+    def orders(self, detail: DataFrame) -> DataFrame:
+        """One ``{order}_{client}.xlsx`` for each order in the billing cycle's detail."""
+        keys = ["order_number", "client_folder", "month_year"]
+        report = _path(F.col("client_folder"), F.col("month_year"), F.concat_ws("_", "order_number", "client_folder"))
+        return self._write(detail, keys, report, "file_id", ORDER_SHEET)
+
+    def _write(self, detail: DataFrame, keys: list[str], report: Column, source_id: str, sheet: str) -> DataFrame:
+        """``report`` is the path, without ending, that the ``keys`` lead to. Lines go by ``source_id`` and row."""
+        detail = self._in_volumes(detail, keys, source_id)
+        summary = summarize_with_totals(detail, keys, lowest=["volume"]).withColumn("report", report)
+        summary = materialize(summary, "workbook-summaries")
         is_total = F.col("row_kind") == "TOTAL"
         labelled = summary.withColumn("projeto", F.when(is_total, "TOTAL").otherwise(F.col("projeto")))
+        volume = F.when(F.col("volume") > 1, F.concat(F.lit(VOLUME_MARK), "volume"))
+        path = F.concat_ws("", report, volume, F.lit(paths.WORKBOOK_SUFFIX))
         sheets = [
-            Sheet(self.detail_sheet, placed(detail), REPORT_CAPTIONS, (self.source_id, "row_no")),
-            Sheet(SUMMARY_SHEET, placed(labelled), SUMMARY_CAPTIONS, ("row_kind", *SUMMARY_KEYS)),
+            Sheet(sheet, detail.withColumn("path", path), REPORT_CAPTIONS, (source_id, "row_no")),
+            Sheet(SUMMARY_SHEET, labelled.withColumn("path", path), SUMMARY_CAPTIONS, ("row_kind", *SUMMARY_KEYS)),
         ]
-        written = materialize(write_workbooks(sheets, folder), "workbooks").join(files, "path")
-        counts = written.groupBy(*self.keys).agg(
+        written = materialize(write_workbooks(sheets, self.folder), "workbooks")
+        counts = written.groupBy(F.regexp_replace("path", rf"({VOLUME_MARK}\d+)?\.\w+\z", "").alias("report")).agg(
             F.count("*").alias("workbooks"),
             F.sum(F.col("row_counts")[0]).alias("detail_rows"),
             (F.sum(F.col("row_counts")[1]) - 1).alias("summary_rows"),
         )
-        return join_lookup(counts, summary.where(is_total).select(*self.keys, *SUMMARY_AMOUNTS), self.keys, null_is_key=True)
+        return counts.join(summary.where(is_total), "report").select(*keys, *counts.columns[1:], *SUMMARY_AMOUNTS)
 
-    def _in_volumes(self, detail: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The detail and its summary, each row with its ``volume``. Only long reports pay for numbering their lines."""
-        sizes = detail.groupBy(*self.keys).count().where(F.col("count") > self.lines_per_workbook)
+    def _in_volumes(self, detail: DataFrame, keys: list[str], source_id: str) -> DataFrame:
+        """Add each line's ``volume``. Only the lines of reports that need several are numbered."""
+        sizes = detail.groupBy(*keys).count().where(F.col("count") > self.lines_per_workbook)
         long_reports, seen = materialize_measured(sizes, "long-reports", reports=F.count("*"))
-        placed = detail.withColumn("volume", F.lit(1).cast("bigint"))
-        if seen["reports"]:
-            long, short = (join_lookup(placed, long_reports, self.keys, how, null_is_key=True) for how in ("semi", "anti"))
-            long = number_lines(long, self.source_id, "position", within=self.keys)
-            long = long.withColumn("volume", F.ceil(F.col("position") / self.lines_per_workbook))
-            placed = short.unionByName(long.drop("position"))
-        return placed, materialize(summarize_with_totals(placed, self.keys, lowest=["volume"]), "workbook-summaries")
+        detail = detail.withColumn("volume", F.lit(1).cast("bigint"))
+        if not seen["reports"]:
+            return detail
+        long, short = (join_lookup(detail, long_reports, keys, how, null_is_key=True) for how in ("semi", "anti"))
+        long = number_lines(long, source_id, "position", within=keys)
+        long = long.withColumn("volume", F.ceil(F.col("position") / self.lines_per_workbook))
+        return short.unionByName(long.drop("position"))
+
+
+def _path(*segments: Column) -> Column:
+    return F.concat_ws("/", *map(path_segment, segments))
+
+
+def _consolidation_path(client: Column, month: Column) -> Column:
+    return _path(client, month, F.concat_ws("_", F.lit(paths.CONSOLIDATION_PREFIX), report_form(client)))

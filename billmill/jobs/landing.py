@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.operators.orders import accepted_files, with_order_number
-from billmill.operators.sheets import (
-    ORDER_FIELD,
-    data_sheet,
-    exported_fields,
-    headers,
-    text_fields,
-    typed_fields,
-)
+from billmill.operators.sheets import ORDER_FIELD, data_sheet, exported_fields, headers, text_fields, typed_fields
 from billmill.schema import EXTRACT_FIELDS
 from billmill.sources.inbox import Inbox
+from billmill.sources.listings import new_workbooks
 from billmill.sources.tables import Table
 from billmill.sources.workbook_reader import Workbooks, read_workbooks
 from billmill.workspace import run_together
@@ -47,15 +41,23 @@ class Landing:
         return run_together(self.spark, lambda: self.lines.replace(lines), lambda: self.rejected.replace(rejected))[0]
 
 
-def receive_workbooks(files: DataFrame, inbox: Inbox) -> DataFrame:
-    """Add the Excel files that ``inbox`` lacks to it, with all their lines. Returns those that gave none, and why."""
+def receive_folder(folder: str, inbox: Inbox) -> None:
+    """Run :func:`receive_workbooks` on the files in ``folder`` that have arrived or changed since the last time."""
+    inbox.finish_drops()
+    receive_workbooks(new_workbooks(inbox.spark, folder, inbox.files()), inbox)
+
+
+def receive_workbooks(files: DataFrame, inbox: Inbox) -> None:
+    """Add the Excel files that ``inbox`` lacks to it. Those that give no lines also go to its ``rejected_files``."""
+    inbox.finish_drops()
     known = inbox.files().select(F.col("file_id").alias("workbook_id"))
     files = files.join(known, "workbook_id", "left_anti")
     books = read_workbooks(accepted_files(files))
+    rejected = Table(inbox.spark, f"{inbox.path}/rejected_files")
+    rejected.append_missing(_unusable_workbooks(accepted_files(files), books), ["workbook_id"])
     listed = files.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0)))
     lines = exported_fields(books.rows, "workbook_id", EXTRACT_FIELDS)
     inbox.add(*(rows.withColumnRenamed("workbook_id", "file_id") for rows in (listed, lines)))
-    return _unusable_workbooks(accepted_files(files), books)
 
 
 def _unusable(files: DataFrame, sheets: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:

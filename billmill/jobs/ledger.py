@@ -3,38 +3,53 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billmill.operators.ledger import (
     apply_net_edits,
     as_ledger_rows,
     fields_not_stored,
     has_natural_key,
+    ids_above,
     merge_lines,
     net_edits,
     order_lines_as_ledger_rows,
-    unused_id,
     without_ids,
 )
 from billmill.operators.orders import first_deliveries, from_accepted_files, lines_of, new_order_lines
 from billmill.schema import LOADED_FIELDS, TRACED_LEDGER, require_columns
-from billmill.sources.tables import Table
+from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.workspace import run_together
 
+ID_COUNTER = "highest_id"
+
 log = logging.getLogger(__name__)
 
 
-def open_ledger(spark: SparkSession, path: str, start_from: str | None = None) -> Table:
+def open_ledger(spark: SparkSession, path: str, start_from: str | None = None) -> KeyedTable:
     """The ledger at ``path``. If there is none yet, it is empty or starts with the Parquet data ``start_from``."""
-    ledger = Table(spark, path, TRACED_LEDGER)
+    ledger = KeyedTable(spark, path, ["id"], TRACED_LEDGER)
     if start_from is not None:
         ledger.adopt(start_from)
     return ledger
 
 
+def highest_id(ledger: Table) -> int:
+    """The highest id that the ledger holds or has held, and at least zero."""
+    return max(ledger.read().agg(F.max("id")).first()[0] or 0, ledger.last_batch(ID_COUNTER), 0)
+
+
+def retire_ids(ledger: Table) -> int:
+    """Record the :func:`highest_id` before rows are removed, so that an old request can never hit a new row."""
+    highest = highest_id(ledger)
+    ledger.mark(Batch(ID_COUNTER, highest))
+    return highest
+
+
 def append_order_lines(ledger: Table, order_lines: DataFrame) -> DataFrame:
     """Store extract lines that have an ``order_number`` under new ids, and return the stored rows."""
     rows = order_lines_as_ledger_rows(order_lines)
-    return ledger.append(rows.withColumn("id", unused_id(ledger.read())))
+    return ledger.append(rows.withColumn("id", ids_above(highest_id(ledger))))
 
 
 def append_new_orders(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -47,7 +62,7 @@ def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
     require_columns(lines, LOADED_FIELDS)
     ledger.create()
     rows = as_ledger_rows(from_accepted_files(lines, files), LOADED_FIELDS, drop_placeholders=True)
-    ledger.append(rows.withColumn("id", unused_id(ledger.read())))
+    ledger.append(rows.withColumn("id", ids_above(highest_id(ledger))))
     skipped = fields_not_stored(lines)
     if skipped:
         log.warning("the ledger has no column for these extract fields: %s", ", ".join(skipped))
@@ -55,21 +70,26 @@ def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
 
 
 def rebuild(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Empty the ledger and fill it with the inbox's orders, in one step so that nobody reads it empty.
-
-    Earlier ids are not used again, so an old edit request cannot hit a new row.
-    """
+    """Empty the ledger and fill it with the inbox's orders, in one step so that nobody reads it empty."""
     rows = order_lines_as_ledger_rows(lines_of(first_deliveries(files, lines), lines))
-    return ledger.replace(rows.withColumn("id", unused_id(ledger.read())))
+    return ledger.replace(rows.withColumn("id", ids_above(retire_ids(ledger))))
+
+
+def clear(ledger: Table) -> None:
+    """Empty the ledger and keep its schema."""
+    retire_ids(ledger)
+    ledger.clear()
 
 
 def delete_rows(ledger: Table, ids: DataFrame) -> DataFrame:
     """Remove the rows whose ``id`` is among ``ids``."""
+    retire_ids(ledger)
     return ledger.replace(without_ids(ledger.read(), ids))
 
 
 def apply_edits(ledger: Table, edits: DataFrame) -> DataFrame:
     """Apply a backlog of update and delete requests."""
+    retire_ids(ledger)
     return ledger.replace(apply_net_edits(ledger.read(), net_edits(edits)))
 
 
@@ -88,4 +108,4 @@ def upsert(ledger: Table, lines: DataFrame, set_aside: str) -> DataFrame:
         lambda: keep_keyless("extract_lines", lines, "file_id", "row_no"),
         lambda: keep_keyless("ledger_rows", stored, "id"),
     )
-    return ledger.replace(merge_lines(stored, lines))
+    return ledger.replace(merge_lines(stored, lines, retire_ids(ledger)))

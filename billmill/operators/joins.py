@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billmill.session import shuffle_width
 from billmill.workspace import materialize_measured
 
 PARTNERS_PER_LANE = 500
@@ -62,7 +63,4 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     The number of partitions is explicit so that adaptive execution does not merge them again.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return rows.repartition(max(cores, int(configured or 0)), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

@@ -1,6 +1,7 @@
 """Ledger rows: making them from extract lines, merging by natural key, and applying edit requests."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,17 @@ def as_ledger_rows(
 
     A value that does not fit its type becomes null; no line is lost.
     """
+    return lines.select(*LINE_KEY, *(_stored(field, drop_placeholders) for field in fields))
 
-    def stored(field: str) -> Column | str:
-        if field in DATE_FIELDS:
-            return parse_date(field).alias(field)
-        if field in COUNT_FIELDS:
-            return parse_count(field).alias(field)
-        return placeholder_to_null(field).alias(field) if drop_placeholders else field
 
-    return lines.select(*LINE_KEY, *map(stored, fields))
+@cache
+def _stored(field: str, drop_placeholders: bool) -> Column | str:
+    """Cached because streams need the same dozens of expressions for every batch."""
+    if field in DATE_FIELDS:
+        return parse_date(field).alias(field)
+    if field in COUNT_FIELDS:
+        return parse_count(field).alias(field)
+    return placeholder_to_null(field).alias(field) if drop_placeholders else field
 
 
 def order_lines_as_ledger_rows(order_lines: DataFrame) -> DataFrame:
@@ -42,10 +45,9 @@ def fields_not_stored(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name not in (*LINE_KEY, *LEDGER.names)]
 
 
-def unused_id(ledger: DataFrame) -> Column:
-    """Ids above all of the ledger's, unique within one write. They have gaps, so tasks need no coordination."""
-    highest = ledger.agg(F.max("id")).first()[0]
-    return F.monotonically_increasing_id() + ((highest or 0) + 1)
+def ids_above(highest_id: int) -> Column:
+    """New ids that are unique within one write. They have gaps, so tasks need no coordination."""
+    return F.monotonically_increasing_id() + (highest_id + 1)
 
 
 def has_natural_key() -> Column:
@@ -59,11 +61,11 @@ def latest_by_natural_key(rows: DataFrame, by: Sequence[str], **aggregates: Colu
     return keep_latest(keyed, NATURAL_KEY, by, **aggregates)
 
 
-def merge_lines(ledger: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_lines(ledger: DataFrame, lines: DataFrame, highest_id: int) -> DataFrame:
     """One ledger row per natural key, where the newest extract line takes the place of the newest stored row.
 
-    Both sides meet in a single aggregate. ``outcome`` tells whether a row was ``inserted`` under a
-    new id, ``updated`` under its old one, or ``kept``.
+    Both sides meet in a single aggregate. ``outcome`` tells whether a row was ``inserted`` under an
+    id above ``highest_id``, ``updated`` under its old one, or ``kept``.
     """
     incoming = as_ledger_rows(lines).withColumn("incoming", F.lit(True))
     both = ledger.withColumn("incoming", F.lit(False)).unionByName(incoming, allowMissingColumns=True)
@@ -72,7 +74,7 @@ def merge_lines(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     )
     outcome = F.when(~F.col("incoming"), "kept").when(F.col("stored_id").isNull(), "inserted").otherwise("updated")
     return merged.select(
-        F.coalesce("stored_id", unused_id(ledger)).alias("id"),
+        F.coalesce("stored_id", ids_above(highest_id)).alias("id"),
         F.col("stored_at").alias("creat_at"),
         *BILLING_FIELDS,
         *LINE_KEY,

@@ -42,6 +42,11 @@ def in_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return join_lookup(rows, order_numbers(ledger), ["order_number"], "left_semi")
 
 
+def holds_order(ledger: DataFrame, number: int) -> bool:
+    """Whether the ledger has one particular order. The scan ends at the first row found."""
+    return not ledger.where(order_number("pedido_faturamento") == number).isEmpty()
+
+
 def flag_in_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``in_ledger``, which is never null."""
     stored = order_numbers(ledger).withColumn("in_ledger", F.lit(True))

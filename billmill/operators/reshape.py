@@ -1,5 +1,6 @@
 """Whole-table conversions that follow the schema, whatever the columns are."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.functions.dates import format_date
-from billmill.functions.text import placeholder_to_null, strip_space
+from billmill.functions.text import field_name, placeholder_to_null, strict_field_name, strip_space
 
 
 def _column(name: str) -> Column:
@@ -15,6 +16,15 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def with_field_names(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Rename columns from captions to field names, by the rules used for sheets. Names must not collide."""
+    to_name = strict_field_name if strict else field_name
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.transform(F.lit(rows.columns), to_name)).first()[0]
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"several captions give the same name: {', '.join(repeated)}")
+    return rows.toDF(*names)
+
+
 def as_clean_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every column but ``keep`` as text: trimmed strings, plain numbers and day-first dates. Null stays null."""
 

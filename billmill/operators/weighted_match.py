@@ -7,9 +7,10 @@ makes them in Python, and only for the folders that can still win.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from billmill.functions.columns import ColumnOrName
 from billmill.operators.folder_match import ACCEPTED_SCORE, folder_list_bytes, with_targets
 from billmill.operators.joins import spread_by
+from billmill.schema import INT, TEXT, record
 from billmill.workspace import ship_code_with_tasks
 
 # Weights of the comparisons: by words, by part, and by part when one name dwarfs the other.
@@ -28,52 +30,82 @@ PART_RATIO, SMALL_PART_RATIO = 1.5, 8
 
 FOLDER_PAGE_BYTES = 1 << 20
 NAMES_PER_TILE = 20_000
-MATCH_SCHEMA = "client_name string, folder_name string, score int, shared_at int"
+MATCHES = record(client_name=TEXT, folder_name=TEXT, score=INT, shared_at=INT)
 
 
 def _whole(a: str, b: str) -> int:
-    return round(100 * SequenceMatcher(None, a, b).ratio()) if a and b else 0
+    return round(100 * (2 * len(a) / (len(a) + len(b)) if a in b else SequenceMatcher(None, a, b).ratio()))
 
 
 def _best_part(a: str, b: str) -> int:
     short, long = (a, b) if len(a) <= len(b) else (b, a)
+    if short in long:
+        return 100
     starts = {max(block.b - block.a, 0) for block in SequenceMatcher(None, short, long).get_matching_blocks()}
     return max(_whole(short, long[start : start + len(short)]) for start in starts)
 
 
+def _in_order(words: Iterable[str]) -> str:
+    return " ".join(sorted(words))
+
+
 def weighted_similarity(a: str, b: str) -> int:
     """The score, from 0 to 100, of two cleaned and non-empty names."""
+    words = [a.split(), b.split()]
+    shared = set(words[0]) & set(words[1])
+    shared_first = tuple(f"{_in_order(shared)} {_in_order(set(own) - shared)}".strip() for own in words)
+    reordered = {tuple(map(_in_order, words)), shared_first}
     ratio = max(len(a), len(b)) / min(len(a), len(b))
-    compare = _whole if ratio < PART_RATIO else _best_part
-    weight = 1 if ratio < PART_RATIO else PART_WEIGHT if ratio <= SMALL_PART_RATIO else SMALL_PART_WEIGHT
-    words = [sorted(name.split()) for name in (a, b)]
-    shared = sorted(set(words[0]) & set(words[1]))
-    shared_first = [" ".join(shared + sorted(set(own) - set(shared))) for own in words]
-    by_words = {tuple(map(" ".join, words)), tuple(shared_first), *((" ".join(shared), own) for own in shared_first)}
-    word_score = max(compare(*pair) for pair in by_words)
-    return round(max(_whole(a, b), compare(a, b) * weight, word_score * WORD_WEIGHT * weight))
+    if ratio < PART_RATIO:
+        by_words = max(starmap(_whole, reordered | {(_in_order(shared), own) for own in shared_first}))
+        return round(max(_whole(a, b), by_words * WORD_WEIGHT))
+    by_words = 100 if shared else max(starmap(_best_part, reordered))
+    weight = PART_WEIGHT if ratio <= SMALL_PART_RATIO else SMALL_PART_WEIGHT
+    return round(max(_whole(a, b), _best_part(a, b) * weight, by_words * WORD_WEIGHT * weight))
+
+
+class _Subsequences:
+    """The longest common subsequence of a text with each of many, which lie side by side in one bit vector.
+
+    The recurrence is that of Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004).
+    """
+
+    def __init__(self, texts: list[str]):
+        letters = np.array(list("".join(f"{text}|" for text in texts)))
+        self._size = len(letters)
+        self._starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+        self._places = {letter: self._as_bits(letters == letter) for letter in set("".join(texts))}
+        self._inside = self._as_bits(letters != "|")
+
+    @staticmethod
+    def _as_bits(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+    def lengths(self, text: str) -> np.ndarray:
+        unmatched = self._inside
+        for letter in text:
+            hits = unmatched & self._places.get(letter, 0)
+            unmatched = ((unmatched + hits) | (unmatched - hits)) & self._inside
+        matched = np.frombuffer((self._inside - unmatched).to_bytes(self._size // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(matched, bitorder="little"), self._starts, dtype=np.int64)
 
 
 class _FolderPage:
-    """A bounded list of folders, indexed by character and by word to bound all their scores at once."""
+    """A bounded, non-empty list of folders, indexed to bound all their scores at once."""
 
     def __init__(self, folders: pd.DataFrame):
         folders = folders.sort_values("folder_name")
         self.names, self.texts = folders["folder_name"].tolist(), folders["text"].tolist()
         self.lengths = np.array([len(text) for text in self.texts])
         self.word_lengths = np.array([len(" ".join(set(text.split()))) for text in self.texts])
-        holders = defaultdict(list)
+        self.as_written = _Subsequences(self.texts)
+        self.as_sorted = _Subsequences([_in_order(text.split()) for text in self.texts])
+        self.holders = defaultdict(list)
         for index, text in enumerate(self.texts):
-            for token in (*_numbered_characters(text), *set(text.split())):
-                holders[token].append(index)
-        self.holders = {token: np.array(indexes) for token, indexes in holders.items()}
-
-    def best_matches(self, names: pd.DataFrame, threshold: int) -> pd.DataFrame:
-        found = ((name, self._best(text, threshold)) for name, text in zip(names["client_name"], names["text"]))
-        rows = [(name, *match) for name, match in found if match]
-        return pd.DataFrame(rows, columns=["client_name", "folder_name", "score", "shared_at"])
+            for word in set(text.split()):
+                self.holders[word].append(index)
 
-    def _best(self, text: str, threshold: int) -> tuple[str, int, int] | None:
+    def best(self, text: str, threshold: int) -> tuple[str, int, int] | None:
         """Try folders from the highest bound down, until none that is left can beat the best so far."""
         bounds, shared_at = self._bounds(text)
         best = (-threshold, math.inf, None)
@@ -86,31 +118,33 @@ class _FolderPage:
     def _bounds(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Per folder: a score that it cannot exceed, and the place of the name's first word that it shares."""
         words = list(dict.fromkeys(text.split()))
-        common, shared = np.zeros(len(self.names)), np.zeros(len(self.names))
-        shared_at = np.full(len(self.names), len(words))
-        for token in self.holders.keys() & _numbered_characters(text):
-            common[self.holders[token]] += 1
+        shared, shared_at = np.zeros(len(self.names)), np.full(len(self.names), len(words))
         for place, word in reversed(list(enumerate(words))):
-            if word in self.holders:
-                shared[self.holders[word]] += len(word) + 1
-                shared_at[self.holders[word]] = place
+            if holders := self.holders.get(word):
+                shared[holders] += len(word) + 1
+                shared_at[holders] = place
 
         def at_most(matched: np.ndarray, both_lengths: np.ndarray) -> np.ndarray:
             return np.minimum(np.floor(200 * matched / both_lengths + 0.501), 100)
 
+        written, by_word = self.as_written.lengths(text), self.as_sorted.lengths(_in_order(text.split()))
         word_length = len(" ".join(words))
         shorter, fewer_words = np.minimum(self.lengths, len(text)), np.minimum(self.word_lengths, word_length)
         ratio = np.maximum(self.lengths, len(text)) / shorter
-        by_words = np.maximum(at_most(common, self.word_lengths + word_length), at_most(shared, shared + fewer_words))
-        word_part = np.where(shared > 0, 100, at_most(common, common + fewer_words))
-        by_parts = np.maximum(at_most(common, common + shorter), word_part * WORD_WEIGHT)
+        by_words = at_most(by_word + shared, self.word_lengths + word_length)
+        by_words = np.maximum(by_words, at_most(shared, shared + fewer_words))
+        word_part = np.where(shared > 0, 100, at_most(by_word, by_word + fewer_words))
+        by_parts = np.maximum(at_most(written, written + shorter), word_part * WORD_WEIGHT)
         by_parts *= np.where(ratio <= SMALL_PART_RATIO, PART_WEIGHT, SMALL_PART_WEIGHT)
         weighted = np.where(ratio < PART_RATIO, by_words * WORD_WEIGHT, by_parts)
-        return np.maximum(at_most(common, self.lengths + len(text)), np.floor(weighted + 0.501)), shared_at
+        return np.maximum(at_most(written, self.lengths + len(text)), np.floor(weighted + 0.501)), shared_at
 
 
-def _numbered_characters(text: str) -> set[tuple[str, int]]:
-    return {(character, nth) for character, count in Counter(text).items() for nth in range(count)}
+def _best_matches(batches: Iterable[pd.DataFrame], folders: pd.DataFrame, threshold: int) -> Iterator[pd.DataFrame]:
+    page = _FolderPage(folders) if len(folders) else None
+    for names in batches:
+        found = zip(names["client_name"], (page and page.best(text, threshold) for text in names["text"]))
+        yield pd.DataFrame([(name, *match) for name, match in found if match], columns=MATCHES.names)
 
 
 def _as_words(name: ColumnOrName) -> Column:
@@ -148,10 +182,9 @@ def _match_broadcast(probes: DataFrame, partners: DataFrame, threshold: int) ->
     listing = probes.sparkSession.sparkContext.broadcast(pd.DataFrame(partners.collect(), columns=partners.columns))
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        page = _FolderPage(listing.value)
-        return (page.best_matches(batch, threshold) for batch in batches)
+        return _best_matches(batches, listing.value, threshold)
 
-    return spread_by(probes, F.xxhash64("client_name")).mapInPandas(match, MATCH_SCHEMA)
+    return spread_by(probes, F.xxhash64("client_name")).mapInPandas(match, MATCHES)
 
 
 def _match_by_pages(probes: DataFrame, partners: DataFrame, threshold: int, pages: int) -> DataFrame:
@@ -163,14 +196,14 @@ def _match_by_pages(probes: DataFrame, partners: DataFrame, threshold: int, page
         return spread_by(rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))), "tile", "page")
 
     def match(tile: pd.DataFrame, page: pd.DataFrame) -> pd.DataFrame:
-        return _FolderPage(page).best_matches(tile, threshold)
+        return next(_best_matches([tile], page, threshold))
 
     by_tile = placed(probes, "tile", tiles, "page", pages).groupBy("tile", "page")
     by_page = placed(partners, "page", pages, "tile", tiles).groupBy("tile", "page")
     rank = F.struct(-F.col("score"), "shared_at", "folder_name")
     return (
         by_tile.cogroup(by_page)
-        .applyInPandas(match, MATCH_SCHEMA)
+        .applyInPandas(match, MATCHES)
         .groupBy("client_name")
         .agg(F.min_by("folder_name", rank).alias("folder_name"), F.max("score").alias("score"))
     )

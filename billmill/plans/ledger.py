@@ -12,7 +12,7 @@ from billmill.operators.reports import summarize_with_totals, summary_input
 from billmill.operators.reshape import as_clean_text, stack_by_name
 from billmill.schema import EDITABLE_FIELDS, LEDGER, LEDGER_LISTING, LOADED_FIELDS
 from billmill.sources.database import DatabaseTable
-from billmill.sources.inputs import input_path, read_input, read_inputs
+from billmill.sources.inputs import input_path, read_input, read_inputs, read_whole_extracts
 from billmill.sources.tables import Table
 from billmill.workspace import output_folder
 
@@ -41,14 +41,14 @@ def scan_ledger(
 def ledger_bulk_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load whole extracts into a ledger that starts absent, and return the rows as stored."""
     ledger = jobs.open_ledger(spark, f"{output_folder(spark, output)}/ledger")
-    jobs.bulk_load(ledger, *read_inputs(spark, data_dir, "extract_files", "extract_lines"))
+    jobs.bulk_load(ledger, *read_whole_extracts(spark, data_dir))
     return ledger.read().select(*LINE_KEY, *LOADED_FIELDS)
 
 
 def ledger_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the new orders twice, of which the second adds nothing, and list where each stored row came from."""
     ledger = working_ledger(spark, data_dir, output)
-    files, lines = read_inputs(spark, data_dir, "extract_files", "extract_lines")
+    files, lines = read_whole_extracts(spark, data_dir)
     jobs.append_new_orders(ledger, files, lines)
     jobs.append_new_orders(ledger, files, lines)
     return ledger.read().select(
@@ -88,7 +88,7 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, output: str | None = None
     """Fill the ledger anew from the inbox, and count each order's lines before and after."""
     ledger = working_ledger(spark, data_dir, output)
     before = with_order_number(ledger.read()).groupBy("order_number").agg(F.count("*").alias("lines_before"))
-    rebuilt = with_order_number(jobs.rebuild(ledger, *read_inputs(spark, data_dir, "extract_files", "extract_lines")))
+    rebuilt = with_order_number(jobs.rebuild(ledger, *read_whole_extracts(spark, data_dir)))
     after = rebuilt.groupBy("order_number").agg(F.count("*").alias("lines_after"), F.min("file_id").alias("file_id"))
     return before.join(after, "order_number", "full").fillna(0, ["lines_before", "lines_after"])
 

@@ -7,25 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from billmill.jobs.archive import Archive
 from billmill.jobs.cycle import BillingCycle
 from billmill.jobs.delivery import OrderDelivery
-from billmill.jobs.export import export_orders
+from billmill.jobs.export import WorkbookExport
 from billmill.jobs.intake import Intake
 from billmill.operators import orders, reports
 from billmill.operators.orders import LINE_KEY
 from billmill.plans.ledger import working_ledger
 from billmill.schema import REPORT_CAPTIONS, REPORT_SOURCE_FIELDS, in_ledger_order
-from billmill.sources.inputs import read_input, read_inputs
+from billmill.sources.inputs import read_for_rewrite, read_input, read_inputs, read_whole_extracts
 from billmill.sources.tables import Layout, Table
-from billmill.workspace import output_folder
+from billmill.workspace import materialize, output_folder
 
-INBOX = ("extract_files", "extract_lines")
-INBOX_AND_LEDGER = (*INBOX, "billed_ledger")
+INBOX_AND_LEDGER = ("extract_files", "extract_lines", "billed_ledger")
 
 
 def billing_cycle_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole billing cycle, and return the consolidated summaries that it wrote."""
     output = output_folder(spark, output)
     cycle = BillingCycle(spark, working_ledger(spark, data_dir, output), output)
-    cycle.run(*read_inputs(spark, data_dir, *INBOX))
+    cycle.run(*read_whole_extracts(spark, data_dir))
     return cycle.consolidations()
 
 
@@ -33,7 +32,7 @@ def new_order_intake(spark: SparkSession, data_dir: str, output: str | None = No
     """Write and store the orders that the ledger lacks, and return one row for each."""
     output = output_folder(spark, output)
     intake = Intake(spark, working_ledger(spark, data_dir, output), output)
-    intake.run(*read_inputs(spark, data_dir, *INBOX))
+    intake.run(*read_whole_extracts(spark, data_dir))
     return intake.orders.read().drop("month_year")
 
 
@@ -42,7 +41,7 @@ def scheduled_order_delivery(spark: SparkSession, data_dir: str, output: str | N
     output = output_folder(spark, output)
     folders = read_input(spark, data_dir, "client_folders")
     delivery = OrderDelivery(spark, working_ledger(spark, data_dir, output), output, folders)
-    delivery.run_with_retry(*read_inputs(spark, data_dir, *INBOX))
+    delivery.run_with_retry(*read_whole_extracts(spark, data_dir))
     shown = ("order_number", "line_count", "output_name", "client_name", "matched", "target_path")
     return delivery.deliveries.read().select(*shown)
 
@@ -70,8 +69,7 @@ def order_workbook_export(spark: SparkSession, data_dir: str, output: str | None
     filed_under = ("client_folder", "month_year")
     lines = orders.lines_of(orders.new_orders(files, lines, ledger), lines, *filed_under)
     detail = reports.report_detail(lines, ("order_number", *filed_under, *LINE_KEY))
-    output = output_folder(spark, output)
-    return export_orders(Table(spark, f"{output}/exported_detail").replace(detail), f"{output}/workbooks")
+    return WorkbookExport(f"{output_folder(spark, output)}/workbooks").orders(materialize(detail, "order-detail"))
 
 
 def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +87,7 @@ def order_key_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_orders_anti(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole extract lines whose order the ledger lacks, and return the fields that reports use."""
-    lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
+    lines, ledger = read_for_rewrite(spark, data_dir, "extract_lines"), read_input(spark, data_dir, "billed_ledger")
     table = Table(spark, f"{output_folder(spark, output)}/new_lines")
     written = table.replace(orders.not_in_ledger(orders.with_order_number(lines), ledger))
     return written.select(*LINE_KEY, *in_ledger_order(REPORT_SOURCE_FIELDS), "order_number")

@@ -11,7 +11,7 @@ from billmill.operators.estimates import client_counts, price_quantiles
 from billmill.operators.orders import LINE_KEY, not_in_ledger, order_numbers, with_order_number
 from billmill.operators.share import filed_lines
 from billmill.schema import EXTRACT_FIELDS
-from billmill.sources.inputs import read_input, read_inputs
+from billmill.sources.inputs import read_for_rewrite, read_input, read_inputs
 from billmill.sources.tables import Table
 from billmill.workspace import materialize_measured, output_folder
 
@@ -19,7 +19,7 @@ from billmill.workspace import materialize_measured, output_folder
 def extract_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write clean and faulty extract lines apart, and return one row per fault."""
     quarantine = Quarantine(spark, f"{output_folder(spark, output)}/checked_lines")
-    quarantine.sort_out(read_input(spark, data_dir, "extract_lines"))
+    quarantine.sort_out(read_for_rewrite(spark, data_dir, "extract_lines"))
     return quarantine.quarantined().select(*LINE_KEY, F.inline("faults"))
 
 

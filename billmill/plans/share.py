@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billmill.jobs.export import export_consolidations
+from billmill.jobs.export import WorkbookExport
 from billmill.jobs.share import Consolidations, FiledReports, merge_staged, write_inventory
 from billmill.operators import share
 from billmill.operators.reports import reconcile, with_amount_texts
@@ -70,7 +70,8 @@ def consolidation_refresh(spark: SparkSession, data_dir: str, output: str | None
 
 def client_workbook_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each client's monthly consolidation as an Excel workbook, and tell what each holds."""
-    written = export_consolidations(*read_inputs(spark, data_dir, *SHARE), f"{output_folder(spark, output)}/workbooks")
+    export = WorkbookExport(f"{output_folder(spark, output)}/workbooks")
+    written = export.share_consolidations(*read_inputs(spark, data_dir, *SHARE))
     return with_amount_texts(written).select("folder", "detail_rows", "summary_rows", "gerado_text", "faturado_text")
 
 

@@ -72,8 +72,7 @@ def workbook_billing_cycle(spark: SparkSession, data_dir: str, output: str | Non
     """Receive the mailed Excel files into an inbox, run the billing cycle on it, and return its consolidations."""
     output = output_folder(spark, output)
     inbox = Inbox(spark, f"{output}/inbox")
-    unusable = receive_workbooks(read_input(spark, data_dir, "mailed_workbooks"), inbox)
-    Table(spark, f"{output}/rejected_files").append(unusable)
+    receive_workbooks(read_input(spark, data_dir, "mailed_workbooks"), inbox)
     cycle = BillingCycle(spark, working_ledger(spark, data_dir, output), output)
     cycle.run(inbox.files(), inbox.lines())
     return cycle.consolidations()

@@ -9,6 +9,8 @@ from billmill.operators.orders import LINE_KEY
 from billmill.operators.reshape import without_placeholders
 from billmill.schema import REPORT_SOURCE_FIELDS
 from billmill.sources.inputs import read_input
+from billmill.sources.tables import Table
+from billmill.workspace import output_folder
 
 
 def parse_br_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,7 @@ def format_brl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def placeholders_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's fields of every extract line, with null where the export wrote a placeholder."""
-    return without_placeholders(read_input(spark, data_dir, "extract_lines").select(*LINE_KEY, *REPORT_SOURCE_FIELDS))
+def placeholders_to_null(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the report's fields of every extract line, with null where the export wrote a placeholder."""
+    lines = read_input(spark, data_dir, "extract_lines").select(*LINE_KEY, *REPORT_SOURCE_FIELDS)
+    return Table(spark, f"{output_folder(spark, output)}/cleaned_lines").replace(without_placeholders(lines))

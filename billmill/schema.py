@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -183,6 +183,11 @@ INPUT_TABLES = {
 }
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs; ``missing`` names all of them."""
 

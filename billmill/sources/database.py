@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from billmill.schema import no_rows
+
 ROWS_PER_TRIP = 10_000
 
 
@@ -27,15 +29,15 @@ class DatabaseTable:
 
     def create(self) -> None:
         """Create the table with its declared schema, unless it exists."""
-        self._write(self._no_rows(), "ignore")
+        self._write(no_rows(self.spark, self.schema), "ignore")
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of the id. A missing table is created and reads as empty."""
         self.create()
-        limits = f'(SELECT MIN({self.id_column}) AS lowest, MAX({self.id_column}) AS highest FROM {self.name}) ids'
+        limits = f"(SELECT MIN({self.id_column}) AS lowest, MAX({self.id_column}) AS highest FROM {self.name}) ids"
         lowest, highest = self.spark.read.jdbc(self.url, limits, properties=self.properties).first()
         if lowest is None:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.jdbc(
             self.url,
             self.name,
@@ -51,9 +53,6 @@ class DatabaseTable:
         """Insert rows in batches; declared columns that they lack are null."""
         self._write(rows.to(self.schema), "append")
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         limits = {"batchsize": str(ROWS_PER_TRIP), "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, self.name, mode, limits | self.properties)

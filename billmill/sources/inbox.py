@@ -3,47 +3,61 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billmill.operators.joins import join_lookup
-from billmill.schema import INPUT_TABLES
+from billmill.schema import INPUT_TABLES, no_rows
+from billmill.session import compilable_code
 from billmill.sources.files import Folder
 from billmill.sources.inputs import input_path, read_input
 
+FILES, LINES = "extract_files", "extract_lines"
+
 
 class Inbox:
-    """Reads the inbox at ``path``, which may be missing, and adds files to it."""
+    """Reads the inbox at ``path``, which may be missing, and lets one writer add to it while others read.
+
+    A drop of new files is written aside and then moved in, first its listing and then its lines.
+    :meth:`files` leaves a drop out between the two moves. So a batch job never finds a listed file
+    without its lines, and a stream never meets lines that are not listed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self.lines_path = input_path(self.path, LINES)
         self._folder = Folder(spark, self.path)
 
     def files(self) -> DataFrame:
-        return self._read("extract_files")
+        """The files whose lines have arrived. Call this before :meth:`lines`."""
+        listed, unfinished = self._read(FILES), self._unfinished_drops()
+        return listed.where(~F.col("_metadata.file_path").rlike("|".join(unfinished))) if unfinished else listed
 
     def lines(self) -> DataFrame:
-        return self._read("extract_lines")
-
-    def lines_path(self) -> str:
-        return input_path(self.path, "extract_lines")
+        """The lines of all files."""
+        return self._read(LINES)
 
     def add(self, files: DataFrame, lines: DataFrame) -> None:
-        """Add new files and their lines.
+        """Add new files and their lines as one drop."""
+        drop = f"drop-{uuid.uuid4().hex}"
+        with compilable_code(self.spark):
+            for name, rows in ((LINES, lines), (FILES, files)):
+                rows.to(INPUT_TABLES[name]).write.parquet(f"{self.path}/_aside/{name}/{drop}")
+        self._move_in(FILES, drop)
+        self.finish_drops()
 
-        The lines go in first, so a listed file is always complete. If an earlier attempt got only
-        that far, its lines are not added again.
-        """
-        present = self.lines().select("file_id").distinct()
-        self._drop("extract_lines", join_lookup(lines, present, ["file_id"], "left_anti"))
-        self._drop("extract_files", files)
+    def finish_drops(self) -> None:
+        """Move in the lines of every listed drop, including any that a stopped writer left."""
+        for drop in self._unfinished_drops():
+            self._move_in(LINES, drop)
+
+    def _unfinished_drops(self) -> list[str]:
+        waiting = self._folder.names(f"_aside/{LINES}")
+        return [drop for drop in waiting if self._folder.exists(f"{input_path('.', FILES)}/{drop}")]
+
+    def _move_in(self, name: str, drop: str) -> None:
+        self._folder.move(f"_aside/{name}/{drop}", f"{input_path('.', name)}/{drop}")
 
     def _read(self, name: str) -> DataFrame:
         if self._folder.exists(input_path(".", name)):
             return read_input(self.spark, self.path, name)
-        return self.spark.createDataFrame([], INPUT_TABLES[name]).limit(0)
-
-    def _drop(self, name: str, rows: DataFrame) -> None:
-        """Write beside the table and move the folder in, so that readers see all of its files or none."""
-        drop = f"drop-{uuid.uuid4().hex}"
-        rows.to(INPUT_TABLES[name]).write.parquet(f"{self.path}/_{drop}")
-        self._folder.move(f"_{drop}", f"{input_path('.', name)}/{drop}")
+        return no_rows(self.spark, INPUT_TABLES[name])

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from billmill.operators.joins import join_lookup
-from billmill.schema import LONG, TEXT, record
+from billmill.schema import LONG, TEXT, no_rows, record
+from billmill.session import compilable_code, shuffle_width
 from billmill.sources.files import Folder
 
 BOOKKEEPING = record(_cleared=BooleanType(), _revision=LONG, _attempt=TEXT)
+PARTITIONS_PER_LANE = 4
 
 
 class Batch(NamedTuple):
@@ -45,8 +48,13 @@ class Layout:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         keys = self.gather + self.sort
-        if self.gather:
-            rows = rows.hint("rebalance", *self.folders, *self.gather)
+        if self.gather and self.folders:
+            # Few shuffle keys per folder, or else every task would leave a small file in every folder.
+            lanes = max(1, shuffle_width(rows.sparkSession) // PARTITIONS_PER_LANE)
+            rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*self.gather, F.lit(lanes)), F.lit(lanes)))
+            rows = rows.hint("rebalance", *self.folders, "_lane").drop("_lane")
+        elif self.gather:
+            rows = rows.hint("rebalance", *self.gather)
         if not keys:
             return rows.write.partitionBy(*self.folders)
         return (
@@ -59,11 +67,19 @@ class Layout:
 
 @dataclass
 class _Commit:
+    """A state of a table: its data is ``adopted`` plus ``folders``, of which ``replacing`` supersede by ``keys``."""
+
     revision: int = 0
     schema: dict | None = None
     adopted: str | None = None
     folders: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    replacing: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    last_batch_folder: str | None = None
+
+    def start_over(self, *folders: str) -> None:
+        self.adopted, self.folders, self.keys, self.replacing = None, list(folders), [], []
 
 
 class Table:
@@ -95,35 +111,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the result."""
-        return self._scan(self._head()).drop(*BOOKKEEPING.names)
+        return self._rows(self._head())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows and return them as stored.
 
-        A batch that the table has taken already is not written again; the rows of the table's
-        latest write are returned, which is what a job needs to resume that batch.
+        A batch that the table has taken already is not written again. The rows of the table's
+        latest batch are returned then, which is what a job needs to resume that batch.
         """
-        head = self._head()
-        if batch is None or head.batches.get(batch.writer, -1) < batch.number:
-            head.folders.append(self._write(head, rows))
-            self._publish(head, batch)
-        return self._scan(_Commit(schema=head.schema, folders=head.folders[-1:])).transform(_live_rows)
+        return self._add(rows, batch, keys=[])
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add those rows whose ``identity`` columns match no stored row, and return them as stored."""
-        return self.append(rows.join(self.read(), list(identity), "left_anti").to(rows.schema) if self.exists() else rows)
+        if self.exists():
+            rows = rows.join(self.read(), list(identity), "left_anti").to(rows.schema)
+        return self.append(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content, and return them as stored."""
         head = self._head()
-        head.adopted, head.folders = None, [self._write(head, rows)]
+        head.start_over(self._write(head, rows))
         self._publish(head)
-        return self._scan(head).drop(*BOOKKEEPING.names)
+        return self._rows(head)
 
     def clear(self) -> None:
         """Empty the table and keep its schema."""
         head = self._head()
-        head.schema, head.adopted, head.folders = self._schema(head).jsonValue(), None, []
+        head.schema = self._schema(head).jsonValue()
+        head.start_over()
         self._publish(head)
 
     def compact(self) -> None:
@@ -136,6 +151,7 @@ class Table:
 
     def mark(self, batch: Batch) -> None:
         """Record a batch that has no rows."""
+        self.create()
         self._publish(self._head(), batch)
 
     def unused_folders(self) -> list[str]:
@@ -147,7 +163,7 @@ class Table:
             if _revision_of(revision) <= head.revision
             for attempt in self._folder.names(f"data/{revision}")
         ]
-        return [f"{self.path}/data/{folder}" for folder in sorted(set(written) - set(head.folders))]
+        return [f"{self.path}/data/{folder}" for folder in sorted(set(written) - {*head.folders, head.last_batch_folder})]
 
     def _head(self) -> _Commit:
         """The latest commit. Their numbers have no gaps, so a few probes find it without a listing."""
@@ -166,23 +182,49 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return StructType.fromJson(commit.schema)
 
+    def _rows(self, commit: _Commit) -> DataFrame:
+        rows = self._scan(commit)
+        if commit.replacing:
+            replacements = self._scan(_Commit(schema=commit.schema, folders=commit.replacing))
+            newest = replacements.groupBy(*commit.keys).agg(F.max("_revision").alias("_newest"))
+            rows = join_lookup(rows, newest, commit.keys, "left", null_is_key=True)
+            rows = rows.where("_newest IS NULL OR _revision >= _newest")
+        if commit.keys:
+            rows = rows.where("_cleared IS NULL")
+        return rows.drop("_newest", *BOOKKEEPING.names)
+
     def _scan(self, commit: _Commit) -> DataFrame:
         schema = StructType(self._schema(commit).fields + BOOKKEEPING.fields)
         parts = [self.spark.read.schema(schema).parquet(commit.adopted)] if commit.adopted else []
         if commit.folders:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
             parts.append(reader.parquet(*(f"{self.path}/data/{folder}" for folder in commit.folders)))
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        # Spark puts the columns that folders stand for last.
+        in_order = [part if part.columns == schema.names else part.to(schema) for part in parts]
+        return reduce(DataFrame.union, in_order) if parts else no_rows(self.spark, schema)
+
+    def _add(self, rows: DataFrame, batch: Batch | None, keys: list[str]) -> DataFrame:
+        head = self._head()
+        if batch is not None and batch.number <= head.batches.get(batch.writer, -1):
+            return self._rows(_Commit(schema=head.schema, folders=[head.last_batch_folder], keys=keys))
+        folder = self._write(head, rows)
+        if keys and (head.adopted or head.folders):
+            head.replacing.append(folder)
+        head.keys = keys or head.keys
+        head.folders.append(folder)
+        if batch is not None:
+            head.last_batch_folder = folder
+        self._publish(head, batch)
+        return self._rows(_Commit(schema=head.schema, folders=[folder], keys=keys))
 
     def _write(self, head: _Commit, rows: DataFrame) -> str:
         if self._declared is not None:
             rows = _conform(rows, self._declared)
         folder = f"_revision={head.revision + 1}/_attempt={uuid.uuid4().hex}"
-        self.layout.writer(rows).parquet(f"{self.path}/data/{folder}")
-        head.schema = StructType([column for column in rows.schema if column.name != "_cleared"]).jsonValue()
+        with compilable_code(rows.sparkSession):
+            self.layout.writer(rows).parquet(f"{self.path}/data/{folder}")
+        types = {column.name: column.dataType for column in rows.schema.toNullable() if column.name != "_cleared"}
+        head.schema = record(**types).jsonValue()
         return folder
 
     def _publish(self, commit: _Commit, batch: Batch | None = None) -> None:
@@ -218,24 +260,7 @@ class KeyedTable(Table):
         if clearing is not None:
             markers = clearing.select(*self.keys, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        return self.append(rows, batch)
-
-    def read(self) -> DataFrame:
-        head = self._head()
-        rows = self._scan(head)
-        later_writes = head.folders if head.adopted else head.folders[1:]
-        if later_writes:
-            newest = (
-                self._scan(_Commit(schema=head.schema, folders=later_writes))
-                .groupBy(*self.keys)
-                .agg(F.max("_revision").alias("_newest"))
-            )
-            rows = (
-                join_lookup(rows, newest, self.keys, "left", null_is_key=True)
-                .where(F.col("_newest").isNull() | (F.col("_revision") == F.col("_newest")))
-                .drop("_newest")
-            )
-        return _live_rows(rows)
+        return self._add(rows, batch, self.keys)
 
 
 def _commit_file(revision: int) -> str:
@@ -246,10 +271,6 @@ def _revision_of(folder: str) -> int:
     return int(folder.partition("=")[2])
 
 
-def _live_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_cleared").isNull()).drop(*BOOKKEEPING.names)
-
-
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns in their order and types; one that the rows lack is null."""
     marker = [BOOKKEEPING["_cleared"]] if "_cleared" in rows.columns else []

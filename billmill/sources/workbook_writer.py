@@ -6,11 +6,12 @@ which makes a repeated or speculative task harmless.
 """
 
 import posixpath
+import re
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 from xml.sax.saxutils import escape, quoteattr
@@ -31,8 +32,11 @@ MAX_SHEET_ROWS = 1_048_576
 MAX_SEGMENT_BYTES = 200
 ROWS_PER_CHUNK = 2048
 
-# Stands for the row number in rendered cells. XML cannot hold this character, so no value does.
-ROW_NUMBER = "\x01"
+# Stands for the row number in rendered cells. Angle brackets are escaped in values, so none holds it.
+ROW_NUMBER = "<>"
+
+# Characters that XML cannot hold. Workbooks spell them _xHHHH_.
+UNWRITABLE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 # Excel counts days correctly only from this one on; earlier dates are written as text.
 FIRST_SHEET_DATE = "1900-03-01"
@@ -127,12 +131,16 @@ def _cell_xml(value: Column, data_type: DataType, col_no: int) -> Column:
 
 
 def _escaped(text: Column) -> Column:
-    """The text as XML. Control characters, which XML cannot hold, become the replacement character."""
-    control = r"\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff"
-    escaped = F.regexp_replace(F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4}_)", "_x005F_"), f"[{control}]", "\ufffd")
+    escaped = F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4})", "_x005F_")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         escaped = replace(escaped, character, entity)
-    return F.when(matches(text, rf"[^&<>_\r{control}]*+"), text).otherwise(escaped)
+    return F.when(matches(text, r"[^&<>_\r]*+"), text).otherwise(escaped)
+
+
+def _finished_row(row_no: int, cells: str) -> str:
+    if not cells.isprintable():
+        cells = UNWRITABLE.sub(lambda found: f"_x{ord(found[0]):04X}_", cells)
+    return f'<row r="{row_no}">{cells.replace(ROW_NUMBER, str(row_no))}</row>'
 
 
 def _write_files(uri: str, captions: dict[str, list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +176,7 @@ def _write_sheet(archive: zipfile.ZipFile, index: int, captions: list[str], rows
         f'<c r="{_column_letters(col_no)}1" s="{CAPTION_STYLE}" t="inlineStr"><is><t>{escape(caption)}</t></is></c>'
         for col_no, caption in enumerate(captions, 1)
     )
-    numbered = enumerate(chain([header], rows), 1)
-    chunks = batched((f'<row r="{n}">{cells.replace(ROW_NUMBER, str(n))}</row>' for n, cells in numbered), ROWS_PER_CHUNK)
+    chunks = batched(starmap(_finished_row, enumerate(chain([header], rows), 1)), ROWS_PER_CHUNK)
     first, written = next(chunks), 0
     with archive.open(f"xl/worksheets/sheet{index + 1}.xml", "w", force_zip64=len(first) == ROWS_PER_CHUNK) as part:
         widths = f'<cols><col min="1" max="{len(captions)}" width="25" customWidth="1"/></cols>'

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from billmill.jobs.ledger import retire_ids
 from billmill.operators.ledger import apply_net_edits, as_ledger_rows, client_slice, latest_by_natural_key, net_edits
 from billmill.operators.orders import LINE_KEY, NATURAL_KEY
 from billmill.schema import BILLING_FIELDS, INT, LONG, record, stored_types
@@ -35,7 +36,7 @@ def upsert_lines(lines: DataFrame, current: KeyedTable, schedule: Schedule) -> S
 
 
 def apply_edit_requests(edits: DataFrame, ledger: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Apply update and delete requests to a ledger keyed by ``id``, whenever and however often they come.
+    """Apply update and delete requests to the ledger, whenever and however often they come.
 
     The stream's state holds the net effect of all requests for a row, so a late request cannot undo a newer one.
     """
@@ -45,6 +46,7 @@ def apply_edit_requests(edits: DataFrame, ledger: KeyedTable, schedule: Schedule
         edited = apply_net_edits(ledger.read(), changed, only_edited=True)
         ledger.put(edited, batch, clearing=changed.where("deleted"))
 
+    retire_ids(ledger)
     return schedule.start(net_edits(edits), work, mode="update")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from billmill.session import compilable_code
 from billmill.sources.files import Folder
 from billmill.sources.tables import Batch
 
@@ -37,4 +38,5 @@ class Schedule:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).foreachBatch(run).start()
+        with compilable_code(rows.sparkSession):
+            return writer.trigger(**trigger).foreachBatch(run).start()

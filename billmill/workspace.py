@@ -10,6 +10,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 import billmill
+from billmill.session import compilable_code
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +45,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = run_folder(spark, label)
-    rows.write.parquet(path)
+    with compilable_code(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -60,7 +62,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All actions end before the first failure is raised, so no write is still running during a retry.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with compilable_code(spark), ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
