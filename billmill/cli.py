@@ -3,169 +3,61 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from billmill.jobs.cycle import BillingCycle
-from billmill.jobs.datamart import load_mart, open_mart
-from billmill.jobs.delivery import OrderDelivery
-from billmill.jobs.export import WorkbookExport
-from billmill.jobs.intake import Intake
-from billmill.jobs.landing import receive_folder
-from billmill.jobs.ledger import apply_edits, bulk_load, clear, open_ledger, rebuild
-from billmill.jobs.share import write_inventory
-from billmill.plans import clients, history, orders, quality, sheets, values
-from billmill.plans import ledger as ledger_plans
-from billmill.plans import share as share_plans
-from billmill.schema import CLIENT_FOLDERS, EXTRACT_LINES, LEDGER_EDITS
+from billmill import commands
+from billmill.catalog import ParameterError, public_functions, ready_made_queries
 from billmill.session import build_session
-from billmill.sources.inbox import Inbox
-from billmill.sources.listings import list_share
-from billmill.sources.tables import Table
-from billmill.streaming.orders import run_intake
-from billmill.streaming.runner import Schedule, watch_folder
 
+# What argparse is told about each parameter of the functions in billmill.commands.
 OPTIONS = {
-    "workbooks": "folder of Excel extracts",
-    "inbox": "folder with the tables extract_files and extract_lines",
-    "ledger": "the ledger table; a missing one counts as empty",
-    "output": "folder for the tables that the job writes",
-    "folders": "Parquet table of the client archive's folders",
-    "every": "polling interval such as '1 minute'; without it the inbox is drained once",
-    "to": "folder to write to",
-    "source": "Parquet data with the ledger's columns",
-    "edits": "Parquet table of update and delete requests",
-    "mart": "the client's mart table",
-    "client": "client code",
-    "share": "root folder of the report share",
-    "name": "name of the query",
-    "data": "folder with the input tables as NAME.parquet",
+    "workbooks": {"help": "folder of Excel extracts"},
+    "inbox": {"help": "folder with the tables extract_files and extract_lines"},
+    "ledger": {"help": "the ledger table; a missing one counts as empty"},
+    "output": {"help": "folder for the tables that the job writes"},
+    "folders": {"help": "Parquet table of the client archive's folders"},
+    "every": {"help": "polling interval such as '1 minute'; without it the input is drained once"},
+    "to": {"help": "folder to write to"},
+    "month": {"help": "only this month, as MM-yyyy"},
+    "source": {"help": "Parquet data with the ledger's columns"},
+    "edits": {"help": "Parquet data of update and delete requests"},
+    "url": {"help": "JDBC address; the login is read from BILLMILL_DB_USER and BILLMILL_DB_PASSWORD"},
+    "table": {"help": "the table's path, or its name in the database"},
+    "mart": {"help": "the client's mart table"},
+    "client": {"help": "client code"},
+    "share": {"help": "root folder of the report share"},
+    "data": {"help": "folder with the input tables as NAME.parquet"},
+    "name": {"help": "name of the query", "metavar": "NAME", "choices": ready_made_queries()},
+    "param": {"help": "a parameter of the query", "metavar": "NAME=VALUE", "action": "append"},
 }
 
 
-def receive(spark: SparkSession, workbooks: str, inbox: str) -> None:
-    """Add new Excel extracts to the inbox; those that give no lines are listed in its rejected_files."""
-    receive_folder(workbooks, Inbox(spark, inbox))
-
-
-def intake(spark: SparkSession, inbox: str, ledger: str, output: str) -> None:
-    """Write and store the orders that the ledger lacks."""
-    extracts = Inbox(spark, inbox)
-    Intake(spark, open_ledger(spark, ledger), output).run(extracts.files(), extracts.lines())
-
-
-def cycle(spark: SparkSession, inbox: str, ledger: str, output: str) -> None:
-    """Run one pass from the inbox to order reports, consolidations, the ledger and the archive."""
-    extracts = Inbox(spark, inbox)
-    BillingCycle(spark, open_ledger(spark, ledger), output).run(extracts.files(), extracts.lines())
-
-
-def watch(spark: SparkSession, inbox: str, ledger: str, output: str, every: str | None = None) -> None:
-    """Run the cycle as a stream that reads only the extracts it has not seen."""
-    extracts = Inbox(spark, inbox)
-    job = BillingCycle(spark, open_ledger(spark, ledger), output)
-    lines = watch_folder(spark, extracts.lines_path, EXTRACT_LINES)
-    run_intake(lines, extracts.files, job, Schedule(f"{output}/_progress", every)).awaitTermination()
-
-
-def deliver(spark: SparkSession, inbox: str, ledger: str, output: str, folders: str) -> None:
-    """Take in new orders, format their reports and file each under the most similar client folder."""
-    extracts = Inbox(spark, inbox)
-    job = OrderDelivery(spark, open_ledger(spark, ledger), output, spark.read.schema(CLIENT_FOLDERS).parquet(folders))
-    job.run_with_retry(extracts.files(), extracts.lines())
-
-
-def export(spark: SparkSession, output: str, to: str) -> None:
-    """Write the cycle's order reports and consolidations as Excel workbooks."""
-    WorkbookExport(to).orders(Table(spark, f"{output}/order_detail").read())
-    WorkbookExport(to).cycle_consolidations(Table(spark, f"{output}/consolidated_detail").read())
-
-
-def ledger_start(spark: SparkSession, ledger: str, source: str) -> None:
-    """Create the ledger over existing Parquet data, without copying it."""
-    open_ledger(spark, ledger, start_from=source)
-
-
-def ledger_load(spark: SparkSession, inbox: str, ledger: str) -> None:
-    """Append every line of the inbox's extracts to the ledger."""
-    extracts = Inbox(spark, inbox)
-    bulk_load(open_ledger(spark, ledger), extracts.files(), extracts.lines())
-
-
-def ledger_rebuild(spark: SparkSession, inbox: str, ledger: str) -> None:
-    """Replace the ledger's content by the inbox's orders."""
-    extracts = Inbox(spark, inbox)
-    rebuild(open_ledger(spark, ledger), extracts.files(), extracts.lines())
-
-
-def ledger_edit(spark: SparkSession, ledger: str, edits: str) -> None:
-    """Apply update and delete requests to the ledger."""
-    apply_edits(open_ledger(spark, ledger), spark.read.schema(LEDGER_EDITS).parquet(edits))
-
-
-def ledger_clear(spark: SparkSession, ledger: str) -> None:
-    """Empty the ledger and keep its schema."""
-    clear(open_ledger(spark, ledger))
-
-
-def datamart(spark: SparkSession, ledger: str, mart: str, client: str) -> None:
-    """Add a client's new ledger rows to its data mart."""
-    load_mart(open_mart(spark, mart), open_ledger(spark, ledger).read(), client)
-
-
-def inventory(spark: SparkSession, share: str, output: str) -> None:
-    """List the workbooks in the share's staging area."""
-    write_inventory(list_share(spark, share), output, datetime.now()).show(truncate=False)
-
-
-def query(spark: SparkSession, name: str, data: str, to: str | None = None) -> None:
-    """Run a ready-made query, and write its result as Parquet or show its first rows."""
-    known = ready_made_queries()
-    if name not in known:
-        raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(known))}")
-    result = known[name](spark, data)
-    if to is None:
-        result.show()
-    else:
-        result.write.parquet(to)
-
-
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries of :mod:`billmill.plans` by name."""
-    return {
-        name: function
-        for module in (clients, history, ledger_plans, orders, quality, share_plans, sheets, values)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
-    }
-
-
-COMMANDS = (
-    receive, intake, cycle, watch, deliver, export, ledger_start, ledger_load, ledger_rebuild, ledger_edit,
-    ledger_clear, datamart, inventory, query,
-)
-
-
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function in ``COMMANDS``, with an option for each of its parameters."""
+    """One subcommand per function in :mod:`billmill.commands`, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="billmill", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        options = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+    for name, command in public_functions(commands).items():
+        about = command.__doc__
+        options = subcommands.add_parser(
+            name.replace("_", "-"), help=about, description=about, argument_default=argparse.SUPPRESS
+        )
         options.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            options.add_argument(f"--{parameter.name}", required=required, help=OPTIONS[parameter.name])
+        for option, spec in inspect.signature(command).parameters.items():
+            if option != "spark":
+                options.add_argument(f"--{option}", required=spec.default is spec.empty, **OPTIONS[option])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    command(build_session(f"billmill {command.__name__}"), **arguments)
+    logging.getLogger("billmill").setLevel(logging.INFO)
+    if "spark" in inspect.signature(command).parameters:
+        arguments["spark"] = build_session(f"billmill {command.__name__}")
+    try:
+        command(**arguments)
+    except ParameterError as error:
+        parser.error(str(error))

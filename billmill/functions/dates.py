@@ -23,10 +23,15 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(matches(text, DAY_PATTERN), _day_at(text, 1))
 
 
+def is_period(text: ColumnOrName) -> Column:
+    """Whether the text is exactly ``dd/MM/yyyy a dd/MM/yyyy``, with two days that exist and are in order."""
+    start, end = period_bounds(text)
+    return matches(text, f"{DAY_PATTERN} a {DAY_PATTERN}") & (start <= end)
+
+
 def period_bounds(text: ColumnOrName) -> tuple[Column, Column]:
-    """The two days of ``dd/MM/yyyy a dd/MM/yyyy``. The period is valid if ``start <= end`` holds."""
-    well_formed = matches(text, f"{DAY_PATTERN} a {DAY_PATTERN}")
-    return F.when(well_formed, _day_at(text, 1)), F.when(well_formed, _day_at(text, 14))
+    """The first and last day of a text for which :func:`is_period` holds."""
+    return _day_at(text, 1), _day_at(text, 14)
 
 
 def sheet_date(day_count: ColumnOrName) -> Column:

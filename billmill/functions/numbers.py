@@ -35,7 +35,8 @@ def parse_amount(text: ColumnOrName) -> Column:
     """
     well_formed = matches(text, r"-?[0-9][0-9.]*+,[0-9]*+")
     one_mark = F.regexp_replace(F.trim(text), r"\.|,(?=[^,]*+,)", "")
-    digits = F.when(well_formed, replace(text, ".")).when(matches(one_mark, r"-?(?:[0-9]++,?[0-9]*+|,[0-9]++)"), one_mark)
+    readable = matches(one_mark, r"-?(?:[0-9]++,?[0-9]*+|,[0-9]++)")
+    digits = F.when(well_formed, replace(text, ".")).when(readable, one_mark)
     return replace(digits, ",", ".").try_cast(AMOUNT)
 
 

@@ -1,5 +1,6 @@
 """The record of processed inbox files, which also lets a stopped pass be finished."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from billmill.sources.tables import Batch, Table
 RECORD = record(file_id=LONG, file_name=TEXT, received_at=TIME, size_bytes=LONG, pass_no=LONG)
 OPENED, CLOSED = "opened", "closed"
 
+log = logging.getLogger(__name__)
+
 
 class Archive:
     """Hands each extract to exactly one numbered pass.
@@ -39,6 +42,7 @@ class Archive:
         """Finish a stopped pass, then run one over the pending files. ``work`` gets a pass's files and batch."""
         last = self._table.last_batch(OPENED)
         if self._table.last_batch(CLOSED) < last:
+            log.warning("pass %s was stopped and is taken up again", last)
             self._run(last, self._table.read().where(F.col("pass_no") == last), work)
         pending = self.pending(files)
         if last < 0 or not pending.isEmpty():
@@ -49,3 +53,4 @@ class Archive:
         if work is not None:
             work(files, Batch("pass", number))
         self._table.mark(Batch(CLOSED, number))
+        log.info("pass %s is done; its files are listed in %s", number, self._table.path)

@@ -1,49 +1,73 @@
 """The billing cycle: from the inbox to order reports and each client's monthly consolidation."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billmill.jobs.intake import Intake
 from billmill.operators.joins import join_lookup
 from billmill.operators.orders import LINE_KEY, lines_of
 from billmill.operators.reports import add_up_summaries, report_detail, summarize_with_totals
-from billmill.sources.tables import Batch, KeyedTable, Layout, Table
+from billmill.sources.layout import Layout
+from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.workspace import run_together
 
 CLIENT_MONTH = ("client_folder", "month_year")
-BY_CLIENT_MONTH = Layout(folders=("month_year",), gather=("client_folder",))
-BY_CLIENT_MONTH_ORDER = Layout(folders=("month_year",), gather=("client_folder",), sort=("order_number",))
+BY_CLIENT = Layout(partition_by=["month_year"], cluster_by=["client_folder"])
+BY_CLIENT_AND_ORDER = Layout(partition_by=["month_year"], cluster_by=["client_folder"], sort_by=["order_number"])
+# Consolidated lines are read from the order detail, which is clustered by client already.
+BY_CLIENT_AND_ARRIVAL = Layout(partition_by=["month_year"], sort_by=["client_folder", *LINE_KEY])
+
+
+class Report(NamedTuple):
+    """The two sheets of a report."""
+
+    detail: DataFrame
+    summary: DataFrame
 
 
 class BillingCycle(Intake):
     """An intake that publishes reports, all filed by month and client.
 
     ``order_detail`` and ``order_summary`` hold each order's two sheets. ``consolidated_detail`` and
-    ``consolidated_summary`` hold those of each client and month. A pass writes only its own lines
-    and the summaries of the clients and months that it touches.
+    ``consolidated_summary`` hold those of each client and month. The month is the one in which the
+    order's extract arrived. A pass writes only its own lines and the summaries of the clients and
+    months that it touches.
     """
 
     def __init__(self, spark: SparkSession, ledger: Table, output: str):
         super().__init__(spark, ledger, output)
-        self.order_detail = self.table("order_detail", BY_CLIENT_MONTH_ORDER)
-        self.order_summary = self.table("order_summary", BY_CLIENT_MONTH_ORDER)
-        self.consolidated_detail = self.table("consolidated_detail", BY_CLIENT_MONTH)
-        self.consolidated_summary = KeyedTable(
-            spark, f"{output}/consolidated_summary", CLIENT_MONTH, layout=BY_CLIENT_MONTH
-        )
-
-    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> None:
+        self.order_detail = self.table("order_detail", BY_CLIENT_AND_ORDER)
+        self.order_summary = self.table("order_summary", BY_CLIENT_AND_ORDER)
+        self.consolidated_detail = self.table("consolidated_detail", BY_CLIENT_AND_ARRIVAL)
+        self.consolidated_summary = KeyedTable(spark, f"{output}/consolidated_summary", CLIENT_MONTH, layout=BY_CLIENT)
+
+    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+        """Write the new orders' reports, and add them to their clients' consolidations."""
         per_order = (*CLIENT_MONTH, "order_number")
-        detail = report_detail(lines_of(orders, lines, *CLIENT_MONTH), keep=(*per_order, *LINE_KEY))
-        detail = self.order_detail.append(detail, batch)
+        order_lines = lines_of(orders, lines, *CLIENT_MONTH)
+        detail = self.order_detail.append(report_detail(order_lines, keep=(*per_order, *LINE_KEY)), batch)
 
         def write_summaries() -> None:
             summaries = self.order_summary.append(summarize_with_totals(detail, per_order), batch)
             add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
 
         run_together(self.spark, write_summaries, lambda: self.consolidated_detail.append(detail, batch))
+        return order_lines
+
+    def order_report(self, order_number: int) -> Report:
+        """One order's report."""
+        wanted = F.col("order_number") == order_number
+        return Report(self.order_detail.read().where(wanted), self.order_summary.read().where(wanted))
+
+    def client_report(self, client_folder: str | None, month_year: str) -> Report:
+        """One client's consolidation for the month ``MM-yyyy``."""
+        wanted = F.col("client_folder").eqNullSafe(client_folder) & (F.col("month_year") == month_year)
+        return Report(self.consolidated_detail.read().where(wanted), self.consolidated_summary.read().where(wanted))
 
     def consolidations(self) -> DataFrame:
-        """The consolidated summaries as written, without their total rows."""
+        """All consolidated summaries as written, without their total rows."""
         return self.consolidated_summary.read().where("row_kind = 'GROUP'").drop("row_kind")
 
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from billmill.operators.ledger import client_slice
 from billmill.schema import LEDGER
-from billmill.sources.tables import Layout, Table
+from billmill.sources.layout import Layout
+from billmill.sources.tables import Table
 
 SLICE_BUCKETS = 16
+BY_CLIENT = Layout(partition_by=["bucket"], cluster_by=["codigo_cliente"], sort_by=["id"])
 
 
 def open_mart(spark: SparkSession, path: str) -> Table:
@@ -32,12 +34,13 @@ class ClientSlices:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = SLICE_BUCKETS):
         self._buckets = buckets
-        self._table = Table(spark, path, layout=Layout(folders=("bucket",), gather=("codigo_cliente",), sort=("id",)))
+        self._table = Table(spark, path, layout=BY_CLIENT)
 
     def replace(self, ledger: DataFrame) -> DataFrame:
         """Write every client's slice anew, and return all rows as stored."""
         code = F.col("codigo_cliente")
-        return self._table.replace(ledger.where(code.isNotNull()).withColumn("bucket", self._bucket(code))).drop("bucket")
+        bucketed = ledger.where(code.isNotNull()).withColumn("bucket", self._bucket(code))
+        return self._table.replace(bucketed).drop("bucket")
 
     def read(self, client_code: str) -> DataFrame:
         """One client's slice."""

@@ -13,9 +13,11 @@ from billmill.operators.folder_match import match_folders
 from billmill.operators.joins import join_lookup
 from billmill.operators.orders import LINE_KEY, lines_of
 from billmill.operators.reports import report_detail
-from billmill.sources.tables import Batch, Layout, Table
+from billmill.sources.layout import Layout
+from billmill.sources.tables import Batch, Table
 
 RETRY_DELAY_SECONDS = 30
+BY_TARGET = Layout(cluster_by=["target"], sort_by=["target_path", "row_no"])
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +41,15 @@ class OrderDelivery(Intake):
         super().__init__(spark, ledger, output)
         self.folders = folders
         self.deliveries = self.table("deliveries", BY_ORDER)
-        self.delivered_detail = self.table("delivered_detail", Layout(gather=("target",), sort=("target_path", "row_no")))
+        self.delivered_detail = self.table("delivered_detail", BY_TARGET)
 
-    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> None:
+    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+        """Decide where each new order's report goes, and write its detail under that target."""
         where = ("target", "target_path")
         deliveries = self.deliveries.append(delivery_targets(orders, self.folders), batch)
-        self.delivered_detail.append(report_detail(lines_of(deliveries, lines, *where), (*where, *LINE_KEY)), batch)
+        order_lines = lines_of(deliveries, lines, *where)
+        self.delivered_detail.append(report_detail(order_lines, keep=(*where, *LINE_KEY)), batch)
+        return order_lines
 
     def run_with_retry(self, files: DataFrame, lines: DataFrame, delay_seconds: float = RETRY_DELAY_SECONDS) -> None:
         """Run, and after a failure run once more. The second run goes on from the step that failed."""

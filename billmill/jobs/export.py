@@ -17,11 +17,13 @@ from billmill.operators.joins import join_lookup
 from billmill.operators.numbering import number_lines
 from billmill.operators.reports import SUMMARY_AMOUNTS, SUMMARY_KEYS, summarize_with_totals
 from billmill.operators.share import filed_lines
+from billmill.operators.sheets import ORDER_REPORT_SHEET
 from billmill.schema import REPORT_CAPTIONS, SUMMARY_CAPTIONS
 from billmill.sources.workbook_writer import MAX_SHEET_ROWS, Sheet, path_segment, write_workbooks
 from billmill.workspace import materialize, materialize_measured
 
-ORDER_SHEET, CONSOLIDATION_SHEET, SUMMARY_SHEET = "CONSOLIDADO", "RELATÓRIO", "SÍNTESE"
+CONSOLIDATION_SHEET = "RELATÓRIO"
+SUMMARY_SHEET = "SÍNTESE"
 VOLUME_MARK = "~volume"
 
 
@@ -47,7 +49,7 @@ class WorkbookExport:
         """One ``{order}_{client}.xlsx`` for each order in the billing cycle's detail."""
         keys = ["order_number", "client_folder", "month_year"]
         report = _path(F.col("client_folder"), F.col("month_year"), F.concat_ws("_", "order_number", "client_folder"))
-        return self._write(detail, keys, report, "file_id", ORDER_SHEET)
+        return self._write(detail, keys, report, "file_id", ORDER_REPORT_SHEET.name)
 
     def _write(self, detail: DataFrame, keys: list[str], report: Column, source_id: str, sheet: str) -> DataFrame:
         """``report`` is the path, without ending, that the ``keys`` lead to. Lines go by ``source_id`` and row."""

@@ -1,23 +1,35 @@
 """Taking new orders from the inbox into the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billmill.jobs.archive import Archive
 from billmill.jobs.ledger import append_order_lines
-from billmill.operators.orders import from_accepted_files, lines_of, new_orders, not_in_ledger, without_order_number
+from billmill.operators.joins import absent_from
+from billmill.operators.orders import (
+    first_deliveries,
+    from_accepted_files,
+    lines_of,
+    not_in_ledger,
+    with_order_number,
+    without_order_number,
+)
 from billmill.schema import BILLING_FIELDS, require_columns
-from billmill.sources.tables import Batch, Layout, Table
-from billmill.workspace import run_together
+from billmill.sources.layout import Layout
+from billmill.sources.tables import Batch, Table
+from billmill.workspace import materialize, run_together
 
-BY_ORDER = Layout(sort=("order_number",))
+BY_ORDER = Layout(sort_by=["order_number"])
 
 
 class Intake:
     """Finds the orders that the ledger lacks, publishes them below ``output``, and then stores them.
 
-    A pass writes ``rejected_lines``, ``orders``, whatever :meth:`publish` does, the ledger and the
-    ``archive``, in this order. Every write is atomic and is made once per pass, so a run that is
-    stopped at any point and started again leaves the same tables as one that was not.
+    An order is taken from the earliest extract that holds it, so sending a file again bills nothing
+    twice. A pass writes ``rejected_lines`` (those without a valid order number), ``orders``,
+    whatever :meth:`publish` does, the ledger and the ``archive``, in this order. Every write is
+    atomic and is made once per pass, so a run that is stopped at any point and started again leaves
+    the same tables as one that was not.
     """
 
     def __init__(self, spark: SparkSession, ledger: Table, output: str):
@@ -28,7 +40,7 @@ class Intake:
         self.rejected_lines = self.table("rejected_lines")
         self.orders = self.table("orders", BY_ORDER)
 
-    def table(self, name: str, layout: Layout = Layout()) -> Table:
+    def table(self, name: str, layout: Layout | None = None) -> Table:
         """A table in the output folder."""
         return Table(self.spark, f"{self.output}/{name}", layout=layout)
 
@@ -37,23 +49,29 @@ class Intake:
         require_columns(lines, BILLING_FIELDS)
         self.archive.process(files, lambda taken, batch: self._run_pass(taken, lines, batch))
 
-    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> None:
-        """Write what is made of the new orders: here their whole lines, as ``order_lines``."""
+    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+        """Write what is made of the new orders, and return their whole lines for the ledger.
+
+        The plain intake writes those lines under their client's name, as ``order_lines``.
+        """
         named = lines_of(orders, lines, "client_folder", "output_name")
-        self.table("order_lines", BY_ORDER).append(named, batch)
+        return self.table("order_lines", BY_ORDER).append(named, batch)
 
     def _run_pass(self, files: DataFrame, lines: DataFrame, batch: Batch) -> None:
         resumed = self.orders.last_batch(batch.writer) >= batch.number
-        _, orders = run_together(
+        # File ids rise with arrival, so this filter lets the scans skip the lines of earlier passes.
+        lines = lines.where(F.col("file_id") >= F.lit(files.agg(F.min("file_id")).first()[0]))
+        _, order_lines = run_together(
             self.spark,
             lambda: self.rejected_lines.append(from_accepted_files(without_order_number(lines), files), batch),
-            lambda: self._publish_new_orders(files, lines, batch),
+            lambda: self.publish(self._record_new_orders(files, lines, batch), lines, batch),
         )
-        # A resumed pass may have been stopped after it stored its orders.
-        unstored = not_in_ledger(orders, self.ledger.read()) if resumed else orders
-        append_order_lines(self.ledger, lines_of(unstored, lines))
-
-    def _publish_new_orders(self, files: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        orders = self.orders.append(new_orders(files, lines, self.ledger.read()), batch)
-        self.publish(orders, lines, batch)
-        return orders
+        if resumed:
+            # The pass may have been stopped after it stored its orders.
+            order_lines = not_in_ledger(order_lines, self.ledger.read())
+        append_order_lines(self.ledger, order_lines)
+
+    def _record_new_orders(self, files: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+        delivered = materialize(first_deliveries(files, lines), "delivered-orders")
+        stored = with_order_number(self.ledger.read())
+        return self.orders.append(absent_from(delivered, stored, ["order_number"]), batch)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.operators.orders import accepted_files, with_order_number
-from billmill.operators.sheets import ORDER_FIELD, data_sheet, exported_fields, headers, text_fields, typed_fields
-from billmill.schema import EXTRACT_FIELDS
+from billmill.operators.sheets import ORDER_FIELD, data_sheet, headers, text_fields, typed_fields
+from billmill.schema import AMOUNT, AMOUNT_FIELDS, EXTRACT_FIELDS, TEXT, record, stored_types
 from billmill.sources.inbox import Inbox
 from billmill.sources.listings import new_workbooks
 from billmill.sources.tables import Table
@@ -33,7 +33,8 @@ class Landing:
         """Land the ``fields`` of the extracts among ``files`` with types, and return the landed lines."""
         files = accepted_files(files)
         books = read_workbooks(files)
-        lines = typed_fields(books.rows, "workbook_id", (ORDER_FIELD, *fields))
+        amounts = {field: AMOUNT for field in fields if field in AMOUNT_FIELDS}
+        lines = typed_fields(books.rows, "workbook_id", record(**(stored_types((ORDER_FIELD, *fields)) | amounts)))
         return self._write(lines, "workbook_id", fields, _unusable_workbooks(files, books))
 
     def _write(self, lines: DataFrame, id_column: str, fields: Sequence[str], rejected: DataFrame) -> DataFrame:
@@ -52,12 +53,14 @@ def receive_workbooks(files: DataFrame, inbox: Inbox) -> None:
     inbox.finish_drops()
     known = inbox.files().select(F.col("file_id").alias("workbook_id"))
     files = files.join(known, "workbook_id", "left_anti")
+    if files.isEmpty():
+        return
     books = read_workbooks(accepted_files(files))
     rejected = Table(inbox.spark, f"{inbox.path}/rejected_files")
     rejected.append_missing(_unusable_workbooks(accepted_files(files), books), ["workbook_id"])
     listed = files.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0)))
-    lines = exported_fields(books.rows, "workbook_id", EXTRACT_FIELDS)
-    inbox.add(*(rows.withColumnRenamed("workbook_id", "file_id") for rows in (listed, lines)))
+    lines = typed_fields(books.rows, "workbook_id", record(**dict.fromkeys(EXTRACT_FIELDS, TEXT)))
+    inbox.add(listed.withColumnRenamed("workbook_id", "file_id"), lines.withColumnRenamed("workbook_id", "file_id"))
 
 
 def _unusable(files: DataFrame, sheets: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:

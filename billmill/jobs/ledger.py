@@ -18,6 +18,7 @@ from billmill.operators.ledger import (
 )
 from billmill.operators.orders import first_deliveries, from_accepted_files, lines_of, new_order_lines
 from billmill.schema import LOADED_FIELDS, TRACED_LEDGER, require_columns
+from billmill.sources.database import DatabaseTable
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.workspace import run_together
 
@@ -34,6 +35,12 @@ def open_ledger(spark: SparkSession, path: str, start_from: str | None = None) -
     return ledger
 
 
+def copy_missing_rows(rows: DataFrame, store: Table | DatabaseTable) -> None:
+    """Add the ledger rows whose id ``store`` lacks, creating it if it is missing. This can be repeated."""
+    store.create()
+    store.append(rows.join(store.read().select("id"), "id", "left_anti"))
+
+
 def highest_id(ledger: Table) -> int:
     """The highest id that the ledger holds or has held, and at least zero."""
     return max(ledger.read().agg(F.max("id")).first()[0] or 0, ledger.last_batch(ID_COUNTER), 0)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.operators.quality import with_faults
-from billmill.sources.tables import Layout, Table
+from billmill.sources.layout import Layout
+from billmill.sources.tables import Table
 
 
 class Quarantine:
     """A table with the folders ``verdict=clean`` and ``verdict=quarantined``, filled in a single pass."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, layout=Layout(folders=("verdict",)))
+        self._table = Table(spark, path, layout=Layout(partition_by=["verdict"]))
 
     def sort_out(self, lines: DataFrame) -> None:
         """Replace both parts; every line lands in exactly one."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.functions import paths
+from billmill.jobs.export import WorkbookExport
 from billmill.operators.joins import join_lookup
 from billmill.operators.latest import keep_latest
 from billmill.operators.numbering import number_lines
@@ -22,15 +23,13 @@ from billmill.operators.share import (
     staged_reports,
     with_line_counts,
 )
-from billmill.sources.tables import KeyedTable, Layout, Table
+from billmill.sources.layout import Layout
+from billmill.sources.listings import list_share, read_report_lines
+from billmill.sources.tables import KeyedTable, Table
 from billmill.workspace import materialize, run_together
 
-BY_FOLDER = Layout(folders=("month_year",), gather=("folder",))
-LINES_BY_FOLDER = Layout(folders=("month_year",), gather=("folder",), sort=("share_id", "row_no"))
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_year", paths.folder_month("folder"))
+BY_FOLDER = Layout(partition_by=["month_year"], cluster_by=["folder"])
+LINES_BY_FOLDER = Layout(partition_by=["month_year"], cluster_by=["folder"], sort_by=["share_id", "row_no"])
 
 
 def write_inventory(share: DataFrame, output: str, run_time: datetime) -> DataFrame:
@@ -43,6 +42,19 @@ def merge_staged(share: DataFrame, lines: DataFrame, merged: Table) -> DataFrame
     return merged.replace(number_lines(lines_in(staged_reports(share), lines), "share_id", "position"))
 
 
+def refresh_workbooks(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Write the consolidated workbook of each folder of the real share at ``root`` that lacks a current one.
+
+    Only the order reports of those folders are parsed. Those that give no lines are listed in the
+    table ``skipped_reports`` in ``output``. Returns one row per consolidation written.
+    """
+    share = materialize(list_share(spark, root), "share-listing")
+    reports = _reports_in(_outdated(consolidation_states(share)), share)
+    lines = materialize(read_report_lines(root, reports), "report-lines")
+    Consolidations(spark, output).skipped.replace(reports_without_lines(reports, lines))
+    return WorkbookExport(f"{root}/{paths.REPORTS}").share_consolidations(reports, lines)
+
+
 class FiledReports:
     """The lines of the reports in client and month folders, by ``folder`` and ``file_name``."""
 
@@ -92,10 +104,22 @@ class Consolidations:
         return self.summary.replace(_with_month(summaries)).drop("month_year")
 
     def refresh_details(self, share: DataFrame, lines: DataFrame) -> DataFrame:
-        """Write the detail of only the missing and stale folders. Returns every folder's state and ``lines_written``."""
+        """Write the detail of only the missing and stale folders. Returns each one's state and ``lines_written``."""
         states = materialize(consolidation_states(share), "folder-states")
-        outdated = states.where("state != 'current'").select("folder")
-        reports = join_lookup(filed_reports(share), outdated, ["folder"], "left_semi")
+        outdated = _outdated(states)
+        reports = _reports_in(outdated, share)
         written = self.detail.put(_with_month(consolidated_detail(reports, lines)), clearing=outdated)
         counts = written.groupBy("folder").agg(F.count("*").alias("lines_written"))
         return states.join(counts, "folder", "left").fillna({"lines_written": 0})
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month_year", paths.folder_month("folder"))
+
+
+def _outdated(states: DataFrame) -> DataFrame:
+    return states.where("state != 'current'").select("folder")
+
+
+def _reports_in(folders: DataFrame, share: DataFrame) -> DataFrame:
+    return join_lookup(filed_reports(share), folders, ["folder"], "left_semi")

@@ -71,4 +71,5 @@ def predict_folders(rows: DataFrame, model: DataFrame) -> DataFrame:
 def filing_accuracy(predicted: DataFrame) -> DataFrame:
     """One row: the number of ``labelled`` rows, and the share of them that is predicted right."""
     hits = F.count_if(F.col("predicted_folder_id") == F.col("folder_id"))
-    return predicted.agg(F.count("folder_id").alias("labelled"), F.try_divide(hits, F.count("folder_id")).alias("accuracy"))
+    labelled = F.count("folder_id")
+    return predicted.agg(labelled.alias("labelled"), F.try_divide(hits, labelled).alias("accuracy"))

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billmill.functions.tax_ids import tax_id_root
@@ -40,6 +40,29 @@ def enrich(lines: DataFrame, register: DataFrame) -> DataFrame:
     return join_lookup(lines, entries, BRANCH_KEY, "left").withColumns(filled).drop("_entry")
 
 
+def with_entry_on(lines: DataFrame, day: str, register: DataFrame) -> DataFrame:
+    """Add ``entry``: the ``record_id`` and client data of the register version that held at the end of ``day``.
+
+    A version without a time counts from the beginning. The entry is null for a line without a day
+    or before its branch's first version. Lines and versions are first reduced to one row per branch
+    and day, so the calendar bounds each window, however many lines a branch has.
+    """
+    branch_day = [*BRANCH_KEY, day]
+    versions = register.withColumn(day, F.col("updated_at").cast("date"))
+    versions = keep_latest(versions, branch_day, ("updated_at", "record_id")).select(
+        *branch_day, F.struct("record_id", *REGISTERED_FIELDS).alias("entry"), F.lit(False).alias("asked")
+    )
+    questions = lines.select(*branch_day).dropna().distinct().withColumn("asked", F.lit(True))
+    so_far = Window.partitionBy(*BRANCH_KEY).orderBy(day, "asked").rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        versions.unionByName(questions, allowMissingColumns=True)
+        .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
+        .where("asked")
+        .drop("asked")
+    )
+    return join_lookup(lines, answers, branch_day, "left")
+
+
 def folder_collisions(lines: DataFrame) -> DataFrame:
     """The client codes of every folder name that the names of several clients lead to."""
     per_code = (
@@ -60,11 +83,12 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     Each code is linked only to the smallest code of each of its roots, so a root that many codes
     share gives one edge per code and no pairs.
     """
+    roots = F.array(*(tax_id_root(field) for field in REPORT_TAX_IDS))
     ties = (
         lines.select("codigo_cliente", *REPORT_TAX_IDS)
         .distinct()
         .where(is_digits("codigo_cliente"))
-        .select(F.col("codigo_cliente").alias("node"), F.explode(F.array(*map(tax_id_root, REPORT_TAX_IDS))).alias("root"))
+        .select(F.col("codigo_cliente").alias("node"), F.explode(roots).alias("root"))
     )
     ties = materialize(ties, "tax-id-roots")
     smallest = ties.groupBy("root").agg(F.min("node").alias("other"))

@@ -1,39 +1,38 @@
 """The history of each piece of equipment: days billed twice, days never billed, and replacements."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billmill.functions.dates import period_bounds
+from billmill.functions.dates import is_period, parse_date, period_bounds
 from billmill.functions.text import equipment_id
 from billmill.operators.graphs import follow_links
-from billmill.operators.joins import join_in_lanes
+from billmill.operators.joins import join_lookup, join_salted
+from billmill.operators.latest import keep_latest
 from billmill.operators.orders import with_order_number
 from billmill.workspace import materialize, materialize_measured
 
 # Cell widths, in days, of the calendar grids that periods are indexed on. The last spans all dates.
 GRID_DAYS = (32, 1024, 32768, 4194304)
 
+HISTORY_FIELDS = (
+    "codigo_cliente", "pedido_faturamento", "periodo_de_faturamento", "id_equipamento", "id_equip_substituido",
+)
 
-def _billed_periods(rows: DataFrame, *keep: str) -> DataFrame:
-    """The cleaned equipment id, ``first_day`` and ``last_day`` of the rows that have all three."""
-    start, end = period_bounds("periodo_de_faturamento")
-    return rows.select(
-        equipment_id("id_equipamento").alias("id_equipamento"), start.alias("first_day"), end.alias("last_day"), *keep
-    ).where("id_equipamento IS NOT NULL AND first_day <= last_day")
+
+def equipment_history(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The columns that the operators of this module read, from extract lines and ledger rows together."""
+    extracted = lines.select(*HISTORY_FIELDS, parse_date("data_da_substituicao").alias("data_da_substituicao"))
+    return extracted.unionByName(ledger.select(*extracted.columns))
 
 
-def billing_gaps(rows: DataFrame) -> DataFrame:
+def billing_gaps(history: DataFrame) -> DataFrame:
     """The runs of days between a piece's billed periods that none of them covers.
 
     Periods that start on the same day are merged first, so the calendar bounds each window.
     """
     earlier = Window.partitionBy("id_equipamento").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _billed_periods(rows)
-        .groupBy("id_equipamento", "first_day")
-        .agg(F.max("last_day").alias("last_day"))
+        _longest_periods(history)
         .withColumn("covered_to", F.max("last_day").over(earlier))
         .select(
             "id_equipamento",
@@ -45,7 +44,7 @@ def billing_gaps(rows: DataFrame) -> DataFrame:
     )
 
 
-def double_billing(rows: DataFrame) -> DataFrame:
+def double_billing(history: DataFrame) -> DataFrame:
     """The pairs of orders that bill a piece for the same days, with their longest overlap.
 
     Two periods overlap exactly if one starts within the other. Each period is filed in the one or
@@ -54,22 +53,23 @@ def double_billing(rows: DataFrame) -> DataFrame:
     the square of a piece's periods.
     """
     days = F.datediff("last_day", "first_day") + 1
-    grid = F.coalesce(*(F.when(days <= width, width) for width in GRID_DAYS))
-    periods = _billed_periods(with_order_number(rows), "order_number").distinct().withColumn("grid", grid)
+    finest_grid = F.coalesce(*(F.when(days <= width, width) for width in GRID_DAYS))
+    periods = _longest_periods(with_order_number(history), "order_number").withColumn("grid", finest_grid)
+    # The widths are powers of two, so their bitwise or tells which of them occur.
     periods, seen = materialize_measured(periods, "periods", grids=F.bit_or("grid"))
-    grids = [width for width in GRID_DAYS if width & (seen["grids"] or GRID_DAYS[0])]
+    grids_in_use = [width for width in GRID_DAYS if width & (seen["grids"] or GRID_DAYS[0])]
 
     def cell(day: str) -> Column:
         return F.floor(F.unix_date(day) / F.col("grid"))
 
     filed = periods.withColumn("cell", F.explode(F.sequence(cell("first_day"), cell("last_day"))))
     starts = (
-        periods.withColumn("grid", F.explode(F.lit(grids)))
+        periods.withColumn("grid", F.explode(F.lit(grids_in_use)))
         .withColumn("cell", cell("first_day"))
         .withColumnsRenamed({"order_number": "other_order", "first_day": "other_first", "last_day": "other_last"})
     )
     return (
-        join_in_lanes(starts, filed, ["id_equipamento", "grid", "cell"])
+        join_salted(starts, filed, ["id_equipamento", "grid", "cell"])
         .where("order_number != other_order AND other_first BETWEEN first_day AND last_day")
         .groupBy(
             "id_equipamento",
@@ -80,16 +80,35 @@ def double_billing(rows: DataFrame) -> DataFrame:
     )
 
 
-def replacement_chains(rows: DataFrame) -> DataFrame:
-    """For each piece, the piece first delivered and the number of swaps since, unless its chain loops."""
+def billed_after_swap(history: DataFrame) -> DataFrame:
+    """The orders that bill a client for a period which starts after the piece was last swapped out there."""
+    rental = ["codigo_cliente", "id_equipamento"]
+    swaps = history.select(
+        "codigo_cliente",
+        equipment_id("id_equip_substituido").alias("id_equipamento"),
+        F.col("data_da_substituicao").alias("replaced_on"),
+        equipment_id("id_equipamento").alias("replaced_by"),
+    ).where("replaced_by != id_equipamento AND replaced_on IS NOT NULL")
+    periods = _billed_periods(with_order_number(history), "codigo_cliente", "order_number")
+    return (
+        join_lookup(periods, keep_latest(swaps, rental, ("replaced_on", "replaced_by")), rental)
+        .where("first_day > replaced_on")
+        .groupBy(*rental, "order_number", "replaced_on", "replaced_by")
+        .agg(F.min("first_day").alias("billed_from"), F.max("last_day").alias("billed_until"))
+    )
+
+
+def replacement_chains(history: DataFrame) -> DataFrame:
+    """For each piece, the piece first delivered and the number of swaps since, unless its chain loops.
+
+    A piece that names several predecessors follows the smallest.
+    """
     piece, replaced = F.col("node"), F.col("replaced")
-    pieces = (
-        rows.select(equipment_id("id_equipamento").alias("node"), equipment_id("id_equip_substituido").alias("replaced"))
-        .where(piece.isNotNull())
-        .groupBy("node")
-        .agg(F.min(F.when(replaced != piece, replaced)).alias("target"))
+    named = history.select(
+        equipment_id("id_equipamento").alias("node"), equipment_id("id_equip_substituido").alias("replaced")
     )
-    pieces = materialize(pieces, "pieces")
+    predecessor = F.min(F.when(replaced != piece, replaced))
+    pieces = materialize(named.where(piece.isNotNull()).groupBy("node").agg(predecessor.alias("target")), "pieces")
     is_original = F.col("target").isNull()
     return pieces.join(follow_links(pieces.where(~is_original)), "node", "left").select(
         piece.alias("id_equipamento"),
@@ -99,7 +118,15 @@ def replacement_chains(rows: DataFrame) -> DataFrame:
     )
 
 
-def equipment_history(*sources: DataFrame) -> DataFrame:
-    """The columns that the operators of this module read, from extract and ledger lines together."""
-    fields = ("id_equipamento", "id_equip_substituido", "pedido_faturamento", "periodo_de_faturamento")
-    return reduce(DataFrame.union, (rows.select(*fields) for rows in sources))
+def _billed_periods(history: DataFrame, *keep: str) -> DataFrame:
+    """The cleaned equipment id, ``first_day`` and ``last_day`` of the rows that have all three."""
+    start, end = period_bounds("periodo_de_faturamento")
+    piece = equipment_id("id_equipamento").alias("id_equipamento")
+    periods = history.where(is_period("periodo_de_faturamento"))
+    return periods.select(piece, start.alias("first_day"), end.alias("last_day"), *keep).dropna(subset="id_equipamento")
+
+
+def _longest_periods(history: DataFrame, *per: str) -> DataFrame:
+    """Of the :func:`_billed_periods` that a piece has from the same day on, the longest."""
+    periods = _billed_periods(history, *per)
+    return periods.groupBy("id_equipamento", *per, "first_day").agg(F.max("last_day").alias("last_day"))

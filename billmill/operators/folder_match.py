@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from billmill.functions.similarity import edit_score, fewest_edits, letter_signature
 from billmill.functions.text import comparable_name, folder_form
-from billmill.operators.joins import join_in_lanes, spread_by
+from billmill.operators.joins import join_salted
+from billmill.operators.partitions import spread_by
 
 ACCEPTED_SCORE = 50
 BROADCAST_BYTES = 8 << 20
@@ -60,7 +61,7 @@ def match_folders(
     if folder_list_bytes(folders) <= broadcast_bytes:
         candidates = probes.join(F.broadcast(partners), "band")
     else:
-        candidates = join_in_lanes(probes, partners, ["band"])
+        candidates = join_salted(probes, partners, ["band"])
 
     longer = F.greatest("name_length", "folder_length")
     allowed = F.floor(longer * (100 - threshold) / 100).cast("int")

@@ -20,8 +20,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     length. A pass that finishes no walk proves that all open ones loop: a longer finite walk would
     contain a shorter one that had to finish.
     """
-    walks = materialize(links.select("node", "target", F.lit(1).cast("bigint").alias("steps")), "links")
-    walks = walks.withColumn("done", F.lit(False))
+    walks = links.select("node", "target", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("done"))
     finished: list[DataFrame] = []
     while True:
         onward = reduce(DataFrame.unionByName, finished, walks).toDF("target", "next", "more", "next_done")
@@ -78,6 +77,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge downward has no other edge."""
     ends = edges.select(F.posexplode(F.array("other", "node")).alias("upper", "end"))
-    return ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("upper").alias("upper")).where(
-        "upper = 1 AND degree > 1"
-    ).isEmpty()
+    nodes = ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("upper").alias("upper"))
+    return nodes.where("upper = 1 AND degree > 1").isEmpty()

@@ -1,16 +1,19 @@
-"""Joins that stay spread over the cluster when one key holds much of the data."""
+"""Joins that stay spread over the cluster when one key holds much of the data.
+
+None of them forces a broadcast. Spark broadcasts a side only when its size is below the session's
+``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+"""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billmill.session import shuffle_width
 from billmill.workspace import materialize_measured
 
-PARTNERS_PER_LANE = 500
+PARTNERS_PER_SALT = 500
 
 
 def join_lookup(
@@ -21,7 +24,6 @@ def join_lookup(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and the
     next step does not reuse the join's partitioning. A plain join misses both conditions next to an
     aggregate on the same key. Null-safe equality has its own hash partitioning, so it meets both.
-    Spark still broadcasts a lookup that it finds small enough.
 
     A null key matches nothing unless ``null_is_key`` is set.
     """
@@ -32,35 +34,39 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def join_in_lanes(
-    probes: DataFrame, partners: DataFrame, keys: Sequence[str], lane_size: int = PARTNERS_PER_LANE
+def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose ``keys`` do not occur in ``history``, which may be far larger.
+
+    Spark cannot broadcast the left side of an anti join, so a plain one would shuffle the whole
+    history for every small batch. The history is first cut down to the batch's keys: while those
+    are few, it is only scanned. ``batch`` is evaluated twice and should be cheap to read.
+    """
+    keys = list(keys)
+    found = history.select(keys).distinct().join(batch.select(keys).distinct(), keys, "left_semi")
+    return join_lookup(batch, found, keys, "left_anti")
+
+
+def join_salted(
+    probes: DataFrame, partners: DataFrame, keys: Sequence[str], partners_per_salt: int = PARTNERS_PER_SALT
 ) -> DataFrame:
     """An inner many-to-many join in which a crowded key is shared among tasks.
 
-    The partners of a key are salted into lanes of about ``lane_size`` rows, and each probe visits
-    every lane of its key. A join whose output outgrows its input needs this, because adaptive
-    execution sees only input sizes. The sides must have no columns in common but the keys.
+    The partners of a crowded key are salted into parts of about ``partners_per_salt`` rows, and
+    each probe visits every part of its key. A join whose output outgrows its input needs this,
+    because adaptive execution sees only input sizes. The sides must share no columns but the keys.
     """
-    sizes = partners.groupBy(*keys).agg(F.ceil(F.count("*") / lane_size).alias("_lanes"))
-    crowded, found = materialize_measured(sizes.where("_lanes > 1"), "lanes", keys=F.count("*"))
+    sizes = partners.groupBy(*keys).agg(F.ceil(F.count("*") / partners_per_salt).alias("_salts"))
+    crowded, found = materialize_measured(sizes.where("_salts > 1"), "crowded-keys", keys=F.count("*"))
     if found["keys"]:
-        lanes = F.coalesce("_lanes", F.lit(1))
-        own_lane = F.pmod(F.xxhash64(*partners.columns), lanes)
-        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-        partners = join_lookup(partners, crowded, keys, "left").withColumn("_lane", own_lane).drop("_lanes")
-        probes = join_lookup(probes, crowded, keys, "left").withColumn("_lane", every_lane).drop("_lanes")
-        keys = [*keys, "_lane"]
-    return join_shuffled(probes, partners, keys).drop("_lane")
+        salts = F.coalesce("_salts", F.lit(1))
+        own_salt = F.pmod(F.xxhash64(*partners.columns), salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        partners = join_lookup(partners, crowded, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+        probes = join_lookup(probes, crowded, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+        keys = [*keys, "_salt"]
+    return join_shuffled(probes, partners, keys).drop("_salt")
 
 
 def join_shuffled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that is never broadcast: for exploded sides, whose size Spark underestimates."""
     return left.join(right.hint("merge"), list(keys))
-
-
-def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash ``rows`` over all cores ahead of work that costs much more than their size suggests.
-
-    The number of partitions is explicit so that adaptive execution does not merge them again.
-    """
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

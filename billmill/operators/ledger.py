@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from billmill.functions.dates import parse_date
 from billmill.functions.numbers import is_order_number, parse_count
 from billmill.functions.text import placeholder_to_null
-from billmill.operators.joins import join_lookup
 from billmill.operators.latest import keep_latest
 from billmill.operators.orders import LINE_KEY, NATURAL_KEY, with_order_number
 from billmill.schema import BILLING_FIELDS, COUNT_FIELDS, DATE_FIELDS, EDITABLE_FIELDS, LEDGER
@@ -46,7 +45,10 @@ def fields_not_stored(lines: DataFrame) -> list[str]:
 
 
 def ids_above(highest_id: int) -> Column:
-    """New ids that are unique within one write. They have gaps, so tasks need no coordination."""
+    """New ids that are unique within one write.
+
+    Each task takes a range of its own, so tasks need no coordination. The 63 bits last for a billion tasks.
+    """
     return F.monotonically_increasing_id() + (highest_id + 1)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from billmill.operators.joins import join_lookup
 
-RANGE_BITS = 16
+# A block has at most 2**16 lines, and a range at most 2**21 files or narrower ranges.
+BLOCK_BITS = 16
+RANGE_BITS = 21
 
 
 def number_lines(lines: DataFrame, file_id: str, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -15,11 +17,11 @@ def number_lines(lines: DataFrame, file_id: str, name: str, within: Sequence[str
 
     The pair of the two must be unique. Lines are counted in blocks of neighbouring row numbers,
     and the blocks in ever wider ranges of file ids. A line's number is its rank in its block plus
-    the lines that precede it at each width. No window spans more than 65,536 lines, files or
-    ranges, and the result depends on the keys alone, so a task that runs again gives the same.
+    the lines that precede it at each width. Every window has a bounded size, and the result
+    depends on the keys alone, so a task that runs again gives the same numbers.
     """
     block = [*within, file_id, "_block"]
-    lines = lines.withColumn("_block", F.shiftright("row_no", RANGE_BITS))
+    lines = lines.withColumn("_block", F.shiftright("row_no", BLOCK_BITS))
     offsets = _lines_before(lines.groupBy(*block).agg(F.count("*").alias("_lines")), file_id, within)
     ranked = lines.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy("row_no")))
     return (
@@ -30,21 +32,27 @@ def number_lines(lines: DataFrame, file_id: str, name: str, within: Sequence[str
 
 
 def _lines_before(blocks: DataFrame, file_id: str, within: Sequence[str]) -> DataFrame:
-    shifts = [*range(RANGE_BITS, 63, RANGE_BITS), 63]
-    ranges = [f"_range{shift}" for shift in shifts]
+    """Add ``_before``, the sum of ``_lines`` over all earlier blocks."""
 
     def preceding(parent: str, *order: str) -> Column:
         running = Window.partitionBy(*within, parent).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("_lines").over(running) - F.col("_lines")
 
-    blocks = blocks.withColumns({name: F.shiftright(file_id, shift) for name, shift in zip(ranges, shifts)})
-    offsets = blocks.withColumn("_before", preceding(ranges[0], file_id, "_block"))
-    for child, parent in zip(ranges, ranges[1:]):
-        sizes = blocks.groupBy(*within, parent, child).agg(F.sum("_lines").alias("_lines"))
-        earlier = sizes.select(*within, child, preceding(parent, child).alias("_earlier"))
-        offsets = (
-            join_lookup(offsets, earlier, [*within, child], null_is_key=True)
-            .withColumn("_before", F.col("_before") + F.col("_earlier"))
-            .drop("_earlier")
-        )
-    return offsets
+    def sizes(*ranges: str) -> DataFrame:
+        return blocks.groupBy(*within, *ranges).agg(F.sum("_lines").alias("_lines"))
+
+    widths = {"_narrow": RANGE_BITS, "_wide": 2 * RANGE_BITS, "_sign": 3 * RANGE_BITS}
+    blocks = blocks.withColumns({name: F.shiftright(file_id, bits) for name, bits in widths.items()})
+    narrow = sizes("_wide", "_narrow").select(*within, "_narrow", preceding("_wide", "_narrow").alias("_in_wide"))
+    # The ranges of negative ids (sign -1) precede all others, so they count in both halves.
+    wide = (
+        sizes("_sign", "_wide")
+        .withColumn("_half", F.explode(F.sequence("_sign", F.lit(0))))
+        .withColumn("_overall", preceding("_half", "_wide"))
+        .where("_half = _sign")
+        .select(*within, "_wide", "_overall")
+    )
+    offsets = blocks.withColumn("_in_narrow", preceding("_narrow", file_id, "_block"))
+    offsets = join_lookup(offsets, narrow, [*within, "_narrow"], null_is_key=True)
+    offsets = join_lookup(offsets, wide, [*within, "_wide"], null_is_key=True)
+    return offsets.withColumn("_before", F.col("_in_narrow") + F.col("_in_wide") + F.col("_overall"))

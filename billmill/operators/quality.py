@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from billmill.functions.dates import parse_date
 from billmill.functions.numbers import is_order_number, parse_amount, total
 from billmill.functions.text import PLACEHOLDERS, is_blank
-from billmill.operators.joins import join_lookup
 from billmill.operators.orders import NATURAL_KEY, with_order_number
 from billmill.schema import DATE_FIELDS, REPORT_AMOUNTS, REPORT_FIELDS, REPORT_SOURCES, TOTAL
 

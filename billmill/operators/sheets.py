@@ -5,52 +5,59 @@ tells the files apart. Every file may have its own header row and column order,
 data that is joined to the rows, and any number of files is handled in one job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from billmill.functions.dates import format_date, parse_date, sheet_date
-from billmill.functions.numbers import format_amount, parse_amount
+from billmill.functions.numbers import format_amount, parse_amount, parse_count
 from billmill.functions.tax_ids import restore_leading_zeros
 from billmill.functions.text import field_name, strict_field_name
 from billmill.operators.joins import join_lookup
-from billmill.schema import AMOUNT, AMOUNT_FIELDS, DATE_FIELDS, TAX_ID_FIELDS
+from billmill.schema import AMOUNT, AMOUNT_FIELDS, DATE, DATE_FIELDS, INT, TAX_ID_FIELDS
 
-DATA_SHEET = "2-Resultado"
 ORDER_CAPTION = "Pedido Faturamento"
 ORDER_FIELD = "pedido_faturamento"
 
+
+class SheetKind(NamedTuple):
+    """Where a workbook keeps its lines. ``lower_header_row`` is the header instead if it has the order caption."""
+
+    name: str
+    header_row: int
+    lower_header_row: int | None = None
+
+
 # The ERP puts the captions below a title row, or two rows lower when it prints its filters too.
-USUAL_HEADER_ROW = 2
-LOWER_HEADER_ROW = 4
+EXTRACT_SHEET = SheetKind("2-Resultado", header_row=2, lower_header_row=4)
+ORDER_REPORT_SHEET = SheetKind("CONSOLIDADO", header_row=1)
 
 
-def data_sheet(rows: DataFrame) -> DataFrame:
+def data_sheet(rows: DataFrame, kind: SheetKind = EXTRACT_SHEET) -> DataFrame:
     """The rows of the sheet that holds the order lines."""
-    return rows.where(F.col("sheet_name") == DATA_SHEET)
+    return rows.where(F.col("sheet_name") == kind.name)
 
 
-def headers(rows: DataFrame, id_column: str) -> DataFrame:
+def headers(rows: DataFrame, id_column: str, kind: SheetKind = EXTRACT_SHEET) -> DataFrame:
     """For each data sheet that has one, its ``header_row``, ``captions`` and their field ``names``."""
-    row_no = F.col("row_no")
-    is_lower_header = (row_no == LOWER_HEADER_ROW) & F.array_contains("cells", ORDER_CAPTION)
+    is_header = F.col("row_no") == kind.header_row
+    if kind.lower_header_row is not None:
+        is_header |= (F.col("row_no") == kind.lower_header_row) & F.array_contains("cells", ORDER_CAPTION)
     return (
-        data_sheet(rows)
-        .where((row_no == USUAL_HEADER_ROW) | is_lower_header)
+        data_sheet(rows, kind)
+        .where(is_header)
         .groupBy(id_column)
         .agg(F.max("row_no").alias("header_row"), F.max_by("cells", "row_no").alias("captions"))
         .withColumn("names", F.transform("captions", field_name))
     )
 
 
-def _below_header(rows: DataFrame, sheet_headers: DataFrame, id_column: str) -> DataFrame:
-    return join_lookup(data_sheet(rows), sheet_headers, [id_column]).where("row_no > header_row")
-
-
 def captioned_cells(rows: DataFrame, id_column: str) -> DataFrame:
     """One row per filled cell below the header, with the caption above it."""
-    body = _below_header(rows, headers(rows, id_column), id_column)
+    body = _below_header(data_sheet(rows), headers(rows, id_column), id_column)
     cells = body.select(id_column, "row_no", "header_row", F.posexplode(F.arrays_zip("captions", "cells")))
     return cells.select(
         id_column,
@@ -81,80 +88,81 @@ def missing_fields(rows: DataFrame, id_column: str, required: Sequence[str]) ->
     return sheets.select(id_column, F.explode(missing).alias("column_name"))
 
 
-def _located(rows: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
-    """The rows below the header with ``places``: the index of each field's leftmost column, or -1."""
-    places = F.transform(F.lit(list(fields)), lambda field: (F.array_position("names", field) - 1).cast("int"))
-    sheet_headers = headers(rows, id_column).select(id_column, "header_row", places.alias("places"))
-    return _below_header(rows, sheet_headers, id_column)
-
-
 def text_fields(rows: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
     """The rows below the header as one text column per field; null where a sheet or row lacks it."""
     places = F.col("places")
     cells = (F.get("cells", places[index]).alias(field) for index, field in enumerate(fields))
-    return _located(rows, id_column, fields).select(id_column, "row_no", *cells)
+    return _with_places(rows, id_column, fields, EXTRACT_SHEET).select(id_column, "row_no", *cells)
 
 
-def typed_fields(rows: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
-    """Like :func:`text_fields` for rows that also tell which cells ``are_numbers``; amounts and dates get types."""
-    return _converted_fields(rows, id_column, fields, _typed_cell)
-
-
-def exported_fields(rows: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
-    """Like :func:`typed_fields`, but all text: number cells are spelled as the ERP spells them in text cells."""
-    return _converted_fields(rows, id_column, fields, _exported_cell)
-
-
-def _converted_fields(
-    rows: DataFrame, id_column: str, fields: Sequence[str], convert: Callable[[str, Column, Column], Column]
-) -> DataFrame:
+def typed_fields(rows: DataFrame, id_column: str, schema: StructType, kind: SheetKind = EXTRACT_SHEET) -> DataFrame:
+    """Like :func:`text_fields`, in the types of ``schema``, for rows that also tell which cells ``are_numbers``."""
     places = F.col("places")
     cells = (
-        convert(field, F.get("cells", places[index]), F.get("are_numbers", places[index])).alias(field)
-        for index, field in enumerate(fields)
+        _cell_value(column, F.get("cells", places[index]), F.get("are_numbers", places[index])).alias(column.name)
+        for index, column in enumerate(schema)
     )
-    return _located(rows, id_column, fields).select(id_column, "row_no", *cells)
-
-
-def _exported_cell(field: str, cell: Column, is_number: Column) -> Column:
-    if field in AMOUNT_FIELDS:
-        return F.when(is_number, format_amount(cell.try_cast(AMOUNT))).otherwise(cell)
-    if field in DATE_FIELDS:
-        return F.when(is_number, format_date(sheet_date(cell))).otherwise(cell)
-    return _typed_cell(field, cell, is_number)
-
-
-def _typed_cell(field: str, cell: Column, is_number: Column) -> Column:
-    """A number cell keeps its value: read as Brazilian text, 1234.5 would become 12345."""
-    if field in AMOUNT_FIELDS:
-        return F.when(is_number, cell.try_cast(AMOUNT)).otherwise(parse_amount(cell))
-    if field in DATE_FIELDS:
-        return F.when(is_number, sheet_date(cell)).otherwise(parse_date(cell))
-    if field in TAX_ID_FIELDS:
-        return F.when(is_number, restore_leading_zeros(cell)).otherwise(cell)
-    return cell
+    return _with_places(rows, id_column, schema.names, kind).select(id_column, "row_no", *cells)
 
 
 def upload_verdicts(rows: DataFrame, id_column: str) -> DataFrame:
     """Whether each file is fit for a report as it stands: captions in the usual row, an order on every line."""
-    on_sheet = F.col("sheet_name") == DATA_SHEET
-    is_header = on_sheet & (F.col("row_no") == USUAL_HEADER_ROW)
-    is_data = on_sheet & (F.col("row_no") > USUAL_HEADER_ROW)
+    on_sheet = F.col("sheet_name") == EXTRACT_SHEET.name
+    is_header = on_sheet & (F.col("row_no") == EXTRACT_SHEET.header_row)
+    is_data = on_sheet & (F.col("row_no") > EXTRACT_SHEET.header_row)
     order_columns = (
         rows.where(is_header)
         .select(id_column, F.array_position("cells", ORDER_CAPTION).cast("int").alias("order_col"))
         .where("order_col > 0")
     )
     order_is_empty = F.coalesce(F.try_element_at("cells", "order_col"), F.lit("")) == ""
-    has_sheet, order_col, empty = F.bool_or(on_sheet), F.max("order_col"), F.count_if(is_data & order_is_empty)
-    verdict = F.when(~has_sheet, "no_sheet").when(order_col.isNull(), "no_column").when(empty > 0, "empty_orders")
+    has_sheet = F.bool_or(on_sheet)
+    order_col = F.max("order_col")
+    empty_orders = F.count_if(is_data & order_is_empty)
+    verdict = (
+        F.when(~has_sheet, "no_sheet")
+        .when(order_col.isNull(), "no_column")
+        .when(empty_orders > 0, "empty_orders")
+        .otherwise("ok")
+    )
     return (
         join_lookup(rows, order_columns, [id_column], "left")
         .groupBy(id_column)
         .agg(
-            verdict.otherwise("ok").alias("verdict"),
+            verdict.alias("verdict"),
             F.when(has_sheet, F.count_if(is_data)).alias("data_rows"),
-            F.when(order_col.isNotNull(), empty).alias("empty_orders"),
+            F.when(order_col.isNotNull(), empty_orders).alias("empty_orders"),
             order_col.eqNullSafe(1).alias("order_first"),
         )
     )
+
+
+def _below_header(sheet_rows: DataFrame, sheet_headers: DataFrame, id_column: str) -> DataFrame:
+    return join_lookup(sheet_rows, sheet_headers, [id_column]).where("row_no > header_row")
+
+
+def _with_places(rows: DataFrame, id_column: str, fields: Sequence[str], kind: SheetKind) -> DataFrame:
+    """The rows below the header with ``places``: the index of each field's leftmost column, or -1."""
+    places = F.transform(F.lit(list(fields)), lambda field: (F.array_position("names", field) - 1).cast("int"))
+    sheet_headers = headers(rows, id_column, kind).select(id_column, "header_row", places.alias("places"))
+    return _below_header(data_sheet(rows, kind), sheet_headers, id_column)
+
+
+def _cell_value(column: StructField, cell: Column, is_number: Column) -> Column:
+    """A number cell keeps its value: read as Brazilian text, 1234.5 would become 12345.
+
+    In a text column it is spelled as the ERP spells that field in text cells.
+    """
+    if column.dataType == INT:
+        return parse_count(cell)
+    if column.dataType == AMOUNT:
+        return F.when(is_number, cell.try_cast(AMOUNT)).otherwise(parse_amount(cell))
+    if column.dataType == DATE:
+        return F.when(is_number, sheet_date(cell)).otherwise(parse_date(cell))
+    if column.name in AMOUNT_FIELDS:
+        return F.when(is_number, format_amount(cell.try_cast(AMOUNT))).otherwise(cell)
+    if column.name in DATE_FIELDS:
+        return F.when(is_number, format_date(sheet_date(cell))).otherwise(cell)
+    if column.name in TAX_ID_FIELDS:
+        return F.when(is_number, restore_leading_zeros(cell)).otherwise(cell)
+    return cell

@@ -6,6 +6,7 @@ A piece that very many names share, such as that of a business group, proves not
 are cut again without it, until the crowd has dissolved. No qualifying pair is lost on the way.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from billmill.functions.similarity import edit_score, fewest_edits, letter_signature
 from billmill.functions.text import comparable_name
-from billmill.operators.joins import join_in_lanes, join_lookup, join_shuffled, spread_by
+from billmill.operators.joins import join_lookup, join_salted, join_shuffled
+from billmill.operators.partitions import spread_by
 from billmill.workspace import materialize, materialize_measured
 
 CHARACTERS_PER_EDIT = 10
@@ -23,36 +25,48 @@ CROWD_SIZE = 2000
 def similar_name_pairs(names: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """``name_a``, ``name_b`` and ``score`` for the comparable forms of ``client_name`` that score 90 or more."""
     cleaned = names.select(comparable_name("client_name").alias("name")).where("name != ''").distinct()
-    cleaned = materialize(cleaned.withColumns({"length": F.length("name"), "letters": letter_signature("name")}), "names")
-    longer, shorter = _start(cleaned.withColumn("span", F.col("length"))), _start(_with_partner_lengths(cleaned))
-    found = []
+    cleaned = cleaned.withColumns({"length": F.length("name"), "letters": letter_signature("name")})
+    cleaned = materialize(cleaned, "names")
+    longer = _uncut(cleaned.withColumn("span", F.col("length")))
+    shorter = _uncut(_with_partner_lengths(cleaned))
+    return _verified(reduce(DataFrame.unionByName, _candidates(longer, shorter, crowd_size)))
+
+
+def _candidates(longer: DataFrame, shorter: DataFrame, crowd_size: int) -> Iterator[DataFrame]:
+    """The pairs that share a piece which at most ``crowd_size`` names have, cut after cut."""
     while True:
-        pieces, probes = _cut(longer, shifted=False), _cut(spread_by(shorter, "name", "key"), shifted=True)
-        sizes = pieces.groupBy("key").agg(F.count("*").alias("names"), F.every(F.expr("span > edits")).alias("divisible"))
+        pieces = _cut(longer, shifted=False)
+        probes = _cut(spread_by(shorter, "name", "key"), shifted=True)
+        sizes = pieces.groupBy("key").agg(
+            F.count("*").alias("names"), F.every(F.col("span") > F.col("edits")).alias("divisible")
+        )
         crowds, seen = materialize_measured(
             sizes.where(F.col("names") > crowd_size), "crowds", all=F.count("*"), divisible=F.count_if("divisible")
         )
-        found.append(join_shuffled(_as_probes(probes), join_lookup(pieces, crowds, ["key"], "left_anti"), ["key"]))
+        yield join_shuffled(_as_probes(probes), join_lookup(pieces, crowds, ["key"], "left_anti"), ["key"])
         if seen["all"] > seen["divisible"]:
             # What is left of these names is within the allowed edits, so nearly all their pairs qualify.
-            last = [join_lookup(side, crowds.where("NOT divisible"), ["key"], "left_semi") for side in (probes, pieces)]
-            found.append(join_in_lanes(_as_probes(last[0]), last[1], ["key"]))
+            final = crowds.where("NOT divisible")
+            yield join_salted(_as_probes(_within(probes, final)), _within(pieces, final), ["key"])
         if not seen["divisible"]:
-            return _verified(reduce(DataFrame.unionByName, found))
-        longer, shorter = (
-            materialize(join_lookup(side, crowds.where("divisible"), ["key"], "left_semi").distinct(), "crowded-names")
-            for side in (pieces, probes)
-        )
+            return
+        longer = materialize(_within(pieces, crowds.where("divisible")).distinct(), "crowded-names")
+        shorter = materialize(_within(probes, crowds.where("divisible")).distinct(), "crowded-names")
+
+
+def _within(pieces: DataFrame, crowds: DataFrame) -> DataFrame:
+    return join_lookup(pieces, crowds, ["key"], "left_semi")
 
 
 def _with_partner_lengths(names: DataFrame) -> DataFrame:
     """Each name once for every ``span``: a length, at least its own, of a name that it could be close to."""
     longest = F.floor(F.col("length") * CHARACTERS_PER_EDIT / (CHARACTERS_PER_EDIT - 1)).cast("int")
-    lengths = names.select(F.col("length").alias("span")).distinct()
-    return join_lookup(names.withColumn("span", F.explode(F.sequence("length", longest))), lengths, ["span"], "left_semi")
+    spans = names.withColumn("span", F.explode(F.sequence("length", longest)))
+    return join_lookup(spans, names.select(F.col("length").alias("span")).distinct(), ["span"], "left_semi")
 
 
-def _start(names: DataFrame) -> DataFrame:
+def _uncut(names: DataFrame) -> DataFrame:
+    """The names before any cut: all of each is its ``rest``, and its ``key`` stands for its span alone."""
     edits = F.floor(F.col("span") / CHARACTERS_PER_EDIT).cast("int")
     return names.withColumns({"edits": edits, "rest": F.col("name"), "key": F.xxhash64("span")}).where("edits > 0")
 
@@ -88,6 +102,7 @@ def _as_probes(probes: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
+    """The candidates that are in fact within the allowed edits, each pair once."""
     length, edits = F.col("length"), F.col("edits")
     at_least = fewest_edits(F.col("letters"), length, F.col("other_letters"), F.col("other_length"))
     once = (F.col("other_length") < length) | (F.col("other_name") < F.col("name"))

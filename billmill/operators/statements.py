@@ -5,29 +5,64 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billmill.functions.dates import parse_date, period_bounds
+from billmill.functions.dates import is_period, parse_date, period_bounds
 from billmill.functions.numbers import parse_amount, total
-from billmill.functions.text import is_blank, is_digits
+from billmill.functions.text import equipment_id, is_blank, is_digits
 from billmill.operators.orders import with_order_number
 from billmill.schema import TOTAL
 
 
-def _by_client_month(ledger: DataFrame, **amounts: str) -> DataFrame:
-    """Line count and the named totals of text amounts, per client and month of issue."""
+def _by_client_month(ledger: DataFrame, *per: str, **amounts: str) -> DataFrame:
+    """Line count and the named totals of text amounts, per client, month of issue and further columns."""
     return (
         ledger.where(F.col("codigo_cliente").isNotNull() & F.col("emissao_pedido").isNotNull())
         .withColumns({name: parse_amount(source) for name, source in amounts.items()})
-        .groupBy("codigo_cliente", F.trunc("emissao_pedido", "month").alias("order_month"))
+        .groupBy("codigo_cliente", F.trunc("emissao_pedido", "month").alias("order_month"), *per)
         .agg(F.count("*").alias("line_count"), *(total(name).alias(name) for name in amounts))
     )
 
 
 def monthly_statements(ledger: DataFrame) -> DataFrame:
     """Ordered, invoiced and open amounts per client and month. The running sum sees one row per month."""
-    months = _by_client_month(ledger, valor_total_gerado="vlr_total_pedido", valor_total_faturado="vlr_total_faturamento")
+    months = _by_client_month(
+        ledger, valor_total_gerado="vlr_total_pedido", valor_total_faturado="vlr_total_faturamento"
+    )
     so_far = Window.partitionBy("codigo_cliente").orderBy("order_month")
-    months = months.withColumn("open_amount", (F.col("valor_total_gerado") - F.col("valor_total_faturado")).cast(TOTAL))
-    return months.withColumn("open_to_date", F.sum("open_amount").over(so_far).cast(TOTAL))
+    still_open = (F.col("valor_total_gerado") - F.col("valor_total_faturado")).cast(TOTAL)
+    return months.withColumns({"open_amount": still_open, "open_to_date": F.sum(still_open).over(so_far).cast(TOTAL)})
+
+
+def billing_bridge(ledger: DataFrame) -> DataFrame:
+    """Per client and month with orders, how last month's ordered amount became this month's.
+
+    ``previous_amount`` plus ``added`` (pieces new this month) less ``removed`` (pieces no longer
+    billed) plus ``changed`` (pieces billed in both months) equals ``amount``. Rows without an
+    equipment id count as one piece. Each sum is sent to its own month and to the next, so that the
+    two meet in an aggregate and no client's history is gathered in a window.
+    """
+    pieces = ledger.withColumn("piece", equipment_id("id_equipamento"))
+    both_months = (
+        _by_client_month(pieces, "piece", ordered="vlr_total_pedido")
+        .withColumn("months_on", F.explode(F.lit([0, 1])))
+        .groupBy("codigo_cliente", "piece", F.add_months("order_month", F.col("months_on")).alias("order_month"))
+        .agg(
+            F.sum(F.when(F.col("months_on") == 1, F.col("ordered"))).alias("before"),
+            F.sum(F.when(F.col("months_on") == 0, F.col("ordered"))).alias("now"),
+        )
+    )
+    before, now = F.col("before").cast(TOTAL), F.col("now").cast(TOTAL)
+    return (
+        both_months.groupBy("codigo_cliente", "order_month")
+        .agg(
+            F.count(now).alias("piece_count"),
+            total(before).alias("previous_amount"),
+            total(F.when(before.isNull(), now)).alias("added"),
+            total(F.when(now.isNull(), before)).alias("removed"),
+            total(now - before).alias("changed"),
+            total(now).alias("amount"),
+        )
+        .where("piece_count > 0")
+    )
 
 
 def largest_clients(ledger: DataFrame, places: int) -> DataFrame:
@@ -61,14 +96,15 @@ def unbilled_orders(ledger: DataFrame, run_date: date) -> DataFrame:
 
 def billing_delays(order_lines: DataFrame) -> DataFrame:
     """Orders, lines and the ordered amount for each pair of service month and month of issue."""
-    start, end = period_bounds("periodo_de_faturamento")
+    start, _ = period_bounds("periodo_de_faturamento")
     months = {
-        "service_month": F.when(start <= end, F.trunc(start, "month")),
+        "service_month": F.trunc(start, "month"),
         "order_month": F.trunc(parse_date("emissao_pedido"), "month"),
     }
     return (
-        order_lines.withColumns({**months, "amount": parse_amount("vlr_total_pedido")})
-        .dropna(subset=list(months))
+        order_lines.where(is_period("periodo_de_faturamento"))
+        .withColumns({**months, "amount": parse_amount("vlr_total_pedido")})
+        .dropna(subset="order_month")
         .groupBy(*months)
         .agg(
             F.months_between("order_month", "service_month").cast("int").alias("months_late"),

@@ -2,26 +2,26 @@
 
 The score is the best of several comparisons of two names: as written, with their words sorted,
 and by the words they share. When one name is much longer, its best-fitting part is compared.
-Spark cleans and distributes the names. The comparisons have no built-in function, so each task
-makes them in Python, and only for the folders that can still win.
+Spark cleans the names and shuffles them into bounded tiles. The comparisons have no built-in
+function, so each task makes them in Python, and only for the folders that can still win.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from difflib import SequenceMatcher
 from itertools import starmap
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from billmill.functions.columns import ColumnOrName
 from billmill.operators.folder_match import ACCEPTED_SCORE, folder_list_bytes, with_targets
-from billmill.operators.joins import spread_by
+from billmill.operators.partitions import spread_by
 from billmill.schema import INT, TEXT, record
-from billmill.workspace import ship_code_with_tasks
+from billmill.workspace import materialize_measured, ship_code_with_tasks
 
 # Weights of the comparisons: by words, by part, and by part when one name dwarfs the other.
 WORD_WEIGHT, PART_WEIGHT, SMALL_PART_WEIGHT = 0.95, 0.9, 0.6
@@ -30,6 +30,7 @@ PART_RATIO, SMALL_PART_RATIO = 1.5, 8
 
 FOLDER_PAGE_BYTES = 1 << 20
 NAMES_PER_TILE = 20_000
+TILES_PER_CORE = 4
 MATCHES = record(client_name=TEXT, folder_name=TEXT, score=INT, shared_at=INT)
 
 
@@ -140,13 +141,6 @@ class _FolderPage:
         return np.maximum(at_most(written, self.lengths + len(text)), np.floor(weighted + 0.501)), shared_at
 
 
-def _best_matches(batches: Iterable[pd.DataFrame], folders: pd.DataFrame, threshold: int) -> Iterator[pd.DataFrame]:
-    page = _FolderPage(folders) if len(folders) else None
-    for names in batches:
-        found = zip(names["client_name"], (page and page.best(text, threshold) for text in names["text"]))
-        yield pd.DataFrame([(name, *match) for name, match in found if match], columns=MATCHES.names)
-
-
 def _as_words(name: ColumnOrName) -> Column:
     return F.trim(F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}_]", " ")))
 
@@ -163,47 +157,38 @@ def match_folders_weighted(
 
     One shared word is enough for a high score, so ties are common. They go to the folder that
     shares the earliest word, since a company's own name comes before its trade, then to the
-    smaller name. Folders that fit ``page_bytes`` are broadcast; a longer list is cut into pages.
+    smaller name. A folder list larger than ``page_bytes`` is cut into pages, and each name keeps
+    its best folder over all pages.
     """
     ship_code_with_tasks()
-    probes = names.select("client_name", _cleaned(_as_words("client_name")).alias("text")).where("text != ''")
-    partners = folders.select("folder_name", _cleaned("folder_name").alias("text")).where("text != ''")
-    pages = math.ceil(folder_list_bytes(folders) / page_bytes)
-    if pages <= 1:
-        matches = _match_broadcast(probes, partners, threshold)
-    else:
-        matches = _match_by_pages(probes, partners, threshold, pages)
-    best = matches.select("client_name", F.col("folder_name").alias("best_folder"), F.col("score").cast("double"))
-    return with_targets(names, best)
-
-
-def _match_broadcast(probes: DataFrame, partners: DataFrame, threshold: int) -> DataFrame:
-    """Match against folders that have been measured to fit one page."""
-    listing = probes.sparkSession.sparkContext.broadcast(pd.DataFrame(partners.collect(), columns=partners.columns))
-
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _best_matches(batches, listing.value, threshold)
-
-    return spread_by(probes, F.xxhash64("client_name")).mapInPandas(match, MATCHES)
-
-
-def _match_by_pages(probes: DataFrame, partners: DataFrame, threshold: int, pages: int) -> DataFrame:
-    """Match bounded tiles of names against bounded pages of folders, and keep each name's best."""
-    tiles = max(1, math.ceil(probes.count() / NAMES_PER_TILE))
-
-    def placed(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(own_count)))
-        return spread_by(rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))), "tile", "page")
-
-    def match(tile: pd.DataFrame, page: pd.DataFrame) -> pd.DataFrame:
-        return next(_best_matches([tile], page, threshold))
-
-    by_tile = placed(probes, "tile", tiles, "page", pages).groupBy("tile", "page")
-    by_page = placed(partners, "page", pages, "tile", tiles).groupBy("tile", "page")
+    names, seen = materialize_measured(names, "names", names=F.count("*"))
+    folders = folders.select("folder_name").distinct()
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    counts = {
+        "tile": max(math.ceil(seen["names"] / NAMES_PER_TILE), cores * TILES_PER_CORE),
+        "page": max(math.ceil(folder_list_bytes(folders) / page_bytes), 1),
+    }
+
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
+        """Hash each row to one ``own`` part, and copy it to every ``other`` part."""
+        rows = rows.where("text != ''").withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(counts[own])))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1).cast("bigint"))))
+        return spread_by(rows, "tile", "page").groupBy("tile", "page")
+
+    def best_on_page(tile: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(tile) and len(listed):
+            page = _FolderPage(listed)
+            found = [(name, page.best(text, threshold)) for name, text in zip(tile["client_name"], tile["text"])]
+        return pd.DataFrame([(name, *match) for name, match in found if match], columns=MATCHES.names)
+
+    tiles = grouped(names.select("client_name", _cleaned(_as_words("client_name")).alias("text")), "tile", "page")
+    pages = grouped(folders.select("folder_name", _cleaned("folder_name").alias("text")), "page", "tile")
     rank = F.struct(-F.col("score"), "shared_at", "folder_name")
-    return (
-        by_tile.cogroup(by_page)
-        .applyInPandas(match, MATCHES)
+    best = (
+        tiles.cogroup(pages)
+        .applyInPandas(best_on_page, MATCHES)
         .groupBy("client_name")
-        .agg(F.min_by("folder_name", rank).alias("folder_name"), F.max("score").alias("score"))
+        .agg(F.min_by("folder_name", rank).alias("best_folder"), F.max("score").cast("double").alias("score"))
     )
+    return with_targets(names, best)

@@ -1,6 +1,18 @@
 """Ready-made queries over a data folder that holds the input tables as ``NAME.parquet``.
 
-Every query is a function of ``(spark, data_dir)``. Queries that publish tables also take
-``output``; without it they write to a new folder under ``spark.checkpoint.dir``. The ``*_sql``
-module beside each query module states the same results in DuckDB SQL, for the tests.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that publish
+tables also take ``output``; without it they write to a new folder under ``spark.checkpoint.dir``.
+No query changes its inputs. The ``*_sql`` module beside each query module states the same results
+in DuckDB SQL, and the tests compare the two.
+
+All queries share these rules:
+
+* An *order number* is ``pedido_faturamento`` read as up to 18 digits, so that ``00123``, ``123``
+  and ``123.0`` are one order. Anything else is invalid.
+* An *extract* is an inbox file that ends in ``.xlsx`` and is not a lock file (``~$...``).
+* A *new order* is one that no ledger row has. Its lines are those in the earliest extract holding it.
+* A *filed report* is an order's workbook in a share folder ``reports/{client}/{month}``.
+* *Amounts* such as ``1.234,56`` are read as exact decimals. Unreadable ones are null, and a sum of
+  nothing is zero.
+* Texts are compared exactly, and repeated lines count, unless a query says otherwise.
 """

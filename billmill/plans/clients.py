@@ -5,69 +5,107 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmill.models.filing import filing_accuracy, predict_folders, train_filing_model
+from billmill.functions.dates import parse_date
+from billmill.jobs.scoring import FilingAdvisor
 from billmill.operators import clients
-from billmill.operators.folder_match import match_folders
+from billmill.operators.folder_match import ACCEPTED_SCORE, match_folders
 from billmill.operators.orders import LINE_KEY, with_order_number
 from billmill.operators.similar_names import similar_name_pairs
 from billmill.operators.weighted_match import match_folders_weighted
 from billmill.schema import TIME
 from billmill.sources.inputs import read_input, read_inputs
-from billmill.sources.tables import Table
 from billmill.workspace import output_folder
 
 
 def sanitize_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client name in the four forms that are safe for files, folders and reports."""
-    return clients.with_safe_forms(clients.client_names(*read_inputs(spark, data_dir, "extract_lines", "report_lines")))
+    """Show every client name in the four forms that are safe in the names of files and folders.
+
+    ``file_form`` names order reports, ``ascii_form`` outputs without accents, ``folder_form``
+    folders of the client archive and ``report_form`` consolidations.
+    """
+    names = clients.client_names(*read_inputs(spark, data_dir, "extract_lines", "report_lines"))
+    return clients.with_safe_forms(names)
 
 
 def client_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the client data on order lines from the newest entry in the client register."""
+    """Complete the client data on order lines from the newest entry in the client register.
+
+    Name, tax id and e-mail are filled only where the line has none or a placeholder. No line with
+    a valid order number is lost or doubled, and ``record_id`` tells which entry applied.
+    """
     lines, register = read_inputs(spark, data_dir, "extract_lines", "client_register")
     enriched = clients.enrich(with_order_number(lines), register)
     return enriched.select(*LINE_KEY, "order_number", "record_id", *clients.REGISTERED_FIELDS)
 
 
+def client_data_on_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each order line the client data that the register held on the day the order was issued.
+
+    An order that is billed months late must carry the name and tax id of its own time. They are
+    null for a line without a readable date, or from before its branch was registered.
+    """
+    lines, register = read_inputs(spark, data_dir, "extract_lines", "client_register")
+    dated = with_order_number(lines).withColumn("issued_on", parse_date("emissao_pedido"))
+    return clients.with_entry_on(dated, "issued_on", register).select(*LINE_KEY, "order_number", "issued_on", "entry.*")
+
+
 def client_folder_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different clients whose names lead to the same folder."""
+    """Find different clients whose names lead to the same folder, where their reports would be merged.
+
+    Returns one row per such folder and client code, with the code's lines and the folder's number of codes.
+    """
     return clients.folder_collisions(read_input(spark, data_dir, "extract_lines"))
 
 
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the client codes that belong together through shared or paying tax ids."""
+    """Group the client codes that belong together, so that their reports can be consolidated as one.
+
+    Two codes are tied if their own or paying tax ids name the same company, and ties carry over any
+    number of codes. Returns each code with its group's smallest code and size.
+    """
     return clients.identity_groups(read_input(spark, data_dir, "extract_lines"))
 
 
-def fuzzy_client_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each client name, the archive folder that is closest by edit distance, or the name of a new one."""
+def fuzzy_client_match(spark: SparkSession, data_dir: str, threshold: int = ACCEPTED_SCORE) -> DataFrame:
+    """Find for each client name the archive folder that is closest by edit distance, or name a new one.
+
+    Case and accents do not count. Scores run from 0 to 100, a folder is ``matched`` from
+    ``threshold`` on, and ties go to the smaller folder name.
+    """
     lines, folders = read_inputs(spark, data_dir, "extract_lines", "client_folders")
-    return match_folders(clients.client_names(lines), folders)
+    return match_folders(clients.client_names(lines), folders, threshold)
 
 
-def fuzzy_weighted_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each client name, the archive folder that is closest when partial and reordered words count."""
+def fuzzy_weighted_match(spark: SparkSession, data_dir: str, threshold: int = ACCEPTED_SCORE) -> DataFrame:
+    """Find for each client name the archive folder that is closest when partial and reordered words count.
+
+    This finds the folder ``ALFA`` for ``ALFA OBRAS LTDA``, which edit distance does not. The
+    columns are those of :func:`fuzzy_client_match`.
+    """
     lines, folders = read_inputs(spark, data_dir, "extract_lines", "client_folders")
-    return match_folders_weighted(clients.client_names(lines), folders)
+    return match_folders_weighted(clients.client_names(lines), folders, threshold)
 
 
 def near_duplicate_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client names so alike that they probably split one client's reports over two folders."""
+    """Find client names so alike that they probably split one client's reports over two folders.
+
+    Names from extracts and the register are compared without case and accents. Returns every pair
+    that differs in at most a tenth of its characters, with its score.
+    """
     return similar_name_pairs(clients.client_names(*read_inputs(spark, data_dir, "extract_lines", "client_register")))
 
 
 def folder_match_model(
     spark: SparkSession, data_dir: str, output: str | None = None, held_out_from: date = date(2024, 6, 1)
 ) -> DataFrame:
-    """Learn the folders of client names from the filing before ``held_out_from``, and predict the later filing.
+    """Learn from the analysts' filing which folder a client name belongs in, also where the names differ wholly.
 
-    Writes ``filing_model``, ``filing_predictions`` and the ``filing_accuracy`` on the labelled later rows.
+    The model sees only the filing before ``held_out_from``, and its predictions for the later
+    filing are returned. Writes the ``filing_model`` for later runs, the ``filing_predictions``, and
+    the ``filing_accuracy`` on those later rows whose folder is known.
     """
-    output = output_folder(spark, output)
     choices, folders = read_inputs(spark, data_dir, "folder_choices", "client_folders")
     is_later = F.col("filed_at") >= F.lit(held_out_from.isoformat()).cast(TIME)
-    model = Table(spark, f"{output}/filing_model").replace(train_filing_model(choices.where(~is_later), folders))
-    predicted = predict_folders(choices.where(is_later & F.col("client_name").isNotNull()), model)
-    predicted = Table(spark, f"{output}/filing_predictions").replace(predicted)
-    Table(spark, f"{output}/filing_accuracy").replace(filing_accuracy(predicted))
-    return predicted.select("choice_id", "client_name", "predicted_folder_id")
+    advisor = FilingAdvisor(spark, output_folder(spark, output))
+    advisor.train(choices.where(~is_later), folders)
+    return advisor.evaluate(choices.where(is_later)).select("choice_id", "client_name", "predicted_folder_id")

@@ -5,6 +5,7 @@ from billmill.plans.common_sql import (
     ascii_form,
     blank,
     closest_folders,
+    day,
     file_form,
     folder_form,
     single_bytes,
@@ -32,6 +33,14 @@ FROM {VALID_LINES} l LEFT JOIN (
 ) r USING (codigo_cliente, loja_cliente)
 """
 
+ENTRIES_ON_ORDER_DATE = f"""
+SELECT file_id, row_no, order_number, issued_on, record_id, r.nome_do_cliente, r.cnpj_do_cliente, r.email
+FROM (SELECT *, {day("emissao_pedido")} AS issued_on FROM {VALID_LINES}) l
+LEFT JOIN client_register r ON l.codigo_cliente = r.codigo_cliente AND l.loja_cliente = r.loja_cliente
+    AND coalesce(updated_at::DATE, DATE '0001-01-01') <= issued_on
+QUALIFY row_number() OVER (PARTITION BY file_id, row_no ORDER BY updated_at DESC NULLS LAST, record_id DESC) = 1
+"""
+
 FOLDER_COLLISIONS = f"""
 SELECT *, count(*) OVER (PARTITION BY client_folder) AS client_count FROM (
     SELECT {file_form("nome_do_cliente")} AS client_folder, codigo_cliente, count(*) AS line_count

@@ -10,40 +10,82 @@ from billmill.sources.inputs import read_input, read_inputs
 
 
 def client_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per client and month: what was ordered, what was invoiced, and the running amount still open."""
+    """Show per client and month what was ordered, what was invoiced, and what is still open.
+
+    Ledger rows count in the month their order was issued. ``open_to_date`` is the running sum of
+    the client's open amounts.
+    """
     return statements.monthly_statements(read_input(spark, data_dir, "billed_ledger"))
 
 
+def client_billing_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why each client's monthly amount differs from the month before.
+
+    The difference is split into equipment that was ``added``, equipment that was ``removed``, and
+    the ``changed`` amount of equipment billed in both months.
+    """
+    return statements.billing_bridge(read_input(spark, data_dir, "billed_ledger"))
+
+
 def top_clients_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Each month's largest clients, the candidates for hand-made reports."""
+    """Name each month's largest clients by gross value, the candidates for hand-made reports.
+
+    Ties go to the smaller client code, so no place is shared.
+    """
     return statements.largest_clients(read_input(spark, data_dir, "billed_ledger"), places)
 
 
 def unbilled_order_aging(spark: SparkSession, data_dir: str, run_date: date = date(2024, 7, 31)) -> DataFrame:
-    """The stored orders that still have no invoice, with their value and their age on ``run_date``."""
+    """List the stored orders that still have no invoice, so that the oldest and largest can be chased.
+
+    An order is unbilled if none of its rows has an invoice number. Its age runs from its earliest
+    day of issue to ``run_date``.
+    """
     return statements.unbilled_orders(read_input(spark, data_dir, "billed_ledger"), run_date)
 
 
 def late_billing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each service month the new orders bill in which later month."""
+    """Show how much of each service month the new orders bill in which later month.
+
+    The service month is the one in which a line's period starts. Lines without a valid period or
+    day of issue are left out.
+    """
     inputs = read_inputs(spark, data_dir, "extract_files", "extract_lines", "billed_ledger")
     return statements.billing_delays(new_order_lines(*inputs))
 
 
-def _equipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return equipment.equipment_history(*read_inputs(spark, data_dir, "extract_lines", "billed_ledger"))
-
-
 def equipment_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The equipment that two different orders bill for the same days."""
+    """Find equipment that two different orders bill for the same days, in extracts or the ledger.
+
+    Returns one row per piece and pair of orders, with the most days that two of their periods share.
+    """
     return equipment.double_billing(_equipment_history(spark, data_dir))
 
 
 def equipment_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches between billed periods for which a piece of equipment was never billed."""
+    """Find stretches between billed periods for which a piece of equipment was never billed: lost rent.
+
+    Returns one row per piece and run of uncovered days between its first and last billed day.
+    """
     return equipment.billing_gaps(_equipment_history(spark, data_dir))
 
 
+def equipment_billed_after_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find equipment that a client is still billed for although another piece has replaced it.
+
+    Returns one row per client, piece and order with a period that starts after the swap.
+    """
+    return equipment.billed_after_swap(_equipment_history(spark, data_dir))
+
+
 def equipment_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each billed piece of equipment back through its replacements to the piece first delivered."""
+    """Trace each billed piece of equipment back through its replacements to the piece first delivered.
+
+    Returns each piece's ``original_id`` and the number of ``swaps`` since. Both are null, and
+    ``in_loop`` is true, where the recorded replacements run in a circle.
+    """
     return equipment.replacement_chains(_equipment_history(spark, data_dir))
+
+
+def _equipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return equipment.equipment_history(*read_inputs(spark, data_dir, "extract_lines", "billed_ledger"))

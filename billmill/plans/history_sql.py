@@ -98,3 +98,34 @@ SELECT longest.piece AS id_equipamento, if(replaced IS NULL, visited[-1], NULL)
     if(replaced IS NULL, len(visited) - 1, NULL)::INTEGER AS swaps, replaced IS NOT NULL AS in_loop
 FROM longest LEFT JOIN pieces ON pieces.piece = visited[-1]
 """
+
+BILLING_BRIDGE = f"""
+WITH pieces AS (
+    SELECT codigo_cliente, date_trunc('month', emissao_pedido)::DATE AS order_month,
+        coalesce({_piece("id_equipamento")}, '') AS piece, {ORDERED} AS ordered
+    FROM billed_ledger WHERE codigo_cliente IS NOT NULL AND emissao_pedido IS NOT NULL GROUP BY ALL
+), a_month_on AS (SELECT * REPLACE ((order_month + INTERVAL 1 MONTH)::DATE AS order_month) FROM pieces)
+SELECT codigo_cliente, order_month, count(n.ordered) AS piece_count, {total("o.ordered")} AS previous_amount,
+    {total("if(o.ordered IS NULL, n.ordered, 0)")} AS added, {total("if(n.ordered IS NULL, o.ordered, 0)")} AS removed,
+    {total("n.ordered - o.ordered")} AS changed, {total("n.ordered")} AS amount
+FROM pieces n FULL JOIN a_month_on o USING (codigo_cliente, order_month, piece) GROUP BY ALL HAVING piece_count > 0
+"""
+
+_RENTAL_FIELDS = f"codigo_cliente, {_HISTORY_FIELDS}"
+BILLED_AFTER_SWAP = f"""
+WITH history AS (
+    SELECT *, {_piece("id_equipamento")} AS piece, {_piece("id_equip_substituido")} AS replaced,
+        {order_number()} AS order_number, {FIRST_DAY} AS first_day, {LAST_DAY} AS last_day
+    FROM (
+        SELECT {_RENTAL_FIELDS}, {day("data_da_substituicao")} AS swapped_on FROM extract_lines
+        UNION ALL SELECT {_RENTAL_FIELDS}, data_da_substituicao FROM billed_ledger
+    )
+), swaps(codigo_cliente, piece, replaced_on, replaced_by) AS (
+    SELECT codigo_cliente, replaced, swapped_on, piece FROM history WHERE replaced <> piece AND swapped_on IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY codigo_cliente, replaced ORDER BY swapped_on DESC, piece DESC) = 1
+)
+SELECT codigo_cliente, piece AS id_equipamento, order_number, replaced_on, replaced_by,
+    min(first_day) AS billed_from, max(last_day) AS billed_until
+FROM history JOIN swaps USING (codigo_cliente, piece)
+WHERE order_number IS NOT NULL AND {HAS_PERIOD_FORM} AND first_day <= last_day AND first_day > replaced_on GROUP BY ALL
+"""

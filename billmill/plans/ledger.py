@@ -1,4 +1,4 @@
-"""The ledger and the data marts. Queries that change the ledger work on a table in ``output``, not on their input."""
+"""The ledger and the data marts. A query that changes the ledger works on the table ``ledger`` in ``output``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,18 @@ from billmill.operators.reshape import as_clean_text, stack_by_name
 from billmill.schema import EDITABLE_FIELDS, LEDGER, LEDGER_LISTING, LOADED_FIELDS
 from billmill.sources.database import DatabaseTable
 from billmill.sources.inputs import input_path, read_input, read_inputs, read_whole_extracts
-from billmill.sources.tables import Table
+from billmill.sources.tables import KeyedTable, Table
 from billmill.workspace import output_folder
 
 MART_CLIENT = "633"
 LAST_QUARTER_TO_REVIEW = (
-    "data_de_faturamento BETWEEN DATE '2023-10-01' AND DATE '2023-12-31' AND (quantidade > 1 OR contrato_legado IS NULL)"
+    "data_de_faturamento BETWEEN DATE '2023-10-01' AND DATE '2023-12-31'"
+    " AND (quantidade > 1 OR contrato_legado IS NULL)"
 )
 UPSERT_LISTING = ("codigo_cliente", "nf_de_faturamento", "vlr_total_pedido", "vlr_total_faturamento")
 
 
-def working_ledger(spark: SparkSession, data_dir: str, output: str | None) -> Table:
+def working_ledger(spark: SparkSession, data_dir: str, output: str | None) -> KeyedTable:
     """The ledger in the output folder, which starts as the data folder's ``billed_ledger``."""
     return jobs.open_ledger(spark, f"{output_folder(spark, output)}/ledger", input_path(data_dir, "billed_ledger"))
 
@@ -31,22 +32,34 @@ def working_ledger(spark: SparkSession, data_dir: str, output: str | None) -> Ta
 def scan_ledger(
     spark: SparkSession, data_dir: str, output: str | None = None, store: Table | DatabaseTable | None = None
 ) -> DataFrame:
-    """Copy the ledger rows that ``store``, by default a table in ``output``, lacks into it, and read it back."""
+    """Keep the ledger in a store with its 75 declared columns, and read it back whole.
+
+    ``store`` is a Parquet table or a table in an existing SQL database; by default it is ``ledger``
+    in ``output``. It is created only if it is missing, and gets only the rows that it lacks.
+    """
     store = store or Table(spark, f"{output_folder(spark, output)}/ledger", LEDGER)
-    store.create()
-    store.append(read_input(spark, data_dir, "billed_ledger").join(store.read(), "id", "left_anti"))
+    jobs.copy_missing_rows(read_input(spark, data_dir, "billed_ledger"), store)
     return store.read().select(*LEDGER_LISTING)
 
 
 def ledger_bulk_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load whole extracts into a ledger that starts absent, and return the rows as stored."""
+    """Load whole extracts into a new ledger, as when the billing history is first taken over.
+
+    Every line is stored under an id of its own, whatever its order number. Placeholders become
+    null, as do dates and counts that cannot be read. The extract fields for which the ledger has no
+    column are logged. Returns the loaded fields as stored, with the file and row they came from.
+    """
     ledger = jobs.open_ledger(spark, f"{output_folder(spark, output)}/ledger")
     jobs.bulk_load(ledger, *read_whole_extracts(spark, data_dir))
     return ledger.read().select(*LINE_KEY, *LOADED_FIELDS)
 
 
 def ledger_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the new orders twice, of which the second adds nothing, and list where each stored row came from."""
+    """Append the new orders to the ledger, and repeat the append to show that a retry adds nothing.
+
+    Returns every stored row with its ``origin``: ``ledger`` with its id as ``source_id``, or
+    ``extract`` with its file and row.
+    """
     ledger = working_ledger(spark, data_dir, output)
     files, lines = read_whole_extracts(spark, data_dir)
     jobs.append_new_orders(ledger, files, lines)
@@ -63,7 +76,12 @@ def ledger_append(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the newest extract lines into the ledger, leaving one row per order and piece of equipment."""
+    """Merge corrected extract lines into the ledger, leaving one row per order and piece of equipment.
+
+    The newest extract line of a key takes the place of the newest stored row and keeps its id.
+    Rows without a valid order number or an equipment id go to ``set_aside``. A failed merge leaves
+    the ledger as it was. Returns each key with its ``outcome``: ``inserted``, ``updated`` or ``kept``.
+    """
     output = output_folder(spark, output)
     lines = read_input(spark, data_dir, "extract_lines")
     merged = jobs.upsert(working_ledger(spark, data_dir, output), lines, f"{output}/set_aside")
@@ -72,20 +90,33 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def delete_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Remove the ledger rows whose deletion was requested, and list those that remain."""
+    """Remove the ledger rows whose deletion was requested, and list those that remain.
+
+    Repeated requests and unknown ids do no harm. Readers see the ledger without the rows only
+    when it has been written completely.
+    """
     ids = ids_to_delete(read_input(spark, data_dir, "ledger_edits"))
     return jobs.delete_rows(working_ledger(spark, data_dir, output), ids).select(*LEDGER_LISTING)
 
 
 def ledger_apply_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the backlog of update and delete requests, and list the editable fields of the rows that remain."""
+    """Apply the backlog of update and delete requests, which is how invoices reach the ledger.
+
+    A deleted row is gone, whatever is requested later. Invoice number, date and amount each take
+    the value of the latest update that gives one. Returns these fields for the rows that remain,
+    with the number of distinct updates.
+    """
     edits = read_input(spark, data_dir, "ledger_edits")
     edited = jobs.apply_edits(working_ledger(spark, data_dir, output), edits)
     return with_update_counts(edited.select("id", "pedido_faturamento", *EDITABLE_FIELDS), edits)
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill the ledger anew from the inbox, and count each order's lines before and after."""
+    """Empty the ledger and fill it again from the inbox, as after a bad load.
+
+    Each order is taken from the earliest extract that holds it. Returns each order's lines before
+    and after, the latter counted from the written table, so that lost orders stand out.
+    """
     ledger = working_ledger(spark, data_dir, output)
     before = with_order_number(ledger.read()).groupBy("order_number").agg(F.count("*").alias("lines_before"))
     rebuilt = with_order_number(jobs.rebuild(ledger, *read_whole_extracts(spark, data_dir)))
@@ -94,31 +125,46 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the ledger holds."""
+    """List the orders that the ledger holds, each once however its number is spelled."""
     return order_numbers(read_input(spark, data_dir, "billed_ledger"))
 
 
 def query_filter(
     spark: SparkSession, data_dir: str, output: str | None = None, condition: Column | str = LAST_QUARTER_TO_REVIEW
 ) -> DataFrame:
-    """Write the whole ledger rows that meet ``condition``, and list them."""
+    """Select the ledger rows that meet an analyst's ``condition``.
+
+    The condition is a column or SQL text over any ledger fields, and is pushed into the scan. The
+    whole rows are written to ``matching_rows``, and their main fields are returned.
+    """
     matching = read_input(spark, data_dir, "billed_ledger").where(condition)
     return Table(spark, f"{output_folder(spark, output)}/matching_rows").replace(matching).select(*LEDGER_LISTING)
 
 
 def format_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the whole ledger as clean text for hand-over, and list it."""
+    """Render the ledger as clean text for hand-over: trimmed strings, plain numbers and day-first dates.
+
+    Null stays null and the id stays a number. All columns are written to ``ledger_text``, and the
+    main ones are returned.
+    """
     texts = as_clean_text(read_input(spark, data_dir, "billed_ledger"), keep=["id"])
     return Table(spark, f"{output_folder(spark, output)}/ledger_text").replace(texts).select(*LEDGER_LISTING)
 
 
 def billing_summary_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the whole ledger by project, site and contract, with one grand total."""
+    """Sum the whole ledger by project, site and contract, with one grand total.
+
+    Rows without a project or site are left out of the ``GROUP`` rows and of the ``TOTAL`` row.
+    """
     return summarize_with_totals(summary_input(read_input(spark, data_dir, "billed_ledger"))).drop("line_count")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack extract, ledger and report lines into one history."""
+    """Stack extract, ledger and report lines into one history, to follow an order through all three.
+
+    Columns are matched by name and are null where a source lacks them. ``origin``, ``source_id``
+    and ``row_no`` lead back to the row.
+    """
     lines, ledger, reported = read_inputs(spark, data_dir, "extract_lines", "billed_ledger", "report_lines")
     history = stack_by_name(
         extract=lines.withColumnRenamed("file_id", "source_id"),
@@ -132,14 +178,22 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def datamart_load(
     spark: SparkSession, data_dir: str, output: str | None = None, client_code: str = MART_CLIENT
 ) -> DataFrame:
-    """Copy one client's slice of the ledger into its data mart, and list the mart's ids."""
+    """Copy one client's slice of the ledger into that client's data mart.
+
+    The table ``mart`` is created if it is missing. It takes the rows that it lacks, all of them or
+    none. The code must match exactly. Returns the mart's ids.
+    """
     mart = open_mart(spark, f"{output_folder(spark, output)}/mart")
     load_mart(mart, read_input(spark, data_dir, "billed_ledger"), client_code)
     return mart.read().select("id", "codigo_cliente")
 
 
 def client_datamart_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every client's slice of the ledger, and count what each slice holds."""
+    """Give every client a slice of the ledger in one run, instead of one scan per client.
+
+    The slices replace those in ``client_slices``, where :class:`ClientSlices` reads one without the
+    others. Returns each slice's lines, orders and range of ids, counted from what was written.
+    """
     slices = ClientSlices(spark, f"{output_folder(spark, output)}/client_slices")
     return (
         slices.replace(read_input(spark, data_dir, "billed_ledger"))

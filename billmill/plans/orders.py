@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from billmill.jobs.archive import Archive
-from billmill.jobs.cycle import BillingCycle
+from billmill.jobs.cycle import CLIENT_MONTH, BillingCycle
 from billmill.jobs.delivery import OrderDelivery
 from billmill.jobs.export import WorkbookExport
 from billmill.jobs.intake import Intake
@@ -13,15 +13,24 @@ from billmill.operators import orders, reports
 from billmill.operators.orders import LINE_KEY
 from billmill.plans.ledger import working_ledger
 from billmill.schema import REPORT_CAPTIONS, REPORT_SOURCE_FIELDS, in_ledger_order
-from billmill.sources.inputs import read_for_rewrite, read_input, read_inputs, read_whole_extracts
-from billmill.sources.tables import Layout, Table
+from billmill.sources.inputs import read_input, read_inputs, read_whole_extracts, read_whole_lines
+from billmill.sources.layout import Layout
+from billmill.sources.tables import Table
 from billmill.workspace import materialize, output_folder
 
 INBOX_AND_LEDGER = ("extract_files", "extract_lines", "billed_ledger")
 
 
 def billing_cycle_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole billing cycle, and return the consolidated summaries that it wrote."""
+    """Run the whole billing cycle, from the inbox to the consolidations that clients receive.
+
+    Each new order gets its detail and summary, filed by client and month. These are added to the
+    client's monthly consolidation, the orders are stored in the ledger, and the extracts are
+    recorded as processed. A stopped run can be started again. :class:`BillingCycle` names the tables.
+
+    Returns the consolidated summaries: lines and both amounts per client folder, month, project,
+    site and contract.
+    """
     output = output_folder(spark, output)
     cycle = BillingCycle(spark, working_ledger(spark, data_dir, output), output)
     cycle.run(*read_whole_extracts(spark, data_dir))
@@ -29,7 +38,14 @@ def billing_cycle_run(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def new_order_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write and store the orders that the ledger lacks, and return one row for each."""
+    """Take the orders that the ledger lacks out of the inbox, so that each is billed exactly once.
+
+    Writes their whole lines as ``order_lines``, sets lines without a valid number aside as
+    ``rejected_lines``, and appends the orders to the ledger. A second run finds nothing.
+
+    Returns one row per new order, with its file, its number of lines and the names of its client,
+    folder and report. The client is the one on the order's first line.
+    """
     output = output_folder(spark, output)
     intake = Intake(spark, working_ledger(spark, data_dir, output), output)
     intake.run(*read_whole_extracts(spark, data_dir))
@@ -37,7 +53,14 @@ def new_order_intake(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def scheduled_order_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take in new orders and deliver each one's report to the most similar client folder."""
+    """Take in new orders, format their reports and deliver each to the most similar client folder.
+
+    The archive's folders were named by hand, so clients are matched to them by edit distance. A
+    client without a match gets a folder of its own name. The reports go to ``delivered_detail``
+    and the orders to the ledger. A run that fails is tried once more, from the step that failed.
+
+    Returns one row per new order, with the ``target_path`` of its report.
+    """
     output = output_folder(spark, output)
     folders = read_input(spark, data_dir, "client_folders")
     delivery = OrderDelivery(spark, working_ledger(spark, data_dir, output), output, folders)
@@ -47,73 +70,105 @@ def scheduled_order_delivery(spark: SparkSession, data_dir: str, output: str | N
 
 
 def order_report_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the new orders' lines in the client layout, under the report's captions."""
+    """Turn the new orders' lines into the 29-column report that the client checks before invoicing.
+
+    The two totals become amounts, the four dates become days, tax ids get their printed form and a
+    missing contract becomes ``0``. The table ``report_detail`` holds the lines under the captions
+    that the client sees, sorted by order. They are returned under their field names.
+    """
     lines = orders.new_order_lines(*read_inputs(spark, data_dir, *INBOX_AND_LEDGER))
-    by_order = Layout(sort=(REPORT_CAPTIONS["pedido_faturamento"], "row_no"))
+    detail = reports.with_captions(reports.report_detail(lines, keep=LINE_KEY))
+    by_order = Layout(sort_by=[REPORT_CAPTIONS["pedido_faturamento"], "row_no"])
     table = Table(spark, f"{output_folder(spark, output)}/report_detail", layout=by_order)
-    return reports.without_captions(table.replace(reports.with_captions(reports.report_detail(lines, LINE_KEY))))
+    return reports.without_captions(table.replace(detail))
 
 
 def order_report_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each new order's summary by project, site and contract, with its total."""
+    """Build each new order's summary sheet: ordered and invoiced amounts by project, site and contract.
+
+    Lines without a project or site are left out. Every order has one ``TOTAL`` row beside its
+    ``GROUP`` rows, and both amounts are also shown in reais. The rows are written to
+    ``report_summary``, sorted by order, and returned.
+    """
     lines = orders.new_order_lines(*read_inputs(spark, data_dir, *INBOX_AND_LEDGER))
     summaries = reports.summarize_with_totals(reports.summary_input(lines, ["order_number"]), ["order_number"])
-    by_order = Layout(sort=("order_number", "row_kind", *reports.SUMMARY_KEYS))
+    by_order = Layout(sort_by=["order_number", "row_kind", *reports.SUMMARY_KEYS])
     table = Table(spark, f"{output_folder(spark, output)}/report_summary", layout=by_order)
     return table.replace(reports.with_amount_texts(summaries).drop("line_count"))
 
 
 def order_workbook_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each new order's report as an Excel workbook in its client and month folder."""
+    """Write each new order's report as an Excel workbook that can be sent to the client.
+
+    The files are ``workbooks/{client}/{month}/{order}_{client}.xlsx``, with a detail sheet and a
+    summary sheet. Returns one row per order, with the rows written to each sheet and both totals.
+    """
     files, lines, ledger = read_inputs(spark, data_dir, *INBOX_AND_LEDGER)
-    filed_under = ("client_folder", "month_year")
-    lines = orders.lines_of(orders.new_orders(files, lines, ledger), lines, *filed_under)
-    detail = reports.report_detail(lines, ("order_number", *filed_under, *LINE_KEY))
+    lines = orders.lines_of(orders.new_orders(files, lines, ledger), lines, *CLIENT_MONTH)
+    detail = reports.report_detail(lines, keep=("order_number", *CLIENT_MONTH, *LINE_KEY))
     return WorkbookExport(f"{output_folder(spark, output)}/workbooks").orders(materialize(detail, "order-detail"))
 
 
 def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum what is still to be reported, by project, site and contract."""
+    """Sum what is still to be reported, by project, site and contract, across all clients.
+
+    Every line of an order that the ledger lacks counts, in whichever files it stands. Lines
+    without a project or site are left out, and a missing contract is ``0``.
+    """
     lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
     unreported = orders.not_in_ledger(orders.with_order_number(lines), ledger)
     return reports.summarize(reports.summary_input(unreported)).drop("line_count")
 
 
 def order_key_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract lines that have a usable order number, with that number as an integer."""
+    """Keep the extract lines that have a usable order number, and give that number as an integer.
+
+    Sheets pad order numbers with zeros and spaces or add a fraction, so their text cannot be joined on.
+    """
     lines = orders.with_order_number(read_input(spark, data_dir, "extract_lines"))
     return lines.select(*LINE_KEY, "pedido_faturamento", "order_number")
 
 
 def new_orders_anti(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the whole extract lines whose order the ledger lacks, and return the fields that reports use."""
-    lines, ledger = read_for_rewrite(spark, data_dir, "extract_lines"), read_input(spark, data_dir, "billed_ledger")
+    """Find the extract lines, in any file, whose order the ledger does not hold yet.
+
+    The whole lines are written unchanged to ``new_lines``. Returns the fields that reports use.
+    """
+    lines, ledger = read_whole_lines(spark, data_dir), read_input(spark, data_dir, "billed_ledger")
     table = Table(spark, f"{output_folder(spark, output)}/new_lines")
     written = table.replace(orders.not_in_ledger(orders.with_order_number(lines), ledger))
     return written.select(*LINE_KEY, *in_ledger_order(REPORT_SOURCE_FIELDS), "order_number")
 
 
 def stored_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract lines whose order the ledger holds already, which the intake skips."""
+    """List the extract lines whose order the ledger holds already, to show what the intake will skip."""
     lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
     stored = orders.in_ledger(orders.with_order_number(lines), ledger)
     return stored.select(*LINE_KEY, "order_number", "codigo_cliente", "id_equipamento", "vlr_total_pedido")
 
 
 def missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order numbers that some extract has and the ledger lacks."""
+    """List the order numbers that some inbox file has and the ledger lacks: the backlog at a glance."""
     lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
     return orders.order_numbers(lines).join(orders.order_numbers(ledger), "order_number", "left_anti")
 
 
 def order_exists_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order in every file, whether the ledger holds it."""
+    """Tell for every order in every inbox file whether the ledger holds it.
+
+    One join answers for all orders. Returns one row per file and order, with its ``line_count``
+    in that file and ``in_ledger``.
+    """
     lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
     return orders.flag_in_ledger(orders.orders_per_file(lines).drop("client_name"), ledger)
 
 
 def dedup_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest extract line of each order and piece of equipment."""
+    """Keep only the newest extract line of each order and piece of equipment.
+
+    The ERP repeats lines and sends corrected files, so the last row of the last file is the one
+    that holds. ``copies`` tells how many lines it stands for. Lines without an equipment id all stay.
+    """
     shown = ("id_equipamento", "codigo_cliente", "vlr_total_pedido", "vlr_total_faturamento")
     lines = read_input(spark, data_dir, "extract_lines").select(*LINE_KEY, "pedido_faturamento", *shown)
     return orders.newest_lines(lines).select(*LINE_KEY, "order_number", *shown, "copies")
@@ -122,24 +177,41 @@ def dedup_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_clients(
     spark: SparkSession, data_dir: str, output: str | None = None, by_hand: Sequence[str] = ("teste",)
 ) -> DataFrame:
-    """Name an output for every order, and list apart those of the clients whose reports are made ``by_hand``."""
-    table = Table(spark, f"{output_folder(spark, output)}/order_outputs", layout=Layout(folders=("by_hand",)))
+    """Name an output file for every order, except for the clients whose reports are made by hand.
+
+    An order's client is the name on its first line, and must equal an entry of ``by_hand`` exactly.
+    The table ``order_outputs`` lists those orders for the analysts in its partition ``by_hand=true``.
+    Returns all other orders.
+    """
+    table = Table(spark, f"{output_folder(spark, output)}/order_outputs", layout=Layout(partition_by=["by_hand"]))
     written = table.replace(orders.order_outputs(read_input(spark, data_dir, "extract_lines"), by_hand))
     return written.where("NOT by_hand").drop("by_hand")
 
 
 def extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines, orders and new orders of every file in the inbox."""
+    """Count the lines, orders and new orders of every inbox file, to see what each one brings.
+
+    Each file is counted on its own, whatever its name. A file without lines has zeros.
+    """
     return orders.file_counts(*read_inputs(spark, data_dir, *INBOX_AND_LEDGER))
 
 
 def extract_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every extract line: ignored, rejected, stored, resent or accepted."""
+    """Account for every line of every file, to prove that the intake loses none unnoticed.
+
+    A line is ``ignored`` (its file is no extract), ``rejected`` (no valid order number), ``stored``
+    (the ledger has the order), ``resent`` (an earlier extract has it) or ``accepted``, whichever
+    applies first. The five counts of a file add up to its ``lines_in``.
+    """
     return orders.line_fates(*read_inputs(spark, data_dir, *INBOX_AND_LEDGER))
 
 
 def extract_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Record the inbox's extracts as processed, and tell what becomes of each file."""
+    """Record the inbox's extracts as processed, so that no later pass takes them again.
+
+    The record is the table ``archive``. Returns every file with its ``outcome``: ``archived``,
+    ``replaced`` there by a later file of the same name, or ``left`` because it is no extract.
+    """
     files = read_input(spark, data_dir, "extract_files")
     archive = Archive(spark, f"{output_folder(spark, output)}/archive")
     archive.process(files)

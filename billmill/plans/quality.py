@@ -4,78 +4,124 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.jobs.quarantine import Quarantine
-from billmill.models.prices import check_prices, price_errors, train_price_model
-from billmill.operators import quality
-from billmill.operators.digest import build_digest, screen
+from billmill.jobs.scoring import OrderDigest, PriceCheck
+from billmill.operators import audits, quality
 from billmill.operators.estimates import client_counts, price_quantiles
-from billmill.operators.orders import LINE_KEY, not_in_ledger, order_numbers, with_order_number
+from billmill.operators.orders import LINE_KEY, new_order_lines, not_in_ledger, with_order_number
 from billmill.operators.share import filed_lines
 from billmill.schema import EXTRACT_FIELDS
-from billmill.sources.inputs import read_for_rewrite, read_input, read_inputs
-from billmill.sources.tables import Table
-from billmill.workspace import materialize_measured, output_folder
+from billmill.sources.inputs import read_input, read_inputs, read_whole_lines
+from billmill.workspace import output_folder
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write clean and faulty extract lines apart, and return one row per fault."""
+    """Set aside the extract lines whose values a report would silently lose, with every reason.
+
+    A line fails for a ``missing`` order, project or site, a ``bad_order``, a ``bad_amount`` or a
+    ``bad_date``. The table ``checked_lines`` holds each line once, as clean or as quarantined.
+    Returns one row per line and failing column.
+    """
     quarantine = Quarantine(spark, f"{output_folder(spark, output)}/checked_lines")
-    quarantine.sort_out(read_for_rewrite(spark, data_dir, "extract_lines"))
+    quarantine.sort_out(read_whole_lines(spark, data_dir))
     return quarantine.quarantined().select(*LINE_KEY, F.inline("faults"))
 
 
 def extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each extract file whether all its lines have an order number."""
+    """Tell for each inbox file whether all its lines have an order, so that a faulty export can be redone."""
     return quality.order_verdicts(read_input(spark, data_dir, "extract_lines"))
 
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every extract column for nulls, placeholders, variety and length."""
+    """Profile every extract column before a load, to notice when the ERP's export has changed.
+
+    Returns each column's nulls, placeholders, empty texts, exact distinct values and greatest length.
+    """
     return quality.profile_columns(read_input(spark, data_dir, "extract_lines"), EXTRACT_FIELDS)
 
 
 def extract_ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored orders that the ERP has since exported with other lines or amounts."""
+    """Find stored orders that the ERP has since exported with other lines or amounts.
+
+    The intake skips an order that it has stored, so such corrections would go unnoticed. Each
+    order's latest file is compared with its ledger rows, by number of lines and ordered amount.
+    """
     return quality.ledger_drift(*read_inputs(spark, data_dir, "extract_lines", "billed_ledger"))
 
 
 def extract_resend_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed when an extract was sent again under the same name."""
+    """Show what changed when an extract was sent again under the same name.
+
+    Each file is compared with the previous one of its name. Returns the pairs of order and
+    equipment that were ``added``, ``removed`` or ``changed``, with the old and new ordered amount.
+    """
     return quality.resend_changes(*read_inputs(spark, data_dir, "extract_files", "extract_lines"))
 
 
 def ledger_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every stored order has exactly one filed report with as many lines, and the reverse."""
+    """Check that every stored order has exactly one filed report with as many lines, and the reverse.
+
+    Returns each order of either side with its counts and a ``status``: ``no_report``,
+    ``no_ledger``, ``filed_twice``, ``lines_differ`` or ``ok``, whichever applies first.
+    """
     ledger, share, lines = read_inputs(spark, data_dir, "billed_ledger", "share_files", "report_lines")
     return quality.report_coverage(ledger, filed_lines(share, lines))
 
 
+def line_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find extract lines whose amounts do not add up, before a client recalculates them.
+
+    Unit price, gross amount and ordered amount are each worked out from the line's other fields.
+    Returns one row per line and amount that is more than a cent off, as ``stated`` and ``expected``.
+    """
+    return audits.amount_mismatches(read_input(spark, data_dir, "extract_lines"))
+
+
+def misaddressed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find new orders whose report would be filed under a name that most of their lines do not carry.
+
+    A report goes to the client on the order's first line, so one blank or misspelt name there
+    keeps the whole order out of the client's consolidation. Returns both folders for each such order.
+    """
+    inputs = read_inputs(spark, data_dir, "extract_files", "extract_lines", "billed_ledger")
+    return audits.misaddressed(new_order_lines(*inputs))
+
+
 def approx_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct orders and pieces of equipment each client has in the extracts."""
+    """Estimate cheaply how many distinct orders and pieces of equipment each client has in the extracts.
+
+    Line counts are exact. The estimates come from HyperLogLog sketches with an error near 1%, and
+    need one shuffle of sketches where exact counts would shuffle every distinct value.
+    """
     return client_counts(read_input(spark, data_dir, "extract_lines"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each product's usual range of unit prices."""
+    """Estimate each product's usual range of unit prices, to spot lines that need a second look.
+
+    ``p05``, ``p50`` and ``p95`` are prices that the product does have, within 1% of the true rank.
+    """
     return price_quantiles(read_input(spark, data_dir, "extract_lines"))
 
 
 def approx_order_prefilter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a compact digest of the ledger's orders, and screen the extracts' orders against it alone."""
+    """Screen incoming orders against a compact digest of the ledger, so that most new ones need no lookup.
+
+    The digest takes 12 bits per stored order and is saved as ``order_digest``. ``maybe_stored`` is
+    true for every stored order and for about 0.4% of the others.
+    """
     lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
-    stored, seen = materialize_measured(order_numbers(ledger), "stored-orders", orders=F.count("*"))
-    digest = Table(spark, f"{output_folder(spark, output)}/order_digest").replace(build_digest(stored, seen["orders"]))
-    return screen(order_numbers(lines), digest)
+    digest = OrderDigest(spark, output_folder(spark, output))
+    digest.build(ledger)
+    return digest.screen(lines)
 
 
 def unit_price_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn usual unit prices from the ledger and flag new lines priced far from them.
+    """Learn usual unit prices from the ledger, and flag unstored lines priced far from them.
 
-    Writes ``price_model``, ``price_checks`` and the model's ``price_errors`` on those lines.
+    A line is ``suspect`` above three times or below a third of its ``expected_price``. Writes the
+    ``price_model`` for later runs, the ``price_checks``, and the model's ``price_errors`` on them.
     """
-    output = output_folder(spark, output)
     lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
-    model = Table(spark, f"{output}/price_model").replace(train_price_model(ledger))
-    checked = check_prices(not_in_ledger(with_order_number(lines), ledger), model)
-    checked = Table(spark, f"{output}/price_checks").replace(checked.select(*LINE_KEY, "price", "expected_price", "suspect"))
-    Table(spark, f"{output}/price_errors").replace(price_errors(checked))
-    return checked.withColumnRenamed("price", "valor_unitario")
+    prices = PriceCheck(spark, output_folder(spark, output))
+    prices.train(ledger)
+    return prices.check(not_in_ledger(with_order_number(lines), ledger)).withColumnRenamed("price", "valor_unitario")

@@ -1,6 +1,17 @@
 """The exact results of :mod:`billmill.plans.quality` in DuckDB SQL."""
 
-from billmill.plans.common_sql import FILED_LINES, ORDERED, VALID_LEDGER, VALID_LINES, amount, blank, day, order_number
+from billmill.plans.common_sql import (
+    FILED_LINES,
+    NEW_ORDER_LINES,
+    ORDERED,
+    VALID_LEDGER,
+    VALID_LINES,
+    amount,
+    blank,
+    day,
+    file_form,
+    order_number,
+)
 from billmill.schema import EXTRACT_FIELDS
 
 _CHECKS = [
@@ -77,3 +88,35 @@ FROM (
     ) WHERE order_number IS NOT NULL GROUP BY ALL
 )
 """
+
+MISADDRESSED_ORDERS = f"""
+WITH lines AS (SELECT *, count(*) OVER (PARTITION BY order_number) AS line_count FROM {NEW_ORDER_LINES})
+SELECT order_number, client_folder, {file_form("nome_do_cliente")} AS usual_folder, count(*) AS usual_lines, line_count
+FROM lines WHERE NOT {blank("nome_do_cliente")} GROUP BY order_number, client_folder, usual_folder, line_count
+QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY count(*) DESC, min(row_no)) = 1
+    AND client_folder IS DISTINCT FROM usual_folder
+"""
+
+
+def _cents(text: str) -> str:
+    return f"(({amount(text)})::DECIMAL(28, 2) * 100)::HUGEINT"
+
+
+def _count(text: str) -> str:
+    return f"try_cast(regexp_extract({text}, '^(-?[0-9]{{1,9}})([.]0)?$', 1) AS HUGEINT)"
+
+
+# Each expected amount as a fraction of cents, since DuckDB would divide decimals as floats.
+_PRICE_RULES = {
+    "valor_unitario": (f"{_cents('valor_de_origem')} * ({_cents('indice_aplicado')} + 10000)", 10000),
+    "valor_bruto": (f"{_cents('valor_unitario')} * {_count('quantidade')} * {_count('dias_de_locacao')}", 30),
+    "vlr_total_pedido": (f"{_cents('valor_bruto')} - {_cents('desconto')} + {_cents('acrescimo')}", 1),
+}
+
+AMOUNT_MISMATCHES = " UNION ALL ".join(
+    f"""SELECT file_id, row_no, '{field}' AS column_name, {amount(field)} AS stated,
+        try_cast((sign(n) * ((2 * abs(n) + {divisor}) // {2 * divisor}))::DECIMAL(36, 0) * 0.01 AS DECIMAL(18, 2))
+            AS expected
+    FROM (SELECT *, {dividend} AS n FROM extract_lines) WHERE abs(stated::DECIMAL(28, 2) - expected) > 0.01"""
+    for field, (dividend, divisor) in _PRICE_RULES.items()
+)

@@ -18,68 +18,114 @@ SHARE = ("share_files", "report_lines")
 def file_inventory(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """List the order files in the staging area, under a name that carries ``run_time``, by default now."""
+    """List the order files that wait in the staging area, with their size and times.
+
+    The list is kept as ``inventory_{yyyyMMdd_HHmmss}``, named for ``run_time`` or else for now.
+    """
     files = read_input(spark, data_dir, "share_files")
     return write_inventory(files, output_folder(spark, output), run_time or datetime.now())
 
 
 def client_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover order and client from the names of the report files."""
+    """Recover order and client from the names of the report files, which is all that older files tell.
+
+    ``12_AB_C.xlsx`` gives order 12, ``client_full`` ``AB_C`` and ``client_short`` ``AB``.
+    """
     return share.name_parts(read_input(spark, data_dir, "share_files"))
 
 
 def accrued_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gross value billed so far in each folder of order reports."""
+    """Give the gross value billed so far in each folder of order reports.
+
+    Consolidations are left out, since they repeat the reports. ``unread_count`` tells how many
+    lines have no readable gross value and are thus missing from the sum.
+    """
     return share.gross_by_folder(*read_inputs(spark, data_dir, *SHARE))
 
 
 def merge_staged_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Combine all staged order reports into one numbered table."""
+    """Combine all staged order reports into one numbered table, to look through them in one go.
+
+    ``position`` counts the lines from 1 without gaps, in listing order. The rows replace those of
+    the table ``staged_orders``.
+    """
     merged = Table(spark, f"{output_folder(spark, output)}/staged_orders")
     return merge_staged(*read_inputs(spark, data_dir, *SHARE), merged)
 
 
 def route_client_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """File the staged order reports under their client and month, replacing older copies."""
+    """File the staged order reports under their client and month, replacing older copies.
+
+    The client comes from the file's name and the month from its last change. The lines go to
+    ``filed_reports``, where all other reports stay as they are. Returns each staged report's
+    ``target_folder`` and whether it ``replaces`` a file there.
+    """
     filed = FiledReports(spark, f"{output_folder(spark, output)}/filed_reports")
     targets = filed.file_staged(*read_inputs(spark, data_dir, *SHARE))
     return targets.select("share_id", "file_name", "client", "month_year", "target_folder", "replaces", "line_count")
 
 
 def client_folder_provisioning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the client and month folders that the inbox calls for, and which of them exist."""
+    """List the client and month folders that the inbox calls for, and which of them are still missing.
+
+    The list replaces the table ``client_months``. ``client_exists`` is false for a client that the
+    share has never had, which is often a misspelt name.
+    """
     needed = share.needed_folders(*read_inputs(spark, data_dir, "extract_files", "extract_lines", "share_files"))
     return Table(spark, f"{output_folder(spark, output)}/client_months").replace(needed)
 
 
 def consolidated_report_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the order reports of each client and month into one detail report."""
+    """Merge the filed reports of each client and month into the one detail report that the client receives.
+
+    Tax ids get their printed form, and the report is named after the client on its first line. The
+    rows replace ``consolidated_detail``. Reports without readable lines are listed in ``skipped_reports``.
+    """
     return Consolidations(spark, output_folder(spark, output)).write_details(*read_inputs(spark, data_dir, *SHARE))
 
 
 def consolidated_report_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sum each client's monthly consolidation by project, site and contract, with a total."""
+    """Sum each client's monthly consolidation by project, site and contract, with a total.
+
+    Lines that lack one of the three are left out; :func:`reconcile_totals` shows how much that is.
+    The ``GROUP`` rows and each folder's ``TOTAL`` row replace the table ``consolidated_summary``.
+    """
     consolidations = Consolidations(spark, output_folder(spark, output))
     return consolidations.write_summaries(*read_inputs(spark, data_dir, *SHARE)).drop("line_count")
 
 
 def consolidation_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild only the consolidations that are missing or older than their order reports."""
+    """Rebuild only the consolidations that are missing or older than their order reports.
+
+    Those folders are replaced in ``consolidated_detail``, and nothing is written for the others.
+    Returns each folder's ``state`` (``missing``, ``stale`` or ``current``) and ``lines_written``.
+    """
     return Consolidations(spark, output_folder(spark, output)).refresh_details(*read_inputs(spark, data_dir, *SHARE))
 
 
 def client_workbook_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each client's monthly consolidation as an Excel workbook, and tell what each holds."""
+    """Deliver each client's monthly consolidation as an Excel workbook with a detail and a summary sheet.
+
+    The files replace those in ``workbooks/{client}/{month}``. Returns one row per consolidation,
+    with the rows written to each sheet and both totals in reais.
+    """
     export = WorkbookExport(f"{output_folder(spark, output)}/workbooks")
     written = export.share_consolidations(*read_inputs(spark, data_dir, *SHARE))
     return with_amount_texts(written).select("folder", "detail_rows", "summary_rows", "gerado_text", "faturado_text")
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each consolidation, how much its summary drops for lack of a project, site or contract."""
+    """Show for each consolidation how much of the detail its summary drops.
+
+    A summary leaves out lines without a project, site or contract, so its total can be less than
+    the detail's. A folder is ``balanced`` if no money is dropped.
+    """
     return reconcile(share.filed_lines(*read_inputs(spark, data_dir, *SHARE)), ["folder"])
 
 
 def misfiled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order reports that lie in another client's folder."""
+    """Find order reports that lie in another client's folder, before they are sent to the wrong client.
+
+    Returns each such file with both clients, and the lines and ordered amount at stake.
+    """
     return share.misfiled(*read_inputs(spark, data_dir, *SHARE))

@@ -22,39 +22,63 @@ WORKBOOK_FIELDS = (
 
 
 def header_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each uploaded sheet's header row and label the cells below it."""
+    """Find each uploaded sheet's header row, and label the cells below it with their captions.
+
+    The header is row 2, or row 4 if that one has the order caption. Returns one row per filled cell.
+    """
     return sheets.captioned_cells(read_input(spark, data_dir, "upload_rows"), "upload_id")
 
 
 def normalize_name_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn captions into the ledger's column names, and flag those that collide."""
+    """Turn sheet captions into the ledger's column names, and flag those that collide.
+
+    ``Vlr. Total Pedido`` gives ``vlr_total_pedido``. Of captions that collide, only the leftmost is landed.
+    """
     return sheets.caption_names(read_input(spark, data_dir, "upload_rows"), "upload_id")
 
 
 def normalize_name_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn captions into names of only ASCII letters, digits and underscores, and flag those that collide."""
+    """Turn captions into names that any database accepts, and flag those that collide.
+
+    Every character but ASCII letters and digits becomes ``_``, so ``Descrição`` gives ``descri__o``.
+    """
     return sheets.caption_names(read_input(spark, data_dir, "upload_rows"), "upload_id", strict=True)
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every column that the client report needs and an uploaded sheet lacks."""
+    """Name every column that the client report needs and an uploaded sheet lacks.
+
+    All are named at once, so that one new export can mend them. Only a missing order column ``blocks_intake``.
+    """
     missing = sheets.missing_fields(read_input(spark, data_dir, "upload_rows"), "upload_id", REPORT_SOURCE_FIELDS)
     return missing.withColumn("blocks_intake", F.col("column_name") == sheets.ORDER_FIELD)
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each upload whether a report can be made from it, and why not."""
+    """Tell for each upload whether a report can be made from it as it stands, and why not.
+
+    The ``verdict`` is ``no_sheet``, ``no_column`` (row 2 lacks the order caption), ``empty_orders``
+    or ``ok``, whichever applies first.
+    """
     return sheets.upload_verdicts(read_input(spark, data_dir, "upload_rows"), "upload_id")
 
 
 def upload_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land uploaded sheets with differing headers and columns as one table of order lines."""
+    """Land uploaded sheets with differing headers and columns as one table of order lines.
+
+    Columns are found by caption, and those that a sheet lacks are null. The rows with a valid order
+    number go to ``landed_lines`` and are returned. Unusable uploads go to ``rejected_files``.
+    """
     landing = Landing(spark, output_folder(spark, output))
     return landing.land_uploads(read_input(spark, data_dir, "upload_rows"), UPLOAD_FIELDS)
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read every sheet of the mailed Excel files into cells, and write the list of unreadable files."""
+    """Read every sheet of the mailed Excel files into cells, going on past files that cannot be read.
+
+    Returns each cell's address and stored value, without any cell format applied. The other files
+    are listed with their error in ``unreadable_files``.
+    """
     files = read_input(spark, data_dir, "mailed_workbooks")
     books = read_workbooks(files)
     unreadable = files.select("workbook_id", "file_name").join(books.unreadable, "workbook_id")
@@ -63,13 +87,21 @@ def workbook_cell_scan(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def workbook_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the order lines of the mailed Excel files with proper types."""
+    """Read the extracts that arrive as Excel files, and land their order lines with proper types.
+
+    Amounts and dates may be text cells or number cells, and tax ids regain the zeros that a number
+    cell has lost. The lines go to ``landed_lines`` and unusable files to ``rejected_files``.
+    """
     landing = Landing(spark, output_folder(spark, output))
     return landing.land_workbooks(read_input(spark, data_dir, "mailed_workbooks"), WORKBOOK_FIELDS)
 
 
 def workbook_billing_cycle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Receive the mailed Excel files into an inbox, run the billing cycle on it, and return its consolidations."""
+    """Run the billing cycle straight from the mailed Excel files.
+
+    The files are received into an inbox in ``output``, which the cycle then processes. Returns the
+    consolidated summaries per client and month.
+    """
     output = output_folder(spark, output)
     inbox = Inbox(spark, f"{output}/inbox")
     receive_workbooks(read_input(spark, data_dir, "mailed_workbooks"), inbox)

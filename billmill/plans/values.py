@@ -14,21 +14,31 @@ from billmill.workspace import output_folder
 
 
 def parse_br_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the amounts of every extract line as exact decimals."""
+    """Read the amounts of every extract line, written the Brazilian way, as exact decimals.
+
+    ``7.002.045,19`` gives 7002045.19. Text that is no plain number, such as ``R$ 1,00``, gives null.
+    """
     fields = ("valor_unitario", "valor_bruto", "vlr_total_pedido", "vlr_total_faturamento")
     amounts = (numbers.parse_amount(field).alias(field) for field in fields)
     return read_input(spark, data_dir, "extract_lines").select(*LINE_KEY, *amounts)
 
 
 def parse_date_br(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the day-first dates of every extract line, and the month of its order."""
+    """Read the day-first dates of every extract line, and the month of its order as folders name it.
+
+    Only ``dd/MM/yyyy`` with a day that exists is a date. Any other text gives null and stops nothing.
+    """
     days = (parse_date(field).alias(field) for field in ("emissao_pedido", "data_de_faturamento", "data_de_ativacao"))
     parsed = read_input(spark, data_dir, "extract_lines").select(*LINE_KEY, *days)
     return parsed.withColumn("month_year", month_key("emissao_pedido"))
 
 
 def format_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the client's tax id of every extract line in the three forms that reports use."""
+    """Show the client's tax id of every extract line in the three forms that reports use.
+
+    ``cnpj_exact`` and ``cnpj_dot`` format a text of exactly 14 digits, with ``-`` or ``.`` before
+    the check digits. ``cnpj_anywhere`` formats every run of 14 digits within the text.
+    """
     return read_input(spark, data_dir, "extract_lines").select(
         *LINE_KEY,
         format_tax_id("cnpj_do_cliente").alias("cnpj_exact"),
@@ -38,7 +48,7 @@ def format_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_brl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show both amounts of every report line as currency text."""
+    """Show both amounts of every report line as ``R$ 1.234,56``, whatever the machine's locale."""
     return read_input(spark, data_dir, "report_lines").select(
         "share_id",
         "row_no",
@@ -48,6 +58,9 @@ def format_brl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placeholders_to_null(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the report's fields of every extract line, with null where the export wrote a placeholder."""
+    """Turn the export's placeholders ``-``, ``nan`` and ``NaT`` into nulls, so that no count takes them for values.
+
+    The report's fields of every extract line are written to ``cleaned_lines`` and returned.
+    """
     lines = read_input(spark, data_dir, "extract_lines").select(*LINE_KEY, *REPORT_SOURCE_FIELDS)
     return Table(spark, f"{output_folder(spark, output)}/cleaned_lines").replace(without_placeholders(lines))

@@ -22,7 +22,8 @@ SELECT file_id, row_no, coalesce(stem || '-' || t[13:14], t) AS cnpj_exact,
     coalesce(stem || '.' || t[13:14], t) AS cnpj_dot, {tax_ids_within("t")} AS cnpj_anywhere
 FROM (
     SELECT *, cnpj_do_cliente AS t,
-        if(regexp_full_match(t, '[0-9]{{14}}'), t[1:2] || '.' || t[3:5] || '.' || t[6:8] || '/' || t[9:12], NULL) AS stem
+        if(regexp_full_match(t, '[0-9]{{14}}'), t[1:2] || '.' || t[3:5] || '.' || t[6:8] || '/' || t[9:12], NULL)
+            AS stem
     FROM extract_lines
 )
 """

@@ -1,39 +1,60 @@
-"""The Spark session that the command line and the tests use, and the settings that jobs depend on."""
+"""The Spark session of the command line, and the settings that the library's writes run under."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The JVM never compiles a method of over 8000 bytes, and the code that Spark fuses for lines of
-# 79 columns is longer. With this limit Spark splits such code, which runs up to ten times faster.
-METHOD_LIMIT, COMPILABLE_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SETTINGS = {
+# Billing lines have 30 to 80 columns. The single method that Spark generates for a stage over such
+# rows is too long for the JVM to compile well, and code that is split by expression runs several
+# times faster. A few open files per task spare the sort before a write into a few folders.
+WIDE_ROW_SETTINGS = {
+    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line behind every column expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **WIDE_ROW_SETTINGS,
 }
 
 
 def build_session(app_name: str = "billmill", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on. The master and all sizes come from ``settings`` or spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session was sized for, and at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+    """The session's number of shuffle partitions, and at least one per core.
+
+    Spark's default of 200 is meant for clusters, so it does not count in a local session.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager
-def compilable_code(spark: SparkSession) -> Iterator[None]:
-    """Apply the method limit to the actions within, unless the session has its own."""
-    if spark.conf.get(METHOD_LIMIT, None) is not None:
-        yield
-        return
-    spark.conf.set(METHOD_LIMIT, COMPILABLE_BYTES)
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply to the actions within those of ``settings`` that the session has not chosen itself."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(METHOD_LIMIT)
+        for key in applied:
+            spark.conf.unset(key)

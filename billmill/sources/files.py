@@ -24,7 +24,12 @@ class Folder:
         """The qualified path with special characters escaped."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._hadoop_path(self.path))
+
     def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or subfolder of that name."""
         return self._fs.exists(self._at(name))
 
     def names(self, subfolder: str) -> list[str]:
@@ -34,6 +39,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
 
     def read_text(self, name: str) -> str:
+        """The whole content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.schema import INPUT_TABLES, no_rows
-from billmill.session import compilable_code
+from billmill.session import WIDE_ROW_SETTINGS, default_settings
 from billmill.sources.files import Folder
 from billmill.sources.inputs import input_path, read_input
 
@@ -28,7 +28,7 @@ class Inbox:
         self._folder = Folder(spark, self.path)
 
     def files(self) -> DataFrame:
-        """The files whose lines have arrived. Call this before :meth:`lines`."""
+        """The files whose lines have arrived."""
         listed, unfinished = self._read(FILES), self._unfinished_drops()
         return listed.where(~F.col("_metadata.file_path").rlike("|".join(unfinished))) if unfinished else listed
 
@@ -36,10 +36,14 @@ class Inbox:
         """The lines of all files."""
         return self._read(LINES)
 
+    def extracts(self) -> tuple[DataFrame, DataFrame]:
+        """The files and the lines, read in the order that guarantees every file its lines."""
+        return self.files(), self.lines()
+
     def add(self, files: DataFrame, lines: DataFrame) -> None:
         """Add new files and their lines as one drop."""
         drop = f"drop-{uuid.uuid4().hex}"
-        with compilable_code(self.spark):
+        with default_settings(self.spark, WIDE_ROW_SETTINGS):
             for name, rows in ((LINES, lines), (FILES, files)):
                 rows.to(INPUT_TABLES[name]).write.parquet(f"{self.path}/_aside/{name}/{drop}")
         self._move_in(FILES, drop)

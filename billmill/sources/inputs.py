@@ -1,7 +1,8 @@
-"""The input tables of a data folder."""
+"""The input tables of a data folder. :mod:`billmill.schema` declares their columns."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billmill.operators.partitions import fill_cores
 from billmill.schema import INPUT_TABLES
 
 
@@ -20,18 +21,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def read_for_rewrite(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table for a job that writes all of its columns again.
-
-    Writing a wide row costs several times more than reading it. A table in so few files that most
-    cores would stand idle is therefore shuffled over all of them; any larger one is read as it lies.
-    """
-    rows = read_input(spark, data_dir, name)
-    keys, cores = rows.columns[:2], spark.sparkContext.defaultParallelism
-    splits = rows.select(*keys).rdd.getNumPartitions()
-    return rows.repartition(cores, *keys) if 0 < splits <= cores // 4 else rows
+def read_whole_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract lines, for a job that writes all their columns again, which costs far more than reading them."""
+    return fill_cores(read_input(spark, data_dir, "extract_lines"), "file_id", "row_no")
 
 
 def read_whole_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The inbox's files and lines, for a job that stores whole lines."""
-    return read_input(spark, data_dir, "extract_files"), read_for_rewrite(spark, data_dir, "extract_lines")
+    """The inbox's files, and their lines as :func:`read_whole_lines` gives them."""
+    return read_input(spark, data_dir, "extract_files"), read_whole_lines(spark, data_dir)

@@ -1,27 +1,20 @@
 """Real folders as tables: the report share, and a folder where workbooks are dropped."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from billmill.functions.paths import WORKBOOK_SUFFIX
 from billmill.operators.numbering import number_lines
-from billmill.schema import TIME
+from billmill.operators.sheets import ORDER_REPORT_SHEET, typed_fields
+from billmill.schema import REPORT_FIELDS, REPORT_LINES, TIME
 from billmill.sources.files import Folder
+from billmill.sources.workbook_reader import read_workbooks
 from billmill.workspace import materialize
 
 
-def _files_below(spark: SparkSession, root: str) -> DataFrame:
-    """The files with their path ``relative`` to ``root``. Their content is read only if it is selected."""
-    prefix = Folder(spark, root).qualified_path().rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.withColumn("relative", F.substr("path", F.lit(len(prefix) + 1)))
-
-
-def _modified_at() -> Column:
-    return F.col("modificationTime").cast(TIME)
-
-
 def list_share(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files below ``root`` as a ``share_files`` table.
+    """The non-empty files below ``root`` as a ``share_files`` table. No file is opened.
 
     File systems do not tell Spark when a file was made, so ``created_at`` is its last change too.
     """
@@ -30,11 +23,24 @@ def list_share(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_replace("relative", r"/?[^/]*\z", "").alias("folder"),
         F.substring_index("relative", "/", -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
-        _modified_at().alias("created_at"),
-        _modified_at().alias("modified_at"),
+        F.col("modified_at").alias("created_at"),
+        "modified_at",
     )
 
 
+def read_report_lines(root: str, reports: DataFrame) -> DataFrame:
+    """The lines of ``reports``, some rows of :func:`list_share`, as a ``report_lines`` table.
+
+    Columns are found by their captions, and those that a file lacks are null. A file that cannot
+    be read, or has no detail sheet, gives no lines.
+    """
+    files = _files_below(reports.sparkSession, root, pattern=f"*{WORKBOOK_SUFFIX}")
+    wanted = files.withColumn("share_id", F.xxhash64("relative")).join(reports, "share_id", "left_semi")
+    rows = read_workbooks(wanted.withColumnRenamed("share_id", "workbook_id")).rows.where(F.size("cells") > 0)
+    columns = StructType([REPORT_LINES[name] for name in REPORT_FIELDS])
+    return typed_fields(rows, "workbook_id", columns, ORDER_REPORT_SHEET).withColumnRenamed("workbook_id", "share_id")
+
+
 def new_workbooks(spark: SparkSession, folder: str, known_files: DataFrame) -> DataFrame:
     """The folder's files that the ``extract_files`` table ``known_files`` lacks, as a ``mailed_workbooks`` table.
 
@@ -42,7 +48,7 @@ def new_workbooks(spark: SparkSession, folder: str, known_files: DataFrame) -> D
     """
     files = _files_below(spark, folder).select(
         F.col("relative").alias("file_name"),
-        _modified_at().alias("received_at"),
+        F.col("modified_at").alias("received_at"),
         F.unix_millis("modificationTime").alias("moment"),
         "content",
     )
@@ -52,3 +58,12 @@ def new_workbooks(spark: SparkSession, folder: str, known_files: DataFrame) -> D
     last_id = known_files.agg(F.max("file_id")).first()[0] or 0
     ids = materialize(numbered.select((F.col("arrival") + last_id).alias("workbook_id"), "file_name"), "arrivals")
     return files.join(ids, "file_name").select("workbook_id", "file_name", "received_at", "content")
+
+
+def _files_below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The files with their path ``relative`` to ``root``. Their content is read only if it is selected."""
+    prefix = Folder(spark, root).qualified_path().rstrip("/") + "/"
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
+    return files.withColumns(
+        {"relative": F.substr("path", F.lit(len(prefix) + 1)), "modified_at": F.col("modificationTime").cast(TIME)}
+    )

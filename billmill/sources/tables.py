@@ -1,9 +1,14 @@
 """Parquet tables whose writes appear whole or not at all.
 
-Spark's own overwrite deletes the old rows before the new ones exist, and its append cannot tell
-a retry from new data. Here each write goes to a new folder, and a small numbered commit file then
-lists the folders that make up the table. A failed write leaves the table as it was. Nothing is
-ever deleted; :meth:`Table.unused_folders` tells a retention job what may go.
+Spark's overwrite deletes the old rows before the new ones exist, and its append cannot tell a retry
+from new data. A ledger can afford neither. So each write is an ordinary Parquet write to a new
+folder, and a small numbered manifest then lists the folders that make up the table::
+
+    ledger/data/_version=2/_attempt=5f3a.../part-00000-....parquet
+    ledger/_manifests/0000000002.json
+
+A failed write leaves the table as it was. Nothing is ever deleted here;
+:meth:`Table.unused_folders` tells a retention job what may go.
 """
 
 import json
@@ -13,17 +18,18 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from billmill.operators.joins import join_lookup
+from billmill.operators.joins import absent_from, join_lookup
 from billmill.schema import LONG, TEXT, no_rows, record
-from billmill.session import compilable_code, shuffle_width
+from billmill.session import WIDE_ROW_SETTINGS, default_settings
 from billmill.sources.files import Folder
+from billmill.sources.layout import Layout
 
-BOOKKEEPING = record(_cleared=BooleanType(), _revision=LONG, _attempt=TEXT)
-PARTITIONS_PER_LANE = 4
+# Columns that readers never see: the mark of a key that was emptied, and the two that folder names carry.
+HIDDEN_COLUMNS = record(_cleared=BooleanType(), _version=LONG, _attempt=TEXT)
 
 
 class Batch(NamedTuple):
@@ -33,71 +39,44 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How rows are arranged so that a reader can skip most of a table.
-
-    ``folders`` become subfolders and must have few values, such as months. Rows that agree in
-    ``gather`` are shuffled into the same files; Spark splits a hot value over several. Files are
-    sorted by ``gather`` and ``sort``, and carry a Bloom filter of the first of those columns.
-    """
-
-    folders: tuple[str, ...] = ()
-    gather: tuple[str, ...] = ()
-    sort: tuple[str, ...] = ()
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        keys = self.gather + self.sort
-        if self.gather and self.folders:
-            # Few shuffle keys per folder, or else every task would leave a small file in every folder.
-            lanes = max(1, shuffle_width(rows.sparkSession) // PARTITIONS_PER_LANE)
-            rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*self.gather, F.lit(lanes)), F.lit(lanes)))
-            rows = rows.hint("rebalance", *self.folders, "_lane").drop("_lane")
-        elif self.gather:
-            rows = rows.hint("rebalance", *self.gather)
-        if not keys:
-            return rows.write.partitionBy(*self.folders)
-        return (
-            rows.sortWithinPartitions(*self.folders, *keys)
-            .write.partitionBy(*self.folders)
-            .option(f"parquet.bloom.filter.enabled#{keys[0]}", True)
-            .option("parquet.bloom.filter.adaptive.enabled", True)
-        )
-
-
 @dataclass
-class _Commit:
-    """A state of a table: its data is ``adopted`` plus ``folders``, of which ``replacing`` supersede by ``keys``."""
+class _Manifest:
+    """A version of a table. Its rows are those of ``adopted`` and ``folders``; ``updates`` replace by ``keys``."""
 
-    revision: int = 0
+    version: int = 0
     schema: dict | None = None
+    layout: dict = field(default_factory=dict)
     adopted: str | None = None
     folders: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
-    replacing: list[str] = field(default_factory=list)
+    updates: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     last_batch_folder: str | None = None
 
     def start_over(self, *folders: str) -> None:
-        self.adopted, self.folders, self.keys, self.replacing = None, list(folders), [], []
+        self.adopted, self.folders, self.keys, self.updates = None, list(folders), [], []
+
+    def only(self, *folders: str) -> "_Manifest":
+        return _Manifest(schema=self.schema, folders=list(folders), keys=self.keys)
 
 
 class Table:
-    """A table at ``path``, for one writer at a time.
+    """The table at ``path``, for one writer at a time.
 
-    With a ``schema``, written rows are brought into it and a missing table reads as empty.
-    Without one, the table takes the schema of what is written.
+    With a ``schema``, written rows are brought into it and a missing table reads as empty. Without
+    one, the table takes the schema of what is written. Without a ``layout``, it keeps the one it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, layout: Layout | None = None):
         self.spark = spark
         self.path = str(path)
-        self.layout = layout
         self._declared = schema
+        self._layout = layout
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
-        return self._folder.exists(_commit_file(1))
+        """Whether the table has been created or written."""
+        return self._folder.exists(_manifest_file(1))
 
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
@@ -107,11 +86,12 @@ class Table:
     def adopt(self, parquet_path: str) -> None:
         """Create the table over existing Parquet data, unless it exists. That data is never copied or changed."""
         if not self.exists():
-            self._publish(_Commit(schema=self._schema(_Commit()).jsonValue(), adopted=parquet_path))
+            source = Folder(self.spark, str(parquet_path)).qualified_path()
+            self._publish(_Manifest(schema=self._schema(_Manifest()).jsonValue(), adopted=source))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the result."""
-        return self._rows(self._head())
+        return self._rows(self._latest())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows and return them as stored.
@@ -123,122 +103,124 @@ class Table:
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add those rows whose ``identity`` columns match no stored row, and return them as stored."""
-        if self.exists():
-            rows = rows.join(self.read(), list(identity), "left_anti").to(rows.schema)
-        return self.append(rows)
+        return self.append(absent_from(rows, self.read(), identity) if self.exists() else rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content, and return them as stored."""
-        head = self._head()
-        head.start_over(self._write(head, rows))
-        self._publish(head)
-        return self._rows(head)
+        manifest = self._latest()
+        manifest.start_over(self._write(manifest, rows))
+        self._publish(manifest)
+        return self._rows(manifest)
 
     def clear(self) -> None:
         """Empty the table and keep its schema."""
-        head = self._head()
-        head.schema = self._schema(head).jsonValue()
-        head.start_over()
-        self._publish(head)
+        manifest = self._latest()
+        manifest.schema = self._schema(manifest).jsonValue()
+        manifest.start_over()
+        self._publish(manifest)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, after many small writes."""
-        self.replace(self.read())
+        self.replace(self.read().hint("rebalance"))
 
     def last_batch(self, writer: str) -> int:
         """The highest batch number taken from the writer, or -1."""
-        return self._head().batches.get(writer, -1)
+        return self._latest().batches.get(writer, -1)
 
     def mark(self, batch: Batch) -> None:
         """Record a batch that has no rows."""
         self.create()
-        self._publish(self._head(), batch)
+        self._publish(self._latest(), batch)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed writes, which only readers started earlier can still need."""
-        head = self._head()
-        written = [
-            f"{revision}/{attempt}"
-            for revision in self._folder.names("data")
-            if _revision_of(revision) <= head.revision
-            for attempt in self._folder.names(f"data/{revision}")
-        ]
-        return [f"{self.path}/data/{folder}" for folder in sorted(set(written) - {*head.folders, head.last_batch_folder})]
-
-    def _head(self) -> _Commit:
-        """The latest commit. Their numbers have no gaps, so a few probes find it without a listing."""
-        revision, step = 0, 1
+        manifest = self._latest()
+        written = {
+            f"{version}/{attempt}"
+            for version in self._folder.names("data")
+            if int(version.partition("=")[2]) <= manifest.version
+            for attempt in self._folder.names(f"data/{version}")
+        }
+        in_use = {*manifest.folders, manifest.last_batch_folder}
+        return [f"{self.path}/data/{folder}" for folder in sorted(written - in_use)]
+
+    def _latest(self) -> _Manifest:
+        """Versions have no gaps, so a few probes find the latest without a listing."""
+        version, step = 0, 1
         while step:
-            if self._folder.exists(_commit_file(revision + step)):
-                revision, step = revision + step, step * 2
+            if self._folder.exists(_manifest_file(version + step)):
+                version, step = version + step, step * 2
             else:
                 step //= 2
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(revision)))) if revision else _Commit()
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_file(version)))) if version else _Manifest()
 
-    def _schema(self, commit: _Commit) -> StructType:
+    def _schema(self, manifest: _Manifest) -> StructType:
         if self._declared is not None:
             return self._declared
-        if commit.schema is None:
+        if manifest.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return StructType.fromJson(commit.schema)
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        rows = self._scan(commit)
-        if commit.replacing:
-            replacements = self._scan(_Commit(schema=commit.schema, folders=commit.replacing))
-            newest = replacements.groupBy(*commit.keys).agg(F.max("_revision").alias("_newest"))
-            rows = join_lookup(rows, newest, commit.keys, "left", null_is_key=True)
-            rows = rows.where("_newest IS NULL OR _revision >= _newest")
-        if commit.keys:
+        return StructType.fromJson(manifest.schema)
+
+    def _rows(self, manifest: _Manifest) -> DataFrame:
+        rows = self._scan(manifest)
+        if manifest.updates:
+            updates = self._scan(manifest.only(*manifest.updates))
+            newest = updates.groupBy(*manifest.keys).agg(F.max("_version").alias("_newest"))
+            rows = join_lookup(rows, newest, manifest.keys, "left", null_is_key=True)
+            rows = rows.where("_newest IS NULL OR _version >= _newest")
+        if manifest.keys:
             rows = rows.where("_cleared IS NULL")
-        return rows.drop("_newest", *BOOKKEEPING.names)
+        return rows.drop("_newest", *HIDDEN_COLUMNS.names)
 
-    def _scan(self, commit: _Commit) -> DataFrame:
-        schema = StructType(self._schema(commit).fields + BOOKKEEPING.fields)
-        parts = [self.spark.read.schema(schema).parquet(commit.adopted)] if commit.adopted else []
-        if commit.folders:
+    def _scan(self, manifest: _Manifest) -> DataFrame:
+        schema = StructType(self._schema(manifest).fields + HIDDEN_COLUMNS.fields)
+        parts = [self.spark.read.schema(schema).parquet(manifest.adopted)] if manifest.adopted else []
+        if manifest.folders:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-            parts.append(reader.parquet(*(f"{self.path}/data/{folder}" for folder in commit.folders)))
-        # Spark puts the columns that folders stand for last.
+            parts.append(reader.parquet(*(f"{self.path}/data/{folder}" for folder in manifest.folders)))
+        # Spark puts partition columns last.
         in_order = [part if part.columns == schema.names else part.to(schema) for part in parts]
         return reduce(DataFrame.union, in_order) if parts else no_rows(self.spark, schema)
 
     def _add(self, rows: DataFrame, batch: Batch | None, keys: list[str]) -> DataFrame:
-        head = self._head()
-        if batch is not None and batch.number <= head.batches.get(batch.writer, -1):
-            return self._rows(_Commit(schema=head.schema, folders=[head.last_batch_folder], keys=keys))
-        folder = self._write(head, rows)
-        if keys and (head.adopted or head.folders):
-            head.replacing.append(folder)
-        head.keys = keys or head.keys
-        head.folders.append(folder)
+        manifest = self._latest()
+        manifest.keys = keys or manifest.keys
+        if batch is not None and batch.number <= manifest.batches.get(batch.writer, -1):
+            return self._rows(manifest.only(manifest.last_batch_folder))
+        folder = self._write(manifest, rows)
+        if keys and (manifest.adopted or manifest.folders):
+            manifest.updates.append(folder)
+        manifest.folders.append(folder)
         if batch is not None:
-            head.last_batch_folder = folder
-        self._publish(head, batch)
-        return self._rows(_Commit(schema=head.schema, folders=[folder], keys=keys))
+            manifest.last_batch_folder = folder
+        self._publish(manifest, batch)
+        return self._rows(manifest.only(folder))
 
-    def _write(self, head: _Commit, rows: DataFrame) -> str:
+    def _write(self, manifest: _Manifest, rows: DataFrame) -> str:
+        """Write ``rows`` to a new folder, note their schema and layout in the manifest, and return the folder."""
         if self._declared is not None:
-            rows = _conform(rows, self._declared)
-        folder = f"_revision={head.revision + 1}/_attempt={uuid.uuid4().hex}"
-        with compilable_code(rows.sparkSession):
-            self.layout.writer(rows).parquet(f"{self.path}/data/{folder}")
+            mark = [HIDDEN_COLUMNS["_cleared"]] if "_cleared" in rows.columns else []
+            rows = rows.to(StructType(self._declared.fields + mark))
+        layout = self._layout or Layout(**manifest.layout)
+        folder = f"_version={manifest.version + 1}/_attempt={uuid.uuid4().hex}"
+        with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+            layout.writer(rows).save(f"{self.path}/data/{folder}")
         types = {column.name: column.dataType for column in rows.schema.toNullable() if column.name != "_cleared"}
-        head.schema = record(**types).jsonValue()
+        manifest.schema, manifest.layout = record(**types).jsonValue(), asdict(layout)
         return folder
 
-    def _publish(self, commit: _Commit, batch: Batch | None = None) -> None:
-        commit.revision += 1
+    def _publish(self, manifest: _Manifest, batch: Batch | None = None) -> None:
+        manifest.version += 1
         if batch is not None:
-            commit.batches[batch.writer] = batch.number
-        self._folder.publish_text(_commit_file(commit.revision), json.dumps(asdict(commit)))
+            manifest.batches[batch.writer] = batch.number
+        self._folder.publish_text(_manifest_file(manifest.version), json.dumps(asdict(manifest)))
 
 
 class KeyedTable(Table):
     """A table in which a write replaces all earlier rows of the keys that it holds.
 
-    A write costs only its own rows: those of other keys stay where they are, and readers skip the
-    rows that a later write has superseded. Null is a key like any other.
+    A write costs only its own rows: those of other keys stay where they are, and readers take each
+    key from the latest write that has it. Null is a key like any other.
     """
 
     def __init__(
@@ -247,7 +229,7 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         schema: StructType | None = None,
-        layout: Layout = Layout(),
+        layout: Layout | None = None,
     ):
         super().__init__(spark, path, schema, layout)
         self.keys = list(keys)
@@ -258,20 +240,10 @@ class KeyedTable(Table):
         The keys in ``clearing`` lose their earlier rows even if ``rows`` has none for them.
         """
         if clearing is not None:
-            markers = clearing.select(*self.keys, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
+            marks = clearing.select(*self.keys, F.lit(True).alias("_cleared"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
         return self._add(rows, batch, self.keys)
 
 
-def _commit_file(revision: int) -> str:
-    return f"_commits/{revision:010d}.json"
-
-
-def _revision_of(folder: str) -> int:
-    return int(folder.partition("=")[2])
-
-
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns in their order and types; one that the rows lack is null."""
-    marker = [BOOKKEEPING["_cleared"]] if "_cleared" in rows.columns else []
-    return rows.to(StructType(schema.fields + marker))
+def _manifest_file(version: int) -> str:
+    return f"_manifests/{version:010d}.json"

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType
 
-from billmill.operators.joins import join_lookup, spread_by
+from billmill.operators.joins import join_lookup
+from billmill.operators.partitions import spread_by
 from billmill.schema import INT, LONG, TEXT, record
 from billmill.workspace import materialize, ship_code_with_tasks
 
@@ -38,7 +39,9 @@ RECORDS = record(
 )
 
 # What damaged archives, missing parts and malformed XML or addresses raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+DAMAGE = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError,
+)
 
 ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]{1,7})")
 ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
@@ -53,7 +56,8 @@ class Workbooks(NamedTuple):
 
     def cells(self) -> DataFrame:
         """One row per cell that has a value."""
-        listed = self.rows.select("workbook_id", "sheet_name", "row_no", F.posexplode(F.arrays_zip("cells", "are_numbers")))
+        each_cell = F.posexplode(F.arrays_zip("cells", "are_numbers"))
+        listed = self.rows.select("workbook_id", "sheet_name", "row_no", each_cell)
         return listed.select(
             "workbook_id",
             "sheet_name",
@@ -65,7 +69,10 @@ class Workbooks(NamedTuple):
 
 
 def read_workbooks(files: DataFrame) -> Workbooks:
-    """Parse the ``content`` of each ``workbook_id`` once, going on past files that cannot be read."""
+    """Parse the ``content`` of each ``workbook_id`` once, going on past files that cannot be read.
+
+    Parsing a file costs far more than moving its compressed bytes, so the files are first spread evenly.
+    """
     ship_code_with_tasks()
     contents = spread_by(files.select("workbook_id", "content"), "workbook_id")
     records = materialize(contents.mapInArrow(_parse_batches, RECORDS), "workbooks")

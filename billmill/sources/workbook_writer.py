@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
 
 from billmill.functions.columns import ColumnOrName, as_column, matches, replace
 from billmill.functions.dates import SHEET_EPOCH, format_date
-from billmill.operators.joins import spread_by
+from billmill.operators.partitions import spread_by
 from billmill.sources.files import Folder
 from billmill.workspace import ship_code_with_tasks
 
@@ -89,14 +89,19 @@ def write_workbooks(sheets: Sequence[Sheet], folder: str) -> DataFrame:
     """
     spark = sheets[0].rows.sparkSession
     ship_code_with_tasks()
-    rendered = (
+    # Each sheet has its own sort columns, so each gets a column that is null on the other sheets' rows.
+    orders = [f"order{index}" for index in range(len(sheets))]
+    rendered = [
         sheet.rows.select(
-            "path", F.lit(index).alias("sheet"), F.struct(*sheet.order).alias(f"order{index}"), _row_xml(sheet).alias("xml")
+            "path",
+            F.lit(index).alias("sheet"),
+            F.struct(*sheet.order).alias(orders[index]),
+            _row_xml(sheet).alias("xml"),
         )
         for index, sheet in enumerate(sheets)
-    )
+    ]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rendered)
-    ordered = spread_by(rows, "path").sortWithinPartitions("path", "sheet", *(f"order{n}" for n in range(len(sheets))))
+    ordered = spread_by(rows, "path").sortWithinPartitions("path", "sheet", *orders)
     captions = {sheet.name: list(sheet.captions.values()) for sheet in sheets}
     write = partial(_write_files, Folder(spark, folder).uri(), captions)
     return ordered.select("path", "sheet", "xml").mapInArrow(write, "path string, row_counts array<bigint>")
@@ -143,7 +148,10 @@ def _finished_row(row_no: int, cells: str) -> str:
     return f'<row r="{row_no}">{cells.replace(ROW_NUMBER, str(row_no))}</row>'
 
 
-def _write_files(uri: str, captions: dict[str, list[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    uri: str, captions: dict[str, list[str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream one task's sorted rows of path, sheet and XML into their files."""
     file_system, root = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
@@ -161,6 +169,7 @@ def _write_files(uri: str, captions: dict[str, list[str]], batches: Iterator[pa.
 
 
 def _write_archive(stream: pa.NativeFile, captions: dict[str, list[str]], rows: Iterable[tuple]) -> list[int]:
+    """Write one workbook and return the number of rows of each sheet. A sheet without rows keeps its captions."""
     titles, counts = list(captions.values()), {}
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _package_parts(list(captions)).items():
@@ -200,12 +209,13 @@ def _package_parts(sheet_names: list[str]) -> dict[str, str]:
         )
         return f'<Relationships xmlns="{PACKAGE}/relationships">{"".join(listed)}</Relationships>'
 
-    parts = [("worksheet", f"worksheets/sheet{n + 1}.xml") for n in range(len(sheet_names))] + [("styles", "styles.xml")]
+    numbered = list(enumerate(sheet_names, 1))
+    parts = [("worksheet", f"worksheets/sheet{n}.xml") for n, _ in numbered] + [("styles", "styles.xml")]
     types = "".join(
         f'<Override PartName="/xl/{target}" ContentType="{MEDIA_TYPE}.{kind}+xml"/>'
         for kind, target in [("sheet.main", "workbook.xml"), *parts]
     )
-    sheets = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(sheet_names, 1))
+    sheets = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in numbered)
     link_type = '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
     return {
         "[Content_Types].xml": f'<Types xmlns="{PACKAGE}/content-types">{link_type}{types}</Types>',

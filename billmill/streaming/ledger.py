@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.ledger import retire_ids
 from billmill.operators.ledger import apply_net_edits, as_ledger_rows, client_slice, latest_by_natural_key, net_edits
-from billmill.operators.orders import LINE_KEY, NATURAL_KEY
+from billmill.operators.orders import LINE_KEY, NATURAL_KEY, with_order_number
 from billmill.schema import BILLING_FIELDS, INT, LONG, record, stored_types
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
@@ -25,12 +25,15 @@ def open_current_lines(ledger: DataFrame, path: str) -> KeyedTable:
 
 def upsert_lines(lines: DataFrame, current: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Merge extract lines into ``current``. A line replaces only rows from the ledger or from earlier lines."""
+    key = list(NATURAL_KEY)
 
     def work(batch_lines: DataFrame, batch: Batch) -> None:
         newest = latest_by_natural_key(as_ledger_rows(batch_lines), LINE_KEY)
-        held = current.read().where(F.col("file_id").isNotNull()).select(*NATURAL_KEY, F.struct(*LINE_KEY).alias("held"))
-        is_newer = F.col("held").isNull() | (F.struct(*LINE_KEY) > F.col("held"))
-        current.put(newest.join(held, list(NATURAL_KEY), "left").where(is_newer), batch)
+        # While a batch is small, Spark broadcasts its keys and the table is scanned without a shuffle.
+        touched = with_order_number(batch_lines).select(key).distinct()
+        held = current.read().where(F.col("file_id").isNotNull()).join(touched, key, "left_semi")
+        compared = newest.join(held.select(*key, F.struct(*LINE_KEY).alias("held")), key, "left")
+        current.put(compared.where(F.col("held").isNull() | (F.struct(*LINE_KEY) > F.col("held"))), batch)
 
     return schedule.start(lines, work)
 

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.intake import Intake
-from billmill.operators.orders import not_in_ledger, order_numbers
+from billmill.operators.joins import absent_from
+from billmill.operators.orders import order_numbers, with_order_number
 from billmill.operators.quality import order_verdicts
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
 
 
-def run_intake(lines: DataFrame, list_files: Callable[[], DataFrame], intake: Intake, schedule: Schedule) -> StreamingQuery:
+def run_intake(
+    lines: DataFrame, list_files: Callable[[], DataFrame], intake: Intake, schedule: Schedule
+) -> StreamingQuery:
     """Run a pass of ``intake``, such as the billing cycle, over the files of each batch.
 
     Files must arrive whole, and be in ``list_files()`` by then. The intake's archive makes a
@@ -34,7 +37,10 @@ def announce_new_orders(lines: DataFrame, ledger: DataFrame, announced: Table, s
     """Append each ``order_number`` that the ledger lacks to ``announced``, exactly once."""
 
     def work(batch_lines: DataFrame, _: Batch) -> None:
-        announced.append_missing(not_in_ledger(order_numbers(batch_lines), ledger), ["order_number"])
+        known = with_order_number(ledger).select("order_number")
+        if announced.exists():
+            known = known.union(announced.read())
+        announced.append(absent_from(order_numbers(batch_lines), known, ["order_number"]))
 
     return schedule.start(lines.select("pedido_faturamento"), work)
 

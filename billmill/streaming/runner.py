@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from billmill.session import compilable_code
+from billmill.session import SHUFFLE_PARTITIONS, WIDE_ROW_SETTINGS, default_settings, shuffle_width
 from billmill.sources.files import Folder
 from billmill.sources.tables import Batch
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in or below ``path``, oldest first, as a stream."""
+    """The Parquet files that appear in or below ``path``, oldest first, as a stream. The folder may be new."""
+    Folder(spark, path).create()
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -28,15 +29,20 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
-    def start(self, rows: DataFrame, work: Callable[[DataFrame, Batch], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, work: Callable[[DataFrame, Batch], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Run ``work`` on each micro-batch. After a failure the last batch may come again, under the same number."""
+        spark = rows.sparkSession
 
         def run(batch_rows: DataFrame, number: int) -> None:
             # A new checkpoint counts from 0 again, so the writer is the query's id and not its path.
-            query_id = json.loads(Folder(rows.sparkSession, self.checkpoint).read_text("metadata"))["id"]
+            query_id = json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
             work(batch_rows, Batch(query_id, number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with compilable_code(rows.sparkSession):
+        # Adaptive execution cannot merge state partitions, and every batch saves each of them.
+        state_partitions = {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+        with default_settings(spark, WIDE_ROW_SETTINGS | state_partitions):
             return writer.trigger(**trigger).foreachBatch(run).start()

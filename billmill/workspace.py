@@ -10,7 +10,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 import billmill
-from billmill.session import compilable_code
+from billmill.session import WIDE_ROW_SETTINGS, default_settings, is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_folder()
 
@@ -41,17 +41,18 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts the lineage in a way that survives lost executors, and gives later joins true sizes.
+    This cuts the lineage in a way that survives lost executors. It also gives Spark the true size
+    of the rows, so that a later join broadcasts them only if they are in fact small.
     """
     spark = rows.sparkSession
     path = run_folder(spark, label)
-    with compilable_code(spark):
+    with default_settings(spark, WIDE_ROW_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, and also return aggregates taken during the write."""
+    """Like :func:`materialize`, and also return the aggregates ``metrics``, taken during the write."""
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     return materialize(observed, label), observation.get
@@ -62,7 +63,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All actions end before the first failure is raised, so no write is still running during a retry.
     """
-    with compilable_code(spark), ThreadPoolExecutor(len(actions)) as pool:
+    with default_settings(spark, WIDE_ROW_SETTINGS), ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

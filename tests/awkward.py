@@ -63,6 +63,7 @@ FOLDERS = [
     "reports/ALFA/02-2024", "reports/ALFA S A /02-2024", "reports/BETA_TI/07-2024", "reports/teste/01-2024/old",
     "reports/01-ENTRADA/01-2024", "reports//02-2024", "reports/../..", "reports/ALFA/", f"reports/{'Ç' * 300}/x",
 ]
+ARCHIVE_FOLDERS = ["", " ", "ALFA", "alfa", "alfa", "Alfa S.A", "acao & cia", "BETA", "c" * 160]
 CELLS = [
     None, "", "Pedido Faturamento", "Pedido Faturamento", "PEDIDO FATURAMENTO", "Pedido Faturamento ", "Projeto",
     "OBRA", "Obra", "Vlr. Total Pedido", "Descrição do Produto", "Ca\u0301lculo Reajuste", "E-Mail", "Cobra ?", "😀",
@@ -109,7 +110,8 @@ def awkward_tables(seed=1):
             for file_id in [*IDS[:5], *IDS[8:], 99, 100]
         ],
         "extract_lines": [
-            {"file_id": file_id, "row_no": row_no, **filled(EXTRACT_FIELDS, range(90))} for file_id, row_no in places(500)
+            {"file_id": file_id, "row_no": row_no, **filled(EXTRACT_FIELDS, range(90))}
+            for file_id, row_no in places(500)
         ],
         "billed_ledger": [
             {"id": row_id, "creat_at": pick(DAYS), **filled(BILLING_FIELDS, range(70, 110), **typed)}
@@ -117,7 +119,8 @@ def awkward_tables(seed=1):
         ],
         "ledger_edits": edits + edits[:15],
         "upload_rows": [
-            {"upload_id": upload_id, "sheet_name": sheet, "row_no": row_no, "cells": chance.choices(CELLS, k=pick(range(9)))}
+            {"upload_id": upload_id, "sheet_name": sheet, "row_no": row_no}
+            | {"cells": chance.choices(CELLS, k=pick(range(9)))}
             for upload_id in range(60)
             for sheet in chance.sample(["2-Resultado", "2-resultado", "1-Filtros"], 2)
             for row_no in chance.sample(range(1, 10), pick(range(1, 10)))
@@ -136,12 +139,10 @@ def awkward_tables(seed=1):
             | {"updated_at": pick([None, *TIMES]), **filled(("nome_do_cliente", "cnpj_do_cliente", "email"))}
             for number in range(120)
         ],
-        "client_folders": [
-            {"folder_id": number, "folder_name": name}
-            for number, name in enumerate(["", " ", "ALFA", "alfa", "alfa", "Alfa S.A", "acao & cia", "BETA", "c" * 160])
-        ],
+        "client_folders": [{"folder_id": number, "folder_name": name} for number, name in enumerate(ARCHIVE_FOLDERS)],
         "folder_choices": [
-            {"choice_id": number, "client_name": pick(NAMES), "filed_at": pick(TIMES), "folder_id": pick([None, 2, 7, 99])}
+            {"choice_id": number, "client_name": pick(NAMES), "filed_at": pick(TIMES)}
+            | {"folder_id": pick([None, 2, 7, 99])}
             for number in range(100)
         ],
     }

@@ -69,18 +69,22 @@ def files_below(folder):
 
 @contextmanager
 def settings(spark, chosen):
-    before = {key: spark.conf.get(key, None) for key in chosen}
-    for key, value in chosen.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
+    """Change session settings for a while; None stands for an unset one."""
+
+    def apply(wanted):
+        for key, value in wanted.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
+    before = {key: spark.conf.get(key, None) for key in chosen}
+    apply(chosen)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:

@@ -1,4 +1,4 @@
-"""Numbering, lanes, chains, groups and overlaps against plain Python, on shapes that break simple approaches."""
+"""Joins, numbering, chains, groups and overlaps against plain Python, on shapes that break simple approaches."""
 
 import random
 from datetime import date, timedelta
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billmill.operators.equipment import double_billing
 from billmill.operators.graphs import connected_groups, follow_links
-from billmill.operators.joins import join_in_lanes, join_lookup
+from billmill.operators.joins import absent_from, join_lookup, join_salted
 from billmill.operators.numbering import number_lines
 from tests.support import values
 
@@ -20,10 +20,16 @@ def test_a_null_key_matches_only_on_request(spark):
     assert values(join_lookup(rows, rows, ["key"], null_is_key=True)) == [None, 1]
 
 
-def test_lanes_give_every_pair_once(spark):
+def test_a_batch_keeps_the_rows_that_the_history_lacks(spark):
+    batch = spark.createDataFrame([(None,), (1,), (2,), (2,)], "key int")
+    history = spark.createDataFrame([(None,), (1,), (1,), (3,)], "key int")
+    assert values(absent_from(batch, history, ["key"])) == [None, 2, 2]
+
+
+def test_salted_keys_give_every_pair_once(spark):
     probes = spark.range(30).select((F.col("id") % 3).alias("key"), F.col("id").alias("a"))
     partners = spark.range(40).select((F.col("id") > 1).cast("bigint").alias("key"), F.col("id").alias("b"))
-    assert values(join_in_lanes(probes, partners, ["key"], lane_size=4)) == values(probes.join(partners, "key"))
+    assert values(join_salted(probes, partners, ["key"], partners_per_salt=4)) == values(probes.join(partners, "key"))
 
 
 def test_numbers_have_no_gaps_across_the_whole_range_of_ids(spark):
@@ -81,5 +87,5 @@ def test_overlaps_of_periods_from_a_day_to_the_whole_calendar(spark):
         if piece == other and a != b and shared > expected.get((piece, a, b), 0):
             expected[piece, a, b] = shared
     rows = [(piece, str(order), f"{a:%d/%m}/{a.year:04} a {b:%d/%m/%Y}") for piece, order, a, b in periods]
-    found = double_billing(spark.createDataFrame(rows, ["id_equipamento", "pedido_faturamento", "periodo_de_faturamento"]))
-    assert values(found) == sorted((*key, days) for key, days in expected.items())
+    history = spark.createDataFrame(rows, ["id_equipamento", "pedido_faturamento", "periodo_de_faturamento"])
+    assert values(double_billing(history)) == sorted((*key, days) for key, days in expected.items())

@@ -1,15 +1,20 @@
 """The command line, from Excel extracts in a folder to Excel reports in another."""
 
 import os
+import shutil
 
 import pytest
 
-from billmill.cli import main, ready_made_queries
+from billmill import commands
+from billmill.catalog import ready_made_queries
+from billmill.cli import main
 from billmill.jobs.ledger import open_ledger
+from billmill.plans import ledger_sql
+from billmill.schema import LEDGER
 from billmill.sources.files import Folder
 from billmill.sources.inbox import Inbox
 from billmill.sources.tables import Table
-from tests.support import extract_file, extract_line, table, values
+from tests.support import assert_matches_sql, extract_file, extract_line, files_below, table, values
 from tests.workbooks import read_cells, sheet_xml, workbook
 
 CAPTIONS = ["Pedido Faturamento", "Codigo Cliente", "Nome do Cliente", "Projeto", "Obra", "Vlr. Total Pedido"]
@@ -26,6 +31,17 @@ def drop_extract(path, *lines, minute=0):
     os.utime(path, (MID_MARCH, MID_MARCH + 60 * minute))
 
 
+def file_report(path, *lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    captions = ["PROJETO", "OBRA", "CONTRATO LEGADO", "VALOR TOTAL GERADO"]
+    path.write_bytes(workbook({"CONSOLIDADO": sheet_xml(dict(enumerate([captions, *lines], 1)))}))
+
+
+def summary_total(path):
+    *_, total_row = read_cells(path.read_bytes())["SÍNTESE"].values()
+    return total_row[4][1]
+
+
 @pytest.mark.parametrize("command", ["cycle", "watch"])
 def test_from_extracts_to_client_workbooks(spark, tmp_path, command):
     mail, places = tmp_path / "mail", {name: tmp_path / name for name in ("inbox", "ledger", "output")}
@@ -36,6 +52,8 @@ def test_from_extracts_to_client_workbooks(spark, tmp_path, command):
     drop_extract(mail / "a b.xlsx", [7, "633", "ALFA", "P", "1", 1], ["8", "633", "ALFA", "P", "1", "0,50"], minute=1)
     run("receive", workbooks=mail, inbox=places["inbox"])
     run(command, **places)
+    run("export", output=places["output"], to=tmp_path / "reports", month="02-2024")
+    assert not (tmp_path / "reports").exists()
     run("export", output=places["output"], to=tmp_path / "reports")
     run("datamart", ledger=places["ledger"], mart=tmp_path / "mart", client="633")
 
@@ -49,6 +67,7 @@ def test_from_extracts_to_client_workbooks(spark, tmp_path, command):
 
 def test_a_half_finished_drop_is_hidden_and_later_completed(spark, tmp_path, monkeypatch):
     inbox, move = Inbox(spark, tmp_path), Folder.move
+    files = table(spark, "extract_files", [extract_file(1)])
 
     def stop_at_lines(folder, name, new_name):
         if "extract_lines" in name:
@@ -57,7 +76,7 @@ def test_a_half_finished_drop_is_hidden_and_later_completed(spark, tmp_path, mon
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
         patch.setattr(Folder, "move", stop_at_lines)
-        inbox.add(table(spark, "extract_files", [extract_file(1)]), table(spark, "extract_lines", [extract_line(1, 3, "7")]))
+        inbox.add(files, table(spark, "extract_lines", [extract_line(1, 3, "7")]))
     assert inbox.files().isEmpty()
     inbox.finish_drops()
     assert values(inbox.files(), "file_id") == values(inbox.lines(), "file_id") == [1]
@@ -74,9 +93,97 @@ def test_ledger_commands(spark, tmp_path, awkward_dir):
     assert rows_after("ledger-load", inbox=awkward_dir) > rows_after("ledger-rebuild", inbox=awkward_dir) > 0
 
 
+def test_corrections_and_upkeep_of_the_ledger(spark, tmp_path, awkward_dir, capsys):
+    places = {"ledger": tmp_path / "ledger", "output": tmp_path / "output"}
+    ledger = open_ledger(spark, places["ledger"], f"{awkward_dir}/billed_ledger.parquet")
+    run("watch-edits", edits=tmp_path / "edits", **places)
+    shutil.copy(f"{awkward_dir}/ledger_edits.parquet", tmp_path / "edits")
+    run("watch-edits", edits=tmp_path / "edits", **places)
+    run("compact", table=places["ledger"])
+    assert_matches_sql(ledger.read().select("id"), awkward_dir, f"SELECT id FROM ({ledger_sql.EDITED_ROWS})")
+
+    run("ledger-upsert", inbox=awkward_dir, **places)
+    run("compact", table=places["ledger"])
+    unused = capsys.readouterr().out.split()
+    assert unused and not any(folder in path for folder in unused for path in ledger.read().inputFiles())
+    assert set(values(ledger.read(), "outcome")) == {"inserted", "updated", "kept"}
+
+
+def test_the_ledger_goes_to_a_database_and_back(spark, tmp_path, awkward_dir, monkeypatch):
+    # A Parquet table stands in for the database. The address and the login are made up for the test.
+    logins = []
+
+    def stand_in(session, url, name, schema, login):
+        logins.append(login)
+        return Table(session, tmp_path / name, schema)
+
+    monkeypatch.setattr(commands, "DatabaseTable", stand_in)
+    monkeypatch.setenv("BILLMILL_DB_USER", "analyst")
+    monkeypatch.setenv("BILLMILL_DB_PASSWORD", "made-up")
+    run("ledger-start", ledger=tmp_path / "here", source=f"{awkward_dir}/billed_ledger.parquet")
+    for command, ledger in [("ledger-push", "here"), ("ledger-push", "here"), ("ledger-pull", "there")]:
+        run(command, ledger=tmp_path / ledger, url="jdbc:postgresql://db.example/billing", table="billed")
+    assert logins[0] == {"user": "analyst", "password": "made-up"}
+    assert_matches_sql(Table(spark, tmp_path / "there", LEDGER).read(), awkward_dir, "FROM billed_ledger")
+
+
+def test_saved_prices_serve_a_later_run(spark, tmp_path, sample_dir):
+    places = {"ledger": tmp_path / "ledger", "output": tmp_path}
+    run("ledger-start", ledger=places["ledger"], source=f"{sample_dir}/billed_ledger.parquet")
+    run("train-prices", **places)
+    run("check-prices", inbox=sample_dir, **places)
+    lines, suspects, error = Table(spark, tmp_path / "price_errors").read().first()
+    assert 0 < suspects < lines / 10
+    assert error < 0.15
+
+
+def test_a_share_of_excel_reports_is_consolidated_and_imported(spark, tmp_path):
+    share = tmp_path / "share"
+    alfa, beta = share / "reports/ALFA/03-2024", share / "reports/BETA/03-2024"
+    file_report(alfa / "7_ALFA.xlsx", ["P", "1", "0", 10.5])
+    file_report(alfa / "8_ALFA.xlsx", ["P", "1", "0", "1.000,00"])
+    file_report(beta / "9_BETA.xlsx", ["Q", "1", "0", 3])
+    # This damaged file is made up for the test.
+    (beta / "10_BETA.xlsx").write_bytes(b"no workbook")
+    run("consolidate", share=share, output=tmp_path)
+    assert summary_total(alfa / "CONSOLIDADO_ALFA.xlsx") == "1010.50"
+    assert values(Table(spark, tmp_path / "skipped_reports").read(), "file_name") == ["10_BETA.xlsx"]
+
+    current = files_below(alfa)
+    file_report(beta / "10_BETA.xlsx", ["Q", "1", "0", 4])
+    run("consolidate", share=share, output=tmp_path)
+    assert summary_total(beta / "CONSOLIDADO_BETA.xlsx") == "7.00"
+    assert files_below(alfa) == current
+
+    run("share-import", share=share, data=tmp_path / "data")
+    totals = values(ready_made_queries()["reconcile_totals"](spark, tmp_path / "data"), "folder", "detail_gerado")
+    assert totals == [("reports/ALFA/03-2024", 1010.5), ("reports/BETA/03-2024", 7)]
+
+
 def test_queries_run_by_name(spark, tmp_path, sample_dir):
     assert "working_ledger" not in ready_made_queries()
     run("query", name="distinct_orders", data=sample_dir, to=tmp_path / "orders")
     assert spark.read.parquet(f"{tmp_path}/orders").columns == ["order_number"]
-    with pytest.raises(SystemExit, match="billing_summary"):
-        run("query", name="nonsense", data=sample_dir)
+    run("query", name="top_clients_by_month", data=sample_dir, to=tmp_path / "top", param="places=2")
+    assert set(values(spark.read.parquet(f"{tmp_path}/top"), "place")) == {1, 2}
+
+
+@pytest.mark.parametrize(
+    ("options", "hint"),
+    [
+        ({"name": "nonsense"}, "billing_summary"),
+        ({"name": "unbilled_order_aging", "param": "day=1"}, "run_date"),
+        ({"name": "unbilled_order_aging", "param": "run_date=tomorrow"}, "tomorrow"),
+    ],
+)
+def test_a_wrong_query_or_parameter_is_explained(spark, sample_dir, capsys, options, hint):
+    with pytest.raises(SystemExit):
+        run("query", data=sample_dir, **options)
+    assert hint in capsys.readouterr().err
+
+
+def test_queries_are_listed_and_described(capsys):
+    run("queries")
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(ready_made_queries())
+    run("queries", name="datamart_load")
+    assert "--param client_code=" in capsys.readouterr().out

@@ -16,7 +16,8 @@ def test_all_columns_survive(spark, tmp_path, awkward_dir):
 
 
 def test_texts_that_look_like_syntax_survive(spark, tmp_path):
-    texts = [None, "", '"', '""', '"""', '"a"', "\\", '\\"', "\\N", ",", "\n", "\r\n", " ", "#", "\x00", "null", "\ufeff"]
+    texts = [None, "", '"', '""', '"""', '"a"', "\\", '\\"', "\\N", ",", "\n", "\r\n", " ", "#"]
+    texts += ["\x00", "null", "\ufeff"]
     drop_writer(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).save(f"{tmp_path}/inbox")
     assert values(read_drops(spark, f"{tmp_path}/inbox", SCHEMA).lines) == list(enumerate(texts))
 

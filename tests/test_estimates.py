@@ -8,6 +8,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from billmill.jobs.scoring import FilingAdvisor
 from billmill.operators.digest import build_digest, screen
 from billmill.operators.estimates import PRICE_QUANTILES, client_counts, price_quantiles
 from billmill.plans import clients, quality
@@ -43,8 +44,8 @@ def test_distinct_counts(spark, data_dir):
 def test_distinct_counts_of_a_huge_client_and_of_one_with_nothing(spark):
     known = F.when(F.col("id") > 0, (F.col("id") % 150_000).cast("string"))
     code = F.when(F.col("id") > 0, "huge").otherwise("blank")
-    lines = spark.range(300_001).select(code, known, known).toDF("codigo_cliente", "pedido_faturamento", "id_equipamento")
-    blank, huge = values(client_counts(lines))
+    lines = spark.range(300_001).select(code, known, known)
+    blank, huge = values(client_counts(lines.toDF("codigo_cliente", "pedido_faturamento", "id_equipamento")))
     assert blank == ("blank", 1, 0, 0)
     assert huge[1:] == pytest.approx((300_000, 150_000, 150_000), rel=0.05)
 
@@ -103,17 +104,23 @@ def test_the_filing_model_on_later_months(spark, tmp_path, large_dir):
 
 
 def test_the_filing_model_learns_nicknames_and_ignores_later_labels(spark, tmp_path):
-    earlier = [("Alfanumeria Obras Ltda", 1)] * 3 + [("Beta Ltda", 2), ("Zeta", 99), ("Zeta", None), (None, 2)]
-    later = [("ALFANUMRIA SAÚDE", 2)] * 9 + [("gama sa", 2), ("Zeta", 2), ("", 2), (None, 2)]
+    # "Zeta" is one typing error from "Beta". "Omicron" resembles nothing, and only a later label points to a folder.
+    earlier = [("Alfanumeria Obras Ltda", 1)] * 3 + [("Beta Ltda", 2), ("Omicron", 99), ("Omicron", None), (None, 2)]
+    later = [("ALFANUMRIA SAÚDE", 2)] * 9 + [("gama sa", 2), ("Omicron", 2), ("Zeta", 3), ("", 2), (None, 2)]
+    filings = [(*choice, 5) for choice in earlier] + [(*choice, 6) for choice in later]
     choices = [
-        {"choice_id": n, "client_name": name, "folder_id": folder, "filed_at": datetime(2024, 5 + (n >= len(earlier)), 1)}
-        for n, (name, folder) in enumerate(earlier + later)
+        {"choice_id": n, "client_name": name, "folder_id": folder, "filed_at": datetime(2024, month, 1)}
+        for n, (name, folder, month) in enumerate(filings)
     ]
     folders = [{"folder_id": n, "folder_name": name} for n, name in enumerate(["Conta 17", "BETA", "Gama"], 1)]
-    found = clients.folder_match_model(spark, write_tables(tmp_path, folder_choices=choices, client_folders=folders))
-    expected = [("", 1), *[("ALFANUMRIA SAÚDE", 1)] * 9, ("Zeta", 1), ("gama sa", 3)]
+    data_dir = write_tables(tmp_path, folder_choices=choices, client_folders=folders)
+    found = clients.folder_match_model(spark, data_dir, tmp_path)
+    expected = [("", 1), *[("ALFANUMRIA SAÚDE", 1)] * 9, ("Omicron", 1), ("Zeta", 2), ("gama sa", 3)]
     assert values(found, "client_name", "predicted_folder_id") == expected
 
+    later_run = FilingAdvisor(spark, tmp_path).suggest(spark.createDataFrame([("GAMA S/A",)], ["client_name"]))
+    assert values(later_run) == [("GAMA S/A", 3)]
+
 
 def test_the_price_model_on_new_lines(spark, tmp_path, large_dir):
     checked = quality.unit_price_model(spark, large_dir, tmp_path).collect()
@@ -121,13 +128,15 @@ def test_the_price_model_on_new_lines(spark, tmp_path, large_dir):
     assert sorted(row[:2] for row in checked) == sorted(tuple(row.values()) for row in new_lines.to_pylist())
     error = median(abs(row.expected_price / float(row.valor_unitario) - 1) for row in checked)
     assert error <= 0.05
-    assert Table(spark, tmp_path / "price_errors").read().first().median_relative_error == pytest.approx(error, abs=0.002)
+    reported = Table(spark, tmp_path / "price_errors").read().first()
+    assert reported.median_relative_error == pytest.approx(error, abs=0.002)
 
 
 @pytest.mark.parametrize("trained", [True, False])
 def test_the_price_model_on_unseen_products(spark, tmp_path, trained):
     stored = [("A", "30,00"), ("A", "30,00"), ("A", "3.000,00"), ("A", "-5"), *[("B", "60,00")] * 4]
-    new = [("A", "90,00"), ("A", "90,01"), ("A", "10,00"), ("A", "9,99"), ("C", "1"), (None, "60"), ("A", "0"), ("A", "x")]
+    new = [("A", "90,00"), ("A", "90,01"), ("A", "10,00"), ("A", "9,99"), ("C", "1"), (None, "60")]
+    new += [("A", "0"), ("A", "x")]
     ledger = [{"id": n, "produto": product, "valor_unitario": price} for n, (product, price) in enumerate(stored)]
     lines = [extract_line(1, n, "7", produto=product, valor_unitario=price) for n, (product, price) in enumerate(new)]
     data_dir = write_tables(tmp_path, billed_ledger=ledger * trained, extract_lines=lines)

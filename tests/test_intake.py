@@ -13,7 +13,7 @@ from billmill.plans import orders
 from billmill.schema import REPORT_CAPTIONS, MissingColumnsError
 from billmill.sources.files import Folder
 from billmill.sources.tables import Table
-from tests.support import extract_file, extract_line, files_below, table, values
+from tests.support import extract_file, extract_line, files_below, table, values, write_tables
 
 FILES = [extract_file(1), extract_file(2), extract_file(3, "~$lock.xlsx")]
 LINES = [
@@ -79,7 +79,9 @@ def test_intake_into_a_missing_ledger(spark, tmp_path, inbox, ledger):
         ("consolidated_detail", 1), ("consolidated_summary", 1), ("ledger", 1), ("archive", 2),
     ],
 )
-def test_a_stopped_cycle_resumes_while_more_files_arrive(spark, tmp_path, inbox, ledger, monkeypatch, table_name, commit):
+def test_a_stopped_cycle_resumes_while_more_files_arrive(
+    spark, tmp_path, inbox, ledger, monkeypatch, table_name, commit
+):
     stop_once_before(monkeypatch, table_name, commit)
     with pytest.raises(OSError, match="made-up stop"):
         BillingCycle(spark, ledger, tmp_path).run(*inbox())
@@ -92,7 +94,8 @@ def test_a_stopped_cycle_resumes_while_more_files_arrive(spark, tmp_path, inbox,
         assert values(lines.read(), "file_id", "row_no") == taken
     assert values(cycle.rejected_lines.read(), "file_id", "row_no") == [(1, 5)]
     assert values(cycle.order_summary.read(), "order_number") == [7, 7, 8, 8, 10, 10]
-    assert values(cycle.consolidated_summary.read(), "client_folder", "row_kind", "line_count", "valor_total_gerado") == [
+    summaries = cycle.consolidated_summary.read()
+    assert values(summaries, "client_folder", "row_kind", "line_count", "valor_total_gerado") == [
         (None, "GROUP", 1, 10),
         (None, "TOTAL", 1, 10),
         ("ALFA S A ", "GROUP", 2, Decimal("7.50")),
@@ -101,13 +104,31 @@ def test_a_stopped_cycle_resumes_while_more_files_arrive(spark, tmp_path, inbox,
     assert values(cycle.archive.processed(), "file_id") == [1, 2, 4]
 
 
+def test_one_report_is_read_without_the_others(spark, tmp_path, inbox, ledger):
+    cycle = BillingCycle(spark, ledger, tmp_path)
+    cycle.run(*inbox([*FILES, extract_file(4, month=2)]))
+    order = cycle.order_report(7)
+    assert values(order.detail, "file_id", "row_no") == [(1, 3), (1, 4)]
+    assert values(order.summary, "row_kind", "valor_total_gerado") == [("GROUP", 10), ("TOTAL", 10)]
+    assert values(cycle.client_report("ALFA S A ", "02-2024").detail, "order_number") == [10]
+    assert values(cycle.client_report(None, "01-2024").summary, "row_kind") == ["GROUP", "TOTAL"]
+
+
+def test_a_file_that_is_listed_late_is_still_taken(spark, tmp_path, inbox, ledger):
+    intake = Intake(spark, ledger, tmp_path)
+    intake.run(*inbox([extract_file(4)]))
+    intake.run(*inbox(LATER_FILES))
+    assert values(intake.orders.read(), "order_number", "file_id") == [(7, 1), (8, 4), (10, 4)]
+
+
 def test_a_failed_delivery_is_retried_once(spark, tmp_path, inbox, ledger, monkeypatch):
     folders = table(spark, "client_folders", [{"folder_id": 1, "folder_name": "Alfa S/A"}])
     delivery = OrderDelivery(spark, ledger, tmp_path, folders)
     stops = stop_once_before(monkeypatch, "delivered_detail", 1)
     delivery.run_with_retry(*inbox(), delay_seconds=0)
     assert stops
-    assert values(delivery.delivered_detail.read(), "target_path") == [None, *["Alfa SA/ALFA S A /7_ALFA S A .xlsx"] * 2]
+    delivered = values(delivery.delivered_detail.read(), "target_path")
+    assert delivered == [None, *["Alfa SA/ALFA S A /7_ALFA S A .xlsx"] * 2]
     assert ledger.read().count() == 3
 
 
@@ -127,6 +148,13 @@ def test_side_outputs(spark, tmp_path, awkward_dir):
     assert Table(spark, tmp_path / "report_detail").read().columns[2:] == list(REPORT_CAPTIONS.values())
     orders.new_orders_anti(spark, awkward_dir, tmp_path)
     assert len(Table(spark, tmp_path / "new_lines").read().columns) == 80
-    orders.exclude_clients(spark, awkward_dir, tmp_path, by_hand=["teste", "ALFA SA"])
+
+
+def test_orders_of_hand_made_clients_are_listed_apart(spark, tmp_path):
+    names = ["teste", "ALFA SA", "Teste", None]
+    lines = [extract_line(1, n, str(n), nome_do_cliente=name) for n, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, extract_lines=lines)
+    named = orders.exclude_clients(spark, data_dir, tmp_path, by_hand=["teste", "ALFA SA"])
     by_hand = Table(spark, tmp_path / "order_outputs").read().where("by_hand")
     assert set(values(by_hand, "client_name")) == {"teste", "ALFA SA"}
+    assert values(named, "output_name") == [None, "projeto_2_Teste.xlsx"]

@@ -75,7 +75,8 @@ def test_whole_rows_are_stored_and_delivered(spark, tmp_path, awkward_dir):
     scan_ledger(spark, awkward_dir, tmp_path)
     assert_matches_sql(Table(spark, tmp_path / "ledger").read(), awkward_dir, "FROM billed_ledger")
     query_filter(spark, awkward_dir, tmp_path, F.col("tes") == "a")
-    assert_matches_sql(Table(spark, tmp_path / "matching_rows").read(), awkward_dir, "FROM billed_ledger WHERE tes = 'a'")
+    matching = Table(spark, tmp_path / "matching_rows").read()
+    assert_matches_sql(matching, awkward_dir, "FROM billed_ledger WHERE tes = 'a'")
     format_cells(spark, awkward_dir, tmp_path)
     assert Table(spark, tmp_path / "ledger_text").read().columns == LEDGER.names
 

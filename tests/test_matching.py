@@ -16,7 +16,9 @@ WORDS = ["alfa", "alfo", "beta", "gama", "obras", "ltda", "sa", "a", "engenharia
 
 def made_up_names(count, seed, most_words=5):
     chance = random.Random(seed)
-    names = (chance.choice([" ", "  "]).join(chance.choices(WORDS, k=chance.randint(1, most_words))) for _ in range(count))
+    names = (
+        chance.choice([" ", "  "]).join(chance.choices(WORDS, k=chance.randint(1, most_words))) for _ in range(count)
+    )
     return sorted({misspelt(name, chance, chance.randint(0, 2)).strip() or "x" for name in names})
 
 
@@ -31,7 +33,9 @@ def frame(spark, column, texts):
     return spark.createDataFrame([(text,) for text in texts], f"{column} string")
 
 
-@pytest.mark.parametrize(("threshold", "broadcast_bytes"), [(50, BROADCAST_BYTES), (50, 0), (20, BROADCAST_BYTES), (85, 0)])
+@pytest.mark.parametrize(
+    ("threshold", "broadcast_bytes"), [(50, BROADCAST_BYTES), (50, 0), (20, BROADCAST_BYTES), (85, 0)]
+)
 def test_the_closest_folder_by_edit_distance(spark, threshold, broadcast_bytes):
     names, folders, expected = made_up_names(150, 1), made_up_names(40, 2), []
     for name in names:
@@ -81,10 +85,11 @@ def test_the_closest_folder_by_weighted_similarity(spark, page_bytes):
     for name in names:
         words = list(dict.fromkeys(name.split()))
         shared_at = {f: next((n for n, word in enumerate(words) if word in f.split()), len(words)) for f in folders}
-        loss, _, folder = min((-weighted_without_shortcuts(name, folder), shared_at[folder], folder) for folder in folders)
+        loss, _, folder = min((-weighted_without_shortcuts(name, f), shared_at[f], f) for f in folders)
         expected.append((name, folder, -loss) if loss <= -50 else (name, None, None))
     frames = frame(spark, "client_name", names), frame(spark, "folder_name", folders)
-    assert values(match_folders_weighted(*frames, page_bytes=page_bytes), "client_name", "best_folder", "score") == expected
+    found = match_folders_weighted(*frames, page_bytes=page_bytes)
+    assert values(found, "client_name", "best_folder", "score") == expected
 
 
 @pytest.mark.parametrize("folders", [[], ["?"], ["?", "Ação-Obras", "BETA LTDA"]])
@@ -92,7 +97,8 @@ def test_weighted_match_of_names_without_words(spark, folders):
     names = frame(spark, "client_name", ["", "-", "OBRAS AÇÃO", "qqq/x"])
     found = match_folders_weighted(names, frame(spark, "folder_name", folders))
     target = "Ação-Obras" if len(folders) > 1 else "OBRAS AÇÃO"
-    assert values(found, "client_name", "target_folder") == [("", ""), ("-", ""), ("OBRAS AÇÃO", target), ("qqq/x", "qqqx")]
+    expected = [("", ""), ("-", ""), ("OBRAS AÇÃO", target), ("qqq/x", "qqqx")]
+    assert values(found, "client_name", "target_folder") == expected
 
 
 @pytest.mark.parametrize(

@@ -83,18 +83,23 @@ QUERIES = {
     quality.extract_ledger_drift: quality_sql.DRIFTED_ORDERS,
     quality.extract_resend_diff: quality_sql.RESEND_CHANGES,
     quality.ledger_report_coverage: quality_sql.REPORT_COVERAGE,
+    quality.line_amount_audit: quality_sql.AMOUNT_MISMATCHES,
+    quality.misaddressed_orders: quality_sql.MISADDRESSED_ORDERS,
     clients.sanitize_client_names: clients_sql.SAFE_NAMES,
     clients.client_enrichment: clients_sql.ENRICHED_LINES,
+    clients.client_data_on_order_date: clients_sql.ENTRIES_ON_ORDER_DATE,
     clients.client_folder_collisions: clients_sql.FOLDER_COLLISIONS,
     clients.client_identity_groups: clients_sql.IDENTITY_GROUPS,
     clients.fuzzy_client_match: clients_sql.CLOSEST_FOLDERS,
     clients.near_duplicate_client_names: clients_sql.SIMILAR_NAME_PAIRS,
     history.client_monthly_statement: history_sql.MONTHLY_STATEMENTS,
+    history.client_billing_bridge: history_sql.BILLING_BRIDGE,
     history.top_clients_by_month: history_sql.LARGEST_CLIENTS,
     history.unbilled_order_aging: history_sql.UNBILLED_ORDERS,
     history.late_billing_by_month: history_sql.BILLING_DELAYS,
     history.equipment_double_billing: history_sql.OVERLAPPING_ORDERS,
     history.equipment_billing_gaps: history_sql.UNBILLED_STRETCHES,
+    history.equipment_billed_after_swap: history_sql.BILLED_AFTER_SWAP,
     history.equipment_replacement_chains: history_sql.REPLACEMENT_CHAINS,
 }
 each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

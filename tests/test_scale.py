@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from billmill.operators.clients import enrich
+from billmill.operators.clients import enrich, with_entry_on
+from billmill.operators.joins import absent_from
 from billmill.operators.numbering import number_lines
 from billmill.operators.orders import new_order_lines, not_in_ledger, with_order_number
+from billmill.operators.partitions import fill_cores
 from billmill.operators.sheets import upload_verdicts
 from billmill.plans import clients, history, ledger, orders, quality, share, sheets, values
 from billmill.sources.inputs import read_input
@@ -61,7 +63,20 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
 
 
 def test_numbering_uses_no_single_task(spark, sample_dir):
-    assert "SinglePartition" not in plan_of(number_lines(read_input(spark, sample_dir, "report_lines"), "share_id", "n"))
+    numbered = number_lines(read_input(spark, sample_dir, "report_lines"), "share_id", "n")
+    assert "SinglePartition" not in plan_of(numbered)
+
+
+def test_a_huge_history_is_cut_down_to_a_small_batch_before_any_shuffle(spark):
+    plan = plan_of(absent_from(spark.range(10), spark.range(10**12).selectExpr("id % 999999999 AS id"), ["id"]))
+    from_join_to_scan = re.search(r"BroadcastHashJoin[^\n]*LeftSemi(.*)Range \(0, 1000000000000", plan, re.DOTALL)[1]
+    assert "Exchange" not in from_join_to_scan
+
+
+def test_only_an_input_with_few_splits_is_shuffled_to_fill_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_of(fill_cores(spark.range(100, numPartitions=cores), "id"))
+    assert fill_cores(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == (cores if cores >= 4 else 1)
 
 
 def hot_lines(spark):
@@ -81,20 +96,27 @@ def anti_join(lines):
 
 
 def order_lines(lines):
-    return new_order_lines(table(lines.sparkSession, "extract_files", [extract_file(0)]), lines, lines.where("row_no = 1"))
+    files = table(lines.sparkSession, "extract_files", [extract_file(0)])
+    return new_order_lines(files, lines, lines.where("row_no = 1"))
 
 
 def register_lookup(lines):
     return enrich(lines, lines.where("row_no < 900").selectExpr("*", "row_no AS record_id", "row_no AS updated_at"))
 
 
+def dated_register_lookup(lines):
+    lines = lines.withColumn("day", F.expr("DATE '2024-01-01'"))
+    register = lines.where("row_no < 900").selectExpr("*", "row_no AS record_id", "day AS updated_at")
+    return with_entry_on(lines, "day", register)
+
+
 def sheet_verdicts(lines):
     header = "if(row_no = 2, 'Pedido Faturamento', email)"
     rows = lines.selectExpr("file_id", "row_no", "'2-Resultado' AS sheet_name", f"array({header}) AS cells")
     return upload_verdicts(rows, "file_id")
 
 
-@pytest.mark.parametrize("job", [anti_join, order_lines, register_lookup, sheet_verdicts])
+@pytest.mark.parametrize("job", [anti_join, order_lines, register_lookup, dated_register_lookup, sheet_verdicts])
 def test_a_key_with_a_third_of_the_rows_is_split(spark, job):
     with settings(spark, AS_IF_HUGE):
         result = job(hot_lines(spark))

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from billmill.schema import LONG, TEXT, record
-from billmill.session import METHOD_LIMIT
+from billmill.session import WIDE_ROW_SETTINGS, default_settings
 from billmill.sources.database import DatabaseTable
 from billmill.sources.files import Folder
-from billmill.sources.tables import Batch, KeyedTable, Layout, Table
+from billmill.sources.layout import Layout
+from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.workspace import materialize, run_together, shared_folder
-from tests.support import failing, files_below, values
+from tests.support import failing, files_below, settings, values
 
 PAIRS = record(id=LONG, name=TEXT)
 
@@ -37,7 +38,7 @@ def test_create_keeps_rows_and_clear_keeps_the_schema(spark, tmp_path, pairs):
 
 
 def test_a_table_can_be_replaced_from_itself_while_others_read_it(spark, tmp_path, pairs):
-    table = Table(spark, tmp_path, layout=Layout(folders=("name",), gather=("id",)))
+    table = Table(spark, tmp_path, layout=Layout(partition_by=("name",), cluster_by=("id",)))
     table.append(pairs((1, "a"), (2, None)))
     table.append(pairs((3, "a")))
     earlier, files = table.read(), files_below(tmp_path)
@@ -52,10 +53,27 @@ def test_a_table_can_be_replaced_from_itself_while_others_read_it(spark, tmp_pat
 def test_a_failed_write_changes_nothing(spark, tmp_path, pairs, write):
     table = Table(spark, tmp_path)
     table.append(pairs((1, "a")))
-    with pytest.raises(Exception, match="made-up failure"):
-        write(table, pairs((2, "b")).union(failing(pairs((3, "c")))))
+    with settings(spark, dict.fromkeys(WIDE_ROW_SETTINGS)):
+        with pytest.raises(Exception, match="made-up failure"):
+            write(table, pairs((2, "b")).union(failing(pairs((3, "c")))))
+        assert all(spark.conf.get(key, None) is None for key in WIDE_ROW_SETTINGS)
     assert values(table.read()) == [(1, "a")]
-    assert spark.conf.get(METHOD_LIMIT, None) is None
+
+
+def test_settings_that_the_session_has_chosen_stay(spark):
+    with settings(spark, {"made.up.chosen": "mine"}):
+        with default_settings(spark, {"made.up.chosen": "default", "made.up.open": "default"}):
+            assert [spark.conf.get(f"made.up.{name}") for name in ("chosen", "open")] == ["mine", "default"]
+        assert [spark.conf.get(f"made.up.{name}", None) for name in ("chosen", "open")] == ["mine", None]
+
+
+def test_a_table_keeps_its_layout_when_it_is_compacted_by_path(spark, tmp_path, pairs):
+    table = Table(spark, tmp_path, layout=Layout(partition_by=["name"], sort_by=["id"]))
+    table.append(pairs((1, "a")))
+    Table(spark, tmp_path).compact()
+    table.append(pairs((2, "b")))
+    assert values(table.read()) == [(1, "a"), (2, "b")]
+    assert all("/name=" in path for path in table.read().inputFiles())
 
 
 def test_a_batch_is_taken_once_even_across_a_compaction(spark, tmp_path, pairs):
@@ -89,7 +107,8 @@ def test_keys_are_replaced_whole_and_others_stay(spark, tmp_path, pairs):
 
 
 def test_working_data_goes_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3), "x").inputFiles())
+    paths = materialize(spark.range(3), "x").inputFiles()
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in paths)
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):

@@ -5,15 +5,20 @@ from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from billmill.jobs.export import WorkbookExport
 from billmill.jobs.landing import Landing
 from billmill.plans import sheets
 from billmill.plans.ledger import distinct_orders
 from billmill.plans.share import client_workbook_export
 from billmill.schema import REPORT_CAPTIONS, REPORT_FIELDS, SUMMARY_CAPTIONS
+from billmill.sources.inputs import read_input
+from billmill.sources.listings import list_share, read_report_lines
 from billmill.sources.tables import Table
 from billmill.sources.workbook_reader import read_workbooks
-from tests.support import read_rows, share_file, table, values
+from tests.support import assert_matches_sql, read_rows, share_file, table, values
 from tests.workbooks import read_cells, sheet_xml, workbook
 
 CAPTIONS = ["Pedido Faturamento", "CNPJ do Cliente", "Vlr. Total Pedido", "Data de Faturamento", "Obra", "OBRA"]
@@ -77,7 +82,8 @@ def test_a_damaged_file_gives_no_rows_at_all(spark):
 
 
 def test_landing_types_cells_and_lists_unusable_files(spark, tmp_path):
-    body = {5: [7, 345678000190, 1234.505, 45352.5, 1, "right"], 6: ["8.0", "190", "1.234,5", "31/02/2024"], 7: CAPTIONS}
+    body = {5: [7, 345678000190, 1234.505, 45352.5, 1, "right"], 6: ["8.0", "190", "1.234,5", "31/02/2024"]}
+    body[7] = CAPTIONS
     files = mailed(
         spark,
         workbook({"2-Resultado": sheet_xml({2: ["Filtros"], 3: [1], 4: CAPTIONS, **body})}),
@@ -87,8 +93,8 @@ def test_landing_types_cells_and_lists_unusable_files(spark, tmp_path):
         b"no workbook",
     )
     landing = Landing(spark, tmp_path)
-    lines = landing.land_workbooks(files, ["cnpj_do_cliente", "vlr_total_pedido", "data_de_faturamento", "obra", "projeto"])
-    assert values(lines) == [
+    fields = ["cnpj_do_cliente", "vlr_total_pedido", "data_de_faturamento", "obra", "projeto"]
+    assert values(landing.land_workbooks(files, fields)) == [
         (0, 5, 7, "00345678000190", Decimal("1234.51"), date(2024, 3, 1), "1", None),
         (0, 6, 8, "190", Decimal("1234.50"), None, None, None),
     ]
@@ -155,19 +161,34 @@ def test_characters_that_xml_cannot_hold_survive(spark, tmp_path):
     share = table(spark, "share_files", [share_file(1, "reports/A/01-2024", "1_A.xlsx")])
     WorkbookExport(str(tmp_path)).share_consolidations(share, table(spark, "report_lines", lines))
     cells = read_workbooks(mailed(spark, next(tmp_path.rglob("*.xlsx")).read_bytes())).cells()
-    assert values(cells.where("sheet_name = 'RELATÓRIO' AND row_no > 1"), "row_no", "value") == list(enumerate(texts, 2))
+    detail = cells.where("sheet_name = 'RELATÓRIO' AND row_no > 1")
+    assert values(detail, "row_no", "value") == list(enumerate(texts, 2))
 
 
 def test_a_long_report_goes_on_in_further_volumes(spark, tmp_path):
     share = [share_file(n, f"reports/{'AAB'[n]}/01-2024", f"{n}_A.xlsx") for n in range(3)]
     usual = {"obra": "1", "contrato_legado": "0", "valor_total_gerado": Decimal(1)}
-    lines = [{"share_id": n // 12, "row_no": n, "codigo_cliente": str(n), "projeto": f"P{n // 8}", **usual} for n in range(26)]
+    lines = [
+        {"share_id": n // 12, "row_no": n, "codigo_cliente": str(n), "projeto": f"P{n // 8}", **usual}
+        for n in range(26)
+    ]
     export = WorkbookExport(str(tmp_path), lines_per_workbook=10)
     written = export.share_consolidations(table(spark, "share_files", share), table(spark, "report_lines", lines))
     assert values(written) == [("reports/A/01-2024", 3, 24, 3, 24, 0), ("reports/B/01-2024", 1, 2, 1, 2, 0)]
     books = [read_cells(path.read_bytes()) for path in sorted(tmp_path.glob("A/*/*.xlsx"))]
     assert [row[0] for book in books for row in plain_rows(book["RELATÓRIO"])[1:]] == list(map(str, range(24)))
-    assert [[row[0] for row in plain_rows(book["SÍNTESE"])[1:]] for book in books] == [["P0", "P1", "TOTAL"], ["P2"], []]
+    summarized = [[row[0] for row in plain_rows(book["SÍNTESE"])[1:]] for book in books]
+    assert summarized == [["P0", "P1", "TOTAL"], ["P2"], []]
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_order_workbooks_on_a_share_read_back_as_the_lines_they_were_made_from(spark, tmp_path, request, data):
+    data_dir = request.getfixturevalue(data)
+    place = {"client_folder": F.lit("A"), "month_year": F.lit("01-2024"), "order_number": F.col("share_id") % 50}
+    detail = read_input(spark, data_dir, "report_lines").withColumns(place).withColumnRenamed("share_id", "file_id")
+    WorkbookExport(str(tmp_path)).orders(detail)
+    lines = read_report_lines(str(tmp_path), list_share(spark, str(tmp_path)))
+    assert_matches_sql(lines.select(*REPORT_FIELDS), data_dir, f"SELECT {', '.join(REPORT_FIELDS)} FROM report_lines")
 
 
 def test_no_folder_name_leads_outside_the_target_or_to_another_report(spark, tmp_path, awkward_dir):
