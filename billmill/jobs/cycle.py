@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from billmill.jobs.intake import Intake
 from billmill.operators.joins import join_lookup
 from billmill.operators.orders import LINE_KEY, lines_of
-from billmill.operators.reports import add_up_summaries, report_detail, summarize_with_totals
+from billmill.operators.reports import report_detail
+from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.workspace import run_together
@@ -50,7 +51,7 @@ class BillingCycle(Intake):
         detail = self.order_detail.append(report_detail(order_lines, keep=(*per_order, *LINE_KEY)), batch)
 
         def write_summaries() -> None:
-            summaries = self.order_summary.append(summarize_with_totals(detail, per_order), batch)
+            summaries = self.order_summary.append(summarize_with_totals(as_parts(detail), per_order), batch)
             add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
 
         run_together(self.spark, write_summaries, lambda: self.consolidated_detail.append(detail, batch))
@@ -72,9 +73,9 @@ class BillingCycle(Intake):
 
 
 def add_to_summaries(table: KeyedTable, additions: DataFrame, batch: Batch) -> None:
-    """Add summary rows to the stored summaries of the same keys, and renew the totals of those keys."""
+    """Add summary parts to the stored summaries of the same keys, and renew the totals of those keys."""
     if table.exists():
         touched = additions.select(*table.keys).distinct()
         earlier = join_lookup(table.read(), touched, table.keys, "left_semi", null_is_key=True)
         additions = additions.unionByName(earlier, allowMissingColumns=True)
-    table.put(add_up_summaries(additions, table.keys), batch)
+    table.put(summarize_with_totals(additions, table.keys), batch)

@@ -15,10 +15,10 @@ from billmill.functions import paths
 from billmill.functions.text import report_form
 from billmill.operators.joins import join_lookup
 from billmill.operators.numbering import number_lines
-from billmill.operators.reports import SUMMARY_AMOUNTS, SUMMARY_KEYS, summarize_with_totals
 from billmill.operators.share import filed_lines
 from billmill.operators.sheets import ORDER_REPORT_SHEET
-from billmill.schema import REPORT_CAPTIONS, SUMMARY_CAPTIONS
+from billmill.operators.summaries import as_parts, summarize_with_totals
+from billmill.schema import REPORT_CAPTIONS, SUMMARY_AMOUNTS, SUMMARY_CAPTIONS, SUMMARY_KEYS
 from billmill.sources.workbook_writer import MAX_SHEET_ROWS, Sheet, path_segment, write_workbooks
 from billmill.workspace import materialize, materialize_measured
 
@@ -54,7 +54,7 @@ class WorkbookExport:
     def _write(self, detail: DataFrame, keys: list[str], report: Column, source_id: str, sheet: str) -> DataFrame:
         """``report`` is the path, without ending, that the ``keys`` lead to. Lines go by ``source_id`` and row."""
         detail = self._in_volumes(detail, keys, source_id)
-        summary = summarize_with_totals(detail, keys, lowest=["volume"]).withColumn("report", report)
+        summary = summarize_with_totals(as_parts(detail), keys, lowest=["volume"]).withColumn("report", report)
         summary = materialize(summary, "workbook-summaries")
         is_total = F.col("row_kind") == "TOTAL"
         labelled = summary.withColumn("projeto", F.when(is_total, "TOTAL").otherwise(F.col("projeto")))

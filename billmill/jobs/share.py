@@ -10,12 +10,11 @@ from billmill.jobs.export import WorkbookExport
 from billmill.operators.joins import join_lookup
 from billmill.operators.latest import keep_latest
 from billmill.operators.numbering import number_lines
-from billmill.operators.reports import summarize_with_totals
 from billmill.operators.share import (
     consolidated_detail,
     consolidation_states,
-    filed_lines,
     filed_reports,
+    filed_subtotals,
     filing_targets,
     inventory,
     lines_in,
@@ -23,6 +22,7 @@ from billmill.operators.share import (
     staged_reports,
     with_line_counts,
 )
+from billmill.operators.summaries import summarize_with_totals
 from billmill.sources.layout import Layout
 from billmill.sources.listings import list_share, read_report_lines
 from billmill.sources.tables import KeyedTable, Table
@@ -100,7 +100,7 @@ class Consolidations:
 
     def write_summaries(self, share: DataFrame, lines: DataFrame) -> DataFrame:
         """Write the summary of every folder anew, and return it."""
-        summaries = summarize_with_totals(filed_lines(share, lines), ["folder"])
+        summaries = summarize_with_totals(filed_subtotals(share, lines), ["folder"])
         return self.summary.replace(_with_month(summaries)).drop("month_year")
 
     def refresh_details(self, share: DataFrame, lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billmill.functions.numbers import parse_amount, parse_count
 from billmill.functions.text import file_form, is_blank
-from billmill.operators.orders import LINE_KEY
+from billmill.operators.orders import DELIVERY_KEY, LINE_KEY, belonging_to, with_order_number
 from billmill.schema import AMOUNT
 
 # Rent is priced by the month, and a part of a month by thirtieths.
@@ -47,18 +47,18 @@ def amount_mismatches(lines: DataFrame) -> DataFrame:
     return judged.where(F.abs(F.col("stated") - F.col("expected")) > ROUNDING_ALLOWANCE)
 
 
-def misaddressed(order_lines: DataFrame) -> DataFrame:
+def misaddressed(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders whose first line sends the report to a folder that fewer of their lines name than another one.
 
     Returns ``order_number``, that ``client_folder``, the ``usual_folder`` with its ``usual_lines``,
     and ``line_count``. Blank names name no folder, and ties go to the folder that is named first.
     """
-    per_folder = order_lines.groupBy("order_number", file_form("nome_do_cliente").alias("folder")).agg(
+    per_folder = with_order_number(lines).groupBy(*DELIVERY_KEY, file_form("nome_do_cliente").alias("folder")).agg(
         F.count("*").alias("lines"),
         F.count_if(~is_blank("nome_do_cliente")).alias("votes"),
         F.min("row_no").alias("first_row"),
     )
-    per_order = per_folder.groupBy("order_number").agg(
+    per_order = belonging_to(orders, per_folder).groupBy("order_number").agg(
         F.min_by("folder", "first_row").alias("client_folder"),
         F.min_by("folder", F.struct(-F.col("votes"), "first_row")).alias("usual_folder"),
         F.max("votes").alias("usual_lines"),

@@ -1,17 +1,22 @@
-"""The newest row of each key."""
+"""The newest row of each key. Every task reduces its own rows before the shuffle, so a hot key costs nothing extra."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column) -> DataFrame:
+def keep_latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per key: the last in the order of ``by``, where null comes first.
 
-    This is an aggregate and not a window, so each task reduces its own rows before the shuffle and
-    a hot key costs no more than any other. ``aggregates`` are taken over all rows of the key.
+    Spark turns the filter on the rank into a limit per key, which it applies on both sides of the shuffle.
     """
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, by))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
+def latest_with_aggregates(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The rows of :func:`keep_latest`, with ``aggregates`` over all rows of their key, in one shuffle."""
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*by)).alias("_latest")
     extras = (aggregate.alias(name) for name, aggregate in aggregates.items())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from billmill.functions.dates import parse_date
 from billmill.functions.numbers import is_order_number, parse_count
 from billmill.functions.text import placeholder_to_null
-from billmill.operators.latest import keep_latest
+from billmill.operators.latest import latest_with_aggregates
 from billmill.operators.orders import LINE_KEY, NATURAL_KEY, with_order_number
 from billmill.schema import BILLING_FIELDS, COUNT_FIELDS, DATE_FIELDS, EDITABLE_FIELDS, LEDGER
 
@@ -57,10 +57,9 @@ def has_natural_key() -> Column:
     return is_order_number("pedido_faturamento").eqNullSafe(True) & F.col("id_equipamento").isNotNull()
 
 
-def latest_by_natural_key(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
-    """The last row of each order and piece of equipment, skipping rows that lack either."""
-    keyed = with_order_number(rows.where(F.col("id_equipamento").isNotNull()))
-    return keep_latest(keyed, NATURAL_KEY, by, **aggregates)
+def with_natural_key(rows: DataFrame) -> DataFrame:
+    """The rows that have a valid order number and an equipment id, with ``order_number``."""
+    return with_order_number(rows.where(F.col("id_equipamento").isNotNull()))
 
 
 def merge_lines(ledger: DataFrame, lines: DataFrame, highest_id: int) -> DataFrame:
@@ -71,8 +70,12 @@ def merge_lines(ledger: DataFrame, lines: DataFrame, highest_id: int) -> DataFra
     """
     incoming = as_ledger_rows(lines).withColumn("incoming", F.lit(True))
     both = ledger.withColumn("incoming", F.lit(False)).unionByName(incoming, allowMissingColumns=True)
-    merged = latest_by_natural_key(
-        both, ("incoming", "id", *LINE_KEY), stored_id=F.max("id"), stored_at=F.max_by("creat_at", "id")
+    merged = latest_with_aggregates(
+        with_natural_key(both),
+        NATURAL_KEY,
+        by=("incoming", "id", *LINE_KEY),
+        stored_id=F.max("id"),
+        stored_at=F.max_by("creat_at", "id"),
     )
     outcome = F.when(~F.col("incoming"), "kept").when(F.col("stored_id").isNull(), "inserted").otherwise("updated")
     return merged.select(

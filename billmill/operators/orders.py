@@ -10,9 +10,10 @@ from billmill.functions.numbers import is_order_number, order_number, whole_part
 from billmill.functions.paths import PROCESSED, is_data_file, workbook_name
 from billmill.functions.text import ascii_form, file_form
 from billmill.operators.joins import join_lookup
-from billmill.operators.latest import keep_latest
+from billmill.operators.latest import latest_with_aggregates
 
 LINE_KEY = ("file_id", "row_no")
+DELIVERY_KEY = ("file_id", "order_number")
 NATURAL_KEY = ("order_number", "id_equipamento")
 
 
@@ -67,7 +68,7 @@ def orders_per_file(lines: DataFrame) -> DataFrame:
     """One row per file and valid order, with its ``line_count`` and the ``client_name`` on its first line."""
     return (
         with_order_number(lines)
-        .groupBy("file_id", "order_number")
+        .groupBy(*DELIVERY_KEY)
         .agg(F.count("*").alias("line_count"), F.min_by("nome_do_cliente", "row_no").alias("client_name"))
     )
 
@@ -93,10 +94,14 @@ def new_orders(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFra
     return first_deliveries(files, lines).join(order_numbers(ledger), "order_number", "left_anti")
 
 
+def belonging_to(orders: DataFrame, rows: DataFrame, *carry: str) -> DataFrame:
+    """The rows whose ``file_id`` and ``order_number`` are those of an order, with its ``carry`` columns."""
+    return join_lookup(rows, orders.select(*DELIVERY_KEY, *carry), DELIVERY_KEY, "inner" if carry else "left_semi")
+
+
 def lines_of(orders: DataFrame, lines: DataFrame, *carry: str) -> DataFrame:
     """The lines that each order has in its file, with ``order_number`` and the order's ``carry`` columns."""
-    keys = ["file_id", "order_number"]
-    return join_lookup(with_order_number(lines), orders.select(*keys, *carry), keys, "inner" if carry else "left_semi")
+    return belonging_to(orders, with_order_number(lines), *carry)
 
 
 def new_order_lines(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def newest_lines(lines: DataFrame) -> DataFrame:
     """
     own_key = F.when(F.col("id_equipamento").isNull(), F.struct(*LINE_KEY))
     keyed = with_order_number(lines).withColumn("_own", own_key)
-    return keep_latest(keyed, [*NATURAL_KEY, "_own"], LINE_KEY, copies=F.count("*")).drop("_own")
+    return latest_with_aggregates(keyed, [*NATURAL_KEY, "_own"], LINE_KEY, copies=F.count("*")).drop("_own")
 
 
 def order_outputs(lines: DataFrame, by_hand: Sequence[str], prefix: str = "projeto") -> DataFrame:

@@ -9,6 +9,7 @@ from billmill.functions.dates import parse_date
 from billmill.functions.numbers import is_order_number, parse_amount, total
 from billmill.functions.text import PLACEHOLDERS, is_blank
 from billmill.operators.orders import NATURAL_KEY, with_order_number
+from billmill.operators.share import filed_lines
 from billmill.schema import DATE_FIELDS, REPORT_AMOUNTS, REPORT_FIELDS, REPORT_SOURCES, TOTAL
 
 ID_RANGE_BITS = 21
@@ -136,13 +137,14 @@ def resend_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def report_coverage(ledger: DataFrame, filed_lines: DataFrame) -> DataFrame:
+def report_coverage(ledger: DataFrame, share: DataFrame, report_lines: DataFrame) -> DataFrame:
     """For each order that is stored or filed, whether it has exactly one report with as many lines as are stored."""
     stored = with_order_number(ledger).groupBy("order_number").agg(F.count("*").alias("ledger_count"))
+    per_report = with_order_number(report_lines).groupBy("share_id", "order_number").count()
     filed = (
-        with_order_number(filed_lines)
+        filed_lines(share, per_report)
         .groupBy("order_number")
-        .agg(F.count("*").alias("report_count"), F.count_distinct("share_id").alias("file_count"))
+        .agg(F.sum("count").alias("report_count"), F.count("*").alias("file_count"))
     )
     status = (
         F.when(F.col("file_count") == 0, "no_report")

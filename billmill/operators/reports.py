@@ -1,15 +1,15 @@
-"""The client report: its detail lines, and its summary by project, site and contract."""
+"""The client report: extract lines in the layout, types and captions that the client sees."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.functions.dates import parse_date
-from billmill.functions.numbers import format_brl, order_number, parse_amount, total
+from billmill.functions.numbers import order_number, parse_amount
 from billmill.functions.tax_ids import format_tax_ids_within
+from billmill.operators.orders import DELIVERY_KEY, with_order_number
+from billmill.operators.summaries import subtotals
 from billmill.schema import (
     AMOUNT,
     DATE_FIELDS,
@@ -18,11 +18,10 @@ from billmill.schema import (
     REPORT_SOURCE_FIELDS,
     REPORT_SOURCES,
     REPORT_TAX_IDS,
+    SUMMARY_KEYS,
     require_columns,
 )
 
-SUMMARY_KEYS = ("projeto", "obra", "contrato_legado")
-SUMMARY_AMOUNTS = {"valor_total_gerado": "valor_total_gerado", "valor_total_faturado": "vlr_total_faturamento"}
 NO_CONTRACT = "0"
 
 
@@ -60,6 +59,11 @@ def summary_input(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return lines.select(*keep, *(_report_column(field, types) for field in fields))
 
 
+def order_subtotals(lines: DataFrame) -> DataFrame:
+    """The valid extract lines as summary parts for each ``file_id`` and ``order_number``."""
+    return subtotals(summary_input(with_order_number(lines), keep=DELIVERY_KEY), DELIVERY_KEY)
+
+
 def with_captions(detail: DataFrame) -> DataFrame:
     """Rename the report columns to the captions that the client sees."""
     return detail.toDF(*(REPORT_CAPTIONS.get(name, name) for name in detail.columns))
@@ -69,67 +73,3 @@ def without_captions(detail: DataFrame) -> DataFrame:
     """Undo :func:`with_captions`."""
     fields = {caption: field for field, caption in REPORT_CAPTIONS.items()}
     return detail.toDF(*(fields.get(name, name) for name in detail.columns))
-
-
-def is_summarized() -> Column:
-    """Whether a detail line has a project, site and contract, without which no summary counts it."""
-    return reduce(operator.and_, (F.col(key).isNotNull() for key in SUMMARY_KEYS))
-
-
-def summarize(detail: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Line count and both amounts for each ``per``, project, site and contract. ``detail`` may be a stream."""
-    sums = (total(source).alias(name) for name, source in SUMMARY_AMOUNTS.items())
-    return detail.where(is_summarized()).groupBy(*per, *SUMMARY_KEYS).agg(F.count("*").alias("line_count"), *sums)
-
-
-def summarize_with_totals(detail: DataFrame, per: Sequence[str] = (), lowest: Sequence[str] = ()) -> DataFrame:
-    """The rows of :func:`summarize` as ``GROUP`` rows, and a ``TOTAL`` row for each ``per``, in one shuffle.
-
-    A report whose lines are all left out still has its total of zero. Of the columns named in
-    ``lowest``, each row gets the minimum over its lines.
-    """
-    amounts = (F.col(source).alias(name) for name, source in SUMMARY_AMOUNTS.items())
-    parts = detail.select(*per, *SUMMARY_KEYS, F.lit(1).alias("line_count"), *amounts, *lowest)
-    if not per:
-        blank_line = detail.sparkSession.range(1, numPartitions=1).select()
-        parts = parts.unionByName(blank_line, allowMissingColumns=True)
-    return add_up_summaries(parts, per, lowest)
-
-
-def add_up_summaries(parts: DataFrame, per: Sequence[str], lowest: Sequence[str] = ()) -> DataFrame:
-    """Add summary rows up into one summary with totals for each ``per``. ``TOTAL`` rows among them add nothing."""
-    counted = is_summarized()
-    parts = parts.withColumns(
-        {name: F.when(counted, F.col(name)).otherwise(0) for name in ("line_count", *SUMMARY_AMOUNTS)}
-    )
-    row_kind = F.when(F.grouping(SUMMARY_KEYS[0]) == 1, "TOTAL").otherwise("GROUP")
-    sums = (total(name).alias(name) for name in SUMMARY_AMOUNTS)
-    minima = (F.min(name).alias(name) for name in lowest)
-    return (
-        parts.groupingSets([[*per, *SUMMARY_KEYS], list(per)], *per, *SUMMARY_KEYS)
-        .agg(row_kind.alias("row_kind"), F.sum("line_count").alias("line_count"), *sums, *minima)
-        .where((F.col("row_kind") == "TOTAL") | counted)
-        .select(*per, "row_kind", *SUMMARY_KEYS, "line_count", *SUMMARY_AMOUNTS, *lowest)
-    )
-
-
-def with_amount_texts(summary: DataFrame) -> DataFrame:
-    """Add both sums as currency text."""
-    return summary.withColumns(
-        {"gerado_text": format_brl("valor_total_gerado"), "faturado_text": format_brl("valor_total_faturado")}
-    )
-
-
-def reconcile(detail: DataFrame, per: Sequence[str]) -> DataFrame:
-    """For each report, split the detail's amounts into what its summary shows and what it drops."""
-    shown = is_summarized()
-    sums = [
-        total(F.when(condition, F.col(source))).alias(f"{part}_{amount}")
-        for amount, source in zip(("gerado", "faturado"), REPORT_AMOUNTS)
-        for part, condition in (("detail", F.lit(True)), ("summary", shown), ("dropped", ~shown))
-    ]
-    return (
-        detail.groupBy(*per)
-        .agg(F.count("*").alias("line_count"), F.count_if(~shown).alias("dropped_count"), *sums)
-        .withColumn("balanced", (F.col("dropped_gerado") == 0) & (F.col("dropped_faturado") == 0))
-    )

@@ -10,6 +10,7 @@ from billmill.functions.tax_ids import format_tax_ids_within
 from billmill.functions.text import file_form
 from billmill.operators.joins import join_lookup
 from billmill.operators.orders import accepted_files
+from billmill.operators.summaries import subtotals
 from billmill.schema import REPORT_FIELDS, REPORT_TAX_IDS
 
 
@@ -24,7 +25,7 @@ def filed_reports(share: DataFrame) -> DataFrame:
 
 
 def lines_in(reports: DataFrame, lines: DataFrame, *carry: str) -> DataFrame:
-    """The lines of the reports, with the reports' ``carry`` columns. ``lines`` may be a stream."""
+    """The lines of the reports, with the reports' ``carry`` columns."""
     return join_lookup(lines, reports.select("share_id", *carry), ["share_id"])
 
 
@@ -33,6 +34,11 @@ def filed_lines(share: DataFrame, lines: DataFrame) -> DataFrame:
     return lines_in(filed_reports(share), lines, "folder")
 
 
+def filed_subtotals(share: DataFrame, lines: DataFrame) -> DataFrame:
+    """The :func:`filed_lines` as summary parts. Each report is summed before the join, so no line is shuffled."""
+    return filed_lines(share, subtotals(lines, ["share_id"]))
+
+
 def with_line_counts(reports: DataFrame, lines: DataFrame, **aggregates: Column) -> DataFrame:
     """Add each report's ``line_count``, zero without lines, and further aggregates of its lines."""
     extras = (aggregate.alias(name) for name, aggregate in aggregates.items())

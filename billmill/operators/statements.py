@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billmill.functions.dates import is_period, parse_date, period_bounds
 from billmill.functions.numbers import parse_amount, total
 from billmill.functions.text import equipment_id, is_blank, is_digits
-from billmill.operators.orders import with_order_number
+from billmill.operators.orders import DELIVERY_KEY, belonging_to, with_order_number
 from billmill.schema import TOTAL
 
 
@@ -94,22 +94,25 @@ def unbilled_orders(ledger: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def billing_delays(order_lines: DataFrame) -> DataFrame:
-    """Orders, lines and the ordered amount for each pair of service month and month of issue."""
+def billing_delays(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders, their lines and their ordered amount for each pair of service month and month of issue."""
     start, _ = period_bounds("periodo_de_faturamento")
-    months = {
-        "service_month": F.trunc(start, "month"),
-        "order_month": F.trunc(parse_date("emissao_pedido"), "month"),
-    }
-    return (
-        order_lines.where(is_period("periodo_de_faturamento"))
+    months = {"service_month": F.trunc(start, "month"), "order_month": F.trunc(parse_date("emissao_pedido"), "month")}
+    per_order = (
+        with_order_number(lines)
+        .where(is_period("periodo_de_faturamento"))
         .withColumns({**months, "amount": parse_amount("vlr_total_pedido")})
         .dropna(subset="order_month")
+        .groupBy(*DELIVERY_KEY, *months)
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    )
+    return (
+        belonging_to(orders, per_order)
         .groupBy(*months)
         .agg(
             F.months_between("order_month", "service_month").cast("int").alias("months_late"),
-            F.count_distinct("order_number").alias("order_count"),
-            F.count("*").alias("line_count"),
+            F.count("*").alias("order_count"),
+            F.sum("lines").alias("line_count"),
             total("amount").alias("valor_total_gerado"),
         )
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from billmill.functions.columns import ColumnOrName
 from billmill.operators.folder_match import ACCEPTED_SCORE, folder_list_bytes, with_targets
-from billmill.operators.partitions import spread_by
 from billmill.schema import INT, TEXT, record
 from billmill.workspace import materialize_measured, ship_code_with_tasks
 
@@ -30,7 +29,6 @@ PART_RATIO, SMALL_PART_RATIO = 1.5, 8
 
 FOLDER_PAGE_BYTES = 1 << 20
 NAMES_PER_TILE = 20_000
-TILES_PER_CORE = 4
 MATCHES = record(client_name=TEXT, folder_name=TEXT, score=INT, shared_at=INT)
 
 
@@ -150,6 +148,14 @@ def _cleaned(name: ColumnOrName) -> Column:
     return _as_words(F.regexp_replace(name, r"[\x80-\xff]", ""))
 
 
+def _one_of(count: int, name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(count))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def match_folders_weighted(
     names: DataFrame, folders: DataFrame, threshold: int = ACCEPTED_SCORE, page_bytes: int = FOLDER_PAGE_BYTES
 ) -> DataFrame:
@@ -163,17 +169,14 @@ def match_folders_weighted(
     ship_code_with_tasks()
     names, seen = materialize_measured(names, "names", names=F.count("*"))
     folders = folders.select("folder_name").distinct()
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    counts = {
-        "tile": max(math.ceil(seen["names"] / NAMES_PER_TILE), cores * TILES_PER_CORE),
-        "page": max(math.ceil(folder_list_bytes(folders) / page_bytes), 1),
-    }
-
-    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
-        """Hash each row to one ``own`` part, and copy it to every ``other`` part."""
-        rows = rows.where("text != ''").withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(counts[own])))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1).cast("bigint"))))
-        return spread_by(rows, "tile", "page").groupBy("tile", "page")
+    tile_count = max(math.ceil(seen["names"] / NAMES_PER_TILE), names.sparkSession.sparkContext.defaultParallelism)
+    page_count = max(math.ceil(folder_list_bytes(folders) / page_bytes), 1)
+
+    def by_task(rows: DataFrame, tile: Column, page: Column) -> GroupedData:
+        """Give each pair of tile and page a task of its own."""
+        placed = rows.where("text != ''").withColumn("tile", tile).withColumn("page", page)
+        placed = placed.withColumn("task", (F.col("tile") * page_count + F.col("page")).cast("int"))
+        return placed.repartitionById(tile_count * page_count, "task").groupBy("task")
 
     def best_on_page(tile: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -182,8 +185,10 @@ def match_folders_weighted(
             found = [(name, page.best(text, threshold)) for name, text in zip(tile["client_name"], tile["text"])]
         return pd.DataFrame([(name, *match) for name, match in found if match], columns=MATCHES.names)
 
-    tiles = grouped(names.select("client_name", _cleaned(_as_words("client_name")).alias("text")), "tile", "page")
-    pages = grouped(folders.select("folder_name", _cleaned("folder_name").alias("text")), "page", "tile")
+    probes = names.select("client_name", _cleaned(_as_words("client_name")).alias("text"))
+    partners = folders.withColumn("text", _cleaned("folder_name"))
+    tiles = by_task(probes, tile=_one_of(tile_count, "client_name"), page=_each_of(page_count))
+    pages = by_task(partners, tile=_each_of(tile_count), page=_one_of(page_count, "folder_name"))
     rank = F.struct(-F.col("score"), "shared_at", "folder_name")
     best = (
         tiles.cogroup(pages)

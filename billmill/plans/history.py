@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from billmill.operators import equipment, statements
-from billmill.operators.orders import new_order_lines
+from billmill.operators.orders import new_orders
 from billmill.sources.inputs import read_input, read_inputs
 
 
@@ -50,8 +50,8 @@ def late_billing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     The service month is the one in which a line's period starts. Lines without a valid period or
     day of issue are left out.
     """
-    inputs = read_inputs(spark, data_dir, "extract_files", "extract_lines", "billed_ledger")
-    return statements.billing_delays(new_order_lines(*inputs))
+    files, lines, ledger = read_inputs(spark, data_dir, "extract_files", "extract_lines", "billed_ledger")
+    return statements.billing_delays(new_orders(files, lines, ledger), lines)
 
 
 def equipment_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from billmill.jobs import ledger as jobs
 from billmill.jobs.datamart import ClientSlices, load_mart, open_mart
 from billmill.operators.ledger import ids_to_delete, with_update_counts
 from billmill.operators.orders import LINE_KEY, NATURAL_KEY, order_numbers, with_order_number
-from billmill.operators.reports import summarize_with_totals, summary_input
+from billmill.operators.reports import summary_input
 from billmill.operators.reshape import as_clean_text, stack_by_name
+from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.schema import EDITABLE_FIELDS, LEDGER, LEDGER_LISTING, LOADED_FIELDS
 from billmill.sources.database import DatabaseTable
 from billmill.sources.inputs import input_path, read_input, read_inputs, read_whole_extracts
@@ -156,7 +157,8 @@ def billing_summary_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a project or site are left out of the ``GROUP`` rows and of the ``TOTAL`` row.
     """
-    return summarize_with_totals(summary_input(read_input(spark, data_dir, "billed_ledger"))).drop("line_count")
+    parts = as_parts(summary_input(read_input(spark, data_dir, "billed_ledger")))
+    return summarize_with_totals(parts).drop("line_count")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

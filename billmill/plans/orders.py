@@ -9,10 +9,10 @@ from billmill.jobs.cycle import CLIENT_MONTH, BillingCycle
 from billmill.jobs.delivery import OrderDelivery
 from billmill.jobs.export import WorkbookExport
 from billmill.jobs.intake import Intake
-from billmill.operators import orders, reports
+from billmill.operators import orders, reports, summaries
 from billmill.operators.orders import LINE_KEY
 from billmill.plans.ledger import working_ledger
-from billmill.schema import REPORT_CAPTIONS, REPORT_SOURCE_FIELDS, in_ledger_order
+from billmill.schema import REPORT_CAPTIONS, REPORT_SOURCE_FIELDS, SUMMARY_KEYS, in_ledger_order
 from billmill.sources.inputs import read_input, read_inputs, read_whole_extracts, read_whole_lines
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Table
@@ -90,11 +90,12 @@ def order_report_summary(spark: SparkSession, data_dir: str, output: str | None
     ``GROUP`` rows, and both amounts are also shown in reais. The rows are written to
     ``report_summary``, sorted by order, and returned.
     """
-    lines = orders.new_order_lines(*read_inputs(spark, data_dir, *INBOX_AND_LEDGER))
-    summaries = reports.summarize_with_totals(reports.summary_input(lines, ["order_number"]), ["order_number"])
-    by_order = Layout(sort_by=["order_number", "row_kind", *reports.SUMMARY_KEYS])
+    files, lines, ledger = read_inputs(spark, data_dir, *INBOX_AND_LEDGER)
+    parts = orders.belonging_to(orders.new_orders(files, lines, ledger), reports.order_subtotals(lines))
+    sheets = summaries.summarize_with_totals(parts, ["order_number"]).drop("line_count")
+    by_order = Layout(sort_by=["order_number", "row_kind", *SUMMARY_KEYS])
     table = Table(spark, f"{output_folder(spark, output)}/report_summary", layout=by_order)
-    return table.replace(reports.with_amount_texts(summaries).drop("line_count"))
+    return table.replace(summaries.with_amount_texts(sheets))
 
 
 def order_workbook_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,8 +117,8 @@ def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     without a project or site are left out, and a missing contract is ``0``.
     """
     lines, ledger = read_inputs(spark, data_dir, "extract_lines", "billed_ledger")
-    unreported = orders.not_in_ledger(orders.with_order_number(lines), ledger)
-    return reports.summarize(reports.summary_input(unreported)).drop("line_count")
+    unreported = orders.not_in_ledger(reports.order_subtotals(lines), ledger)
+    return summaries.summarize(unreported).drop("line_count")
 
 
 def order_key_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from billmill.jobs.quarantine import Quarantine
 from billmill.jobs.scoring import OrderDigest, PriceCheck
 from billmill.operators import audits, quality
 from billmill.operators.estimates import client_counts, price_quantiles
-from billmill.operators.orders import LINE_KEY, new_order_lines, not_in_ledger, with_order_number
-from billmill.operators.share import filed_lines
+from billmill.operators.orders import LINE_KEY, new_orders, not_in_ledger, with_order_number
 from billmill.schema import EXTRACT_FIELDS
 from billmill.sources.inputs import read_input, read_inputs, read_whole_lines
 from billmill.workspace import output_folder
@@ -63,8 +62,7 @@ def ledger_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each order of either side with its counts and a ``status``: ``no_report``,
     ``no_ledger``, ``filed_twice``, ``lines_differ`` or ``ok``, whichever applies first.
     """
-    ledger, share, lines = read_inputs(spark, data_dir, "billed_ledger", "share_files", "report_lines")
-    return quality.report_coverage(ledger, filed_lines(share, lines))
+    return quality.report_coverage(*read_inputs(spark, data_dir, "billed_ledger", "share_files", "report_lines"))
 
 
 def line_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +80,8 @@ def misaddressed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     A report goes to the client on the order's first line, so one blank or misspelt name there
     keeps the whole order out of the client's consolidation. Returns both folders for each such order.
     """
-    inputs = read_inputs(spark, data_dir, "extract_files", "extract_lines", "billed_ledger")
-    return audits.misaddressed(new_order_lines(*inputs))
+    files, lines, ledger = read_inputs(spark, data_dir, "extract_files", "extract_lines", "billed_ledger")
+    return audits.misaddressed(new_orders(files, lines, ledger), lines)
 
 
 def approx_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:

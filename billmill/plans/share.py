@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billmill.jobs.export import WorkbookExport
 from billmill.jobs.share import Consolidations, FiledReports, merge_staged, write_inventory
 from billmill.operators import share
-from billmill.operators.reports import reconcile, with_amount_texts
+from billmill.operators.summaries import reconcile, with_amount_texts
 from billmill.sources.inputs import read_input, read_inputs
 from billmill.sources.tables import Table
 from billmill.workspace import output_folder
@@ -120,7 +120,7 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     A summary leaves out lines without a project, site or contract, so its total can be less than
     the detail's. A folder is ``balanced`` if no money is dropped.
     """
-    return reconcile(share.filed_lines(*read_inputs(spark, data_dir, *SHARE)), ["folder"])
+    return reconcile(share.filed_subtotals(*read_inputs(spark, data_dir, *SHARE)), ["folder"])
 
 
 def misfiled_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,8 @@ SUMMARY_CAPTIONS = {
     "valor_total_gerado": "VALOR TOTAL GERADO",
     "valor_total_faturado": "VALOR TOTAL FATURADO",
 }
+SUMMARY_KEYS = ("projeto", "obra", "contrato_legado")
+SUMMARY_AMOUNTS = ("valor_total_gerado", "valor_total_faturado")
 REPORT_FIELDS = tuple(REPORT_CAPTIONS)
 REPORT_AMOUNTS = ("valor_total_gerado", "vlr_total_faturamento")
 REPORT_TAX_IDS = ("cnpj_do_cliente", "cnpj_de_faturamento")

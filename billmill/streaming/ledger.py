@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.ledger import retire_ids
-from billmill.operators.ledger import apply_net_edits, as_ledger_rows, client_slice, latest_by_natural_key, net_edits
-from billmill.operators.orders import LINE_KEY, NATURAL_KEY, with_order_number
+from billmill.operators.latest import keep_latest
+from billmill.operators.ledger import apply_net_edits, as_ledger_rows, client_slice, net_edits, with_natural_key
+from billmill.operators.orders import LINE_KEY, NATURAL_KEY
 from billmill.schema import BILLING_FIELDS, INT, LONG, record, stored_types
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
@@ -19,7 +20,7 @@ def open_current_lines(ledger: DataFrame, path: str) -> KeyedTable:
     """The table of one row per order and piece of equipment. If it is missing, it starts from the ledger."""
     current = KeyedTable(ledger.sparkSession, path, NATURAL_KEY, CURRENT_LINES)
     if not current.exists():
-        current.put(latest_by_natural_key(ledger.select("id", *BILLING_FIELDS), ["id"]))
+        current.put(keep_latest(with_natural_key(ledger.select("id", *BILLING_FIELDS)), NATURAL_KEY, ["id"]))
     return current
 
 
@@ -28,9 +29,9 @@ def upsert_lines(lines: DataFrame, current: KeyedTable, schedule: Schedule) -> S
     key = list(NATURAL_KEY)
 
     def work(batch_lines: DataFrame, batch: Batch) -> None:
-        newest = latest_by_natural_key(as_ledger_rows(batch_lines), LINE_KEY)
+        newest = keep_latest(with_natural_key(as_ledger_rows(batch_lines)), key, LINE_KEY)
         # While a batch is small, Spark broadcasts its keys and the table is scanned without a shuffle.
-        touched = with_order_number(batch_lines).select(key).distinct()
+        touched = with_natural_key(batch_lines).select(key).distinct()
         held = current.read().where(F.col("file_id").isNotNull()).join(touched, key, "left_semi")
         compared = newest.join(held.select(*key, F.struct(*LINE_KEY).alias("held")), key, "left")
         current.put(compared.where(F.col("held").isNull() | (F.struct(*LINE_KEY) > F.col("held"))), batch)

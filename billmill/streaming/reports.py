@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.cycle import add_to_summaries
-from billmill.operators.reports import SUMMARY_KEYS, summarize
-from billmill.operators.share import filed_lines
-from billmill.schema import REPORT_AMOUNTS
+from billmill.operators.share import filed_subtotals
+from billmill.operators.summaries import summarize
+from billmill.schema import REPORT_AMOUNTS, SUMMARY_KEYS
 from billmill.sources.tables import Batch, KeyedTable
 from billmill.streaming.runner import Schedule
 from billmill.workspace import materialize
@@ -24,7 +24,7 @@ def consolidate(
     """
 
     def work(batch_lines: DataFrame, batch: Batch) -> None:
-        additions = summarize(filed_lines(list_share(), batch_lines), ["folder"])
+        additions = summarize(filed_subtotals(list_share(), batch_lines), ["folder"])
         add_to_summaries(summaries, materialize(additions, "summary-additions"), batch)
 
     return schedule.start(lines.select("share_id", *SUMMARY_KEYS, *REPORT_AMOUNTS), work)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billmill.operators.clients import enrich, with_entry_on
 from billmill.operators.joins import absent_from
+from billmill.operators.latest import keep_latest
 from billmill.operators.numbering import number_lines
 from billmill.operators.orders import new_order_lines, not_in_ledger, with_order_number
 from billmill.operators.partitions import fill_cores
@@ -62,6 +63,26 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*10, Partial", plan_of(history.top_clients_by_month(spark, sample_dir)))
 
 
+def test_older_versions_are_dropped_before_the_shuffle(spark, sample_dir):
+    register = read_input(spark, sample_dir, "client_register")
+    assert re.search(r"WindowGroupLimit.*1, Partial", plan_of(keep_latest(register, ["codigo_cliente"], ["record_id"])))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        orders.billing_summary, orders.extract_counts, share.accrued_billing, share.reconcile_totals,
+        quality.ledger_report_coverage, quality.misaddressed_orders, history.late_billing_by_month,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_lines_are_aggregated_before_they_are_shuffled(spark, sample_dir, query):
+    with settings(spark, AS_IF_HUGE):
+        stages = plan_of(query(spark, sample_dir)).split("Exchange")
+    line_scans = [stage for stage in stages if "_lines.parquet" in stage]
+    assert line_scans and all("partial_" in stage.partition("FileScan")[0] for stage in line_scans)
+
+
 def test_numbering_uses_no_single_task(spark, sample_dir):
     numbered = number_lines(read_input(spark, sample_dir, "report_lines"), "share_id", "n")
     assert "SinglePartition" not in plan_of(numbered)
