@@ -18,6 +18,8 @@ OPTIONS = {
     "folders": {"help": "Parquet table of the client archive's folders"},
     "every": {"help": "polling interval such as '1 minute'; without it the input is drained once"},
     "to": {"help": "folder to write to"},
+    "file_format": {"help": "format of the result", "choices": ["parquet", "csv", "xlsx"]},
+    "ids": {"help": "ids of ledger rows", "type": int, "nargs": "+"},
     "month": {"help": "only this month, as MM-yyyy"},
     "source": {"help": "Parquet data with the ledger's columns"},
     "edits": {"help": "Parquet data of update and delete requests"},
@@ -44,7 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for option, spec in inspect.signature(command).parameters.items():
             if option != "spark":
-                options.add_argument(f"--{option}", required=spec.default is spec.empty, **OPTIONS[option])
+                flag = "--" + option.replace("_", "-")
+                options.add_argument(flag, required=spec.default is spec.empty, **OPTIONS[option])
     return parser
 
 

@@ -20,6 +20,7 @@ from billmill.jobs.scoring import PriceCheck
 from billmill.jobs.share import refresh_workbooks, write_inventory
 from billmill.operators.orders import not_in_ledger, with_order_number
 from billmill.schema import CLIENT_FOLDERS, EXTRACT_LINES, LEDGER, LEDGER_EDITS
+from billmill.sources.csv_drops import drop_writer
 from billmill.sources.database import DatabaseTable
 from billmill.sources.inbox import Inbox
 from billmill.sources.inputs import input_path, read_input
@@ -118,6 +119,11 @@ def watch_edits(spark: SparkSession, ledger: str, edits: str, output: str, every
     apply_edit_requests(requests, open_ledger(spark, ledger), schedule).awaitTermination()
 
 
+def ledger_delete(spark: SparkSession, ledger: str, ids: Sequence[int]) -> None:
+    """Remove a few ledger rows by id, without rewriting the others."""
+    ledger_jobs.delete_few_rows(open_ledger(spark, ledger), ids)
+
+
 def ledger_clear(spark: SparkSession, ledger: str) -> None:
     """Empty the ledger and keep its schema."""
     ledger_jobs.clear(open_ledger(spark, ledger))
@@ -157,12 +163,23 @@ def compact(spark: SparkSession, table: str) -> None:
         print(folder)
 
 
-def query(spark: SparkSession, name: str, data: str, to: str | None = None, param: Sequence[str] = ()) -> None:
-    """Run a ready-made query, and write its result as Parquet or show its first rows."""
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    to: str | None = None,
+    file_format: str = "parquet",
+    param: Sequence[str] = (),
+) -> None:
+    """Run a ready-made query, and write its result to a folder or show its first rows."""
     chosen = catalog.ready_made_queries()[name]
     result = chosen(spark, data, **catalog.parse_parameters(chosen, param))
     if to is None:
         result.show()
+    elif file_format == "xlsx":
+        WorkbookExport(to).any_table(result, name)
+    elif file_format == "csv":
+        drop_writer(result).save(to)
     else:
         result.write.parquet(to)
 

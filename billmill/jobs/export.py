@@ -2,7 +2,7 @@
 
 A report with more lines than a sheet holds goes on in further volumes, each written by a task of
 its own. Each summary row is in the volume where its group first appears, and the total is in the
-first. Every export returns one row per report: its keys, ``workbooks``, ``detail_rows``,
+first. An export of reports returns one row for each: its keys, ``workbooks``, ``detail_rows``,
 ``summary_rows`` and both totals.
 """
 
@@ -20,7 +20,7 @@ from billmill.operators.sheets import ORDER_REPORT_SHEET
 from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.schema import REPORT_CAPTIONS, SUMMARY_AMOUNTS, SUMMARY_CAPTIONS, SUMMARY_KEYS
 from billmill.sources.workbook_writer import MAX_SHEET_ROWS, Sheet, path_segment, write_workbooks
-from billmill.workspace import materialize, materialize_measured
+from billmill.workspace import materialize, materialize_measured, run_folder
 
 CONSOLIDATION_SHEET = "RELATÓRIO"
 SUMMARY_SHEET = "SÍNTESE"
@@ -29,7 +29,7 @@ VOLUME_MARK = "~volume"
 
 @dataclass(frozen=True)
 class WorkbookExport:
-    """Writes workbooks to ``{client}/{month}`` below ``folder``, replacing those of the same name."""
+    """Writes workbooks below ``folder``, reports in ``{client}/{month}``, replacing those of the same name."""
 
     folder: str
     # A sheet also needs a row for the captions, and one for the total.
@@ -51,6 +51,23 @@ class WorkbookExport:
         report = _path(F.col("client_folder"), F.col("month_year"), F.concat_ws("_", "order_number", "client_folder"))
         return self._write(detail, keys, report, "file_id", ORDER_REPORT_SHEET.name)
 
+    def any_table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Any rows of plain values, under their column names, as one or more ``{name}-{part}.xlsx``.
+
+        The rows are first written as Parquet files of at most a sheet each, and each of those
+        becomes a workbook. Returns each workbook's ``path`` and ``row_counts``.
+        """
+        spark, parts = rows.sparkSession, run_folder(rows.sparkSession, "sheets")
+        rows.hint("rebalance").write.option("maxRecordsPerFile", self.lines_per_workbook).parquet(parts)
+        part = F.regexp_replace("_metadata.file_name", r"\Apart-(\d+)-.*c(\d+)\..*", "$1-$2")
+        placed = spark.read.parquet(parts).select(
+            "*",
+            F.concat(F.lit(f"{name}-"), part, F.lit(paths.WORKBOOK_SUFFIX)).alias("path"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+        sheet = Sheet(ORDER_REPORT_SHEET.name, placed, {column: column for column in rows.columns}, ["_row"])
+        return materialize(write_workbooks([sheet], self.folder), "workbooks")
+
     def _write(self, detail: DataFrame, keys: list[str], report: Column, source_id: str, sheet: str) -> DataFrame:
         """``report`` is the path, without ending, that the ``keys`` lead to. Lines go by ``source_id`` and row."""
         detail = self._in_volumes(detail, keys, source_id)

@@ -1,6 +1,7 @@
 """Loading and correcting the ledger. After a failure of any of these jobs, the ledger is as it was."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from billmill.operators.ledger import (
     without_ids,
 )
 from billmill.operators.orders import first_deliveries, from_accepted_files, lines_of, new_order_lines
-from billmill.schema import LOADED_FIELDS, TRACED_LEDGER, require_columns
+from billmill.schema import LEDGER, LOADED_FIELDS, TRACED_LEDGER, require_columns
 from billmill.sources.database import DatabaseTable
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.workspace import run_together
@@ -28,10 +29,17 @@ log = logging.getLogger(__name__)
 
 
 def open_ledger(spark: SparkSession, path: str, start_from: str | None = None) -> KeyedTable:
-    """The ledger at ``path``. If there is none yet, it is empty or starts with the Parquet data ``start_from``."""
+    """The ledger at ``path``. If there is none yet, it is empty or starts with the rows at ``start_from``.
+
+    Plain Parquet data stays where it is and must not change afterwards. Another ledger is copied.
+    """
     ledger = KeyedTable(spark, path, ["id"], TRACED_LEDGER)
-    if start_from is not None:
-        ledger.adopt(start_from)
+    if start_from is not None and not ledger.exists():
+        other_ledger = Table(spark, start_from, LEDGER)
+        if other_ledger.exists():
+            ledger.append(other_ledger.read())
+        else:
+            ledger.adopt(start_from)
     return ledger
 
 
@@ -89,11 +97,18 @@ def clear(ledger: Table) -> None:
 
 
 def delete_rows(ledger: Table, ids: DataFrame) -> DataFrame:
-    """Remove the rows whose ``id`` is among ``ids``."""
+    """Write the ledger anew without the rows whose ``id`` is among ``ids``."""
     retire_ids(ledger)
     return ledger.replace(without_ids(ledger.read(), ids))
 
 
+def delete_few_rows(ledger: KeyedTable, ids: Sequence[int]) -> None:
+    """Remove single rows. Only their ids are written, and the rows leave the files at the next compaction."""
+    retire_ids(ledger)
+    rows = ledger.read()
+    ledger.put(rows.limit(0), clearing=rows.where(F.col("id").isin(list(ids))))
+
+
 def apply_edits(ledger: Table, edits: DataFrame) -> DataFrame:
     """Apply a backlog of update and delete requests."""
     retire_ids(ledger)

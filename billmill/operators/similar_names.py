@@ -9,7 +9,7 @@ are cut again without it, until the crowd has dissolved. No qualifying pair is l
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.functions.similarity import edit_score, fewest_edits, letter_signature
@@ -21,15 +21,22 @@ from billmill.workspace import materialize, materialize_measured
 CHARACTERS_PER_EDIT = 10
 CROWD_SIZE = 2000
 
+# The shifted pieces of a name grow with the cube of its length, so from this length on places are ignored.
+LONG_NAME = 300
+
 
 def similar_name_pairs(names: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """``name_a``, ``name_b`` and ``score`` for the comparable forms of ``client_name`` that score 90 or more."""
     cleaned = names.select(comparable_name("client_name").alias("name")).where("name != ''").distinct()
     cleaned = cleaned.withColumns({"length": F.length("name"), "letters": letter_signature("name")})
-    cleaned = materialize(cleaned, "names")
-    longer = _uncut(cleaned.withColumn("span", F.col("length")))
-    shorter = _uncut(_with_partner_lengths(cleaned))
-    return _verified(reduce(DataFrame.unionByName, _candidates(longer, shorter, crowd_size)))
+    is_long = F.col("length") >= LONG_NAME
+    cleaned, seen = materialize_measured(cleaned, "names", long_names=F.count_if(is_long))
+    usual = cleaned.where(~is_long)
+    longer = _uncut(usual.withColumn("span", F.col("length")))
+    candidates = list(_candidates(longer, _uncut(_with_partner_lengths(usual)), crowd_size))
+    if seen["long_names"]:
+        candidates.append(_long_candidates(cleaned))
+    return reduce(DataFrame.union, map(_verified, candidates)).distinct()
 
 
 def _candidates(longer: DataFrame, shorter: DataFrame, crowd_size: int) -> Iterator[DataFrame]:
@@ -54,6 +61,31 @@ def _candidates(longer: DataFrame, shorter: DataFrame, crowd_size: int) -> Itera
         shorter = materialize(_within(probes, crowds.where("divisible")).distinct(), "crowded-names")
 
 
+def _long_candidates(names: DataFrame) -> DataFrame:
+    """The pairs in which one name is long and the other holds one of its pieces, at any place.
+
+    Pieces that are one character shorter than the characters per edit outnumber the edits. Only
+    hashes of the names are joined, since every piece would otherwise carry its whole name.
+    """
+    size, length = CHARACTERS_PER_EDIT - 1, F.col("length")
+    names = names.withColumn("key", F.xxhash64("name"))
+    longer = names.where(length >= LONG_NAME).withColumn("edits", _allowed_edits(length))
+    shorter = names.where(length >= LONG_NAME - _allowed_edits(F.lit(LONG_NAME)))
+
+    def pieces(rows: DataFrame, step: int, owner: str) -> DataFrame:
+        starts = F.sequence(F.lit(1), length - size + 1, F.lit(step))
+        texts = F.array_distinct(F.transform(starts, lambda start: F.substr("name", start, F.lit(size))))
+        return rows.select(F.col("key").alias(owner), F.explode(texts).alias("piece"))
+
+    pairs = join_salted(pieces(shorter, 1, "key"), pieces(longer, size, "long_key"), ["piece"]).drop("piece").distinct()
+    pairs = join_shuffled(pairs, _as_probes(shorter), ["key"])
+    return join_shuffled(pairs, longer.withColumnRenamed("key", "long_key"), ["long_key"])
+
+
+def _allowed_edits(length: Column) -> Column:
+    return F.floor(length / CHARACTERS_PER_EDIT).cast("int")
+
+
 def _within(pieces: DataFrame, crowds: DataFrame) -> DataFrame:
     return join_lookup(pieces, crowds, ["key"], "left_semi")
 
@@ -67,7 +99,7 @@ def _with_partner_lengths(names: DataFrame) -> DataFrame:
 
 def _uncut(names: DataFrame) -> DataFrame:
     """The names before any cut: all of each is its ``rest``, and its ``key`` stands for its span alone."""
-    edits = F.floor(F.col("span") / CHARACTERS_PER_EDIT).cast("int")
+    edits = _allowed_edits(F.col("span"))
     return names.withColumns({"edits": edits, "rest": F.col("name"), "key": F.xxhash64("span")}).where("edits > 0")
 
 
@@ -102,17 +134,13 @@ def _as_probes(probes: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
-    """The candidates that are in fact within the allowed edits, each pair once."""
+    """The candidates that are in fact within the allowed edits."""
     length, edits = F.col("length"), F.col("edits")
     at_least = fewest_edits(F.col("letters"), length, F.col("other_letters"), F.col("other_length"))
     once = (F.col("other_length") < length) | (F.col("other_name") < F.col("name"))
     distance = F.call_function("levenshtein", F.col("name"), F.col("other_name"), edits)
-    return (
-        candidates.where((at_least <= edits) & once & (distance >= 0))
-        .select(
-            F.least("name", "other_name").alias("name_a"),
-            F.greatest("name", "other_name").alias("name_b"),
-            edit_score(distance, length).alias("score"),
-        )
-        .distinct()
+    return candidates.where((at_least <= edits) & once & (distance >= 0)).select(
+        F.least("name", "other_name").alias("name_a"),
+        F.greatest("name", "other_name").alias("name_b"),
+        edit_score(distance, length).alias("score"),
     )

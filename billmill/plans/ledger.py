@@ -13,12 +13,12 @@ from billmill.operators.reshape import as_clean_text, stack_by_name
 from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.schema import EDITABLE_FIELDS, LEDGER, LEDGER_LISTING, LOADED_FIELDS
 from billmill.sources.database import DatabaseTable
-from billmill.sources.inputs import input_path, read_input, read_inputs, read_whole_extracts
+from billmill.sources.inputs import has_input, input_path, read_input, read_inputs, read_whole_extracts
 from billmill.sources.tables import KeyedTable, Table
 from billmill.workspace import output_folder
 
 MART_CLIENT = "633"
-LAST_QUARTER_TO_REVIEW = (
+YEAR_END_CHECK = (
     "data_de_faturamento BETWEEN DATE '2023-10-01' AND DATE '2023-12-31'"
     " AND (quantidade > 1 OR contrato_legado IS NULL)"
 )
@@ -26,8 +26,9 @@ UPSERT_LISTING = ("codigo_cliente", "nf_de_faturamento", "vlr_total_pedido", "vl
 
 
 def working_ledger(spark: SparkSession, data_dir: str, output: str | None) -> KeyedTable:
-    """The ledger in the output folder, which starts as the data folder's ``billed_ledger``."""
-    return jobs.open_ledger(spark, f"{output_folder(spark, output)}/ledger", input_path(data_dir, "billed_ledger"))
+    """The ledger in the output folder, which starts as the data folder's ``billed_ledger``, or empty without one."""
+    start_from = input_path(data_dir, "billed_ledger") if has_input(spark, data_dir, "billed_ledger") else None
+    return jobs.open_ledger(spark, f"{output_folder(spark, output)}/ledger", start_from)
 
 
 def scan_ledger(
@@ -131,7 +132,7 @@ def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_filter(
-    spark: SparkSession, data_dir: str, output: str | None = None, condition: Column | str = LAST_QUARTER_TO_REVIEW
+    spark: SparkSession, data_dir: str, output: str | None = None, condition: Column | str = YEAR_END_CHECK
 ) -> DataFrame:
     """Select the ledger rows that meet an analyst's ``condition``.
 

@@ -87,7 +87,7 @@ USING (order_number)
 
 STORED_ORDERS = f"SELECT DISTINCT order_number FROM {VALID_LEDGER}"
 
-ROWS_TO_REVIEW = f"""
+YEAR_END_ROWS = f"""
 {LEDGER_ROWS} WHERE data_de_faturamento >= '2023-10-01' AND data_de_faturamento <= '2023-12-31'
     AND (quantidade > 1 OR contrato_legado IS NULL)
 """

@@ -74,10 +74,12 @@ def order_report_detail(spark: SparkSession, data_dir: str, output: str | None =
 
     The two totals become amounts, the four dates become days, tax ids get their printed form and a
     missing contract becomes ``0``. The table ``report_detail`` holds the lines under the captions
-    that the client sees, sorted by order. They are returned under their field names.
+    that the client sees, sorted by order. They are returned under their field names. If the extract
+    table lacks columns that the report needs, the error names all of them.
     """
-    lines = orders.new_order_lines(*read_inputs(spark, data_dir, *INBOX_AND_LEDGER))
-    detail = reports.with_captions(reports.report_detail(lines, keep=LINE_KEY))
+    files, ledger = read_inputs(spark, data_dir, "extract_files", "billed_ledger")
+    lines = read_input(spark, data_dir, "extract_lines", required=REPORT_SOURCE_FIELDS)
+    detail = reports.with_captions(reports.report_detail(orders.new_order_lines(files, lines, ledger), keep=LINE_KEY))
     by_order = Layout(sort_by=[REPORT_CAPTIONS["pedido_faturamento"], "row_no"])
     table = Table(spark, f"{output_folder(spark, output)}/report_detail", layout=by_order)
     return reports.without_captions(table.replace(detail))

@@ -32,6 +32,10 @@ class Folder:
         """Whether the folder holds a file or subfolder of that name."""
         return self._fs.exists(self._at(name))
 
+    def is_empty(self, name: str) -> bool:
+        """Whether there is nothing of that name, or only a subfolder without content."""
+        return not (self.exists(name) and self._fs.listStatusIterator(self._at(name)).hasNext())
+
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder, sorted; none if it is missing."""
         if not self.exists(subfolder):

@@ -1,11 +1,12 @@
 """The inbox: a data folder with the tables ``extract_files`` and ``extract_lines``."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmill.schema import INPUT_TABLES, no_rows
+from billmill.schema import INPUT_TABLES, REPORT_SOURCE_FIELDS, no_rows
 from billmill.session import WIDE_ROW_SETTINGS, default_settings
 from billmill.sources.files import Folder
 from billmill.sources.inputs import input_path, read_input
@@ -33,8 +34,8 @@ class Inbox:
         return listed.where(~F.col("_metadata.file_path").rlike("|".join(unfinished))) if unfinished else listed
 
     def lines(self) -> DataFrame:
-        """The lines of all files."""
-        return self._read(LINES)
+        """The lines of all files. Fails if the stored lines lack fields that the report needs."""
+        return self._read(LINES, REPORT_SOURCE_FIELDS)
 
     def extracts(self) -> tuple[DataFrame, DataFrame]:
         """The files and the lines, read in the order that guarantees every file its lines."""
@@ -61,7 +62,7 @@ class Inbox:
     def _move_in(self, name: str, drop: str) -> None:
         self._folder.move(f"_aside/{name}/{drop}", f"{input_path('.', name)}/{drop}")
 
-    def _read(self, name: str) -> DataFrame:
-        if self._folder.exists(input_path(".", name)):
-            return read_input(self.spark, self.path, name)
+    def _read(self, name: str, required: Sequence[str] = ()) -> DataFrame:
+        if not self._folder.is_empty(input_path(".", name)):
+            return read_input(self.spark, self.path, name, required)
         return no_rows(self.spark, INPUT_TABLES[name])

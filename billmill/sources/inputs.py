@@ -1,19 +1,38 @@
 """The input tables of a data folder. :mod:`billmill.schema` declares their columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billmill.operators.partitions import fill_cores
-from billmill.schema import INPUT_TABLES
+from billmill.schema import INPUT_TABLES, REPORT_SOURCE_FIELDS, require_columns
+from billmill.sources.files import Folder
+from billmill.sources.tables import Table
 
 
 def input_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table: one Parquet file, or a folder of them."""
+    """Where a data folder keeps the table: a Parquet file, a folder of them, or a :class:`Table` that jobs maintain."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name), recursiveFileLookup=True)
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has the table."""
+    return Folder(spark, str(data_dir)).exists(input_path(".", name))
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read an input table with its declared schema.
+
+    A declared column that the files lack reads as null. If that would pass unnoticed, list the
+    column as ``required``: the stored schema is then checked, and every missing name is reported.
+    """
+    path = input_path(data_dir, name)
+    maintained = Table(spark, path, INPUT_TABLES[name])
+    if maintained.exists():
+        return maintained.read()
+    if required:
+        require_columns(spark.read.parquet(path, recursiveFileLookup=True), required)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path, recursiveFileLookup=True)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -22,8 +41,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_whole_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract lines, for a job that writes all their columns again, which costs far more than reading them."""
-    return fill_cores(read_input(spark, data_dir, "extract_lines"), "file_id", "row_no")
+    """The extract lines, checked to have the report's fields, for a job that writes all their columns again.
+
+    Writing a wide row costs far more than reading it, so a small table is spread over the cores.
+    """
+    return fill_cores(read_input(spark, data_dir, "extract_lines", REPORT_SOURCE_FIELDS), "file_id", "row_no")
 
 
 def read_whole_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from billmill.operators.joins import join_lookup
 from billmill.operators.partitions import spread_by
 from billmill.schema import INT, LONG, TEXT, record
-from billmill.workspace import materialize, ship_code_with_tasks
+from billmill.workspace import materialize, materialize_measured, ship_code_with_tasks
 
 MAX_COLUMNS = 16_384
 ROWS_PER_BATCH = 4096
@@ -47,6 +47,14 @@ ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]{1,7})")
 ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
 
+class _Record(NamedTuple):
+    sheet_name: str | None
+    row_no: int | None = None
+    cells: list[str | None] | None = None
+    are_numbers: list[bool] | None = None
+    error: str | None = None
+
+
 class Workbooks(NamedTuple):
     """The content of many files. A file is either wholly in ``rows`` and ``sheets`` or in ``unreadable``."""
 
@@ -75,13 +83,18 @@ def read_workbooks(files: DataFrame) -> Workbooks:
     """
     ship_code_with_tasks()
     contents = spread_by(files.select("workbook_id", "content"), "workbook_id")
-    records = materialize(contents.mapInArrow(_parse_batches, RECORDS), "workbooks")
-    unreadable = records.where(F.col("error").isNotNull()).select("workbook_id", "error")
-    readable = join_lookup(records.drop("error"), unreadable, ["workbook_id"], "left_anti")
+    has_failed = F.col("error").isNotNull()
+    failed_midway = has_failed & F.col("sheet_name").isNotNull()
+    parsed = contents.mapInArrow(_parse_batches, RECORDS)
+    records, seen = materialize_measured(parsed, "workbooks", half_read=F.count_if(failed_midway))
+    readable = records.where(~has_failed).drop("error")
+    if seen["half_read"]:
+        half_read = materialize(records.where(failed_midway).select("workbook_id"), "half-read-workbooks")
+        readable = join_lookup(readable, half_read, ["workbook_id"], "left_anti")
     return Workbooks(
         rows=readable.where(F.col("row_no").isNotNull()),
         sheets=readable.where(F.col("row_no").isNull()).select("workbook_id", "sheet_name"),
-        unreadable=unreadable,
+        unreadable=records.where(has_failed).select("workbook_id", "error"),
     )
 
 
@@ -93,7 +106,9 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 
 
-def _parse(content: bytes) -> Iterator[tuple]:
+def _parse(content: bytes) -> Iterator[_Record]:
+    """The records of one file, as they are read. An error names the sheet that was reached, if any."""
+    sheet_name = None
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         book = _related(archive, "")["officeDocument"]
@@ -101,13 +116,13 @@ def _parse(content: bytes) -> Iterator[tuple]:
         texts = list(map(_text, _elements(archive, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
         for sheet in _elements(archive, book, "sheet"):
             about = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
-            yield about["name"], None, None, None, None
-            row_no = 0
+            sheet_name, row_no = about["name"], 0
+            yield _Record(sheet_name)
             for row in _elements(archive, parts[about["id"]], "row"):
                 row_no, cells, are_numbers = _row(row, row_no + 1, texts)
-                yield about["name"], row_no, cells, are_numbers, None
+                yield _Record(sheet_name, row_no, cells, are_numbers)
     except DAMAGE as error:
-        yield None, None, None, None, f"{type(error).__name__}: {error}"
+        yield _Record(sheet_name, error=f"{type(error).__name__}: {error}")
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:

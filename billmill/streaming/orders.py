@@ -15,6 +15,7 @@ from billmill.operators.orders import order_numbers, with_order_number
 from billmill.operators.quality import order_verdicts
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
+from billmill.workspace import materialize
 
 
 def run_intake(
@@ -28,7 +29,7 @@ def run_intake(
 
     def work(batch_lines: DataFrame, _: Batch) -> None:
         arrived = list_files().join(batch_lines.select("file_id").distinct(), "file_id", "left_semi")
-        intake.run(arrived, batch_lines)
+        intake.run(materialize(arrived, "arrived-files"), batch_lines)
 
     return schedule.start(lines, work)
 

@@ -2,11 +2,12 @@
 
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 
 from billmill import commands
-from billmill.catalog import ready_made_queries
+from billmill.catalog import public_functions, ready_made_queries
 from billmill.cli import main
 from billmill.jobs.ledger import open_ledger
 from billmill.plans import ledger_sql
@@ -22,7 +23,7 @@ MID_MARCH = 1_710_500_000
 
 
 def run(command, **options):
-    main([command, *(f"--{name}={value}" for name, value in options.items())])
+    main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
 def drop_extract(path, *lines, minute=0):
@@ -45,6 +46,7 @@ def summary_total(path):
 @pytest.mark.parametrize("command", ["cycle", "watch"])
 def test_from_extracts_to_client_workbooks(spark, tmp_path, command):
     mail, places = tmp_path / "mail", {name: tmp_path / name for name in ("inbox", "ledger", "output")}
+    run(command, **places)
     drop_extract(mail / "a b.xlsx", [7, "633", "ALFA", "P", "1", 1234.5])
     drop_extract(mail / "~$a b.xlsx", [9, "633", "ALFA", "P", "1", 1])
     run("receive", workbooks=mail, inbox=places["inbox"])
@@ -89,6 +91,7 @@ def test_ledger_commands(spark, tmp_path, awkward_dir):
 
     started = rows_after("ledger-start", source=f"{awkward_dir}/billed_ledger.parquet")
     assert 0 < rows_after("ledger-edit", edits=f"{awkward_dir}/ledger_edits.parquet") < started
+    assert rows_after("ledger-delete", ids=99) - rows_after("ledger-delete", ids=100) == 1
     assert rows_after("ledger-clear") == 0
     assert rows_after("ledger-load", inbox=awkward_dir) > rows_after("ledger-rebuild", inbox=awkward_dir) > 0
 
@@ -168,6 +171,17 @@ def test_queries_run_by_name(spark, tmp_path, sample_dir):
     assert set(values(spark.read.parquet(f"{tmp_path}/top"), "place")) == {1, 2}
 
 
+def test_a_result_is_the_same_in_every_format(spark, tmp_path, sample_dir):
+    for file_format in ("parquet", "csv", "xlsx"):
+        run("query", name="distinct_orders", data=sample_dir, to=tmp_path / file_format, file_format=file_format)
+    expected = values(spark.read.parquet(f"{tmp_path}/parquet"))
+    assert values(spark.read.csv(f"{tmp_path}/csv", "order_number bigint", header=True)) == expected
+    (path,) = (tmp_path / "xlsx").iterdir()
+    caption, *numbers = (cells[1][1] for cells in read_cells(path.read_bytes())["CONSOLIDADO"].values())
+    assert (path.name, caption) == ("distinct_orders-00000-000.xlsx", "order_number")
+    assert sorted(map(int, numbers)) == expected
+
+
 @pytest.mark.parametrize(
     ("options", "hint"),
     [
@@ -187,3 +201,10 @@ def test_queries_are_listed_and_described(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(ready_made_queries())
     run("queries", name="datamart_load")
     assert "--param client_code=" in capsys.readouterr().out
+
+
+def test_the_documentation_names_every_query_and_command():
+    root = Path(__file__).parents[1]
+    listed, readme = (root / "docs/queries.md").read_text(), (root / "README.md").read_text()
+    assert [name for name in ready_made_queries() if f"`{name}`" not in listed] == []
+    assert [name for name in public_functions(commands) if f"`{name.replace('_', '-')}`" not in readme] == []

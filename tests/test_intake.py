@@ -2,18 +2,20 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from billmill.jobs.cycle import BillingCycle
 from billmill.jobs.delivery import OrderDelivery
 from billmill.jobs.intake import Intake
-from billmill.jobs.ledger import open_ledger
+from billmill.jobs.ledger import delete_few_rows, open_ledger
 from billmill.operators.reports import report_detail
 from billmill.plans import orders
 from billmill.schema import REPORT_CAPTIONS, MissingColumnsError
 from billmill.sources.files import Folder
+from billmill.sources.inbox import Inbox
 from billmill.sources.tables import Table
-from tests.support import extract_file, extract_line, files_below, table, values, write_tables
+from tests.support import arrow_table, extract_file, extract_line, files_below, table, values, write_tables
 
 FILES = [extract_file(1), extract_file(2), extract_file(3, "~$lock.xlsx")]
 LINES = [
@@ -138,6 +140,26 @@ def test_every_missing_report_column_is_named(inbox):
     assert error.value.missing == ["obra", "vlr_total_pedido"]
 
 
+@pytest.mark.parametrize("query", [orders.order_report_detail, orders.billing_cycle_run])
+def test_columns_that_the_stored_extracts_lack_are_not_taken_for_nulls(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path, extract_files=FILES)
+    pq.write_table(arrow_table("extract_lines", LINES).drop(["obra", "indexador"]), tmp_path / "extract_lines.parquet")
+    with pytest.raises(MissingColumnsError, match="obra, indexador"):
+        query(spark, data_dir)
+
+
+def test_queries_follow_a_ledger_from_missing_to_maintained(spark, tmp_path):
+    for name, rows in (("extract_files", FILES), ("extract_lines", LINES)):
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    assert values(orders.new_order_intake(spark, tmp_path), "order_number") == [7, 8]
+
+    ledger = open_ledger(spark, tmp_path / "billed_ledger.parquet")
+    Intake(spark, ledger, tmp_path / "output").run(*Inbox(spark, tmp_path).extracts())
+    assert values(orders.missing_orders(spark, tmp_path)) == [9, 10]
+    delete_few_rows(ledger, values(ledger.read().where("pedido_faturamento = '8'"), "id"))
+    assert values(orders.new_order_intake(spark, tmp_path), "order_number") == [8]
+
+
 def test_amounts_that_are_numbers_keep_their_value(inbox):
     lines = inbox()[1].drop("vlr_total_pedido").selectExpr("*", "1234.5D AS vlr_total_pedido")
     assert set(values(report_detail(lines), "valor_total_gerado")) == {Decimal("1234.50")}

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from billmill.operators.folder_match import BROADCAST_BYTES, match_folders
-from billmill.operators.similar_names import CROWD_SIZE, similar_name_pairs
+from billmill.operators.similar_names import CROWD_SIZE, LONG_NAME, similar_name_pairs
 from billmill.operators.weighted_match import FOLDER_PAGE_BYTES, match_folders_weighted, weighted_similarity
 from tests.support import levenshtein, values
 
@@ -116,3 +116,20 @@ def test_no_similar_pair_is_missed(spark, stems, crowd_size):
     ]
     found = similar_name_pairs(frame(spark, "client_name", [*names, None, " ", names[0].upper()]), crowd_size)
     assert values(found, "name_a", "name_b") == expected != []
+
+
+def test_similar_pairs_on_both_sides_of_the_length_where_the_method_changes(spark):
+    chance = random.Random(7)
+    stem = "".join(chance.choices("abcdefghij", k=2 * LONG_NAME))
+    lengths = [LONG_NAME + more for more in (-31, -30, -1, 0, 20)]
+    names = sorted({misspelt(stem[:length], chance, edits) for length in lengths for edits in (0, 12)})
+    expected = [(a, b) for a, b in combinations(names, 2) if 10 * levenshtein(a, b) <= max(len(a), len(b))]
+    assert values(similar_name_pairs(frame(spark, "client_name", names)), "name_a", "name_b") == expected != []
+
+
+def test_very_long_names_are_compared_whole(spark):
+    name = "".join(random.Random(8).choices("abcdefghij", k=3000))
+    every_tenth_changed = "".join("x" if place % 10 == 9 else letter for place, letter in enumerate(name))
+    other_ending = name[:2699] + "y" * 301
+    found = similar_name_pairs(frame(spark, "client_name", [name, every_tenth_changed, other_ending]))
+    assert values(found) == [(name, every_tenth_changed, 90)]

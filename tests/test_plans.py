@@ -48,7 +48,7 @@ QUERIES = {
     ledger.ledger_apply_edits: ledger_sql.EDITED_ROWS,
     ledger.ledger_rebuild: ledger_sql.REBUILT_ORDERS,
     ledger.distinct_orders: ledger_sql.STORED_ORDERS,
-    ledger.query_filter: ledger_sql.ROWS_TO_REVIEW,
+    ledger.query_filter: ledger_sql.YEAR_END_ROWS,
     ledger.format_cells: ledger_sql.LEDGER_AS_TEXT,
     ledger.billing_summary_total: ledger_sql.LEDGER_TOTALS,
     ledger.union_by_name: ledger_sql.LINE_HISTORY,

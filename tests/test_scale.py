@@ -80,7 +80,7 @@ def test_lines_are_aggregated_before_they_are_shuffled(spark, sample_dir, query)
     with settings(spark, AS_IF_HUGE):
         stages = plan_of(query(spark, sample_dir)).split("Exchange")
     line_scans = [stage for stage in stages if "_lines.parquet" in stage]
-    assert line_scans and all("partial_" in stage.partition("FileScan")[0] for stage in line_scans)
+    assert line_scans and all("Aggregate(" in stage.partition("FileScan")[0] for stage in line_scans)
 
 
 def test_numbering_uses_no_single_task(spark, sample_dir):

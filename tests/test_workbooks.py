@@ -191,6 +191,13 @@ def test_order_workbooks_on_a_share_read_back_as_the_lines_they_were_made_from(s
     assert_matches_sql(lines.select(*REPORT_FIELDS), data_dir, f"SELECT {', '.join(REPORT_FIELDS)} FROM report_lines")
 
 
+def test_a_long_table_is_cut_into_workbooks(spark, tmp_path):
+    WorkbookExport(str(tmp_path), lines_per_workbook=10).any_table(spark.range(25), "ids")
+    books = [plain_rows(read_cells(path.read_bytes())["CONSOLIDADO"])[1:] for path in tmp_path.iterdir()]
+    assert sorted(map(len, books)) == [5, 10, 10]
+    assert sorted(int(value) for rows in books for (value,) in rows) == list(range(25))
+
+
 def test_no_folder_name_leads_outside_the_target_or_to_another_report(spark, tmp_path, awkward_dir):
     written = values(client_workbook_export(spark, awkward_dir, tmp_path / "a/b"), "detail_rows")
     paths = list(tmp_path.rglob("*.xlsx"))
