@@ -137,9 +137,9 @@ def _verified(candidates: DataFrame) -> DataFrame:
     """The candidates that are in fact within the allowed edits."""
     length, edits = F.col("length"), F.col("edits")
     at_least = fewest_edits(F.col("letters"), length, F.col("other_letters"), F.col("other_length"))
-    once = (F.col("other_length") < length) | (F.col("other_name") < F.col("name"))
+    other_is_first = F.struct("other_length", "other_name") < F.struct("length", "name")
     distance = F.call_function("levenshtein", F.col("name"), F.col("other_name"), edits)
-    return candidates.where((at_least <= edits) & once & (distance >= 0)).select(
+    return candidates.where((at_least <= edits) & other_is_first & (distance >= 0)).select(
         F.least("name", "other_name").alias("name_a"),
         F.greatest("name", "other_name").alias("name_b"),
         edit_score(distance, length).alias("score"),
