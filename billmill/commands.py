@@ -3,8 +3,9 @@
 import os
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill import catalog
@@ -19,15 +20,16 @@ from billmill.jobs.ledger import open_ledger
 from billmill.jobs.scoring import PriceCheck
 from billmill.jobs.share import refresh_workbooks, write_inventory
 from billmill.operators.orders import not_in_ledger, with_order_number
-from billmill.schema import CLIENT_FOLDERS, EXTRACT_LINES, LEDGER, LEDGER_EDITS
+from billmill.schema import CLIENT_FOLDERS, EXTRACT_LINES, LEDGER, LEDGER_EDITS, REPORT_LINES
 from billmill.sources.csv_drops import drop_writer
 from billmill.sources.database import DatabaseTable
 from billmill.sources.inbox import Inbox
 from billmill.sources.inputs import input_path, read_input
 from billmill.sources.listings import list_share, read_report_lines
 from billmill.sources.tables import Table
-from billmill.streaming.ledger import apply_edit_requests
-from billmill.streaming.orders import run_intake
+from billmill.streaming.ledger import apply_edit_requests, feed_mart, open_current_lines, upsert_lines
+from billmill.streaming.orders import announce_new_orders, open_announced, open_verdicts, run_intake, validate_extracts
+from billmill.streaming.reports import consolidate_lines, open_summaries
 from billmill.streaming.runner import Schedule, watch_folder
 
 # The database login comes from the environment, so that it shows in no list of processes.
@@ -49,14 +51,6 @@ def cycle(spark: SparkSession, inbox: str, ledger: str, output: str) -> None:
     BillingCycle(spark, open_ledger(spark, ledger), output).run(*Inbox(spark, inbox).extracts())
 
 
-def watch(spark: SparkSession, inbox: str, ledger: str, output: str, every: str | None = None) -> None:
-    """Run the cycle as a stream that reads only the extracts it has not seen."""
-    extracts = Inbox(spark, inbox)
-    job = BillingCycle(spark, open_ledger(spark, ledger), output)
-    lines = watch_folder(spark, extracts.lines_path, EXTRACT_LINES)
-    run_intake(lines, extracts.files, job, Schedule(f"{output}/_progress", every)).awaitTermination()
-
-
 def deliver(spark: SparkSession, inbox: str, ledger: str, output: str, folders: str) -> None:
     """Take in new orders, format their reports and file each under the most similar client folder."""
     job = OrderDelivery(spark, open_ledger(spark, ledger), output, spark.read.schema(CLIENT_FOLDERS).parquet(folders))
@@ -112,13 +106,6 @@ def ledger_edit(spark: SparkSession, ledger: str, edits: str) -> None:
     ledger_jobs.apply_edits(open_ledger(spark, ledger), spark.read.schema(LEDGER_EDITS).parquet(edits))
 
 
-def watch_edits(spark: SparkSession, ledger: str, edits: str, output: str, every: str | None = None) -> None:
-    """Apply update and delete requests as a stream, however late or often they come."""
-    requests = watch_folder(spark, edits, LEDGER_EDITS)
-    schedule = Schedule(f"{output}/_edit_progress", every)
-    apply_edit_requests(requests, open_ledger(spark, ledger), schedule).awaitTermination()
-
-
 def ledger_delete(spark: SparkSession, ledger: str, ids: Sequence[int]) -> None:
     """Remove a few ledger rows by id, without rewriting the others."""
     ledger_jobs.delete_few_rows(open_ledger(spark, ledger), ids)
@@ -155,6 +142,52 @@ def check_prices(spark: SparkSession, inbox: str, ledger: str, output: str) -> N
     PriceCheck(spark, output).check(lines).where("suspect").show()
 
 
+def watch(spark: SparkSession, inbox: str, ledger: str, output: str, every: str | None = None) -> None:
+    """Run the cycle as a stream that reads only the extracts it has not seen."""
+    extracts = Inbox(spark, inbox)
+    job = BillingCycle(spark, open_ledger(spark, ledger), output)
+    run_intake(_new_lines(extracts), extracts.files, job, _schedule(output, "cycle", every)).awaitTermination()
+
+
+def watch_orders(spark: SparkSession, inbox: str, ledger: str, output: str, every: str | None = None) -> None:
+    """Add each arriving order that the ledger lacked at the start to announced_orders, exactly once."""
+    lines, stored = _new_lines(Inbox(spark, inbox)), open_ledger(spark, ledger).read()
+    announced = open_announced(spark, output)
+    announce_new_orders(lines, stored, announced, _schedule(output, "orders", every)).awaitTermination()
+
+
+def watch_verdicts(spark: SparkSession, inbox: str, output: str, every: str | None = None) -> None:
+    """Keep file_verdicts current: whether all lines of each file have an order number."""
+    lines, verdicts = _new_lines(Inbox(spark, inbox)), open_verdicts(spark, output)
+    validate_extracts(lines, verdicts, _schedule(output, "verdicts", every)).awaitTermination()
+
+
+def watch_corrections(spark: SparkSession, inbox: str, ledger: str, output: str, every: str | None = None) -> None:
+    """Keep current_lines current: the newest row of each order and piece, starting from the ledger."""
+    current = open_current_lines(open_ledger(spark, ledger).read(), output)
+    upsert_lines(_new_lines(Inbox(spark, inbox)), current, _schedule(output, "corrections", every)).awaitTermination()
+
+
+def watch_edits(spark: SparkSession, ledger: str, edits: str, output: str, every: str | None = None) -> None:
+    """Apply update and delete requests as a stream, however late or often they come."""
+    requests = watch_folder(spark, edits, LEDGER_EDITS)
+    apply_edit_requests(requests, open_ledger(spark, ledger), _schedule(output, "edits", every)).awaitTermination()
+
+
+def watch_reports(spark: SparkSession, data: str, output: str, every: str | None = None) -> None:
+    """Keep folder_summaries current while files are added to the folder report_lines."""
+    lines = watch_folder(spark, input_path(data, "report_lines"), REPORT_LINES)
+    share_files = partial(read_input, spark, data, "share_files")
+    summaries = open_summaries(spark, output)
+    consolidate_lines(lines, share_files, summaries, _schedule(output, "reports", every)).awaitTermination()
+
+
+def watch_mart(spark: SparkSession, source: str, mart: str, client: str, every: str | None = None) -> None:
+    """Feed a client's data mart from a folder to which ledger rows are added."""
+    rows = watch_folder(spark, source, LEDGER)
+    feed_mart(rows, client, open_mart(spark, mart), _schedule(mart, "feed", every)).awaitTermination()
+
+
 def compact(spark: SparkSession, table: str) -> None:
     """Rewrite a table after many small writes, and print the folders that it no longer needs."""
     stored = Table(spark, table)
@@ -190,6 +223,14 @@ def queries(name: str | None = None) -> None:
     print(catalog.describe(known[name]) if name else catalog.overview(known))
 
 
+def _new_lines(inbox: Inbox) -> DataFrame:
+    return watch_folder(inbox.spark, inbox.lines_path, EXTRACT_LINES)
+
+
+def _schedule(folder: str, stream: str, every: str | None) -> Schedule:
+    return Schedule(f"{folder}/_progress/{stream}", every)
+
+
 def _database_ledger(spark: SparkSession, url: str, table: str) -> DatabaseTable:
     login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
     return DatabaseTable(spark, url, table, LEDGER, login)

@@ -16,9 +16,9 @@ from billmill.workspace import materialize
 CURRENT_LINES = record(order_number=LONG, file_id=LONG, row_no=INT, **stored_types(BILLING_FIELDS))
 
 
-def open_current_lines(ledger: DataFrame, path: str) -> KeyedTable:
-    """The table of one row per order and piece of equipment. If it is missing, it starts from the ledger."""
-    current = KeyedTable(ledger.sparkSession, path, NATURAL_KEY, CURRENT_LINES)
+def open_current_lines(ledger: DataFrame, output: str) -> KeyedTable:
+    """The table ``current_lines`` in ``output``, with one row per order and piece. A new one starts from the ledger."""
+    current = KeyedTable(ledger.sparkSession, f"{output}/current_lines", NATURAL_KEY, CURRENT_LINES)
     if not current.exists():
         current.put(keep_latest(with_natural_key(ledger.select("id", *BILLING_FIELDS)), NATURAL_KEY, ["id"]))
     return current

@@ -6,17 +6,21 @@ has been seen is kept in tables, except for the one small counter per file.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.intake import Intake
 from billmill.operators.joins import absent_from
 from billmill.operators.orders import order_numbers, with_order_number
 from billmill.operators.quality import order_verdicts
+from billmill.schema import LONG, TEXT, record
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
 from billmill.workspace import materialize
 
+ANNOUNCED = record(order_number=LONG)
+VERDICTS = record(file_id=LONG, line_count=LONG, empty_orders=LONG, verdict=TEXT)
+
 
 def run_intake(
     lines: DataFrame, list_files: Callable[[], DataFrame], intake: Intake, schedule: Schedule
@@ -34,18 +38,32 @@ def run_intake(
     return schedule.start(lines, work)
 
 
+def open_announced(spark: SparkSession, output: str) -> Table:
+    """The table ``announced_orders`` in ``output``."""
+    return Table(spark, f"{output}/announced_orders", ANNOUNCED)
+
+
 def announce_new_orders(lines: DataFrame, ledger: DataFrame, announced: Table, schedule: Schedule) -> StreamingQuery:
-    """Append each ``order_number`` that the ledger lacks to ``announced``, exactly once."""
+    """Append each ``order_number`` that the ledger lacks to ``announced``, exactly once.
+
+    The table itself is the memory, so a repeated batch finds its orders there and adds nothing.
+    """
 
     def work(batch_lines: DataFrame, _: Batch) -> None:
-        known = with_order_number(ledger).select("order_number")
-        if announced.exists():
-            known = known.union(announced.read())
+        known = with_order_number(ledger).select("order_number").union(announced.read())
         announced.append(absent_from(order_numbers(batch_lines), known, ["order_number"]))
 
     return schedule.start(lines.select("pedido_faturamento"), work)
 
 
+def open_verdicts(spark: SparkSession, output: str) -> KeyedTable:
+    """The table ``file_verdicts`` in ``output``, with one row per file."""
+    return KeyedTable(spark, f"{output}/file_verdicts", ["file_id"], VERDICTS)
+
+
 def validate_extracts(lines: DataFrame, verdicts: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Keep ``verdicts``, keyed by ``file_id``, current. Each batch writes only the files that it brought lines of."""
+    """Keep each file's verdict on whether all its lines have an order current.
+
+    A late line can overturn an ``ok``. Each batch writes only the files that it brought lines of.
+    """
     return schedule.start(order_verdicts(lines), lambda changed, _: verdicts.put(changed), mode="update")

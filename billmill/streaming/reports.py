@@ -2,22 +2,33 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.cycle import add_to_summaries
 from billmill.operators.share import filed_subtotals
 from billmill.operators.summaries import summarize
-from billmill.schema import REPORT_AMOUNTS, SUMMARY_KEYS
+from billmill.schema import LONG, REPORT_AMOUNTS, SUMMARY_AMOUNTS, SUMMARY_KEYS, TEXT, TOTAL, record
 from billmill.sources.tables import Batch, KeyedTable
 from billmill.streaming.runner import Schedule
 from billmill.workspace import materialize
 
+FOLDER_SUMMARIES = record(
+    **dict.fromkeys(("folder", "row_kind", *SUMMARY_KEYS), TEXT),
+    line_count=LONG,
+    **dict.fromkeys(SUMMARY_AMOUNTS, TOTAL),
+)
 
-def consolidate(
+
+def open_summaries(spark: SparkSession, output: str) -> KeyedTable:
+    """The table ``folder_summaries`` in ``output``, with each folder's groups and its total."""
+    return KeyedTable(spark, f"{output}/folder_summaries", ["folder"], FOLDER_SUMMARIES)
+
+
+def consolidate_lines(
     lines: DataFrame, list_share: Callable[[], DataFrame], summaries: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep ``summaries``, keyed by ``folder``, current while order reports are filed.
+    """Keep each client's monthly summary current while order reports are filed.
 
     A line counts however late it comes, so the sums are kept in the table and not in the stream's
     state. Each batch is added exactly once, and rewrites only the folders that it has lines for.

@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
@@ -106,6 +108,21 @@ def assert_matches_sql(result, data_dir, sql):
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
 
 
+def plain_amount(text):
+    whole, comma, fraction = text.strip(" ").replace(".", "").rpartition(",")
+    number = whole.replace(",", "") + "." + fraction if comma else fraction
+    if re.fullmatch(r"-?[0-9]*\.?[0-9]*", number) and re.search("[0-9]", number):
+        return Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return None
+
+
+def plain_date(text):
+    try:
+        return datetime.strptime(text, "%d/%m/%Y").date() if re.fullmatch("[0-9/]{10}", text) else None
+    except ValueError:
+        return None
+
+
 def levenshtein(a, b):
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):

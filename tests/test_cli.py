@@ -10,16 +10,17 @@ from billmill import commands
 from billmill.catalog import public_functions, ready_made_queries
 from billmill.cli import main
 from billmill.jobs.ledger import open_ledger
-from billmill.plans import ledger_sql
+from billmill.plans import ledger_sql, orders_sql, quality_sql, share_sql
 from billmill.schema import LEDGER
 from billmill.sources.files import Folder
 from billmill.sources.inbox import Inbox
 from billmill.sources.tables import Table
-from tests.support import assert_matches_sql, extract_file, extract_line, files_below, table, values
+from tests.support import assert_matches_sql, extract_file, extract_line, files_below, run_sql, table, values
 from tests.workbooks import read_cells, sheet_xml, workbook
 
 CAPTIONS = ["Pedido Faturamento", "Codigo Cliente", "Nome do Cliente", "Projeto", "Obra", "Vlr. Total Pedido"]
 MID_MARCH = 1_710_500_000
+MERGED_KEYS = f"SELECT * EXCLUDE (outcome, ledger_id) FROM ({ledger_sql.MERGED_LEDGER})"
 
 
 def run(command, **options):
@@ -112,6 +113,30 @@ def test_corrections_and_upkeep_of_the_ledger(spark, tmp_path, awkward_dir, caps
     assert set(values(ledger.read(), "outcome")) == {"inserted", "updated", "kept"}
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "written", "sql"),
+    [
+        ("watch-orders", ["inbox", "ledger", "output"], "announced_orders", orders_sql.UNSTORED_ORDERS),
+        ("watch-verdicts", ["inbox", "output"], "file_verdicts", quality_sql.FILE_VERDICTS),
+        ("watch-corrections", ["inbox", "ledger", "output"], "current_lines", MERGED_KEYS),
+        ("watch-reports", ["data", "output"], "folder_summaries", share_sql.CONSOLIDATED_SUMMARIES),
+        ("watch-mart", ["source", "mart", "client"], "mart", ledger_sql.MART_IDS),
+    ],
+    ids=["orders", "verdicts", "corrections", "reports", "mart"],
+)
+def test_stream_commands_drain_their_input(spark, tmp_path, awkward_dir, command, options, written, sql):
+    data = tmp_path / "data"
+    for path in Path(awkward_dir).iterdir():
+        (data / path.name).mkdir(parents=True)
+        shutil.copy(path, data / path.name)
+    source = data / "billed_ledger.parquet"
+    run("ledger-start", ledger=tmp_path / "ledger", source=source)
+    known = {"inbox": data, "data": data, "source": source, "output": tmp_path, "client": "633"}
+    run(command, **{option: known.get(option, tmp_path / option) for option in options})
+    columns = run_sql(awkward_dir, sql).column_names
+    assert_matches_sql(Table(spark, tmp_path / written).read().select(*columns), awkward_dir, sql)
+
+
 def test_the_ledger_goes_to_a_database_and_back(spark, tmp_path, awkward_dir, monkeypatch):
     # A Parquet table stands in for the database. The address and the login are made up for the test.
     logins = []

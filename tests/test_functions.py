@@ -1,10 +1,9 @@
 """Column functions: worked examples, and made-up random texts against plain Python."""
 
 import random
-import re
 import unicodedata
-from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from billmill.functions import dates, numbers, paths, tax_ids, text
 from billmill.functions.similarity import fewest_edits, letter_signature
 from billmill.operators.reshape import as_clean_text, with_field_names, without_placeholders
-from tests.support import levenshtein
+from tests.support import levenshtein, plain_amount, plain_date
 
 
 def evaluate(spark, function, inputs, data_type="string"):
@@ -63,15 +62,8 @@ def test_examples_and_null(spark, function):
 
 
 def test_amounts_follow_the_written_rule(spark):
-    def by_rule(value):
-        whole, comma, fraction = value.strip(" ").replace(".", "").rpartition(",")
-        number = whole.replace(",", "") + "." + fraction if comma else fraction
-        if re.fullmatch(r"-?[0-9]*\.?[0-9]*", number) and re.search("[0-9]", number):
-            return Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_UP)
-        return None
-
     inputs = random_texts("0055199..,,- e", 9)
-    assert evaluate(spark, numbers.parse_amount, inputs) == {value: by_rule(value) for value in inputs}
+    assert evaluate(spark, numbers.parse_amount, inputs) == {value: plain_amount(value) for value in inputs}
 
 
 def test_formatted_amounts_read_back_exactly(spark):
@@ -87,14 +79,8 @@ def test_currency_text(spark):
 
 
 def test_dates_are_those_of_the_calendar(spark):
-    def by_calendar(value):
-        try:
-            return datetime.strptime(value, "%d/%m/%Y").date()
-        except ValueError:
-            return None
-
     inputs = [f"{d:02}/{m:02}/{y}" for d in range(33) for m in range(14) for y in (1500, 1582, 1900, 2000, 2024)]
-    assert evaluate(spark, dates.parse_date, inputs) == {value: by_calendar(value) for value in inputs}
+    assert evaluate(spark, dates.parse_date, inputs) == {value: plain_date(value) for value in inputs}
 
 
 def test_accents_go_in_any_script(spark):

@@ -12,12 +12,12 @@ from billmill.plans import ledger_sql, orders_sql, quality_sql, share_sql
 from billmill.plans.ledger import UPSERT_LISTING, working_ledger
 from billmill.schema import EDITABLE_FIELDS, INPUT_TABLES
 from billmill.sources.inputs import read_input
-from billmill.sources.tables import KeyedTable, Table
+from billmill.sources.tables import Table
 from billmill.streaming.ledger import apply_edit_requests, feed_mart, open_current_lines, upsert_lines
-from billmill.streaming.orders import announce_new_orders, run_intake, validate_extracts
-from billmill.streaming.reports import consolidate
+from billmill.streaming.orders import announce_new_orders, open_announced, open_verdicts, run_intake, validate_extracts
+from billmill.streaming.reports import consolidate_lines, open_summaries
 from billmill.streaming.runner import Schedule, watch_folder
-from tests.support import arrow_table, assert_matches_sql, read_rows
+from tests.support import arrow_table, assert_matches_sql, extract_line, read_rows, values
 
 
 class StopsAfterItsWork(Schedule):
@@ -66,19 +66,19 @@ def test_billing_cycle(spark, tmp_path, awkward_dir, deliver):
 
 
 def test_new_orders(spark, tmp_path, awkward_dir, deliver):
-    ledger, announced = read_input(spark, awkward_dir, "billed_ledger"), Table(spark, tmp_path / "announced")
+    ledger, announced = read_input(spark, awkward_dir, "billed_ledger"), open_announced(spark, tmp_path)
     deliver("extract_lines", lambda lines, schedule: announce_new_orders(lines, ledger, announced, schedule))
     assert_matches_sql(announced.read(), awkward_dir, orders_sql.UNSTORED_ORDERS)
 
 
 def test_extract_validation(spark, tmp_path, awkward_dir, deliver):
-    verdicts = KeyedTable(spark, tmp_path / "verdicts", ["file_id"])
+    verdicts = open_verdicts(spark, tmp_path)
     deliver("extract_lines", lambda lines, schedule: validate_extracts(lines, verdicts, schedule))
     assert_matches_sql(verdicts.read(), awkward_dir, quality_sql.FILE_VERDICTS)
 
 
 def test_ledger_upsert(spark, tmp_path, awkward_dir, deliver):
-    current = open_current_lines(read_input(spark, awkward_dir, "billed_ledger"), tmp_path / "current")
+    current = open_current_lines(read_input(spark, awkward_dir, "billed_ledger"), tmp_path)
     deliver("extract_lines", lambda lines, schedule: upsert_lines(lines, current, schedule))
     merged = f"SELECT * EXCLUDE (outcome, ledger_id) FROM ({ledger_sql.MERGED_LEDGER})"
     assert_matches_sql(current.read().select(*NATURAL_KEY, *UPSERT_LISTING), awkward_dir, merged)
@@ -93,8 +93,8 @@ def test_ledger_edits(spark, tmp_path, awkward_dir, deliver):
 
 
 def test_consolidation(spark, tmp_path, awkward_dir, deliver):
-    share, summaries = read_input(spark, awkward_dir, "share_files"), KeyedTable(spark, tmp_path / "sums", ["folder"])
-    deliver("report_lines", lambda lines, schedule: consolidate(lines, lambda: share, summaries, schedule))
+    share, summaries = read_input(spark, awkward_dir, "share_files"), open_summaries(spark, tmp_path)
+    deliver("report_lines", lambda lines, schedule: consolidate_lines(lines, lambda: share, summaries, schedule))
     assert_matches_sql(summaries.read().drop("line_count"), awkward_dir, share_sql.CONSOLIDATED_SUMMARIES)
 
 
@@ -102,3 +102,20 @@ def test_mart_feed(spark, tmp_path, awkward_dir, deliver):
     mart = open_mart(spark, tmp_path / "mart")
     deliver("billed_ledger", lambda rows, schedule: feed_mart(rows, "633", mart, schedule))
     assert_matches_sql(mart.read(), awkward_dir, "FROM billed_ledger WHERE codigo_cliente = '633'")
+
+
+def test_a_polling_stream_lets_a_late_line_overturn_a_verdict(spark, tmp_path):
+    arrivals, verdicts, seen = tmp_path / "arrivals", open_verdicts(spark, tmp_path), []
+    lines = watch_folder(spark, str(arrivals), INPUT_TABLES["extract_lines"], files_per_batch=1)
+    stream = validate_extracts(lines, verdicts, Schedule(f"{tmp_path}/progress", every="100 milliseconds"))
+    try:
+        for row_no, order in enumerate(["7", ""]):
+            pq.write_table(arrow_table("extract_lines", [extract_line(1, row_no, order)]), tmp_path / "draft")
+            (tmp_path / "draft").rename(arrivals / f"{row_no}.parquet")
+            # The first call may return on a poll that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            seen += values(verdicts.read())
+    finally:
+        stream.stop()
+    assert seen == [(1, 1, 0, "ok"), (1, 2, 1, "empty_orders")]

@@ -1,9 +1,11 @@
 """Reading, landing and writing Excel files. The damaged files are made up for the tests."""
 
+import re
+import unicodedata
 import zipfile
 from contextlib import suppress
-from datetime import date, datetime
-from decimal import Decimal
+from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from billmill.sources.inputs import read_input
 from billmill.sources.listings import list_share, read_report_lines
 from billmill.sources.tables import Table
 from billmill.sources.workbook_reader import read_workbooks
-from tests.support import assert_matches_sql, read_rows, share_file, table, values
+from tests.support import assert_matches_sql, plain_amount, plain_date, read_rows, share_file, table, values
 from tests.workbooks import read_cells, sheet_xml, workbook
 
 CAPTIONS = ["Pedido Faturamento", "CNPJ do Cliente", "Vlr. Total Pedido", "Data de Faturamento", "Obra", "OBRA"]
@@ -34,11 +36,51 @@ def plain_rows(sheet):
     return [[value for _, value in cells.values()] for cells in sheet.values()]
 
 
-def test_all_mailed_cells_equal_a_plain_reading(spark, tmp_path, sample_dir):
-    files, readable = read_rows(sample_dir, "mailed_workbooks"), {}
+def readable_workbooks(files):
+    readable = {}
     for file in files:
         with suppress(zipfile.BadZipFile):
             readable[file["workbook_id"]] = read_cells(file["content"] or b"")
+    return readable
+
+
+def landed_by_hand(rows):
+    """The order lines of one sheet, as ``read_cells`` gives it."""
+
+    def name_of(caption):
+        plain = caption.lower().replace(" ", "_").replace(".", "").replace("-", "")
+        return "".join(letter for letter in unicodedata.normalize("NFD", plain) if not unicodedata.combining(letter))
+
+    def typed(field, is_number, value):
+        if value is not None and field.startswith("vlr"):
+            return Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP) if is_number else plain_amount(value)
+        if value is not None and field.startswith("data"):
+            return date(1899, 12, 30) + timedelta(int(float(value))) if is_number else plain_date(value)
+        return value.zfill(14) if is_number and field.startswith("cnpj") else value
+
+    header_row = 4 if (False, "Pedido Faturamento") in rows.get(4, {}).values() else 2
+    columns = {name_of(caption): col_no for col_no, (_, caption) in reversed(rows.get(header_row, {}).items())}
+    for row_no, cells in rows.items():
+        fields = ("pedido_faturamento", *sheets.WORKBOOK_FIELDS)
+        order, *others = (typed(field, *cells.get(columns.get(field), (False, None))) for field in fields)
+        if row_no > header_row and (number := re.fullmatch(r" *([0-9]{1,18})(\.[0-9]*)? *", order or "")):
+            yield row_no, int(number[1]), *others
+
+
+def test_landed_lines_equal_a_plain_reading(spark, large_dir):
+    files = read_rows(large_dir, "mailed_workbooks")
+    extracts = readable_workbooks(file for file in files if re.fullmatch(r"(?!~\$).*\.xlsx", file["file_name"]))
+    expected = [
+        (workbook_id, *line)
+        for workbook_id, book in sorted(extracts.items())
+        for line in landed_by_hand(book.get("2-Resultado", {}))
+    ]
+    assert values(sheets.workbook_landing(spark, large_dir)) == expected != []
+
+
+def test_all_mailed_cells_equal_a_plain_reading(spark, tmp_path, sample_dir):
+    files = read_rows(sample_dir, "mailed_workbooks")
+    readable = readable_workbooks(files)
     assert values(sheets.workbook_cell_scan(spark, sample_dir, tmp_path)) == sorted(
         (workbook_id, name, row_no, col_no, *cell)
         for workbook_id, book in readable.items()
