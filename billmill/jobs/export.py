@@ -1,7 +1,7 @@
 """Handing reports over as Excel workbooks with a detail sheet and a summary sheet.
 
-A report with more lines than a sheet holds goes on in further volumes, each written by a task of
-its own. Each summary row is in the volume where its group first appears, and the total is in the
+A report with more lines than a sheet holds goes on in further volumes, which are written in
+parallel. Each summary row is in the volume where its group first appears, and the total is in the
 first. An export of reports returns one row for each: its keys, ``workbooks``, ``detail_rows``,
 ``summary_rows`` and both totals.
 """
@@ -69,25 +69,19 @@ class WorkbookExport:
         return materialize(write_workbooks([sheet], self.folder), "workbooks")
 
     def _write(self, detail: DataFrame, keys: list[str], report: Column, source_id: str, sheet: str) -> DataFrame:
-        """``report`` is the path, without ending, that the ``keys`` lead to. Lines go by ``source_id`` and row."""
+        """Write one report per ``keys``, at the path ``report`` plus an ending. Lines go by ``source_id`` and row."""
         detail = self._in_volumes(detail, keys, source_id)
-        summary = summarize_with_totals(as_parts(detail), keys, lowest=["volume"]).withColumn("report", report)
-        summary = materialize(summary, "workbook-summaries")
+        summary = summarize_with_totals(as_parts(detail), keys, lowest=["volume"])
+        summary = materialize(summary.withColumn("report", report), "workbook-summaries")
         is_total = F.col("row_kind") == "TOTAL"
         labelled = summary.withColumn("projeto", F.when(is_total, "TOTAL").otherwise(F.col("projeto")))
-        volume = F.when(F.col("volume") > 1, F.concat(F.lit(VOLUME_MARK), "volume"))
-        path = F.concat_ws("", report, volume, F.lit(paths.WORKBOOK_SUFFIX))
         sheets = [
-            Sheet(sheet, detail.withColumn("path", path), REPORT_CAPTIONS, (source_id, "row_no")),
-            Sheet(SUMMARY_SHEET, labelled.withColumn("path", path), SUMMARY_CAPTIONS, ("row_kind", *SUMMARY_KEYS)),
+            Sheet(sheet, _with_path(detail.withColumn("report", report)), REPORT_CAPTIONS, (source_id, "row_no")),
+            Sheet(SUMMARY_SHEET, _with_path(labelled), SUMMARY_CAPTIONS, ("row_kind", *SUMMARY_KEYS)),
         ]
         written = materialize(write_workbooks(sheets, self.folder), "workbooks")
-        counts = written.groupBy(F.regexp_replace("path", rf"({VOLUME_MARK}\d+)?\.\w+\z", "").alias("report")).agg(
-            F.count("*").alias("workbooks"),
-            F.sum(F.col("row_counts")[0]).alias("detail_rows"),
-            (F.sum(F.col("row_counts")[1]) - 1).alias("summary_rows"),
-        )
-        return counts.join(summary.where(is_total), "report").select(*keys, *counts.columns[1:], *SUMMARY_AMOUNTS)
+        receipts = _rows_per_report(written).join(summary.where(is_total), "report")
+        return receipts.select(*keys, "workbooks", "detail_rows", "summary_rows", *SUMMARY_AMOUNTS)
 
     def _in_volumes(self, detail: DataFrame, keys: list[str], source_id: str) -> DataFrame:
         """Add each line's ``volume``. Only the lines of reports that need several are numbered."""
@@ -96,10 +90,27 @@ class WorkbookExport:
         detail = detail.withColumn("volume", F.lit(1).cast("bigint"))
         if not seen["reports"]:
             return detail
-        long, short = (join_lookup(detail, long_reports, keys, how, null_is_key=True) for how in ("semi", "anti"))
-        long = number_lines(long, source_id, "position", within=keys)
-        long = long.withColumn("volume", F.ceil(F.col("position") / self.lines_per_workbook))
-        return short.unionByName(long.drop("position"))
+        in_short = join_lookup(detail, long_reports, keys, "left_anti", null_is_key=True)
+        in_long = join_lookup(detail, long_reports, keys, "left_semi", null_is_key=True)
+        in_long = number_lines(in_long, source_id, "position", within=keys)
+        in_long = in_long.withColumn("volume", F.ceil(F.col("position") / self.lines_per_workbook))
+        return in_short.unionByName(in_long.drop("position"))
+
+
+def _with_path(rows: DataFrame) -> DataFrame:
+    """Add the ``path`` of the file that holds a row's ``report`` and ``volume``."""
+    volume = F.when(F.col("volume") > 1, F.concat(F.lit(VOLUME_MARK), "volume"))
+    return rows.withColumn("path", F.concat_ws("", "report", volume, F.lit(paths.WORKBOOK_SUFFIX)))
+
+
+def _rows_per_report(written: DataFrame) -> DataFrame:
+    """Add up what the tasks wrote to each volume of a report. The total row is not counted."""
+    report = F.regexp_replace("path", rf"({VOLUME_MARK}\d+)?\.\w+\z", "")
+    return written.groupBy(report.alias("report")).agg(
+        F.count("*").alias("workbooks"),
+        F.sum(F.col("row_counts")[0]).alias("detail_rows"),
+        (F.sum(F.col("row_counts")[1]) - 1).alias("summary_rows"),
+    )
 
 
 def _path(*segments: Column) -> Column:

@@ -17,7 +17,7 @@ from billmill.functions.numbers import format_amount, parse_amount, parse_count
 from billmill.functions.tax_ids import restore_leading_zeros
 from billmill.functions.text import field_name, strict_field_name
 from billmill.operators.joins import join_lookup
-from billmill.schema import AMOUNT, AMOUNT_FIELDS, DATE, DATE_FIELDS, INT, TAX_ID_FIELDS
+from billmill.schema import AMOUNT, AMOUNT_FIELDS, DATE, DATE_FIELDS, FIELD_SPELLINGS, INT, TAX_ID_FIELDS
 
 ORDER_CAPTION = "Pedido Faturamento"
 ORDER_FIELD = "pedido_faturamento"
@@ -51,7 +51,7 @@ def headers(rows: DataFrame, id_column: str, kind: SheetKind = EXTRACT_SHEET) ->
         .where(is_header)
         .groupBy(id_column)
         .agg(F.max("row_no").alias("header_row"), F.max_by("cells", "row_no").alias("captions"))
-        .withColumn("names", F.transform("captions", field_name))
+        .withColumn("names", F.transform(F.transform("captions", field_name), _usual_spelling))
     )
 
 
@@ -137,6 +137,11 @@ def upload_verdicts(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def _usual_spelling(name: Column) -> Column:
+    spellings = F.map_from_arrays(F.lit(list(FIELD_SPELLINGS)), F.lit(list(FIELD_SPELLINGS.values())))
+    return F.coalesce(spellings[name], name)
+
+
 def _below_header(sheet_rows: DataFrame, sheet_headers: DataFrame, id_column: str) -> DataFrame:
     return join_lookup(sheet_rows, sheet_headers, [id_column]).where("row_no > header_row")
 

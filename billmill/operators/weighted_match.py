@@ -26,6 +26,8 @@ from billmill.workspace import materialize_measured, ship_code_with_tasks
 WORD_WEIGHT, PART_WEIGHT, SMALL_PART_WEIGHT = 0.95, 0.9, 0.6
 # The length ratios from which parts are compared, and above which a part counts as small.
 PART_RATIO, SMALL_PART_RATIO = 1.5, 8
+# Added before a bound is cut to a whole number, so that float error never takes it below the score.
+OVER_HALF = 0.501
 
 FOLDER_PAGE_BYTES = 1 << 20
 NAMES_PER_TILE = 20_000
@@ -33,10 +35,12 @@ MATCHES = record(client_name=TEXT, folder_name=TEXT, score=INT, shared_at=INT)
 
 
 def _whole(a: str, b: str) -> int:
+    """The percentage of both texts' characters that lie in matching blocks."""
     return round(100 * (2 * len(a) / (len(a) + len(b)) if a in b else SequenceMatcher(None, a, b).ratio()))
 
 
 def _best_part(a: str, b: str) -> int:
+    """The best score of the shorter text against an equally long part of the other."""
     short, long = (a, b) if len(a) <= len(b) else (b, a)
     if short in long:
         return 100
@@ -124,8 +128,10 @@ class _FolderPage:
                 shared_at[holders] = place
 
         def at_most(matched: np.ndarray, both_lengths: np.ndarray) -> np.ndarray:
-            return np.minimum(np.floor(200 * matched / both_lengths + 0.501), 100)
+            return np.minimum(np.floor(200 * matched / both_lengths + OVER_HALF), 100)
 
+        # Matching blocks form a common subsequence, so the longest one bounds every comparison.
+        # Putting the shared words first can add at most their characters.
         written, by_word = self.as_written.lengths(text), self.as_sorted.lengths(_in_order(text.split()))
         word_length = len(" ".join(words))
         shorter, fewer_words = np.minimum(self.lengths, len(text)), np.minimum(self.word_lengths, word_length)
@@ -136,7 +142,7 @@ class _FolderPage:
         by_parts = np.maximum(at_most(written, written + shorter), word_part * WORD_WEIGHT)
         by_parts *= np.where(ratio <= SMALL_PART_RATIO, PART_WEIGHT, SMALL_PART_WEIGHT)
         weighted = np.where(ratio < PART_RATIO, by_words * WORD_WEIGHT, by_parts)
-        return np.maximum(at_most(written, self.lengths + len(text)), np.floor(weighted + 0.501)), shared_at
+        return np.maximum(at_most(written, self.lengths + len(text)), np.floor(weighted + OVER_HALF)), shared_at
 
 
 def _as_words(name: ColumnOrName) -> Column:

@@ -60,6 +60,15 @@ TAX_ID_FIELDS = ("cnpj_do_cliente", "cnpj_de_remessa", "cnpj_de_faturamento")
 EXTRACT_ONLY_FIELDS = ("data_do_termo", "aniversario", "desc_ajuste", "status_de_cobranca")
 EXTRACT_FIELDS = BILLING_FIELDS + EXTRACT_ONLY_FIELDS
 
+# Other spellings of billing fields, as the ERP's captions and older databases have them.
+FIELD_SPELLINGS = {
+    "class_faturaento": "class_faturamento",
+    "cobra_?": "cobra",
+    "cobra?": "cobra",
+    "centro_de_custos": "centro_de_custo",
+    "loja_faturameto": "loja_faturamento",
+}
+
 # The fields that a bulk load takes from an extract, in load order.
 LOADED_FIELDS = (
     "codigo_cliente", "loja_cliente", "nome_do_cliente", "cnpj_do_cliente", "cnpj_de_faturamento",

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Billing lines have 30 to 80 columns. The single method that Spark generates for a stage over such
-# rows is too long for the JVM to compile well, and code that is split by expression runs several
-# times faster. A few open files per task spare the sort before a write into a few folders.
+# rows is so long that the JVM compiles it late or never, so they run in code split by expression.
+# A few open files per task spare the sort before a write into a few folders.
 WIDE_ROW_SETTINGS = {
     "spark.sql.codegen.maxFields": "24",
     "spark.sql.codegen.hugeMethodLimit": "8000",

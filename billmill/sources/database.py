@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from billmill.schema import no_rows
+from billmill.schema import FIELD_SPELLINGS, no_rows
 
 ROWS_PER_TRIP = 10_000
 
@@ -47,11 +47,13 @@ class DatabaseTable:
             numPartitions=self.connections,
             properties={"fetchsize": str(ROWS_PER_TRIP), **self.properties},
         )
-        return rows.to(self.schema)
+        return rows.withColumnsRenamed(FIELD_SPELLINGS).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert rows in batches; declared columns that they lack are null."""
-        self._write(rows.to(self.schema), "append")
+        """Insert rows in batches into the table, which must exist. Declared columns that they lack are null."""
+        stored = self.spark.read.jdbc(self.url, self.name, properties=self.properties).columns
+        as_stored = {FIELD_SPELLINGS[name]: name for name in stored if name in FIELD_SPELLINGS}
+        self._write(rows.to(self.schema).withColumnsRenamed(as_stored), "append")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         limits = {"batchsize": str(ROWS_PER_TRIP), "numPartitions": str(self.connections)}

@@ -10,7 +10,7 @@ from billmill.operators.sheets import ORDER_REPORT_SHEET, typed_fields
 from billmill.schema import REPORT_FIELDS, REPORT_LINES, TIME
 from billmill.sources.files import Folder
 from billmill.sources.workbook_reader import read_workbooks
-from billmill.workspace import materialize
+from billmill.workspace import materialize_measured
 
 
 def list_share(spark: SparkSession, root: str) -> DataFrame:
@@ -46,18 +46,18 @@ def new_workbooks(spark: SparkSession, folder: str, known_files: DataFrame) -> D
 
     A file is known by its name and time. New ones are numbered by time, after all known ones.
     """
-    files = _files_below(spark, folder).select(
-        F.col("relative").alias("file_name"),
-        F.col("modified_at").alias("received_at"),
-        F.unix_millis("modificationTime").alias("moment"),
-        "content",
+    files = _files_below(spark, folder).where(~F.col("relative").contains("/"))
+    files = files.withColumnsRenamed({"relative": "file_name", "modified_at": "received_at"})
+    unknown = files.join(known_files, ["file_name", "received_at"], "left_anti").select(
+        "file_name", F.unix_millis("modificationTime").alias("moment"), F.hash("file_name").alias("row_no")
     )
-    files = files.where(~F.col("file_name").contains("/"))
-    unknown = files.drop("content").join(known_files, ["file_name", "received_at"], "left_anti")
-    numbered = number_lines(unknown.withColumn("row_no", F.hash("file_name")), "moment", "arrival")
+    arrivals, seen = materialize_measured(number_lines(unknown, "moment", "arrival"), "arrivals", since=F.min("moment"))
     last_id = known_files.agg(F.max("file_id")).first()[0] or 0
-    ids = materialize(numbered.select((F.col("arrival") + last_id).alias("workbook_id"), "file_name"), "arrivals")
-    return files.join(ids, "file_name").select("workbook_id", "file_name", "received_at", "content")
+    # Spark checks this filter before it opens a file, so files older than all new ones are not read.
+    recent = files.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(seen["since"]).cast("bigint")))
+    return recent.join(arrivals, "file_name").select(
+        (F.col("arrival") + last_id).alias("workbook_id"), "file_name", "received_at", "content"
+    )
 
 
 def _files_below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:

@@ -16,7 +16,6 @@ from billmill.operators.quality import order_verdicts
 from billmill.schema import LONG, TEXT, record
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
-from billmill.workspace import materialize
 
 ANNOUNCED = record(order_number=LONG)
 VERDICTS = record(file_id=LONG, line_count=LONG, empty_orders=LONG, verdict=TEXT)
@@ -32,8 +31,12 @@ def run_intake(
     """
 
     def work(batch_lines: DataFrame, _: Batch) -> None:
-        arrived = list_files().join(batch_lines.select("file_id").distinct(), "file_id", "left_semi")
-        intake.run(materialize(arrived, "arrived-files"), batch_lines)
+        batch_lines.persist()
+        try:
+            arrived = list_files().join(batch_lines.select("file_id").distinct(), "file_id", "left_semi")
+            intake.run(arrived, batch_lines)
+        finally:
+            batch_lines.unpersist()
 
     return schedule.start(lines, work)
 

@@ -142,3 +142,15 @@ def test_a_database_table_is_read_in_ranges_and_never_replaced(spark, pairs, mon
     assert [(mode, options["numPartitions"]) for mode, options in writes] == [("append", "4"), ("ignore", "4")]
     assert [reads[-1][key] for key in ("column", "lowerBound", "upperBound", "numPartitions")] == ["id", 5, 91, 4]
     assert "made-up" not in repr(table)
+
+
+def test_a_database_keeps_its_own_spelling_of_a_column(spark, monkeypatch):
+    """No database runs here either, and the address is made up."""
+    stored, written = spark.createDataFrame([(1, "SIM")], ["id", "cobra?"]), []
+    limits = spark.createDataFrame([(1, 1)])
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda _, url, name, **options: stored if name == "ledger" else limits)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *arguments: written.append(writer._df.columns))
+    table = DatabaseTable(spark, "jdbc:postgresql://db.example/billing", "ledger", record(id=LONG, cobra=TEXT))
+    assert values(table.read(), "cobra") == ["SIM"]
+    table.append(table.read())
+    assert written[-1] == ["id", "cobra?"]

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from billmill.jobs.export import WorkbookExport
-from billmill.jobs.landing import Landing
+from billmill.jobs.landing import Landing, receive_workbooks
 from billmill.plans import sheets
 from billmill.plans.ledger import distinct_orders
 from billmill.plans.share import client_workbook_export
 from billmill.schema import REPORT_CAPTIONS, REPORT_FIELDS, SUMMARY_CAPTIONS
+from billmill.sources.inbox import Inbox
 from billmill.sources.inputs import read_input
 from billmill.sources.listings import list_share, read_report_lines
 from billmill.sources.tables import Table
@@ -144,6 +145,13 @@ def test_landing_types_cells_and_lists_unusable_files(spark, tmp_path):
     assert values(landing.rejected.read(), "workbook_id", "reason") == reasons
 
 
+def test_captions_that_the_erp_misspells_reach_their_fields(spark, tmp_path):
+    captions = ["Pedido Faturamento", "Class. Faturaento", "Cobra ?", None, "Centro de Custos", "Loja Faturameto"]
+    inbox = Inbox(spark, tmp_path)
+    receive_workbooks(mailed(spark, workbook({"2-Resultado": sheet_xml({2: captions, 3: [7, *"abxcd"]})})), inbox)
+    assert values(inbox.lines(), "class_faturamento", "cobra", "centro_de_custo", "loja_faturamento") == [tuple("abcd")]
+
+
 def test_uploads_without_the_order_column_are_rejected(spark, tmp_path, awkward_dir):
     sheets.upload_landing(spark, awkward_dir, tmp_path)
     rejected = Landing(spark, tmp_path).rejected.read().where("reason != 'no_sheet'")
