@@ -17,11 +17,11 @@ from billmill.operators.ledger import (
     order_lines_as_ledger_rows,
     without_ids,
 )
-from billmill.operators.orders import first_deliveries, from_accepted_files, lines_of, new_order_lines
-from billmill.schema import LEDGER, LOADED_FIELDS, TRACED_LEDGER, require_columns
+from billmill.operators.orders import first_deliveries, from_accepted_files, lines_of, new_orders
+from billmill.schema import LEDGER, LOADED_FIELDS, TRACED_LEDGER, no_rows, require_columns
 from billmill.sources.database import DatabaseTable
 from billmill.sources.tables import Batch, KeyedTable, Table
-from billmill.workspace import run_together
+from billmill.workspace import materialize, materialize_measured, run_together
 
 ID_COUNTER = "highest_id"
 
@@ -68,8 +68,11 @@ def append_order_lines(ledger: Table, order_lines: DataFrame) -> DataFrame:
 
 
 def append_new_orders(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Store the orders that the ledger lacks. Running this again adds nothing."""
-    return append_order_lines(ledger, new_order_lines(files, lines, ledger.read()))
+    """Store the orders that the ledger lacks, and return the stored rows. Running this again adds nothing."""
+    orders, seen = materialize_measured(new_orders(files, lines, ledger.read()), "new-orders", orders=F.count("*"))
+    if not seen["orders"]:
+        return no_rows(ledger.spark, TRACED_LEDGER)
+    return append_order_lines(ledger, lines_of(orders, lines))
 
 
 def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
@@ -86,7 +89,8 @@ def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
 
 def rebuild(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Empty the ledger and fill it with the inbox's orders, in one step so that nobody reads it empty."""
-    rows = order_lines_as_ledger_rows(lines_of(first_deliveries(files, lines), lines))
+    orders = materialize(first_deliveries(files, lines), "delivered-orders")
+    rows = order_lines_as_ledger_rows(lines_of(orders, lines))
     return ledger.replace(rows.withColumn("id", ids_above(retire_ids(ledger))))
 
 

@@ -28,7 +28,9 @@ def join_lookup(
     A null key matches nothing unless ``null_is_key`` is set.
     """
     if not null_is_key:
-        lookup = lookup.dropna(subset=list(keys))
+        has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+        lookup = lookup.where(has_key)
+        rows = rows.where(has_key) if how in ("inner", "left_semi") else rows
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -1,7 +1,6 @@
 """Ledger rows: making them from extract lines, merging by natural key, and applying edit requests."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +23,7 @@ def as_ledger_rows(
     return lines.select(*LINE_KEY, *(_stored(field, drop_placeholders) for field in fields))
 
 
-@cache
 def _stored(field: str, drop_placeholders: bool) -> Column | str:
-    """Cached because streams need the same dozens of expressions for every batch."""
     if field in DATE_FIELDS:
         return parse_date(field).alias(field)
     if field in COUNT_FIELDS:

@@ -1,6 +1,7 @@
 """Checks on extracts, and comparisons between extracts, the ledger and the filed reports."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from billmill.operators.orders import NATURAL_KEY, with_order_number
 from billmill.operators.share import filed_lines
 from billmill.schema import DATE_FIELDS, REPORT_AMOUNTS, REPORT_FIELDS, REPORT_SOURCES, TOTAL
 
+# A window over a range of ids, or over narrower ranges, has at most a few million rows.
 ID_RANGE_BITS = 21
 
 
@@ -103,14 +105,13 @@ def resent_files(files: DataFrame) -> DataFrame:
     are linked within ranges of ids, and then the ends of the ranges within ever wider ranges.
     """
     spans = files.select("file_name", F.col("file_id").alias("first"), F.col("file_id").alias("last"))
-    links = None
-    for shift in range(ID_RANGE_BITS, 64 + ID_RANGE_BITS, ID_RANGE_BITS):
-        spans = spans.withColumn("range", F.shiftright("first", shift) if shift < 64 else F.lit(0))
+    links = []
+    for id_range in (F.shiftright("first", ID_RANGE_BITS), F.shiftright("first", 2 * ID_RANGE_BITS), F.lit(0)):
+        spans = spans.withColumn("range", id_range)
         previous = F.lag("last").over(Window.partitionBy("file_name", "range").orderBy("first"))
-        linked = spans.select(F.col("first").alias("file_id"), previous.alias("previous_file_id"))
-        links = linked if links is None else links.unionByName(linked)
+        links.append(spans.select(F.col("first").alias("file_id"), previous.alias("previous_file_id")))
         spans = spans.groupBy("file_name", "range").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return links.where(F.col("previous_file_id").isNotNull())
+    return reduce(DataFrame.union, links).where(F.col("previous_file_id").isNotNull())
 
 
 def resend_changes(files: DataFrame, lines: DataFrame) -> DataFrame:

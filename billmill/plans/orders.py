@@ -10,7 +10,7 @@ from billmill.jobs.delivery import OrderDelivery
 from billmill.jobs.export import WorkbookExport
 from billmill.jobs.intake import Intake
 from billmill.operators import orders, reports, summaries
-from billmill.operators.orders import LINE_KEY
+from billmill.operators.orders import DELIVERY_KEY, LINE_KEY
 from billmill.plans.ledger import working_ledger
 from billmill.schema import REPORT_CAPTIONS, REPORT_SOURCE_FIELDS, SUMMARY_KEYS, in_ledger_order
 from billmill.sources.inputs import read_input, read_inputs, read_whole_extracts, read_whole_lines
@@ -79,7 +79,8 @@ def order_report_detail(spark: SparkSession, data_dir: str, output: str | None =
     """
     files, ledger = read_inputs(spark, data_dir, "extract_files", "billed_ledger")
     lines = read_input(spark, data_dir, "extract_lines", required=REPORT_SOURCE_FIELDS)
-    detail = reports.with_captions(reports.report_detail(orders.new_order_lines(files, lines, ledger), keep=LINE_KEY))
+    new_orders = materialize(orders.new_orders(files, lines, ledger).select(*DELIVERY_KEY), "new-orders")
+    detail = reports.with_captions(reports.report_detail(orders.lines_of(new_orders, lines), keep=LINE_KEY))
     by_order = Layout(sort_by=[REPORT_CAPTIONS["pedido_faturamento"], "row_no"])
     table = Table(spark, f"{output_folder(spark, output)}/report_detail", layout=by_order)
     return reports.without_captions(table.replace(detail))

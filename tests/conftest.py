@@ -14,7 +14,8 @@ def spark():
     session = build_session(
         "billmill tests",
         {
-            "spark.master": "local[*]",
+            # All cores, and a second attempt for a failed task.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
