@@ -11,8 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billmill.operators.partitions import spread_by
 from billmill.workspace import materialize_measured
 
+# One pair of salts gives at most about 25 million joined rows.
+PROBES_PER_SALT = 50_000
 PARTNERS_PER_SALT = 500
 
 
@@ -49,24 +52,43 @@ def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
 
 
 def join_salted(
-    probes: DataFrame, partners: DataFrame, keys: Sequence[str], partners_per_salt: int = PARTNERS_PER_SALT
+    probes: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    probes_per_salt: int = PROBES_PER_SALT,
+    partners_per_salt: int = PARTNERS_PER_SALT,
 ) -> DataFrame:
     """An inner many-to-many join in which a crowded key is shared among tasks.
 
-    The partners of a crowded key are salted into parts of about ``partners_per_salt`` rows, and
-    each probe visits every part of its key. A join whose output outgrows its input needs this,
-    because adaptive execution sees only input sizes. The sides must share no columns but the keys.
+    Each side of a crowded key is hashed into parts of about the given size, and each part meets
+    every part of the other side. A join whose output outgrows its input needs this, because
+    adaptive execution sees only input sizes. The sides must share no columns but the keys.
     """
-    sizes = partners.groupBy(*keys).agg(F.ceil(F.count("*") / partners_per_salt).alias("_salts"))
-    crowded, found = materialize_measured(sizes.where("_salts > 1"), "crowded-keys", keys=F.count("*"))
-    if found["keys"]:
-        salts = F.coalesce("_salts", F.lit(1))
-        own_salt = F.pmod(F.xxhash64(*partners.columns), salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        partners = join_lookup(partners, crowded, keys, "left").withColumn("_salt", own_salt).drop("_salts")
-        probes = join_lookup(probes, crowded, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-        keys = [*keys, "_salt"]
-    return join_shuffled(probes, partners, keys).drop("_salt")
+    both = probes.select(*keys, F.lit(True).alias("_is_probe")).union(partners.select(*keys, F.lit(False)))
+    parts = both.groupBy(*keys).agg(
+        F.ceil(F.count_if("_is_probe") / probes_per_salt).alias("_probe_parts"),
+        F.ceil(F.count_if(~F.col("_is_probe")) / partners_per_salt).alias("_partner_parts"),
+    )
+    is_crowded = F.greatest("_probe_parts", "_partner_parts") > 1
+    crowded, found = materialize_measured(parts.where(is_crowded), "crowded-keys", keys=F.count("*"))
+    if not found["keys"]:
+        return join_shuffled(probes, partners, keys)
+
+    salts = ["_probe_salt", "_partner_salt"]
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other))
+        rows = (
+            join_lookup(rows, crowded, keys, "left")
+            .where(other_parts > 0)
+            .withColumn(f"_{own}_salt", F.pmod(F.xxhash64(*rows.columns), own_parts))
+            .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+            .drop("_probe_parts", "_partner_parts")
+        )
+        return spread_by(rows, *keys, *salts)
+
+    pairs = join_shuffled(salted(probes, "probe", "partner"), salted(partners, "partner", "probe"), [*keys, *salts])
+    return pairs.drop(*salts)
 
 
 def join_shuffled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,14 @@ from billmill.operators.reshape import as_clean_text, stack_by_name
 from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.schema import EDITABLE_FIELDS, LEDGER, LEDGER_LISTING, LOADED_FIELDS
 from billmill.sources.database import DatabaseTable
-from billmill.sources.inputs import has_input, input_path, read_input, read_inputs, read_whole_extracts
+from billmill.sources.inputs import (
+    has_input,
+    input_path,
+    read_input,
+    read_inputs,
+    read_whole_extracts,
+    read_whole_lines,
+)
 from billmill.sources.tables import KeyedTable, Table
 from billmill.workspace import output_folder
 
@@ -85,7 +92,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     the ledger as it was. Returns each key with its ``outcome``: ``inserted``, ``updated`` or ``kept``.
     """
     output = output_folder(spark, output)
-    lines = read_input(spark, data_dir, "extract_lines")
+    lines = read_whole_lines(spark, data_dir)
     merged = jobs.upsert(working_ledger(spark, data_dir, output), lines, f"{output}/set_aside")
     earlier_id = F.when(F.col("outcome") != "inserted", F.col("id")).alias("ledger_id")
     return with_order_number(merged).select(*NATURAL_KEY, "outcome", earlier_id, *UPSERT_LISTING)

@@ -8,7 +8,7 @@ from billmill.functions.tax_ids import format_tax_id, format_tax_ids_within
 from billmill.operators.orders import LINE_KEY
 from billmill.operators.reshape import without_placeholders
 from billmill.schema import REPORT_SOURCE_FIELDS
-from billmill.sources.inputs import read_input
+from billmill.sources.inputs import read_input, read_whole_lines
 from billmill.sources.tables import Table
 from billmill.workspace import output_folder
 
@@ -62,5 +62,5 @@ def placeholders_to_null(spark: SparkSession, data_dir: str, output: str | None
 
     The report's fields of every extract line are written to ``cleaned_lines`` and returned.
     """
-    lines = read_input(spark, data_dir, "extract_lines").select(*LINE_KEY, *REPORT_SOURCE_FIELDS)
+    lines = read_whole_lines(spark, data_dir).select(*LINE_KEY, *REPORT_SOURCE_FIELDS)
     return Table(spark, f"{output_folder(spark, output)}/cleaned_lines").replace(without_placeholders(lines))

@@ -5,6 +5,7 @@ and everything else is left to :mod:`billmill.operators.sheets`.
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -40,7 +41,8 @@ RECORDS = record(
 
 # What damaged archives, missing parts and malformed XML or addresses raise.
 DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError,
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError,
+    OverflowError, RuntimeError,
 )
 
 ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]{1,7})")

@@ -26,10 +26,20 @@ def test_a_batch_keeps_the_rows_that_the_history_lacks(spark):
     assert values(absent_from(batch, history, ["key"])) == [None, 2, 2]
 
 
-def test_salted_keys_give_every_pair_once(spark):
+@pytest.mark.parametrize(("probes_per_salt", "partners_per_salt"), [(100, 4), (3, 100), (3, 4), (100, 100)])
+def test_salted_keys_give_every_pair_once(spark, probes_per_salt, partners_per_salt):
     probes = spark.range(30).select((F.col("id") % 3).alias("key"), F.col("id").alias("a"))
     partners = spark.range(40).select((F.col("id") > 1).cast("bigint").alias("key"), F.col("id").alias("b"))
-    assert values(join_salted(probes, partners, ["key"], partners_per_salt=4)) == values(probes.join(partners, "key"))
+    pairs = join_salted(probes, partners, ["key"], probes_per_salt, partners_per_salt)
+    assert values(pairs) == values(probes.join(partners, "key"))
+
+
+@pytest.mark.parametrize(("probe_count", "partner_count"), [(2000, 3), (3, 2000), (200, 200)])
+def test_no_task_gets_a_third_of_a_crowded_key(spark, probe_count, partner_count):
+    probes = spark.createDataFrame([("hot", n) for n in range(probe_count)], ["key", "a"])
+    partners = spark.createDataFrame([("hot", n) for n in range(partner_count)], ["key", "b"])
+    per_task = join_salted(probes, partners, ["key"], 20, 20).groupBy(F.spark_partition_id()).count()
+    assert max(values(per_task, "count")) < probe_count * partner_count / 3
 
 
 def test_numbers_have_no_gaps_across_the_whole_range_of_ids(spark):
