@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from billmill.operators.orders import accepted_files, with_order_number
 from billmill.operators.sheets import ORDER_FIELD, data_sheet, headers, text_fields, typed_fields
 from billmill.schema import AMOUNT, AMOUNT_FIELDS, EXTRACT_FIELDS, TEXT, record, stored_types
+from billmill.session import WHOLE_FILE_SETTINGS, default_settings
 from billmill.sources.inbox import Inbox
 from billmill.sources.listings import new_workbooks
 from billmill.sources.tables import Table
 from billmill.sources.workbook_reader import Workbooks, read_workbooks
-from billmill.workspace import run_together
+from billmill.workspace import materialize, run_together
 
 
 class Landing:
@@ -58,9 +59,16 @@ def receive_workbooks(files: DataFrame, inbox: Inbox) -> None:
     books = read_workbooks(accepted_files(files))
     rejected = Table(inbox.spark, f"{inbox.path}/rejected_files")
     rejected.append_missing(_unusable_workbooks(accepted_files(files), books), ["workbook_id"])
-    listed = files.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0)))
     lines = typed_fields(books.rows, "workbook_id", record(**dict.fromkeys(EXTRACT_FIELDS, TEXT)))
-    inbox.add(listed.withColumnRenamed("workbook_id", "file_id"), lines.withColumnRenamed("workbook_id", "file_id"))
+    inbox.add(_listing(files), lines.withColumnRenamed("workbook_id", "file_id"))
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The workbooks as rows of ``extract_files``."""
+    size = F.coalesce(F.octet_length("content"), F.lit(0))
+    listed = files.select(F.col("workbook_id").alias("file_id"), "file_name", "received_at", size.alias("size_bytes"))
+    with default_settings(files.sparkSession, WHOLE_FILE_SETTINGS):
+        return materialize(listed, "workbook-listing")
 
 
 def _unusable(files: DataFrame, sheets: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:

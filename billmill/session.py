@@ -16,6 +16,9 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+# Spark reads thousands of Parquet rows at a time, which is gigabytes when each row holds a whole file.
+WHOLE_FILE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

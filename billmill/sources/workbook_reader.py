@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from billmill.operators.joins import join_lookup
 from billmill.operators.partitions import spread_by
 from billmill.schema import INT, LONG, TEXT, record
+from billmill.session import WHOLE_FILE_SETTINGS, default_settings
 from billmill.workspace import materialize, materialize_measured, ship_code_with_tasks
 
 MAX_COLUMNS = 16_384
@@ -88,7 +89,8 @@ def read_workbooks(files: DataFrame) -> Workbooks:
     has_failed = F.col("error").isNotNull()
     failed_midway = has_failed & F.col("sheet_name").isNotNull()
     parsed = contents.mapInArrow(_parse_batches, RECORDS)
-    records, seen = materialize_measured(parsed, "workbooks", half_read=F.count_if(failed_midway))
+    with default_settings(files.sparkSession, WHOLE_FILE_SETTINGS):
+        records, seen = materialize_measured(parsed, "workbooks", half_read=F.count_if(failed_midway))
     readable = records.where(~has_failed).drop("error")
     if seen["half_read"]:
         half_read = materialize(records.where(failed_midway).select("workbook_id"), "half-read-workbooks")
