@@ -1,10 +1,12 @@
-"""Edit similarity of names, and a cheap bound that spares most distance computations."""
+"""Edit similarity of names, and cheap bounds that spare most distance computations."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billmill.functions.columns import ColumnOrName
 
+PAIR_SIGNATURE_HALVES = ("low", "high")
+
 
 def edit_score(distance: Column, longer_length: Column) -> Column:
     """100 for equal texts, falling to 0 when every character of the longer one needs an edit."""
@@ -32,3 +34,28 @@ def fewest_edits(signature: Column, length: Column, other_signature: Column, oth
         other_length - F.bit_count(other_signature.bitwiseAND(F.bitwise_not(signature))),
     )
     return F.greatest(length, other_length) - paired
+
+
+def pair_signature(text: ColumnOrName) -> Column:
+    """128 bits, as a struct of two numbers, that tell which hashes of neighbouring characters occur."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.pmod(F.hash(F.substr(text, start, F.lit(2))), F.lit(128)))
+
+    def half(number: int) -> Column:
+        def add(bits: Column, place: Column) -> Column:
+            is_own = (F.shiftright(place, 6) == number).cast("bigint")
+            return bits.bitwiseOR(F.call_function("shiftleft", is_own, place % 64))
+
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), add)
+
+    return F.struct(*(half(number).alias(name) for number, name in enumerate(PAIR_SIGNATURE_HALVES)))
+
+
+def fewest_edits_by_pairs(signature: Column, other_signature: Column) -> Column:
+    """Another lower bound, which also sees the order of characters: one edit breaks at most two pairs."""
+
+    def only_in(own: Column, other: Column) -> Column:
+        low, high = (F.bit_count(own[half].bitwiseAND(F.bitwise_not(other[half]))) for half in PAIR_SIGNATURE_HALVES)
+        return low + high
+
+    return F.greatest(only_in(signature, other_signature), only_in(other_signature, signature)) / 2

@@ -4,6 +4,9 @@ If a name allows k edits and is cut into k + 1 pieces, any name that close holds
 unchanged and near the same place (Li et al., "Pass-Join", 2011). So names are joined on pieces.
 A piece that very many names share, such as that of a business group, proves nothing: those names
 are cut again without it, until the crowd has dissolved. No qualifying pair is lost on the way.
+
+While a name is being cut, ``rest`` is what is left of it, ``span`` the length that the longer name
+of a pair has left, and ``key`` a hash of the pieces taken out so far.
 """
 
 from collections.abc import Iterator
@@ -12,7 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billmill.functions.similarity import edit_score, fewest_edits, letter_signature
+from billmill.functions.similarity import (
+    edit_score,
+    fewest_edits,
+    fewest_edits_by_pairs,
+    letter_signature,
+    pair_signature,
+)
 from billmill.functions.text import comparable_name
 from billmill.operators.joins import join_lookup, join_salted, join_shuffled
 from billmill.operators.partitions import spread_by
@@ -20,6 +29,7 @@ from billmill.workspace import materialize, materialize_measured
 
 CHARACTERS_PER_EDIT = 10
 CROWD_SIZE = 2000
+NAME_COLUMNS = ("name", "length", "letters", "pairs")
 
 # The shifted pieces of a name grow with the cube of its length, so from this length on places are ignored.
 LONG_NAME = 300
@@ -28,7 +38,9 @@ LONG_NAME = 300
 def similar_name_pairs(names: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """``name_a``, ``name_b`` and ``score`` for the comparable forms of ``client_name`` that score 90 or more."""
     cleaned = names.select(comparable_name("client_name").alias("name")).where("name != ''").distinct()
-    cleaned = cleaned.withColumns({"length": F.length("name"), "letters": letter_signature("name")})
+    cleaned = cleaned.withColumns(
+        {"length": F.length("name"), "letters": letter_signature("name"), "pairs": pair_signature("name")}
+    )
     is_long = F.col("length") >= LONG_NAME
     cleaned, seen = materialize_measured(cleaned, "names", long_names=F.count_if(is_long))
     usual = cleaned.where(~is_long)
@@ -118,9 +130,7 @@ def _cut(names: DataFrame, shifted: bool) -> DataFrame:
         names.withColumn("piece", F.explode(F.sequence(F.lit(0), edits)))
         .withColumn("shift", F.explode(shifts) if shifted else F.lit(0))
         .select(
-            "name",
-            "length",
-            "letters",
+            *NAME_COLUMNS,
             "edits",
             (span - size).alias("span"),
             F.overlay("rest", F.lit(""), start + shift + 1, size).alias("rest"),
@@ -130,16 +140,17 @@ def _cut(names: DataFrame, shifted: bool) -> DataFrame:
 
 
 def _as_probes(probes: DataFrame) -> DataFrame:
-    return probes.select("key", *(F.col(name).alias(f"other_{name}") for name in ("name", "length", "letters")))
+    return probes.select("key", *(F.col(name).alias(f"other_{name}") for name in NAME_COLUMNS))
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
     """The candidates that are in fact within the allowed edits."""
     length, edits = F.col("length"), F.col("edits")
-    at_least = fewest_edits(F.col("letters"), length, F.col("other_letters"), F.col("other_length"))
+    by_pairs = fewest_edits_by_pairs(F.col("pairs"), F.col("other_pairs"))
+    by_letters = fewest_edits(F.col("letters"), length, F.col("other_letters"), F.col("other_length"))
     other_is_first = F.struct("other_length", "other_name") < F.struct("length", "name")
     distance = F.call_function("levenshtein", F.col("name"), F.col("other_name"), edits)
-    return candidates.where((at_least <= edits) & other_is_first & (distance >= 0)).select(
+    return candidates.where((by_pairs <= edits) & (by_letters <= edits) & other_is_first & (distance >= 0)).select(
         F.least("name", "other_name").alias("name_a"),
         F.greatest("name", "other_name").alias("name_b"),
         edit_score(distance, length).alias("score"),

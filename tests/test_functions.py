@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billmill.functions import dates, numbers, paths, tax_ids, text
-from billmill.functions.similarity import fewest_edits, letter_signature
+from billmill.functions.similarity import fewest_edits, fewest_edits_by_pairs, letter_signature, pair_signature
 from billmill.operators.reshape import as_clean_text, with_field_names, without_placeholders
 from tests.support import levenshtein, plain_amount, plain_date
 
@@ -100,6 +100,18 @@ def test_letters_never_overstate_the_edit_distance(spark):
     assert any(fewest > abs(len(a) - len(b)) for a, b, fewest in rows)
 
 
+def test_pairs_of_letters_never_overstate_the_edit_distance(spark):
+    chance, words = random.Random(2), sorted(random_texts("abcdefé1 😀", 12, 800) - {""})
+    one_edit = [
+        word[:at] + chance.choice(["", "x"]) + word[at + chance.randint(0, 1) :] for at in (0, 3) for word in words
+    ]
+    rows = list(zip(words * 3, [*one_edit, *chance.sample(words, len(words))]))
+    bound = fewest_edits_by_pairs(pair_signature("a"), pair_signature("b"))
+    bounded = spark.createDataFrame(rows, "a string, b string").select("a", "b", bound).collect()
+    assert all(fewest <= levenshtein(a, b) for a, b, fewest in bounded)
+    assert any(fewest == levenshtein(a, b) > 0 for a, b, fewest in bounded)
+
+
 def test_captions_of_a_frame_become_field_names(spark):
     rows = spark.createDataFrame([("joao", 20)], ["Nome do$Cliente", "Vlr. Total"])
     assert with_field_names(rows).columns == ["nome_do$cliente", "vlr_total"]
