@@ -1,7 +1,7 @@
 """Seeded choices, ranks and copies of rows, for tables whose other columns must stay as they are."""
 
+import itertools
 from collections.abc import Sequence
-from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from billmill.workspace import materialize, materialize_measured
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` does not use, in any letter case."""
     taken = {name.lower() for name in rows.columns}
-    return next(name for name in (f"_{stem}{n}" for n in count()) if not any(used.endswith(name) for used in taken))
+    return next(name for name in (f"_{stem}{n}" for n in itertools.count()) if not any(used.endswith(name) for used in taken))
 
 
 def seeded_uniform(seed: int, *keys: ColumnOrName) -> Column:
@@ -23,9 +23,14 @@ def seeded_uniform(seed: int, *keys: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / 2**52
 
 
-def seeded_sample(rows: DataFrame, most: int, seed: int, key: str) -> DataFrame:
-    """A uniform sample of at most ``most`` rows that does not depend on the partitioning."""
-    return rows.orderBy(seeded_uniform(seed, key), key).limit(most)
+def seeded_sample(rows: DataFrame, most: int, seed: int, key: str, count: int | None = None) -> DataFrame:
+    """A uniform sample of at most ``most`` rows that does not depend on the partitioning.
+
+    With the ``count`` of all rows, tasks pass on only the few rows that stand a chance, and not ``most`` each.
+    """
+    draw = seeded_uniform(seed, key)
+    hopeful = rows.where(draw < (2 * most + 100) / count) if count else rows
+    return hopeful.orderBy(draw, key).limit(most)
 
 
 def rank_overall(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
@@ -36,7 +41,7 @@ def rank_overall(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[D
     part, width = free_name(rows, "part"), shuffle_width(rows.sparkSession)
     ranged = materialize(rows.repartitionByRange(width, *order).withColumn(part, F.spark_partition_id()), "ranges")
     sizes = dict(ranged.groupBy(part).count().collect())
-    before = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
+    before = list(itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
     rank = F.lit(before).cast("array<bigint>")[F.col(part)] + F.row_number().over(Window.partitionBy(part).orderBy(*order))
     return ranged.withColumn(name, rank - 1).drop(part), before[-1]
 
