@@ -1,14 +1,26 @@
 """Each operator applied to the tables of a data folder, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmill.llm import decontamination, importance, mixing, sharding, simhash, toxicity
+from billmill.llm import (
+    decontamination,
+    extraction,
+    importance,
+    licences,
+    mixing,
+    neighbours,
+    personal_data,
+    sharding,
+    simhash,
+    toxicity,
+)
 from billmill.llm.labelled import is_held_out, labelled_texts
 from billmill.llm.tables import read_corpus_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
+QUERY_EVERY = 50
 
 # The most documents labelled as good that the target model of the quality selection is counted from.
 TARGET_DOCUMENTS = 30_000
@@ -41,6 +53,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of personal data, a digest of their places, and all its spans as ``kind:start:end``."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    kinds = [detector.kind for detector in personal_data.DETECTORS]
+    return personal_data.with_private_spans(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of nearly equal bytes, with a checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -50,6 +80,13 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest cosine to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), queries).orderBy("query_id", "rank")
+
+
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is drawn into a selection that resembles those labelled as good.
 
@@ -70,3 +107,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.with_leaks(docs, benchmark).select(
         "doc_id", (F.size("leaks") > 0).alias("contaminated"), F.array_join(described, ",").alias("leaks")
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    extracted = extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, named in a phrase or found by their notice. ``score`` is the best containment, or 0."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return licences.scan_licences(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_words").cast("bigint"),
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.word").cast("bigint").alias("first_word"),
+        F.array_max("mentions.word").cast("bigint").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+    )
