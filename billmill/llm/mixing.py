@@ -19,6 +19,9 @@ from billmill.workspace import materialize, materialize_measured, ship_code_with
 # Documents of one source and length are ranked in this many slices of the seeded order, never all together.
 STRATA = 1024
 
+# From this many tokens on, the knapsack's table is not enlarged any further in search of an exact fit.
+LARGEST_RESERVE = 1_000_000
+
 
 def word_count() -> Column:
     """The number of words between ASCII white space in ``text``; 0 for null."""
@@ -122,15 +125,20 @@ def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
     """How many documents of each ascending length to take, at most ``counts``, to come closest to ``budget``.
 
-    All but two longest documents' worth is taken from every length in proportion. That keeps the
+    All but a reserve of two longest documents is taken from every length in proportion. That keeps the
     source's distribution of lengths, and the knapsack's table independent of the size of the corpus.
+    While the documents left over cannot fill the reserve exactly, it is enlarged.
     """
-    random = np.random.default_rng(seed)
-    share = max(budget - 2 * int(lengths[-1]), 0) / max(int(lengths @ counts), 1)
-    # Rounding the running total, and not each length, misses the share by less than one longest document.
-    running = np.floor(np.cumsum(counts) * share + random.random()).astype(np.int64)
-    bulk = np.minimum(np.diff(running, prepend=0), counts)
-    return bulk + _closest_subset(lengths, counts - bulk, max(budget - int(lengths @ bulk), 0), random)
+    random, reserve = np.random.default_rng(seed), 2 * int(lengths[-1]) + 1
+    while True:
+        share = max(budget - reserve, 0) / max(int(lengths @ counts), 1)
+        # Rounding the running total, and not each length, misses the share by less than one longest document.
+        running = np.floor(np.cumsum(counts) * share + random.random()).astype(np.int64)
+        bulk = np.minimum(np.diff(running, prepend=0), counts)
+        taken = bulk + _closest_subset(lengths, counts - bulk, max(budget - int(lengths @ bulk), 0), random)
+        if lengths @ taken == budget or reserve >= min(budget, LARGEST_RESERVE):
+            return taken
+        reserve *= 4
 
 
 def _closest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
