@@ -7,6 +7,9 @@ import numpy as np
 _BINS = 32
 _LEAF_PENALTY = 1.0
 
+# Rows whose probability is already this close to their label have no say in the choice of splits.
+_SETTLED = 0.002
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -23,16 +26,19 @@ class BoostedTrees:
         Each tree sees a random half of the features, so that no single one decides everything.
         """
         cuts = np.quantile(rows, np.arange(1, _BINS + 1) / _BINS, axis=0, method="lower").T
-        bins = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)])
+        bins = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)]).astype(np.uint8)
         random, margins, width = np.random.default_rng(seed), np.zeros(len(rows)), 1 << depth
         model = cls(np.zeros((trees, width), int), np.zeros((trees, width), rows.dtype), np.zeros((trees, width)))
         for tree in range(trees):
             scores = 1 / (1 + np.exp(-margins))
             pull, stiffness = labels - scores, scores * (1 - scores)
             offered = random.permutation(len(cuts))[: (len(cuts) + 1) // 2]
-            place = np.zeros(len(rows), int)
+            unsettled = np.flatnonzero(np.abs(pull) > _SETTLED)
+            sums = pull[unsettled], stiffness[unsettled]
+            place, offered_bins = np.zeros(len(rows), int), bins[offered].take(unsettled, axis=1)
             for nodes in 1 << np.arange(depth):
-                gains = [_split_gains(place * _BINS + bins[feature], pull, stiffness, nodes) for feature in offered]
+                firsts = place[unsettled] * _BINS
+                gains = [_split_gains(firsts + column, *sums, nodes) for column in offered_bins]
                 choice, cut = np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
                 model.features[tree, nodes : 2 * nodes] = offered[choice]
                 model.thresholds[tree, nodes : 2 * nodes] = cuts[offered[choice], cut]

@@ -34,7 +34,7 @@ def landmark_examples(pages: DataFrame, most: int = 300, seed: int = 0) -> DataF
     return sample.select("html", F.arrow_udf(declared, "string")("html").alias("main_text")).where("main_text != ''")
 
 
-def layout_examples(spark: SparkSession, pages: int = 1200) -> DataFrame:
+def layout_examples(spark: SparkSession, pages: int = 3000) -> DataFrame:
     """``html`` and ``main_text`` of generated pages in many layouts."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +47,7 @@ def layout_examples(spark: SparkSession, pages: int = 1200) -> DataFrame:
 
 
 def fit_extractor(
-    examples: DataFrame, max_nodes: int = 100_000, trees: int = 60, depth: int = 5, seed: int = 0
+    examples: DataFrame, max_nodes: int = 120_000, trees: int = 70, depth: int = 6, seed: int = 0
 ) -> BoostedTrees:
     """Learn from at most ``max_nodes`` nodes of pages (``html``) whose ``main_text`` has one block per line."""
 

@@ -11,6 +11,9 @@ from billmill.llm.dom import ROLE_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
+# Where a page puts what comes before the article, the article, what comes beside it and the footer.
+_FRAMES = ("{}{}{}{}",) * 6 + ("{}<div>{}{}</div>{}",) * 3 + ("<table><tr><td>{}<td>{}<td>{}<tr><td>{}</table>",)
+
 
 class GeneratedPage:
     """The ``html`` of one random page, and its ``main_text``."""
@@ -25,7 +28,8 @@ class GeneratedPage:
         if self._chance(0.4):
             middle = self._named("content", middle, "main") if self._main and self._chance(0.6) else f"<div>{middle}</div>"
         before = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
-        page = before + middle + self._some(0.4, "sidebar", "notice") + self._some(0.8, "footer")
+        frame = self._random.choice(_FRAMES)
+        page = frame.format(before, middle, self._some(0.4, "sidebar", "notice"), self._some(0.8, "footer"))
         for _ in range(self._random.choice([0, 0, 0, 1, 2, 4])):
             page = f'<div class="{"has-sidebar" if self._chance(0.1) else "wrap"}">{page}</div>'
         self.html, self.main_text = page, "\n".join(self._main)
