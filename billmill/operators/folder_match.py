@@ -5,41 +5,41 @@ from pyspark.sql import functions as F
 
 from billmill.functions.similarity import edit_score, fewest_edits, letter_signature
 from billmill.functions.text import comparable_name, folder_form
-from billmill.operators.joins import join_salted
+from billmill.operators.joins import join_lookup, join_salted
 from billmill.operators.partitions import spread_by
+from billmill.workspace import materialize
 
 ACCEPTED_SCORE = 50
 BROADCAST_BYTES = 8 << 20
-BYTES_PER_FOLDER = 64
-
-
-def folder_list_bytes(folders: DataFrame) -> int:
-    """About how much memory the folder names take, measured so that it can be checked before a broadcast."""
-    return folders.agg(F.sum(F.octet_length("folder_name") + BYTES_PER_FOLDER)).first()[0] or 0
 
 
 def with_targets(names: DataFrame, best: DataFrame) -> DataFrame:
-    """Every name with its ``best_folder`` and ``score`` if it has them, and the folder to file it in."""
-    return names.join(best, "client_name", "left").select(
+    """Every name with the ``best_folder`` and ``score`` of its ``name_text``, if any, and the folder to file it in."""
+    return join_lookup(names, best, ["name_text"], "left").select(
         "client_name",
         F.col("best_folder").isNotNull().alias("matched"),
         "best_folder",
         "score",
-        F.coalesce("best_folder", folder_form("client_name")).alias("target_folder"),
+        folder_form(F.coalesce("best_folder", "client_name")).alias("target_folder"),
     )
 
 
-def _described(rows: DataFrame, name: str, prefix: str) -> DataFrame:
-    text = f"{prefix}_text"
-    return (
-        rows.select(name, comparable_name(name).alias(text))
-        .where(F.col(text) != "")
-        .withColumns({f"{prefix}_length": F.length(text), f"{prefix}_letters": letter_signature(text)})
-    )
+def join_by_length(forms: DataFrame, folders: DataFrame, lengths: Column, broadcast_bytes: int) -> DataFrame:
+    """Pair each of ``forms`` with the folders whose array ``lengths`` has its ``name_length``.
+
+    The folders are measured with one copy per length, and broadcast only up to ``broadcast_bytes``.
+    """
+    partners = folders.withColumn("name_length", F.explode(lengths))
+    size = partners.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return forms.join(F.broadcast(partners), "name_length")
+    return join_salted(forms, partners, ["name_length"])
 
 
-def _length_band(length: Column) -> Column:
-    return F.length(F.bin(length))
+def _described(rows: DataFrame, prefix: str) -> DataFrame:
+    text = F.col(f"{prefix}_text")
+    described = {f"{prefix}_length": F.length(text), f"{prefix}_letters": letter_signature(text)}
+    return rows.where(text != "").withColumns(described)
 
 
 def match_folders(
@@ -47,21 +47,17 @@ def match_folders(
 ) -> DataFrame:
     """For each distinct ``client_name``, the most similar ``folder_name`` if its score reaches ``threshold``.
 
-    Ties go to the smaller folder name. The result is exact: a name skips only the folders whose
-    length or letters prove that they score too low. A folder list larger than ``broadcast_bytes``
-    is joined by shuffle.
+    Ties go to the smaller folder name. Names that differ only in case or accents are scored once.
+    The result is exact: a name skips only the folders whose length or letters prove that they
+    score too low.
     """
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be above 0 and at most 100")
+    names = materialize(names.select("client_name", comparable_name("client_name").alias("name_text")), "names")
+    forms = _described(spread_by(names.select("name_text"), "name_text").distinct(), "name")
     length = F.col("folder_length")
-    bands = F.sequence(_length_band(F.ceil(length * threshold / 100)), _length_band(F.floor(length * 100 / threshold)))
-    partners = _described(folders, "folder_name", "folder").withColumn("band", F.explode(bands))
-    probes = _described(spread_by(names, F.xxhash64("client_name")), "client_name", "name")
-    probes = probes.withColumn("band", _length_band(F.col("name_length")))
-    if folder_list_bytes(folders) <= broadcast_bytes:
-        candidates = probes.join(F.broadcast(partners), "band")
-    else:
-        candidates = join_salted(probes, partners, ["band"])
+    reachable = F.sequence(F.ceil(length * threshold / 100).cast("int"), (length * 100 / threshold).cast("int"))
+    partners = _described(folders.select("folder_name", comparable_name("folder_name").alias("folder_text")), "folder")
 
     longer = F.greatest("name_length", "folder_length")
     allowed = F.floor(longer * (100 - threshold) / 100).cast("int")
@@ -69,10 +65,11 @@ def match_folders(
     distance = F.col("distance")
     rank = F.when(distance >= 0, F.struct((distance / longer).alias("loss"), "folder_name"))
     best = (
-        candidates.where(at_least <= allowed)
+        join_by_length(forms, partners, reachable, broadcast_bytes)
+        .where(at_least <= allowed)
         .withColumn("distance", F.call_function("levenshtein", F.col("name_text"), F.col("folder_text"), allowed))
         .where(distance >= 0)
-        .groupBy("client_name")
+        .groupBy("name_text")
         .agg(F.min_by("folder_name", rank).alias("best_folder"), F.max(edit_score(distance, longer)).alias("score"))
     )
     return with_targets(names, best)

@@ -1,205 +1,185 @@
 """Finding a client's archive folder by a weighted similarity that rewards partial and reordered words.
 
-The score is the best of several comparisons of two names: as written, with their words sorted,
-and by the words they share. When one name is much longer, its best-fitting part is compared.
-Spark cleans the names and shuffles them into bounded tiles. The comparisons have no built-in
-function, so each task makes them in Python, and only for the folders that can still win.
+The score is the best of several comparisons of two names: as written, with their words sorted, and by
+the words they share. When one name is much longer, its best-fitting part is compared.
+
+A join on shared words first gives each name a score that it is sure to reach. Lengths, letters and
+pairs of letters then rule out the folders that cannot equal it. Only the comparisons that are left,
+and that no containment decides, go to Python for the ratio of their matching blocks.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable
 from difflib import SequenceMatcher
-from itertools import starmap
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.functions.columns import ColumnOrName
-from billmill.operators.folder_match import ACCEPTED_SCORE, folder_list_bytes, with_targets
-from billmill.schema import INT, TEXT, record
-from billmill.workspace import materialize_measured, ship_code_with_tasks
+from billmill.functions.similarity import fewest_edits, letter_signature
+from billmill.operators.folder_match import ACCEPTED_SCORE, BROADCAST_BYTES, join_by_length, with_targets
+from billmill.operators.joins import join_lookup, join_salted
+from billmill.operators.partitions import spread_by
+from billmill.workspace import materialize, ship_code_with_tasks
 
 # Weights of the comparisons: by words, by part, and by part when one name dwarfs the other.
 WORD_WEIGHT, PART_WEIGHT, SMALL_PART_WEIGHT = 0.95, 0.9, 0.6
 # The length ratios from which parts are compared, and above which a part counts as small.
 PART_RATIO, SMALL_PART_RATIO = 1.5, 8
-# Added before a bound is cut to a whole number, so that float error never takes it below the score.
-OVER_HALF = 0.501
+# A score is rounded twice, which can lift it by up to this much.
+ROUNDING = 1.0
 
-FOLDER_PAGE_BYTES = 1 << 20
-NAMES_PER_TILE = 20_000
-MATCHES = record(client_name=TEXT, folder_name=TEXT, score=INT, shared_at=INT)
 
+def match_folders_weighted(
+    names: DataFrame, folders: DataFrame, threshold: int = ACCEPTED_SCORE, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """For each distinct ``client_name``, the ``folder_name`` of highest weighted similarity from ``threshold`` up.
 
-def _whole(a: str, b: str) -> int:
-    """The percentage of both texts' characters that lie in matching blocks."""
-    return round(100 * (2 * len(a) / (len(a) + len(b)) if a in b else SequenceMatcher(None, a, b).ratio()))
+    One shared word is enough for a high score, so ties are common. They go to the folder that
+    shares the earliest word, since a company's own name comes before its trade, then to the
+    smaller name.
+    """
+    names = materialize(names.select("client_name", _cleaned(_as_words("client_name")).alias("name_text")), "names")
+    forms = _described(spread_by(names.select("name_text"), "name_text").distinct(), "name")
+    folders = folders.select("folder_name", _cleaned("folder_name").alias("folder_text"))
+    folders = _described(folders.distinct(), "folder")
+
+    by_word = forms.withColumn("word", F.explode("name_words")), folders.withColumn("word", F.explode("folder_words"))
+    floors = join_salted(*by_word, ["word"]).groupBy("name_text").agg(F.max(_shared_word_score()).alias("floor"))
+    forms = join_lookup(forms, floors, ["name_text"], "left").withColumn("floor", F.greatest("floor", F.lit(threshold)))
+
+    lengths = forms.agg(F.collect_set("name_length")).first()[0]
+    pairs = join_by_length(spread_by(forms, "name_text"), folders, F.lit(lengths).cast("array<int>"), broadcast_bytes)
+    pairs = pairs.where(_can_reach_floor())
+
+    shared = F.array_intersect("name_words", "folder_words")
+    shared_at = F.coalesce(F.array_position("name_words", F.get(shared, 0)), F.size("name_words") + 1)
+    compared = pairs.select("name_text", "folder_name", "floor", shared_at.alias("shared_at"), F.inline(_comparisons()))
+    compared = compared.where(_weighted(F.lit(100)) >= F.col("floor")).withColumn("score", _weighted(_ratio()))
+    rank = F.struct(-F.col("score"), "shared_at", "folder_name")
+    best = compared.groupBy("name_text").agg(
+        F.min_by("folder_name", rank).alias("best_folder"), F.max("score").alias("score")
+    )
+    return with_targets(names, best.where(F.col("score") >= threshold))
 
 
-def _best_part(a: str, b: str) -> int:
-    """The best score of the shorter text against an equally long part of the other."""
-    short, long = (a, b) if len(a) <= len(b) else (b, a)
-    if short in long:
-        return 100
-    starts = {max(block.b - block.a, 0) for block in SequenceMatcher(None, short, long).get_matching_blocks()}
-    return max(_whole(short, long[start : start + len(short)]) for start in starts)
+def _as_words(name: ColumnOrName) -> Column:
+    return F.trim(F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}_]", " ")))
+
+
+def _cleaned(name: ColumnOrName) -> Column:
+    """The measure ignores accented Latin letters altogether, instead of folding them."""
+    return _as_words(F.regexp_replace(name, r"[\x80-\xff]", ""))
+
+
+def _described(rows: DataFrame, side: str) -> DataFrame:
+    """The rows that have a cleaned text, with what comparisons and bounds need of it."""
+    text = F.col(f"{side}_text")
+    words = F.split(text, " +")
+    described = {
+        "words": F.array_distinct(words),
+        "sorted": _in_order(words),
+        "length": F.length(text),
+        "least_length": F.length(_in_order(F.array_distinct(words))),
+        "letters": letter_signature(text),
+        "neighbours": F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=([\p{L}\p{N}_]{2}))"), 1)),
+    }
+    rows = rows.where(text != "").withColumns({f"{side}_{name}": value for name, value in described.items()})
+    return materialize(rows, f"{side}-forms")
+
+
+def _in_order(*word_lists: Column) -> Column:
+    return F.concat_ws(" ", *map(F.sort_array, word_lists))
+
+
+def _length_ratio() -> Column:
+    return F.greatest("name_length", "folder_length") / F.least("name_length", "folder_length")
 
 
-def _in_order(words: Iterable[str]) -> str:
-    return " ".join(sorted(words))
+def _part_weight() -> Column:
+    ratio = _length_ratio()
+    return F.when(ratio < PART_RATIO, 1.0).when(ratio <= SMALL_PART_RATIO, PART_WEIGHT).otherwise(SMALL_PART_WEIGHT)
 
 
-def weighted_similarity(a: str, b: str) -> int:
-    """The score, from 0 to 100, of two cleaned and non-empty names."""
-    words = [a.split(), b.split()]
-    shared = set(words[0]) & set(words[1])
-    shared_first = tuple(f"{_in_order(shared)} {_in_order(set(own) - shared)}".strip() for own in words)
-    reordered = {tuple(map(_in_order, words)), shared_first}
-    ratio = max(len(a), len(b)) / min(len(a), len(b))
-    if ratio < PART_RATIO:
-        by_words = max(starmap(_whole, reordered | {(_in_order(shared), own) for own in shared_first}))
-        return round(max(_whole(a, b), by_words * WORD_WEIGHT))
-    by_words = 100 if shared else max(starmap(_best_part, reordered))
-    weight = PART_WEIGHT if ratio <= SMALL_PART_RATIO else SMALL_PART_WEIGHT
-    return round(max(_whole(a, b), _best_part(a, b) * weight, by_words * WORD_WEIGHT * weight))
+def _shared_word_score() -> Column:
+    """What a pair with a shared word is sure to score: that word is a perfect part, as are all words of one name."""
+    shared = F.size(F.array_intersect("name_words", "folder_words"))
+    is_perfect = (_length_ratio() >= PART_RATIO) | (shared == F.least(F.size("name_words"), F.size("folder_words")))
+    return F.when(is_perfect, F.bround(100 * WORD_WEIGHT * _part_weight()))
 
 
-class _Subsequences:
-    """The longest common subsequence of a text with each of many, which lie side by side in one bit vector.
+def _paired_letters() -> Column:
+    """The most characters that any comparison can match, going by the letters that each name has."""
+    lengths = F.col("name_length"), F.col("folder_length")
+    return F.greatest(*lengths) - fewest_edits(F.col("name_letters"), lengths[0], F.col("folder_letters"), lengths[1])
 
-    The recurrence is that of Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004).
+
+def _paired_in_a_part() -> Column:
+    """The most characters that the shorter text can match in a part of the other, going by neighbouring letters.
+
+    A character that stays unmatched, and the one that takes its place, break at most three pairs of neighbours.
     """
 
-    def __init__(self, texts: list[str]):
-        letters = np.array(list("".join(f"{text}|" for text in texts)))
-        self._size = len(letters)
-        self._starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
-        self._places = {letter: self._as_bits(letters == letter) for letter in set("".join(texts))}
-        self._inside = self._as_bits(letters != "|")
-
-    @staticmethod
-    def _as_bits(flags: np.ndarray) -> int:
-        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
-
-    def lengths(self, text: str) -> np.ndarray:
-        unmatched = self._inside
-        for letter in text:
-            hits = unmatched & self._places.get(letter, 0)
-            unmatched = ((unmatched + hits) | (unmatched - hits)) & self._inside
-        matched = np.frombuffer((self._inside - unmatched).to_bytes(self._size // 8 + 1, "little"), np.uint8)
-        return np.add.reduceat(np.unpackbits(matched, bitorder="little"), self._starts, dtype=np.int64)
-
-
-class _FolderPage:
-    """A bounded, non-empty list of folders, indexed to bound all their scores at once."""
-
-    def __init__(self, folders: pd.DataFrame):
-        folders = folders.sort_values("folder_name")
-        self.names, self.texts = folders["folder_name"].tolist(), folders["text"].tolist()
-        self.lengths = np.array([len(text) for text in self.texts])
-        self.word_lengths = np.array([len(" ".join(set(text.split()))) for text in self.texts])
-        self.as_written = _Subsequences(self.texts)
-        self.as_sorted = _Subsequences([_in_order(text.split()) for text in self.texts])
-        self.holders = defaultdict(list)
-        for index, text in enumerate(self.texts):
-            for word in set(text.split()):
-                self.holders[word].append(index)
-
-    def best(self, text: str, threshold: int) -> tuple[str, int, int] | None:
-        """Try folders from the highest bound down, until none that is left can beat the best so far."""
-        bounds, shared_at = self._bounds(text)
-        best = (-threshold, math.inf, None)
-        for index in np.lexsort((shared_at, -bounds)):
-            if (-bounds[index], shared_at[index], index) > best:
-                break
-            best = min(best, (-weighted_similarity(text, self.texts[index]), shared_at[index], index))
-        return None if best[2] is None else (self.names[best[2]], -best[0], best[1])
-
-    def _bounds(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Per folder: a score that it cannot exceed, and the place of the name's first word that it shares."""
-        words = list(dict.fromkeys(text.split()))
-        shared, shared_at = np.zeros(len(self.names)), np.full(len(self.names), len(words))
-        for place, word in reversed(list(enumerate(words))):
-            if holders := self.holders.get(word):
-                shared[holders] += len(word) + 1
-                shared_at[holders] = place
-
-        def at_most(matched: np.ndarray, both_lengths: np.ndarray) -> np.ndarray:
-            return np.minimum(np.floor(200 * matched / both_lengths + OVER_HALF), 100)
-
-        # Matching blocks form a common subsequence, so the longest one bounds every comparison.
-        # Putting the shared words first can add at most their characters.
-        written, by_word = self.as_written.lengths(text), self.as_sorted.lengths(_in_order(text.split()))
-        word_length = len(" ".join(words))
-        shorter, fewer_words = np.minimum(self.lengths, len(text)), np.minimum(self.word_lengths, word_length)
-        ratio = np.maximum(self.lengths, len(text)) / shorter
-        by_words = at_most(by_word + shared, self.word_lengths + word_length)
-        by_words = np.maximum(by_words, at_most(shared, shared + fewer_words))
-        word_part = np.where(shared > 0, 100, at_most(by_word, by_word + fewer_words))
-        by_parts = np.maximum(at_most(written, written + shorter), word_part * WORD_WEIGHT)
-        by_parts *= np.where(ratio <= SMALL_PART_RATIO, PART_WEIGHT, SMALL_PART_WEIGHT)
-        weighted = np.where(ratio < PART_RATIO, by_words * WORD_WEIGHT, by_parts)
-        return np.maximum(at_most(written, self.lengths + len(text)), np.floor(weighted + OVER_HALF)), shared_at
+    def paired(side: str, other: str) -> Column:
+        broken = F.size(F.array_except(f"{side}_neighbours", f"{other}_neighbours"))
+        may_be_shorter = F.col(f"{side}_least_length") <= F.col(f"{other}_length")
+        return F.when(may_be_shorter, F.col(f"{side}_length") - broken / 3)
 
+    return F.greatest(paired("name", "folder"), paired("folder", "name"))
 
-def _as_words(name: ColumnOrName) -> Column:
-    return F.trim(F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}_]", " ")))
 
+def _can_reach_floor() -> Column:
+    """False only for pairs without a shared word that no comparison can lift to ``floor``."""
+    lengths, needed = (F.col("name_least_length"), F.col("folder_least_length")), F.col("floor") - ROUNDING
 
-def _cleaned(name: ColumnOrName) -> Column:
-    """The measure ignores accented Latin letters altogether, instead of folding them."""
-    return _as_words(F.regexp_replace(name, r"[\x80-\xff]", ""))
+    def by_part(paired: Column) -> Column:
+        return F.least(200 * paired / (paired + F.least(*lengths)), F.lit(100)) * _part_weight() >= needed
 
+    as_a_whole = 200 * _paired_letters() / (lengths[0] + lengths[1]) >= needed
+    as_a_part = (_length_ratio() >= PART_RATIO) & by_part(_paired_letters()) & by_part(_paired_in_a_part())
+    return as_a_whole | as_a_part | F.arrays_overlap("name_words", "folder_words")
 
-def _one_of(count: int, name: str) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(count))
 
+def _comparisons() -> Column:
+    """A pair's comparisons: two texts, whether the ``best_part`` of the longer counts, and the weights."""
+    by_part, shared = _length_ratio() >= PART_RATIO, F.array_intersect("name_words", "folder_words")
+    shared_first = [_in_order(shared, F.array_except(f"{side}_words", shared)) for side in ("name", "folder")]
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def comparison(left: ColumnOrName, right: ColumnOrName, best_part: Column, weight: float) -> Column:
+        return F.struct(left, right, best_part, F.lit(weight), F.when(best_part, _part_weight()).otherwise(1.0)).cast(
+            "struct<left: string, right: string, best_part: boolean, word_weight: double, part_weight: double>"
+        )
 
+    as_written = [comparison("name_text", "folder_text", best_part, 1.0) for best_part in (F.lit(False), by_part)]
+    with_shared = [comparison(_in_order(shared), text, by_part, WORD_WEIGHT) for text in shared_first]
+    reordered = [comparison(*texts, by_part, WORD_WEIGHT) for texts in (("name_sorted", "folder_sorted"), shared_first)]
+    return F.array_distinct(
+        F.when(F.size(shared) == 0, F.array(*as_written, *reordered))
+        .when(by_part, F.array(*as_written, with_shared[0]))
+        .otherwise(F.array(*as_written, *with_shared, *reordered))
+    )
 
-def match_folders_weighted(
-    names: DataFrame, folders: DataFrame, threshold: int = ACCEPTED_SCORE, page_bytes: int = FOLDER_PAGE_BYTES
-) -> DataFrame:
-    """For each distinct ``client_name``, the ``folder_name`` of highest weighted similarity from ``threshold`` up.
 
-    One shared word is enough for a high score, so ties are common. They go to the folder that
-    shares the earliest word, since a company's own name comes before its trade, then to the
-    smaller name. A folder list larger than ``page_bytes`` is cut into pages, and each name keeps
-    its best folder over all pages.
-    """
+def _weighted(ratio: Column) -> Column:
+    return F.bround(ratio * F.col("word_weight") * F.col("part_weight"))
+
+
+def _ratio() -> Column:
+    """The percentage of the compared characters that lie in matching blocks."""
+
+    def ratios(lefts: pa.Array, rights: pa.Array, best_parts: pa.Array) -> pa.Array:
+        return pa.array(map(_block_ratio, lefts.to_pylist(), rights.to_pylist(), best_parts.to_pylist()), pa.int32())
+
     ship_code_with_tasks()
-    names, seen = materialize_measured(names, "names", names=F.count("*"))
-    folders = folders.select("folder_name").distinct()
-    tile_count = max(math.ceil(seen["names"] / NAMES_PER_TILE), names.sparkSession.sparkContext.defaultParallelism)
-    page_count = max(math.ceil(folder_list_bytes(folders) / page_bytes), 1)
-
-    def by_task(rows: DataFrame, tile: Column, page: Column) -> GroupedData:
-        """Give each pair of tile and page a task of its own."""
-        placed = rows.where("text != ''").withColumn("tile", tile).withColumn("page", page)
-        placed = placed.withColumn("task", (F.col("tile") * page_count + F.col("page")).cast("int"))
-        return placed.repartitionById(tile_count * page_count, "task").groupBy("task")
-
-    def best_on_page(tile: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(tile) and len(listed):
-            page = _FolderPage(listed)
-            found = [(name, page.best(text, threshold)) for name, text in zip(tile["client_name"], tile["text"])]
-        return pd.DataFrame([(name, *match) for name, match in found if match], columns=MATCHES.names)
-
-    probes = names.select("client_name", _cleaned(_as_words("client_name")).alias("text"))
-    partners = folders.withColumn("text", _cleaned("folder_name"))
-    tiles = by_task(probes, tile=_one_of(tile_count, "client_name"), page=_each_of(page_count))
-    pages = by_task(partners, tile=_each_of(tile_count), page=_one_of(page_count, "folder_name"))
-    rank = F.struct(-F.col("score"), "shared_at", "folder_name")
-    best = (
-        tiles.cogroup(pages)
-        .applyInPandas(best_on_page, MATCHES)
-        .groupBy("client_name")
-        .agg(F.min_by("folder_name", rank).alias("best_folder"), F.max("score").cast("double").alias("score"))
-    )
-    return with_targets(names, best)
+    left, right = F.col("left"), F.col("right")
+    is_perfect = (left == right) | (F.col("best_part") & (left.contains(right) | right.contains(left)))
+    return F.arrow_udf(ratios, "int")(F.when(~is_perfect, left), right, "best_part")
+
+
+def _block_ratio(left: str | None, right: str, best_part: bool) -> int:
+    if left is None:
+        return 100
+    if not best_part:
+        return round(100 * SequenceMatcher(None, left, right).ratio())
+    short, long = sorted((left, right), key=len)
+    starts = {max(block.b - block.a, 0) for block in SequenceMatcher(None, short, long).get_matching_blocks()}
+    return max(_block_ratio(short, long[start : start + len(short)], False) for start in starts)

@@ -66,7 +66,7 @@ def closest_folders(names: str) -> str:
             QUALIFY row_number() OVER (PARTITION BY n.name ORDER BY score DESC, f.name) = 1
         )
         SELECT client_name, best_folder IS NOT NULL AS matched, best_folder, score,
-            coalesce(best_folder, {folder_form("client_name")}) AS target_folder
+            {folder_form("coalesce(best_folder, client_name)")} AS target_folder
         FROM {names} LEFT JOIN scored USING (client_name)
     )"""
 

@@ -11,7 +11,6 @@ from billmill.plans.common_sql import (
     ascii_form,
     closest_folders,
     day,
-    folder_form,
     order_number,
     reais,
     tax_ids_within,
@@ -37,7 +36,7 @@ WITH delivered AS (
     FROM ({NEW_ORDERS})
 )
 SELECT delivered.*, coalesce(matched, false) AS matched,
-    {folder_form("target_folder")} || '/' || client_name || '/' || output_name AS target_path
+    target_folder || '/' || client_name || '/' || output_name AS target_path
 FROM delivered
 LEFT JOIN {closest_folders("(SELECT DISTINCT client_name FROM delivered)")} USING (client_name)
 """

@@ -8,7 +8,7 @@ import pytest
 
 from billmill.operators.folder_match import BROADCAST_BYTES, match_folders
 from billmill.operators.similar_names import CROWD_SIZE, LONG_NAME, similar_name_pairs
-from billmill.operators.weighted_match import FOLDER_PAGE_BYTES, match_folders_weighted, weighted_similarity
+from billmill.operators.weighted_match import match_folders_weighted
 from tests.support import levenshtein, values
 
 WORDS = ["alfa", "alfo", "beta", "gama", "obras", "ltda", "sa", "a", "engenharia", "ti_dados", "ω", "2"]
@@ -75,12 +75,19 @@ def weighted_without_shortcuts(a, b):
         ("xyz", "abc", 0),
     ],
 )
-def test_weighted_scores(a, b, score):
-    assert weighted_similarity(a, b) == score
+def test_weighted_scores(spark, a, b, score):
+    found = match_folders_weighted(frame(spark, "client_name", [a]), frame(spark, "folder_name", [b]), threshold=0)
+    assert values(found, "score") == [score]
 
 
-@pytest.mark.parametrize("page_bytes", [FOLDER_PAGE_BYTES, 700])
-def test_the_closest_folder_by_weighted_similarity(spark, page_bytes):
+@pytest.mark.parametrize("match", [match_folders, match_folders_weighted])
+def test_the_target_is_cleaned_whether_or_not_a_folder_matches(spark, match):
+    found = match(frame(spark, "client_name", ["Alfa Ltda", "Q/Z."]), frame(spark, "folder_name", ["ALFA LTDA."]))
+    assert values(found, "best_folder", "target_folder") == [(None, "QZ"), ("ALFA LTDA.", "ALFA LTDA")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_the_closest_folder_by_weighted_similarity(spark, broadcast_bytes):
     names, folders, expected = made_up_names(150, 3), made_up_names(25, 4, most_words=3), []
     for name in names:
         words = list(dict.fromkeys(name.split()))
@@ -88,7 +95,7 @@ def test_the_closest_folder_by_weighted_similarity(spark, page_bytes):
         loss, _, folder = min((-weighted_without_shortcuts(name, f), shared_at[f], f) for f in folders)
         expected.append((name, folder, -loss) if loss <= -50 else (name, None, None))
     frames = frame(spark, "client_name", names), frame(spark, "folder_name", folders)
-    found = match_folders_weighted(*frames, page_bytes=page_bytes)
+    found = match_folders_weighted(*frames, broadcast_bytes=broadcast_bytes)
     assert values(found, "client_name", "best_folder", "score") == expected
 
 
@@ -96,7 +103,7 @@ def test_the_closest_folder_by_weighted_similarity(spark, page_bytes):
 def test_weighted_match_of_names_without_words(spark, folders):
     names = frame(spark, "client_name", ["", "-", "OBRAS AÇÃO", "qqq/x"])
     found = match_folders_weighted(names, frame(spark, "folder_name", folders))
-    target = "Ação-Obras" if len(folders) > 1 else "OBRAS AÇÃO"
+    target = "AçãoObras" if len(folders) > 1 else "OBRAS AÇÃO"
     expected = [("", ""), ("-", ""), ("OBRAS AÇÃO", target), ("qqq/x", "qqqx")]
     assert values(found, "client_name", "target_folder") == expected
 
