@@ -48,7 +48,7 @@ def amount_mismatches(lines: DataFrame) -> DataFrame:
 
 
 def misaddressed(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders whose first line sends the report to a folder that fewer of their lines name than another one.
+    """The orders whose first line sends the report to a folder that most of their named lines do not name.
 
     Returns ``order_number``, that ``client_folder``, the ``usual_folder`` with its ``usual_lines``,
     and ``line_count``. Blank names name no folder, and ties go to the folder that is named first.
@@ -63,5 +63,6 @@ def misaddressed(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.min_by("folder", F.struct(-F.col("votes"), "first_row")).alias("usual_folder"),
         F.max("votes").alias("usual_lines"),
         F.sum("lines").alias("line_count"),
+        (2 * F.min_by("votes", "first_row") < F.sum("votes")).alias("is_outvoted"),
     )
-    return per_order.where(~F.col("client_folder").eqNullSafe(F.col("usual_folder")))
+    return per_order.where("is_outvoted").drop("is_outvoted")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from billmill.functions.dates import is_period, parse_date, period_bounds
 from billmill.functions.text import equipment_id
 from billmill.operators.graphs import follow_links
-from billmill.operators.joins import join_lookup, join_salted
-from billmill.operators.latest import keep_latest
+from billmill.operators.joins import join_salted
 from billmill.operators.orders import with_order_number
 from billmill.workspace import materialize, materialize_measured
 
@@ -81,21 +80,47 @@ def double_billing(history: DataFrame) -> DataFrame:
 
 
 def billed_after_swap(history: DataFrame) -> DataFrame:
-    """The orders that bill a client for a period which starts after the piece was last swapped out there."""
+    """The orders that bill a client for days on which the piece was swapped out there, with those days.
+
+    A piece is out from the day after a swap took it away until the day before a swap brought it
+    back. If both happen on one day, it stays. A day that an order bills twice counts once. Swaps and
+    periods are first reduced to one row per day, so the calendar bounds each window.
+    """
     rental = ["codigo_cliente", "id_equipamento"]
-    swaps = history.select(
-        "codigo_cliente",
-        equipment_id("id_equip_substituido").alias("id_equipamento"),
-        F.col("data_da_substituicao").alias("replaced_on"),
-        equipment_id("id_equipamento").alias("replaced_by"),
-    ).where("replaced_by != id_equipamento AND replaced_on IS NOT NULL")
-    periods = _billed_periods(with_order_number(history), "codigo_cliente", "order_number")
+    absence = [*rental, "order_number", "replaced_on", "replaced_by"]
+    periods = _longest_periods(with_order_number(history), "codigo_cliente", "order_number")
+    last_day = F.least("last_day", F.date_sub("back_on", 1))
+    earlier = Window.partitionBy(*absence).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    first_day = F.greatest("first_day", F.date_add("replaced_on", 1), F.date_add(F.max(last_day).over(earlier), 1))
     return (
-        join_lookup(periods, keep_latest(swaps, rental, ("replaced_on", "replaced_by")), rental)
-        .where("first_day > replaced_on")
-        .groupBy(*rental, "order_number", "replaced_on", "replaced_by")
-        .agg(F.min("first_day").alias("billed_from"), F.max("last_day").alias("billed_until"))
+        join_salted(materialize(periods, "periods"), materialize(_absences(history, rental), "absences"), rental)
+        .select(*absence, first_day.alias("billed_from"), last_day.alias("billed_until"))
+        .where("billed_from <= billed_until")
+        .groupBy(*absence)
+        .agg(
+            F.min("billed_from").alias("billed_from"),
+            F.max("billed_until").alias("billed_until"),
+            F.sum(F.datediff("billed_until", "billed_from") + 1).alias("billed_days"),
+        )
+    )
+
+
+def _absences(history: DataFrame, rental: list[str]) -> DataFrame:
+    """Each time that a piece was ``replaced_by`` another, with ``replaced_on`` and, if it returned, ``back_on``."""
+    came, went = equipment_id("id_equipamento"), equipment_id("id_equip_substituido")
+    swaps = history.where((came != went) & F.col("data_da_substituicao").isNotNull())
+    moves = swaps.select(
+        "codigo_cliente",
+        F.col("data_da_substituicao").alias("day"),
+        F.stack(F.lit(2), went, came, came, F.lit(None).cast("string")).alias("id_equipamento", "replaced_by"),
+    )
+    days = moves.groupBy(*rental, "day").agg(
+        F.every(F.col("replaced_by").isNotNull()).alias("is_out"), F.max("replaced_by").alias("replaced_by")
     )
+    by_day = Window.partitionBy(*rental).orderBy("day")
+    turns = days.withColumn("was_out", F.lag("is_out", default=False).over(by_day)).where("is_out != was_out")
+    turns = turns.withColumn("back_on", F.lead("day").over(by_day))
+    return turns.where("is_out").select(*rental, F.col("day").alias("replaced_on"), "replaced_by", "back_on")
 
 
 def replacement_chains(history: DataFrame) -> DataFrame:

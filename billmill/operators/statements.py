@@ -33,7 +33,7 @@ def monthly_statements(ledger: DataFrame) -> DataFrame:
 
 
 def billing_bridge(ledger: DataFrame) -> DataFrame:
-    """Per client and month with orders, how last month's ordered amount became this month's.
+    """Per client and month, up to the ledger's last, how the ordered amount of the month before became this month's.
 
     ``previous_amount`` plus ``added`` (pieces new this month) less ``removed`` (pieces no longer
     billed) plus ``changed`` (pieces billed in both months) equals ``amount``. Rows without an
@@ -61,7 +61,7 @@ def billing_bridge(ledger: DataFrame) -> DataFrame:
             total(now - before).alias("changed"),
             total(now).alias("amount"),
         )
-        .where("piece_count > 0")
+        .where(F.col("order_month") <= ledger.select(F.max("emissao_pedido")).scalar())
     )
 
 

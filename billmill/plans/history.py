@@ -22,7 +22,8 @@ def client_billing_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each client's monthly amount differs from the month before.
 
     The difference is split into equipment that was ``added``, equipment that was ``removed``, and
-    the ``changed`` amount of equipment billed in both months.
+    the ``changed`` amount of equipment billed in both months. A client that falls to zero has a row
+    for that month too, unless the ledger has not reached it yet.
     """
     return statements.billing_bridge(read_input(spark, data_dir, "billed_ledger"))
 
@@ -73,7 +74,8 @@ def equipment_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def equipment_billed_after_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find equipment that a client is still billed for although another piece has replaced it.
 
-    Returns one row per client, piece and order with a period that starts after the swap.
+    A piece that a later swap brings back is billed rightly again from that day. Returns one row per
+    client, piece, order and swap, with the first, the last and the number of days billed in between.
     """
     return equipment.billed_after_swap(_equipment_history(spark, data_dir))
 

@@ -108,7 +108,8 @@ WITH pieces AS (
 SELECT codigo_cliente, order_month, count(n.ordered) AS piece_count, {total("o.ordered")} AS previous_amount,
     {total("if(o.ordered IS NULL, n.ordered, 0)")} AS added, {total("if(n.ordered IS NULL, o.ordered, 0)")} AS removed,
     {total("n.ordered - o.ordered")} AS changed, {total("n.ordered")} AS amount
-FROM pieces n FULL JOIN a_month_on o USING (codigo_cliente, order_month, piece) GROUP BY ALL HAVING piece_count > 0
+FROM pieces n FULL JOIN a_month_on o USING (codigo_cliente, order_month, piece)
+WHERE order_month <= (SELECT max(emissao_pedido) FROM billed_ledger) GROUP BY ALL
 """
 
 _RENTAL_FIELDS = f"codigo_cliente, {_HISTORY_FIELDS}"
@@ -120,12 +121,26 @@ WITH history AS (
         SELECT {_RENTAL_FIELDS}, {day("data_da_substituicao")} AS swapped_on FROM extract_lines
         UNION ALL SELECT {_RENTAL_FIELDS}, data_da_substituicao FROM billed_ledger
     )
-), swaps(codigo_cliente, piece, replaced_on, replaced_by) AS (
-    SELECT codigo_cliente, replaced, swapped_on, piece FROM history WHERE replaced <> piece AND swapped_on IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY codigo_cliente, replaced ORDER BY swapped_on DESC, piece DESC) = 1
+), swaps AS (
+    SELECT DISTINCT codigo_cliente, replaced, piece, swapped_on FROM history
+    WHERE replaced <> piece AND swapped_on IS NOT NULL
+), removals AS (
+    SELECT codigo_cliente, replaced AS piece, swapped_on AS replaced_on, piece AS replaced_by, (
+        SELECT min(back.swapped_on) FROM swaps back
+        WHERE back.codigo_cliente = s.codigo_cliente AND back.piece = s.replaced AND back.swapped_on >= s.swapped_on
+    ) AS back_on
+    FROM swaps s
+), absences AS (
+    FROM removals
+    QUALIFY row_number() OVER (PARTITION BY codigo_cliente, piece, back_on ORDER BY replaced_on, replaced_by DESC) = 1
+), days AS (
+    SELECT codigo_cliente, piece, order_number, replaced_on, replaced_by, replaced_on + unnest(
+        generate_series(greatest(first_day - replaced_on, 1), least(last_day, back_on - 1) - replaced_on)
+    )::INTEGER AS billed
+    FROM history JOIN absences USING (codigo_cliente, piece)
+    WHERE order_number IS NOT NULL AND {HAS_PERIOD_FORM} AND first_day <= last_day
 )
 SELECT codigo_cliente, piece AS id_equipamento, order_number, replaced_on, replaced_by,
-    min(first_day) AS billed_from, max(last_day) AS billed_until
-FROM history JOIN swaps USING (codigo_cliente, piece)
-WHERE order_number IS NOT NULL AND {HAS_PERIOD_FORM} AND first_day <= last_day AND first_day > replaced_on GROUP BY ALL
+    min(billed) AS billed_from, max(billed) AS billed_until, count(DISTINCT billed) AS billed_days
+FROM days GROUP BY ALL
 """

@@ -94,7 +94,7 @@ WITH lines AS (SELECT *, count(*) OVER (PARTITION BY order_number) AS line_count
 SELECT order_number, client_folder, {file_form("nome_do_cliente")} AS usual_folder, count(*) AS usual_lines, line_count
 FROM lines WHERE NOT {blank("nome_do_cliente")} GROUP BY order_number, client_folder, usual_folder, line_count
 QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY count(*) DESC, min(row_no)) = 1
-    AND client_folder IS DISTINCT FROM usual_folder
+    AND sum(if(client_folder IS DISTINCT FROM usual_folder, count(*), -count(*))) OVER (PARTITION BY order_number) > 0
 """
 
 

@@ -26,13 +26,15 @@ def test_amounts_are_recalculated_to_the_cent(spark):
 
 def test_an_order_is_misaddressed_if_its_first_line_is_outvoted(spark, tmp_path):
     names = {"1": ["-", "ALFA"], "2": ["ALFO", "A.B", "A B"], "3": ["ALFA", "BETA"], "4": [None, "nan"]}
+    names["5"] = ["ALFO", "ALFA", "Alfa", "ALFA "]
     lines = [
         extract_line(1, int(order) * 10 + place, order, nome_do_cliente=name)
         for order, on_lines in names.items()
         for place, name in enumerate(on_lines)
     ]
     data_dir = write_tables(tmp_path, extract_files=[extract_file(1)], extract_lines=lines)
-    assert values(quality.misaddressed_orders(spark, data_dir)) == [(1, "-", "ALFA", 1, 2), (2, "ALFO", "A B", 2, 3)]
+    expected = [(1, "-", "ALFA", 1, 2), (2, "ALFO", "A B", 2, 3), (5, "ALFO", "ALFO", 1, 4)]
+    assert values(quality.misaddressed_orders(spark, data_dir)) == expected
 
 
 def test_the_bridge_leads_from_one_month_to_the_next(spark):
@@ -45,6 +47,7 @@ def test_the_bridge_leads_from_one_month_to_the_next(spark):
     assert values(billing_bridge(table(spark, "billed_ledger", ledger))) == [
         ("1", date(2024, 1, 1), 2, 0, 30, 0, 0, 30),
         ("1", date(2024, 2, 1), 2, 30, 7, 10, 5, 32),
+        ("1", date(2024, 3, 1), 0, 32, 0, 32, 0, 0),
         ("1", date(2024, 4, 1), 1, 0, 7, 0, 0, 7),
     ]
 
@@ -64,10 +67,28 @@ def test_only_the_client_who_gave_a_piece_back_is_overbilled_for_it(spark, tmp_p
     lines = [billed(1, "1", january), billed(2, "1", february), billed(3, "2", february)]
     data_dir = write_tables(tmp_path, extract_lines=lines, billed_ledger=[{"id": 1, "codigo_cliente": "1", **swap}])
     assert values(history.equipment_billed_after_swap(spark, data_dir)) == [
-        ("1", "OLD", 2, date(2024, 1, 20), "NEW", date(2024, 2, 1), date(2024, 2, 29))
+        ("1", "OLD", 1, date(2024, 1, 20), "NEW", date(2024, 1, 21), date(2024, 1, 31), 11),
+        ("1", "OLD", 2, date(2024, 1, 20), "NEW", date(2024, 2, 1), date(2024, 2, 29), 29),
     ]
 
 
+def test_a_piece_that_returns_is_overbilled_only_while_it_is_away(spark, tmp_path):
+    swaps = [("B", "A", 10), ("C", "A", 12), ("A", "B", 15), ("B", "A", 20), ("A", "B", 20)]
+    ledger = [
+        {"id": number, "codigo_cliente": "1", "id_equipamento": came, "id_equip_substituido": went}
+        | {"data_da_substituicao": date(2024, 1, day)}
+        for number, (came, went, day) in enumerate(swaps)
+    ]
+    periods = [("1", "01/01/2024 a 12/01/2024"), ("1", "12/01/2024 a 31/01/2024"), ("2", "15/01/2024 a 30/06/2024")]
+    lines = [
+        extract_line(1, row_no, order, codigo_cliente="1", id_equipamento="A", periodo_de_faturamento=period)
+        for row_no, (order, period) in enumerate(periods)
+    ]
+    data_dir = write_tables(tmp_path, extract_lines=lines, billed_ledger=ledger)
+    found = history.equipment_billed_after_swap(spark, data_dir)
+    assert values(found) == [("1", "A", 1, date(2024, 1, 10), "B", date(2024, 1, 11), date(2024, 1, 14), 4)]
+
+
 def test_a_line_gets_the_register_entry_of_its_own_day(spark, tmp_path):
     branch = {"codigo_cliente": "1", "loja_cliente": "01"}
     times = [datetime(2024, 1, 10, 18), datetime(2024, 3, 1, 9), datetime(2024, 1, 10, 8)]
