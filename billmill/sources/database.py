@@ -1,6 +1,8 @@
 """A table in an existing SQL database, for teams that keep their ledger there."""
 
-from dataclasses import dataclass, field
+import uuid
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,9 +16,8 @@ ROWS_PER_TRIP = 10_000
 class DatabaseTable:
     """The table ``name`` behind a JDBC ``url``, used over at most ``connections`` connections at a time.
 
-    Each task of a write commits on its own, so a failed write can leave part of its rows. Jobs that
-    promise all or nothing therefore work on a :class:`billmill.sources.tables.Table`, and the
-    ledger is copied between the two.
+    Each task of an append commits on its own, so a failed append can leave part of its rows. Jobs
+    therefore work on a :class:`billmill.sources.tables.Table`, and :meth:`put` brings their changes over.
     """
 
     spark: SparkSession
@@ -51,9 +52,49 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows in batches into the table, which must exist. Declared columns that they lack are null."""
+        self._write(self._as_stored(rows), "append")
+
+    def put(self, rows: DataFrame, clearing: DataFrame) -> None:
+        """Delete the ids in ``clearing`` and insert ``rows``, in one transaction.
+
+        Tasks fill two staging tables of this call's own, which are dropped afterwards. Until the
+        transaction commits, readers see the table as it was.
+        """
+        new_rows, old_ids = (f"{self.name}_{uuid.uuid4().hex[:12]}" for _ in range(2))
+        with ExitStack() as cleanup:
+            for staging, columns in ((new_rows, "*"), (old_ids, self.id_column)):
+                self._transact(f"CREATE TABLE {staging} AS SELECT {columns} FROM {self.name} WHERE 1 = 0")
+                cleanup.callback(self._transact, f"DROP TABLE {staging}")
+            replace(self, name=new_rows)._write(self._as_stored(rows), "append")
+            replace(self, name=old_ids)._write(clearing.select(self.id_column), "append")
+            self._transact(
+                f"DELETE FROM {self.name} WHERE {self.id_column} IN (SELECT {self.id_column} FROM {old_ids})",
+                # A task that ran twice may have staged its rows twice.
+                f"INSERT INTO {self.name} SELECT DISTINCT * FROM {new_rows}",
+            )
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         stored = self.spark.read.jdbc(self.url, self.name, properties=self.properties).columns
         as_stored = {FIELD_SPELLINGS[name]: name for name in stored if name in FIELD_SPELLINGS}
-        self._write(rows.to(self.schema).withColumnsRenamed(as_stored), "append")
+        return rows.to(self.schema).withColumnsRenamed(as_stored)
+
+    def _transact(self, *statements: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _connect(self):
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         limits = {"batchsize": str(ROWS_PER_TRIP), "numPartitions": str(self.connections)}

@@ -7,20 +7,20 @@ folder, and a small numbered manifest then lists the folders that make up the ta
     ledger/data/_version=2/_attempt=5f3a.../part-00000-....parquet
     ledger/_manifests/0000000002.json
 
-A failed write leaves the table as it was. Nothing is ever deleted here;
-:meth:`Table.unused_folders` tells a retention job what may go.
+A read is a plain scan of those folders. A failed write leaves the table as it was. Nothing is ever
+deleted here; :meth:`Table.unused_folders` tells a retention job what may go.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from billmill.operators.joins import absent_from, join_lookup
 from billmill.schema import LONG, TEXT, no_rows, record
@@ -28,8 +28,12 @@ from billmill.session import WIDE_ROW_SETTINGS, default_settings
 from billmill.sources.files import Folder
 from billmill.sources.layout import Layout
 
-# Columns that readers never see: the mark of a key that was emptied, and the two that folder names carry.
-HIDDEN_COLUMNS = record(_cleared=BooleanType(), _version=LONG, _attempt=TEXT)
+# A write that would leave more folders than this also merges the smaller half of them.
+MAX_FOLDERS = 16
+
+# The columns that folder names carry, and the file that a row lies in. Readers never see them.
+FOLDER_COLUMNS = record(_version=LONG, _attempt=TEXT)
+FILE = "_file_path"
 
 
 class Batch(NamedTuple):
@@ -39,32 +43,37 @@ class Batch(NamedTuple):
     number: int
 
 
+class StaleWriteError(RuntimeError):
+    """The table changed after the rows to be written were derived from it, so they would undo that change."""
+
+
 @dataclass
 class _Manifest:
-    """A version of a table. Its rows are those of ``adopted`` and ``folders``; ``updates`` replace by ``keys``."""
+    """A version of a table: the rows of ``adopted`` and ``folders``, without the files that were ``rewritten``."""
 
     version: int = 0
     schema: dict | None = None
     layout: dict = field(default_factory=dict)
     adopted: str | None = None
     folders: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
-    updates: list[str] = field(default_factory=list)
+    rewritten: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     last_batch_folder: str | None = None
+    notes: dict[str, int] = field(default_factory=dict)
 
     def start_over(self, *folders: str) -> None:
-        self.adopted, self.folders, self.keys, self.updates = None, list(folders), [], []
+        self.adopted, self.folders, self.rewritten = None, list(folders), []
 
     def only(self, *folders: str) -> "_Manifest":
-        return _Manifest(schema=self.schema, folders=list(folders), keys=self.keys)
+        return _Manifest(schema=self.schema, folders=list(folders), rewritten=self.rewritten)
 
 
 class Table:
-    """The table at ``path``, for one writer at a time.
+    """The table at ``path``. Of two writes that overlap in time, the second to finish fails.
 
     With a ``schema``, written rows are brought into it and a missing table reads as empty. Without
     one, the table takes the schema of what is written. Without a ``layout``, it keeps the one it has.
+    A write may leave ``notes`` about the table's rows, which hold until the next write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, layout: Layout | None = None):
@@ -93,24 +102,36 @@ class Table:
         """The rows as of now. Later writes do not change the result."""
         return self._rows(self._latest())
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def notes(self) -> dict[str, int]:
+        """What the latest write noted."""
+        return self._latest().notes
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int) -> DataFrame:
         """Add rows and return them as stored.
 
         A batch that the table has taken already is not written again. The rows of the table's
         latest batch are returned then, which is what a job needs to resume that batch.
         """
-        return self._add(rows, batch, keys=[])
+        return self._add(rows, batch, notes)
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add those rows whose ``identity`` columns match no stored row, and return them as stored."""
         return self.append(absent_from(rows, self.read(), identity) if self.exists() else rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may be derived from this table, its whole content, and return them as stored."""
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make ``change`` of the table's rows its whole content, and return that as stored."""
         manifest = self._latest()
-        manifest.start_over(self._write(manifest, rows))
-        self._publish(manifest)
-        return self._rows(manifest)
+        return self._replace(manifest, change(self._rows(manifest)), {})
+
+    def replace(self, rows: DataFrame, **notes: int) -> DataFrame:
+        """Make ``rows`` the whole content and return them as stored. They may not come from an outdated read."""
+        manifest = self._latest()
+        if manifest.version:
+            used, current = set(rows.inputFiles()), set(self._rows(manifest).inputFiles())
+            own_data = self._folder.uri().partition(":")[2] + "/data/"
+            if (used & current or any(own_data in path for path in used)) and not current <= used:
+                raise StaleWriteError(f"{self.path} was written to after these rows were read from it")
+        return self._replace(manifest, rows, notes)
 
     def clear(self) -> None:
         """Empty the table and keep its schema."""
@@ -120,8 +141,9 @@ class Table:
         self._publish(manifest)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, after many small writes."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the table as one folder of evenly sized files."""
+        manifest = self._latest()
+        self._replace(manifest, self._rows(manifest).hint("rebalance"), manifest.notes)
 
     def last_batch(self, writer: str) -> int:
         """The highest batch number taken from the writer, or -1."""
@@ -162,50 +184,69 @@ class Table:
         return StructType.fromJson(manifest.schema)
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
-        rows = self._scan(manifest)
-        if manifest.updates:
-            updates = self._scan(manifest.only(*manifest.updates))
-            newest = updates.groupBy(*manifest.keys).agg(F.max("_version").alias("_newest"))
-            rows = join_lookup(rows, newest, manifest.keys, "left", null_is_key=True)
-            rows = rows.where("_newest IS NULL OR _version >= _newest")
-        if manifest.keys:
-            rows = rows.where("_cleared IS NULL")
-        return rows.drop("_newest", *HIDDEN_COLUMNS.names)
+        return self._scan(manifest).drop(FILE)
 
     def _scan(self, manifest: _Manifest) -> DataFrame:
-        schema = StructType(self._schema(manifest).fields + HIDDEN_COLUMNS.fields)
+        """The rows with their file. Files in the table's own folders are named from their version number on."""
+        schema = self._schema(manifest)
         parts = [self.spark.read.schema(schema).parquet(manifest.adopted)] if manifest.adopted else []
         if manifest.folders:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-            parts.append(reader.parquet(*(f"{self.path}/data/{folder}" for folder in manifest.folders)))
-        # Spark puts partition columns last.
-        in_order = [part if part.columns == schema.names else part.to(schema) for part in parts]
-        return reduce(DataFrame.union, in_order) if parts else no_rows(self.spark, schema)
-
-    def _add(self, rows: DataFrame, batch: Batch | None, keys: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType(schema.fields + FOLDER_COLUMNS.fields))
+            folders = (f"{self.path}/data/{folder}" for folder in manifest.folders)
+            parts.append(reader.option("basePath", f"{self.path}/data").parquet(*folders))
+        names = [f"`{name.replace('`', '``')}`" for name in schema.names]
+        file = f"substring_index(_metadata.file_path, '/_version=', -1) AS {FILE}"
+        parts = [part.selectExpr(*names, file) for part in parts]
+        rows = reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema).withColumn(FILE, F.lit(""))
+        return rows.where(~F.col(FILE).isin(manifest.rewritten)) if manifest.rewritten else rows
+
+    def _add(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        notes: dict[str, int],
+        make_room: Callable[[_Manifest, DataFrame], None] | None = None,
+    ) -> DataFrame:
         manifest = self._latest()
-        manifest.keys = keys or manifest.keys
         if batch is not None and batch.number <= manifest.batches.get(batch.writer, -1):
             return self._rows(manifest.only(manifest.last_batch_folder))
         folder = self._write(manifest, rows)
-        if keys and (manifest.adopted or manifest.folders):
-            manifest.updates.append(folder)
+        added = self._rows(manifest.only(folder))
+        if make_room is not None and (manifest.adopted or manifest.folders):
+            make_room(manifest, added)
+        if len(manifest.folders) >= MAX_FOLDERS:
+            self._merge_small_folders(manifest)
         manifest.folders.append(folder)
+        manifest.notes = notes
         if batch is not None:
             manifest.last_batch_folder = folder
         self._publish(manifest, batch)
-        return self._rows(manifest.only(folder))
+        return added
+
+    def _merge_small_folders(self, manifest: _Manifest) -> None:
+        """Large folders are left alone, so a row is merged again only when the table has grown manyfold."""
+        folder = F.concat(F.lit("_version="), F.substring_index(FILE, "/", 2))
+        sizes = dict(self._scan(manifest.only(*manifest.folders)).groupBy(folder).count().collect())
+        by_size = sorted(manifest.folders, key=lambda name: -sizes.get(name, 0))
+        large, small = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+        manifest.folders = [*large, self._write(manifest, self._rows(manifest.only(*small)).hint("rebalance"))]
+        manifest.rewritten = [file for file in manifest.rewritten if not f"_version={file}".startswith(tuple(small))]
+
+    def _replace(self, manifest: _Manifest, rows: DataFrame, notes: dict[str, int]) -> DataFrame:
+        manifest.start_over(self._write(manifest, rows))
+        manifest.notes = notes
+        self._publish(manifest)
+        return self._rows(manifest)
 
     def _write(self, manifest: _Manifest, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder, note their schema and layout in the manifest, and return the folder."""
         if self._declared is not None:
-            mark = [HIDDEN_COLUMNS["_cleared"]] if "_cleared" in rows.columns else []
-            rows = rows.to(StructType(self._declared.fields + mark))
+            rows = rows.to(self._declared)
         layout = self._layout or Layout(**manifest.layout)
         folder = f"_version={manifest.version + 1}/_attempt={uuid.uuid4().hex}"
         with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
             layout.writer(rows).save(f"{self.path}/data/{folder}")
-        types = {column.name: column.dataType for column in rows.schema.toNullable() if column.name != "_cleared"}
+        types = {column.name: column.dataType for column in rows.schema.toNullable()}
         manifest.schema, manifest.layout = record(**types).jsonValue(), asdict(layout)
         return folder
 
@@ -213,14 +254,16 @@ class Table:
         manifest.version += 1
         if batch is not None:
             manifest.batches[batch.writer] = batch.number
-        self._folder.publish_text(_manifest_file(manifest.version), json.dumps(asdict(manifest)))
+        try:
+            self._folder.publish_text(_manifest_file(manifest.version), json.dumps(asdict(manifest)))
+        except FileExistsError as error:
+            raise StaleWriteError(f"another writer changed {self.path} during this write") from error
 
 
 class KeyedTable(Table):
-    """A table in which a write replaces all earlier rows of the keys that it holds.
+    """A table in which a write replaces all earlier rows of the keys that it holds. Null is a key like any other.
 
-    A write costs only its own rows: those of other keys stay where they are, and readers take each
-    key from the latest write that has it. Null is a key like any other.
+    A write scans the stored keys, and writes anew only the files that hold one of its own.
     """
 
     def __init__(
@@ -239,10 +282,19 @@ class KeyedTable(Table):
 
         The keys in ``clearing`` lose their earlier rows even if ``rows`` has none for them.
         """
-        if clearing is not None:
-            marks = clearing.select(*self.keys, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        return self._add(rows, batch, self.keys)
+
+        def remove_earlier_rows(manifest: _Manifest, added: DataFrame) -> None:
+            keys = added.select(self.keys)
+            keys = (keys if clearing is None else keys.union(clearing.select(self.keys))).distinct()
+            stored = self._scan(manifest)
+            outdated = join_lookup(stored, keys, self.keys, "left_semi", null_is_key=True)
+            if files := [row[FILE] for row in outdated.select(FILE).distinct().collect()]:
+                touched = stored.where(F.col(FILE).isin(files)).drop(FILE)
+                others = join_lookup(touched, keys, self.keys, "left_anti", null_is_key=True)
+                manifest.folders.append(self._write(manifest, others))
+                manifest.rewritten = manifest.rewritten + files
+
+        return self._add(rows, batch, {}, remove_earlier_rows)
 
 
 def _manifest_file(version: int) -> str:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -12,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 import billmill
 from billmill.session import WIDE_ROW_SETTINGS, default_settings, is_local
 
+# A property of the thread, which the threads that it starts inherit.
+_PASSING_FOLDER = "billmill.passingFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -33,6 +37,20 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/billmill/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Let :func:`materialize` write to a new folder within, and remove it at the end, so that streams leave nothing."""
+    context, folder = spark.sparkContext, run_folder(spark, "passing")
+    outer = context.getLocalProperty(_PASSING_FOLDER)
+    context.setLocalProperty(_PASSING_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_PASSING_FOLDER, outer)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller chose, or else a new one."""
     return str(output) if output is not None else run_folder(spark, "output")
@@ -45,7 +63,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     of the rows, so that a later join broadcasts them only if they are in fact small.
     """
     spark = rows.sparkSession
-    path = run_folder(spark, label)
+    passing = spark.sparkContext.getLocalProperty(_PASSING_FOLDER)
+    path = f"{passing}/{label}-{uuid.uuid4().hex}" if passing else run_folder(spark, label)
     with default_settings(spark, WIDE_ROW_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

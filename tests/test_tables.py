@@ -1,5 +1,8 @@
 """Tables take writes whole or not at all, and never delete anything."""
 
+from contextlib import nullcontext
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
@@ -8,8 +11,8 @@ from billmill.session import WIDE_ROW_SETTINGS, default_settings
 from billmill.sources.database import DatabaseTable
 from billmill.sources.files import Folder
 from billmill.sources.layout import Layout
-from billmill.sources.tables import Batch, KeyedTable, Table
-from billmill.workspace import materialize, run_together, shared_folder
+from billmill.sources.tables import MAX_FOLDERS, Batch, KeyedTable, StaleWriteError, Table
+from billmill.workspace import materialize, passing_results, run_together, shared_folder
 from tests.support import failing, files_below, settings, values
 
 PAIRS = record(id=LONG, name=TEXT)
@@ -106,6 +109,44 @@ def test_keys_are_replaced_whole_and_others_stay(spark, tmp_path, pairs):
     assert files_below(tmp_path / "start") == start
 
 
+def test_a_write_that_would_undo_another_fails(spark, tmp_path, pairs):
+    table = Table(spark, tmp_path / "a b", PAIRS)
+
+    def overtaken(rows):
+        Table(spark, table.path).append(pairs((1, "a")))
+        return rows
+
+    with pytest.raises(StaleWriteError):
+        table.rewrite(overtaken)
+    outdated = table.read()
+    table.append(pairs((2, "b")))
+    with pytest.raises(StaleWriteError):
+        table.replace(outdated)
+    table.compact()
+    with pytest.raises(StaleWriteError):
+        table.replace(outdated)
+    assert values(table.read(), "id") == [1, 2]
+
+
+def test_reads_stay_plain_scans_of_few_folders_over_fifty_batches(spark, tmp_path):
+    table, expected = KeyedTable(spark, tmp_path, ["id"], PAIRS), {}
+    for number in range(50):
+        key = number if number % 5 else number // 2
+        write = table.append if number % 5 else table.put
+        write(spark.sql(f"SELECT {key}L AS id, '{number}' AS name"), Batch("stream", number))
+        expected[key] = str(number)
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= MAX_FOLDERS
+    assert values(table.read()) == sorted(expected.items())
+    assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_passing_results_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3), "x")
+    with passing_results(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3), "x").inputFiles())
+    assert not Folder(spark, passing[0].rpartition("/")[0]).exists(".") and lasting.count() == 3
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     paths = materialize(spark.range(3), "x").inputFiles()
     assert all(shared_folder(spark).removeprefix("file:") in path for path in paths)
@@ -154,3 +195,24 @@ def test_a_database_keeps_its_own_spelling_of_a_column(spark, monkeypatch):
     assert values(table.read(), "cobra") == ["SIM"]
     table.append(table.read())
     assert written[-1] == ["id", "cobra?"]
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_a_database_takes_deletes_and_inserts_in_one_transaction(spark, pairs, monkeypatch, fails):
+    """A stand-in connection records the statements. The address is made up."""
+    steps, connection = [], Mock()
+
+    def execute(statement):
+        steps.append(statement.split()[0])
+        if fails and steps[-1] == "INSERT":
+            raise OSError("made-up failure")
+
+    connection.createStatement().executeUpdate = execute
+    connection.commit, connection.rollback = lambda: steps.append("commit"), lambda: steps.append("rollback")
+    monkeypatch.setattr(DatabaseTable, "_connect", lambda _: connection)
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *arguments, **options: pairs())
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, name, *arguments: steps.append(name[:7]))
+    with pytest.raises(OSError) if fails else nullcontext():
+        DatabaseTable(spark, "jdbc:postgresql://db.example/billing", "ledger", PAIRS).put(pairs(), pairs((1, "a")))
+    ending = "rollback" if fails else "commit"
+    assert steps == ["CREATE", "commit"] * 2 + ["ledger_"] * 2 + ["DELETE", "INSERT", ending] + ["DROP", "commit"] * 2
