@@ -15,12 +15,14 @@ OPTIONS = {
     "inbox": {"help": "folder with the tables extract_files and extract_lines"},
     "ledger": {"help": "the ledger table; a missing one counts as empty"},
     "output": {"help": "folder for the tables that the job writes"},
-    "folders": {"help": "Parquet table of the client archive's folders"},
+    "archive": {"help": "root folder of the client archive"},
+    "uploads": {"help": "Parquet data of uploaded sheet rows"},
+    "drops": {"help": "folder of CSV drops"},
     "every": {"help": "polling interval such as '1 minute'; without it the input is drained once"},
     "to": {"help": "folder to write to"},
     "file_format": {"help": "format of the result", "choices": ["parquet", "csv", "xlsx"]},
     "ids": {"help": "ids of ledger rows", "type": int, "nargs": "+"},
-    "month": {"help": "only this month, as MM-yyyy"},
+    "month": {"help": "the month, as MM-yyyy, to export or to file uploads and drops under"},
     "source": {"help": "Parquet data with the ledger's columns"},
     "edits": {"help": "Parquet data of update and delete requests"},
     "url": {"help": "JDBC address; the login is read from BILLMILL_DB_USER and BILLMILL_DB_PASSWORD"},

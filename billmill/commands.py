@@ -12,15 +12,15 @@ from billmill import catalog
 from billmill.jobs import ledger as ledger_jobs
 from billmill.jobs.cycle import BillingCycle
 from billmill.jobs.datamart import load_mart, open_mart
-from billmill.jobs.delivery import OrderDelivery
+from billmill.jobs.delivery import WorkbookDelivery
 from billmill.jobs.export import WorkbookExport
 from billmill.jobs.intake import Intake
-from billmill.jobs.landing import receive_folder
+from billmill.jobs.landing import receive_drops, receive_folder, receive_uploads
 from billmill.jobs.ledger import open_ledger
 from billmill.jobs.scoring import PriceCheck
 from billmill.jobs.share import refresh_workbooks, write_inventory
 from billmill.operators.orders import not_in_ledger, with_order_number
-from billmill.schema import CLIENT_FOLDERS, EXTRACT_LINES, LEDGER, LEDGER_EDITS, REPORT_LINES
+from billmill.schema import EXTRACT_LINES, LEDGER, LEDGER_EDITS, REPORT_LINES, UPLOAD_ROWS
 from billmill.sources.csv_drops import drop_writer
 from billmill.sources.database import DatabaseTable
 from billmill.sources.inbox import Inbox
@@ -36,9 +36,25 @@ from billmill.streaming.runner import Schedule, watch_folder
 LOGIN_VARIABLES = {"user": "BILLMILL_DB_USER", "password": "BILLMILL_DB_PASSWORD"}
 
 
-def receive(spark: SparkSession, workbooks: str, inbox: str) -> None:
-    """Add new Excel extracts to the inbox; those that give no lines are listed in its rejected_files."""
-    receive_folder(workbooks, Inbox(spark, inbox))
+def receive(
+    spark: SparkSession,
+    inbox: str,
+    workbooks: str | None = None,
+    uploads: str | None = None,
+    drops: str | None = None,
+    month: str | None = None,
+) -> None:
+    """Add new Excel extracts, uploaded sheets and CSV drops to the inbox, which also lists what it refuses."""
+    extracts = Inbox(spark, inbox)
+    received_at = datetime.now() if month is None else datetime.strptime(month, "%m-%Y")
+    if not (workbooks or uploads or drops):
+        raise catalog.ParameterError("name at least one of --workbooks, --uploads and --drops")
+    if workbooks:
+        receive_folder(workbooks, extracts)
+    if uploads:
+        receive_uploads(spark.read.schema(UPLOAD_ROWS).parquet(uploads), extracts, received_at)
+    if drops:
+        receive_drops(drops, extracts, received_at)
 
 
 def intake(spark: SparkSession, inbox: str, ledger: str, output: str) -> None:
@@ -51,18 +67,18 @@ def cycle(spark: SparkSession, inbox: str, ledger: str, output: str) -> None:
     BillingCycle(spark, open_ledger(spark, ledger), output).run(*Inbox(spark, inbox).extracts())
 
 
-def deliver(spark: SparkSession, inbox: str, ledger: str, output: str, folders: str) -> None:
-    """Take in new orders, format their reports and file each under the most similar client folder."""
-    job = OrderDelivery(spark, open_ledger(spark, ledger), output, spark.read.schema(CLIENT_FOLDERS).parquet(folders))
+def deliver(spark: SparkSession, inbox: str, ledger: str, output: str, archive: str) -> None:
+    """Take in new orders, and leave each one's Excel report in the most similar folder of the client archive."""
+    job = WorkbookDelivery(spark, open_ledger(spark, ledger), output, archive)
     job.run_with_retry(*Inbox(spark, inbox).extracts())
 
 
 def export(spark: SparkSession, output: str, to: str, month: str | None = None) -> None:
     """Write the cycle's order reports and consolidations as Excel workbooks."""
-    wanted = F.lit(True) if month is None else F.col("month_year") == month
-    workbooks = WorkbookExport(to)
-    workbooks.orders(Table(spark, f"{output}/order_detail").read().where(wanted))
-    workbooks.cycle_consolidations(Table(spark, f"{output}/consolidated_detail").read().where(wanted))
+    detail = Table(spark, f"{output}/order_detail").read()
+    detail = detail if month is None else detail.where(F.col("month_year") == month)
+    WorkbookExport(to).orders(detail)
+    WorkbookExport(to).cycle_consolidations(detail)
 
 
 def inventory(spark: SparkSession, share: str, output: str) -> None:
@@ -87,7 +103,7 @@ def ledger_start(spark: SparkSession, ledger: str, source: str) -> None:
 
 
 def ledger_load(spark: SparkSession, inbox: str, ledger: str) -> None:
-    """Append every line of the inbox's extracts to the ledger."""
+    """Append every line of the inbox's extracts that the ledger does not have from an earlier load."""
     ledger_jobs.bulk_load(open_ledger(spark, ledger), *Inbox(spark, inbox).extracts())
 
 
@@ -122,8 +138,10 @@ def ledger_pull(spark: SparkSession, ledger: str, url: str, table: str) -> None:
 
 
 def ledger_push(spark: SparkSession, ledger: str, url: str, table: str) -> None:
-    """Copy the ledger rows whose id a table in a SQL database lacks into it."""
-    ledger_jobs.copy_missing_rows(open_ledger(spark, ledger).read(), _database_ledger(spark, url, table))
+    """Make a table in a SQL database equal to the ledger: insert, update and delete, in one transaction."""
+    if not Table(spark, ledger).exists():
+        raise catalog.ParameterError(f"there is no ledger at {ledger}, so a push would empty the database table")
+    ledger_jobs.sync_mirror(open_ledger(spark, ledger).read(), _database_ledger(spark, url, table))
 
 
 def datamart(spark: SparkSession, ledger: str, mart: str, client: str) -> None:
@@ -184,6 +202,8 @@ def watch_reports(spark: SparkSession, data: str, output: str, every: str | None
 
 def watch_mart(spark: SparkSession, source: str, mart: str, client: str, every: str | None = None) -> None:
     """Feed a client's data mart from a folder to which ledger rows are added."""
+    if Table(spark, source).exists():
+        raise catalog.ParameterError(f"{source} also holds replaced and deleted rows; follow it with datamart instead")
     rows = watch_folder(spark, source, LEDGER)
     feed_mart(rows, client, open_mart(spark, mart), _schedule(mart, "feed", every)).awaitTermination()
 

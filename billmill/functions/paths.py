@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billmill.functions.columns import ColumnOrName, as_column, matches
-from billmill.functions.text import underscored
+from billmill.functions.text import report_form
 
 WORKBOOK_SUFFIX = ".xlsx"
 LOCK_PREFIX = "~$"
@@ -17,6 +17,7 @@ RESERVED_CLIENT_PREFIX = "01-"
 STAGING = "staging"
 REPORTS = "reports"
 PROCESSED = "processed"
+MAX_NAME_BYTES = 255
 
 
 def is_data_file(file_name: ColumnOrName, suffix: str = WORKBOOK_SUFFIX) -> Column:
@@ -35,6 +36,19 @@ def is_order_report(file_name: ColumnOrName) -> Column:
     return is_data_file(file_name) & ~is_consolidation(file_name)
 
 
+def is_storable(name: ColumnOrName, most_bytes: int = MAX_NAME_BYTES) -> Column:
+    """Whether a file system can hold a file or folder of exactly this name."""
+    name = as_column(name)
+    return matches(name, r"[^/\x00]++") & ~name.isin(".", "..") & (F.octet_length(name) <= most_bytes)
+
+
+def storable_name(name: ColumnOrName, most_bytes: int = MAX_NAME_BYTES) -> Column:
+    """The name if it :func:`is_storable`, or else a stand-in made of its beginning and its hash."""
+    beginning = F.regexp_replace(F.substring(name, 1, 40), r"[./\x00]", "_")
+    stand_in = F.concat_ws("~", beginning, F.md5(F.to_json(F.array(name))))
+    return F.when(is_storable(name, most_bytes), as_column(name)).otherwise(stand_in)
+
+
 def is_client_month_folder(folder: ColumnOrName) -> Column:
     """Whether the folder is ``reports/{client}/{month}`` and its client is not a reserved name."""
     folder = as_column(folder)
@@ -75,7 +89,7 @@ def workbook_name(*parts: ColumnOrName) -> Column:
 
 def consolidation_name(client_name: ColumnOrName) -> Column:
     """The file name of a client's consolidated report."""
-    return workbook_name(F.lit(CONSOLIDATION_PREFIX), underscored(client_name))
+    return workbook_name(F.lit(CONSOLIDATION_PREFIX), report_form(client_name))
 
 
 def named_order(file_name: ColumnOrName) -> Column:

@@ -77,14 +77,9 @@ def folder_form(name: ColumnOrName) -> Column:
     return F.regexp_replace(name, r"[^\p{L}\p{N} _]", "")
 
 
-def underscored(name: ColumnOrName) -> Column:
-    """A client name with ``_`` for its separators, cut to the longest name that the share allows."""
-    return F.substring(F.translate(name, " /-.", "____"), 1, MAX_NAME_LENGTH)
-
-
 def report_form(name: ColumnOrName) -> Column:
-    """The :func:`underscored` name without outer tabs and line breaks."""
-    return strip_space(underscored(name))
+    """A client name with ``_`` for its separators, cut to the share's longest name, without outer white space."""
+    return strip_space(F.substring(F.translate(name, " /-.", "____"), 1, MAX_NAME_LENGTH))
 
 
 def equipment_id(text: ColumnOrName) -> Column:

@@ -5,20 +5,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billmill.functions.numbers import total
 from billmill.jobs.intake import Intake
 from billmill.operators.joins import join_lookup
 from billmill.operators.orders import LINE_KEY, lines_of
 from billmill.operators.reports import report_detail
 from billmill.operators.summaries import as_parts, summarize_with_totals
+from billmill.schema import SUMMARY_AMOUNTS
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, KeyedTable, Table
-from billmill.workspace import run_together
+from billmill.workspace import materialize
 
 CLIENT_MONTH = ("client_folder", "month_year")
 BY_CLIENT = Layout(partition_by=["month_year"], cluster_by=["client_folder"])
 BY_CLIENT_AND_ORDER = Layout(partition_by=["month_year"], cluster_by=["client_folder"], sort_by=["order_number"])
-# Consolidated lines are read from the order detail, which is clustered by client already.
-BY_CLIENT_AND_ARRIVAL = Layout(partition_by=["month_year"], sort_by=["client_folder", *LINE_KEY])
 
 
 class Report(NamedTuple):
@@ -31,30 +31,25 @@ class Report(NamedTuple):
 class BillingCycle(Intake):
     """An intake that publishes reports, all filed by month and client.
 
-    ``order_detail`` and ``order_summary`` hold each order's two sheets. ``consolidated_detail`` and
-    ``consolidated_summary`` hold those of each client and month. The month is the one in which the
-    order's extract arrived. A pass writes only its own lines and the summaries of the clients and
-    months that it touches.
+    ``order_detail`` and ``order_summary`` hold each order's two sheets. The detail lies together by
+    month and client, so it is also the consolidated detail that ``consolidated_summary`` sums. The
+    month is the one in which the order's extract arrived. A pass writes only its own lines and the
+    summaries of the clients and months that it touches.
     """
 
     def __init__(self, spark: SparkSession, ledger: Table, output: str):
         super().__init__(spark, ledger, output)
         self.order_detail = self.table("order_detail", BY_CLIENT_AND_ORDER)
         self.order_summary = self.table("order_summary", BY_CLIENT_AND_ORDER)
-        self.consolidated_detail = self.table("consolidated_detail", BY_CLIENT_AND_ARRIVAL)
         self.consolidated_summary = KeyedTable(spark, f"{output}/consolidated_summary", CLIENT_MONTH, layout=BY_CLIENT)
 
     def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
         """Write the new orders' reports, and add them to their clients' consolidations."""
         per_order = (*CLIENT_MONTH, "order_number")
-        order_lines = lines_of(orders, lines, *CLIENT_MONTH)
+        order_lines = materialize(lines_of(orders, lines, *CLIENT_MONTH), "order-lines")
         detail = self.order_detail.append(report_detail(order_lines, keep=(*per_order, *LINE_KEY)), batch)
-
-        def write_summaries() -> None:
-            summaries = self.order_summary.append(summarize_with_totals(as_parts(detail), per_order), batch)
-            add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
-
-        run_together(self.spark, write_summaries, lambda: self.consolidated_detail.append(detail, batch))
+        summaries = self.order_summary.append(summarize_with_totals(as_parts(detail), per_order), batch)
+        add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
         return order_lines
 
     def order_report(self, order_number: int) -> Report:
@@ -65,7 +60,12 @@ class BillingCycle(Intake):
     def client_report(self, client_folder: str | None, month_year: str) -> Report:
         """One client's consolidation for the month ``MM-yyyy``."""
         wanted = F.col("client_folder").eqNullSafe(client_folder) & (F.col("month_year") == month_year)
-        return Report(self.consolidated_detail.read().where(wanted), self.consolidated_summary.read().where(wanted))
+        return Report(self.order_detail.read().where(wanted), self.consolidated_summary.read().where(wanted))
+
+    def order_totals(self) -> DataFrame:
+        """Each reported order's file, client folder, lines and both amounts over all lines, from the written detail."""
+        parts = as_parts(self.order_detail.read()).groupBy("order_number", "file_id", "client_folder")
+        return parts.agg(F.count("*").alias("line_count"), *(total(name).alias(name) for name in SUMMARY_AMOUNTS))
 
     def consolidations(self) -> DataFrame:
         """All consolidated summaries as written, without their total rows."""

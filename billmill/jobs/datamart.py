@@ -1,5 +1,7 @@
 """Data marts: each client's own slice of the ledger."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from billmill.schema import LEDGER
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Table
 
-SLICE_BUCKETS = 16
-BY_CLIENT = Layout(partition_by=["bucket"], cluster_by=["codigo_cliente"], sort_by=["id"])
+ROWS_PER_BUCKET = 1_000_000
+FEWEST_BUCKETS = 8
+BY_CLIENT = Layout(partition_by=["bucket"], sort_by=["codigo_cliente", "id"])
 
 
 def open_mart(spark: SparkSession, path: str) -> Table:
@@ -27,25 +30,25 @@ def load_mart(mart: Table, ledger: DataFrame, client_code: str) -> DataFrame:
 class ClientSlices:
     """The slices of all clients in one table.
 
-    A folder per client would mean millions of tiny files. Clients are hashed into ``buckets``
-    folders instead and kept together within the files, so reading one client opens one folder and
-    skips most of it. Writers and readers must agree on ``buckets``.
+    A folder per client would mean millions of tiny files. Clients are hashed into folders of about
+    ``rows_per_bucket`` rows instead and kept together within the files, so reading one client opens
+    one such folder, however large the ledger. The table notes the number of folders for its readers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = SLICE_BUCKETS):
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, layout=BY_CLIENT)
 
-    def replace(self, ledger: DataFrame) -> DataFrame:
+    def replace(self, ledger: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
         """Write every client's slice anew, and return all rows as stored."""
-        code = F.col("codigo_cliente")
-        bucketed = ledger.where(code.isNotNull()).withColumn("bucket", self._bucket(code))
-        return self._table.replace(bucketed).drop("bucket")
+        code, buckets = F.col("codigo_cliente"), max(math.ceil(ledger.count() / rows_per_bucket), FEWEST_BUCKETS)
+        bucketed = ledger.where(code.isNotNull()).withColumn("bucket", _bucket(code, buckets))
+        return self._table.replace(bucketed.hint("rebalance", "bucket"), buckets=buckets).drop("bucket")
 
     def read(self, client_code: str) -> DataFrame:
         """One client's slice."""
-        own_bucket = self._table.read().where(F.col("bucket") == self._bucket(F.lit(client_code)))
-        return client_slice(own_bucket, client_code).drop("bucket")
+        bucket = _bucket(F.lit(client_code), self._table.notes()["buckets"])
+        return client_slice(self._table.read().where(F.col("bucket") == bucket), client_code).drop("bucket")
+
 
-    def _bucket(self, code: Column) -> Column:
-        return F.pmod(F.xxhash64(code), F.lit(self._buckets))
+def _bucket(code: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(code), F.lit(buckets))

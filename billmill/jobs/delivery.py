@@ -3,18 +3,22 @@
 import logging
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmill.functions.paths import named_client_short
-from billmill.functions.text import folder_form
+from billmill.functions import paths
+from billmill.jobs.export import WorkbookExport
 from billmill.jobs.intake import BY_ORDER, Intake
 from billmill.operators.folder_match import match_folders
 from billmill.operators.joins import join_lookup
 from billmill.operators.orders import LINE_KEY, lines_of
 from billmill.operators.reports import report_detail
+from billmill.operators.summaries import with_amount_texts
 from billmill.sources.layout import Layout
+from billmill.sources.listings import list_client_folders
 from billmill.sources.tables import Batch, Table
+from billmill.workspace import materialize
 
 RETRY_DELAY_SECONDS = 30
 BY_TARGET = Layout(cluster_by=["target"], sort_by=["target_path", "row_no"])
@@ -24,9 +28,9 @@ log = logging.getLogger(__name__)
 
 def delivery_targets(orders: DataFrame, folders: DataFrame) -> DataFrame:
     """Each order with the client that its report's name gives, that client's ``target`` folder and the full path."""
-    orders = orders.withColumn("client_name", named_client_short("output_name"))
+    orders = orders.withColumn("client_name", paths.named_client_short("output_name"))
     matches = match_folders(orders.select("client_name").dropna().distinct(), folders)
-    targets = matches.select("client_name", "matched", folder_form("target_folder").alias("target"))
+    targets = matches.select("client_name", "matched", F.col("target_folder").alias("target"))
     return (
         join_lookup(orders, targets, ["client_name"], "left")
         .fillna({"matched": False})
@@ -47,15 +51,50 @@ class OrderDelivery(Intake):
         """Decide where each new order's report goes, and write its detail under that target."""
         where = ("target", "target_path")
         deliveries = self.deliveries.append(delivery_targets(orders, self.folders), batch)
-        order_lines = lines_of(deliveries, lines, *where)
-        self.delivered_detail.append(report_detail(order_lines, keep=(*where, *LINE_KEY)), batch)
+        order_lines = materialize(lines_of(deliveries, lines, *where), "order-lines")
+        detail = report_detail(order_lines, keep=(*where, "order_number", *LINE_KEY))
+        self.hand_over(deliveries, self.delivered_detail.append(detail, batch), batch)
         return order_lines
 
+    def hand_over(self, deliveries: DataFrame, detail: DataFrame, batch: Batch) -> None:
+        """Do what else the pass's deliveries need before their orders are stored. Tables alone need nothing."""
+
     def run_with_retry(self, files: DataFrame, lines: DataFrame, delay_seconds: float = RETRY_DELAY_SECONDS) -> None:
-        """Run, and after a failure run once more. The second run goes on from the step that failed."""
+        """Run, and after a failure run once more from the step that failed. Unfit input fails at once."""
         try:
             self.run(files, lines)
+        except (ValueError, AnalysisException):
+            raise
         except Exception:
             log.exception("delivery failed; trying once more in %s seconds", delay_seconds)
             time.sleep(delay_seconds)
             self.run(files, lines)
+
+
+class WorkbookDelivery(OrderDelivery):
+    """A delivery to the real folders of ``client_archive``, which leaves an Excel workbook at each ``target_path``.
+
+    ``receipts`` tells for every order what was written. An order whose path no file system can store
+    is also listed in ``undelivered_orders``; its detail is in ``delivered_detail`` all the same.
+    """
+
+    def __init__(self, spark: SparkSession, ledger: Table, output: str, client_archive: str):
+        super().__init__(spark, ledger, output, list_client_folders(spark, client_archive))
+        self.workbooks = WorkbookExport(client_archive)
+        self.receipts = self.table("receipts", BY_ORDER)
+        self.undelivered = self.table("undelivered_orders")
+
+    def hand_over(self, deliveries: DataFrame, detail: DataFrame, batch: Batch) -> None:
+        """Write the workbooks, and record which orders got one."""
+        segments = F.split("target_path", "/")
+        is_storable = (F.size(segments) == 3) & F.forall(segments, lambda segment: paths.is_storable(segment))
+        written = self.workbooks.deliveries(detail.where(is_storable))
+        receipts = deliveries.select("order_number", "target_path").join(written, "order_number", "left")
+        receipts = self.receipts.append(receipts.withColumn("delivered", F.isnotnull("workbooks")), batch)
+        self.undelivered.append(receipts.where("NOT delivered").select("order_number", "target_path"), batch)
+
+    def outcomes(self) -> DataFrame:
+        """Each order's path and whether it was ``delivered``; if so, also its rows and both totals in reais."""
+        receipts = with_amount_texts(self.receipts.read())
+        texts = (F.when(F.col("delivered"), F.col(name)).alias(name) for name in ("gerado_text", "faturado_text"))
+        return receipts.select("order_number", "target_path", "delivered", "detail_rows", "summary_rows", *texts)

@@ -1,55 +1,93 @@
 """Handing reports over as Excel workbooks with a detail sheet and a summary sheet.
 
-A report with more lines than a sheet holds goes on in further volumes, which are written in
-parallel. Each summary row is in the volume where its group first appears, and the total is in the
-first. An export of reports returns one row for each: its keys, ``workbooks``, ``detail_rows``,
-``summary_rows`` and both totals.
+A report with more lines than a sheet holds goes on in further volumes, which are written in parallel.
+Each volume summarises and totals its own lines, and shows the whole report's total below that. An
+export of reports returns one row for each, as if it were not split: its keys, ``workbooks``,
+``detail_rows``, ``summary_rows`` and both totals.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.functions import paths
-from billmill.functions.text import report_form
+from billmill.functions.columns import ColumnOrName
 from billmill.operators.joins import join_lookup
 from billmill.operators.numbering import number_lines
-from billmill.operators.share import filed_lines
-from billmill.operators.sheets import ORDER_REPORT_SHEET
-from billmill.operators.summaries import as_parts, summarize_with_totals
+from billmill.operators.share import filed_reports, lines_in, with_printed_tax_ids, with_report_names
+from billmill.operators.sheets import ORDER_REPORT_SHEET, SUMMARY_SHEET
+from billmill.operators.summaries import as_parts, subtotals, summarize_with_totals
 from billmill.schema import REPORT_CAPTIONS, SUMMARY_AMOUNTS, SUMMARY_CAPTIONS, SUMMARY_KEYS
-from billmill.sources.workbook_writer import MAX_SHEET_ROWS, Sheet, path_segment, write_workbooks
+from billmill.sources.files import Folder
+from billmill.sources.listings import list_folders, supersede
+from billmill.sources.workbook_writer import MAX_SHEET_ROWS, Sheet, write_workbooks
 from billmill.workspace import materialize, materialize_measured, run_folder
 
-CONSOLIDATION_SHEET = "RELATÓRIO"
-SUMMARY_SHEET = "SÍNTESE"
 VOLUME_MARK = "~volume"
+OVERALL_LABEL = "TOTAL GERAL"
+
+# A volume's summary may have a row for each line, and three more for the captions and the two totals.
+MAX_VOLUME_LINES = MAX_SHEET_ROWS - 3
+# A volume's name leaves room for the mark, a number and the ending.
+MAX_STEM_BYTES = paths.MAX_NAME_BYTES - 25
+
+
+class ReportKind(NamedTuple):
+    """A report's detail sheet, and the ``family`` of a file name: of these, a folder keeps only current files."""
+
+    sheet: str
+    family: Callable[[ColumnOrName], Column]
+
+
+def _volume_stem(file_name: ColumnOrName) -> Column:
+    """What the names of a report's further volumes begin with, given the name of any of its volumes."""
+    return paths.storable_name(F.regexp_replace(file_name, rf"({VOLUME_MARK}\d+)?\.xlsx\z", ""), MAX_STEM_BYTES)
+
+
+CONSOLIDATION = ReportKind("RELATÓRIO", lambda name: F.when(paths.is_consolidation(name), paths.CONSOLIDATION_PREFIX))
+ORDER_REPORT = ReportKind(ORDER_REPORT_SHEET.name, lambda name: F.when(paths.is_data_file(name), _volume_stem(name)))
 
 
 @dataclass(frozen=True)
 class WorkbookExport:
-    """Writes workbooks below ``folder``, reports in ``{client}/{month}``, replacing those of the same name."""
+    """Writes workbooks below ``folder``, replacing those of the same name.
+
+    Volumes that a report no longer needs, and a folder's consolidations of other names, are moved to
+    its subfolder ``superseded``.
+    """
 
     folder: str
-    # A sheet also needs a row for the captions, and one for the total.
-    lines_per_workbook: int = MAX_SHEET_ROWS - 2
+    lines_per_workbook: int = MAX_SHEET_ROWS - 1
 
     def share_consolidations(self, share: DataFrame, lines: DataFrame) -> DataFrame:
-        """One ``CONSOLIDADO_{client}.xlsx`` for each share ``folder`` whose order reports have lines."""
-        report = _consolidation_path(paths.folder_client("folder"), F.substring_index("folder", "/", -1))
-        return self._write(filed_lines(share, lines), ["folder"], report, "share_id", CONSOLIDATION_SHEET)
+        """The consolidation, named after its first line's client, of each share ``folder`` whose reports have lines."""
+        place = paths.folder_client("folder"), F.substring_index("folder", "/", -1), F.col("report_name")
+        reports = with_report_names(filed_reports(share), lines)
+        reports = materialize(reports.select("share_id", "folder", _path(*place).alias("report")), "named-reports")
+        detail = with_printed_tax_ids(lines_in(reports, lines, "folder", "report"))
+        parts = lines_in(reports, subtotals(lines, ["share_id"]), "folder", "report")
+        return self._write(detail, parts, ["folder"], "share_id", CONSOLIDATION)
 
     def cycle_consolidations(self, detail: DataFrame) -> DataFrame:
-        """One ``CONSOLIDADO_{client}.xlsx`` for each client and month in the billing cycle's detail."""
-        report = _consolidation_path(F.col("client_folder"), F.col("month_year"))
-        return self._write(detail, ["client_folder", "month_year"], report, "file_id", CONSOLIDATION_SHEET)
+        """One ``{client}/{month}/CONSOLIDADO_{client}.xlsx`` for each client and month in the cycle's detail."""
+        keys = ["client_folder", "month_year"]
+        detail = detail.withColumn("report", _path(*keys, paths.consolidation_name("client_folder")))
+        return self._write(detail, as_parts(detail), keys, "file_id", CONSOLIDATION)
 
     def orders(self, detail: DataFrame) -> DataFrame:
-        """One ``{order}_{client}.xlsx`` for each order in the billing cycle's detail."""
+        """One ``{client}/{month}/{order}_{client}.xlsx`` for each order in the billing cycle's detail."""
         keys = ["order_number", "client_folder", "month_year"]
-        report = _path(F.col("client_folder"), F.col("month_year"), F.concat_ws("_", "order_number", "client_folder"))
-        return self._write(detail, keys, report, "file_id", ORDER_REPORT_SHEET.name)
+        name = F.concat(F.concat_ws("_", "order_number", "client_folder"), F.lit(paths.WORKBOOK_SUFFIX))
+        detail = detail.withColumn("report", _path("client_folder", "month_year", name))
+        return self._write(detail, as_parts(detail), keys, "file_id", ORDER_REPORT)
+
+    def deliveries(self, detail: DataFrame) -> DataFrame:
+        """One workbook for each order in ``detail``, at exactly its ``target_path``."""
+        detail = detail.withColumn("report", F.col("target_path"))
+        return self._write(detail, as_parts(detail), ["order_number"], "file_id", ORDER_REPORT)
 
     def any_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Any rows of plain values, under their column names, as one or more ``{name}-{part}.xlsx``.
@@ -68,54 +106,71 @@ class WorkbookExport:
         sheet = Sheet(ORDER_REPORT_SHEET.name, placed, {column: column for column in rows.columns}, ["_row"])
         return materialize(write_workbooks([sheet], self.folder), "workbooks")
 
-    def _write(self, detail: DataFrame, keys: list[str], report: Column, source_id: str, sheet: str) -> DataFrame:
-        """Write one report per ``keys``, at the path ``report`` plus an ending. Lines go by ``source_id`` and row."""
-        detail = self._in_volumes(detail, keys, source_id)
-        summary = summarize_with_totals(as_parts(detail), keys, lowest=["volume"])
-        summary = materialize(summary.withColumn("report", report), "workbook-summaries")
-        is_total = F.col("row_kind") == "TOTAL"
-        labelled = summary.withColumn("projeto", F.when(is_total, "TOTAL").otherwise(F.col("projeto")))
+    def _write(
+        self, detail: DataFrame, parts: DataFrame, keys: list[str], source_id: str, kind: ReportKind
+    ) -> DataFrame:
+        """Write one report per ``keys``, starting at the path ``report``. Lines go by ``source_id`` and row."""
+        summary = summarize_with_totals(parts.withColumn("lines", F.col("line_count")), [*keys, "report"], ["lines"])
+        summary, seen = materialize_measured(summary, "workbook-summaries", longest=F.max("lines"))
+        reports = summary.groupBy(*keys, "report").agg(
+            F.max("lines").alias("lines"),
+            F.count_if(F.col("row_kind") == "GROUP").alias("summary_rows"),
+            *(F.max(F.when(F.col("row_kind") == "TOTAL", F.col(name))).alias(name) for name in SUMMARY_AMOUNTS),
+        )
+        detail, summary = (rows.withColumn("path", F.col("report")) for rows in (detail, summary.drop(*keys, "lines")))
+        if (seen["longest"] or 0) > min(self.lines_per_workbook, MAX_VOLUME_LINES):
+            detail, summary = self._in_volumes(detail, summary, reports, source_id)
+
+        label = F.when(F.col("row_kind") == "GROUP", F.col("projeto")).otherwise(F.col("row_kind"))
         sheets = [
-            Sheet(sheet, _with_path(detail.withColumn("report", report)), REPORT_CAPTIONS, (source_id, "row_no")),
-            Sheet(SUMMARY_SHEET, _with_path(labelled), SUMMARY_CAPTIONS, ("row_kind", *SUMMARY_KEYS)),
+            Sheet(kind.sheet, detail, REPORT_CAPTIONS, (source_id, "row_no")),
+            Sheet(SUMMARY_SHEET, summary.withColumn("projeto", label), SUMMARY_CAPTIONS, ("row_kind", *SUMMARY_KEYS)),
         ]
+        is_first_export = Folder(detail.sparkSession, self.folder).is_empty(".")
         written = materialize(write_workbooks(sheets, self.folder), "workbooks")
-        receipts = _rows_per_report(written).join(summary.where(is_total), "report")
-        return receipts.select(*keys, "workbooks", "detail_rows", "summary_rows", *SUMMARY_AMOUNTS)
-
-    def _in_volumes(self, detail: DataFrame, keys: list[str], source_id: str) -> DataFrame:
-        """Add each line's ``volume``. Only the lines of reports that need several are numbered."""
-        sizes = detail.groupBy(*keys).count().where(F.col("count") > self.lines_per_workbook)
-        long_reports, seen = materialize_measured(sizes, "long-reports", reports=F.count("*"))
-        detail = detail.withColumn("volume", F.lit(1).cast("bigint"))
-        if not seen["reports"]:
-            return detail
-        in_short = join_lookup(detail, long_reports, keys, "left_anti", null_is_key=True)
-        in_long = join_lookup(detail, long_reports, keys, "left_semi", null_is_key=True)
-        in_long = number_lines(in_long, source_id, "position", within=keys)
-        in_long = in_long.withColumn("volume", F.ceil(F.col("position") / self.lines_per_workbook))
-        return in_short.unionByName(in_long.drop("position"))
-
-
-def _with_path(rows: DataFrame) -> DataFrame:
-    """Add the ``path`` of the file that holds a row's ``report`` and ``volume``."""
-    volume = F.when(F.col("volume") > 1, F.concat(F.lit(VOLUME_MARK), "volume"))
-    return rows.withColumn("path", F.concat_ws("", "report", volume, F.lit(paths.WORKBOOK_SUFFIX)))
-
-
-def _rows_per_report(written: DataFrame) -> DataFrame:
-    """Add up what the tasks wrote to each volume of a report. The total row is not counted."""
-    report = F.regexp_replace("path", rf"({VOLUME_MARK}\d+)?\.\w+\z", "")
-    return written.groupBy(report.alias("report")).agg(
-        F.count("*").alias("workbooks"),
-        F.sum(F.col("row_counts")[0]).alias("detail_rows"),
-        (F.sum(F.col("row_counts")[1]) - 1).alias("summary_rows"),
-    )
-
-
-def _path(*segments: Column) -> Column:
-    return F.concat_ws("/", *map(path_segment, segments))
+        if not is_first_export:
+            self._supersede_others(written, kind)
 
+        volumes = written.join(summary.where("row_kind = 'TOTAL'"), "path").groupBy("report")
+        counts = volumes.agg(F.count("*").alias("workbooks"), F.sum(F.col("row_counts")[0]).alias("detail_rows"))
+        receipts = counts.join(reports, "report")
+        return receipts.select(*keys, "workbooks", "detail_rows", "summary_rows", *SUMMARY_AMOUNTS)
 
-def _consolidation_path(client: Column, month: Column) -> Column:
-    return _path(client, month, F.concat_ws("_", F.lit(paths.CONSOLIDATION_PREFIX), report_form(client)))
+    def _in_volumes(
+        self, detail: DataFrame, summary: DataFrame, reports: DataFrame, source_id: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both sheets' rows with the overflowing reports cut into volumes. Only their lines are numbered."""
+        overflows = (F.col("lines") > self.lines_per_workbook) | (F.col("summary_rows") > MAX_SHEET_ROWS - 2)
+        long_reports = materialize(reports.where(overflows).select("report", *SUMMARY_AMOUNTS), "long-reports")
+        long_lines = join_lookup(detail, long_reports, ["report"], "left_semi")
+        volume = F.ceil(F.col("position") / min(self.lines_per_workbook, MAX_VOLUME_LINES))
+        folder, name = _split_path("report")
+        further = F.format_string(f"%s/%s{VOLUME_MARK}%d{paths.WORKBOOK_SUFFIX}", folder, _volume_stem(name), volume)
+        cut = number_lines(long_lines, source_id, "position", within=["report"])
+        cut = cut.withColumn("path", F.when(volume > 1, further).otherwise(F.col("report")))
+        cut = materialize(cut.drop("position"), "volumes")
+
+        own = summarize_with_totals(as_parts(cut), ["report", "path"])
+        overall = cut.select("report", "path").distinct().join(long_reports, "report")
+        own = own.unionByName(overall.withColumn("row_kind", F.lit(OVERALL_LABEL)), allowMissingColumns=True)
+        detail, summary = (join_lookup(rows, long_reports, ["report"], "left_anti") for rows in (detail, summary))
+        return detail.unionByName(cut), summary.unionByName(own)
+
+    def _supersede_others(self, written: DataFrame, kind: ReportKind) -> None:
+        current = written.select(*_split_path("path")).toDF("folder", "file_name")
+        present = list_folders(self.folder, current).where("NOT is_folder")
+        current, present = (files.withColumn("family", kind.family("file_name")) for files in (current, present))
+        related = present.join(current, ["folder", "family"], "left_semi")
+        supersede(self.folder, materialize(related.join(current, ["folder", "file_name"], "left_anti"), "outdated"))
+
+
+def _split_path(path: str) -> tuple[Column, Column]:
+    return F.regexp_replace(path, r"/[^/]*+\z", ""), F.substring_index(path, "/", -1)
+
+
+def _path(client: ColumnOrName, month: ColumnOrName, file_name: Column) -> Column:
+    """A report's path, in which only the names that no file system can store are changed."""
+    file_name = F.coalesce(file_name, F.lit(paths.CONSOLIDATION_PREFIX + paths.WORKBOOK_SUFFIX))
+    stand_in = F.concat(paths.storable_name(file_name), F.lit(paths.WORKBOOK_SUFFIX))
+    file_name = F.when(paths.is_storable(file_name), file_name).otherwise(stand_in)
+    return F.concat_ws("/", paths.storable_name(client), paths.storable_name(month), file_name)

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from billmill.jobs.archive import Archive
 from billmill.jobs.ledger import append_order_lines
 from billmill.operators.joins import absent_from
+from billmill.operators.ledger import orders_between
 from billmill.operators.orders import (
     first_deliveries,
     from_accepted_files,
     lines_of,
     not_in_ledger,
-    with_order_number,
     without_order_number,
 )
 from billmill.schema import BILLING_FIELDS, require_columns
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, Table
-from billmill.workspace import materialize, run_together
+from billmill.workspace import materialize, materialize_measured, run_together
 
 BY_ORDER = Layout(sort_by=["order_number"])
 
@@ -50,7 +50,7 @@ class Intake:
         self.archive.process(files, lambda taken, batch: self._run_pass(taken, lines, batch))
 
     def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        """Write what is made of the new orders, and return their whole lines for the ledger.
+        """Write what is made of the new orders, and return a scan of their whole lines, as written, for the ledger.
 
         The plain intake writes those lines under their client's name, as ``order_lines``.
         """
@@ -68,10 +68,11 @@ class Intake:
         )
         if resumed:
             # The pass may have been stopped after it stored its orders.
-            order_lines = not_in_ledger(order_lines, self.ledger.read())
+            order_lines = materialize(not_in_ledger(order_lines, self.ledger.read()), "unstored-lines")
         append_order_lines(self.ledger, order_lines)
 
     def _record_new_orders(self, files: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        delivered = materialize(first_deliveries(files, lines), "delivered-orders")
-        stored = with_order_number(self.ledger.read())
+        span = {"lowest": F.min("order_number"), "highest": F.max("order_number")}
+        delivered, seen = materialize_measured(first_deliveries(files, lines), "delivered-orders", **span)
+        stored = orders_between(self.ledger.read(), **seen)
         return self.orders.append(absent_from(delivered, stored, ["order_number"]), batch)

@@ -1,19 +1,27 @@
 """Landing raw sheets and Excel files as order lines. A bad file is listed with its reason and stops nothing."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billmill.operators.orders import accepted_files, with_order_number
-from billmill.operators.sheets import ORDER_FIELD, data_sheet, headers, text_fields, typed_fields
-from billmill.schema import AMOUNT, AMOUNT_FIELDS, EXTRACT_FIELDS, TEXT, record, stored_types
+from billmill.functions.paths import WORKBOOK_SUFFIX
+from billmill.operators.joins import join_lookup
+from billmill.operators.numbering import number_lines
+from billmill.operators.orders import LINE_KEY, accepted_files, with_order_number
+from billmill.operators.sheets import ORDER_FIELD, data_sheet, headers, text_fields, typed_fields, upload_verdicts
+from billmill.schema import AMOUNT, AMOUNT_FIELDS, EXTRACT_FIELDS, TEXT, TIME, record, stored_types
 from billmill.session import WHOLE_FILE_SETTINGS, default_settings
+from billmill.sources.csv_drops import read_drops
 from billmill.sources.inbox import Inbox
 from billmill.sources.listings import new_workbooks
 from billmill.sources.tables import Table
 from billmill.sources.workbook_reader import Workbooks, read_workbooks
-from billmill.workspace import materialize, run_together
+from billmill.workspace import materialize, materialize_measured, run_together
+
+# The name under which the inbox lists an upload or a drop. No real file has a slash in its name.
+SOURCE_NAME = r"\A(upload|drop)/(-?[0-9]+)\."
 
 
 class Landing:
@@ -63,6 +71,44 @@ def receive_workbooks(files: DataFrame, inbox: Inbox) -> None:
     inbox.add(_listing(files), lines.withColumnRenamed("workbook_id", "file_id"))
 
 
+def receive_uploads(rows: DataFrame, inbox: Inbox, received_at: datetime) -> None:
+    """Add the valid uploaded sheets that ``inbox`` lacks. Invalid ones go to its ``refused_uploads``."""
+    verdicts = materialize(upload_verdicts(rows, "upload_id"), "upload-verdicts")
+    Table(inbox.spark, f"{inbox.path}/refused_uploads").append_missing(verdicts.where("verdict != 'ok'"), ["upload_id"])
+    lines = text_fields(rows, "upload_id", EXTRACT_FIELDS)
+    lines = join_lookup(lines, verdicts.where("verdict = 'ok'"), ["upload_id"], "left_semi")
+    _receive_sources("upload", lines.withColumnRenamed("upload_id", "source_id"), inbox, received_at)
+
+
+def receive_drops(folder: str, inbox: Inbox, received_at: datetime) -> None:
+    """Add the extracts in a folder of CSV drops that ``inbox`` lacks. Bad records go to its ``malformed_records``."""
+    drops = read_drops(inbox.spark, folder, required=LINE_KEY)
+    Table(inbox.spark, f"{inbox.path}/malformed_records").append_missing(drops.malformed, drops.malformed.columns)
+    _receive_sources("drop", drops.lines.withColumnRenamed("file_id", "source_id"), inbox, received_at)
+
+
+def received_sources(files: DataFrame) -> DataFrame:
+    """The ``channel`` and ``source_id`` of each inbox file; null for a file that came as a workbook."""
+    channel, source_id = (F.nullif(F.regexp_extract("file_name", SOURCE_NAME, group), F.lit("")) for group in (1, 2))
+    return files.select("file_id", channel.alias("channel"), source_id.try_cast("bigint").alias("source_id"))
+
+
+def _receive_sources(channel: str, lines: DataFrame, inbox: Inbox, received_at: datetime) -> None:
+    """Add each unknown ``source_id`` as a file of its own, in ascending order after all that the inbox has."""
+    inbox.finish_drops()
+    name = F.format_string(f"{channel}/%d{WORKBOOK_SUFFIX}", "source_id")
+    sources = lines.select("source_id").distinct().withColumn("file_name", name)
+    sources = sources.join(inbox.files(), "file_name", "left_anti")
+    sources, seen = materialize_measured(sources.withColumn("row_no", F.lit(0)), "sources", sources=F.count("*"))
+    if not seen["sources"]:
+        return
+    last_id = inbox.files().agg(F.max("file_id")).first()[0] or 0
+    listing = {"file_id": F.col("arrival") + last_id, "received_at": F.lit(received_at.isoformat()).cast(TIME)}
+    files = number_lines(sources, "source_id", "arrival").withColumns(listing | {"size_bytes": F.lit(0)})
+    files = materialize(files, "sources")
+    inbox.add(files, join_lookup(lines, files.select("source_id", "file_id"), ["source_id"]))
+
+
 def _listing(files: DataFrame) -> DataFrame:
     """The workbooks as rows of ``extract_files``."""
     size = F.coalesce(F.octet_length("content"), F.lit(0))
@@ -86,4 +132,4 @@ def _unusable(files: DataFrame, sheets: DataFrame, rows: DataFrame, id_column: s
 def _unusable_workbooks(files: DataFrame, books: Workbooks) -> DataFrame:
     unusable = _unusable(files.select("workbook_id", "file_name"), books.sheets, books.rows, "workbook_id")
     reason = F.when(F.col("error").isNotNull(), "unreadable").otherwise(F.col("reason"))
-    return unusable.join(books.unreadable, "workbook_id", "left").withColumn("reason", reason)
+    return unusable.join(books.unreadable.drop("sheet_name"), "workbook_id", "left").withColumn("reason", reason)

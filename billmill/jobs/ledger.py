@@ -6,18 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billmill.operators.joins import absent_from
 from billmill.operators.ledger import (
     apply_net_edits,
     as_ledger_rows,
+    differing_ids,
     fields_not_stored,
     has_natural_key,
-    ids_above,
     merge_lines,
     net_edits,
     order_lines_as_ledger_rows,
     without_ids,
 )
-from billmill.operators.orders import first_deliveries, from_accepted_files, lines_of, new_orders
+from billmill.operators.numbering import number_stored_rows
+from billmill.operators.orders import LINE_KEY, first_deliveries, from_accepted_files, lines_of, new_orders
 from billmill.schema import LEDGER, LOADED_FIELDS, TRACED_LEDGER, no_rows, require_columns
 from billmill.sources.database import DatabaseTable
 from billmill.sources.tables import Batch, KeyedTable, Table
@@ -49,9 +51,27 @@ def copy_missing_rows(rows: DataFrame, store: Table | DatabaseTable) -> None:
     store.append(rows.join(store.read().select("id"), "id", "left_anti"))
 
 
+def sync_mirror(ledger: DataFrame, mirror: KeyedTable | DatabaseTable) -> int:
+    """Make ``mirror`` equal to the ledger in one step, and return the number of ids that this took.
+
+    Missing rows are inserted, changed ones replaced and surplus ones deleted. If the two are equal, nothing is written.
+    """
+    mirror.create()
+    ids, seen = materialize_measured(differing_ids(ledger, mirror.read()), "mirror-changes", ids=F.count("*"))
+    if seen["ids"]:
+        mirror.put(ledger.select(*LEDGER.names).join(ids, "id", "left_semi"), clearing=ids)
+    return seen["ids"]
+
+
 def highest_id(ledger: Table) -> int:
-    """The highest id that the ledger holds or has held, and at least zero."""
-    return max(ledger.read().agg(F.max("id")).first()[0] or 0, ledger.last_batch(ID_COUNTER), 0)
+    """The highest id that the ledger holds or has held, and at least zero.
+
+    The ledger is scanned only if its latest write did not note that id.
+    """
+    held = ledger.notes().get(ID_COUNTER)
+    if held is None:
+        held = ledger.read().agg(F.max("id")).first()[0] or 0
+    return max(held, ledger.last_batch(ID_COUNTER), 0)
 
 
 def retire_ids(ledger: Table) -> int:
@@ -61,10 +81,17 @@ def retire_ids(ledger: Table) -> int:
     return highest
 
 
-def append_order_lines(ledger: Table, order_lines: DataFrame) -> DataFrame:
-    """Store extract lines that have an ``order_number`` under new ids, and return the stored rows."""
-    rows = order_lines_as_ledger_rows(order_lines)
-    return ledger.append(rows.withColumn("id", ids_above(highest_id(ledger))))
+def append_order_lines(ledger: Table, stored_lines: DataFrame) -> DataFrame:
+    """Store extract lines that have an ``order_number`` under the next ids, and return the stored rows.
+
+    The lines must be an unfiltered scan of written files, as :func:`materialize` and :meth:`Table.append` give.
+    """
+    return _append_numbered(ledger, order_lines_as_ledger_rows(stored_lines))
+
+
+def _append_numbered(ledger: Table, stored_rows: DataFrame) -> DataFrame:
+    rows, last_id = number_stored_rows(stored_rows, "id", highest_id(ledger))
+    return ledger.append(rows, **{ID_COUNTER: last_id})
 
 
 def append_new_orders(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -72,15 +99,19 @@ def append_new_orders(ledger: Table, files: DataFrame, lines: DataFrame) -> Data
     orders, seen = materialize_measured(new_orders(files, lines, ledger.read()), "new-orders", orders=F.count("*"))
     if not seen["orders"]:
         return no_rows(ledger.spark, TRACED_LEDGER)
-    return append_order_lines(ledger, lines_of(orders, lines))
+    return append_order_lines(ledger, materialize(lines_of(orders, lines), "order-lines"))
 
 
 def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
-    """Store every line of the extracts, with null for placeholders. Returns the fields that have no column."""
+    """Store every line of the extracts, with null for placeholders. Returns the fields that have no column.
+
+    A line whose file and row the ledger has already is not stored again, so a repeated load adds nothing.
+    """
     require_columns(lines, LOADED_FIELDS)
-    ledger.create()
     rows = as_ledger_rows(from_accepted_files(lines, files), LOADED_FIELDS, drop_placeholders=True)
-    ledger.append(rows.withColumn("id", ids_above(highest_id(ledger))))
+    if ledger.exists():
+        rows = absent_from(rows, ledger.read(), LINE_KEY)
+    _append_numbered(ledger, materialize(rows, "loaded-lines"))
     skipped = fields_not_stored(lines)
     if skipped:
         log.warning("the ledger has no column for these extract fields: %s", ", ".join(skipped))
@@ -90,8 +121,9 @@ def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
 def rebuild(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Empty the ledger and fill it with the inbox's orders, in one step so that nobody reads it empty."""
     orders = materialize(first_deliveries(files, lines), "delivered-orders")
-    rows = order_lines_as_ledger_rows(lines_of(orders, lines))
-    return ledger.replace(rows.withColumn("id", ids_above(retire_ids(ledger))))
+    rows = materialize(order_lines_as_ledger_rows(lines_of(orders, lines)), "order-lines")
+    rows, last_id = number_stored_rows(rows, "id", retire_ids(ledger))
+    return ledger.replace(rows, **{ID_COUNTER: last_id})
 
 
 def clear(ledger: Table) -> None:
@@ -103,11 +135,11 @@ def clear(ledger: Table) -> None:
 def delete_rows(ledger: Table, ids: DataFrame) -> DataFrame:
     """Write the ledger anew without the rows whose ``id`` is among ``ids``."""
     retire_ids(ledger)
-    return ledger.replace(without_ids(ledger.read(), ids))
+    return ledger.rewrite(lambda rows: without_ids(rows, ids))
 
 
 def delete_few_rows(ledger: KeyedTable, ids: Sequence[int]) -> None:
-    """Remove single rows. Only their ids are written, and the rows leave the files at the next compaction."""
+    """Remove single rows. Only the files that hold them are written anew."""
     retire_ids(ledger)
     rows = ledger.read()
     ledger.put(rows.limit(0), clearing=rows.where(F.col("id").isin(list(ids))))
@@ -116,7 +148,7 @@ def delete_few_rows(ledger: KeyedTable, ids: Sequence[int]) -> None:
 def apply_edits(ledger: Table, edits: DataFrame) -> DataFrame:
     """Apply a backlog of update and delete requests."""
     retire_ids(ledger)
-    return ledger.replace(apply_net_edits(ledger.read(), net_edits(edits)))
+    return ledger.rewrite(lambda rows: apply_net_edits(rows, net_edits(edits)))
 
 
 def upsert(ledger: Table, lines: DataFrame, set_aside: str) -> DataFrame:
@@ -124,14 +156,17 @@ def upsert(ledger: Table, lines: DataFrame, set_aside: str) -> DataFrame:
 
     Rows that lack that key are first added to ``extract_lines`` and ``ledger_rows`` in the folder ``set_aside``.
     """
-    spark, stored = ledger.spark, ledger.read()
 
     def keep_keyless(name: str, rows: DataFrame, *identity: str) -> None:
-        Table(spark, f"{set_aside}/{name}").append_missing(rows.where(~has_natural_key()), identity)
-
-    run_together(
-        spark,
-        lambda: keep_keyless("extract_lines", lines, "file_id", "row_no"),
-        lambda: keep_keyless("ledger_rows", stored, "id"),
-    )
-    return ledger.replace(merge_lines(stored, lines, retire_ids(ledger)))
+        Table(ledger.spark, f"{set_aside}/{name}").append_missing(rows.where(~has_natural_key()), identity)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return run_together(
+            ledger.spark,
+            lambda: merge_lines(stored, lines, highest_id(ledger)),
+            lambda: keep_keyless("extract_lines", lines, *LINE_KEY),
+            lambda: keep_keyless("ledger_rows", stored, "id"),
+        )[0]
+
+    retire_ids(ledger)
+    return ledger.rewrite(merged)

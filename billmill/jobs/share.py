@@ -1,5 +1,6 @@
 """Filing, merging and consolidating the order reports on the share."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,15 @@ from billmill.operators.share import (
     staged_reports,
     with_line_counts,
 )
+from billmill.operators.sheets import ORDER_REPORT_SHEET, data_sheet, report_lines
 from billmill.operators.summaries import summarize_with_totals
+from billmill.schema import REPORT_LINES
+from billmill.session import WHOLE_FILE_SETTINGS, default_settings
+from billmill.sources.inputs import input_path
 from billmill.sources.layout import Layout
 from billmill.sources.listings import list_share, read_report_lines
 from billmill.sources.tables import KeyedTable, Table
+from billmill.sources.workbook_reader import read_workbooks
 from billmill.workspace import materialize, run_together
 
 BY_FOLDER = Layout(partition_by=["month_year"], cluster_by=["folder"])
@@ -61,23 +67,56 @@ class FiledReports:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ("folder", "file_name"), layout=LINES_BY_FOLDER)
 
+    def take_over(self, share: DataFrame, lines: DataFrame) -> None:
+        """Take in the reports that the share has filed already, unless the table has been written before."""
+        if not self.table.exists():
+            self._put(filed_reports(share), lines)
+
     def file_staged(self, share: DataFrame, lines: DataFrame) -> DataFrame:
         """File the staged reports and return where each went.
 
-        A report replaces the one of its name in the target folder, even if it has no lines. The
-        first run also takes in the reports that the share has filed already.
+        A report replaces the one of its name in the target folder, even if it has no lines.
         """
-        keys = self.table.keys
         targets = materialize(with_line_counts(filing_targets(share), lines), "filing")
-        reports = targets.withColumns({"folder": F.col("target_folder"), "staged": F.lit(True)})
-        if not self.table.exists():
-            reports = reports.unionByName(filed_reports(share), allowMissingColumns=True)
-        precedence = ("staged", "modified_at", "share_id")
-        reports = keep_latest(reports.select(*keys, *precedence), keys, precedence)
-        emptied = targets.where("line_count = 0").withColumn("folder", F.col("target_folder"))
-        self.table.put(_with_month(lines_in(reports, lines, *keys)), clearing=emptied)
+        self._put(targets.withColumn("folder", F.col("target_folder")), lines)
         return targets
 
+    def _put(self, reports: DataFrame, lines: DataFrame) -> None:
+        keys, precedence = self.table.keys, ("modified_at", "share_id")
+        newest = keep_latest(reports.select(*keys, *precedence), keys, precedence)
+        self.table.put(_with_month(lines_in(newest, lines, *keys)), clearing=reports)
+
+
+class OrderWorkbooks:
+    """The order reports of a share, parsed once from the ``content`` that was fetched for each ``share_id``."""
+
+    def __init__(self, share: DataFrame, contents: DataFrame, sheets: Sequence[str] = (ORDER_REPORT_SHEET.name,)):
+        self.reports = share.where(paths.is_order_report("file_name"))
+        fetched = contents.where(F.length("content") > 0).join(self.reports, "share_id", "left_semi")
+        self._fetched = fetched.withColumnRenamed("share_id", "workbook_id")
+        self.books = read_workbooks(self._fetched, sheets)
+        self.lines = report_lines(self.books.rows)
+
+    def land(self, output: str) -> DataFrame:
+        """Replace ``report_lines`` and ``unread_reports`` in the data folder ``output``; return the lines."""
+        spark = self.reports.sparkSession
+        with default_settings(spark, WHOLE_FILE_SETTINGS):
+            Table(spark, f"{output}/unread_reports").replace(self.unread())
+        return Table(spark, input_path(output, "report_lines"), REPORT_LINES).replace(self.lines)
+
+    def unread(self) -> DataFrame:
+        """The reports without a detail sheet, with the ``reason``: ``no_content``, ``unreadable`` or ``no_sheet``."""
+        name = ORDER_REPORT_SHEET.name
+        damaged = self.books.unreadable.where(F.coalesce("sheet_name", F.lit(name)) == name)
+        reason = F.when(F.isnull("fetched"), "no_content").when(F.isnull("error"), "no_sheet").otherwise("unreadable")
+        return (
+            self.reports.withColumn("workbook_id", F.col("share_id"))
+            .join(data_sheet(self.books.sheets, ORDER_REPORT_SHEET), "workbook_id", "left_anti")
+            .join(self._fetched.select("workbook_id", F.lit(True).alias("fetched")), "workbook_id", "left")
+            .join(damaged, "workbook_id", "left")
+            .select("share_id", "folder", "file_name", reason.alias("reason"), "error")
+        )
+
 
 class Consolidations:
     """Each client and month folder's consolidated ``detail`` and ``summary``, and the reports ``skipped`` as empty."""

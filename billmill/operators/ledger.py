@@ -6,21 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.functions.dates import parse_date
-from billmill.functions.numbers import is_order_number, parse_count
-from billmill.functions.text import placeholder_to_null
-from billmill.operators.latest import latest_with_aggregates
+from billmill.functions.numbers import is_order_number, order_number, parse_amount, parse_count, total
+from billmill.functions.text import is_blank, placeholder_to_null
+from billmill.operators.joins import join_lookup
+from billmill.operators.numbering import number_stored_rows
 from billmill.operators.orders import LINE_KEY, NATURAL_KEY, with_order_number
 from billmill.schema import BILLING_FIELDS, COUNT_FIELDS, DATE_FIELDS, EDITABLE_FIELDS, LEDGER
+from billmill.workspace import materialize, run_together
 
 
 def as_ledger_rows(
     lines: DataFrame, fields: Sequence[str] = BILLING_FIELDS, drop_placeholders: bool = False
 ) -> DataFrame:
-    """The ``fields`` of extract lines in the ledger's types, after ``file_id`` and ``row_no``.
+    """The ``fields`` of extract lines in the ledger's types, after ``file_id``, ``row_no`` and ``order_number``.
 
     A value that does not fit its type becomes null; no line is lost.
     """
-    return lines.select(*LINE_KEY, *(_stored(field, drop_placeholders) for field in fields))
+    number = order_number("pedido_faturamento").alias("order_number")
+    return lines.select(*LINE_KEY, number, *(_stored(field, drop_placeholders) for field in fields))
 
 
 def _stored(field: str, drop_placeholders: bool) -> Column | str:
@@ -41,14 +44,6 @@ def fields_not_stored(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name not in (*LINE_KEY, *LEDGER.names)]
 
 
-def ids_above(highest_id: int) -> Column:
-    """New ids that are unique within one write.
-
-    Each task takes a range of its own, so tasks need no coordination. The 63 bits last for a billion tasks.
-    """
-    return F.monotonically_increasing_id() + (highest_id + 1)
-
-
 def has_natural_key() -> Column:
     """Whether a row has a valid order number and an equipment id. Never null."""
     return is_order_number("pedido_faturamento").eqNullSafe(True) & F.col("id_equipamento").isNotNull()
@@ -59,29 +54,49 @@ def with_natural_key(rows: DataFrame) -> DataFrame:
     return with_order_number(rows.where(F.col("id_equipamento").isNotNull()))
 
 
+def orders_between(ledger: DataFrame, lowest: int | None, highest: int | None) -> DataFrame:
+    """The ``order_number`` of every ledger row in that range, and perhaps of others.
+
+    Rows that the jobs stored have it as a number, so the scan skips their files outside the range.
+    Only rows that came from elsewhere have their text parsed.
+    """
+    if "order_number" in ledger.columns:
+        typed = F.col("order_number")
+        ledger = ledger.where(typed.isNull() | typed.between(F.lit(lowest), F.lit(highest)))
+    return with_order_number(ledger).select("order_number")
+
+
 def merge_lines(ledger: DataFrame, lines: DataFrame, highest_id: int) -> DataFrame:
     """One ledger row per natural key, where the newest extract line takes the place of the newest stored row.
 
-    Both sides meet in a single aggregate. ``outcome`` tells whether a row was ``inserted`` under an
-    id above ``highest_id``, ``updated`` under its old one, or ``kept``.
+    Winners are chosen on keys and ids alone. Whole ledger rows only pass an anti join with the ids that
+    lose, which needs no shuffle while those are few. ``outcome`` tells whether a row was ``inserted``
+    under one of the ids after ``highest_id``, ``updated`` under its old one, or ``kept``.
     """
-    incoming = as_ledger_rows(lines).withColumn("incoming", F.lit(True))
-    both = ledger.withColumn("incoming", F.lit(False)).unionByName(incoming, allowMissingColumns=True)
-    merged = latest_with_aggregates(
-        with_natural_key(both),
-        NATURAL_KEY,
-        by=("incoming", "id", *LINE_KEY),
-        stored_id=F.max("id"),
-        stored_at=F.max_by("creat_at", "id"),
+    key = list(NATURAL_KEY)
+    stored = with_natural_key(ledger).select(*key, "id", "creat_at")
+    incoming = with_natural_key(lines).select(*key, F.struct(*LINE_KEY).alias("line"))
+    contests = stored.unionByName(incoming, allowMissingColumns=True).groupBy(key)
+    winners = contests.agg(
+        F.max("line").alias("line"),
+        F.max("id").alias("winner_id"),
+        F.max_by("creat_at", "id").alias("creat_at"),
+        F.count("id").alias("stored_rows"),
     )
-    outcome = F.when(~F.col("incoming"), "kept").when(F.col("stored_id").isNull(), "inserted").otherwise("updated")
-    return merged.select(
-        F.coalesce("stored_id", ids_above(highest_id)).alias("id"),
-        F.col("stored_at").alias("creat_at"),
-        *BILLING_FIELDS,
-        *LINE_KEY,
-        outcome.alias("outcome"),
+    winners = materialize(winners.where("line IS NOT NULL OR stored_rows > 1"), "merge-winners")
+
+    losers = join_lookup(stored.drop("creat_at"), winners, key).where("line IS NOT NULL OR id < winner_id")
+    losers, new_lines = run_together(
+        ledger.sparkSession,
+        lambda: materialize(losers.select("id"), "merge-losers"),
+        lambda: materialize(winners.where("winner_id IS NULL").select("line.*"), "merge-inserts"),
     )
+    inserted = number_stored_rows(new_lines, "id", highest_id)[0].withColumn("outcome", F.lit("inserted"))
+    updated = winners.dropna(subset=["line", "winner_id"])
+    updated = updated.selectExpr("line.*", "winner_id AS id", "creat_at", "'updated' AS outcome")
+    taken = join_lookup(as_ledger_rows(lines), updated.unionByName(inserted, allowMissingColumns=True), LINE_KEY)
+    kept = with_natural_key(ledger).join(losers, "id", "left_anti").withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(taken, allowMissingColumns=True)
 
 
 def without_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
@@ -133,3 +148,24 @@ def with_update_counts(ledger: DataFrame, edits: DataFrame) -> DataFrame:
 def client_slice(ledger: DataFrame, client_code: str) -> DataFrame:
     """The rows of exactly that client code. ``ledger`` may be a stream."""
     return ledger.where(F.col("codigo_cliente") == client_code)
+
+
+def differing_ids(ledger: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each ``id`` that only one side has, or whose rows differ in a declared column. Null differs from empty text.
+
+    Each side is reduced to a digest per row before the two meet, so no whole row is shuffled.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*LEDGER.names))))
+    both = ledger.select("id", digest.alias("wanted")).join(copy.select("id", digest.alias("held")), "id", "full")
+    return both.where("NOT wanted <=> held").select("id").distinct()
+
+
+def invoicing_by_order(ledger: DataFrame) -> DataFrame:
+    """Per order, with invalid numbers as one null order: its rows, invoices, last invoice date and invoiced amount."""
+    invoice = F.when(~is_blank("nf_de_faturamento"), F.col("nf_de_faturamento"))
+    return ledger.groupBy(order_number("pedido_faturamento").alias("order_number")).agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct(invoice).alias("invoice_count"),
+        F.max("data_de_faturamento").alias("last_invoiced_on"),
+        total(parse_amount("vlr_total_faturamento")).alias("valor_total_faturado"),
+    )

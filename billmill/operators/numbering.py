@@ -1,7 +1,9 @@
 """Gapless row numbers without gathering the rows in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,20 @@ def number_lines(lines: DataFrame, file_id: str, name: str, within: Sequence[str
     )
 
 
+def number_stored_rows(stored: DataFrame, name: str, after: int) -> tuple[DataFrame, int]:
+    """Add ``name``, counting on from ``after``, to an unfiltered Parquet scan. Also returns the last number.
+
+    A row's number follows from its place in its file, so the rows are not shuffled and a task that
+    runs again gives the same numbers. Only one count per file is collected and broadcast.
+    """
+    placed = stored.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _place")
+    sizes = placed.groupBy("_path").count().toArrow().sort_by("_path")
+    *before, last = accumulate(sizes["count"].to_pylist(), initial=after)
+    offsets = stored.sparkSession.createDataFrame(sizes.set_column(1, "_before", pa.array(before, pa.int64())))
+    numbered = placed.join(F.broadcast(offsets), "_path").withColumn(name, F.col("_before") + F.col("_place") + 1)
+    return numbered.drop("_path", "_place", "_before"), last
+
+
 def _lines_before(blocks: DataFrame, file_id: str, within: Sequence[str]) -> DataFrame:
     """Add ``_before``, the sum of ``_lines`` over all earlier blocks."""
 

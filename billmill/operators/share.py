@@ -102,20 +102,43 @@ def filing_targets(share: DataFrame) -> DataFrame:
     return join_lookup(targets, taken, ["target_folder", "file_name"], "left").fillna({"replaces": False})
 
 
-def consolidated_detail(reports: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the reports by folder, under the name that the folder's first line gives the consolidation."""
+def with_report_names(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """The reports of the folders that have lines, with the ``report_name`` that a folder's first line gives."""
     first_names = lines.groupBy("share_id").agg(F.min_by("nome_do_cliente", "row_no").alias("client_name"))
     names = (
         reports.join(first_names, "share_id")
         .groupBy("folder")
         .agg(paths.consolidation_name(F.min_by("client_name", "share_id")).alias("report_name"))
     )
-    named = join_lookup(reports, names, ["folder"])
-    return (
-        lines_in(named, lines, "folder", "report_name")
-        .withColumns({field: format_tax_ids_within(field) for field in REPORT_TAX_IDS})
-        .select("folder", "report_name", "share_id", "row_no", *REPORT_FIELDS)
+    return join_lookup(reports, names, ["folder"])
+
+
+def with_printed_tax_ids(lines: DataFrame) -> DataFrame:
+    """Report lines as a consolidation shows them."""
+    return lines.withColumns({field: format_tax_ids_within(field) for field in REPORT_TAX_IDS})
+
+
+def consolidated_detail(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the reports by folder, under the name that the folder's first line gives the consolidation."""
+    detail = with_printed_tax_ids(lines_in(with_report_names(reports, lines), lines, "folder", "report_name"))
+    return detail.select("folder", "report_name", "share_id", "row_no", *REPORT_FIELDS)
+
+
+def audit_summaries(reports: DataFrame, lines: DataFrame, stated: DataFrame) -> DataFrame:
+    """For each report with lines, what its detail adds up to, what its summary states, and whether they agree."""
+    is_summarized = F.col("projeto").isNotNull() & F.col("obra").isNotNull()
+    sums = lines.groupBy("share_id").agg(
+        F.count("*").alias("line_count"),
+        total(F.when(is_summarized, F.col("valor_total_gerado"))).alias("detail_gerado"),
+        total(F.when(is_summarized, F.col("vlr_total_faturamento"))).alias("detail_faturado"),
+    )
+    status = (
+        F.when(F.expr("stated_gerado IS NULL OR stated_faturado IS NULL"), "no_total")
+        .when(F.expr("stated_gerado = detail_gerado AND stated_faturado = detail_faturado"), "ok")
+        .otherwise("differs")
     )
+    compared = reports.select("share_id", "folder", "file_name").join(sums, "share_id").join(stated, "share_id", "left")
+    return compared.withColumn("status", status)
 
 
 def consolidation_states(share: DataFrame) -> DataFrame:

@@ -12,12 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from billmill.functions.columns import replace
 from billmill.functions.dates import format_date, parse_date, sheet_date
 from billmill.functions.numbers import format_amount, parse_amount, parse_count
 from billmill.functions.tax_ids import restore_leading_zeros
 from billmill.functions.text import field_name, strict_field_name
 from billmill.operators.joins import join_lookup
-from billmill.schema import AMOUNT, AMOUNT_FIELDS, DATE, DATE_FIELDS, FIELD_SPELLINGS, INT, TAX_ID_FIELDS
+from billmill.schema import (
+    AMOUNT,
+    AMOUNT_FIELDS,
+    DATE,
+    DATE_FIELDS,
+    FIELD_SPELLINGS,
+    INT,
+    REPORT_FIELDS,
+    REPORT_LINES,
+    SUMMARY_KEYS,
+    TAX_ID_FIELDS,
+)
 
 ORDER_CAPTION = "Pedido Faturamento"
 ORDER_FIELD = "pedido_faturamento"
@@ -34,6 +46,7 @@ class SheetKind(NamedTuple):
 # The ERP puts the captions below a title row, or two rows lower when it prints its filters too.
 EXTRACT_SHEET = SheetKind("2-Resultado", header_row=2, lower_header_row=4)
 ORDER_REPORT_SHEET = SheetKind("CONSOLIDADO", header_row=1)
+SUMMARY_SHEET = "SÍNTESE"
 
 
 def data_sheet(rows: DataFrame, kind: SheetKind = EXTRACT_SHEET) -> DataFrame:
@@ -95,16 +108,39 @@ def text_fields(rows: DataFrame, id_column: str, fields: Sequence[str]) -> DataF
     return _with_places(rows, id_column, fields, EXTRACT_SHEET).select(id_column, "row_no", *cells)
 
 
-def typed_fields(rows: DataFrame, id_column: str, schema: StructType, kind: SheetKind = EXTRACT_SHEET) -> DataFrame:
-    """Like :func:`text_fields`, in the types of ``schema``, for rows that also tell which cells ``are_numbers``."""
-    places = F.col("places")
+def typed_fields(
+    rows: DataFrame, id_column: str, schema: StructType, kind: SheetKind = EXTRACT_SHEET, respell_numbers: bool = True
+) -> DataFrame:
+    """Like :func:`text_fields`, in the types of ``schema``, for rows that also tell which cells ``are_numbers``.
+
+    With ``respell_numbers``, a number cell in a text column is spelled as the ERP spells that field in
+    text cells. Without, it keeps its stored digits.
+    """
     cells = (
-        _cell_value(column, F.get("cells", places[index]), F.get("are_numbers", places[index])).alias(column.name)
+        _cell_value(column, F.col("places")[index], respell_numbers).alias(column.name)
         for index, column in enumerate(schema)
     )
     return _with_places(rows, id_column, schema.names, kind).select(id_column, "row_no", *cells)
 
 
+def report_lines(rows: DataFrame, respell_numbers: bool = False) -> DataFrame:
+    """The rows with any value in the detail sheets of order workbooks, as a ``report_lines`` table."""
+    columns = StructType([REPORT_LINES[name] for name in REPORT_FIELDS])
+    lines = typed_fields(rows.where(F.size("cells") > 0), "workbook_id", columns, ORDER_REPORT_SHEET, respell_numbers)
+    return lines.withColumnRenamed("workbook_id", "share_id")
+
+
+def stated_totals(rows: DataFrame) -> DataFrame:
+    """Per workbook, the two amounts in the last row with any value of its summary sheet, with or without ``R$``."""
+    filled = rows.where((F.col("sheet_name") == SUMMARY_SHEET) & (F.size("cells") > 0))
+    bare = filled.withColumn("cells", F.transform("cells", lambda cell: replace(cell, "R$ ")))
+    amounts = (
+        F.max_by(_cell_value(StructField(name, AMOUNT), F.lit(place)), "row_no").alias(name)
+        for place, name in enumerate(("stated_gerado", "stated_faturado"), len(SUMMARY_KEYS))
+    )
+    return bare.groupBy(F.col("workbook_id").alias("share_id")).agg(*amounts)
+
+
 def upload_verdicts(rows: DataFrame, id_column: str) -> DataFrame:
     """Whether each file is fit for a report as it stands: captions in the usual row, an order on every line."""
     on_sheet = F.col("sheet_name") == EXTRACT_SHEET.name
@@ -150,23 +186,25 @@ def _with_places(rows: DataFrame, id_column: str, fields: Sequence[str], kind: S
     """The rows below the header with ``places``: the index of each field's leftmost column, or -1."""
     places = F.transform(F.lit(list(fields)), lambda field: (F.array_position("names", field) - 1).cast("int"))
     sheet_headers = headers(rows, id_column, kind).select(id_column, "header_row", places.alias("places"))
-    return _below_header(data_sheet(rows, kind), sheet_headers, id_column)
-
+    if kind.lower_header_row is not None:
+        return _below_header(data_sheet(rows, kind), sheet_headers, id_column)
+    # Where the header has only one place, the rows below that place are lines even if it is blank.
+    body = data_sheet(rows, kind).where(F.col("row_no") > kind.header_row)
+    return join_lookup(body, sheet_headers, [id_column], "left")
 
-def _cell_value(column: StructField, cell: Column, is_number: Column) -> Column:
-    """A number cell keeps its value: read as Brazilian text, 1234.5 would become 12345.
 
-    In a text column it is spelled as the ERP spells that field in text cells.
-    """
+def _cell_value(column: StructField, place: Column, respell_numbers: bool = False) -> Column:
+    """The cell at ``place``. A number cell keeps its value: read as Brazilian text, 1234.5 would become 12345."""
+    cell, is_number = F.get("cells", place), F.get("are_numbers", place)
     if column.dataType == INT:
         return parse_count(cell)
     if column.dataType == AMOUNT:
         return F.when(is_number, cell.try_cast(AMOUNT)).otherwise(parse_amount(cell))
     if column.dataType == DATE:
         return F.when(is_number, sheet_date(cell)).otherwise(parse_date(cell))
-    if column.name in AMOUNT_FIELDS:
+    if respell_numbers and column.name in AMOUNT_FIELDS:
         return F.when(is_number, format_amount(cell.try_cast(AMOUNT))).otherwise(cell)
-    if column.name in DATE_FIELDS:
+    if respell_numbers and column.name in DATE_FIELDS:
         return F.when(is_number, format_date(sheet_date(cell))).otherwise(cell)
     if column.name in TAX_ID_FIELDS:
         return F.when(is_number, restore_leading_zeros(cell)).otherwise(cell)

@@ -31,15 +31,15 @@ def summarize(parts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return parts.where(_is_summarized()).groupBy(*per, *SUMMARY_KEYS).agg(*_sums())
 
 
-def summarize_with_totals(parts: DataFrame, per: Sequence[str] = (), lowest: Sequence[str] = ()) -> DataFrame:
+def summarize_with_totals(parts: DataFrame, per: Sequence[str] = (), tallies: Sequence[str] = ()) -> DataFrame:
     """The rows of :func:`summarize` as ``GROUP`` rows, and a ``TOTAL`` row for each ``per``, in one shuffle.
 
     A report whose parts are all left out still has its total of zero. ``TOTAL`` rows among the parts
-    have no keys and so add nothing. Of the columns in ``lowest``, each row gets its parts' minimum.
+    have no keys and so add nothing. The columns in ``tallies`` are summed over all parts, also those left out.
     """
     counted = _is_summarized()
     measures = (F.when(counted, F.col(name)).otherwise(0).alias(name) for name in ("line_count", *SUMMARY_AMOUNTS))
-    parts = parts.select(*per, *SUMMARY_KEYS, *measures, *lowest)
+    parts = parts.select(*per, *SUMMARY_KEYS, *measures, *tallies)
     if not per:
         # Grouping sets give no grand total for an empty input, so it gets one part that counts nothing.
         nothing = parts.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("line_count"))
@@ -47,9 +47,9 @@ def summarize_with_totals(parts: DataFrame, per: Sequence[str] = (), lowest: Seq
     row_kind = F.when(F.grouping(SUMMARY_KEYS[0]) == 1, "TOTAL").otherwise("GROUP")
     return (
         parts.groupingSets([[*per, *SUMMARY_KEYS], list(per)], *per, *SUMMARY_KEYS)
-        .agg(row_kind.alias("row_kind"), *_sums(), *(F.min(name).alias(name) for name in lowest))
+        .agg(row_kind.alias("row_kind"), *_sums(), *(F.sum(name).alias(name) for name in tallies))
         .where((F.col("row_kind") == "TOTAL") | counted)
-        .select(*per, "row_kind", *SUMMARY_KEYS, "line_count", *SUMMARY_AMOUNTS, *lowest)
+        .select(*per, "row_kind", *SUMMARY_KEYS, "line_count", *SUMMARY_AMOUNTS, *tallies)
     )
 
 

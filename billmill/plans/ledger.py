@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billmill.functions.numbers import order_number
 from billmill.jobs import ledger as jobs
 from billmill.jobs.datamart import ClientSlices, load_mart, open_mart
-from billmill.operators.ledger import ids_to_delete, with_update_counts
+from billmill.operators.ledger import ids_to_delete, invoicing_by_order, with_update_counts
 from billmill.operators.orders import LINE_KEY, NATURAL_KEY, order_numbers, with_order_number
 from billmill.operators.reports import summary_input
 from billmill.operators.reshape import as_clean_text, stack_by_name
@@ -22,7 +22,7 @@ from billmill.sources.inputs import (
     read_whole_lines,
 )
 from billmill.sources.tables import KeyedTable, Table
-from billmill.workspace import output_folder
+from billmill.workspace import materialize, output_folder
 
 MART_CLIENT = "633"
 YEAR_END_CHECK = (
@@ -133,6 +133,31 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, output: str | None = None
     return before.join(after, "order_number", "full").fillna(0, ["lines_before", "lines_after"])
 
 
+def ledger_mirror_sync(
+    spark: SparkSession, data_dir: str, output: str | None = None, mirror: KeyedTable | DatabaseTable | None = None
+) -> DataFrame:
+    """Keep a copy of the ledger in another store equal to it, through a backlog of edits and then a rebuild.
+
+    ``mirror`` is a table or a table in an existing SQL database; by default it is ``mirror`` in
+    ``output``, which starts as the ledger does. Each sync inserts, updates and deletes in one step.
+    Returns what the mirror holds of each order after the ``stage`` ``edited`` and after ``rebuilt``.
+    """
+    output = output_folder(spark, output)
+    ledger = working_ledger(spark, data_dir, output)
+    if mirror is None:
+        mirror = KeyedTable(spark, f"{output}/mirror", ["id"], LEDGER)
+        jobs.copy_missing_rows(ledger.read(), mirror)
+
+    def synced(stage: str) -> DataFrame:
+        jobs.sync_mirror(ledger.read(), mirror)
+        return materialize(invoicing_by_order(mirror.read()).select(F.lit(stage).alias("stage"), "*"), stage)
+
+    jobs.apply_edits(ledger, read_input(spark, data_dir, "ledger_edits"))
+    edited = synced("edited")
+    jobs.rebuild(ledger, *read_whole_extracts(spark, data_dir))
+    return edited.union(synced("rebuilt"))
+
+
 def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that the ledger holds, each once however its number is spelled."""
     return order_numbers(read_input(spark, data_dir, "billed_ledger"))

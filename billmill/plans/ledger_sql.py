@@ -6,6 +6,8 @@ from billmill.plans.common_sql import (
     NEW_ORDER_LINES,
     VALID_LEDGER,
     VALID_LINES,
+    amount,
+    blank,
     day,
     order_number,
     total,
@@ -85,6 +87,19 @@ FULL JOIN (SELECT order_number, file_id, count(*) AS lines_after FROM {FIRST_DEL
 USING (order_number)
 """
 
+MIRRORED_ORDERS = f"""
+SELECT stage, order_number, count(*) AS line_count,
+    count(DISTINCT nf_de_faturamento) FILTER (NOT {blank("nf_de_faturamento")}) AS invoice_count,
+    max(data_de_faturamento) AS last_invoiced_on, {total(amount("vlr_total_faturamento"))} AS valor_total_faturado
+FROM (
+    SELECT 'edited' AS stage, {order_number()} AS order_number,
+        nf_de_faturamento, data_de_faturamento, vlr_total_faturamento
+    FROM ({EDITED_ROWS})
+    UNION ALL SELECT 'rebuilt', order_number, nf_de_faturamento, {day("data_de_faturamento")}, vlr_total_faturamento
+    FROM {FIRST_DELIVERED_LINES}
+) GROUP BY ALL
+"""
+
 STORED_ORDERS = f"SELECT DISTINCT order_number FROM {VALID_LEDGER}"
 
 YEAR_END_ROWS = f"""

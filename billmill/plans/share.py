@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from billmill.jobs.export import WorkbookExport
-from billmill.jobs.share import Consolidations, FiledReports, merge_staged, write_inventory
+from billmill.jobs.share import Consolidations, FiledReports, OrderWorkbooks, merge_staged, write_inventory
 from billmill.operators import share
+from billmill.operators.sheets import ORDER_REPORT_SHEET, SUMMARY_SHEET, stated_totals
 from billmill.operators.summaries import reconcile, with_amount_texts
 from billmill.sources.inputs import read_input, read_inputs
 from billmill.sources.tables import Table
@@ -34,6 +35,28 @@ def client_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     return share.name_parts(read_input(spark, data_dir, "share_files"))
 
 
+def share_workbook_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read the order reports on the share from their Excel files into report lines, going on past unreadable ones.
+
+    Columns are found by caption, and number cells count as they are stored. The lines become the
+    table ``report_lines`` in ``output``, which can thus serve as the consolidation's data folder.
+    Reports whose detail sheet is absent or damaged are listed in ``unread_reports``.
+    """
+    workbooks = OrderWorkbooks(*read_inputs(spark, data_dir, "share_files", "share_workbooks"))
+    return workbooks.land(output_folder(spark, output))
+
+
+def workbook_summary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find order workbooks whose summary sheet shows the client other totals than their detail adds up to.
+
+    That happens when lines are edited after the summary was made. Returns each workbook with lines,
+    its totals both ways, and the ``status``: ``ok``, ``differs``, or ``no_total`` if none can be read.
+    """
+    files, contents = read_inputs(spark, data_dir, "share_files", "share_workbooks")
+    workbooks = OrderWorkbooks(files, contents, (ORDER_REPORT_SHEET.name, SUMMARY_SHEET))
+    return share.audit_summaries(workbooks.reports, workbooks.lines, stated_totals(workbooks.books.rows))
+
+
 def accrued_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gross value billed so far in each folder of order reports.
 
@@ -106,8 +129,9 @@ def consolidation_refresh(spark: SparkSession, data_dir: str, output: str | None
 def client_workbook_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver each client's monthly consolidation as an Excel workbook with a detail and a summary sheet.
 
-    The files replace those in ``workbooks/{client}/{month}``. Returns one row per consolidation,
-    with the rows written to each sheet and both totals in reais.
+    The files hold :func:`consolidated_report_detail` under its ``report_name``, and supersede the
+    earlier consolidations in ``workbooks/{client}/{month}``. A folder that overflows a sheet gets
+    further volumes. Returns one row per consolidation, with its rows and both totals in reais.
     """
     export = WorkbookExport(f"{output_folder(spark, output)}/workbooks")
     written = export.share_consolidations(*read_inputs(spark, data_dir, *SHARE))

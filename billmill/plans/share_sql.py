@@ -62,9 +62,9 @@ FROM (
 
 CONSOLIDATED_LINES = f"""
 SELECT folder,
-    'CONSOLIDADO_' || left(regexp_replace(
+    'CONSOLIDADO_' || trim(left(regexp_replace(
         first_value(nome_do_cliente) OVER (PARTITION BY folder ORDER BY share_id, row_no), '[ /.-]', '_', 'g'
-    ), 255) || '.xlsx' AS report_name,
+    ), 255), chr(9) || chr(10) || chr(13)) || '.xlsx' AS report_name,
     report_lines.* REPLACE (
         {tax_ids_within("cnpj_do_cliente")} AS cnpj_do_cliente,
         {tax_ids_within("cnpj_de_faturamento")} AS cnpj_de_faturamento

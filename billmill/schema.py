@@ -161,6 +161,7 @@ LEDGER_EDITS = record(edit_id=LONG, ledger_id=LONG, edit_kind=TEXT, requested_at
 UPLOAD_ROWS = record(upload_id=LONG, sheet_name=TEXT, row_no=INT, cells=ArrayType(TEXT))
 MAILED_WORKBOOKS = record(workbook_id=LONG, file_name=TEXT, received_at=TIME, content=BinaryType())
 SHARE_FILES = record(share_id=LONG, folder=TEXT, file_name=TEXT, size_bytes=LONG, created_at=TIME, modified_at=TIME)
+SHARE_WORKBOOKS = record(share_id=LONG, content=BinaryType())
 REPORT_LINES = record(
     share_id=LONG, row_no=INT, **(stored_types(REPORT_FIELDS) | dict.fromkeys(REPORT_AMOUNTS, AMOUNT))
 )
@@ -177,7 +178,8 @@ CLIENT_FOLDERS = record(folder_id=LONG, folder_name=TEXT)
 FOLDER_CHOICES = record(choice_id=LONG, client_name=TEXT, filed_at=TIME, folder_id=LONG)
 
 # A ledger that the jobs maintain also tells each row's extract line, and what the last merge did with it.
-TRACED_LEDGER = StructType(LEDGER.fields + record(file_id=LONG, row_no=INT, outcome=TEXT).fields)
+# Rows that the jobs store carry their order as a number too, so that a lookup can skip their files.
+TRACED_LEDGER = StructType(LEDGER.fields + record(file_id=LONG, row_no=INT, outcome=TEXT, order_number=LONG).fields)
 
 INPUT_TABLES = {
     "extract_files": EXTRACT_FILES,
@@ -187,6 +189,7 @@ INPUT_TABLES = {
     "upload_rows": UPLOAD_ROWS,
     "mailed_workbooks": MAILED_WORKBOOKS,
     "share_files": SHARE_FILES,
+    "share_workbooks": SHARE_WORKBOOKS,
     "report_lines": REPORT_LINES,
     "client_register": CLIENT_REGISTER,
     "client_folders": CLIENT_FOLDERS,

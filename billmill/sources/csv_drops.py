@@ -3,23 +3,28 @@
 An empty field is null and a quoted empty field is empty text.
 """
 
+import logging
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from billmill.functions.paths import is_data_file
-from billmill.schema import EXTRACT_LINES, TEXT
-from billmill.workspace import materialize_measured
+from billmill.operators.joins import join_lookup
+from billmill.schema import EXTRACT_LINES, TEXT, record
+from billmill.workspace import materialize, materialize_measured
 
-DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+DIALECT = {"encoding": "UTF-8", "escape": '"'}
 MALFORMED = "malformed_record"
 
+log = logging.getLogger(__name__)
+
 
 class Drops(NamedTuple):
-    """The well-formed ``lines`` of a folder of drops, and the text of the records that are not."""
+    """The well-formed ``lines`` of a folder of drops, and the file, ``reason`` and text of the other records."""
 
     lines: DataFrame
     malformed: DataFrame
@@ -28,23 +33,53 @@ class Drops(NamedTuple):
 
 def drop_writer(lines: DataFrame) -> DataFrameWriter:
     """A CSV writer whose files :func:`read_drops` reads back value for value."""
-    return lines.write.format("csv").options(**DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = lines.write.format("csv").options(**DIALECT, header=True, lineSep="\n")
+    return writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_drops(spark: SparkSession, inbox: str, schema: StructType = EXTRACT_LINES, **dialect: str) -> Drops:
+def read_drops(
+    spark: SparkSession, inbox: str, schema: StructType = EXTRACT_LINES, required: Sequence[str] = (), **dialect: str
+) -> Drops:
     """Read the ``.csv`` files in ``inbox``, except lock files; ``dialect`` overrides CSV options such as ``sep``.
 
+    Lines may end in LF or CRLF. A file without the schema's names as its captions, in that order, is
+    refused whole as ``wrong_captions``; a record that does not fit, or lacks a ``required`` value, is a ``bad_record``.
+
     The text is parsed once, with all its columns, since a parser that skips columns also skips
     their faults. Values may hold line breaks, so each file is one task's work.
     """
     records = (
-        spark.read.schema(StructType([*schema.fields, StructField(MALFORMED, TEXT)]))
+        spark.read.schema(record(**dict.fromkeys([*schema.names, MALFORMED], TEXT)))
         .options(**(DIALECT | dialect), multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
         # Unless null is spelled in a way that no file uses, Spark reads quoted empty text as null too.
         .options(nullValue=uuid.uuid4().hex, pathGlobFilter="*.csv")
         .csv(inbox)
         .where(is_data_file("_metadata.file_name", ".csv"))
     )
-    records, seen = materialize_measured(records, "drops", malformed=F.count(MALFORMED))
-    is_sound = F.col(MALFORMED).isNull()
-    return Drops(records.where(is_sound).drop(MALFORMED), records.where(~is_sound).select(MALFORMED), seen["malformed"])
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema if field.dataType != TEXT}
+    faults = [F.isnotnull(name) & value.isNull() for name, value in typed.items()] + list(map(F.isnull, required))
+    misfits = (F.when(fault, F.concat_ws(",", *schema.names)) for fault in faults)
+    # Spreadsheets start a UTF-8 file with a byte order mark.
+    cells = F.array(F.ltrim(F.col(schema.names[0]), F.lit("\ufeff")), *schema.names[1:])
+    judged = {
+        MALFORMED: F.coalesce(MALFORMED, *misfits),
+        "_is_captions": (cells == F.lit(schema.names)) & F.isnull(MALFORMED),
+        "_drop": F.col("_metadata.file_name"),
+    }
+    records = materialize(records.withColumns(typed | judged), "drops")
+
+    is_bad = F.isnotnull(MALFORMED) & ~F.col("_is_captions")
+    files = records.groupBy("_drop").agg(
+        F.bool_or("_is_captions").alias("has_captions"), F.count("*").alias("records"), F.count_if(is_bad).alias("bad")
+    )
+    lost = F.sum(F.when(F.col("has_captions"), F.col("bad")).otherwise(F.col("records")))
+    files, seen = materialize_measured(files, "drop-files", malformed=lost)
+    if seen["malformed"]:
+        log.warning("%s records of the drops in %s are malformed", seen["malformed"], inbox)
+
+    refused = files.where("NOT has_captions").select("_drop", F.lit("wrong_captions").alias("_reason"))
+    records = join_lookup(records.where("NOT _is_captions"), refused, ["_drop"], "left")
+    reason = F.coalesce("_reason", F.when(is_bad, "bad_record"))
+    text = F.coalesce(MALFORMED, F.concat_ws(",", *schema.names))
+    malformed = records.where(reason.isNotNull()).select("_drop", reason, text).toDF("file_name", "reason", MALFORMED)
+    return Drops(records.where(reason.isNull()).select(*schema.names), malformed, seen["malformed"] or 0)

@@ -2,9 +2,15 @@
 
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path of a :meth:`Folder.uri`, for tasks, which cannot reach Hadoop's classes."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. Names are relative to it."""
 

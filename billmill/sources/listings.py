@@ -1,31 +1,69 @@
-"""Real folders as tables: the report share, and a folder where workbooks are dropped."""
+"""Real folders as tables: the report share, the client archive, and a folder where workbooks are dropped.
 
+Spark's own listing hides empty files and every name that starts with ``_`` or a dot, although clients
+have such names. Tasks therefore list and read the folders themselves, each its share of them.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, BooleanType, StructType
 
 from billmill.functions.paths import WORKBOOK_SUFFIX
 from billmill.operators.numbering import number_lines
-from billmill.operators.sheets import ORDER_REPORT_SHEET, typed_fields
-from billmill.schema import REPORT_FIELDS, REPORT_LINES, TIME
-from billmill.sources.files import Folder
+from billmill.operators.partitions import spread_by
+from billmill.operators.sheets import ORDER_REPORT_SHEET, report_lines
+from billmill.schema import LONG, TEXT, TIME, record
+from billmill.sources.files import Folder, task_file_system
 from billmill.sources.workbook_reader import read_workbooks
-from billmill.workspace import materialize_measured
+from billmill.workspace import materialize, materialize_measured, ship_code_with_tasks
+
+ENTRIES = record(folder=TEXT, file_name=TEXT, is_folder=BooleanType(), size_bytes=LONG, changed_ms=LONG)
+
+# The subfolder, and the ending, that outdated files get instead of being deleted.
+SUPERSEDED = "superseded"
+
+
+def list_folders(root: str, folders: DataFrame) -> DataFrame:
+    """The files and subfolders of each ``folder``, which is relative to ``root``. A missing folder has none."""
+
+    def entries(files: FileSystem, base: str, row: dict) -> Iterator[dict]:
+        for entry in files.get_file_info(FileSelector(posixpath.join(base, row["folder"]), allow_not_found=True)):
+            about = entry.base_name, entry.type == FileType.Directory, entry.size, (entry.mtime_ns or 0) // 10**6
+            yield dict(zip(ENTRIES.names, (row["folder"], *about)))
+
+    listed = _in_tasks(root, spread_by(folders.select("folder"), "folder").distinct(), entries, ENTRIES, 4096)
+    return listed.withColumn("modified_at", F.timestamp_millis("changed_ms").cast(TIME))
 
 
 def list_share(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files below ``root`` as a ``share_files`` table. No file is opened.
+    """All files below ``root`` as a ``share_files`` table, listed one level of folders at a time. No file is opened.
 
-    File systems do not tell Spark when a file was made, so ``created_at`` is its last change too.
+    File systems do not tell when a file was made, so ``created_at`` is its last change too.
     """
-    return _files_below(spark, root).select(
-        F.xxhash64("relative").alias("share_id"),
-        F.regexp_replace("relative", r"/?[^/]*\z", "").alias("folder"),
-        F.substring_index("relative", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modified_at").alias("created_at"),
-        "modified_at",
-    )
+    path = F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
+    levels, folders, deeper = [], _top(spark, root), True
+    while deeper:
+        level, seen = materialize_measured(list_folders(root, folders), "listing", folders=F.count_if("is_folder"))
+        levels.append(level.where("NOT is_folder"))
+        folders, deeper = level.where("is_folder").select(path.alias("folder")), seen["folders"]
+    times = F.col("modified_at").alias("created_at"), "modified_at"
+    files = reduce(DataFrame.union, levels)
+    return files.select(F.xxhash64(path).alias("share_id"), "folder", "file_name", "size_bytes", *times)
+
+
+def list_client_folders(spark: SparkSession, archive: str) -> DataFrame:
+    """The ``folder_name`` of each folder that the client archive has now."""
+    folders = list_folders(archive, _top(spark, archive)).where("is_folder")
+    return materialize(folders.select(F.col("file_name").alias("folder_name")), "client-folders")
 
 
 def read_report_lines(root: str, reports: DataFrame) -> DataFrame:
@@ -34,36 +72,74 @@ def read_report_lines(root: str, reports: DataFrame) -> DataFrame:
     Columns are found by their captions, and those that a file lacks are null. A file that cannot
     be read, or has no detail sheet, gives no lines.
     """
-    files = _files_below(reports.sparkSession, root, pattern=f"*{WORKBOOK_SUFFIX}")
-    wanted = files.withColumn("share_id", F.xxhash64("relative")).join(reports, "share_id", "left_semi")
-    rows = read_workbooks(wanted.withColumnRenamed("share_id", "workbook_id")).rows.where(F.size("cells") > 0)
-    columns = StructType([REPORT_LINES[name] for name in REPORT_FIELDS])
-    return typed_fields(rows, "workbook_id", columns, ORDER_REPORT_SHEET).withColumnRenamed("workbook_id", "share_id")
+    wanted = reports.where(F.col("file_name").endswith(WORKBOOK_SUFFIX))
+    files = _with_content(root, wanted.select(F.col("share_id").alias("workbook_id"), "folder", "file_name"))
+    return report_lines(read_workbooks(files, [ORDER_REPORT_SHEET.name]).rows, respell_numbers=True)
 
 
 def new_workbooks(spark: SparkSession, folder: str, known_files: DataFrame) -> DataFrame:
     """The folder's files that the ``extract_files`` table ``known_files`` lacks, as a ``mailed_workbooks`` table.
 
-    A file is known by its name and time. New ones are numbered by time, after all known ones.
+    A file is known by its name and time. New ones are numbered by time, after all known ones, and only they are read.
     """
-    files = _files_below(spark, folder).where(~F.col("relative").contains("/"))
-    files = files.withColumnsRenamed({"relative": "file_name", "modified_at": "received_at"})
-    unknown = files.join(known_files, ["file_name", "received_at"], "left_anti").select(
-        "file_name", F.unix_millis("modificationTime").alias("moment"), F.hash("file_name").alias("row_no")
-    )
-    arrivals, seen = materialize_measured(number_lines(unknown, "moment", "arrival"), "arrivals", since=F.min("moment"))
+    files = list_folders(folder, _top(spark, folder)).where("NOT is_folder")
+    files = files.withColumnRenamed("modified_at", "received_at").withColumn("row_no", F.hash("file_name"))
+    unknown = materialize(files.join(known_files, ["file_name", "received_at"], "left_anti"), "arrivals")
     last_id = known_files.agg(F.max("file_id")).first()[0] or 0
-    # Spark checks this filter before it opens a file, so files older than all new ones are not read.
-    recent = files.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(seen["since"]).cast("bigint")))
-    return recent.join(arrivals, "file_name").select(
-        (F.col("arrival") + last_id).alias("workbook_id"), "file_name", "received_at", "content"
+    arrivals = number_lines(unknown, "changed_ms", "arrival").select(
+        (F.col("arrival") + last_id).alias("workbook_id"), "folder", "file_name", "received_at"
     )
+    return _with_content(folder, materialize(arrivals, "arrivals")).drop("folder")
 
 
-def _files_below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files with their path ``relative`` to ``root``. Their content is read only if it is selected."""
-    prefix = Folder(spark, root).qualified_path().rstrip("/") + "/"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    return files.withColumns(
-        {"relative": F.substr("path", F.lit(len(prefix) + 1)), "modified_at": F.col("modificationTime").cast(TIME)}
-    )
+def supersede(root: str, outdated: DataFrame) -> None:
+    """Put each ``file_name`` into the subfolder ``superseded`` of its ``folder``, under a name that no job reads."""
+
+    def move(files: FileSystem, base: str, row: dict) -> Iterator[dict]:
+        folder = posixpath.join(base, row["folder"])
+        # A task that runs again finds the file gone.
+        if files.get_file_info(f"{folder}/{row['file_name']}").is_file:
+            kept_as = f"{SUPERSEDED}/{row['file_name'][:50]}.{uuid.uuid4().hex[:8]}.{SUPERSEDED}"
+            files.create_dir(f"{folder}/{SUPERSEDED}")
+            files.move(f"{folder}/{row['file_name']}", f"{folder}/{kept_as}")
+            yield row
+
+    names = spread_by(outdated.select("folder", "file_name"), "folder", "file_name")
+    materialize(_in_tasks(root, names, move, names.schema, 4096), SUPERSEDED)
+
+
+def _top(spark: SparkSession, root: str) -> DataFrame:
+    """The root itself as the one ``folder``. A mistyped root must not pass for an empty one."""
+    if not Folder(spark, root).exists("."):
+        raise FileNotFoundError(f"no folder at {root}")
+    return spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+
+
+def _with_content(root: str, listed: DataFrame) -> DataFrame:
+    """Add each file's ``content``, which is null if the file has gone or may not be read."""
+
+    def read(files: FileSystem, base: str, row: dict) -> list[dict]:
+        try:
+            with files.open_input_file(posixpath.join(base, row["folder"], row["file_name"])) as stream:
+                return [row | {"content": stream.read()}]
+        except (FileNotFoundError, PermissionError):
+            return [row]
+
+    schema = StructType(listed.schema.fields + record(content=BinaryType()).fields)
+    return _in_tasks(root, spread_by(listed, "folder", "file_name"), read, schema, 16)
+
+
+def _in_tasks(
+    root: str, rows: DataFrame, work: Callable[..., Iterable[dict]], schema: StructType, batch_rows: int
+) -> DataFrame:
+    """The rows that ``work`` makes of each row, given the file system and the path of ``root`` on it."""
+    uri, arrow_schema = Folder(rows.sparkSession, root).uri(), to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = task_file_system(uri)
+        results = (result for batch in batches for row in batch.to_pylist() for result in work(files, base, row))
+        for chunk in batched(results, batch_rows):
+            yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
+
+    ship_code_with_tasks()
+    return rows.mapInArrow(run, schema)

@@ -10,7 +10,8 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 from xml.etree import ElementTree
@@ -79,40 +80,42 @@ class Workbooks(NamedTuple):
         ).where(F.col("value").isNotNull())
 
 
-def read_workbooks(files: DataFrame) -> Workbooks:
+def read_workbooks(files: DataFrame, only: Sequence[str] | None = None) -> Workbooks:
     """Parse the ``content`` of each ``workbook_id`` once, going on past files that cannot be read.
 
+    With ``only``, just the sheets of those names are read, and damage in one does not void the others.
     Parsing a file costs far more than moving its compressed bytes, so the files are first spread evenly.
     """
     ship_code_with_tasks()
     contents = spread_by(files.select("workbook_id", "content"), "workbook_id")
     has_failed = F.col("error").isNotNull()
     failed_midway = has_failed & F.col("sheet_name").isNotNull()
-    parsed = contents.mapInArrow(_parse_batches, RECORDS)
+    parsed = contents.mapInArrow(partial(_parse_batches, only), RECORDS)
     with default_settings(files.sparkSession, WHOLE_FILE_SETTINGS):
         records, seen = materialize_measured(parsed, "workbooks", half_read=F.count_if(failed_midway))
     readable = records.where(~has_failed).drop("error")
     if seen["half_read"]:
-        half_read = materialize(records.where(failed_midway).select("workbook_id"), "half-read-workbooks")
-        readable = join_lookup(readable, half_read, ["workbook_id"], "left_anti")
+        voided = ["workbook_id"] if only is None else ["workbook_id", "sheet_name"]
+        half_read = materialize(records.where(failed_midway).select(voided), "half-read-workbooks")
+        readable = join_lookup(readable, half_read, voided, "left_anti")
     return Workbooks(
         rows=readable.where(F.col("row_no").isNotNull()),
         sheets=readable.where(F.col("row_no").isNull()).select("workbook_id", "sheet_name"),
-        unreadable=records.where(has_failed).select("workbook_id", "error"),
+        unreadable=records.where(has_failed).select("workbook_id", "sheet_name", "error"),
     )
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_batches(only: Sequence[str] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(RECORDS)
     files = (file for batch in batches for file in zip(batch["workbook_id"].to_pylist(), batch["content"]))
-    records = ((workbook_id, *found) for workbook_id, content in files for found in _parse(content.as_py() or b""))
+    records = ((number, *found) for number, content in files for found in _parse(content.as_py() or b"", only))
     for chunk in batched(records, ROWS_PER_BATCH):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 
 
-def _parse(content: bytes) -> Iterator[_Record]:
+def _parse(content: bytes, only: Sequence[str] | None) -> Iterator[_Record]:
     """The records of one file, as they are read. An error names the sheet that was reached, if any."""
-    sheet_name = None
+    listed = []
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         book = _related(archive, "")["officeDocument"]
@@ -120,13 +123,21 @@ def _parse(content: bytes) -> Iterator[_Record]:
         texts = list(map(_text, _elements(archive, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
         for sheet in _elements(archive, book, "sheet"):
             about = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
-            sheet_name, row_no = about["name"], 0
+            listed.append((about["name"], about["id"]))
+    except DAMAGE as error:
+        yield _Record(None, error=f"{type(error).__name__}: {error}")
+        return
+    for sheet_name, link in (sheet for sheet in listed if only is None or sheet[0] in only):
+        try:
             yield _Record(sheet_name)
-            for row in _elements(archive, parts[about["id"]], "row"):
+            row_no = 0
+            for row in _elements(archive, parts[link], "row"):
                 row_no, cells, are_numbers = _row(row, row_no + 1, texts)
                 yield _Record(sheet_name, row_no, cells, are_numbers)
-    except DAMAGE as error:
-        yield _Record(sheet_name, error=f"{type(error).__name__}: {error}")
+        except DAMAGE as error:
+            yield _Record(sheet_name, error=f"{type(error).__name__}: {error}")
+            if only is None:
+                return
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:

@@ -1,6 +1,6 @@
 """Writing many Excel files at once.
 
-Spark renders each row as XML and sorts the rows by file and sheet. Tasks only stream them into
+Spark sorts the rows by file and sheet, and only then renders them as XML. Tasks stream them into
 archives, so no workbook is ever held in memory. A file appears under its name when it is complete,
 which makes a repeated or speculative task harmless.
 """
@@ -17,19 +17,17 @@ from typing import NamedTuple
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
 
-from billmill.functions.columns import ColumnOrName, as_column, matches, replace
+from billmill.functions.columns import matches, replace
 from billmill.functions.dates import SHEET_EPOCH, format_date
 from billmill.operators.partitions import spread_by
-from billmill.sources.files import Folder
+from billmill.sources.files import Folder, task_file_system
 from billmill.workspace import ship_code_with_tasks
 
 MAX_SHEET_ROWS = 1_048_576
-MAX_SEGMENT_BYTES = 200
 ROWS_PER_CHUNK = 2048
 
 # Stands for the row number in rendered cells. Angle brackets are escaped in values, so none holds it.
@@ -73,15 +71,6 @@ class Sheet(NamedTuple):
     order: Sequence[str]
 
 
-def path_segment(text: ColumnOrName) -> Column:
-    """The text if it is safe as the name of a file or folder, else a safe name that no other text gets."""
-    text = as_column(text)
-    unsafe = r'\p{Cntrl}/\\:*?"<>|~'
-    is_safe = matches(text, rf"(?!\.)[^{unsafe}]++") & (F.octet_length(text) <= MAX_SEGMENT_BYTES)
-    stand_in = F.concat(F.regexp_replace(F.substring(text, 1, 40), f"[.{unsafe}]", "_"), F.lit("~"), F.md5(text))
-    return F.when(is_safe, text).otherwise(F.coalesce(stand_in, F.lit("~")))
-
-
 def write_workbooks(sheets: Sequence[Sheet], folder: str) -> DataFrame:
     """One row per file, with its ``path`` and the ``row_counts`` of its sheets.
 
@@ -89,34 +78,33 @@ def write_workbooks(sheets: Sequence[Sheet], folder: str) -> DataFrame:
     """
     spark = sheets[0].rows.sparkSession
     ship_code_with_tasks()
-    # Each sheet has its own sort columns, so each gets a column that is null on the other sheets' rows.
-    orders = [f"order{index}" for index in range(len(sheets))]
-    rendered = [
+    # Each sheet has its own sort columns and values, which are null on the other sheets' rows.
+    typed = [
         sheet.rows.select(
             "path",
             F.lit(index).alias("sheet"),
-            F.struct(*sheet.order).alias(orders[index]),
-            _row_xml(sheet).alias("xml"),
+            F.struct(*sheet.order).alias(f"order{index}"),
+            F.struct(*sheet.captions).alias(f"values{index}"),
         )
         for index, sheet in enumerate(sheets)
     ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rendered)
-    ordered = spread_by(rows, "path").sortWithinPartitions("path", "sheet", *orders)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), typed)
+    ordered = spread_by(rows, "path").sortWithinPartitions("path", "sheet", *(f"order{n}" for n in range(len(sheets))))
+    cells = (
+        _cell_xml(F.col(f"values{index}")[column.name], column.dataType, col_no)
+        for index in range(len(sheets))
+        for col_no, column in enumerate(rows.schema[f"values{index}"].dataType, 1)
+    )
     captions = {sheet.name: list(sheet.captions.values()) for sheet in sheets}
     write = partial(_write_files, Folder(spark, folder).uri(), captions)
-    return ordered.select("path", "sheet", "xml").mapInArrow(write, "path string, row_counts array<bigint>")
+    rendered = ordered.select("path", "sheet", F.concat_ws("", *cells).alias("xml"))
+    return rendered.mapInArrow(write, "path string, row_counts array<bigint>")
 
 
 def _column_letters(number: int) -> str:
     return _column_letters((number - 1) // 26) + chr(ord("A") + (number - 1) % 26) if number else ""
 
 
-def _row_xml(sheet: Sheet) -> Column:
-    schema = sheet.rows.schema
-    cells = (_cell_xml(F.col(name), schema[name].dataType, col_no) for col_no, name in enumerate(sheet.captions, 1))
-    return F.concat_ws("", *cells)
-
-
 def _cell_xml(value: Column, data_type: DataType, col_no: int) -> Column:
     """The cell's XML, or null for a null value."""
     opening = f'<c r="{_column_letters(col_no)}{ROW_NUMBER}"'
@@ -152,7 +140,7 @@ def _write_files(
     uri: str, captions: dict[str, list[str]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Stream one task's sorted rows of path, sheet and XML into their files."""
-    file_system, root = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, root = task_file_system(uri)
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
     def write(path: str, own_rows: Iterable[tuple]) -> dict:

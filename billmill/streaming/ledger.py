@@ -1,4 +1,4 @@
-"""Streams that change the ledger or follow it. Each batch writes only the rows that it affects."""
+"""Streams that change the ledger or follow it. Each batch writes only the files that it affects."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,5 +55,9 @@ def apply_edit_requests(edits: DataFrame, ledger: KeyedTable, schedule: Schedule
 
 
 def feed_mart(ledger_rows: DataFrame, client_code: str, mart: Table, schedule: Schedule) -> StreamingQuery:
-    """Append the client's new ledger rows to its mart; an id that the mart holds is never added again."""
-    return schedule.start(client_slice(ledger_rows, client_code), lambda rows, _: mart.append_missing(rows, ["id"]))
+    """Append the client's new ledger rows to its mart; no id is ever added twice."""
+
+    def work(rows: DataFrame, _: Batch) -> None:
+        mart.append_missing(rows.dropDuplicates(["id"]), ["id"])
+
+    return schedule.start(client_slice(ledger_rows, client_code), work)

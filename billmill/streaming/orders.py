@@ -7,6 +7,7 @@ has been seen is kept in tables, except for the one small counter per file.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.intake import Intake
@@ -16,29 +17,45 @@ from billmill.operators.quality import order_verdicts
 from billmill.schema import LONG, TEXT, record
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
+from billmill.workspace import materialize_measured
 
 ANNOUNCED = record(order_number=LONG)
+ARRIVALS = record(file_id=LONG, line_count=LONG, lines_taken=LONG)
 VERDICTS = record(file_id=LONG, line_count=LONG, empty_orders=LONG, verdict=TEXT)
 
 
+def open_arrivals(spark: SparkSession, output: str) -> KeyedTable:
+    """The table ``extract_arrivals`` in ``output``: each streamed file's ``line_count``, and its ``lines_taken``.
+
+    The latter is null while the file is not listed, and is the smaller if lines came after its pass.
+    """
+    return KeyedTable(spark, f"{output}/extract_arrivals", ["file_id"], ARRIVALS)
+
+
 def run_intake(
-    lines: DataFrame, list_files: Callable[[], DataFrame], intake: Intake, schedule: Schedule
+    lines: DataFrame, read_extracts: Callable[[], tuple[DataFrame, DataFrame]], intake: Intake, schedule: Schedule
 ) -> StreamingQuery:
-    """Run a pass of ``intake``, such as the billing cycle, over the files of each batch.
+    """Run a pass of ``intake``, such as the billing cycle, over the files that each batch has lines of.
 
-    Files must arrive whole, and be in ``list_files()`` by then. The intake's archive makes a
-    repeated batch harmless.
+    A batch may end in the middle of an extract, so the pass takes those files whole from the files and
+    lines of ``read_extracts()``. A file that is not listed yet waits for a later batch. The intake's
+    archive makes a repeated batch harmless, and :func:`open_arrivals` shows any lines that were not taken.
     """
+    arrivals = open_arrivals(intake.spark, intake.output)
 
-    def work(batch_lines: DataFrame, _: Batch) -> None:
-        batch_lines.persist()
-        try:
-            arrived = list_files().join(batch_lines.select("file_id").distinct(), "file_id", "left_semi")
-            intake.run(arrived, batch_lines)
-        finally:
-            batch_lines.unpersist()
-
-    return schedule.start(lines, work)
+    def work(batch_files: DataFrame, _: Batch) -> None:
+        (files, stored_lines), known = read_extracts(), arrivals.read()
+        now_listed = known.where("lines_taken IS NULL").join(files, "file_id", "left_semi").select("file_id")
+        due, seen = materialize_measured(now_listed.union(batch_files).distinct(), "due", first=F.min("file_id"))
+        stored_lines = stored_lines.where(F.col("file_id") >= F.lit(seen["first"]))
+        intake.run(files.join(due, "file_id", "left_semi"), stored_lines)
+
+        counts = stored_lines.groupBy("file_id").agg(F.count("*").alias("line_count")).join(due, "file_id", "left_semi")
+        counts = counts.join(known.drop("line_count"), "file_id", "left").join(files, "file_id", "left")
+        taken = F.coalesce("lines_taken", F.when(F.isnotnull("file_name"), F.col("line_count")))
+        arrivals.put(counts.withColumn("lines_taken", taken))
+
+    return schedule.start(lines.select("file_id"), work)
 
 
 def open_announced(spark: SparkSession, output: str) -> Table:

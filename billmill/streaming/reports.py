@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billmill.jobs.cycle import add_to_summaries
-from billmill.operators.share import filed_subtotals
-from billmill.operators.summaries import summarize
-from billmill.schema import LONG, REPORT_AMOUNTS, SUMMARY_AMOUNTS, SUMMARY_KEYS, TEXT, TOTAL, record
-from billmill.sources.tables import Batch, KeyedTable
+from billmill.operators.joins import join_lookup
+from billmill.operators.share import filed_reports
+from billmill.operators.summaries import subtotals, summarize
+from billmill.schema import LONG, REPORT_AMOUNTS, SHARE_FILES, SUMMARY_AMOUNTS, SUMMARY_KEYS, TEXT, TOTAL, record
+from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
-from billmill.workspace import materialize
+from billmill.workspace import materialize_measured
 
 FOLDER_SUMMARIES = record(
     **dict.fromkeys(("folder", "row_kind", *SUMMARY_KEYS), TEXT),
@@ -32,10 +33,15 @@ def consolidate_lines(
 
     A line counts however late it comes, so the sums are kept in the table and not in the stream's
     state. Each batch is added exactly once, and rewrites only the folders that it has lines for.
+    The sums of files that the share does not list have no folder, and go to ``{summaries}_unlisted``.
     """
+    unlisted = Table(summaries.spark, f"{summaries.path}_unlisted")
 
     def work(batch_lines: DataFrame, batch: Batch) -> None:
-        additions = summarize(filed_subtotals(list_share(), batch_lines), ["folder"])
-        add_to_summaries(summaries, materialize(additions, "summary-additions"), batch)
+        parts = join_lookup(subtotals(batch_lines, ["share_id"]), list_share(), ["share_id"], "left")
+        parts, seen = materialize_measured(parts, "summary-additions", unlisted=F.count_if(F.isnull("folder")))
+        if seen["unlisted"]:
+            unlisted.append(parts.where("folder IS NULL").drop(*SHARE_FILES.names[1:]), batch)
+        add_to_summaries(summaries, summarize(filed_reports(parts), ["folder"]), batch)
 
     return schedule.start(lines.select("share_id", *SUMMARY_KEYS, *REPORT_AMOUNTS), work)

@@ -11,6 +11,15 @@ from pyspark.sql.types import StructType
 from billmill.session import SHUFFLE_PARTITIONS, WIDE_ROW_SETTINGS, default_settings, shuffle_width
 from billmill.sources.files import Folder
 from billmill.sources.tables import Batch
+from billmill.workspace import passing_results
+
+# State has no watermark to bound it, so it is kept on disk and not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -38,11 +47,12 @@ class Schedule:
         def run(batch_rows: DataFrame, number: int) -> None:
             # A new checkpoint counts from 0 again, so the writer is the query's id and not its path.
             query_id = json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
-            work(batch_rows, Batch(query_id, number))
+            with passing_results(spark):
+                work(batch_rows, Batch(query_id, number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         # Adaptive execution cannot merge state partitions, and every batch saves each of them.
         state_partitions = {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
-        with default_settings(spark, WIDE_ROW_SETTINGS | state_partitions):
+        with default_settings(spark, WIDE_ROW_SETTINGS | STATE_SETTINGS | state_partitions):
             return writer.trigger(**trigger).foreachBatch(run).start()

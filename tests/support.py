@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import re
+import unicodedata
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -123,6 +124,11 @@ def plain_date(text):
         return None
 
 
+def plain_field_name(caption):
+    plain = caption.lower().replace(" ", "_").replace(".", "").replace("-", "")
+    return "".join(letter for letter in unicodedata.normalize("NFD", plain) if not unicodedata.combining(letter))
+
+
 def levenshtein(a, b):
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):

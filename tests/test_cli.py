@@ -12,9 +12,10 @@ from billmill.cli import main
 from billmill.jobs.ledger import open_ledger
 from billmill.plans import ledger_sql, orders_sql, quality_sql, share_sql
 from billmill.schema import LEDGER
+from billmill.sources.csv_drops import drop_writer
 from billmill.sources.files import Folder
 from billmill.sources.inbox import Inbox
-from billmill.sources.tables import Table
+from billmill.sources.tables import KeyedTable, Table
 from tests.support import assert_matches_sql, extract_file, extract_line, files_below, run_sql, table, values
 from tests.workbooks import read_cells, sheet_xml, workbook
 
@@ -35,7 +36,8 @@ def drop_extract(path, *lines, minute=0):
 
 def file_report(path, *lines):
     path.parent.mkdir(parents=True, exist_ok=True)
-    captions = ["PROJETO", "OBRA", "CONTRATO LEGADO", "VALOR TOTAL GERADO"]
+    captions = ["PROJETO", "OBRA", "CONTRATO LEGADO", "VALOR TOTAL GERADO", "NOME DO CLIENTE"]
+    lines = ([*line, path.stem.partition("_")[2]] for line in lines)
     path.write_bytes(workbook({"CONSOLIDADO": sheet_xml(dict(enumerate([captions, *lines], 1)))}))
 
 
@@ -143,7 +145,7 @@ def test_the_ledger_goes_to_a_database_and_back(spark, tmp_path, awkward_dir, mo
 
     def stand_in(session, url, name, schema, login):
         logins.append(login)
-        return Table(session, tmp_path / name, schema)
+        return KeyedTable(session, tmp_path / name, ["id"], schema)
 
     monkeypatch.setattr(commands, "DatabaseTable", stand_in)
     monkeypatch.setenv("BILLMILL_DB_USER", "analyst")
@@ -188,6 +190,39 @@ def test_a_share_of_excel_reports_is_consolidated_and_imported(spark, tmp_path):
     assert totals == [("reports/ALFA/03-2024", 1010.5), ("reports/BETA/03-2024", 7)]
 
 
+def test_folders_with_long_or_hidden_names_are_consolidated_in_place(spark, tmp_path):
+    folders = [tmp_path / "share/reports" / client / "03-2024" for client in ("ç" * 105, "_A~B")]
+    for folder in folders:
+        file_report(folder / "7_ALFA.xlsx", ["P", "1", "0", 3])
+    run("consolidate", share=tmp_path / "share", output=tmp_path)
+    assert [summary_total(folder / "CONSOLIDADO_ALFA.xlsx") for folder in folders] == ["3.00"] * 2
+
+
+def test_uploads_and_drops_are_received_once_and_delivered(spark, tmp_path):
+    rows = [(1, 2, CAPTIONS), (1, 3, ["7", "633", "ALFA", "P", "1", "1,00"]), (2, 2, CAPTIONS), (2, 3, [])]
+    rows = [{"upload_id": n, "sheet_name": "2-Resultado", "row_no": at, "cells": cells} for n, at, cells in rows]
+    table(spark, "upload_rows", rows).write.parquet(f"{tmp_path}/uploads")
+    lines = [extract_line(1, row_no, order, nome_do_cliente="ALFA") for row_no, order in enumerate("78")]
+    drop_writer(table(spark, "extract_lines", lines)).save(f"{tmp_path}/drops")
+    places = {name: tmp_path / name for name in ("inbox", "ledger", "output", "archive")}
+    for _ in range(2):
+        run("receive", inbox=places["inbox"], uploads=tmp_path / "uploads", drops=tmp_path / "drops", month="07-2024")
+    listed = values(Inbox(spark, places["inbox"]).files(), "file_id", "file_name")
+    assert listed == [(1, "upload/1.xlsx"), (2, "drop/1.xlsx")]
+    assert values(Table(spark, places["inbox"] / "refused_uploads").read(), "upload_id") == [2]
+
+    (places["archive"] / "Alfa").mkdir(parents=True)
+    run("deliver", **places)
+    assert [summary_total(places["archive"] / f"Alfa/ALFA/{order}_ALFA.xlsx") for order in "78"] == ["1.00", "10.00"]
+
+
+def test_a_mart_stream_refuses_a_ledger_that_keeps_old_versions(spark, tmp_path, capsys):
+    run("ledger-clear", ledger=tmp_path / "ledger")
+    with pytest.raises(SystemExit):
+        run("watch-mart", source=tmp_path / "ledger", mart=tmp_path / "mart", client="633")
+    assert "datamart" in capsys.readouterr().err
+
+
 def test_queries_run_by_name(spark, tmp_path, sample_dir):
     assert "working_ledger" not in ready_made_queries()
     run("query", name="distinct_orders", data=sample_dir, to=tmp_path / "orders")

@@ -29,3 +29,18 @@ def test_other_files_are_skipped_and_malformed_records_counted(spark, tmp_path):
     drops = read_drops(spark, str(tmp_path), SCHEMA, sep=";")
     assert values(drops.lines) == [(1, "a"), (5, None)]
     assert drops.malformed_count == drops.malformed.count() == 3
+
+
+def test_a_windows_file_reads_like_any_other(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('\ufeffid,name\r\n1,a\r\n2,\r\n3,""\r\n'.encode())
+    drops = read_drops(spark, str(tmp_path), SCHEMA)
+    assert (values(drops.lines), drops.malformed_count) == ([(1, "a"), (2, None), (3, "")], 0)
+
+
+def test_a_file_with_other_captions_is_refused_whole(spark, tmp_path):
+    (tmp_path / "right.csv").write_text("id,name\n1,2\n,3\n")
+    (tmp_path / "swapped.csv").write_text("name,id\n3,4\n")
+    drops = read_drops(spark, str(tmp_path), SCHEMA, required=["id"])
+    assert (values(drops.lines), drops.malformed_count) == ([(1, "2")], 3)
+    expected = [("right.csv", "bad_record"), *[("swapped.csv", "wrong_captions")] * 2]
+    assert values(drops.malformed, "file_name", "reason") == expected

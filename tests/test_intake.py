@@ -4,18 +4,21 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from billmill.jobs.cycle import BillingCycle
-from billmill.jobs.delivery import OrderDelivery
+from billmill.jobs.delivery import OrderDelivery, WorkbookDelivery
 from billmill.jobs.intake import Intake
-from billmill.jobs.ledger import delete_few_rows, open_ledger
+from billmill.jobs.ledger import delete_few_rows, highest_id, open_ledger
+from billmill.operators.ledger import orders_between
 from billmill.operators.reports import report_detail
 from billmill.plans import orders
 from billmill.schema import REPORT_CAPTIONS, MissingColumnsError
 from billmill.sources.files import Folder
 from billmill.sources.inbox import Inbox
 from billmill.sources.tables import Table
-from tests.support import arrow_table, extract_file, extract_line, files_below, table, values, write_tables
+from tests.support import arrow_table, extract_file, extract_line, files_below, settings, table, values, write_tables
+from tests.workbooks import read_cells
 
 FILES = [extract_file(1), extract_file(2), extract_file(3, "~$lock.xlsx")]
 LINES = [
@@ -78,7 +81,7 @@ def test_intake_into_a_missing_ledger(spark, tmp_path, inbox, ledger):
     ("table_name", "commit"),
     [
         ("archive", 1), ("rejected_lines", 1), ("orders", 1), ("order_detail", 1), ("order_summary", 1),
-        ("consolidated_detail", 1), ("consolidated_summary", 1), ("ledger", 1), ("archive", 2),
+        ("consolidated_summary", 1), ("ledger", 1), ("archive", 2),
     ],
 )
 def test_a_stopped_cycle_resumes_while_more_files_arrive(
@@ -92,7 +95,7 @@ def test_a_stopped_cycle_resumes_while_more_files_arrive(
     cycle = BillingCycle(spark, ledger, tmp_path)
     cycle.run(*inbox(LATER_FILES))
     taken = [(1, 3), (1, 4), (2, 4), (4, 4)]
-    for lines in (cycle.order_detail, cycle.consolidated_detail, ledger):
+    for lines in (cycle.order_detail, ledger):
         assert values(lines.read(), "file_id", "row_no") == taken
     assert values(cycle.rejected_lines.read(), "file_id", "row_no") == [(1, 5)]
     assert values(cycle.order_summary.read(), "order_number") == [7, 7, 8, 8, 10, 10]
@@ -134,6 +137,45 @@ def test_a_failed_delivery_is_retried_once(spark, tmp_path, inbox, ledger, monke
     assert ledger.read().count() == 3
 
 
+def test_unfit_input_is_not_retried(spark, tmp_path, inbox, ledger):
+    files, lines = inbox()
+    delivery = OrderDelivery(spark, ledger, tmp_path, table(spark, "client_folders", []))
+    with pytest.raises(MissingColumnsError):
+        delivery.run_with_retry(files, lines.drop("obra"), delay_seconds=None)
+
+
+def test_workbooks_reach_the_real_folders_and_unstorable_paths_are_listed(spark, tmp_path, inbox, ledger):
+    target = tmp_path / "clients/Alfa SA/ALFA S A /7_ALFA S A .xlsx"
+    target.parent.mkdir(parents=True)
+    for path in (target, target.with_name("6_ALFA.xlsx"), tmp_path / "clients/ALFA S A"):
+        path.write_text("earlier file")
+    delivery = WorkbookDelivery(spark, ledger, tmp_path, str(tmp_path / "clients"))
+    delivery.run(*inbox())
+    assert values(delivery.outcomes()) == [
+        (7, "Alfa SA/ALFA S A /7_ALFA S A .xlsx", True, 2, 1, "R$ 10,00", "R$ 0,00"),
+        (8, None, False, None, None, None, None),
+    ]
+    sheets = read_cells(target.read_bytes())
+    assert {name: len(rows) for name, rows in sheets.items()} == {"CONSOLIDADO": 3, "SÍNTESE": 3}
+    assert target.with_name("6_ALFA.xlsx").read_text() == "earlier file"
+    assert values(delivery.undelivered.read(), "order_number") == [8] and ledger.read().count() == 3
+
+
+def test_a_pass_reads_whole_lines_once_and_spares_the_next_a_scan(spark, tmp_path, inbox, ledger, monkeypatch):
+    files, lines = inbox([extract_file(2)])
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    lines = lines.where("file_id = 2").withColumn("equipamento", counted("equipamento"))
+    BillingCycle(spark, ledger, tmp_path).run(files, lines)
+    assert reads.value == 2
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = orders_between(ledger.read(), 100, 200)._jdf.queryExecution().executedPlan().toString()
+    assert "Or(IsNull(order_number),And(GreaterThanOrEqual(order_number,100)" in plan
+    monkeypatch.delattr(Table, "read")
+    assert highest_id(ledger) == 2
+
+
 def test_every_missing_report_column_is_named(inbox):
     with pytest.raises(MissingColumnsError) as error:
         report_detail(inbox()[1].drop("obra", "vlr_total_pedido", "email"))

@@ -13,17 +13,17 @@ from billmill.operators.orders import holds_order
 from billmill.plans.ledger import format_cells, query_filter, scan_ledger, working_ledger
 from billmill.schema import EXTRACT_ONLY_FIELDS, LEDGER
 from billmill.sources.inputs import read_input, read_inputs
-from billmill.sources.tables import Table
-from tests.support import assert_matches_sql, extract_file, extract_line, failing, table, values
+from billmill.sources.tables import KeyedTable, Table
+from tests.support import assert_matches_sql, extract_file, extract_line, failing, files_below, table, values
 
 
-def test_loads_give_every_row_its_own_id(spark, tmp_path):
+def test_loads_number_their_rows_without_gaps_and_take_each_line_once(spark, tmp_path):
     ledger = jobs.open_ledger(spark, tmp_path)
     files = table(spark, "extract_files", [extract_file(1)])
     lines = table(spark, "extract_lines", [extract_line(1, row, "-", tes="610") for row in range(20)]).repartition(3)
-    assert jobs.bulk_load(ledger, files, lines) == list(EXTRACT_ONLY_FIELDS)
+    assert jobs.bulk_load(ledger, files, lines.where("row_no < 15")) == list(EXTRACT_ONLY_FIELDS)
     jobs.bulk_load(ledger, files, lines)
-    assert len(set(values(ledger.read(), "id"))) == 40
+    assert values(ledger.read(), "id") == list(range(1, 21))
     assert set(values(ledger.read(), "pedido_faturamento", "tes")) == {(None, None)}
 
 
@@ -70,6 +70,19 @@ def test_an_id_is_not_used_again_after_its_row_is_gone(spark, tmp_path):
     assert len(set(ids)) == 3
 
 
+def test_a_mirror_follows_every_kind_of_change_and_then_rests(spark, tmp_path):
+    mirror = KeyedTable(spark, tmp_path, ["id"], LEDGER)
+    before = table(spark, "billed_ledger", [{"id": 1}, {"id": 2}, {"id": 3, "tes": "a"}, {"id": 4}])
+    after = table(spark, "billed_ledger", [{"id": 1}, {"id": 2, "tes": ""}, {"id": 3, "natureza": "a"}, {"id": 5}])
+    assert jobs.sync_mirror(before, mirror) == 4
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.sync_mirror(failing(after), mirror)
+    assert values(mirror.read()) == values(before)
+    assert jobs.sync_mirror(after, mirror) == 4 and values(mirror.read()) == values(after)
+    written = files_below(tmp_path)
+    assert jobs.sync_mirror(after, mirror) == 0 and files_below(tmp_path) == written
+
+
 def test_whole_rows_are_stored_and_delivered(spark, tmp_path, awkward_dir):
     scan_ledger(spark, awkward_dir, tmp_path)
     scan_ledger(spark, awkward_dir, tmp_path)
@@ -93,9 +106,9 @@ def test_a_mart_takes_each_row_once_or_nothing(spark, tmp_path):
 
 
 def test_one_slice_is_read_without_the_others(spark, tmp_path, awkward_dir):
+    for rows_per_bucket in (10**6, 7):
+        ClientSlices(spark, tmp_path).replace(read_input(spark, awkward_dir, "billed_ledger"), rows_per_bucket)
     slices = ClientSlices(spark, tmp_path)
-    for _ in range(2):
-        slices.replace(read_input(spark, awkward_dir, "billed_ledger"))
     for code in ("633", " 633", "", "x/1"):
         assert_matches_sql(slices.read(code), awkward_dir, f"FROM billed_ledger WHERE codigo_cliente = '{code}'")
     plan = slices.read("633")._jdf.queryExecution().executedPlan().toString()

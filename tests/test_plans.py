@@ -44,6 +44,7 @@ QUERIES = {
     ledger.ledger_bulk_load: ledger_sql.LOADED_ROWS,
     ledger.ledger_append: ledger_sql.APPENDED_LEDGER,
     ledger.ledger_upsert: ledger_sql.MERGED_LEDGER,
+    ledger.ledger_mirror_sync: ledger_sql.MIRRORED_ORDERS,
     ledger.delete_by_key: ledger_sql.UNDELETED_ROWS,
     ledger.ledger_apply_edits: ledger_sql.EDITED_ROWS,
     ledger.ledger_rebuild: ledger_sql.REBUILT_ORDERS,

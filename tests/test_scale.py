@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from billmill.operators.clients import enrich, with_entry_on
 from billmill.operators.joins import absent_from
 from billmill.operators.latest import keep_latest
+from billmill.operators.ledger import merge_lines
 from billmill.operators.numbering import number_lines
 from billmill.operators.orders import new_order_lines, not_in_ledger, with_order_number
 from billmill.operators.partitions import fill_cores
 from billmill.operators.sheets import upload_verdicts
 from billmill.plans import clients, history, ledger, orders, quality, share, sheets, values
 from billmill.sources.inputs import read_input
+from billmill.sources.workbook_writer import Sheet, write_workbooks
 from tests.support import extract_file, settings, table
 
 # Makes a small table behave like a huge one: nothing is broadcast, and a few kilobytes count as skew.
@@ -143,3 +145,16 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, job):
         result = job(hot_lines(spark))
         result.collect()
         assert "skew=true" in plan_of(result)
+
+
+def test_a_merge_neither_sorts_nor_shuffles_the_rows_that_stay(spark, sample_dir):
+    stored, lines = (read_input(spark, sample_dir, name) for name in ("billed_ledger", "extract_lines"))
+    assert not re.search("Sort|Exchange hash", plan_of(merge_lines(stored, lines, highest_id=10**6)))
+
+
+def test_workbook_rows_are_rendered_after_the_shuffle(spark, tmp_path):
+    rows = spark.range(3).selectExpr("'a.xlsx' AS path", "string(id) AS name")
+    after, _, before = plan_of(write_workbooks([Sheet("a", rows, {"name": "N"}, ["name"])], str(tmp_path))).partition(
+        "Exchange"
+    )
+    assert "inlineStr" in after and "Range" in before and "inlineStr" not in before

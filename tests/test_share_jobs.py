@@ -22,7 +22,12 @@ def test_filing_replaces_namesakes_only(spark, tmp_path):
         share_file(3, ALFA, "9_ALFA.xlsx"),
         share_file(4, "staging", "7_ALFA.xlsx"),
     ]
-    filed = FiledReports(spark, tmp_path)
+    only_staged = FiledReports(spark, tmp_path / "staged")
+    only_staged.file_staged(*share_of(spark, files, [1, 2, 3, 4]))
+    assert values(only_staged.table.read(), "share_id") == [4]
+
+    filed = FiledReports(spark, tmp_path / "all")
+    filed.take_over(*share_of(spark, files, [1, 2, 3, 4]))
     for _ in range(2):
         filed.file_staged(*share_of(spark, files, [1, 2, 3, 4]))
         assert values(filed.table.read(), "share_id", "folder") == [(2, ALFA), (3, ALFA), (4, ALFA)]
@@ -53,6 +58,8 @@ def test_the_inventory_of_a_real_folder(spark, tmp_path):
     for name in ("staging/7_A B%.xlsx", "staging/revisão/8_B.xlsx", "staging/~$7_A.xlsx", "reports/9_C.xlsx", "x.xlsx"):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text("abc")
+    (root / "staging/_A: B").mkdir()
+    (root / "staging/_A: B/_empty.xlsx").touch()
     write_inventory(list_share(spark, str(root)), tmp_path, datetime(2024, 3, 1, 14, 5, 9))
     listed = values(Table(spark, tmp_path / "inventory_20240301_140509").read(), "full_path_file", "file_size")
-    assert listed == [("staging/7_A B%.xlsx", 3), ("staging/revisão/8_B.xlsx", 3)]
+    assert listed == [("staging/7_A B%.xlsx", 3), ("staging/_A: B/_empty.xlsx", 0), ("staging/revisão/8_B.xlsx", 3)]

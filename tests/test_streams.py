@@ -7,6 +7,8 @@ import pytest
 
 from billmill.jobs.cycle import BillingCycle
 from billmill.jobs.datamart import open_mart
+from billmill.jobs.intake import Intake
+from billmill.jobs.ledger import open_ledger
 from billmill.operators.orders import NATURAL_KEY
 from billmill.plans import ledger_sql, orders_sql, quality_sql, share_sql
 from billmill.plans.ledger import UPSERT_LISTING, working_ledger
@@ -14,10 +16,17 @@ from billmill.schema import EDITABLE_FIELDS, INPUT_TABLES
 from billmill.sources.inputs import read_input
 from billmill.sources.tables import Table
 from billmill.streaming.ledger import apply_edit_requests, feed_mart, open_current_lines, upsert_lines
-from billmill.streaming.orders import announce_new_orders, open_announced, open_verdicts, run_intake, validate_extracts
+from billmill.streaming.orders import (
+    announce_new_orders,
+    open_announced,
+    open_arrivals,
+    open_verdicts,
+    run_intake,
+    validate_extracts,
+)
 from billmill.streaming.reports import consolidate_lines, open_summaries
 from billmill.streaming.runner import Schedule, watch_folder
-from tests.support import arrow_table, assert_matches_sql, extract_line, read_rows, values
+from tests.support import arrow_table, assert_matches_sql, extract_file, extract_line, read_rows, table, values
 
 
 class StopsAfterItsWork(Schedule):
@@ -55,9 +64,13 @@ def deliver(spark, tmp_path, awkward_dir):
 def test_billing_cycle(spark, tmp_path, awkward_dir, deliver):
     files = read_input(spark, awkward_dir, "extract_files")
     cycle = BillingCycle(spark, working_ledger(spark, awkward_dir, tmp_path), tmp_path)
+
+    def extracts():
+        return files, spark.read.parquet(f"{tmp_path}/arrivals")
+
     deliver(
         "extract_lines",
-        lambda lines, schedule: run_intake(lines, lambda: files, cycle, schedule),
+        lambda lines, schedule: run_intake(lines, extracts, cycle, schedule),
         batch_of=lambda line: (line["file_id"] > 10) + (line["file_id"] > 20),
     )
     assert_matches_sql(cycle.consolidations(), awkward_dir, orders_sql.CONSOLIDATED_NEW_ORDERS)
@@ -65,6 +78,35 @@ def test_billing_cycle(spark, tmp_path, awkward_dir, deliver):
     assert_matches_sql(stored, awkward_dir, f"SELECT pedido_faturamento FROM ({ledger_sql.APPENDED_LEDGER})")
 
 
+def test_an_extract_in_two_batches_is_stored_whole_and_untaken_lines_are_shown(spark, tmp_path):
+    arrivals, listed = tmp_path / "arrivals", [extract_file(1)]
+    intake = Intake(spark, open_ledger(spark, tmp_path / "ledger"), tmp_path)
+    stream = watch_folder(spark, str(arrivals), INPUT_TABLES["extract_lines"], files_per_batch=1)
+
+    def extracts():
+        return table(spark, "extract_files", listed), spark.read.parquet(str(arrivals))
+
+    def send(**parts):
+        for name, lines in parts.items():
+            pq.write_table(arrow_table("extract_lines", lines), arrivals / f"{name}.parquet")
+        run_intake(stream, extracts, intake, Schedule(f"{tmp_path}/progress")).awaitTermination()
+        return values(intake.ledger.read(), "file_id", "row_no"), values(open_arrivals(spark, tmp_path).read())
+
+    stored, counts = send(a=[extract_line(1, 1, "7")], b=[extract_line(1, 2, "7"), extract_line(2, 1, "8")])
+    assert (stored, counts) == ([(1, 1), (1, 2)], [(1, 2, 2), (2, 1, None)])
+    listed.append(extract_file(2))
+    stored, counts = send(late=[extract_line(1, 3, "7")])
+    assert (stored, counts) == ([(1, 1), (1, 2), (2, 1)], [(1, 3, 2), (2, 1, 1)])
+
+
+def test_a_row_that_comes_twice_in_one_batch_reaches_the_mart_once(spark, tmp_path):
+    mart, rows = open_mart(spark, tmp_path / "mart"), [{"id": 1, "codigo_cliente": "633"}] * 2
+    stream = watch_folder(spark, f"{tmp_path}/arrivals", INPUT_TABLES["billed_ledger"])
+    pq.write_table(arrow_table("billed_ledger", rows), tmp_path / "arrivals/rows.parquet")
+    feed_mart(stream, "633", mart, Schedule(f"{tmp_path}/progress")).awaitTermination()
+    assert values(mart.read(), "id") == [1]
+
+
 def test_new_orders(spark, tmp_path, awkward_dir, deliver):
     ledger, announced = read_input(spark, awkward_dir, "billed_ledger"), open_announced(spark, tmp_path)
     deliver("extract_lines", lambda lines, schedule: announce_new_orders(lines, ledger, announced, schedule))

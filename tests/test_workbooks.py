@@ -1,7 +1,6 @@
 """Reading, landing and writing Excel files. The damaged files are made up for the tests."""
 
 import re
-import unicodedata
 import zipfile
 from contextlib import suppress
 from datetime import date, datetime, timedelta
@@ -21,7 +20,16 @@ from billmill.sources.inputs import read_input
 from billmill.sources.listings import list_share, read_report_lines
 from billmill.sources.tables import Table
 from billmill.sources.workbook_reader import read_workbooks
-from tests.support import assert_matches_sql, plain_amount, plain_date, read_rows, share_file, table, values
+from tests.support import (
+    assert_matches_sql,
+    plain_amount,
+    plain_date,
+    plain_field_name,
+    read_rows,
+    share_file,
+    table,
+    values,
+)
 from tests.workbooks import read_cells, sheet_xml, workbook
 
 CAPTIONS = ["Pedido Faturamento", "CNPJ do Cliente", "Vlr. Total Pedido", "Data de Faturamento", "Obra", "OBRA"]
@@ -48,10 +56,6 @@ def readable_workbooks(files):
 def landed_by_hand(rows):
     """The order lines of one sheet, as ``read_cells`` gives it."""
 
-    def name_of(caption):
-        plain = caption.lower().replace(" ", "_").replace(".", "").replace("-", "")
-        return "".join(letter for letter in unicodedata.normalize("NFD", plain) if not unicodedata.combining(letter))
-
     def typed(field, is_number, value):
         if value is not None and field.startswith("vlr"):
             return Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP) if is_number else plain_amount(value)
@@ -60,7 +64,7 @@ def landed_by_hand(rows):
         return value.zfill(14) if is_number and field.startswith("cnpj") else value
 
     header_row = 4 if (False, "Pedido Faturamento") in rows.get(4, {}).values() else 2
-    columns = {name_of(caption): col_no for col_no, (_, caption) in reversed(rows.get(header_row, {}).items())}
+    columns = {plain_field_name(caption): col_no for col_no, (_, caption) in reversed(rows.get(header_row, {}).items())}
     for row_no, cells in rows.items():
         fields = ("pedido_faturamento", *sheets.WORKBOOK_FIELDS)
         order, *others = (typed(field, *cells.get(columns.get(field), (False, None))) for field in fields)
@@ -176,6 +180,7 @@ def test_a_written_workbook_reads_back(spark, tmp_path):
     keys = {"obra": "1", "contrato_legado": "0"}
     text = ' <a href="x">&amp;\r\n\tção😀 '
     first = {"projeto": "B", "valor_total_gerado": Decimal("-1.50"), "quantidade": 2, "equipamento": text, **keys}
+    first |= {"nome_do_cliente": "\tAlfa S/A", "cnpj_do_cliente": "12345678000190"}
     lines = [
         {"share_id": 2, "row_no": 2, "projeto": "A", "valor_total_gerado": Decimal(5), **keys},
         {"share_id": 1, "row_no": 3, "valor_total_gerado": Decimal(100)},
@@ -186,13 +191,15 @@ def test_a_written_workbook_reads_back(spark, tmp_path):
     export.share_consolidations(share, table(spark, "report_lines", lines[:1]))
     export.share_consolidations(share, table(spark, "report_lines", lines))
 
-    (path,) = (path for path in tmp_path.rglob("*") if path.is_file())
-    assert path == tmp_path / "out put/A B/01-2024/CONSOLIDADO_A_B.xlsx"
+    (path,) = tmp_path.rglob("*.xlsx")
+    assert path == tmp_path / "out put/A B/01-2024/CONSOLIDADO_Alfa_S_A.xlsx"
+    assert len(list(path.parent.glob("superseded/CONSOLIDADO.xlsx.*"))) == 1
     book = read_cells(path.read_bytes())
     assert list(book) == ["RELATÓRIO", "SÍNTESE"]
     assert plain_rows(book["RELATÓRIO"])[0] == list(REPORT_CAPTIONS.values())
     assert {REPORT_FIELDS[col_no - 1]: value for col_no, (_, value) in book["RELATÓRIO"][2].items()} == {
         **{field: str(value) for field, value in first.items()},
+        "cnpj_do_cliente": "12.345.678/0001-90",
         "data_de_ativacao": "45352",
         "data_base_reajuste": "01/01/0001",
     }
@@ -227,8 +234,32 @@ def test_a_long_report_goes_on_in_further_volumes(spark, tmp_path):
     assert values(written) == [("reports/A/01-2024", 3, 24, 3, 24, 0), ("reports/B/01-2024", 1, 2, 1, 2, 0)]
     books = [read_cells(path.read_bytes()) for path in sorted(tmp_path.glob("A/*/*.xlsx"))]
     assert [row[0] for book in books for row in plain_rows(book["RELATÓRIO"])[1:]] == list(map(str, range(24)))
-    summarized = [[row[0] for row in plain_rows(book["SÍNTESE"])[1:]] for book in books]
-    assert summarized == [["P0", "P1", "TOTAL"], ["P2"], []]
+    assert [[(row[0], row[-2]) for row in plain_rows(book["SÍNTESE"])[1:]] for book in books] == [
+        [("P0", "8.00"), ("P1", "2.00"), ("TOTAL", "10.00"), ("TOTAL GERAL", "24.00")],
+        [("P1", "6.00"), ("P2", "4.00"), ("TOTAL", "10.00"), ("TOTAL GERAL", "24.00")],
+        [("P2", "4.00"), ("TOTAL", "4.00"), ("TOTAL GERAL", "24.00")],
+    ]
+
+    export.share_consolidations(table(spark, "share_files", share), table(spark, "report_lines", lines[:10]))
+    left = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.xlsx"))
+    assert left == ["A/01-2024/CONSOLIDADO.xlsx", "B/01-2024/CONSOLIDADO.xlsx"]
+
+
+def test_an_order_that_shrinks_loses_its_own_further_volumes_only(spark, tmp_path):
+    def deliver(**line_counts):
+        lines = [
+            {"share_id": number, "row_no": row_no, "obra": f"T/C/{name}.xlsx"}
+            for number, (name, count) in enumerate(line_counts.items())
+            for row_no in range(count)
+        ]
+        place = "share_id AS file_id", "share_id AS order_number", "obra AS target_path"
+        WorkbookExport(str(tmp_path), 2).deliveries(table(spark, "report_lines", lines).selectExpr("*", *place))
+
+    longest = "x" * 250
+    deliver(other=3, **{longest: 5})
+    assert len(list(tmp_path.rglob("*.xlsx"))) == 5
+    deliver(**{longest: 2})
+    assert {path.stem for path in tmp_path.rglob("*.xlsx")} == {"other", "other~volume2", longest}
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])

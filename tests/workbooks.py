@@ -44,7 +44,7 @@ def workbook(sheets, shared=""):
     return content.getvalue()
 
 
-def read_cells(content):
+def read_cells(content, only=None):
     """``{sheet name: {row_no: {col_no: (is_number, value)}}}`` of a file whose cells all have addresses."""
     archive = zipfile.ZipFile(io.BytesIO(content))
 
@@ -59,6 +59,8 @@ def read_cells(content):
     targets = {link.getAttribute("Id"): "xl/" + link.getAttribute("Target") for link in links}
     sheets = {}
     for sheet in elements("xl/workbook.xml", "sheet"):
+        if only not in (None, sheet.getAttribute("name")):
+            continue
         rows = sheets[sheet.getAttribute("name")] = {}
         for cell in elements(targets[sheet.getAttribute("r:id")], "c"):
             letters, row_no = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
