@@ -164,7 +164,7 @@ def watch(spark: SparkSession, inbox: str, ledger: str, output: str, every: str
     """Run the cycle as a stream that reads only the extracts it has not seen."""
     extracts = Inbox(spark, inbox)
     job = BillingCycle(spark, open_ledger(spark, ledger), output)
-    run_intake(_new_lines(extracts), extracts.files, job, _schedule(output, "cycle", every)).awaitTermination()
+    run_intake(_new_lines(extracts), extracts.extracts, job, _schedule(output, "cycle", every)).awaitTermination()
 
 
 def watch_orders(spark: SparkSession, inbox: str, ledger: str, output: str, every: str | None = None) -> None:
