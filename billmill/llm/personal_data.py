@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billmill.functions.columns import matches
 from billmill.llm.rows import free_name
-from billmill.llm.spans import bind, find_all, replace_spans
+from billmill.llm.spans import bind, find_all, outermost, replace_spans
 from billmill.operators.joins import join_lookup
 from billmill.workspace import materialize
 
@@ -81,12 +81,9 @@ def term_disclosure(docs: DataFrame, window: int = 64, min_texts: int = 2) -> Da
     found = docs.select(
         F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("content"), F.inline(_matches())
     )
-    before = F.regexp_replace(F.right("before", F.lit(window + 1)), rf"(?s)\A(?=.{{{window + 1}}}){_TERM_CHARACTER}*+", "")
-    after = F.regexp_replace(F.left("after", F.lit(window + 1)), rf"(?s){_TERM_CHARACTER}*+\z(?<=.{{{window + 1}}})", "")
     identity = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value"))).otherwise(F.lower("value"))
-    mentions = found.select(
-        "row", "content", F.xxhash64("kind", identity).alias("entity"), _terms(F.concat(before, "value", after)).alias("terms")
-    )
+    entity, nearby = F.xxhash64("kind", identity), _terms(_surroundings(window))
+    mentions = found.select("row", "content", entity.alias("entity"), nearby.alias("terms"))
     # Writing the mentions also fixes the row numbers, which a recomputation might deal differently.
     mentions = materialize(mentions, "mentions")
 
@@ -110,7 +107,9 @@ def term_disclosure(docs: DataFrame, window: int = 64, min_texts: int = 2) -> Da
     )
 
 
-def with_private_spans(docs: DataFrame, generalise_from: float = 0.95, remove_from: float = 0.99, **options) -> DataFrame:
+def with_private_spans(
+    docs: DataFrame, generalise_from: float = 0.95, remove_from: float = 0.99, **options
+) -> DataFrame:
     """Add ``spans``, each with its ``kind``, ``start`` and ``end`` in code points, and ``replacement``.
 
     The matches of :data:`DETECTORS` come first, by kind and then start. Spans of the kind ``term``
@@ -156,6 +155,14 @@ def _matches() -> Column:
     return F.when(text.rlike("[0-9@]"), F.concat(*map(of_kind, DETECTORS))).otherwise(F.array())
 
 
+def _surroundings(window: int) -> Column:
+    """A match with ``window`` characters on each side, without the words that the window cuts through."""
+    width = F.lit(window + 1)
+    before = F.regexp_replace(F.right("before", width), rf"(?s)\A(?=.{{{window + 1}}}){_TERM_CHARACTER}*+", "")
+    after = F.regexp_replace(F.left("after", width), rf"(?s){_TERM_CHARACTER}*+\z(?<=.{{{window + 1}}})", "")
+    return F.concat(before, "value", after)
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{_TERM_CHARACTER}++"), 0))
 
@@ -167,17 +174,21 @@ def _span(kind: Column, match: Column, replacement: Column) -> Column:
 
 def _term_spans(base: Column, held: Column, fatal: Column) -> Column:
     """The spans of the ``held`` terms in ``text``, except those that lie inside a ``base`` span."""
-    words = F.filter(find_all(F.col("text"), f"{_TERM_CHARACTER}++"), lambda word: F.array_contains(held, F.lower(word.value)))
-    exposed = F.filter(words, lambda word: ~F.exists(base, lambda span: (span.start <= word.start) & (word.end <= span.end)))
 
     def replacement(word: Column) -> Column:
-        return F.when(F.array_contains(fatal, F.lower(word)), "[REMOVED]").otherwise(F.concat(word.substr(1, 1), F.lit("…")))
+        initial = F.concat(word.substr(1, 1), F.lit("…"))
+        return F.when(F.array_contains(fatal, F.lower(word)), "[REMOVED]").otherwise(initial)
 
-    return F.transform(exposed, lambda word: _span(F.lit("term"), word, replacement(word.value)))
+    words = find_all(F.col("text"), f"{_TERM_CHARACTER}++")
+    telling = F.filter(words, lambda word: F.array_contains(held, F.lower(word.value)))
+    spans = F.transform(telling, lambda word: _span(F.lit("term"), word, replacement(word.value)))
+    return F.filter(outermost(F.concat(base, spans)), lambda span: span.kind == "term")
 
 
 def _sifted(uses: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``uses`` whose ``term`` is ``wanted``, and a few others. The bit table has a fixed size, so it is broadcast."""
-    place = {"word": F.pmod(F.shiftright(F.xxhash64("term"), 6), F.lit(SIEVE_WORDS)), "bit": F.xxhash64("term").bitwiseAND(63)}
-    table = wanted.withColumns(place).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("bits"))
-    return uses.withColumns(place).join(F.broadcast(table), "word").where("bit_get(bits, int(bit)) = 1").select(uses.columns)
+    """The ``uses`` whose ``term`` is ``wanted``, and a few others. The broadcast bit table has a fixed size."""
+    code = F.xxhash64("term")
+    place = {"word": F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS)), "bit": code.bitwiseAND(63).cast("int")}
+    table = wanted.withColumns(place).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    passed = uses.withColumns(place).join(F.broadcast(table), "word").where(F.bit_get("bits", "bit") == 1)
+    return passed.select(uses.columns)

@@ -25,7 +25,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def find_all(text: Column, pattern: str) -> Column:
-    """The leftmost matches that do not overlap: ``start``, ``end``, ``value``, and the gaps ``before`` and ``after``."""
+    """The leftmost disjoint matches: ``start``, ``end``, ``value``, and the gaps ``before`` and ``after``."""
 
     def located(gaps: Column, values: Column) -> Column:
         ends = running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), lambda a, b: a + b)
@@ -44,24 +44,30 @@ def find_all(text: Column, pattern: str) -> Column:
     return bind(parts, lambda both: located(both[0], both[1]))
 
 
+def outermost(spans: Column) -> Column:
+    """The spans (``start``, ``end``, ...) that lie inside no other, by start. Of equal spans the first stays."""
+
+    def uncovered(ordered: Column) -> Column:
+        reached = running(F.array_prepend(ordered.end, 0), F.greatest)
+        return bind(reached, lambda ends: F.filter(ordered, lambda span, at: span.end > ends[at]))
+
+    return bind(F.array_sort(spans, lambda a, b: F.coalesce(F.nullifzero(a.start - b.start), b.end - a.end)), uncovered)
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span (``start``, ``end``, ``replacement``) replaced. A span inside another adds nothing."""
+    """The text with each of the :func:`outermost` spans changed into its ``replacement``."""
 
     def part(wide: Column, start: Column, end: Column) -> Column:
         # UTF-32 reaches a code point without counting up to it. The mark keeps a leading one of the text's own.
         cut = F.substring(wide, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
         return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), cut), "UTF-32")
 
-    def rewritten(wide: Column, ordered: Column, reached: Column) -> Column:
-        pieces = F.transform(
-            ordered,
-            lambda span, at: F.when(span.end > reached[at], F.concat(part(wide, reached[at], span.start), span.replacement)),
-        )
-        return F.concat(F.array_join(pieces, ""), part(wide, F.element_at(reached, -1), F.length(text)))
+    def rewritten(wide: Column, ordered: Column) -> Column:
+        def piece(span: Column, at: Column) -> Column:
+            return F.concat(part(wide, F.zeroifnull(F.get(ordered, at - 1).end), span.start), span.replacement)
 
-    def in_order(ordered: Column) -> Column:
-        reached = running(F.array_prepend(ordered.end, 0), F.greatest)
-        return bind(F.encode(text, "UTF-32"), lambda wide: bind(reached, lambda ends: rewritten(wide, ordered, ends)))
+        rest = part(wide, F.element_at(ordered, -1).end, F.length(text))
+        return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
-    longest_first = F.array_sort(spans, lambda a, b: F.when(a.start == b.start, b.end - a.end).otherwise(a.start - b.start))
-    return F.when(F.size(spans) == 0, text).otherwise(bind(longest_first, in_order))
+    changed = bind(F.encode(text, "UTF-32"), lambda wide: bind(outermost(spans), lambda kept: rewritten(wide, kept)))
+    return F.when(F.size(spans) == 0, text).otherwise(changed)
