@@ -1,6 +1,7 @@
 """Gradient-boosted decision trees for two classes, as plain arrays that a task can apply to many rows at once."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -13,14 +14,14 @@ _SETTLED = 0.002
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees in heap order: node ``i`` has the children ``2 * i`` and ``2 * i + 1``, and the root is 1."""
+    """Complete binary trees in heap order: the root is 1, and node i has the children 2i and 2i + 1."""
 
     features: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float, seed: int) -> "BoostedTrees":
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float, seed: int) -> Self:
         """Newton boosting of the logistic loss on quantile bins.
 
         Each tree sees a random half of the features, so that no single one decides everything.
@@ -62,6 +63,7 @@ class BoostedTrees:
 
 def _split_gains(cells: np.ndarray, pull: np.ndarray, stiffness: np.ndarray, nodes: int) -> np.ndarray:
     """For each node and bin, how well the loss is served by sending the bins up to that one to the left."""
-    left = [np.bincount(cells, values, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1) for values in (pull, stiffness)]
+    histograms = (np.bincount(cells, values, nodes * _BINS) for values in (pull, stiffness))
+    left = [histogram.reshape(nodes, _BINS).cumsum(axis=1) for histogram in histograms]
     right = [sums[:, -1:] - sums for sums in left]
     return sum(side_pull**2 / (side_stiffness + _LEAF_PENALTY) for side_pull, side_stiffness in (left, right))

@@ -37,10 +37,13 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "t
 _CLOSES["tr"] = {"td", "th", "tr"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("template svg select button object canvas audio video".split())
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in "script style title textarea noscript iframe".split()}
+_RAW_TEXT = "script style title textarea noscript iframe".split()
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in _RAW_TEXT}
 
+# A comment, a declaration, or a tag with its slash, name and attributes.
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?|"""
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -65,7 +68,7 @@ class Forest:
 
     def _read(self, page: str) -> None:
         self.roots.append(len(self.facts))
-        # Per open element: tag, node (None if it is not shown) and whether it lies in a landmark.
+        # Per open element: tag, node (None if it is not shown) and whether it lies in content.
         self._open: list[tuple[str, int | None, bool]] = []
         self._open_tags: dict[str, int] = {}
         self._pieces: list[str] = []
@@ -86,7 +89,8 @@ class Forest:
         self._end("")
 
     def _add(self, parent: int, shape: int, roles: int = 0, text: str = "") -> int:
-        self.facts.append((parent, len(self._open), shape, roles, min(self._linked, len(text)), self._tags + (not text)))
+        linked, tags = min(self._linked, len(text)), self._tags + (not text)
+        self.facts.append((parent, len(self._open), shape, roles, linked, tags))
         self.texts.append(text)
         self.ends.append(len(self.facts))
         return len(self.facts) - 1
@@ -109,21 +113,21 @@ class Forest:
             while tag != "br" and (self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(tag, ())):
                 self._end(self._open[-1][0])
             self._end_block()
-        _, parent, in_landmark = self._open[-1]
+        _, parent, in_content = self._open[-1]
         if tag in _VOID or tag in ("html", "head", "body") or (tag not in _SHAPE_OF_TAG and attributes.endswith("/")):
             self._tags += 1
         elif parent is None or hidden or tag in _UNSEEN:
-            self._push(tag, None, in_landmark)
+            self._push(tag, None, in_content)
         elif tag in _SHAPE_OF_TAG:
             # Within an article, a header holds the article's own title.
-            roles = (roles | _ROLE_OF_WORD.get(tag, 0)) & ~(ROLES["header"] * in_landmark)
-            self._push(tag, self._add(parent, _SHAPE_OF_TAG[tag], roles), in_landmark or tag in ("article", "main"))
+            roles = (roles | _ROLE_OF_WORD.get(tag, 0)) & ~(ROLES["header"] * in_content)
+            self._push(tag, self._add(parent, _SHAPE_OF_TAG[tag], roles), in_content or bool(roles & ROLES["content"]))
         else:
             self._tags += 1
             self._in_link |= tag == "a" and "href" in attributes.lower()
 
-    def _push(self, tag: str, node: int | None, in_landmark: bool) -> None:
-        self._open.append((tag, node, in_landmark))
+    def _push(self, tag: str, node: int | None, in_content: bool) -> None:
+        self._open.append((tag, node, in_content))
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
 
     def _end(self, tag: str) -> None:

@@ -16,7 +16,14 @@ class NodeTable:
         self.page = np.searchsorted(self.roots, self.node, side="right") - 1
         self.root = self.roots[self.page]
         self.is_text = self.chars > 0
-        self.is_furniture = self.roles & ~ROLES["content"] > 0
+        self.total_chars = self.subtree_sum(self.chars)
+        self.share = self.total_chars / np.maximum(self.total_chars[self.root], 1)
+        self.has_title = self.subtree_sum((self.shape == SHAPES["title"]) & (self.linked < self.chars)) > 0
+        # An element with the title and much of the page's text may be called "has-sidebar" without being one.
+        named_content = self.roles & ROLES["content"] > 0
+        is_wrapper = self.has_title & (self.share > np.where(named_content, 0.25, 0.7))
+        self.is_furniture = (self.roles & ~ROLES["content"] > 0) & ~is_wrapper
+        self.is_content = named_content & ~self.is_furniture & (self.total_chars > 0)
 
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of the values of itself and all below it."""
@@ -40,8 +47,8 @@ class NodeTable:
 
     def features(self) -> np.ndarray:
         """One row per node."""
-        chars, linked, blocks = (self.subtree_sum(own) for own in (self.chars, self.linked, self.is_text))
-        share, link_density = chars / np.maximum(chars[self.root], 1), linked / np.maximum(chars, 1)
+        chars, share, titles, blocks = self.total_chars, self.share, self.has_title, self.subtree_sum(self.is_text)
+        link_density = self.subtree_sum(self.linked) / np.maximum(chars, 1)
         density = [chars, blocks, share, link_density, chars / (1 + self.subtree_sum(self.tags)), chars / (1 + blocks)]
 
         # A text block is judged among the siblings of its element.
@@ -59,23 +66,19 @@ class NodeTable:
             share[family],
         ]
 
-        is_content = (self.roles == ROLES["content"]) & (chars > 0)
-        titles = self.subtree_sum(self.is_text & (self.shape == SHAPES["title"]) & (self.linked < self.chars)) > 0
-        contents, furniture = self.subtree_sum(is_content) > 0, self.nearest(self.is_furniture)
-        # A wrapper of nearly the whole page, title included, may be called "has-sidebar" without being one.
-        in_furniture = self.lies_in(self.is_furniture & ~(titles & (share > 0.7)))
-        in_content = self.lies_in(is_content & ~in_furniture)
+        furniture, in_furniture = self.nearest(self.is_furniture), self.lies_in(self.is_furniture)
+        in_content = self.lies_in(self.is_content & ~in_furniture)
         tokens = [
             *(self.roles[element] & role > 0 for role in ROLES.values()),
             *(self.shape == shape for shape in SHAPES.values()),
             in_furniture,
             in_content,
             in_content & ~in_furniture,
-            np.where(self.is_furniture[furniture], share[furniture], -1),
+            np.where(in_furniture, share[furniture], -1),
             self.subtree_sum(self.chars * (in_content & ~in_furniture)) / np.maximum(chars, 1),
             self.subtree_sum(self.chars * ~in_furniture) / np.maximum(chars, 1),
             self.subtree_sum(in_content)[self.root] > 0,
-            contents,
+            self.subtree_sum(self.is_content) > 0,
         ]
 
         place = [self.is_text, self.depth, (self.node - self.root) / (self.end[self.root] - self.root)]

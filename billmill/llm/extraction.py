@@ -26,8 +26,10 @@ def landmark_examples(pages: DataFrame, most: int = 300, seed: int = 0) -> DataF
     """``html`` and ``main_text`` of those among ``most`` sampled pages that mark their main text up as such."""
 
     def declared(htmls: pa.Array) -> pa.Array:
-        forests = map(Forest, text_chunks(htmls))
-        return pa.array([text for one in forests for text in _page_texts(one, NodeTable(one).landmark_text())], pa.string())
+        texts = []
+        for forest in map(Forest, text_chunks(htmls)):
+            texts += _page_texts(forest, NodeTable(forest).landmark_text())
+        return pa.array(texts, pa.string())
 
     ship_code_with_tasks()
     sample = seeded_sample(pages.select("page_id", "html"), most, seed, "page_id", pages.count())
@@ -40,7 +42,7 @@ def layout_examples(spark: SparkSession, pages: int = 3000) -> DataFrame:
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [GeneratedPage(seed) for seed in batch["id"].to_pylist()]
-            yield pa.record_batch({"html": [page.html for page in made], "main_text": [page.main_text for page in made]})
+            yield pa.RecordBatch.from_pylist([{"html": page.html, "main_text": page.main_text} for page in made])
 
     ship_code_with_tasks()
     return spark.range(pages, numPartitions=4).mapInArrow(generate, "html string, main_text string")
@@ -109,7 +111,8 @@ def decode_tree(parents: np.ndarray, is_text: np.ndarray, log_odds: np.ndarray)
 
     kept: list[bool] = []
     for node, parent in enumerate(parents):
-        kept.append(gains[node] > 0 if parent == node else kept[parent] and (gains[node] > 0 or best_child[parent] == node))
+        is_wanted = gains[node] > 0 or best_child[parent] == node
+        kept.append(is_wanted and (parent == node or kept[parent]))
     return kept
 
 

@@ -14,23 +14,37 @@ _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sideba
 # Where a page puts what comes before the article, the article, what comes beside it and the footer.
 _FRAMES = ("{}{}{}{}",) * 6 + ("{}<div>{}{}</div>{}",) * 3 + ("<table><tr><td>{}<td>{}<td>{}<tr><td>{}</table>",)
 
+# How an article marks up its paragraphs, and its other parts with the usual number of words of each block.
+_PARAGRAPHS = ("<p>{}</p>",) * 8 + ("<div>{}</div>", "<div><p>{}</p></div>", "{}<br>")
+_INSERTS = (
+    ("<h2>{}</h2>", 4),
+    ("<h3>{}</h3>", 4),
+    ("<ul><li>{}<li>{}<li>{}</ul>", 6),
+    ("<table><tr><td>{}<td>{}<tr><td>{}<td>{}</table>", 2),
+    ("<blockquote><p>{}</p></blockquote>", 20),
+    ("<figure><img><figcaption>{}</figcaption></figure>", 8),
+)
+_INTERRUPTIONS = ("advert", "sidebar", "extras", "form", "menu", "notice")
+
 
 class GeneratedPage:
     """The ``html`` of one random page, and its ``main_text``."""
 
     def __init__(self, seed: int):
         self._random = Random(seed)
-        self._markup = self._random.choice(["tags", "tags", "classes", "classes", "some classes", "none"])
+        self._pick = self._random.choice
+        self._markup = self._pick(["tags", "tags", "classes", "classes", "some classes", "none"])
         self._main: list[str] = []
         self._written = 0
         middle = self._article() if self._chance(0.95) else ""
         middle += self._some(0.35, "extras", "comments", "form", "advert")
         if self._chance(0.4):
-            middle = self._named("content", middle, "main") if self._main and self._chance(0.6) else f"<div>{middle}</div>"
+            is_named = self._main and self._chance(0.6)
+            middle = self._named("content", middle, "main") if is_named else f"<div>{middle}</div>"
         before = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "sidebar")
-        frame = self._random.choice(_FRAMES)
-        page = frame.format(before, middle, self._some(0.4, "sidebar", "notice"), self._some(0.8, "footer"))
-        for _ in range(self._random.choice([0, 0, 0, 1, 2, 4])):
+        beside, footer = self._some(0.4, "sidebar", "notice"), self._some(0.8, "footer")
+        page = self._pick(_FRAMES).format(before, middle, beside, footer)
+        for _ in range(self._pick([0, 0, 0, 1, 2, 4])):
             page = f'<div class="{"has-sidebar" if self._chance(0.1) else "wrap"}">{page}</div>'
         self.html, self.main_text = page, "\n".join(self._main)
 
@@ -42,25 +56,23 @@ class GeneratedPage:
         return str(self._written) + " lorem" * int(usual_words * self._random.lognormvariate(0, spread))
 
     def _main_text(self, usual_words: float, spread: float = 0.6) -> str:
-        self._main.append(self._text(usual_words, spread))
-        tag = self._random.choice(["a", "b", "em"])
-        marked = self._main[-1].replace(" lorem lorem ", f' <{tag} href="/">lorem</{tag}> lorem ', self._random.randint(1, 3))
-        return marked if self._chance(0.3) else self._main[-1]
+        text, tag = self._text(usual_words, spread), self._pick(["a", "b", "em"])
+        self._main.append(text)
+        return text.replace(" lorem lorem ", f' <{tag} href="/">lorem</{tag}> lorem ', self._pick([0, 0, 0, 0, 1, 3]))
 
     def _named(self, role: str, inner: str, tag: str | None = None) -> str:
         tag = tag or _SEMANTIC_TAGS.get(role)
         if tag and (self._markup == "tags" or tag == "form"):
             return f"<{tag}>{inner}</{tag}>"
         is_named = self._markup != "none" and self._chance(0.5 if self._markup == "some classes" else 0.9)
-        return f'<div class="{self._random.choice(ROLE_WORDS[role].split()) if is_named else "box"}">{inner}</div>'
+        return f'<div class="{self._pick(ROLE_WORDS[role].split()) if is_named else "box"}">{inner}</div>'
 
     def _article(self) -> str:
-        title = self._random.choice(["h1", "h1", "h1", "h2", None])
+        title = self._pick(["h1", "h1", "h1", "h2", None])
         heading = f"<{title}>{self._main_text(7)}</{title}>" if title else ""
-        paragraph = self._random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>"])
-        usual_words, body = self._random.choice([3, 15, 40, 80]), ""
-        for _ in range(self._random.choice([1, 1, 1, 3])):
-            section = "".join(self._block(paragraph, usual_words) for _ in range(self._random.choice([1, 2, 3, 6, 14])))
+        paragraph, usual_words, body = self._pick(_PARAGRAPHS), self._pick([3, 15, 40, 80]), ""
+        for _ in range(self._pick([1, 1, 1, 3])):
+            section = "".join(self._block(paragraph, usual_words) for _ in range(self._pick([1, 2, 3, 6, 14])))
             body += f"<section>{section}</section>" if body or self._chance(0.15) else section
         if self._chance(0.25):
             heading, body = f"<div>{heading}</div>", self._named("content", body)
@@ -71,17 +83,11 @@ class GeneratedPage:
     def _block(self, paragraph: str, usual_words: float) -> str:
         """A paragraph, now and then followed by another part of an article or by something that interrupts it."""
         block = paragraph.format(self._main_text(usual_words, 1.1))
-        match self._random.randrange(24):
-            case 0 | 1:
-                return f"{block}<h2>{self._main_text(4)}</h2>"
-            case 2:
-                return f"{block}<ul>{''.join(f'<li>{self._main_text(6, 1)}</li>' for _ in range(3))}</ul>"
-            case 3:
-                return f"{block}<table><tr>{''.join(f'<td>{self._main_text(2, 1)}</td>' for _ in range(3))}</tr></table>"
-            case 4:
-                return f"{block}<blockquote><p>{self._main_text(20)}</p></blockquote>"
-            case 5 | 6 if self._markup in ("tags", "classes"):
-                return block + self._furniture(self._random.choice(["advert", "sidebar", "extras", "form", "menu", "notice"]))
+        if self._chance(0.2):
+            insert, words = self._pick(_INSERTS)
+            return block + insert.format(*(self._main_text(words, 1) for _ in range(insert.count("{}"))))
+        if self._markup in ("tags", "classes") and self._chance(0.1):
+            return block + self._furniture(self._pick(_INTERRUPTIONS))
         return block
 
     def _some(self, probability: float, *roles: str) -> str:
@@ -89,21 +95,24 @@ class GeneratedPage:
 
     def _links(self, usual_words: float) -> str:
         links = [f'<a href="/">{self._text(usual_words)}</a>' for _ in range(self._random.randint(2, 6))]
-        return " ".join(links) if self._chance(0.4) else f"<ul><li>{'<li>'.join(links)}</ul>"
+        return self._pick([" ", " | "]).join(links) if self._chance(0.4) else f"<ul><li>{'<li>'.join(links)}</ul>"
+
+    def _comment(self) -> str:
+        author = f"<div>{self._text(1)}</div>" * self._chance(0.8)
+        return self._named("comments", f"{author}<p>{self._text(25, 1)}</p>", self._pick(["article", None]))
 
     def _furniture(self, role: str) -> str:
-        prose = self._random.choice(["{}", "<p>{}</p>"]).format(self._text(12, 1))
+        prose = self._pick(["{}", "<p>{}</p>"]).format(self._text(12, 1))
         heading = f"<h3>{self._text(2)}</h3>" * self._chance(0.5)
         match role:
             case "menu" | "extras":
                 inner = self._links(1)
             case "header":
-                inner = self._random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<p>{}</p>"]).format(self._text(2))
+                inner = self._pick(["<h1>{}</h1>", '<a href="/">{}</a>', "<p>{}</p>"]).format(self._text(2))
             case "sidebar" | "footer":
-                inner = heading + self._random.choice([self._links(4), prose, prose + self._links(2)])
+                inner = heading + self._pick([self._links(4), prose, prose + self._links(2)])
             case "comments":
-                remarks = (f"<div>{self._text(1)}</div><p>{self._text(25, 1)}</p>" for _ in range(self._random.randint(1, 5)))
-                inner = heading + "".join(self._named(role, remark, self._random.choice(["article", None])) for remark in remarks)
+                inner = heading + "".join(self._comment() for _ in range(self._random.randint(1, 5)))
             case _:
                 inner = prose
         return self._named(role, inner)

@@ -23,15 +23,17 @@ STORY = [
 ]
 BODY = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p>".format(*STORY)
 LINKS = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/sport">Sport</a></li></ul>'
-REMARK = "<p>I crossed it yesterday and must say that I have never seen a finer bridge in all my long life, honestly.</p>"
+REMARK = "<p>I crossed it yesterday and must say that I have never seen a finer bridge in all my long life.</p>"
+REMARKS = f"<div class=comment-content>{REMARK}</div>" * 9
 LAYOUTS = {
     "tags": f"<header><h1>The Courier</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
     f"<section id=comments>{REMARK * 9}</section></main><aside>{REMARK}</aside><footer>All ours.</footer>",
     "classes": f"<div class=cookie-bar>We use cookies to count you.</div><div id=topMenu>{LINKS}</div>"
     f"<div class='page has-sidebar'><div class=post-body>{BODY}</div></div><div class=site-footer>All ours.</div>",
-    "comments": f"<div id=content>{BODY}</div><div class=comments>{f'<div class=comment-content>{REMARK}</div>' * 9}</div>",
+    "comments": f"<div id=content>{BODY}</div><div class=comments>{REMARKS}</div>",
     "no names": f"<div>{LINKS}</div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div></div><div>All ours.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All ours.</table>",
+    "misleading": f"<form>{LINKS}<article class='post tag-social has-comments'>{BODY}</article></form>",
     "bare": BODY,
     "interrupted": "<article><header><h1>{}</h1></header><p>{}<div class=ad>Buy more bridges today.</div><p>{}"
     "<form><p>Join our list.</p><input></form><p>{}<footer>Filed under news</footer></article>".format(*STORY),
@@ -39,7 +41,8 @@ LAYOUTS = {
 
 
 def pages_of(spark, htmls):
-    return spark.createDataFrame([(n, None, page) for n, page in enumerate(htmls)], "page_id bigint, url string, html string")
+    rows = [(page_id, None, page) for page_id, page in enumerate(htmls)]
+    return spark.createDataFrame(rows, "page_id bigint, url string, html string")
 
 
 def extracted(spark, model, htmls):
@@ -58,7 +61,8 @@ def model(spark):
         ("<P><b>one<br>two<p>three</div></p>", ["one", "two", "three"]),
         ('<title>t</title><script>x="</p><p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul>d", ["a", "b", "c", "d"]),
-        ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button><div style='display: none'><p>g</div>h", ["ae", "h"]),
+        ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button>", ["ae"]),
+        ("<div style='display: none'><p>g</div>h", ["h"]),
         ("<p>cut <a href='", ["cut"]),
     ],
 )
@@ -119,5 +123,6 @@ def test_the_sample_pages_give_their_articles_without_a_shuffle(spark, large_dir
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     result = page_texts(spark, large_dir)
-    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in read_rows(large_dir, "pages")]
+    pages = read_rows(large_dir, "pages")
+    expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages]
     assert "Exchange" not in plan_of(result) and values(result) == sorted(expected)
