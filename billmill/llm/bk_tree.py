@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -19,7 +20,7 @@ class BKTree:
     edges: np.ndarray
 
     @classmethod
-    def build(cls, fingerprints: np.ndarray) -> "BKTree":
+    def build(cls, fingerprints: np.ndarray) -> Self:
         """The tree of one or more distinct fingerprints. All of them descend together, one level per step."""
         values, edges = fingerprints[:1], np.empty(0, np.int64)
         waiting, parents = fingerprints[1:], np.zeros(len(fingerprints) - 1, np.int64)

@@ -116,18 +116,21 @@ class Deobfuscator:
             return np.roll(flags, -steps)
 
         codes, letter, space = texts.codes, texts.kinds == LETTER, texts.kinds == SPACE
-        surprising, repeated = self._costs[_ngram_cells(texts)] > SURPRISE, codes == ahead(codes, -1)
+        surprising, repeated = self._costs[_ngram_cells(texts)] > SURPRISE, codes == ahead(codes, 1)
         blank, doubled = codes == ord(" "), repeated & letter
 
-        lone = ahead(space | (texts.kinds < DIGIT), -1) & ~space & ahead(blank, 1)
+        # Spaces are bridged between three single characters, and where a word would end most surprisingly.
+        lone = ahead(texts.kinds < DIGIT, -1) & ~space & ahead(blank, 1)
         spelled = lone & ahead(lone, 2) & ahead(~space, 4) & ahead(texts.kinds < DIGIT, 5)
         spelled &= ahead(space, -1) | letter
-        broken = blank & surprising & ahead(letter, 1)
-        bridges = ahead(spelled, -1) | ahead(spelled, -3) | broken
+        bridges = ahead(spelled, -1) | ahead(spelled, -3) | (blank & surprising & ahead(letter, 1))
 
-        signs = bridges | (_DISGUISES.take(codes, mode="clip") & ahead(letter, 1))
-        signs |= _DISGUISED_ENDINGS.take(codes, mode="clip") & ahead(letter, -1) & ~(ahead(repeated, 1) & ahead(repeated, 2))
-        signs |= doubled & (surprising | ahead(surprising | doubled, 1))
+        before_letter = _DISGUISES.take(codes, mode="clip") & ahead(letter, 1)
+        # Three equal symbols after a word are emphasis, and no letters.
+        after_letter = _DISGUISED_ENDINGS.take(codes, mode="clip") & ahead(letter, -1)
+        after_letter &= ~(repeated & ahead(repeated, 1))
+        stretched = doubled & (ahead(doubled | surprising, 1) | ahead(surprising, 2))
+        signs = bridges | before_letter | after_letter | stretched
 
         gaps = np.flatnonzero(space & ~bridges)
         following = np.unique(np.searchsorted(gaps, np.flatnonzero(signs)))
@@ -171,7 +174,8 @@ def _readings(written: str, position: int) -> Iterator[tuple[int, str, float]]:
         return
 
     is_inner_gap = 0 < position < len(written) - 1 and not character.isalnum()
-    is_spelling = is_inner_gap and character in (written[position - 2 : position - 1], written[position + 2 : position + 3])
+    two_away = written[position - 2 : position - 1], written[position + 2 : position + 3]
+    is_spelling = is_inner_gap and character in two_away
     if is_inner_gap:
         yield 1, "", 0.0 if is_spelling else SPACING_COST
     is_telltale = is_spelling or character in LOOKALIKES or character == MASK

@@ -1,9 +1,12 @@
 """Bounded samples of labelled documents, for the operators that learn from labels."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.llm.rows import seeded_sample
+from billmill.workspace import materialize_measured
 
 
 def is_held_out() -> Column:
@@ -12,14 +15,14 @@ def is_held_out() -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: dict[int, int], seed: int) -> DataFrame:
-    """The ``text`` and ``label`` of a seeded sample of documents, with at most ``most[value]`` ids for each label value.
+    """The ``text`` and ``label`` of a seeded sample, with at most ``most[value]`` documents of each label value.
 
     Only the sampled ids are broadcast, and only their texts are shuffled. A document with several
     labels takes the highest. Null ids, labels and texts are left out, and an id gives one text.
     """
     known = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
-    chosen, *others = (seeded_sample(known.where(F.col("label") == value), most[value], seed, "doc_id") for value in most)
-    for other in others:
-        chosen = chosen.union(other)
+    known, counts = materialize_measured(known, "labels", **{str(n): F.count_if(F.col("label") == n) for n in most})
+    samples = (seeded_sample(known.where(F.col("label") == n), most[n], seed, "doc_id", counts[str(n)]) for n in most)
+    chosen = reduce(DataFrame.union, samples)
     found = docs.select("doc_id", "text").where(F.isnotnull("text")).join(F.broadcast(chosen), "doc_id")
     return found.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label")

@@ -6,11 +6,14 @@ PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "genera
 # The members of the GNU family, and the words that each has in its name.
 _GNU = {"gpl": "{GNU General}", "lgpl": "{GNU Lesser General}", "agpl": "{GNU Affero General}"}
 
+# The licences whose label is also the beginning of their SPDX identifiers.
+_SPDX_FAMILIES = ("mit", "apache", "bsd", "isc", "mpl", "epl", *_GNU)
+
 # The Creative Commons licences, and their conditions written out.
 _CREATIVE_COMMONS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 _CONDITIONS = {"by": "Attribution", "sa": "ShareAlike", "nd": "NoDerivatives", "nc": "NonCommercial"}
 
-# Sentences of the licences' customary notices. Words in braces tell a licence from its relatives and may not be missing.
+# Sentences of the customary notices. Words in braces tell a licence from its relatives and may not be missing.
 TEMPLATES = (
     ("mit", "Licensed under the {MIT} License"),
     ("mit", "Released under the {MIT} License"),
@@ -47,5 +50,5 @@ TEMPLATES = (
         (f"cc-{terms}", f"{{Creative Commons {' '.join(map(_CONDITIONS.get, terms.split('-')))}}} License")
         for terms in _CREATIVE_COMMONS
     ),
-    *((name, f"{{SPDX}}-License-Identifier: {{{name}}}") for name in ("mit", "apache", "bsd", "isc", "mpl", "epl", *_GNU)),
+    *((name, f"{{SPDX}}-License-Identifier: {{{name}}}") for name in _SPDX_FAMILIES),
 )

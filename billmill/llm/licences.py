@@ -48,16 +48,10 @@ def scan_licences(
 
     frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
-    found = containment_join(blocks, templates, rarest_first, threshold).where(F.size(F.array_except("required", "shared")) == 0)
-
-    # A block has at most one match per template, and a document at most that many per block.
-    rivals = found.groupBy("row", "block").agg(F.collect_list(F.struct("label", "containment", "shared")).alias("rivals"))
-    is_outdone = F.exists(
-        "rivals",
-        lambda rival: (F.size(rival.shared) > F.size("shared")) & (F.size(F.array_except("shared", rival.shared)) == 0),
-    )
-    best = rivals.select("*", F.inline("rivals")).where(~is_outdone)
-    notices = best.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("block", "label", "containment"))).alias("notices"))
+    found = containment_join(blocks, templates, rarest_first, threshold)
+    best = _without_lesser_matches(found.where(_is_subset(F.col("required"), F.col("shared"))))
+    notice = F.struct("block", "label", "containment")
+    notices = best.groupBy("row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     return digests.join(notices, "row", "left").select(
         "doc_id", "n_words", "mentions", F.coalesce("notices", F.array()).alias("notices")
     )
@@ -88,10 +82,24 @@ def containment_join(blocks: DataFrame, templates: Labelled, rarest_first: list[
         .where(is_long_enough & can_still_reach)
         .withColumn("shared", F.array_intersect("ranks", "template"))
         .where((F.size("shared") >= F.col("needed")) & (F.col("token") == F.array_min("shared")))
-        .select(*blocks.columns, "label", "required", "shared", (F.size("shared") / F.size("template")).alias("containment"))
+        .withColumn("containment", F.size("shared") / F.size("template"))
+        .select(*blocks.columns, "label", "required", "shared", "containment")
     )
 
 
+def _is_subset(part: Column, whole: Column) -> Column:
+    return F.size(F.array_except(part, whole)) == 0
+
+
+def _without_lesser_matches(found: DataFrame) -> DataFrame:
+    """Drop each match whose shared words are only a part of another's. A block has at most one match per template."""
+    match = F.struct("label", "containment", "shared")
+    rivals = found.groupBy("row", "block").agg(F.collect_list(match).alias("rivals"))
+    shared = F.col("shared")
+    is_lesser = F.exists("rivals", lambda rival: _is_subset(shared, rival.shared) & ~_is_subset(rival.shared, shared))
+    return rivals.select("*", F.inline("rivals")).where(~is_lesser)
+
+
 def _words(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
@@ -109,12 +117,12 @@ def _digests(docs: DataFrame, vocabulary: list[str], phrases: Labelled) -> DataF
 
     def digest(blocks: Column, words: Column) -> Column:
         known = F.transform(blocks, lambda block: F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary))))
-        none = F.array().cast("array<struct<word: int, label: string>>")
-        mentions = F.concat(none, *(_mentions(words, label, _words(phrase)) for label, phrase in phrases if _words(phrase)))
+        places = [_mentions(words, label, _words(phrase)) for label, phrase in phrases if _words(phrase)]
+        mentions = F.concat(F.array().cast("array<struct<word: int, label: string>>"), *places)
         return F.struct(F.size(words).alias("n_words"), F.sort_array(mentions).alias("mentions"), known.alias("blocks"))
 
     tokenised = F.transform(F.split(lowered, BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
-    digests = F.transform(F.array(tokenised), lambda blocks: bind(F.flatten(blocks), lambda words: digest(blocks, words)))
+    digests = bind(tokenised, lambda blocks: bind(F.flatten(blocks), lambda words: F.array(digest(blocks, words))))
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.inline(digests))
 
 

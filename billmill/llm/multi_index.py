@@ -1,6 +1,7 @@
 """64-bit codes by iterative quantisation (Gong and Lazebnik, 2011), and their index (Norouzi et al., 2012)."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -17,7 +18,7 @@ class Quantiser:
     rotation: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, seed: int, steps: int = 30) -> "Quantiser":
+    def fit(cls, sample: np.ndarray, seed: int, steps: int = 30) -> Self:
         """Turn the sample's principal components so that they lie as close as they can to the corners of a cube."""
         centre = sample.mean(axis=0)
         axes = np.linalg.svd(sample - centre, full_matrices=False)[2][:BITS].T

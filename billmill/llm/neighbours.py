@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from billmill.llm.multi_index import BITS, MultiIndex, Quantiser
@@ -62,7 +62,8 @@ def build_index(
     sample = seeded_sample(usable, training_rows, seed, "vec_id", count).toArrow().sort_by("vec_id")
     quantiser = Quantiser.fit(_unit_rows(sample["embedding"], dimensions) if count else np.ones((1, 1)), seed)
     coded = materialize(usable.withColumn("code", _code(quantiser)), "codes")
-    index = VectorIndex(coded, count, dimensions, quantiser, BITS, block_rows or max(BLOCK_COORDINATES // dimensions, 1))
+    block_rows = block_rows or max(BLOCK_COORDINATES // dimensions, 1)
+    index = VectorIndex(coded, count, dimensions, quantiser, BITS, block_rows)
 
     probes = seeded_sample(coded, calibration_queries, seed + 1, "vec_id", count)
     truth = _best(_matches(index, probes, calibration_queries, k), k)
@@ -129,7 +130,7 @@ def _matches(index: VectorIndex, queries: DataFrame, query_count: int, k: int) -
     blocks = {name: max(math.ceil(rows / index.block_rows), 1) for name, rows in blocks.items()}
     dimensions, radius = index.dimensions, index.radius
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
         return spread_by(rows, *blocks).groupBy(*blocks)
@@ -138,6 +139,7 @@ def _matches(index: VectorIndex, queries: DataFrame, query_count: int, k: int) -
         return _search_block(vectors.sort_by("vec_id"), asked, dimensions, radius, k)
 
     ship_code_with_tasks()
+    # Sampled queries come from the vectors' own table; fresh aliases keep the two sides' columns apart.
     queries = queries.select(*(F.col(name).alias(name) for name in ("vec_id", "embedding", "code")))
     pairs = dealt(index.vectors, "vector_block", "query_block").cogroup(dealt(queries, "query_block", "vector_block"))
     return pairs.applyInArrow(search, _MATCH_SCHEMA)
@@ -145,7 +147,8 @@ def _matches(index: VectorIndex, queries: DataFrame, query_count: int, k: int) -
 
 def _search_block(vectors: pa.Table, queries: pa.Table, dimensions: int, radius: int, k: int) -> pa.Table:
     def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return rows["vec_id"].to_numpy(), rows["code"].to_numpy().view(np.uint64), _unit_rows(rows["embedding"], dimensions)
+        codes = rows["code"].to_numpy().view(np.uint64)
+        return rows["vec_id"].to_numpy(), codes, _unit_rows(rows["embedding"], dimensions)
 
     ids, codes, units = unpacked(vectors)
     index = MultiIndex(codes, radius)

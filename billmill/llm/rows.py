@@ -15,7 +15,8 @@ from billmill.workspace import materialize, materialize_measured
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` does not use, in any letter case."""
     taken = {name.lower() for name in rows.columns}
-    return next(name for name in (f"_{stem}{n}" for n in itertools.count()) if not any(used.endswith(name) for used in taken))
+    names = (f"_{stem}{number}" for number in itertools.count())
+    return next(name for name in names if not any(used.endswith(name) for used in taken))
 
 
 def seeded_uniform(seed: int, *keys: ColumnOrName) -> Column:
@@ -42,7 +43,8 @@ def rank_overall(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[D
     ranged = materialize(rows.repartitionByRange(width, *order).withColumn(part, F.spark_partition_id()), "ranges")
     sizes = dict(ranged.groupBy(part).count().collect())
     before = list(itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    rank = F.lit(before).cast("array<bigint>")[F.col(part)] + F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    offset = F.lit(before).cast("array<bigint>")[F.col(part)]
+    rank = offset + F.row_number().over(Window.partitionBy(part).orderBy(*order))
     return ranged.withColumn(name, rank - 1).drop(part), before[-1]
 
 
@@ -59,7 +61,8 @@ def take_copies(docs: DataFrame, key: Column, all_keys: DataFrame, wanted: DataF
     Rows with the same key share their copies evenly, and one of them supplies what is left over.
     """
     name, each, spare = (free_name(docs, stem) for stem in ("key", "each", "spare"))
-    tally = all_keys.selectExpr("row_key", "1 AS held", "0 AS copies").union(wanted.selectExpr("row_key", "0", "copies"))
+    held = all_keys.selectExpr("row_key", "1 AS held", "0 AS copies")
+    tally = held.union(wanted.selectExpr("row_key", "0 AS held", "copies"))
     shares = tally.groupBy(F.col("row_key").alias(name)).agg(
         F.expr("sum(copies) div sum(held)").alias(each), F.expr("sum(copies) % sum(held)").alias(spare)
     )

@@ -62,14 +62,15 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.05, se
     first_slot = rows_before - rows_before[np.searchsorted(shard_of, shard_of)]
 
     order, place = free_name(docs, "key"), free_name(docs, "place")
-    placed = docs.withColumn(order, key).withColumn(place, _look_up(order, ranges.lowest, shard=shard_of, slot=first_slot))
+    own_range = _look_up(order, ranges.lowest, shard=shard_of, slot=first_slot)
+    placed = docs.withColumn(order, key).withColumn(place, own_range)
     rank = F.row_number().over(Window.partitionBy(place).orderBy(order, "doc_id"))
     added = {"shard": F.col(place)["shard"].cast("int"), "slot": F.col(place)["slot"] + rank - 1}
     return placed.withColumns(added).drop(order, place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder, as ``shard=N`` folders of Parquet files in slot order."""
+    """Write the result of :func:`assign_shards` to a new folder, with a ``shard=N`` of Parquet files in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -78,8 +78,6 @@ def near_duplicate_groups(
         printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct", count=F.count("*")
     )
     links = hamming_links(distinct, seen["count"], max_distance, tree_size)
-    with default_settings(docs.sparkSession, WHOLE_FILE_SETTINGS):
-        links = materialize(links, "links")
     leaders = connected_groups(links).withColumnRenamed("node", "fingerprint")
     led = join_lookup(distinct, leaders, ["fingerprint"], "left")
     led = led.withColumn("leader", F.coalesce("leader", "fingerprint"))
@@ -100,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def hamming_links(fingerprints: DataFrame, count: int, radius: int, tree_size: int) -> DataFrame:
-    """``node``-``other`` edges that connect the ``count`` distinct fingerprints just as all links within ``radius`` do."""
+    """``node``-``other`` edges that connect ``count`` distinct fingerprints as all links within ``radius`` do."""
     trees, nodes = _shard_trees(fingerprints, count, radius, tree_size)
     probes = trees.select("shard", F.col("part").alias("probe_part"), F.col("values").alias("probes"))
     # Links are symmetric, so a part of a crowded shard only visits its own tree and the earlier ones.
@@ -113,7 +111,10 @@ def hamming_links(fingerprints: DataFrame, count: int, radius: int, tree_size: i
                 tree = BKTree(values.values.to_numpy().view(np.uint64), edges.values.to_numpy())
                 yield _spanning_links(tree, probes.values.to_numpy().view(np.uint64), radius)
 
-    return visits.join(side, ["shard", "part"]).mapInArrow(search, "node bigint, other bigint")
+    # A row holds a whole tree, so only a few are read at a time.
+    with default_settings(trees.sparkSession, WHOLE_FILE_SETTINGS):
+        links = visits.join(side, ["shard", "part"]).mapInArrow(search, "node bigint, other bigint")
+        return materialize(links, "links")
 
 
 def _shard_trees(fingerprints: DataFrame, count: int, radius: int, tree_size: int) -> tuple[DataFrame, int]:

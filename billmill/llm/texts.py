@@ -20,7 +20,7 @@ def _kind(character: str) -> int:
     if character.isspace():
         return SPACE
     if character.isalpha() or unicodedata.category(character).startswith("M"):
-        return IDEOGRAPH if "぀" <= character <= "鿿" else LETTER
+        return IDEOGRAPH if "\u3040" <= character <= "\u9fff" else LETTER
     return DIGIT if character.isalnum() else SYMBOL
 
 
@@ -52,7 +52,7 @@ class JoinedTexts:
         self.bounds = np.cumsum([1, *(len(text) + 1 for text in texts)])
 
     def tokens(self, symbols: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end and text number of each run of letters and digits, each ideograph and, if asked, symbol run."""
+        """Start, end and text number of each run of letters and digits, ideograph and, if asked, run of symbols."""
         kinds = self.kinds + (self.kinds == DIGIT)
         edges = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == IDEOGRAPH)) + 1
         wanted = np.flatnonzero(kinds[edges[:-1]] >= (SYMBOL if symbols else LETTER))

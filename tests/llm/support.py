@@ -23,7 +23,7 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own working and result columns.
-CLASHING = ("size", "copies", "draw", "fingerprint", "row", "row_key", "term", "score", "word", "_key0", "_CONTENT0", "a.b")
+CLASHING = "size copies draw fingerprint row row_key term score word _key0 _CONTENT0 a.b".split()
 
 
 def prose(random: Random, words: int) -> str:

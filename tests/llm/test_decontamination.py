@@ -50,14 +50,16 @@ def test_exactly_the_items_within_their_budget_are_found(spark, block_bytes):
 def test_case_punctuation_and_a_few_edits_hide_nothing_even_at_the_end_of_a_long_text(spark):
     item = "Which river flows through the old town of Zarnwick?"
     disguised = "WHICH river,\nflows through THE ancient town Zarnwick"
-    docs = documents(spark, [(1, "İ \U0001f600 filler " * 60_000 + disguised), (2, "Which river flows through the forest?")])
+    docs = documents(spark, [(1, "İ \U0001f600 filler " * 60_000 + disguised), (2, "Which river flows through it?")])
     found = with_leaks(docs, benchmark_of(spark, [(7, item), (7, item)])).orderBy("doc_id").collect()
-    assert [[(row.text[leak.start : leak.end], leak.edits) for leak in row.leaks] for row in found] == [[(disguised, 2)], []]
+    leaks = [[(row.text[leak.start : leak.end], leak.edits) for leak in row.leaks] for row in found]
+    assert leaks == [[(disguised, 2)], []]
 
 
 def test_odd_rows_and_items(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS)).selectExpr("*", "1 AS leaks")
-    kept = drop_contaminated(docs, benchmark_of(spark, [(1, None), (2, ""), (3, "?!"), (None, "The same row, twice"), (4, "本語の")]))
+    items = [(1, None), (2, ""), (3, "?!"), (None, "The same row, twice"), (4, "本語の")]
+    kept = drop_contaminated(docs, benchmark_of(spark, items))
     assert_columns_kept(kept, docs)
     assert values(kept, "doc_id") == [None, None, 9001, 9002, 9003, 9005, 9005, 9007]
     assert drop_contaminated(docs, benchmark_of(spark, [])).count() == len(ODD_ROWS)
@@ -66,7 +68,8 @@ def test_odd_rows_and_items(spark):
 
 def test_the_sample_corpus_is_searched_without_a_shuffle(spark, sample_dir):
     items = [row["text"].lower() for row in read_rows(sample_dir, "benchmark")]
-    verbatim = {row["doc_id"] for row in read_rows(sample_dir, "documents") if any(item in row["text"].lower() for item in items)}
+    docs = read_rows(sample_dir, "documents")
+    verbatim = {row["doc_id"] for row in docs if any(item in row["text"].lower() for item in items)}
     result = benchmark_leaks(spark, sample_dir)
     assert "Exchange" not in plan_of(result)
     assert verbatim and set(values(result.where("contaminated"), "doc_id")) == verbatim

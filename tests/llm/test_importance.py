@@ -44,7 +44,8 @@ def test_documents_are_drawn_in_proportion_to_their_weight(spark):
 def test_blank_texts_are_drawn_last_and_the_draw_does_not_depend_on_the_partitions(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     ratios = fit_log_ratios(docs, documents(spark, []))
-    first, again = (values(draw_documents(rows, ratios, 0.5), "draw", "doc_id", "log_weight") for rows in (docs, docs.coalesce(1)))
+    draws = (draw_documents(rows, ratios, 0.5) for rows in (docs, docs.coalesce(1)))
+    first, again = (values(drawn, "draw", "doc_id", "log_weight") for drawn in draws)
     assert first == again and [weight for _, _, weight in first] == [0.0] * 7 + [None] * 4
 
 

@@ -28,7 +28,8 @@ def test_the_filters_lose_no_pair_and_repeat_none(spark, threshold):
     templates = [random.sample(vocabulary, random.randint(2, 10)) for _ in range(20)]
     blocks = [random.sample(vocabulary, random.randint(0, 14)) for _ in range(200)]
     rows = spark.createDataFrame(enumerate(blocks), "block int, words array<string>")
-    found = containment_join(rows, [(str(n), " ".join(words)) for n, words in enumerate(templates)], vocabulary, threshold)
+    labelled = [(str(label), " ".join(words)) for label, words in enumerate(templates)]
+    found = containment_join(rows, labelled, vocabulary, threshold)
     pairs = (
         (block, str(label), len(set(words) & set(template)) / len(template))
         for block, words in enumerate(blocks)
@@ -42,8 +43,8 @@ def test_notices_are_told_from_their_relatives_and_found_across_wrapped_lines(sp
         "Intro.\nLicensed under CC BY-NC 4.0.\nMore.": ["cc-by-nc"],
         "Licensed under CC BY 4.0": ["cc-by"],
         "This work is licensed under the GNU Lesser General Public License.": ["lgpl"],
-        "# Permission is hereby granted, free of charge, to anyone obtaining\n# a copy of this software and associated\n"
-        "# documentation files, to deal in the Software without restriction": ["mit"],
+        "# Permission is hereby granted, free of charge, to anyone obtaining\n# a copy of this software and\n"
+        "# associated documentation files, to deal in the Software without restriction": ["mit"],
         "Released under the Zarnwick License.": [],
         "Licensed under the Apache License, Version 2.0.\nKaffee mit Milch.": ["apache"],
         "All good.\r\nHuman rights.\n\nSeats reserved": [],
@@ -54,10 +55,12 @@ def test_notices_are_told_from_their_relatives_and_found_across_wrapped_lines(sp
 
 
 def test_odd_rows_and_phrases_across_blocks(spark):
-    rows = ODD_ROWS + [(1, "MIT.\n\nLicense; mit license mİt license general public"), (2, ODD_ROWS[-1][1] + " Apache-License")]
+    rows = ODD_ROWS + [(1, "MIT.\n\nLicense; mit license mİt license general public")]
+    rows.append((2, ODD_ROWS[-1][1] + " Apache-License"))
     found = scan_licences(with_clashing_columns(documents(spark, rows))).collect()
     expected = [(row[0], len(plain_words(row[1])), plain_mentions(row[1])) for row in rows]
-    assert sorted(((row.doc_id, row.n_words, list(map(tuple, row.mentions))) for row in found), key=str) == sorted(expected, key=str)
+    found = [(row.doc_id, row.n_words, list(map(tuple, row.mentions))) for row in found]
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_no_documents_and_no_templates(spark):
@@ -70,9 +73,11 @@ def test_the_sample_corpus_is_labelled_without_python(spark, sample_dir):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan_of(result))
     found = {row.doc_id: tuple(row)[1:] for row in result.collect()}
     for row in read_rows(sample_dir, "documents"):
-        places, named = [at for at, _ in plain_mentions(row["text"])], {label for _, label in plain_mentions(row["text"])}
+        places = dict(plain_mentions(row["text"]))
+        named = set(places.values())
         notices = {"cc-by-nc": "Licensed under CC BY-NC", "all-rights-reserved": "All rights reserved"}
         labels = named | {label for label, notice in notices.items() if notice.lower() in row["text"].lower()}
         counts = (len(plain_words(row["text"])), len(places), min(places, default=None), max(places, default=None))
-        assert found.pop(row["doc_id"]) == (*counts, ",".join(sorted(named)), ",".join(sorted(labels)), float(bool(labels)))
+        listed = ",".join(sorted(named)), ",".join(sorted(labels))
+        assert found.pop(row["doc_id"]) == (*counts, *listed, float(bool(labels)))
     assert not found

@@ -17,13 +17,15 @@ def embeddings(spark, rows):
     return spark.createDataFrame(list(rows), "vec_id bigint, embedding array<double>")
 
 
-@pytest.mark.parametrize("count, radius", [(0, 5), (1, 0), (40, 30), (3000, 0), (3000, 3), (3000, 11), (3000, 27), (50, 64)])
+@pytest.mark.parametrize("count", [0, 1, 40, 3000])
+@pytest.mark.parametrize("radius", [0, 3, 11, 27, 64])
 def test_probing_retrieves_every_code_within_the_radius_and_no_other(count, radius):
     random = np.random.default_rng(radius)
-    codes = np.packbits(random.random((count + 5, 64)) < random.random((count + 5, 1)) ** 3, axis=1).view(np.uint64).ravel()
+    bits = random.random((count + 5, 64)) < random.random((count + 5, 1)) ** 3
+    codes = np.packbits(bits, axis=1).view(np.uint64).ravel()
     index = MultiIndex(codes[5:], radius)
     for code in codes[:20]:
-        assert index.within_radius(code).tolist() == np.flatnonzero(np.bitwise_count(codes[5:] ^ code) <= radius).tolist()
+        assert np.array_equal(index.within_radius(code), np.flatnonzero(np.bitwise_count(codes[5:] ^ code) <= radius))
 
 
 def test_learning_turns_the_vectors_towards_the_corners_of_the_cube():
@@ -37,10 +39,11 @@ def test_the_sample_embeddings_reach_the_recall_with_exact_scores(spark, large_d
     rows = sorted(read_rows(large_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
     cosines = vectors @ vectors.T / np.outer(*[np.linalg.norm(vectors, axis=1)] * 2)
-    truth = {(query, other) for query in range(0, len(rows), 50) for other in np.argsort(-cosines[query])[1:6]}
+    queries = range(0, len(rows), 50)
+    truth = {(query, other) for query in queries for other in np.argsort(-cosines[query])[1:6]}
     found = nearest_vectors(spark, large_dir).collect()
-    assert [(row.query_id, row.rank) for row in found] == [(n, rank) for n in range(0, len(rows), 50) for rank in range(1, 6)]
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-12)
+    assert [(row.query_id, row.rank) for row in found] == [(n, rank) for n in queries for rank in range(1, 6)]
+    assert max(abs(row.score - cosines[row.query_id, row.vec_id]) for row in found) < 1e-12
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
 
 

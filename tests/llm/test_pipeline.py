@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_on_the_sample_corpus(spark, sample_dir):
     assert all(rows.dtypes == docs.dtypes for rows in list(results.values())[:-1])
 
     labels = read_rows(sample_dir, "labels")
-    harmless, toxic = ([row["doc_id"] in ids["toxicity"] for row in labels if row["toxic"] == label] for label in (0, 1))
+    harmless, toxic = ([row["doc_id"] in ids["toxicity"] for row in labels if row["toxic"] == n] for n in (0, 1))
     assert sum(harmless) > 0.98 * len(harmless) and sum(toxic) < 0.2 * len(toxic)
     assert ids["toxicity"] > ids["near_dedup"] > ids["decontamination"]
     assert results["near_dedup"].select("text").distinct().count() == ids["near_dedup"].total()

@@ -22,7 +22,8 @@ def assert_gapless(rows):
 def skewed_corpus():
     """A third of the rows share one text, a sixth are empty, and the rest come in pairs."""
     random = Random(4)
-    return list(enumerate([prose(random, 40)] * 2000 + [""] * 1000 + [prose(random, 5 + n % 90) for n in range(1500)] * 2))
+    hot, others = prose(random, 40), [prose(random, 5 + n % 90) for n in range(1500)]
+    return list(enumerate([hot] * 2000 + [""] * 1000 + others * 2))
 
 
 def test_a_hot_text_is_subdivided_and_other_copies_stay_together(spark):
@@ -72,6 +73,7 @@ def test_the_sample_corpus_is_balanced_and_described(spark, large_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in read_rows(large_dir, "documents")}
     for row in rows:
         sizes[row.shard] += row.size
-    assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {n: (len(t) + 1, zlib.crc32(t)) for n, t in texts.items()}
+    expected = {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()}
+    assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected
     assert len(sizes) == 16 and max(sizes.values()) / min(sizes.values()) < 1.05
     assert_gapless(rows)

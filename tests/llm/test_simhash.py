@@ -70,7 +70,7 @@ def test_a_larger_corpus_takes_longer_masks_that_still_cover_every_pair_of_flipp
 def test_the_sample_corpus_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
     expected = {row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(sample_dir, "documents")}
     groups = plain_groups(expected, 2)
-    assert values(near_duplicates(spark, sample_dir)) == [(n, f"{expected[n]:016x}", groups[n]) for n in sorted(expected)]
+    assert values(near_duplicates(spark, sample_dir)) == sorted((n, f"{expected[n]:016x}", groups[n]) for n in groups)
 
 
 def test_odd_rows_get_their_fingerprints_and_blank_texts_form_one_group(spark):

@@ -54,11 +54,11 @@ def test_disguises_are_undone_and_plain_text_stays(model, written, meant):
 def test_viterbi_finds_the_cheapest_of_all_paths_through_the_lattice(model):
     costs = model.character_costs.value
 
-    def paths(written, position=0):
-        if position == len(written):
+    def paths(written, at=0):
+        if at == len(written):
             return [("", 0.0)]
-        arcs = deobfuscation._readings(written, position)
-        return [(meant + rest, cost + more) for used, meant, cost in arcs for rest, more in paths(written, position + used)]
+        arcs = deobfuscation._readings(written, at)
+        return [(meant + rest, cost + more) for used, meant, cost in arcs for rest, more in paths(written, at + used)]
 
     def total(path):
         return path[1] + costs[deobfuscation._ngram_cells(JoinedTexts([path[0]]))].sum()
