@@ -22,6 +22,7 @@ class NodeTable:
         # An element with the title and much of the page's text may be called "has-sidebar" without being one.
         named_content = self.roles & ROLES["content"] > 0
         is_wrapper = self.has_title & (self.share > np.where(named_content, 0.25, 0.7))
+        is_wrapper |= (self.share == 1) & (self.subtree_sum(self.roles == ROLES["content"]) > 0)
         self.is_furniture = (self.roles & ~ROLES["content"] > 0) & ~is_wrapper
         self.is_content = named_content & ~self.is_furniture & (self.total_chars > 0)
 
@@ -82,18 +83,31 @@ class NodeTable:
         ]
 
         place = [self.is_text, self.depth, (self.node - self.root) / (self.end[self.root] - self.root)]
-        place += [titles, titles[family], titles[self.root], *self._beside_densest(in_furniture)]
+        place += [titles, titles[family], titles[self.root], *self._beside_densest(in_furniture, density)]
         return np.stack([*density, *among_siblings, *tokens, *place], axis=1, dtype=np.float32, casting="unsafe")
 
-    def _beside_densest(self, in_furniture: np.ndarray) -> list[np.ndarray]:
-        """How each node lies towards the element of its page whose own paragraphs have the most unlinked text."""
+    def _beside_densest(self, in_furniture: np.ndarray, density: list[np.ndarray]) -> list[np.ndarray]:
+        """How each node lies towards the element of its page whose own paragraphs have the most unlinked text.
+
+        A node's branch is the largest element around it that does not hold that one.
+        """
         holder = np.where(self.shape >= SHAPES["title"], self.parent[self.parent], self.parent)
         weight = np.where(in_furniture, 0.01, 1.0) * (self.chars - self.linked + 20 * self.is_text)
         prose = np.bincount(holder, weight * (self.linked < self.chars), len(holder))
         densest = np.lexsort((-prose, self.page))[self.root]
+        holds_densest = (self.node <= densest) & (densest < self.end)
+        branch = self.nearest(holds_densest[self.parent])
+        with_title = self.nearest(self.has_title)[densest]
         return [
             (densest <= self.node) & (self.node < self.end[densest]),
-            (self.node <= densest) & (densest < self.end),
+            (with_title <= self.node) & (self.node < self.end[with_title]) & (self.share[with_title] < 1),
+            holds_densest,
+            self.depth[densest] - self.depth[branch],
+            self.shape[branch],
+            self.has_title[branch],
+            self.has_title[densest],
+            self.subtree_sum(self.shape == SHAPES["heading"])[branch],
+            *(measure[branch] for measure in density),
             self.end <= densest,
             self.depth - self.depth[densest],
             prose[densest],

@@ -22,6 +22,8 @@ _INSERTS = (
     ("<ul><li>{}<li>{}<li>{}</ul>", 6),
     ("<table><tr><td>{}<td>{}<tr><td>{}<td>{}</table>", 2),
     ("<blockquote><p>{}</p></blockquote>", 20),
+    ("<div><p>{}</p></div>", 30),
+    ('<p><a href="/">{}</a></p>', 4),
     ("<figure><img><figcaption>{}</figcaption></figure>", 8),
 )
 _INTERRUPTIONS = ("advert", "sidebar", "extras", "form", "menu", "notice")
@@ -87,7 +89,9 @@ class GeneratedPage:
             insert, words = self._pick(_INSERTS)
             return block + insert.format(*(self._main_text(words, 1) for _ in range(insert.count("{}"))))
         if self._markup in ("tags", "classes") and self._chance(0.1):
-            return block + self._furniture(self._pick(_INTERRUPTIONS))
+            interruption = self._furniture(self._pick(_INTERRUPTIONS))
+            # Without a name it would look just like a wrapped paragraph, and teach the model to drop those.
+            return block if interruption.startswith('<div class="box">') else block + interruption
         return block
 
     def _some(self, probability: float, *roles: str) -> str:
