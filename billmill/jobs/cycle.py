@@ -14,7 +14,7 @@ from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.schema import SUMMARY_AMOUNTS
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, KeyedTable, Table
-from billmill.workspace import materialize
+from billmill.workspace import materialize, run_together
 
 CLIENT_MONTH = ("client_folder", "month_year")
 BY_CLIENT = Layout(partition_by=["month_year"], cluster_by=["client_folder"])
@@ -43,14 +43,20 @@ class BillingCycle(Intake):
         self.order_summary = self.table("order_summary", BY_CLIENT_AND_ORDER)
         self.consolidated_summary = KeyedTable(spark, f"{output}/consolidated_summary", CLIENT_MONTH, layout=BY_CLIENT)
 
-    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+    def join_lines(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+        """The new orders' whole lines with their client and month, written for this pass only."""
+        return materialize(lines_of(orders, lines, *CLIENT_MONTH), "order-lines")
+
+    def publish(self, orders: DataFrame, order_lines: DataFrame, batch: Batch) -> None:
         """Write the new orders' reports, and add them to their clients' consolidations."""
         per_order = (*CLIENT_MONTH, "order_number")
-        order_lines = materialize(lines_of(orders, lines, *CLIENT_MONTH), "order-lines")
-        detail = self.order_detail.append(report_detail(order_lines, keep=(*per_order, *LINE_KEY)), batch)
-        summaries = self.order_summary.append(summarize_with_totals(as_parts(detail), per_order), batch)
-        add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
-        return order_lines
+        detail = report_detail(order_lines, keep=(*per_order, *LINE_KEY))
+
+        def write_summaries() -> None:
+            summaries = self.order_summary.append(summarize_with_totals(as_parts(detail), per_order), batch)
+            add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
+
+        run_together(self.spark, write_summaries, lambda: self.order_detail.append(detail, batch))
 
     def order_report(self, order_number: int) -> Report:
         """One order's report."""

@@ -21,6 +21,7 @@ from billmill.sources.tables import Batch, Table
 from billmill.workspace import materialize
 
 RETRY_DELAY_SECONDS = 30
+TARGET = ("target", "target_path")
 BY_TARGET = Layout(cluster_by=["target"], sort_by=["target_path", "row_no"])
 
 log = logging.getLogger(__name__)
@@ -47,16 +48,17 @@ class OrderDelivery(Intake):
         self.deliveries = self.table("deliveries", BY_ORDER)
         self.delivered_detail = self.table("delivered_detail", BY_TARGET)
 
-    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        """Decide where each new order's report goes, and write its detail under that target."""
-        where = ("target", "target_path")
+    def join_lines(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+        """Decide where each new order's report goes, and write its whole lines with that target for this pass."""
         deliveries = self.deliveries.append(delivery_targets(orders, self.folders), batch)
-        order_lines = materialize(lines_of(deliveries, lines, *where), "order-lines")
-        detail = report_detail(order_lines, keep=(*where, "order_number", *LINE_KEY))
-        self.hand_over(deliveries, self.delivered_detail.append(detail, batch), batch)
-        return order_lines
+        return materialize(lines_of(deliveries, lines, *TARGET), "order-lines")
 
-    def hand_over(self, deliveries: DataFrame, detail: DataFrame, batch: Batch) -> None:
+    def publish(self, orders: DataFrame, order_lines: DataFrame, batch: Batch) -> None:
+        """Write each new order's detail under its target, and hand it over."""
+        detail = report_detail(order_lines, keep=(*TARGET, "order_number", *LINE_KEY))
+        self.hand_over(self.delivered_detail.append(detail, batch), batch)
+
+    def hand_over(self, detail: DataFrame, batch: Batch) -> None:
         """Do what else the pass's deliveries need before their orders are stored. Tables alone need nothing."""
 
     def run_with_retry(self, files: DataFrame, lines: DataFrame, delay_seconds: float = RETRY_DELAY_SECONDS) -> None:
@@ -84,12 +86,12 @@ class WorkbookDelivery(OrderDelivery):
         self.receipts = self.table("receipts", BY_ORDER)
         self.undelivered = self.table("undelivered_orders")
 
-    def hand_over(self, deliveries: DataFrame, detail: DataFrame, batch: Batch) -> None:
+    def hand_over(self, detail: DataFrame, batch: Batch) -> None:
         """Write the workbooks, and record which orders got one."""
         segments = F.split("target_path", "/")
         is_storable = (F.size(segments) == 3) & F.forall(segments, lambda segment: paths.is_storable(segment))
         written = self.workbooks.deliveries(detail.where(is_storable))
-        receipts = deliveries.select("order_number", "target_path").join(written, "order_number", "left")
+        receipts = detail.select("order_number", "target_path").distinct().join(written, "order_number", "left")
         receipts = self.receipts.append(receipts.withColumn("delivered", F.isnotnull("workbooks")), batch)
         self.undelivered.append(receipts.where("NOT delivered").select("order_number", "target_path"), batch)
 

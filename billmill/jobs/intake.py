@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.jobs.archive import Archive
-from billmill.jobs.ledger import append_order_lines
+from billmill.jobs.ledger import prepare_order_lines
 from billmill.operators.joins import absent_from
 from billmill.operators.ledger import orders_between
 from billmill.operators.orders import (
@@ -26,7 +26,7 @@ class Intake:
     """Finds the orders that the ledger lacks, publishes them below ``output``, and then stores them.
 
     An order is taken from the earliest extract that holds it, so sending a file again bills nothing
-    twice. A pass writes ``rejected_lines`` (those without a valid order number), ``orders``,
+    twice. A pass writes ``orders``, ``rejected_lines`` (those without a valid order number),
     whatever :meth:`publish` does, the ledger and the ``archive``, in this order. Every write is
     atomic and is made once per pass, so a run that is stopped at any point and started again leaves
     the same tables as one that was not.
@@ -49,27 +49,37 @@ class Intake:
         require_columns(lines, BILLING_FIELDS)
         self.archive.process(files, lambda taken, batch: self._run_pass(taken, lines, batch))
 
-    def publish(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        """Write what is made of the new orders, and return a scan of their whole lines, as written, for the ledger.
+    def join_lines(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
+        """Write the new orders' whole lines, and return the scan of them that the rest of the pass reads.
 
-        The plain intake writes those lines under their client's name, as ``order_lines``.
+        The plain intake keeps those lines under their client's name, as ``order_lines``.
         """
         named = lines_of(orders, lines, "client_folder", "output_name")
         return self.table("order_lines", BY_ORDER).append(named, batch)
 
+    def publish(self, orders: DataFrame, order_lines: DataFrame, batch: Batch) -> None:
+        """Write what is made of the new orders and their lines. The plain intake makes nothing of them."""
+
     def _run_pass(self, files: DataFrame, lines: DataFrame, batch: Batch) -> None:
         resumed = self.orders.last_batch(batch.writer) >= batch.number
         # File ids rise with arrival, so this filter lets the scans skip the lines of earlier passes.
         lines = lines.where(F.col("file_id") >= F.lit(files.agg(F.min("file_id")).first()[0]))
-        _, order_lines = run_together(
+        orders = self._record_new_orders(files, lines, batch)
+        order_lines, _ = run_together(
             self.spark,
+            lambda: self.join_lines(orders, lines, batch),
             lambda: self.rejected_lines.append(from_accepted_files(without_order_number(lines), files), batch),
-            lambda: self.publish(self._record_new_orders(files, lines, batch), lines, batch),
         )
-        if resumed:
-            # The pass may have been stopped after it stored its orders.
-            order_lines = materialize(not_in_ledger(order_lines, self.ledger.read()), "unstored-lines")
-        append_order_lines(self.ledger, order_lines)
+        store_orders, _ = run_together(
+            self.spark,
+            lambda: prepare_order_lines(self.ledger, self._unstored(order_lines) if resumed else order_lines),
+            lambda: self.publish(orders, order_lines, batch),
+        )
+        store_orders()
+
+    def _unstored(self, order_lines: DataFrame) -> DataFrame:
+        """The lines that the ledger lacks, since a pass may have been stopped after it stored its orders."""
+        return materialize(not_in_ledger(order_lines, self.ledger.read()), "unstored-lines")
 
     def _record_new_orders(self, files: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
         span = {"lowest": F.min("order_number"), "highest": F.max("order_number")}

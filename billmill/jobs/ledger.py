@@ -1,7 +1,7 @@
 """Loading and correcting the ledger. After a failure of any of these jobs, the ledger is as it was."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from billmill.operators.ledger import (
 )
 from billmill.operators.numbering import number_stored_rows
 from billmill.operators.orders import LINE_KEY, first_deliveries, from_accepted_files, lines_of, new_orders
+from billmill.operators.partitions import fill_cores
 from billmill.schema import LEDGER, LOADED_FIELDS, TRACED_LEDGER, no_rows, require_columns
 from billmill.sources.database import DatabaseTable
 from billmill.sources.tables import Batch, KeyedTable, Table
@@ -81,17 +82,17 @@ def retire_ids(ledger: Table) -> int:
     return highest
 
 
-def append_order_lines(ledger: Table, stored_lines: DataFrame) -> DataFrame:
-    """Store extract lines that have an ``order_number`` under the next ids, and return the stored rows.
+def prepare_order_lines(ledger: Table, stored_lines: DataFrame) -> Callable[[], DataFrame]:
+    """Write extract lines that have an ``order_number`` under the next ids; calling the result adds them to the ledger.
 
     The lines must be an unfiltered scan of written files, as :func:`materialize` and :meth:`Table.append` give.
     """
-    return _append_numbered(ledger, order_lines_as_ledger_rows(stored_lines))
+    return _prepare_numbered(ledger, order_lines_as_ledger_rows(stored_lines))
 
 
-def _append_numbered(ledger: Table, stored_rows: DataFrame) -> DataFrame:
+def _prepare_numbered(ledger: Table, stored_rows: DataFrame) -> Callable[[], DataFrame]:
     rows, last_id = number_stored_rows(stored_rows, "id", highest_id(ledger))
-    return ledger.append(rows, **{ID_COUNTER: last_id})
+    return ledger.prepare_append(rows, **{ID_COUNTER: last_id})
 
 
 def append_new_orders(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def append_new_orders(ledger: Table, files: DataFrame, lines: DataFrame) -> Data
     orders, seen = materialize_measured(new_orders(files, lines, ledger.read()), "new-orders", orders=F.count("*"))
     if not seen["orders"]:
         return no_rows(ledger.spark, TRACED_LEDGER)
-    return append_order_lines(ledger, materialize(lines_of(orders, lines), "order-lines"))
+    return prepare_order_lines(ledger, materialize(lines_of(orders, lines), "order-lines"))()
 
 
 def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
@@ -111,7 +112,7 @@ def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
     rows = as_ledger_rows(from_accepted_files(lines, files), LOADED_FIELDS, drop_placeholders=True)
     if ledger.exists():
         rows = absent_from(rows, ledger.read(), LINE_KEY)
-    _append_numbered(ledger, materialize(rows, "loaded-lines"))
+    _prepare_numbered(ledger, materialize(rows, "loaded-lines"))()
     skipped = fields_not_stored(lines)
     if skipped:
         log.warning("the ledger has no column for these extract fields: %s", ", ".join(skipped))
@@ -163,7 +164,7 @@ def upsert(ledger: Table, lines: DataFrame, set_aside: str) -> DataFrame:
     def merged(stored: DataFrame) -> DataFrame:
         return run_together(
             ledger.spark,
-            lambda: merge_lines(stored, lines, highest_id(ledger)),
+            lambda: merge_lines(fill_cores(stored, "id"), lines, highest_id(ledger)),
             lambda: keep_keyless("extract_lines", lines, *LINE_KEY),
             lambda: keep_keyless("ledger_rows", stored, "id"),
         )[0]

@@ -106,13 +106,17 @@ class Table:
         """What the latest write noted."""
         return self._latest().notes
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows and return them as stored.
 
         A batch that the table has taken already is not written again. The rows of the table's
         latest batch are returned then, which is what a job needs to resume that batch.
         """
-        return self._add(rows, batch, notes)
+        return self._stage(rows, batch, {})()
+
+    def prepare_append(self, rows: DataFrame, **notes: int) -> Callable[[], DataFrame]:
+        """Write rows that nobody sees until the returned function is called, which returns them as stored."""
+        return self._stage(rows, None, notes)
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add those rows whose ``identity`` columns match no stored row, and return them as stored."""
@@ -200,16 +204,16 @@ class Table:
         rows = reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema).withColumn(FILE, F.lit(""))
         return rows.where(~F.col(FILE).isin(manifest.rewritten)) if manifest.rewritten else rows
 
-    def _add(
+    def _stage(
         self,
         rows: DataFrame,
         batch: Batch | None,
         notes: dict[str, int],
         make_room: Callable[[_Manifest, DataFrame], None] | None = None,
-    ) -> DataFrame:
+    ) -> Callable[[], DataFrame]:
         manifest = self._latest()
         if batch is not None and batch.number <= manifest.batches.get(batch.writer, -1):
-            return self._rows(manifest.only(manifest.last_batch_folder))
+            return lambda: self._rows(manifest.only(manifest.last_batch_folder))
         folder = self._write(manifest, rows)
         added = self._rows(manifest.only(folder))
         if make_room is not None and (manifest.adopted or manifest.folders):
@@ -220,8 +224,12 @@ class Table:
         manifest.notes = notes
         if batch is not None:
             manifest.last_batch_folder = folder
-        self._publish(manifest, batch)
-        return added
+
+        def publish() -> DataFrame:
+            self._publish(manifest, batch)
+            return added
+
+        return publish
 
     def _merge_small_folders(self, manifest: _Manifest) -> None:
         """Large folders are left alone, so a row is merged again only when the table has grown manyfold."""
@@ -294,7 +302,7 @@ class KeyedTable(Table):
                 manifest.folders.append(self._write(manifest, others))
                 manifest.rewritten = manifest.rewritten + files
 
-        return self._add(rows, batch, {}, remove_earlier_rows)
+        return self._stage(rows, batch, {}, remove_earlier_rows)()
 
 
 def _manifest_file(version: int) -> str:
