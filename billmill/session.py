@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line behind every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass generates more than Spark's usual 100 classes, so each later pass would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **WIDE_ROW_SETTINGS,
 }
 
