@@ -58,12 +58,15 @@ def train_filing_model(choices: DataFrame, folders: DataFrame) -> DataFrame:
 def predict_folders(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_folder_id`` for each row's ``client_name``. Every distinct name is scored once."""
     names = rows.select("client_name").dropna().distinct()
+    # The clue that every name has would make a hot join key, so it is looked up once, as the fallback.
+    usual_folder = model.where(F.col("clue") == ANY_NAME).select("folder_id").scalar()
     predictions = (
-        join_lookup(_clues(names, "client_name"), model, ["clue"], "left")
+        join_lookup(_clues(names, "client_name").where(F.col("clue") != ANY_NAME), model, ["clue"], "left")
         .groupBy("client_name", "folder_id")
         .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
         .groupBy("client_name")
         .agg(F.min_by("folder_id", F.struct(-F.col("weight"), "folder_id")).alias("predicted_folder_id"))
+        .withColumn("predicted_folder_id", F.coalesce("predicted_folder_id", usual_folder))
     )
     return join_lookup(rows, predictions, ["client_name"], "left")
 
