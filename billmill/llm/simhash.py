@@ -7,6 +7,7 @@ shard. A shard is indexed by BK-trees of bounded size, and each tree is sent to
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -28,6 +29,10 @@ HASH_SEED = 42
 # A node takes 16 bytes, so the trees are broadcast up to 4 MB. Beyond that each is shuffled to its probes.
 BROADCAST_NODES = 250_000
 
+# A shard of more parts than this is dealt anew, as long as that takes no more masks than this.
+MAX_PARTS = 8
+MAX_MASKS = 1024
+
 _SHINGLES_PER_STEP = 50_000
 _PROBES_PER_STEP = 512
 
@@ -99,11 +104,12 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def hamming_links(fingerprints: DataFrame, count: int, radius: int, tree_size: int) -> DataFrame:
     """``node``-``other`` edges that connect ``count`` distinct fingerprints as all links within ``radius`` do."""
-    trees, nodes = _shard_trees(fingerprints, count, radius, tree_size)
+    trees = _trees(_shard_members(fingerprints, count, radius, tree_size))
+    trees, seen = materialize_measured(trees, "trees", nodes=F.sum(F.size("values")))
     probes = trees.select("shard", F.col("part").alias("probe_part"), F.col("values").alias("probes"))
     # Links are symmetric, so a part of a crowded shard only visits its own tree and the earlier ones.
     visits = spread_by(probes.withColumn("part", F.explode(F.sequence(F.lit(0), "probe_part"))), "shard", "part")
-    side = F.broadcast(trees) if nodes <= BROADCAST_NODES else trees.hint("merge")
+    side = F.broadcast(trees) if (seen["nodes"] or 0) <= BROADCAST_NODES else trees.hint("merge")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,45 +123,65 @@ def hamming_links(fingerprints: DataFrame, count: int, radius: int, tree_size: i
         return materialize(links, "links")
 
 
-def _shard_trees(fingerprints: DataFrame, count: int, radius: int, tree_size: int) -> tuple[DataFrame, int]:
-    """One row per ``shard`` and ``part`` with its tree's ``values`` and ``edges``, and the number of all nodes.
+def _shard_members(fingerprints: DataFrame, count: int, radius: int, tree_size: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``shard`` that it belongs to, and its ``part`` of that shard.
+
+    A usual shard fills half a tree, and a crowded one is hashed into parts. All parts of a shard must
+    meet, so one that would need many is instead dealt anew, by the bits that its mask left open.
+    """
+    undealt, masks, dealt = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), {0}, []
+    while True:
+        shards = max(math.ceil(2 * count / tree_size), 1)
+        longer = [(mask, child) for mask in masks for child in _agreeing_masks(mask, radius, shards)]
+        masks = {child for _, child in longer}
+        choices = undealt.sparkSession.createDataFrame(pa.table(list(zip(*longer)), names=["mask", "longer"]))
+        members = undealt.join(F.broadcast(choices), "mask").selectExpr("fingerprint", "longer AS mask")
+        members = members.withColumn("shard", F.expr(f"xxhash64(mask, pmod(xxhash64(fingerprint & mask), {shards}))"))
+
+        can_deal_anew = len(masks) * (radius + 1) <= MAX_MASKS and min(map(len, map(_open_bits, masks))) > radius
+        is_overcrowded = F.lit(can_deal_anew) & (F.col("count") > MAX_PARTS * tree_size)
+        crowded = members.groupBy("shard").count().where(F.col("count") > tree_size)
+        crowded, seen = materialize_measured(crowded, "crowded", left=F.sum(F.when(is_overcrowded, F.col("count"))))
+        members = join_lookup(members, crowded, ["shard"], "left").fillna({"count": 1})
+        part = F.pmod(F.xxhash64("fingerprint", "shard"), F.ceil(F.col("count") / tree_size))
+        dealt.append(members.where(~is_overcrowded).select("shard", part.alias("part"), "fingerprint"))
+        if not (count := seen["left"]):
+            return reduce(DataFrame.union, dealt)
+        undealt = materialize(members.where(is_overcrowded).select("fingerprint", "mask"), "overcrowded")
+
+
+def _open_bits(mask: int) -> list[int]:
+    """The bits that the mask lacks, as signed 64-bit numbers."""
+    return [bit for bit in (*(1 << place for place in range(63)), -1 << 63) if not mask & bit]
+
+
+def _agreeing_masks(mask: int, radius: int, shards: int) -> list[int]:
+    """Longer masks, on one of which any two fingerprints within ``radius`` agree if they do so on ``mask``.
 
-    A usual shard fills half a tree. A crowded one is hashed into as many parts as it needs.
+    More blocks give more masks, each of more bits. The fewest are used whose bits can tell the shards apart.
     """
-    shards = max(math.ceil(2 * count / tree_size), 1)
-    masks = _agreeing_masks(radius, shards)
-    homes = [
-        index * shards + F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(shards))
-        for index, mask in enumerate(masks)
-    ]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*homes)).alias("shard"))
-    crowded = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("fingerprint", "shard"), F.coalesce("parts", F.lit(1)))
-    members = join_lookup(members, crowded, ["shard"], "left").select("shard", part.alias("part"), "fingerprint")
+    bits, blocks = _open_bits(mask), radius + 1
+    while 64 - len(bits) * radius / blocks < min(shards.bit_length(), 32):
+        if math.comb(blocks + 1, radius) > MAX_MASKS:
+            break
+        blocks += 1
+    block_masks = [sum(bits[block::blocks]) for block in range(blocks)]
+    return [mask + sum(chosen) for chosen in combinations(block_masks, blocks - radius)]
+
+
+def _trees(members: DataFrame) -> DataFrame:
+    """One row per ``shard`` and ``part`` with its tree's ``values`` and ``edges``."""
 
     def build(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         # Sorted values would make a deep tree; a fixed shuffle of them makes the same flat one on every attempt.
-        values = np.random.default_rng(0).permutation(np.sort(group["fingerprint"].to_numpy()))
+        values = np.random.default_rng(0).permutation(np.unique(group["fingerprint"].to_numpy()))
         tree = BKTree.build(values.view(np.uint64))
         row = {"shard": key[0], "part": key[1], "values": tree.values.view(np.int64), "edges": tree.edges}
         return pa.table({name: pa.array([value]) for name, value in row.items()})
 
     ship_code_with_tasks()
     schema = "shard bigint, part bigint, values array<bigint>, edges array<bigint>"
-    return materialize(members.groupBy("shard", "part").applyInArrow(build, schema), "trees"), count * len(masks)
-
-
-def _agreeing_masks(radius: int, shards: int) -> list[int]:
-    """Signed bit masks, on one of which any two fingerprints within ``radius`` agree.
-
-    More blocks give more masks, each of more bits. The fewest are used whose bits can tell the shards apart.
-    """
-    blocks = radius + 1
-    while 64 * (blocks - radius) // blocks < min(shards.bit_length(), 32):
-        blocks += 1
-    block_masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(block_masks, blocks - radius)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return members.groupBy("shard", "part").applyInArrow(build, schema)
 
 
 def _spanning_links(tree: BKTree, probes: np.ndarray, radius: int) -> pa.RecordBatch:

@@ -61,8 +61,16 @@ def test_crowded_shards_lose_no_link_whether_trees_are_broadcast_or_shuffled(spa
     assert {value: leaders.get(value, value) for value in signed} == plain_groups(dict(zip(signed, signed)), 2)
 
 
+def test_fingerprints_that_all_agree_on_one_mask_are_dealt_anew_instead_of_all_meeting(spark):
+    open_bits = ~simhash._agreeing_masks(0, 2, shards=1)[0]
+    rows = spark.range(20_000).selectExpr(f"xxhash64(id) & {open_bits} AS fingerprint")
+    parts = simhash._shard_members(rows, 20_000, radius=2, tree_size=64).groupBy("shard", "part").count()
+    last_part, largest_tree, nodes = parts.selectExpr("max(part)", "max(count)", "sum(count)").first()
+    assert last_part < simhash.MAX_PARTS and largest_tree < 2 * 64 and nodes == 20_000 * (2 + 3)
+
+
 def test_a_larger_corpus_takes_longer_masks_that_still_cover_every_pair_of_flipped_bits():
-    few, many = (simhash._agreeing_masks(2, shards) for shards in (1000, 10**8))
+    few, many = (simhash._agreeing_masks(0, 2, shards) for shards in (1000, 10**8))
     assert (len(few), len(many)) == (3, 6)
     assert all(any(mask & (1 << a | 1 << b) == 0 for mask in many) for a in range(64) for b in range(64))
 
