@@ -48,6 +48,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert thousands of digits, and eight already lie beyond every character.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -97,7 +99,7 @@ class Forest:
 
     def _text(self, raw: str) -> None:
         if raw and self._open[-1][1] is not None:
-            self._pieces.append(html.unescape(raw))
+            self._pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)))
             self._linked += len(self._pieces[-1]) * self._in_link
 
     def _end_block(self) -> None:

@@ -64,6 +64,7 @@ def model(spark):
         ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button>", ["ae"]),
         ("<div style='display: none'><p>g</div>h", ["h"]),
         ("<p>cut <a href='", ["cut"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, blocks):
