@@ -1,18 +1,23 @@
 """From raw documents to training shards, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
-works on all that the stage before it kept.
+works on all that the stage before it kept. To write the shards as files, run::
+
+    python corpus_pipeline.py TABLES_FOLDER NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billmill.llm.decontamination import drop_contaminated
 from billmill.llm.mixing import mix_sources, repeating_weights
 from billmill.llm.queries import SHARDS, SOURCE_WEIGHTS, training_labels
-from billmill.llm.sharding import assign_shards
+from billmill.llm.sharding import assign_shards, write_shards
 from billmill.llm.simhash import drop_near_duplicates
 from billmill.llm.tables import read_corpus_table
 from billmill.llm.toxicity import drop_toxic, fit_toxicity
+from billmill.session import build_session
 from billmill.workspace import materialize
 
 
@@ -56,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training shards.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    folders = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), folders.tables), folders.output)
+
+
+if __name__ == "__main__":
+    main()
