@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billmill.functions.columns import matches
 from billmill.llm.rows import free_name
-from billmill.llm.spans import bind, find_all, outermost, replace_spans
+from billmill.llm.spans import bind, find_all, hash_table, outermost, replace_spans, table_contains
 from billmill.operators.joins import join_lookup
 from billmill.workspace import materialize
 
@@ -128,7 +128,7 @@ def with_private_spans(
     findings = findings.agg(
         F.collect_set("term").alias(held),
         F.collect_set(F.when(F.col("disclosure") >= remove_from, F.col("term"))).alias(fatal),
-    )
+    ).withColumns({terms: hash_table(F.col(terms)) for terms in (held, fatal)})
 
     def with_terms(base: Column) -> Column:
         return F.when(F.isnull(held), base).otherwise(F.concat(base, _term_spans(base, F.col(held), F.col(fatal))))
@@ -177,10 +177,10 @@ def _term_spans(base: Column, held: Column, fatal: Column) -> Column:
 
     def replacement(word: Column) -> Column:
         initial = F.concat(word.substr(1, 1), F.lit("…"))
-        return F.when(F.array_contains(fatal, F.lower(word)), "[REMOVED]").otherwise(initial)
+        return F.when(table_contains(fatal, F.lower(word)), "[REMOVED]").otherwise(initial)
 
     words = find_all(F.col("text"), f"{_TERM_CHARACTER}++")
-    telling = F.filter(words, lambda word: F.array_contains(held, F.lower(word.value)))
+    telling = F.filter(words, lambda word: table_contains(held, F.lower(word.value)))
     spans = F.transform(telling, lambda word: _span(F.lit("term"), word, replacement(word.value)))
     return F.filter(outermost(F.concat(base, spans)), lambda span: span.kind == "term")
 

@@ -24,6 +24,20 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return bind(numbers, scanned)
 
 
+def hash_table(values: Column) -> Column:
+    """The n values in about √n buckets, for :func:`table_contains`. Spark searches arrays and maps from end to end."""
+    buckets = F.sqrt(F.size(values)).cast("int") + 1
+    return F.transform(
+        F.sequence(F.lit(0), buckets - 1),
+        lambda bucket: F.filter(values, lambda value: F.pmod(F.hash(value), buckets) == bucket),
+    )
+
+
+def table_contains(table: Column, value: Column) -> Column:
+    """Whether a :func:`hash_table` holds the value."""
+    return F.array_contains(table[F.pmod(F.hash(value), F.size(table))], value)
+
+
 def find_all(text: Column, pattern: str) -> Column:
     """The leftmost disjoint matches: ``start``, ``end``, ``value``, and the gaps ``before`` and ``after``."""
 

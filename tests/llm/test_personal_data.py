@@ -69,6 +69,12 @@ def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark):
     assert found[4].text == "é [IP];" * 5000
 
 
+def test_long_near_copies_with_thousands_of_telling_terms_are_sanitised_whole(spark):
+    text = "; ".join(f"Name{n} user{n}@example.com" + " and so on" * 10 for n in range(2000))
+    cleaned = sanitise(documents(spark, [(1, text), (2, text + " too"), (3, "and so on too")]))
+    assert values(cleaned.where("doc_id = 1"), "text") == ["; ".join(["[REMOVED] [EMAIL]" + " and so on" * 10] * 2000)]
+
+
 def test_disclosure_is_mutual_information_as_a_share_of_the_information_content(spark):
     found = dict(values(term_disclosure(documents(spark, signed_corpus()))))
     assert found["quorbix"] == pytest.approx(1)
