@@ -7,13 +7,15 @@ corpus's own languages. Costs are negative natural logarithms of probabilities.
 """
 
 import heapq
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from string import ascii_lowercase
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from billmill.llm.arrays import expand_ranges
 from billmill.llm.texts import DIGIT, LETTER, SPACE, JoinedTexts, count_cells
 
 # What leetspeak writes, and the letters that it may mean.
@@ -25,14 +27,15 @@ LOOKALIKES = {
 MASK = "*"
 FILLERS = ".,-_~^/\\:="
 
-# The channel's costs. A separator that follows every letter is dropped for free. It is a telltale, like
-# a lookalike or a mask: a character that is seldom meant as itself in a suspect stretch.
+# The channel's costs. A lookalike or mask is a telltale: it is seldom meant as itself in a suspect stretch.
+# A separator that follows every letter is dropped for free, and only now and then marks the end of a word.
 LOOKALIKE_COST = 1.0
 MASK_COST = 3.0
-SPACING_COST = 1.5
-REPEAT_COST = 1.0
+SPACING_COST = 3.0
+REPEAT_COST = 1.5
 LITERAL_COST = 0.5
 TELLTALE_COST = 5.0
+SPELLED_BOUNDARY_COST = 2.5
 
 # A space or doubled letter that costs the language model more than this is suspect.
 SURPRISE = 7.0
@@ -48,10 +51,24 @@ _SYMBOLS = 1 << SYMBOL_BITS
 _CONTEXTS = _SYMBOLS ** (ORDER - 1)
 
 
-def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """The cost of every character 4-gram, counted over all texts, with Witten-Bell interpolation."""
-    counts = count_cells(docs, _ngram_cells, _SYMBOLS**ORDER)
-    counts[0] = 0
+def count_ngrams(docs: DataFrame) -> np.ndarray:
+    """How often each character 4-gram occurs in all texts."""
+    return count_cells(docs, _ngram_cells, _SYMBOLS**ORDER)
+
+
+def count_word_ngrams(docs: DataFrame, words: Callable[[JoinedTexts], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Like :func:`count_ngrams`, within the words whose starts and ends ``words`` finds."""
+
+    def cells(texts: JoinedTexts) -> np.ndarray:
+        starts, ends = words(texts)
+        return _ngram_cells(texts)[expand_ranges(starts, ends + 1)[1]]
+
+    return count_cells(docs, cells, _SYMBOLS**ORDER)
+
+
+def character_costs(counts: np.ndarray) -> np.ndarray:
+    """The cost of every character 4-gram, from their counts, with Witten-Bell interpolation."""
+    counts = np.append(0, counts[1:])
     probabilities = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
     for order in range(ORDER):
         seen = counts.reshape(-1, _SYMBOLS**order, _SYMBOLS).sum(axis=0)
@@ -89,9 +106,13 @@ def _marks(characters: str) -> np.ndarray:
 _DISGUISES = _marks("".join(LOOKALIKES) + MASK + FILLERS)
 _DISGUISED_ENDINGS = _marks("0123456789@$€£+|*#")
 
+_SEPARATOR = rf"[\s{re.escape(FILLERS)}]"
+_GAP = re.compile(rf"(?<!{_SEPARATOR}){_SEPARATOR}+|(?!{_SEPARATOR})\W")
+_RUN = re.compile(r"(?s)(.)\1*+")
+
 
 class Deobfuscator:
-    """Restores texts under the character model that :func:`fit_character_model` returns."""
+    """Restores texts under the character model that :func:`character_costs` returns."""
 
     def __init__(self, costs: np.ndarray):
         self._costs = costs
@@ -111,48 +132,64 @@ class Deobfuscator:
 
     def _suspects(self, texts: JoinedTexts) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the words, or runs of word fragments, that show a sign of disguise."""
-
-        def ahead(flags: np.ndarray, steps: int) -> np.ndarray:
-            return np.roll(flags, -steps)
-
-        codes, letter, space = texts.codes, texts.kinds == LETTER, texts.kinds == SPACE
-        surprising, repeated = self._costs[_ngram_cells(texts)] > SURPRISE, codes == ahead(codes, 1)
-        blank, doubled = codes == ord(" "), repeated & letter
-
-        # Spaces are bridged between three single characters, and where a word would end most surprisingly.
-        lone = ahead(texts.kinds < DIGIT, -1) & ~space & ahead(blank, 1)
-        spelled = lone & ahead(lone, 2) & ahead(~space, 4) & ahead(texts.kinds < DIGIT, 5)
-        spelled &= ahead(space, -1) | letter
-        bridges = ahead(spelled, -1) | ahead(spelled, -3) | (blank & surprising & ahead(letter, 1))
-
-        before_letter = _DISGUISES.take(codes, mode="clip") & ahead(letter, 1)
-        # Three equal symbols after a word are emphasis, and no letters.
-        after_letter = _DISGUISED_ENDINGS.take(codes, mode="clip") & ahead(letter, -1)
-        after_letter &= ~(repeated & ahead(repeated, 1))
-        stretched = doubled & (ahead(doubled | surprising, 1) | ahead(surprising, 2))
-        signs = bridges | before_letter | after_letter | stretched
-
-        gaps = np.flatnonzero(space & ~bridges)
-        following = np.unique(np.searchsorted(gaps, np.flatnonzero(signs)))
-        return gaps[following - 1] + 1, gaps[following]
+        cells = _ngram_cells(texts)
+        costs = self._costs[cells]
+        starts, ends = (np.flatnonzero(np.diff(texts.kinds == SPACE)) + 1).reshape(-1, 2).T
+        if not len(starts):
+            return starts, ends
+        suspect = np.zeros(len(starts), bool)
+        suspect[np.searchsorted(ends, np.flatnonzero(_disguised_letters(texts, costs > SURPRISE)))] = True
+
+        # Two fragments are read together if a word seems broken between them, or if both are short.
+        # Short ones are only suspect in themselves where three in a row are single characters.
+        goes_on = np.ones(len(starts), bool)
+        goes_on[np.searchsorted(starts, texts.bounds) - 1] = False
+        letter, following = texts.kinds == LETTER, _ahead(starts, 1)
+        broken = np.maximum(costs[ends], self._saving(cells, costs, ends, following)) > SURPRISE
+        broken &= goes_on & letter[ends - 1] & letter[following]
+        widths = np.add.reduceat(texts.kinds >= DIGIT, starts, dtype=np.int32)
+        widths = np.maximum(widths, _ahead(widths, 1))
+        short, lone = goes_on & (widths <= 2), goes_on & (widths <= 1)
+        spelled = lone & (_ahead(lone, 1) | _ahead(lone, -1)) & (letter[starts] | letter[following])
+
+        lasts = np.flatnonzero(~(broken | short))
+        chosen = np.unique(np.searchsorted(lasts, np.flatnonzero(suspect | broken | spelled)))
+        return starts[np.append(0, lasts + 1)[chosen]], ends[lasts[chosen]]
+
+    def _saving(self, cells: np.ndarray, costs: np.ndarray, ends: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """What the language model saves if each word does not stop at its end, but goes on at ``following``.
+
+        No character counts as more than surprising, or else any two words of an unknown language would be joined.
+        """
+        saving, cell, in_word = costs[ends], cells[ends - 1], True
+        for step in range(ORDER - 1):
+            symbols = cells.take(following + step, mode="clip") & (_SYMBOLS - 1)
+            cell = (cell & (_CONTEXTS - 1)) << SYMBOL_BITS | symbols
+            apart = np.minimum(costs.take(following + step, mode="clip"), SURPRISE)
+            saving = saving + in_word * (apart - self._costs[cell])
+            in_word &= symbols > 0
+        return saving
 
     def decode(self, written: str) -> str:
         """The cheapest path through the lattice of a lower-case stretch of text. A state is the model's context."""
         cost_of = self._costs.item
         columns: dict[int, dict[int, tuple]] = {0: {0: (0.0, None)}}
         for position in range(len(written)):
+            if position not in columns:
+                continue
             states = columns.pop(position).items()
             if len(states) > BEAM:
                 states = heapq.nsmallest(BEAM, states, key=lambda state: state[1][0])
             for length, meant, channel_cost in _readings(written, position):
                 column = columns.setdefault(position + length, {})
-                symbol = _symbol(meant) if meant.isalpha() else 0
+                symbols = list(map(_symbol, meant)) if meant.isalpha() else [0] * bool(meant)
                 for context, (cost, trail) in states:
-                    if meant:
+                    cost += channel_cost
+                    for symbol in symbols:
                         cell = context << SYMBOL_BITS | symbol
-                        context, cost, trail = cell % _CONTEXTS if symbol else 0, cost + cost_of(cell), (meant, trail)
-                    if context not in column or cost + channel_cost < column[context][0]:
-                        column[context] = (cost + channel_cost, trail)
+                        context, cost = cell % _CONTEXTS if symbol else 0, cost + cost_of(cell)
+                    if context not in column or cost < column[context][0]:
+                        column[context] = (cost, (meant, trail))
 
         endings = columns[len(written)]
         _, trail = endings[min(endings, key=lambda context: endings[context][0] + cost_of(context << SYMBOL_BITS))]
@@ -163,25 +200,57 @@ class Deobfuscator:
         return "".join(reversed(backwards))
 
 
+def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
+    return np.roll(values, -steps)
+
+
+def _disguised_letters(texts: JoinedTexts, surprising: np.ndarray) -> np.ndarray:
+    """Which characters are symbols that touch a letter, or letters that are repeated oddly."""
+    letter, repeated = texts.kinds == LETTER, texts.codes == _ahead(texts.codes, 1)
+    before_letter = _DISGUISES.take(texts.codes, mode="clip") & _ahead(letter, 1)
+    after_letter = _DISGUISED_ENDINGS.take(texts.codes, mode="clip") & _ahead(letter, -1)
+    doubled = repeated & letter
+    return before_letter | after_letter | doubled & (_ahead(doubled | surprising, 1) | _ahead(surprising, 2))
+
+
 def _readings(written: str, position: int) -> Iterator[tuple[int, str, float]]:
-    """The lattice's arcs from a position: the characters used up, the one meant if any, and the channel's cost."""
+    """The lattice's arcs from a position: the characters used up, what they mean, and the channel's cost."""
     character = written[position]
-    repeats = position > 0 and character == written[position - 1]
-    if repeats:
-        yield 1, "", REPEAT_COST
     if character.isalpha():
-        yield 1, character, 0.0
+        yield from _run_readings(character, len(_RUN.match(written, position)[0]), 0.0)
         return
 
-    is_inner_gap = 0 < position < len(written) - 1 and not character.isalnum()
-    two_away = written[position - 2 : position - 1], written[position + 2 : position + 3]
-    is_spelling = is_inner_gap and character in two_away
+    gap = _GAP.match(written, position)
+    is_inner_gap = gap is not None and 0 < position and gap.end() < len(written)
+    is_spelling = is_inner_gap and _separates_single_characters(gap)
     if is_inner_gap:
-        yield 1, "", 0.0 if is_spelling else SPACING_COST
-    is_telltale = is_spelling or character in LOOKALIKES or character == MASK
-    yield 1, character, 0.0 if repeats else TELLTALE_COST if is_telltale else LITERAL_COST
-    if character == MASK:
+        yield len(gap[0]), "", 0.0 if is_spelling else SPACING_COST
+
+    if character in LOOKALIKES:
+        run = _RUN.match(written, position)[0]
+        yield len(run), run, TELLTALE_COST
+        for letter in LOOKALIKES[character]:
+            yield from _run_readings(letter, len(run), LOOKALIKE_COST)
+    elif character == MASK:
+        yield 1, MASK, 0.0 if written.endswith(MASK, 0, position) else TELLTALE_COST
         yield from ((1, letter, MASK_COST) for letter in ascii_lowercase)
-    for length in range(1, min(4, len(written) - position) + 1):
+    else:
+        yield 1, character, SPELLED_BOUNDARY_COST if is_spelling else LITERAL_COST if gap else 0.0
+    for length in range(2, min(4, len(written) - position) + 1):
         for letter in LOOKALIKES.get(written[position : position + length], ""):
-            yield length, letter, 0.0 if repeats else LOOKALIKE_COST
+            yield length, letter, LOOKALIKE_COST
+
+
+def _run_readings(letter: str, length: int, cost: float) -> Iterator[tuple[int, str, float]]:
+    """A run of one character is read as a whole, as up to three of the letter."""
+    most = min(length, 3)
+    for times in range(1, most + 1):
+        yield length, letter * times, cost + REPEAT_COST * (most - times)
+
+
+def _separates_single_characters(gap: re.Match) -> bool:
+    """Whether one character stands on either side of the gap, and the same gap is next to one of them."""
+    written, before, after = gap.string, gap.start() - 1, gap.end() + 1
+    if written[before - 1 : before].isalnum() or written[after : after + 1].isalnum():
+        return False
+    return written.endswith(gap[0], 0, before) or written.startswith(gap[0], after)

@@ -3,6 +3,9 @@
 Every text is first restored by :mod:`billmill.llm.deobfuscation`. A sparse logistic regression over the
 words and word stems of the restored text then gives the score. No word has a negative weight, so
 harmless words cannot be added to cancel an insult.
+
+Insults are rare in a corpus, but common among the words that someone troubled to disguise. So the
+character model that restores texts for scoring also favours the words that the regression found offensive.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billmill.llm.arrays import HashIndex, span_hasher
-from billmill.llm.deobfuscation import Deobfuscator, fit_character_model
+from billmill.llm.deobfuscation import Deobfuscator, character_costs, count_ngrams, count_word_ngrams
 from billmill.llm.labelled import labelled_texts
 from billmill.llm.texts import JoinedTexts, text_chunks
 from billmill.workspace import materialize_measured, ship_code_with_tasks
@@ -24,6 +27,9 @@ from billmill.workspace import materialize_measured, ship_code_with_tasks
 THRESHOLD = 0.7
 STEM_LETTERS = 5
 
+# In the character model, the offensive words together count as this share of the corpus.
+OFFENSIVE_SHARE = 0.05
+
 # A term may get a weight if it is in at least two toxic examples, and this many times as common there as elsewhere.
 ENRICHMENT = 4.0
 L1_PENALTY = 1.0
@@ -52,7 +58,8 @@ def fit_toxicity(
     that both classes are equally common, so they do not depend on how many of each were labelled.
     Without examples of both classes there is nothing to learn, and every text scores 0.5.
     """
-    costs = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs))
+    broadcast, corpus = docs.sparkSession.sparkContext.broadcast, count_ngrams(docs)
+    costs = broadcast(character_costs(corpus))
 
     def term_lists(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Deobfuscator(costs.value)
@@ -70,7 +77,10 @@ def fit_toxicity(
     odds = seen["toxic"] / seen["harmless"]
     terms = _telling_terms(examples, odds, max_terms)
     weights, length_weight, bias = _fit_weights(_design(examples, terms), len(terms))
-    return ToxicityModel(costs, terms[weights > 0], weights[weights > 0], length_weight, bias - np.log(odds))
+    terms, weights = terms[weights > 0], weights[weights > 0]
+    offensive = _ngrams_of_terms(texts.where(F.col("label") == 1), terms)
+    favouring = character_costs(corpus + offensive * OFFENSIVE_SHARE * corpus.sum() / max(offensive.sum(), 1))
+    return ToxicityModel(broadcast(favouring), terms, weights, length_weight, bias - np.log(odds))
 
 
 def restored_text(model: ToxicityModel) -> Column:
@@ -115,9 +125,25 @@ def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash and text number of each word and of its stem, in the order of the words."""
     joined = JoinedTexts(texts)
     starts, ends, owners = joined.tokens()
-    hashes = span_hasher(joined.codes)
+    return _words_and_stems(joined, starts, ends), np.repeat(owners, 2)
+
+
+def _words_and_stems(texts: JoinedTexts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = span_hasher(texts.codes)
     stems = ~hashes(starts, np.minimum(ends, starts + STEM_LETTERS))
-    return np.stack([hashes(starts, ends), stems], axis=1).ravel(), np.repeat(owners, 2)
+    return np.stack([hashes(starts, ends), stems], axis=1).ravel()
+
+
+def _ngrams_of_terms(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """The counts of the character n-grams in those words that are one of the terms, or whose stem is."""
+    known = HashIndex(terms)
+
+    def words(texts: JoinedTexts) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends, _ = texts.tokens()
+        found = np.unique(known.matches(_words_and_stems(texts, starts, ends))[0] // 2)
+        return starts[found], ends[found]
+
+    return count_word_ngrams(docs, words)
 
 
 def _as_lists(values: np.ndarray, owners: np.ndarray, lists: int) -> pa.Array:

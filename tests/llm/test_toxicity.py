@@ -5,6 +5,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from billmill.llm import deobfuscation
 from billmill.llm.deobfuscation import Deobfuscator
@@ -41,6 +43,15 @@ def model(spark):
         ("stuuuuupid", "stupid"),
         ("iiddiioott", "idiot"),
         ("stu pid", "stupid"),
+        ("st up id", "stupid"),
+        ("i  d  i  o  t", "idiot"),
+        ("i - d - i - o - t", "idiot"),
+        ("s\nc\nu\nm", "scum"),
+        ("$ c u m bade", "scum bade"),
+        ("c l o w n ba", "clown ba"),
+        ("111ddi000777", "idiot"),
+        ("idiot!!! idiot$$$", "idiot!!! idiot$$$"),
+        ("12 34 5 6 7", "12 34 5 6 7"),
         ("st*pid", "stupid"),
         ("i|)i()t", "idiot"),
         ("Good bade, 2024.\nbade", "good bade, 2024.\nbade"),
@@ -69,6 +80,26 @@ def test_viterbi_finds_the_cheapest_of_all_paths_through_the_lattice(model):
         assert best == pytest.approx(min(map(total, paths(written))), abs=1e-3)
 
 
+def test_no_word_is_put_together_from_neighbouring_texts(model):
+    texts = ["", "stu", "pid", " ", "s", "c", "u", "m", ""]
+    assert Deobfuscator(model.character_costs.value).restore(texts) == texts
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("sdi01$|/\\()*.- \n\U0001f600", max_size=30), max_size=4))
+def test_a_text_is_restored_alike_in_any_company(model, texts):
+    restorer = Deobfuscator(model.character_costs.value)
+    assert restorer.restore(texts) == [restorer.restore([text])[0] for text in texts]
+
+
+def test_a_rare_insult_wins_over_the_common_word_that_its_disguise_could_also_mean(spark):
+    random = Random(3)
+    texts = [f"{prose(random, 40)} {'clod' if n % 20 == 0 else 'ciod' * (n % 5 == 1)}" for n in range(400)]
+    labels = labels_of(spark, [(n, int(n % 20 == 0)) for n in range(400)])
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert Deobfuscator(fitted.character_costs.value).restore(["c1od", "ciod"]) == ["clod", "ciod"]
+
+
 def test_the_character_model_is_a_distribution_in_every_context(model):
     assert np.exp(-model.character_costs.value).reshape(-1, 32)[1:].sum(axis=1) == pytest.approx(1, abs=1e-4)
 
