@@ -3,9 +3,11 @@
 A document's key is a seeded hash, so the shards are also a shuffle of the corpus. Its leading bits come
 from the text alone, which keeps equal texts together unless they are too many for that. The key space
 is cut into many ranges per shard, their true sizes are counted, and overfull ones are sampled and cut
-again. Runs of neighbouring ranges then make the shards.
+again. Runs of neighbouring ranges then make the shards. One task sorts a range, so a session with many
+shuffle partitions cuts them finer still, which changes no row's shard or slot.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billmill.llm.rows import free_name, seeded_uniform
+from billmill.session import shuffle_width
 from billmill.workspace import materialize_measured, ship_code_with_tasks
 
 # The low bits of a key tell apart documents with the same text.
@@ -36,6 +39,10 @@ class _Ranges:
     sizes: np.ndarray
     counts: np.ndarray
 
+    def overfull(self, most_bytes: float, most_rows: float) -> np.ndarray:
+        """Which ranges hold too much, and more than one key."""
+        return ((self.sizes > most_bytes) | (self.counts > most_rows)) & (self.lowest < self.highest)
+
 
 def stored_size() -> Column:
     """The UTF-8 bytes of ``text`` plus one for the record's end; null has no bytes."""
@@ -50,13 +57,16 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.05, se
     Rows equal in both ``doc_id`` and ``text`` act as one document and take neighbouring slots.
 
     Nulls are values like any other, and no rows give no rows. Other columns stay, except that
-    ``shard`` and ``slot`` are replaced. Only about ``64 * shards / tolerance`` sampled keys are collected.
+    ``shard`` and ``slot`` are replaced. About ``64 * shards / tolerance`` sampled keys are collected, or
+    64 per shuffle partition if that is more.
     """
     if shards < 1 or not 0 < tolerance <= 1:
         raise ValueError("shards must be at least 1, and tolerance above 0 and at most 1")
     key = _shard_key(seed)
-    ranges = _fit_ranges(docs.select(key.alias("key"), stored_size().alias("size")), tolerance / shards, seed)
-    middles = np.cumsum(ranges.sizes) - ranges.sizes / 2
+    keyed = docs.select(key.alias("key"), stored_size().alias("size"))
+    coarse, ranges = _fit_ranges(keyed, [tolerance / shards, 1 / shuffle_width(docs.sparkSession)], seed)
+    middles = np.cumsum(coarse.sizes) - coarse.sizes / 2
+    middles = middles[np.searchsorted(coarse.lowest[1:], ranges.lowest, side="right")]
     shard_of = (middles * shards / max(ranges.sizes.sum(), 1)).astype(np.int64)
     rows_before = np.cumsum(ranges.counts) - ranges.counts
     first_slot = rows_before - rows_before[np.searchsorted(shard_of, shard_of)]
@@ -91,19 +101,19 @@ def _look_up(key: str, lowest: np.ndarray, **fields: np.ndarray) -> Column:
     return F.arrow_udf(search, ", ".join(f"{name} bigint" for name in fields))(key)
 
 
-def _fit_ranges(keyed: DataFrame, most: float, seed: int) -> _Ranges:
-    """Cut the keys until no range that can be cut holds more than the part ``most`` of all bytes or rows."""
+def _fit_ranges(keyed: DataFrame, parts: Sequence[float], seed: int) -> Iterator[_Ranges]:
+    """For each part in turn, cut on until no range that can be cut holds more than that part of all bytes or rows."""
     keyed, whole = materialize_measured(keyed, "shard-keys", **_range_totals(), largest=F.max("size"))
     largest = whole.pop("largest") or 1
     ranges = _Ranges(**{name: np.array([value or 0], np.int64) for name, value in whole.items()})
-    share, most_rows = most * max(ranges.sizes[0], 1), max(most * ranges.counts[0], FEW_ROWS)
-    overfull = np.array([True])
-    while (overfull := overfull & (ranges.lowest < ranges.highest)).any():
-        pieces = np.ceil(np.maximum(ranges.sizes / share, ranges.counts / most_rows) / FILL).astype(np.int64) * overfull
-        cuts = _splitters(ranges, pieces, *_weighted_sample(keyed, ranges, pieces, seed))
-        ranges = _count_ranges(keyed, np.union1d(ranges.lowest, cuts))
-        overfull = (ranges.sizes > max(share, largest)) | (ranges.counts > most_rows)
-    return ranges
+    for part in parts:
+        share, most_rows = part * max(ranges.sizes.sum(), 1), max(part * ranges.counts.sum(), FEW_ROWS)
+        while (overfull := ranges.overfull(max(share, largest), most_rows)).any():
+            excess = np.maximum(ranges.sizes / share, ranges.counts / most_rows)
+            pieces = np.ceil(excess / FILL).astype(np.int64) * overfull
+            cuts = _splitters(ranges, pieces, *_weighted_sample(keyed, ranges, pieces, seed))
+            ranges = _count_ranges(keyed, np.union1d(ranges.lowest, cuts))
+        yield ranges
 
 
 def _range_totals() -> dict[str, Column]:

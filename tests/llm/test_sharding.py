@@ -6,6 +6,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from billmill.llm import sharding
 from billmill.llm.queries import shard_assignment
 from billmill.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_ROWS, assert_columns_kept, documents, prose, with_clashing_columns
@@ -77,3 +78,19 @@ def test_the_sample_corpus_is_balanced_and_described(spark, large_dir):
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected
     assert len(sizes) == 16 and max(sizes.values()) / min(sizes.values()) < 1.05
     assert_gapless(rows)
+
+
+def test_a_wider_session_sorts_smaller_ranges_and_gives_the_same_places(spark, monkeypatch):
+    docs = documents(spark, [(n, "one text" if n % 3 == 0 else f"text {n}") for n in range(6000)])
+    fitted, fit_ranges = [], sharding._fit_ranges
+
+    def recorded(*arguments):
+        fitted[:] = fit_ranges(*arguments)
+        return fitted
+
+    monkeypatch.setattr(sharding, "_fit_ranges", recorded)
+    places = values(assign_shards(docs, shards=2, tolerance=0.5))
+    assert fitted[-1].counts.max() > 300
+    monkeypatch.setattr(sharding, "shuffle_width", lambda session: 200)
+    assert values(assign_shards(docs, shards=2, tolerance=0.5)) == places
+    assert fitted[-1].sizes.max() <= fitted[-1].sizes.sum() / 200
