@@ -1,6 +1,6 @@
 """NumPy building blocks for code that runs inside tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -29,6 +29,12 @@ def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.nda
     return hashes
 
 
+def salted(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """A hash of each pair of a hash and a whole number."""
+    # The hashes of spans that differ only in their first value lie small multiples of the base apart.
+    return hashes + salts.astype(np.uint64) * np.uint64(_INVERSE)
+
+
 class HashIndex:
     """Finds the few known hashes in long arrays. A table of leading bits rules out most others at one read each."""
 
@@ -40,9 +46,18 @@ class HashIndex:
         self._leading = np.zeros(1 << bits, bool)
         self._leading[known >> self._shift] = True
 
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every known hash, and for a few others."""
+        return self._leading[(hashes >> self._shift).view(np.int64)]
+
     def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a position in ``hashes`` and a position in the known hashes that hold the same value."""
-        likely = np.flatnonzero(self._leading[(hashes >> self._shift).view(np.int64)])
-        bounds = (np.searchsorted(self._sorted, hashes[likely], side) for side in ("left", "right"))
-        owners, places = expand_ranges(*bounds)
-        return likely[owners], self._order[places]
+        return next(self.matches_in_steps(hashes, len(hashes) * len(self._sorted) + 1))
+
+    def matches_in_steps(self, hashes: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The :meth:`matches`, about ``step`` at a time. Those of one position in ``hashes`` stay together."""
+        likely = np.flatnonzero(self.may_hold(hashes))
+        first, last = (np.searchsorted(self._sorted, hashes[likely], side) for side in ("left", "right"))
+        for part in np.split(np.arange(len(likely)), np.flatnonzero(np.diff(np.cumsum(last - first) // step)) + 1):
+            owners, places = expand_ranges(first[part], last[part])
+            yield likely[part][owners], self._order[places]

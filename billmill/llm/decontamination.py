@@ -4,6 +4,9 @@ An item that may have k word edits is cut into k + 1 pieces. No k edits can touc
 occurrence contains one piece unchanged. Exact hits of the pieces are found by hashing, and the words
 around each hit are checked with Myers' bit-parallel edit distance (1999). Words are runs of letters
 and digits in lower case, so case, punctuation and line breaks hide nothing.
+
+A piece such as "which of the following" may belong to thousands of items. So a hit is only checked if
+all but k of its item's words can lie around it, which every true occurrence satisfies.
 """
 
 import math
@@ -16,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billmill.llm.arrays import HashIndex, expand_ranges, span_hasher
+from billmill.llm.arrays import HashIndex, expand_ranges, salted, span_hasher
 from billmill.llm.texts import JoinedTexts, text_chunks
 from billmill.workspace import materialize, ship_code_with_tasks
 
 # The most benchmark text that is broadcast at once. A larger benchmark takes one pass over the corpus per block.
 BLOCK_BYTES = 16_000_000
 
+# Hits are screened this many at a time. A longer item shares most words with any text, so its hits are all checked.
+_HITS_PER_STEP = 2048
+_LONGEST_SCREENED = 256
+
 _LEAK_FIELDS = ("item_id", "start", "end", "edits", "item_words")
 
 
@@ -95,6 +102,9 @@ class PieceIndex:
         self._piece_item, self._piece_offset, piece_words = np.concatenate(pieces, axis=1)
         self._piece_lengths = np.unique(piece_words)
         self._pieces = HashIndex(np.concatenate(hashes))
+        self._lengths = np.array([len(words) for words in self._words], np.int64)
+        item_of_word = np.repeat(np.arange(len(self._words)), self._lengths)
+        self._item_words = HashIndex(salted(np.concatenate([np.empty(0, np.uint64), *self._words]), item_of_word))
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the best occurrence of every item that has one."""
@@ -120,12 +130,21 @@ class PieceIndex:
         hits, hashes = defaultdict(set), span_hasher(words)
         for length in self._piece_lengths:
             starts = np.arange(len(words) - length + 1)
-            at, piece = self._pieces.matches(hashes(starts, starts + length))
-            rows = np.stack([owners[at], self._piece_item[piece], at - self._piece_offset[piece]], axis=1)
-            for text, item, origin in rows.tolist():
-                hits[text, item].add(origin)
+            for at, piece in self._pieces.matches_in_steps(hashes(starts, starts + length), _HITS_PER_STEP):
+                items, origins = self._piece_item[piece], at - self._piece_offset[piece]
+                rows = np.stack([owners[at], items, origins], axis=1)
+                for text, item, origin in rows[self._are_promising(words, items, origins)].tolist():
+                    hits[text, item].add(origin)
         return hits
 
+    def _are_promising(self, words: np.ndarray, items: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """False for the hits around which too few words are their item's, in whatever order."""
+        lengths = np.where(self._lengths[items] <= _LONGEST_SCREENED, self._lengths[items], 0)
+        budgets = (lengths * self._error_rate).astype(np.int64)
+        hit, at = expand_ranges(*np.clip([origins - budgets, origins + lengths + budgets], 0, len(words)))
+        is_shared = self._item_words.may_hold(salted(words[at], items[hit]))
+        return np.bincount(hit[is_shared], minlength=len(items)) >= lengths - budgets
+
 
 def _shifted(match: tuple[int, int], offset: int) -> tuple[int, int]:
     return match[0], match[1] + offset

@@ -2,13 +2,15 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from billmill.llm.decontamination import BLOCK_BYTES, closest_end, drop_contaminated, with_leaks
+from billmill.llm import decontamination
+from billmill.llm.decontamination import BLOCK_BYTES, PieceIndex, closest_end, drop_contaminated, with_leaks
 from billmill.llm.queries import benchmark_leaks
-from tests.llm.support import ODD_ROWS, assert_columns_kept, documents, plan_of, with_clashing_columns
+from tests.llm.support import ODD_ROWS, assert_columns_kept, documents, plan_of, prose, with_clashing_columns
 from tests.support import levenshtein, read_rows, values
 
 
@@ -56,6 +58,18 @@ def test_case_punctuation_and_a_few_edits_hide_nothing_even_at_the_end_of_a_long
     assert leaks == [[(disguised, 2)], []]
 
 
+def test_a_piece_that_thousands_of_items_share_is_not_checked_for_each(monkeypatch):
+    random, checks = Random(8), []
+    items = [f"which of the following {prose(random, 27)}" for _ in range(5000)] + [prose(random, 700)]
+    index = PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), 0.25)
+    monkeypatch.setattr(decontamination, "closest_end", lambda *both: checks.append(1) or closest_end(*both))
+    texts = [f"{prose(random, 20)} which of the following {prose(random, 40)}" for _ in range(20)]
+    texts += [items[77].replace("following", "next"), " ".join(items[-1].split()[100:])]
+    found = [[(item, edits) for item, _, _, edits, _ in leaks] for leaks in index.leaks(texts)]
+    assert found == [[]] * 20 + [[(77, 1)], [(5000, 100)]]
+    assert len(checks) < 100
+
+
 def test_odd_rows_and_items(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS)).selectExpr("*", "1 AS leaks")
     items = [(1, None), (2, ""), (3, "?!"), (None, "The same row, twice"), (4, "本語の")]
