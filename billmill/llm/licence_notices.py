@@ -16,7 +16,7 @@ _CONDITIONS = {"by": "Attribution", "sa": "ShareAlike", "nd": "NoDerivatives", "
 # Sentences of the customary notices. Words in braces tell a licence from its relatives and may not be missing.
 TEMPLATES = (
     ("mit", "Licensed under the {MIT} License"),
-    ("mit", "Released under the {MIT} License"),
+    ("mit", "Released under the {MIT License}"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "

@@ -46,6 +46,8 @@ def test_notices_are_told_from_their_relatives_and_found_across_wrapped_lines(sp
         "# Permission is hereby granted, free of charge, to anyone obtaining\n# a copy of this software and\n"
         "# associated documentation files, to deal in the Software without restriction": ["mit"],
         "Released under the Zarnwick License.": [],
+        "MIT released the study under an embargo.": [],
+        "Released under an MIT-style license.": ["mit"],
         "Licensed under the Apache License, Version 2.0.\nKaffee mit Milch.": ["apache"],
         "All good.\r\nHuman rights.\n\nSeats reserved": [],
         "All rights reserved. SPDX-License-Identifier: BSD-3-Clause": ["all-rights-reserved", "bsd"],
