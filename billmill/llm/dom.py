@@ -111,7 +111,9 @@ class Forest:
 
     def _start(self, tag: str, attributes: str) -> None:
         roles, hidden = _read_attributes(attributes)
-        if tag in _SHAPE_OF_TAG or tag in ("br", "hr"):
+        # A custom element, such as <site-footer>, is a container if its name tells what it is for.
+        shape = _SHAPE_OF_TAG.get(tag, SHAPES["container"] if "-" in tag and _roles_of(tag) else None)
+        if shape is not None or tag in ("br", "hr"):
             while tag != "br" and (self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(tag, ())):
                 self._end(self._open[-1][0])
             self._end_block()
@@ -120,10 +122,10 @@ class Forest:
             self._tags += 1
         elif parent is None or hidden or tag in _UNSEEN:
             self._push(tag, None, in_content)
-        elif tag in _SHAPE_OF_TAG:
+        elif shape is not None:
             # Within an article, a header holds the article's own title.
-            roles = (roles | _ROLE_OF_WORD.get(tag, 0)) & ~(ROLES["header"] * in_content)
-            self._push(tag, self._add(parent, _SHAPE_OF_TAG[tag], roles), in_content or bool(roles & ROLES["content"]))
+            roles = (roles | _roles_of(tag)) & ~(ROLES["header"] * in_content)
+            self._push(tag, self._add(parent, shape, roles), in_content or bool(roles & ROLES["content"]))
         else:
             self._tags += 1
             self._in_link |= tag == "a" and "href" in attributes.lower()
@@ -150,7 +152,13 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("id", "class", "role"):
-            for word in _NAME_WORD.findall(value):
-                roles |= _ROLE_OF_WORD.get(word.lower(), 0)
+            roles |= _roles_of(value)
         hidden = hidden or name == "hidden" or (name == "style" and bool(_INVISIBLE_STYLE.search(value)))
     return roles, hidden
+
+
+def _roles_of(name: str) -> int:
+    roles = 0
+    for word in _NAME_WORD.findall(name):
+        roles |= _ROLE_OF_WORD.get(word.lower(), 0)
+    return roles

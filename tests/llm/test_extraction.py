@@ -34,6 +34,8 @@ LAYOUTS = {
     "no names": f"<div>{LINKS}</div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div></div><div>All ours.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All ours.</table>",
     "misleading": f"<form>{LINKS}<article class='post tag-social has-comments'>{BODY}</article></form>",
+    "custom elements": f"<app-root><cookie-notice>{REMARK}</cookie-notice><blog-post>{BODY}<amp-ad>{REMARK}</amp-ad>"
+    f"</blog-post><comment-list>{REMARK * 9}</comment-list><site-footer>All ours.</site-footer></app-root>",
     "bare": BODY,
     "interrupted": "<article><header><h1>{}</h1></header><p>{}<div class=ad>Buy more bridges today.</div><p>{}"
     "<form><p>Join our list.</p><input></form><p>{}<footer>Filed under news</footer></article>".format(*STORY),
