@@ -27,6 +27,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One pass generates more than Spark's usual 100 classes, so each later pass would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, every stream would also compile them again. No job adds classes to a session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan anew at each adaptive step, by default with every column of every operator.
+    "spark.sql.ui.explainMode": "simple",
     **WIDE_ROW_SETTINGS,
 }
 
