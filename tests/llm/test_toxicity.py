@@ -80,6 +80,11 @@ def test_viterbi_finds_the_cheapest_of_all_paths_through_the_lattice(model):
         assert best == pytest.approx(min(map(total, paths(written))), abs=1e-3)
 
 
+def test_emphasis_is_not_searched_for_masked_letters(model, monkeypatch):
+    monkeypatch.setattr(Deobfuscator, "decode", lambda self, written: f"<{written}>")
+    assert Deobfuscator(model.character_costs.value).restore(["bade*** idio777"]) == ["bade*** <idio777>"]
+
+
 def test_no_word_is_put_together_from_neighbouring_texts(model):
     texts = ["", "stu", "pid", " ", "s", "c", "u", "m", ""]
     assert Deobfuscator(model.character_costs.value).restore(texts) == texts
