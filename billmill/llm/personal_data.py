@@ -1,12 +1,13 @@
 """Finding personal data, and the words that give it away, with built-in Spark functions only.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Each value found is a
-protected entity. Hiding it is not enough if a nearby name or street identifies it just as well, so the
+protected entity. Hiding it is not enough if a name or a street identifies it just as well, so the
 corpus is used to measure that (Sánchez and Batet, 2016): a term's disclosure of an entity is their
 pointwise mutual information as a share of the entity's information content. It is 1 for a term that
 never occurs without the entity, and 0 for a term that says nothing about it.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -71,39 +72,51 @@ DETECTORS = (
 )
 
 
-def term_disclosure(docs: DataFrame, window: int = 64, min_texts: int = 2) -> DataFrame:
+def term_disclosure(docs: DataFrame, min_texts: int = 2, at_least: float = -math.inf) -> DataFrame:
     """``term`` and its highest ``disclosure`` of any entity, counted over all rows of ``docs``.
 
-    A term is a run of letters and digits, in lower case. It co-occurs with an entity in a document if it
-    lies within ``window`` characters of it. Fewer than ``min_texts`` different texts are no evidence,
-    however often they were copied. An entity that every document has carries no information to disclose.
+    A term is a run of letters and digits, in lower case. It co-occurs with an entity in every document
+    that holds both, however far apart. Fewer than ``min_texts`` different texts are no evidence, however
+    often they were copied. An entity that every document has carries no information to disclose.
+
+    Only terms with a disclosure of ``at_least`` are returned. Pairs whose document counts show that they
+    cannot reach it are never formed, which saves most of the work and changes no result.
     """
-    found = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("content"), F.inline(_matches())
-    )
-    identity = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value"))).otherwise(F.lower("value"))
-    entity, nearby = F.xxhash64("kind", identity), _terms(_surroundings(window))
-    mentions = found.select("row", "content", entity.alias("entity"), nearby.alias("terms"))
-    # Writing the mentions also fixes the row numbers, which a recomputation might deal differently.
-    mentions = materialize(mentions, "mentions")
-
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    pairs = (
-        mentions.withColumn("term", F.explode("terms"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("content").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+    total = docs.count()
+
+    def disclosure(with_both: Column, with_entity: Column) -> Column:
+        """It rises with ``with_both`` and falls with ``with_entity``, so bounds on those give a bound on it."""
+        share = with_both / F.greatest("with_term", with_both)
+        return F.coalesce(1 + F.try_divide(F.log(share), F.log(total / with_entity)), F.lit(0.0))
+
+    holders = materialize(_texts_with_entities(docs), "entity-texts")
+    attested = materialize(_attested_entities(holders, min_texts), "attested-entities")
+    vocabularies = join_lookup(holders.drop("entities"), attested.drop("entities"), ["content"])
+    uses = vocabularies.withColumn("term", F.explode("terms")).drop("terms")
+    candidates = uses.groupBy("term").agg(
+        F.count("*").alias("texts"),
+        F.least(F.sum("copies"), F.max("commonest")).alias("most_with_both"),
+        F.min("rarest").alias("rarest"),
     )
-    pairs = materialize(join_lookup(pairs, entities, ["entity"]), "co-occurrences")
-    uses = _sifted(docs.select(F.explode(_terms(F.col("text"))).alias("term")), pairs)
-    frequencies = uses.groupBy("term").agg(F.count("*").alias("with_term"))
+    candidates = materialize(candidates.where(F.col("texts") >= min_texts), "candidate-terms")
 
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
+    all_uses = _sifted(docs.select(F.explode(_terms(F.col("text"))).alias("term")), candidates)
+    frequencies = all_uses.groupBy("term").agg(F.count("*").alias("with_term"))
+    within_reach = disclosure(F.col("most_with_both"), F.col("rarest")) >= at_least
+    terms = join_lookup(candidates, frequencies, ["term"]).where(within_reach).select("term", "with_term")
+    terms = materialize(terms, "term-frequencies")
+
+    left = _sifted(holders.select("content", "copies", F.explode("terms").alias("term")), terms)
+    partners = F.filter("entities", lambda entity: disclosure(entity.with_entity, entity.with_entity) >= at_least)
     return (
-        join_lookup(pairs, frequencies, ["term"])
+        join_lookup(join_lookup(left, terms, ["term"]), attested, ["content"])
+        .select("term", "with_term", "copies", F.inline(partners))
+        .groupBy("term", "with_term", "entity", "with_entity")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= min_texts)
         .groupBy("term")
-        .agg(F.coalesce(F.max(F.try_divide(mutual_information, information)), F.lit(0.0)).alias("disclosure"))
+        .agg(F.max(disclosure(F.col("with_both"), F.col("with_entity"))).alias("disclosure"))
+        .where(F.col("disclosure") >= at_least)
     )
 
 
@@ -119,7 +132,7 @@ def with_private_spans(
     A null text is empty and has no spans. Repeated rows get equal spans, no rows give no rows, and an
     existing ``spans`` column is replaced.
     """
-    risky = materialize(term_disclosure(docs, **options).where(F.col("disclosure") >= generalise_from), "risky-terms")
+    risky = materialize(term_disclosure(docs, at_least=generalise_from, **options), "risky-terms")
     content, held, fatal = (free_name(docs, stem) for stem in ("content", "held", "fatal"))
     docs = docs.withColumn(content, F.xxhash64("text"))
     uses = _sifted(docs.select(content, F.explode(_terms(F.col("text"))).alias("term")), risky)
@@ -134,7 +147,10 @@ def with_private_spans(
         return F.when(F.isnull(held), base).otherwise(F.concat(base, _term_spans(base, F.col(held), F.col(fatal))))
 
     placeholders = F.transform(_matches(), lambda match: _span(match.kind, match, F.format_string("[%S]", match.kind)))
-    marked = join_lookup(docs, materialize(findings, "findings"), [content], "left")
+    findings = materialize(findings, "findings")
+    # Most texts have no finding, and need not be shuffled to learn that.
+    marked = join_lookup(_sifted(docs, findings, content), findings, [content], "left")
+    marked = marked.unionByName(_sifted(docs, findings, content, "left_anti"), allowMissingColumns=True)
     return marked.withColumn("spans", bind(placeholders, with_terms)).drop(content, held, fatal)
 
 
@@ -155,12 +171,43 @@ def _matches() -> Column:
     return F.when(text.rlike("[0-9@]"), F.concat(*map(of_kind, DETECTORS))).otherwise(F.array())
 
 
-def _surroundings(window: int) -> Column:
-    """A match with ``window`` characters on each side, without the words that the window cuts through."""
-    width = F.lit(window + 1)
-    before = F.regexp_replace(F.right("before", width), rf"(?s)\A(?=.{{{window + 1}}}){_TERM_CHARACTER}*+", "")
-    after = F.regexp_replace(F.left("after", width), rf"(?s){_TERM_CHARACTER}*+\z(?<=.{{{window + 1}}})", "")
-    return F.concat(before, "value", after)
+def _texts_with_entities(docs: DataFrame) -> DataFrame:
+    """Each different text that holds an entity: its ``content`` hash, ``copies``, ``entities`` and ``terms``."""
+
+    def entity(match: Column) -> Column:
+        identity = F.when(match.kind.isin("card", "phone"), _digits(match.value)).otherwise(F.lower(match.value))
+        return F.xxhash64(match.kind, identity)
+
+    # A filter on the rows would be pushed below the search, and so run it twice.
+    if_any = F.filter(F.array(F.array_distinct(F.transform(_matches(), entity))), lambda found: F.size(found) > 0)
+    return (
+        docs.select("text", F.explode(if_any).alias("entities"))
+        .select(F.xxhash64("text").alias("content"), "entities", _terms(F.col("text")).alias("terms"))
+        .groupBy("content")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    )
+
+
+def _attested_entities(holders: DataFrame, min_texts: int) -> DataFrame:
+    """By ``content``, the ``entities`` found in ``min_texts`` texts, and the ``rarest`` and ``commonest`` one's count.
+
+    Entities that stand in the very same texts are disclosed alike by every term, so one speaks for them all.
+    Otherwise two versions of an address book would pair each of its words with each of its addresses.
+    """
+    mentions = holders.select("content", "copies", F.explode("entities").alias("entity"))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor("content").alias("places"))
+        .where(F.col("texts") >= min_texts)
+        .groupBy("places", "texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    by_text = join_lookup(mentions, entities, ["entity"]).groupBy("content")
+    return by_text.agg(
+        F.collect_list(F.struct("entity", "with_entity")).alias("entities"),
+        F.min("with_entity").alias("rarest"),
+        F.max("with_entity").alias("commonest"),
+    )
 
 
 def _terms(text: Column) -> Column:
@@ -185,10 +232,13 @@ def _term_spans(base: Column, held: Column, fatal: Column) -> Column:
     return F.filter(outermost(F.concat(base, spans)), lambda span: span.kind == "term")
 
 
-def _sifted(uses: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``uses`` whose ``term`` is ``wanted``, and a few others. The broadcast bit table has a fixed size."""
-    code = F.xxhash64("term")
-    place = {"word": F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS)), "bit": code.bitwiseAND(63).cast("int")}
-    table = wanted.withColumns(place).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-    passed = uses.withColumns(place).join(F.broadcast(table), "word").where(F.bit_get("bits", "bit") == 1)
-    return passed.select(uses.columns)
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str = "term", how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``key`` is ``wanted`` and a few others, or with ``left_anti`` all the rest.
+
+    The broadcast bit table has a fixed size.
+    """
+    code, word, bits = F.xxhash64(key), free_name(rows, "word"), free_name(rows, "bits")
+    place = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    table = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    return rows.join(F.broadcast(table), (place == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0), how)

@@ -39,7 +39,7 @@ def table_contains(table: Column, value: Column) -> Column:
 
 
 def find_all(text: Column, pattern: str) -> Column:
-    """The leftmost disjoint matches: ``start``, ``end``, ``value``, and the gaps ``before`` and ``after``."""
+    """The leftmost disjoint matches: ``start``, ``end`` and ``value``."""
 
     def located(gaps: Column, values: Column) -> Column:
         ends = running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), lambda a, b: a + b)
@@ -49,8 +49,6 @@ def find_all(text: Column, pattern: str) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             ),
         )
 

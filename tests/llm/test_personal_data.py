@@ -3,6 +3,8 @@
 import hashlib
 import math
 import re
+from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -90,6 +92,39 @@ def test_telling_terms_are_removed_or_generalised_also_where_the_entity_is_absen
     assert all(cleaned[n] == text for n, text in rows[24:])
 
 
+@pytest.mark.parametrize("signature", ["qx@example.com", "room 12, card 4111 1111 1111 1111"])
+def test_a_name_far_from_its_entity_is_removed(spark, signature):
+    body = "and so on " * 30
+    letters = [f"Dear Quorbix, {body} page{n} {signature}" for n in range(20)]
+    others = [f"Dear all, {body} room 12, card page{n}" for n in range(200)]
+    cleaned = dict(values(sanitise(documents(spark, enumerate(letters + others))), "doc_id", "text"))
+    assert all(cleaned[n].startswith(f"Dear [REMOVED], {body} page{n} ") for n in range(20))
+    assert [cleaned[n] for n in range(20, 220)] == others
+
+
+@pytest.mark.parametrize(("min_texts", "at_least"), [(1, -math.inf), (2, 0.95), (3, 0.6)])
+def test_pruning_changes_no_disclosure_of_a_plain_count_over_whole_texts(spark, min_texts, at_least):
+    random, texts = Random(4), []
+    for _ in range(300):
+        owners = [int(random.expovariate(0.15)) for _ in range(random.choice([0, 0, 1, 2]))]
+        words = [f"name{n}" for n in owners] + [f"w{int(random.expovariate(0.02))}" for _ in range(30)]
+        texts.append(" ".join(words + [f"u{n}@example.com at 10.0.0.{n // 2}" for n in owners]))
+    texts += texts[:40]
+    with_term, with_entity = defaultdict(set), defaultdict(set)
+    for row, text in enumerate(texts):
+        for term in re.findall("[a-z0-9]+", text):
+            with_term[term].add(row)
+        for _, start, end in plain_spans(text):
+            with_entity[text[start:end]].add(row)
+    expected = {}
+    for (term, uses), mentions in product(with_term.items(), with_entity.values()):
+        if len({texts[row] for row in uses & mentions}) >= min_texts:
+            mutual = math.log(len(uses & mentions) * len(texts) / len(uses) / len(mentions))
+            expected[term] = max(expected.get(term, -math.inf), mutual / math.log(len(texts) / len(mentions)))
+    found = dict(values(term_disclosure(documents(spark, enumerate(texts)), min_texts=min_texts, at_least=at_least)))
+    assert found and found == pytest.approx({term: share for term, share in expected.items() if share >= at_least})
+
+
 def test_copies_of_one_text_are_no_evidence_and_overlapping_spans_are_replaced_once(spark):
     text = "﻿Quorbix \U0001f600 10.0.0.1@example.com end"
     cleaned = sanitise(documents(spark, [(n, text) for n in range(5)] + [(9, "another text")]))
