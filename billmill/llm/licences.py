@@ -34,8 +34,9 @@ def scan_licences(
 
     ``mentions`` are the places (``word``, from 0, and ``label``) where the words of a phrase stand in a
     row. ``notices`` are the ``block`` (from 0), ``label`` and ``containment`` of each template that a
-    block holds to at least ``threshold``, the words in braces included. A template whose shared words
-    are all part of a longer match in that block is left out, so "CC BY-NC" is not also "CC BY".
+    block holds to at least ``threshold``, the words in braces included. Those words are its name, and a
+    match whose name is written out always stays. Others yield to the relative whose notice they were
+    read from: "CC BY-NC" is not also "CC BY", nor does an "nd" on another line make it "CC BY-NC-ND".
 
     A null text is empty, and has neither. Repeated rows and null ids each get their own result, and
     no rows give no rows. Texts are read once and never shuffled.
@@ -43,13 +44,14 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     vocabulary = sorted({word for _, template in templates for word in _words(template)})
-    digests = materialize(_digests(docs, vocabulary, phrases), "licence-words")
-    blocks = digests.select("row", F.posexplode("blocks").alias("block", "words"))
+    clues = sorted({max(_words(name), key=len) for _, template in templates for name in _names(template)})
+    digests = materialize(_digests(docs, vocabulary, clues, phrases), "licence-words")
+    blocks = digests.select("row", F.posexplode("blocks").alias("block", "digest")).select("row", "block", "digest.*")
 
     frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(vocabulary, key=lambda word: frequency.get(word, 0))
     found = containment_join(blocks, templates, rarest_first, threshold)
-    best = _without_lesser_matches(found.where(_is_subset(F.col("required"), F.col("shared"))))
+    best = _without_lesser_matches(found.where(_is_subset(F.col("required"), F.col("words"))))
     notice = F.struct("block", "label", "containment")
     notices = best.groupBy("row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     return digests.join(notices, "row", "left").select(
@@ -60,7 +62,7 @@ def scan_licences(
 def containment_join(blocks: DataFrame, templates: Labelled, rarest_first: list[str], threshold: float) -> DataFrame:
     """Each pair, once, of a block and a template of whose distinct words the block's ``words`` hold ``threshold``.
 
-    Adds the template's ``label`` and ``required`` words, the ``shared`` words and the ``containment``.
+    Adds the template's ``label``, ``required`` words and ``naming``, the ``shared`` words and the ``containment``.
     The templates come from the caller's memory, so their prefixes are small enough to broadcast.
     """
     prefixes = _template_prefixes(templates, rarest_first, threshold)
@@ -83,7 +85,7 @@ def containment_join(blocks: DataFrame, templates: Labelled, rarest_first: list[
         .withColumn("shared", F.array_intersect("ranks", "template"))
         .where((F.size("shared") >= F.col("needed")) & (F.col("token") == F.array_min("shared")))
         .withColumn("containment", F.size("shared") / F.size("template"))
-        .select(*blocks.columns, "label", "required", "shared", "containment")
+        .select(*blocks.columns, "label", "required", "naming", "shared", "containment")
     )
 
 
@@ -92,12 +94,39 @@ def _is_subset(part: Column, whole: Column) -> Column:
 
 
 def _without_lesser_matches(found: DataFrame) -> DataFrame:
-    """Drop each match whose shared words are only a part of another's. A block has at most one match per template."""
-    match = F.struct("label", "containment", "shared")
+    """Drop each match that only echoes a relative's notice. A block has at most one match per template."""
+
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+    wording, required, shared = F.coalesce("wording", F.lit("")), F.col("required"), F.col("shared")
+    is_named = F.regexp_like(F.concat(F.lit(" "), F.array_join(words(wording), " "), F.lit(" ")), "naming")
+    is_on_one_line = F.exists(F.split(wording, "\n"), lambda line: _is_subset(required, words(line)))
+    found = found.withColumns({"is_named": is_named, "is_on_one_line": is_on_one_line})
+    match = F.struct("label", "containment", "required", "shared", "is_named", "is_on_one_line")
     rivals = found.groupBy("row", "block").agg(F.collect_list(match).alias("rivals"))
-    shared = F.col("shared")
-    is_lesser = F.exists("rivals", lambda rival: _is_subset(shared, rival.shared) & ~_is_subset(rival.shared, shared))
-    return rivals.select("*", F.inline("rivals")).where(~is_lesser)
+
+    def explains(rival: Column) -> Column:
+        is_part = _is_subset(shared, rival.shared) & ~_is_subset(rival.shared, shared)
+        needs_stray_words = ~F.col("is_on_one_line") & F.arrays_overlap(required, rival.required)
+        return is_part & (rival.is_named | rival.is_on_one_line) | needs_stray_words & rival.is_named
+
+    return rivals.select("*", F.inline("rivals")).where(F.col("is_named") | ~F.exists("rivals", explains))
+
+
+def _names(template: str) -> list[str]:
+    """The words in each pair of braces, with a space before, between and after them."""
+    return [f" {' '.join(words)} " for words in map(_words, re.findall(r"\{(.*?)\}", template)) if words]
+
+
+def _naming(template: str, all_names: list[str]) -> str:
+    """A pattern for spaced words among which each of the template's names stands, other than within a longer name."""
+
+    def alone(name: str) -> str:
+        longer = (other.partition(name) for other in all_names if name in other and name != other)
+        return "".join(f"(?!(?<={before}){name}{after})" for before, _, after in longer) + name
+
+    return r"(?s)\A" + "".join(f"(?=.*?{alone(name)})" for name in _names(template))
 
 
 def _words(text: str) -> list[str]:
@@ -108,21 +137,32 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _digests(docs: DataFrame, vocabulary: list[str], phrases: Labelled) -> DataFrame:
-    """What the scan needs of each text. Words that no template has cannot add to a containment and are left out."""
+def _digests(docs: DataFrame, vocabulary: list[str], clues: list[str], phrases: Labelled) -> DataFrame:
+    """What the scan needs of each text. Words that no template has cannot add to a containment and are left out.
+
+    A block can name a licence only with one of the ``clues``, so only then is its ``wording`` kept.
+    """
     text = F.coalesce("text", F.lit(""))
     # The fast ``lower`` would also change letters beyond A-Z.
     lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text))
     lowered = lowered.otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
 
-    def digest(blocks: Column, words: Column) -> Column:
+    def with_wording(words: Column, wording: Column) -> Column:
+        has_clue = F.exists(words, lambda word: word.isin(clues))
+        return F.struct(words.alias("words"), F.when(has_clue, wording).alias("wording"))
+
+    def digest(texts: Column, blocks: Column, words: Column) -> Column:
         known = F.transform(blocks, lambda block: F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary))))
+        known = F.zip_with(known, texts, with_wording)
         places = [_mentions(words, label, _words(phrase)) for label, phrase in phrases if _words(phrase)]
         mentions = F.concat(F.array().cast("array<struct<word: int, label: string>>"), *places)
         return F.struct(F.size(words).alias("n_words"), F.sort_array(mentions).alias("mentions"), known.alias("blocks"))
 
-    tokenised = F.transform(F.split(lowered, BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
-    digests = bind(tokenised, lambda blocks: bind(F.flatten(blocks), lambda words: F.array(digest(blocks, words))))
+    def digested(texts: Column) -> Column:
+        split = F.transform(texts, lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
+        return bind(split, lambda blocks: bind(F.flatten(blocks), lambda words: F.array(digest(texts, blocks, words))))
+
+    digests = bind(F.split(lowered, BLOCK_END), digested)
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.inline(digests))
 
 
@@ -137,16 +177,19 @@ def _mentions(words: Column, label: str, phrase: list[str]) -> Column:
 def _template_prefixes(templates: Labelled, rarest_first: list[str], threshold: float) -> list[dict]:
     """One entry for each of a template's rarest words, so many that a block cannot match without one of them."""
     rank_of = {word: rank for rank, word in enumerate(rarest_first)}
+    all_names = sorted({name for _, text in templates for name in _names(text)})
     entries = []
     for label, text in templates:
         ranks = sorted({rank_of[word] for word in _words(text)})
-        required = [rank_of[word] for word in _words(" ".join(re.findall(r"\{(.*?)\}", text)))]
+        required = _words("".join(_names(text)))
         needed = max(math.ceil(round(threshold * len(ranks), 9)), 1)
         common = {"label": label, "template": ranks, "required": required, "needed": needed}
+        common["naming"] = _naming(text, all_names)
         entries += [common | {"token": ranks[-left], "remaining": left} for left in range(needed, len(ranks) + 1)]
     return entries
 
 
 def _prefix_table(spark: SparkSession, prefixes: list[dict]) -> DataFrame:
-    fields = "label: string, template: array<int>, required: array<int>, needed: int, token: int, remaining: int"
+    fields = "label: string, template: array<int>, required: array<string>, needed: int, token: int, remaining: int"
+    fields += ", naming: string"
     return spark.range(1, numPartitions=1).select(F.inline(_literal(prefixes, f"array<struct<{fields}>>")))

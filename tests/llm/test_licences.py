@@ -56,6 +56,20 @@ def test_notices_are_told_from_their_relatives_and_found_across_wrapped_lines(sp
     assert dict(zip(expected, (sorted(set(labels)) for _, labels in found))) == expected
 
 
+def test_a_licence_that_is_written_out_survives_stray_words_and_longer_relatives(spark):
+    # The notices and the garbled lines are made up for the test.
+    expected = {
+        "be%%% nd%%% onor.***\nLicensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "Text licensed under CC BY 4.0, photos under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+        "The lesser evil\nThis work is licensed under the GNU General Public License.": ["gpl"],
+        "This work is licensed under the GNU General or the GNU Lesser General Public License.": ["gpl", "lgpl"],
+        "Licensed under CC BY-NC-\nND 4.0.": ["cc-by-nc-nd"],
+        "Licensed under CC BY with the NC and ND terms.": ["cc-by", "cc-by-nc-nd"],
+    }
+    found = values(scan_licences(documents(spark, enumerate(expected))), "doc_id", "notices.label")
+    assert dict(zip(expected, (sorted(set(labels)) for _, labels in found))) == expected
+
+
 def test_odd_rows_and_phrases_across_blocks(spark):
     rows = ODD_ROWS + [(1, "MIT.\n\nLicense; mit license mİt license general public")]
     rows.append((2, ODD_ROWS[-1][1] + " Apache-License"))
