@@ -209,8 +209,6 @@ def _disguised_letters(texts: JoinedTexts, surprising: np.ndarray) -> np.ndarray
     letter, repeated = texts.kinds == LETTER, texts.codes == _ahead(texts.codes, 1)
     before_letter = _DISGUISES.take(texts.codes, mode="clip") & _ahead(letter, 1)
     after_letter = _DISGUISED_ENDINGS.take(texts.codes, mode="clip") & _ahead(letter, -1)
-    # Three equal symbols after a word are emphasis, and no letters.
-    after_letter &= ~(repeated & _ahead(repeated, 1)) | (texts.kinds == DIGIT)
     doubled = repeated & letter
     return before_letter | after_letter | doubled & (_ahead(doubled | surprising, 1) | _ahead(surprising, 2))
 

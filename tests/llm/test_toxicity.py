@@ -53,6 +53,9 @@ def model(spark):
         ("idiot!!! idiot$$$", "idiot!!! idiot$$$"),
         ("12 34 5 6 7", "12 34 5 6 7"),
         ("st*pid", "stupid"),
+        ("stu***", "stupid"),
+        ("worthl***", "worthless"),
+        ("idio+++", "idiot"),
         ("i|)i()t", "idiot"),
         ("Good bade, 2024.\nbade", "good bade, 2024.\nbade"),
         ("", ""),
@@ -80,9 +83,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths_through_the_lattice(model):
         assert best == pytest.approx(min(map(total, paths(written))), abs=1e-3)
 
 
-def test_emphasis_is_not_searched_for_masked_letters(model, monkeypatch):
+def test_every_ending_of_repeated_symbols_is_searched_for_masked_letters(model, monkeypatch):
     monkeypatch.setattr(Deobfuscator, "decode", lambda self, written: f"<{written}>")
-    assert Deobfuscator(model.character_costs.value).restore(["bade*** idio777"]) == ["bade*** <idio777>"]
+    assert Deobfuscator(model.character_costs.value).restore(["bade*** idio777"]) == ["<bade***> <idio777>"]
 
 
 def test_no_word_is_put_together_from_neighbouring_texts(model):
