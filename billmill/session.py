@@ -3,19 +3,29 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+MAX_NARROW_COLUMNS = 24
+
 # Billing lines have 30 to 80 columns. The single method that Spark generates for a stage over such
 # rows is so long that the JVM compiles it late or never, so they run in code split by expression.
 # A few open files per task spare the sort before a write into a few folders.
 WIDE_ROW_SETTINGS = {
-    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.maxFields": str(MAX_NARROW_COLUMNS),
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+# Looking each value up in its column's dictionary is the dearest part of writing a wide row.
+# Zstandard finds the same repeats faster, and leaves smaller files.
+WIDE_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 # Spark reads thousands of Parquet rows at a time, which is gigabytes when each row holds a whole file.
 WHOLE_FILE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
@@ -56,6 +66,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def is_wide(rows: DataFrame) -> bool:
+    """Whether the rows have about as many columns as billing lines."""
+    return len(rows.columns) > MAX_NARROW_COLUMNS
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that suits the width of ``rows``, unless the session has chosen a codec itself."""
+    has_codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) is not None
+    writer = rows.write.format("parquet")
+    return writer.options(**WIDE_FILE_OPTIONS) if is_wide(rows) and not has_codec else writer
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply to the actions within those of ``settings`` that the session has not chosen itself."""

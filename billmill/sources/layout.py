@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from billmill.session import shuffle_width
+from billmill.session import parquet_writer, shuffle_width
 
 # A folder's rows go to at most one in this many shuffle partitions, unless they are so many that Spark splits them.
 PARTITIONS_PER_FILE = 4
@@ -37,7 +37,7 @@ class Layout:
             rows = rows.sortWithinPartitions(*self.partition_by, *order)
             options[f"parquet.bloom.filter.enabled#{order[0]}"] = True
             options["parquet.bloom.filter.adaptive.enabled"] = True
-        return rows.write.format("parquet").partitionBy(*self.partition_by).options(**options)
+        return parquet_writer(rows).partitionBy(*self.partition_by).options(**options)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billmill.operators.joins import absent_from, join_lookup
+from billmill.operators.places import PLACE, pick_rows, with_places
 from billmill.schema import LONG, TEXT, no_rows, record
 from billmill.session import WIDE_ROW_SETTINGS, default_settings
 from billmill.sources.files import Folder
@@ -190,7 +191,7 @@ class Table:
     def _rows(self, manifest: _Manifest) -> DataFrame:
         return self._scan(manifest).drop(FILE)
 
-    def _scan(self, manifest: _Manifest) -> DataFrame:
+    def _scan(self, manifest: _Manifest, placed: bool = False) -> DataFrame:
         """The rows with their file. Files in the table's own folders are named from their version number on."""
         schema = self._schema(manifest)
         parts = [self.spark.read.schema(schema).parquet(manifest.adopted)] if manifest.adopted else []
@@ -200,6 +201,8 @@ class Table:
             parts.append(reader.option("basePath", f"{self.path}/data").parquet(*folders))
         names = [f"`{name.replace('`', '``')}`" for name in schema.names]
         file = f"substring_index(_metadata.file_path, '/_version=', -1) AS {FILE}"
+        if placed:
+            parts, names = list(map(with_places, parts)), [*names, *PLACE]
         parts = [part.selectExpr(*names, file) for part in parts]
         rows = reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema).withColumn(FILE, F.lit(""))
         return rows.where(~F.col(FILE).isin(manifest.rewritten)) if manifest.rewritten else rows
@@ -271,7 +274,8 @@ class Table:
 class KeyedTable(Table):
     """A table in which a write replaces all earlier rows of the keys that it holds. Null is a key like any other.
 
-    A write scans the stored keys, and writes anew only the files that hold one of its own.
+    A write scans the stored keys, and writes anew only the files that hold one of its own. Which of
+    their rows stay is decided on the keys alone, so wide rows are not shuffled.
     """
 
     def __init__(
@@ -294,11 +298,13 @@ class KeyedTable(Table):
         def remove_earlier_rows(manifest: _Manifest, added: DataFrame) -> None:
             keys = added.select(self.keys)
             keys = (keys if clearing is None else keys.union(clearing.select(self.keys))).distinct()
-            stored = self._scan(manifest)
+            stored = self._scan(manifest, placed=True)
             outdated = join_lookup(stored, keys, self.keys, "left_semi", null_is_key=True)
             if files := [row[FILE] for row in outdated.select(FILE).distinct().collect()]:
                 touched = stored.where(F.col(FILE).isin(files)).drop(FILE)
-                others = join_lookup(touched, keys, self.keys, "left_anti", null_is_key=True)
+                others = pick_rows(
+                    touched, self.keys, lambda held: join_lookup(held, keys, self.keys, "left_anti", null_is_key=True)
+                )
                 manifest.folders.append(self._write(manifest, others))
                 manifest.rewritten = manifest.rewritten + files
 

@@ -8,6 +8,7 @@ from billmill.jobs.ledger import retire_ids
 from billmill.operators.latest import keep_latest
 from billmill.operators.ledger import apply_net_edits, as_ledger_rows, client_slice, net_edits, with_natural_key
 from billmill.operators.orders import LINE_KEY, NATURAL_KEY
+from billmill.operators.places import pick_rows, with_places
 from billmill.schema import BILLING_FIELDS, INT, LONG, record, stored_types
 from billmill.sources.tables import Batch, KeyedTable, Table
 from billmill.streaming.runner import Schedule
@@ -20,23 +21,30 @@ def open_current_lines(ledger: DataFrame, output: str) -> KeyedTable:
     """The table ``current_lines`` in ``output``, with one row per order and piece. A new one starts from the ledger."""
     current = KeyedTable(ledger.sparkSession, f"{output}/current_lines", NATURAL_KEY, CURRENT_LINES)
     if not current.exists():
-        current.put(keep_latest(with_natural_key(ledger.select("id", *BILLING_FIELDS)), NATURAL_KEY, ["id"]))
+        rows = with_natural_key(ledger.select("id", *BILLING_FIELDS))
+        current.put(pick_rows(rows, [*NATURAL_KEY, "id"], lambda held: keep_latest(held, NATURAL_KEY, ["id"])))
     return current
 
 
 def upsert_lines(lines: DataFrame, current: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Merge extract lines into ``current``. A line replaces only rows from the ledger or from earlier lines."""
+    """Merge extract lines into ``current``. A line replaces only rows from the ledger or from earlier lines.
+
+    If the stream reads Parquet files, only keys are sorted and shuffled.
+    """
     key = list(NATURAL_KEY)
 
-    def work(batch_lines: DataFrame, batch: Batch) -> None:
-        newest = keep_latest(with_natural_key(as_ledger_rows(batch_lines)), key, LINE_KEY)
+    def newer_than_held(arrived: DataFrame) -> DataFrame:
+        newest = materialize(keep_latest(arrived, key, LINE_KEY), "newest-lines")
         # While a batch is small, Spark broadcasts its keys and the table is scanned without a shuffle.
-        touched = with_natural_key(batch_lines).select(key).distinct()
-        held = current.read().where(F.col("file_id").isNotNull()).join(touched, key, "left_semi")
+        held = current.read().where(F.col("file_id").isNotNull()).join(newest.select(key), key, "left_semi")
         compared = newest.join(held.select(*key, F.struct(*LINE_KEY).alias("held")), key, "left")
-        current.put(compared.where(F.col("held").isNull() | (F.struct(*LINE_KEY) > F.col("held"))), batch)
+        return compared.where(F.col("held").isNull() | (F.struct(*LINE_KEY) > F.col("held"))).drop("held")
+
+    def work(batch_lines: DataFrame, batch: Batch) -> None:
+        winners = pick_rows(with_natural_key(batch_lines), [*key, *LINE_KEY], newer_than_held)
+        current.put(as_ledger_rows(winners), batch)
 
-    return schedule.start(lines, work)
+    return schedule.start(with_places(lines), work)
 
 
 def apply_edit_requests(edits: DataFrame, ledger: KeyedTable, schedule: Schedule) -> StreamingQuery:

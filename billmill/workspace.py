@@ -11,7 +11,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 import billmill
-from billmill.session import WIDE_ROW_SETTINGS, default_settings, is_local
+from billmill.session import WIDE_ROW_SETTINGS, default_settings, is_local, parquet_writer
 
 # A property of the thread, which the threads that it starts inherit.
 _PASSING_FOLDER = "billmill.passingFolder"
@@ -66,7 +66,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     passing = spark.sparkContext.getLocalProperty(_PASSING_FOLDER)
     path = f"{passing}/{label}-{uuid.uuid4().hex}" if passing else run_folder(spark, label)
     with default_settings(spark, WIDE_ROW_SETTINGS):
-        rows.write.parquet(path)
+        parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

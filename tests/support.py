@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from billmill.schema import INPUT_TABLES
+from billmill.sources.layout import Layout
 
 
 def arrow_table(name, rows):
@@ -89,6 +91,26 @@ def settings(spark, chosen):
         apply(before)
 
 
+@contextmanager
+def shuffled_by_writes(spark):
+    """Collect the names of the columns that table writes shuffle when no table is small enough to be broadcast."""
+    names, writer = set(), Layout.writer
+
+    def visit(step):
+        if step.nodeName() == "Exchange":
+            names.update(step.schema().fieldNames())
+        for index in range(step.children().size()):
+            visit(step.children().apply(index))
+
+    def watched(layout, rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        visit(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+        return writer(layout, rows)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), patch.object(Layout, "writer", watched):
+        yield names
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
