@@ -18,9 +18,17 @@ from billmill.operators.ledger import (
     order_lines_as_ledger_rows,
     without_ids,
 )
-from billmill.operators.numbering import number_stored_rows
-from billmill.operators.orders import LINE_KEY, first_deliveries, from_accepted_files, lines_of, new_orders
+from billmill.operators.numbering import number_stored_rows, pick_numbered
+from billmill.operators.orders import (
+    LINE_KEY,
+    first_deliveries,
+    from_accepted_files,
+    lines_of,
+    new_orders,
+    with_order_number,
+)
 from billmill.operators.partitions import fill_cores
+from billmill.operators.places import pick_rows
 from billmill.schema import LEDGER, LOADED_FIELDS, TRACED_LEDGER, no_rows, require_columns
 from billmill.sources.database import DatabaseTable
 from billmill.sources.tables import Batch, KeyedTable, Table
@@ -60,7 +68,8 @@ def sync_mirror(ledger: DataFrame, mirror: KeyedTable | DatabaseTable) -> int:
     mirror.create()
     ids, seen = materialize_measured(differing_ids(ledger, mirror.read()), "mirror-changes", ids=F.count("*"))
     if seen["ids"]:
-        mirror.put(ledger.select(*LEDGER.names).join(ids, "id", "left_semi"), clearing=ids)
+        changed = pick_rows(ledger.select(*LEDGER.names), ["id"], lambda rows: rows.join(ids, "id", "left_semi"))
+        mirror.put(changed, clearing=ids)
     return seen["ids"]
 
 
@@ -82,6 +91,12 @@ def retire_ids(ledger: Table) -> int:
     return highest
 
 
+def prepare_orders(ledger: Table, orders: DataFrame, lines: DataFrame) -> Callable[[], DataFrame]:
+    """Write the lines of ``orders`` under the next ids; calling the result adds them to the ledger."""
+    rows, last_id = _numbered_lines_of(orders, lines, highest_id(ledger))
+    return ledger.prepare_append(rows, **{ID_COUNTER: last_id})
+
+
 def prepare_order_lines(ledger: Table, stored_lines: DataFrame) -> Callable[[], DataFrame]:
     """Write extract lines that have an ``order_number`` under the next ids; calling the result adds them to the ledger.
 
@@ -95,6 +110,14 @@ def _prepare_numbered(ledger: Table, stored_rows: DataFrame) -> Callable[[], Dat
     return ledger.prepare_append(rows, **{ID_COUNTER: last_id})
 
 
+def _numbered_lines_of(orders: DataFrame, lines: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """The orders' lines as ledger rows under the ids that follow ``after``, and the last of those ids."""
+    order_lines, last_id = pick_numbered(
+        with_order_number(lines), ["file_id", "pedido_faturamento"], lambda rows: lines_of(orders, rows), "id", after
+    )
+    return order_lines_as_ledger_rows(order_lines, keep=["id"]), last_id
+
+
 def append_new_orders(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Store the orders that the ledger lacks, and return the stored rows. Running this again adds nothing."""
     orders, seen = materialize_measured(new_orders(files, lines, ledger.read()), "new-orders", orders=F.count("*"))
@@ -122,8 +145,7 @@ def bulk_load(ledger: Table, files: DataFrame, lines: DataFrame) -> list[str]:
 def rebuild(ledger: Table, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Empty the ledger and fill it with the inbox's orders, in one step so that nobody reads it empty."""
     orders = materialize(first_deliveries(files, lines), "delivered-orders")
-    rows = materialize(order_lines_as_ledger_rows(lines_of(orders, lines)), "order-lines")
-    rows, last_id = number_stored_rows(rows, "id", retire_ids(ledger))
+    rows, last_id = _numbered_lines_of(orders, lines, retire_ids(ledger))
     return ledger.replace(rows, **{ID_COUNTER: last_id})
 
 

@@ -16,14 +16,14 @@ from billmill.workspace import materialize, run_together
 
 
 def as_ledger_rows(
-    lines: DataFrame, fields: Sequence[str] = BILLING_FIELDS, drop_placeholders: bool = False
+    lines: DataFrame, fields: Sequence[str] = BILLING_FIELDS, drop_placeholders: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The ``fields`` of extract lines in the ledger's types, after ``file_id``, ``row_no`` and ``order_number``.
 
-    A value that does not fit its type becomes null; no line is lost.
+    A value that does not fit its type becomes null; no line is lost. The ``keep`` columns follow as they are.
     """
     number = order_number("pedido_faturamento").alias("order_number")
-    return lines.select(*LINE_KEY, number, *(_stored(field, drop_placeholders) for field in fields))
+    return lines.select(*LINE_KEY, number, *(_stored(field, drop_placeholders) for field in fields), *keep)
 
 
 def _stored(field: str, drop_placeholders: bool) -> Column | str:
@@ -34,9 +34,9 @@ def _stored(field: str, drop_placeholders: bool) -> Column | str:
     return placeholder_to_null(field).alias(field) if drop_placeholders else field
 
 
-def order_lines_as_ledger_rows(order_lines: DataFrame) -> DataFrame:
+def order_lines_as_ledger_rows(order_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`as_ledger_rows` for lines with an ``order_number``, which is stored in plain digits."""
-    return as_ledger_rows(order_lines.withColumn("pedido_faturamento", F.col("order_number").cast("string")))
+    return as_ledger_rows(order_lines.withColumn("pedido_faturamento", F.col("order_number").cast("string")), keep=keep)
 
 
 def fields_not_stored(lines: DataFrame) -> list[str]:
@@ -153,11 +153,18 @@ def client_slice(ledger: DataFrame, client_code: str) -> DataFrame:
 def differing_ids(ledger: DataFrame, copy: DataFrame) -> DataFrame:
     """Each ``id`` that only one side has, or whose rows differ in a declared column. Null differs from empty text.
 
-    Each side is reduced to a digest per row before the two meet, so no whole row is shuffled.
+    Each side is reduced to a digest per row before the two meet, so no whole row is shuffled. Of the
+    rows outside the range of ids that both sides span, such as newly stored ones, only the id is read.
     """
+    spans = ledger.agg(F.min("id"), F.max("id")).union(copy.agg(F.min("id"), F.max("id")))
+    lows, highs = zip(*spans.collect())
+    in_both_spans = F.lit(False) if None in lows else F.col("id").between(max(lows), min(highs))
+    outside = ledger.select("id").union(copy.select("id")).where(~in_both_spans.eqNullSafe(True))
+
+    ledger, copy = ledger.where(in_both_spans), copy.where(in_both_spans)
     digest = F.unhex(F.md5(F.to_json(F.struct(*LEDGER.names))))
     both = ledger.select("id", digest.alias("wanted")).join(copy.select("id", digest.alias("held")), "id", "full")
-    return both.where("NOT wanted <=> held").select("id").distinct()
+    return both.where("NOT wanted <=> held").select("id").union(outside).distinct()
 
 
 def invoicing_by_order(ledger: DataFrame) -> DataFrame:

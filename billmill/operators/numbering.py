@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billmill.operators.joins import join_lookup
+from billmill.operators.places import PLACE, Choice, join_marks, mark_places, marks_before
+from billmill.workspace import materialize
 
 # A block has at most 2**16 lines, and a range at most 2**21 files or narrower ranges.
 BLOCK_BITS = 16
@@ -40,13 +42,34 @@ def number_stored_rows(stored: DataFrame, name: str, after: int) -> tuple[DataFr
     runs again gives the same numbers. Only one count per file is collected and broadcast.
     """
     placed = stored.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _place")
-    sizes = placed.groupBy("_path").count().toArrow().sort_by("_path")
-    *before, last = accumulate(sizes["count"].to_pylist(), initial=after)
-    offsets = stored.sparkSession.createDataFrame(sizes.set_column(1, "_before", pa.array(before, pa.int64())))
+    offsets, last = _file_offsets(placed.groupBy("_path").count(), after)
     numbered = placed.join(F.broadcast(offsets), "_path").withColumn(name, F.col("_before") + F.col("_place") + 1)
     return numbered.drop("_path", "_place", "_before"), last
 
 
+def pick_numbered(
+    rows: DataFrame, columns: Sequence[str], choose: Choice, name: str, after: int
+) -> tuple[DataFrame, int]:
+    """Like :func:`number_stored_rows` for the rows of :func:`billmill.operators.places.pick_rows`.
+
+    A row's number follows from the marks before it, so only rows that cannot be marked are written first.
+    """
+    marks = mark_places(rows, columns, choose)
+    if marks is None:
+        return number_stored_rows(materialize(choose(rows).drop(*PLACE), "picked-rows"), name, after)
+    offsets, last = _file_offsets(marks.groupBy("_marked_file").agg(F.sum("_marked_rows")), after)
+    marks = marks.join(F.broadcast(offsets), "_marked_file")
+    numbered = join_marks(rows, marks, "inner").withColumn(name, F.col("_before") + marks_before() + 1)
+    return numbered.drop(*PLACE, *marks.columns), last
+
+
+def _file_offsets(counts: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """Turn rows of a file and its count into the file and the number ``_before`` it. Also returns the last number."""
+    sizes = counts.toArrow().sort_by(counts.columns[0])
+    *before, last = accumulate(sizes[1].to_pylist(), initial=after)
+    return counts.sparkSession.createDataFrame(sizes.set_column(1, "_before", pa.array(before, pa.int64()))), last
+
+
 def _lines_before(blocks: DataFrame, file_id: str, within: Sequence[str]) -> DataFrame:
     """Add ``_before``, the sum of ``_lines`` over all earlier blocks."""
 

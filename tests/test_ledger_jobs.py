@@ -14,7 +14,17 @@ from billmill.plans.ledger import format_cells, query_filter, scan_ledger, worki
 from billmill.schema import EXTRACT_ONLY_FIELDS, LEDGER
 from billmill.sources.inputs import read_input, read_inputs
 from billmill.sources.tables import KeyedTable, Table
-from tests.support import assert_matches_sql, extract_file, extract_line, failing, files_below, table, values
+from billmill.workspace import materialize
+from tests.support import (
+    assert_matches_sql,
+    extract_file,
+    extract_line,
+    failing,
+    files_below,
+    shuffled_by_writes,
+    table,
+    values,
+)
 
 
 def test_loads_number_their_rows_without_gaps_and_take_each_line_once(spark, tmp_path):
@@ -83,6 +93,19 @@ def test_a_mirror_follows_every_kind_of_change_and_then_rests(spark, tmp_path):
     assert jobs.sync_mirror(after, mirror) == 0 and files_below(tmp_path) == written
 
 
+def test_a_rebuild_reaches_the_mirror_without_a_shuffle_of_whole_rows(spark, tmp_path):
+    ledger, mirror = jobs.open_ledger(spark, tmp_path / "ledger"), KeyedTable(spark, tmp_path / "copy", ["id"], LEDGER)
+    mirror.append(ledger.append(table(spark, "billed_ledger", [{"id": 5}])))
+    lines = [extract_line(1, row, "7" if row % 3 else "-", tes=str(row)) for row in range(9000)]
+    lines = materialize(table(spark, "extract_lines", lines).coalesce(2), "lines")
+    with shuffled_by_writes(spark) as shuffled:
+        jobs.rebuild(ledger, table(spark, "extract_files", [extract_file(1)]), lines)
+        assert jobs.sync_mirror(ledger.read(), mirror) == 6001
+    assert values(mirror.read(), "id") == list(range(6, 6006))
+    assert values(mirror.read(), "tes") == sorted(str(row) for row in range(9000) if row % 3)
+    assert "tes" not in shuffled
+
+
 def test_whole_rows_are_stored_and_delivered(spark, tmp_path, awkward_dir):
     scan_ledger(spark, awkward_dir, tmp_path)
     scan_ledger(spark, awkward_dir, tmp_path)
