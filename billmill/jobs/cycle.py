@@ -14,7 +14,7 @@ from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.schema import SUMMARY_AMOUNTS
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, KeyedTable, Table
-from billmill.workspace import materialize, run_together
+from billmill.workspace import run_together
 
 CLIENT_MONTH = ("client_folder", "month_year")
 BY_CLIENT = Layout(partition_by=["month_year"], cluster_by=["client_folder"])
@@ -44,8 +44,8 @@ class BillingCycle(Intake):
         self.consolidated_summary = KeyedTable(spark, f"{output}/consolidated_summary", CLIENT_MONTH, layout=BY_CLIENT)
 
     def join_lines(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        """The new orders' whole lines with their client and month, written for this pass only."""
-        return materialize(lines_of(orders, lines, *CLIENT_MONTH), "order-lines")
+        """The new orders' whole lines with their client and month. Each report reads only its own columns."""
+        return lines_of(orders, lines, *CLIENT_MONTH)
 
     def publish(self, orders: DataFrame, order_lines: DataFrame, batch: Batch) -> None:
         """Write the new orders' reports, and add them to their clients' consolidations."""

@@ -1,10 +1,12 @@
 """Taking new orders from the inbox into the ledger."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.jobs.archive import Archive
-from billmill.jobs.ledger import prepare_order_lines
+from billmill.jobs.ledger import prepare_order_lines, prepare_orders
 from billmill.operators.joins import absent_from
 from billmill.operators.ledger import orders_between
 from billmill.operators.orders import (
@@ -14,6 +16,7 @@ from billmill.operators.orders import (
     not_in_ledger,
     without_order_number,
 )
+from billmill.operators.places import has_places
 from billmill.schema import BILLING_FIELDS, require_columns
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, Table
@@ -50,7 +53,7 @@ class Intake:
         self.archive.process(files, lambda taken, batch: self._run_pass(taken, lines, batch))
 
     def join_lines(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        """Write the new orders' whole lines, and return the scan of them that the rest of the pass reads.
+        """The new orders' whole lines, as :meth:`publish` gets them.
 
         The plain intake keeps those lines under their client's name, as ``order_lines``.
         """
@@ -64,16 +67,22 @@ class Intake:
         resumed = self.orders.last_batch(batch.writer) >= batch.number
         # File ids rise with arrival, so this filter lets the scans skip the lines of earlier passes.
         lines = lines.where(F.col("file_id") >= F.lit(files.agg(F.min("file_id")).first()[0]))
+        if not has_places(lines):
+            lines = materialize(lines, "pass-lines")
         orders = self._record_new_orders(files, lines, batch)
         order_lines, _ = run_together(
             self.spark,
             lambda: self.join_lines(orders, lines, batch),
             lambda: self.rejected_lines.append(from_accepted_files(without_order_number(lines), files), batch),
         )
+
+        def prepare_ledger_rows() -> Callable[[], DataFrame]:
+            if resumed:
+                return prepare_order_lines(self.ledger, self._unstored(order_lines))
+            return prepare_orders(self.ledger, orders, lines)
+
         store_orders, _ = run_together(
-            self.spark,
-            lambda: prepare_order_lines(self.ledger, self._unstored(order_lines) if resumed else order_lines),
-            lambda: self.publish(orders, order_lines, batch),
+            self.spark, prepare_ledger_rows, lambda: self.publish(orders, order_lines, batch)
         )
         store_orders()
 

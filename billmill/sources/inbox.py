@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billmill.schema import INPUT_TABLES, REPORT_SOURCE_FIELDS, no_rows
-from billmill.session import WIDE_ROW_SETTINGS, default_settings
+from billmill.session import WIDE_ROW_SETTINGS, default_settings, parquet_writer
 from billmill.sources.files import Folder
 from billmill.sources.inputs import input_path, read_input
 
@@ -46,7 +46,7 @@ class Inbox:
         drop = f"drop-{uuid.uuid4().hex}"
         with default_settings(self.spark, WIDE_ROW_SETTINGS):
             for name, rows in ((LINES, lines), (FILES, files)):
-                rows.to(INPUT_TABLES[name]).write.parquet(f"{self.path}/_aside/{name}/{drop}")
+                parquet_writer(rows.to(INPUT_TABLES[name])).save(f"{self.path}/_aside/{name}/{drop}")
         self._move_in(FILES, drop)
         self.finish_drops()
 
