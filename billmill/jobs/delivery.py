@@ -18,7 +18,6 @@ from billmill.operators.summaries import with_amount_texts
 from billmill.sources.layout import Layout
 from billmill.sources.listings import list_client_folders
 from billmill.sources.tables import Batch, Table
-from billmill.workspace import materialize
 
 RETRY_DELAY_SECONDS = 30
 TARGET = ("target", "target_path")
@@ -49,9 +48,9 @@ class OrderDelivery(Intake):
         self.delivered_detail = self.table("delivered_detail", BY_TARGET)
 
     def join_lines(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
-        """Decide where each new order's report goes, and write its whole lines with that target for this pass."""
+        """Decide where each new order's report goes, and return its lines with that target."""
         deliveries = self.deliveries.append(delivery_targets(orders, self.folders), batch)
-        return materialize(lines_of(deliveries, lines, *TARGET), "order-lines")
+        return lines_of(deliveries, lines, *TARGET)
 
     def publish(self, orders: DataFrame, order_lines: DataFrame, batch: Batch) -> None:
         """Write each new order's detail under its target, and hand it over."""

@@ -5,12 +5,13 @@ archives, so no workbook is ever held in memory. A file appears under its name w
 which makes a repeated or speculative task harmless.
 """
 
+import io
 import posixpath
 import re
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import batched, chain, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
@@ -71,6 +72,14 @@ class Sheet(NamedTuple):
     order: Sequence[str]
 
 
+class _Template(NamedTuple):
+    """What all files of an export share: the ``packed`` fixed parts, their ``entries``, and each sheet's start."""
+
+    packed: bytes
+    entries: list[zipfile.ZipInfo]
+    openings: list[str]
+
+
 def write_workbooks(sheets: Sequence[Sheet], folder: str) -> DataFrame:
     """One row per file, with its ``path`` and the ``row_counts`` of its sheets.
 
@@ -142,13 +151,14 @@ def _write_files(
     """Stream one task's sorted rows of path, sheet and XML into their files."""
     file_system, root = task_file_system(uri)
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    template, create_dir = _template(captions), lru_cache(1)(file_system.create_dir)
 
     def write(path: str, own_rows: Iterable[tuple]) -> dict:
         parent = posixpath.dirname(f"{root}/{path}")
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        file_system.create_dir(parent)
+        create_dir(parent)
         with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            row_counts = _write_archive(stream, captions, own_rows)
+            row_counts = _write_archive(stream, template, own_rows)
         file_system.move(draft, f"{root}/{path}")
         return {"path": path, "row_counts": row_counts}
 
@@ -156,28 +166,41 @@ def _write_files(
         yield pa.RecordBatch.from_pylist(list(written))
 
 
-def _write_archive(stream: pa.NativeFile, captions: dict[str, list[str]], rows: Iterable[tuple]) -> list[int]:
-    """Write one workbook and return the number of rows of each sheet. A sheet without rows keeps its captions."""
-    titles, counts = list(captions.values()), {}
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+def _template(captions: dict[str, list[str]]) -> _Template:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, xml in _package_parts(list(captions)).items():
             archive.writestr(name, xml)
-        for index, own_rows in groupby(rows, itemgetter(1)):
-            counts[index] = _write_sheet(archive, index, titles[index], map(itemgetter(2), own_rows))
-        return [counts.get(index) or _write_sheet(archive, index, title, ()) for index, title in enumerate(titles)]
+        # The bytes are taken before the archive ends them with its directory.
+        return _Template(packed.getvalue(), archive.infolist(), list(map(_sheet_opening, captions.values())))
 
 
-def _write_sheet(archive: zipfile.ZipFile, index: int, captions: list[str], rows: Iterable[str]) -> int:
-    """Write the captions and the rows, and return the number of rows."""
+def _sheet_opening(captions: list[str]) -> str:
+    """A sheet's XML up to and with its row of captions."""
     header = "".join(
         f'<c r="{_column_letters(col_no)}1" s="{CAPTION_STYLE}" t="inlineStr"><is><t>{escape(caption)}</t></is></c>'
         for col_no, caption in enumerate(captions, 1)
     )
-    chunks = batched(starmap(_finished_row, enumerate(chain([header], rows), 1)), ROWS_PER_CHUNK)
+    widths = f'<cols><col min="1" max="{len(captions)}" width="25" customWidth="1"/></cols>'
+    return f'<worksheet xmlns="{MAIN}">{widths}<sheetData>{_finished_row(1, header)}'
+
+
+def _write_archive(stream: pa.NativeFile, template: _Template, rows: Iterable[tuple]) -> list[int]:
+    """Write one workbook and return the number of rows of each sheet. A sheet without rows keeps its captions."""
+    openings, counts = template.openings, {}
+    stream.write(template.packed)
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.filelist.extend(template.entries)
+        for index, own_rows in groupby(rows, itemgetter(1)):
+            counts[index] = _write_sheet(archive, index, openings[index], map(itemgetter(2), own_rows))
+        return [counts.get(index) or _write_sheet(archive, index, start, ()) for index, start in enumerate(openings)]
+
+
+def _write_sheet(archive: zipfile.ZipFile, index: int, opening: str, rows: Iterable[str]) -> int:
+    """Write the opening with the captions and then the rows, and return the number of rows."""
+    chunks = batched(chain([opening], starmap(_finished_row, enumerate(rows, 2))), ROWS_PER_CHUNK)
     first, written = next(chunks), 0
     with archive.open(f"xl/worksheets/sheet{index + 1}.xml", "w", force_zip64=len(first) == ROWS_PER_CHUNK) as part:
-        widths = f'<cols><col min="1" max="{len(captions)}" width="25" customWidth="1"/></cols>'
-        part.write(f'<worksheet xmlns="{MAIN}">{widths}<sheetData>'.encode())
         for chunk in chain([first], chunks):
             written += len(chunk)
             if written > MAX_SHEET_ROWS:

@@ -4,6 +4,7 @@ import pytest
 
 from billmill import workspace
 from billmill.jobs.cycle import BillingCycle
+from billmill.jobs.delivery import OrderDelivery
 from billmill.jobs.ledger import open_ledger
 from billmill.sources.inbox import Inbox
 from tests.support import extract_file, extract_line, shuffled_by_writes, table, values
@@ -31,3 +32,9 @@ def test_the_cycle(spark, tmp_path, inbox, copied):
         BillingCycle(spark, ledger, tmp_path).run(*inbox.extracts())
     assert values(ledger.read(), "id", "tes") == [(1, "0"), (2, "2")]
     assert "tes" not in copied | shuffled
+
+
+def test_the_delivery(spark, tmp_path, inbox, copied):
+    ledger = open_ledger(spark, tmp_path / "ledger")
+    OrderDelivery(spark, ledger, tmp_path, table(spark, "client_folders", [])).run(*inbox.extracts())
+    assert values(ledger.read(), "tes") == ["0", "2"] and "tes" not in copied
