@@ -5,15 +5,16 @@ the words they share. When one name is much longer, its best-fitting part is com
 
 A join on shared words first gives each name a score that it is sure to reach. Lengths, letters and
 pairs of letters then rule out the folders that cannot equal it. Only the comparisons that are left,
-and that no containment decides, go to Python for the ratio of their matching blocks.
+and that no containment decides, go to Python for the ratio of their matching blocks. There a
+cheap ceiling spares that ratio for all that cannot equal the best score of their name.
 """
 
-from difflib import SequenceMatcher
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billmill.functions.block_ratio import block_ratio, ratio_ceilings
 from billmill.functions.columns import ColumnOrName
 from billmill.functions.similarity import fewest_edits, letter_signature
 from billmill.operators.folder_match import ACCEPTED_SCORE, BROADCAST_BYTES, join_by_length, with_targets
@@ -54,7 +55,7 @@ def match_folders_weighted(
     shared = F.array_intersect("name_words", "folder_words")
     shared_at = F.coalesce(F.array_position("name_words", F.get(shared, 0)), F.size("name_words") + 1)
     compared = pairs.select("name_text", "folder_name", "floor", shared_at.alias("shared_at"), F.inline(_comparisons()))
-    compared = compared.where(_weighted(F.lit(100)) >= F.col("floor")).withColumn("score", _weighted(_ratio()))
+    compared = compared.where(_weighted(F.lit(100)) >= F.col("floor")).withColumn("score", _score())
     rank = F.struct(-F.col("score"), "shared_at", "folder_name")
     best = compared.groupBy("name_text").agg(
         F.min_by("folder_name", rank).alias("best_folder"), F.max("score").alias("score")
@@ -163,23 +164,26 @@ def _weighted(ratio: Column) -> Column:
     return F.bround(ratio * F.col("word_weight") * F.col("part_weight"))
 
 
-def _ratio() -> Column:
-    """The percentage of the compared characters that lie in matching blocks."""
-
-    def ratios(lefts: pa.Array, rights: pa.Array, best_parts: pa.Array) -> pa.Array:
-        return pa.array(map(_block_ratio, lefts.to_pylist(), rights.to_pylist(), best_parts.to_pylist()), pa.int32())
-
+def _score() -> Column:
+    """The comparison's weighted ratio. It may be 0 instead where it is below ``floor`` or the name's best score."""
     ship_code_with_tasks()
     left, right = F.col("left"), F.col("right")
     is_perfect = (left == right) | (F.col("best_part") & (left.contains(right) | right.contains(left)))
-    return F.arrow_udf(ratios, "int")(F.when(~is_perfect, left), right, "best_part")
+    return F.arrow_udf(_contending_scores, "double")(
+        "name_text", F.when(~is_perfect, left), right, "best_part", "word_weight", "part_weight", "floor"
+    )
 
 
-def _block_ratio(left: str | None, right: str, best_part: bool) -> int:
-    if left is None:
-        return 100
-    if not best_part:
-        return round(100 * SequenceMatcher(None, left, right).ratio())
-    short, long = sorted((left, right), key=len)
-    starts = {max(block.b - block.a, 0) for block in SequenceMatcher(None, short, long).get_matching_blocks()}
-    return max(_block_ratio(short, long[start : start + len(short)], False) for start in starts)
+def _contending_scores(*columns: pa.Array) -> pa.Array:
+    """Score the most promising comparisons first, so that they rule out the others. A null left text is perfect."""
+    names, lefts, rights, best_parts = (column.to_numpy(zero_copy_only=False).tolist() for column in columns[:4])
+    word_weights, part_weights, floors = (column.to_numpy() for column in columns[4:])
+    ceilings = np.rint(ratio_ceilings(lefts, rights, best_parts) * word_weights * part_weights)
+    contenders = np.flatnonzero(ceilings >= floors)
+    scores, best = np.zeros(len(names)), dict.fromkeys(names, 0)
+    for n in contenders[np.argsort(-ceilings[contenders])].tolist():
+        if ceilings[n] >= best[names[n]]:
+            ratio = 100 if lefts[n] is None else block_ratio(lefts[n], rights[n], best_parts[n])
+            scores[n] = round(ratio * word_weights[n] * part_weights[n])
+            best[names[n]] = max(best[names[n]], scores[n])
+    return pa.array(scores)

@@ -4,8 +4,11 @@ import random
 from difflib import SequenceMatcher
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from billmill.functions.block_ratio import block_ratio, ratio_ceilings
+from billmill.operators import weighted_match
 from billmill.operators.folder_match import BROADCAST_BYTES, match_folders
 from billmill.operators.similar_names import CROWD_SIZE, LONG_NAME, similar_name_pairs
 from billmill.operators.weighted_match import match_folders_weighted
@@ -99,6 +102,22 @@ def test_the_closest_folder_by_weighted_similarity(spark, broadcast_bytes):
     assert values(found, "client_name", "best_folder", "score") == expected
 
 
+@pytest.mark.parametrize("best_part", [False, True])
+def test_no_ratio_exceeds_its_ceiling(best_part):
+    pairs = list(combinations([*made_up_names(60, 9), "ab" * 32, "ba" * 32, "ab" * 33, "alfa " * 60], 2))
+    ceilings = ratio_ceilings(*zip(*pairs), [best_part] * len(pairs))
+    assert all(block_ratio(*pair, best_part) <= ceiling <= 100 for pair, ceiling in zip(pairs, ceilings))
+
+
+def test_blocks_are_matched_only_where_they_can_give_the_best_score(monkeypatch):
+    compared = []
+    monkeypatch.setattr(weighted_match, "block_ratio", lambda *pair: compared.append(pair[1]) or block_ratio(*pair))
+    folders = ["beta obras ltda", "alfo obras e cia sa", "q"]
+    rows = [("alfa obras", "alfa obras", folder, True, 1.0, 0.9, 50.0) for folder in folders]
+    assert weighted_match._contending_scores(*map(pa.array, zip(*rows))).to_pylist() == [0, 81, 0]
+    assert compared == ["alfo obras e cia sa"]
+
+
 @pytest.mark.parametrize("folders", [[], ["?"], ["?", "Ação-Obras", "BETA LTDA"]])
 def test_weighted_match_of_names_without_words(spark, folders):
     names = frame(spark, "client_name", ["", "-", "OBRAS AÇÃO", "qqq/x"])
