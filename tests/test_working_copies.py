@@ -7,6 +7,8 @@ from billmill.jobs.cycle import BillingCycle
 from billmill.jobs.delivery import OrderDelivery
 from billmill.jobs.ledger import open_ledger
 from billmill.sources.inbox import Inbox
+from billmill.streaming.orders import run_intake
+from billmill.streaming.runner import Schedule, watch_folder
 from tests.support import extract_file, extract_line, shuffled_by_writes, table, values
 
 
@@ -38,3 +40,10 @@ def test_the_delivery(spark, tmp_path, inbox, copied):
     ledger = open_ledger(spark, tmp_path / "ledger")
     OrderDelivery(spark, ledger, tmp_path, table(spark, "client_folders", [])).run(*inbox.extracts())
     assert values(ledger.read(), "tes") == ["0", "2"] and "tes" not in copied
+
+
+def test_the_streamed_cycle(spark, tmp_path, inbox, copied):
+    cycle = BillingCycle(spark, open_ledger(spark, tmp_path / "ledger"), tmp_path)
+    lines = watch_folder(spark, inbox.lines_path, inbox.lines().schema)
+    run_intake(lines, inbox.extracts, cycle, Schedule(f"{tmp_path}/progress")).awaitTermination()
+    assert values(cycle.ledger.read(), "tes") == ["0", "2"] and "tes" not in copied
