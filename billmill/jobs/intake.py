@@ -16,7 +16,7 @@ from billmill.operators.orders import (
     not_in_ledger,
     without_order_number,
 )
-from billmill.operators.places import has_places
+from billmill.operators.places import has_places, pick_rows
 from billmill.schema import BILLING_FIELDS, require_columns
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, Table
@@ -70,11 +70,12 @@ class Intake:
         if not has_places(lines):
             lines = materialize(lines, "pass-lines")
         orders = self._record_new_orders(files, lines, batch)
-        order_lines, _ = run_together(
-            self.spark,
-            lambda: self.join_lines(orders, lines, batch),
-            lambda: self.rejected_lines.append(from_accepted_files(without_order_number(lines), files), batch),
-        )
+
+        def record_rejected_lines() -> None:
+            invalid = pick_rows(without_order_number(lines), ["file_id"], lambda rows: from_accepted_files(rows, files))
+            self.rejected_lines.append(invalid, batch)
+
+        order_lines, _ = run_together(self.spark, lambda: self.join_lines(orders, lines, batch), record_rejected_lines)
 
         def prepare_ledger_rows() -> Callable[[], DataFrame]:
             if resumed:
