@@ -14,7 +14,6 @@ from billmill.operators.summaries import as_parts, summarize_with_totals
 from billmill.schema import SUMMARY_AMOUNTS
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, KeyedTable, Table
-from billmill.workspace import run_together
 
 CLIENT_MONTH = ("client_folder", "month_year")
 BY_CLIENT = Layout(partition_by=["month_year"], cluster_by=["client_folder"])
@@ -48,15 +47,15 @@ class BillingCycle(Intake):
         return lines_of(orders, lines, *CLIENT_MONTH)
 
     def publish(self, orders: DataFrame, order_lines: DataFrame, batch: Batch) -> None:
-        """Write the new orders' reports, and add them to their clients' consolidations."""
+        """Write the new orders' reports, and add them to their clients' consolidations.
+
+        The summaries are summed from the written detail, so each line is joined and parsed only once.
+        """
         per_order = (*CLIENT_MONTH, "order_number")
         detail = report_detail(order_lines, keep=(*per_order, *LINE_KEY))
-
-        def write_summaries() -> None:
-            summaries = self.order_summary.append(summarize_with_totals(as_parts(detail), per_order), batch)
-            add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
-
-        run_together(self.spark, write_summaries, lambda: self.order_detail.append(detail, batch))
+        written = self.order_detail.append(detail, batch)
+        summaries = self.order_summary.append(summarize_with_totals(as_parts(written), per_order), batch)
+        add_to_summaries(self.consolidated_summary, summaries.drop("order_number"), batch)
 
     def order_report(self, order_number: int) -> Report:
         """One order's report."""

@@ -18,6 +18,7 @@ from billmill.operators.orders import (
 )
 from billmill.operators.places import has_places, pick_rows
 from billmill.schema import BILLING_FIELDS, require_columns
+from billmill.session import FEW_WIDE_ROWS_SETTINGS, changed_settings, default_settings, fine_splits
 from billmill.sources.layout import Layout
 from billmill.sources.tables import Batch, Table
 from billmill.workspace import materialize, materialize_measured, run_together
@@ -50,7 +51,8 @@ class Intake:
     def run(self, files: DataFrame, lines: DataFrame) -> None:
         """Take in the extracts among ``files`` that no earlier run has."""
         require_columns(lines, BILLING_FIELDS)
-        self.archive.process(files, lambda taken, batch: self._run_pass(taken, lines, batch))
+        with default_settings(self.spark, fine_splits(self.spark)):
+            self.archive.process(files, lambda taken, batch: self._run_pass(taken, lines, batch))
 
     def join_lines(self, orders: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
         """The new orders' whole lines, as :meth:`publish` gets them.
@@ -70,12 +72,8 @@ class Intake:
         if not has_places(lines):
             lines = materialize(lines, "pass-lines")
         orders = self._record_new_orders(files, lines, batch)
-
-        def record_rejected_lines() -> None:
-            invalid = pick_rows(without_order_number(lines), ["file_id"], lambda rows: from_accepted_files(rows, files))
-            self.rejected_lines.append(invalid, batch)
-
-        order_lines, _ = run_together(self.spark, lambda: self.join_lines(orders, lines, batch), record_rejected_lines)
+        self._record_rejected_lines(files, lines, batch)
+        order_lines = self.join_lines(orders, lines, batch)
 
         def prepare_ledger_rows() -> Callable[[], DataFrame]:
             if resumed:
@@ -91,6 +89,11 @@ class Intake:
         """The lines that the ledger lacks, since a pass may have been stopped after it stored its orders."""
         return materialize(not_in_ledger(order_lines, self.ledger.read()), "unstored-lines")
 
+    def _record_rejected_lines(self, files: DataFrame, lines: DataFrame, batch: Batch) -> None:
+        invalid = pick_rows(without_order_number(lines), ["file_id"], lambda rows: from_accepted_files(rows, files))
+        with changed_settings(self.spark, FEW_WIDE_ROWS_SETTINGS):
+            self.rejected_lines.append(invalid, batch)
+
     def _record_new_orders(self, files: DataFrame, lines: DataFrame, batch: Batch) -> DataFrame:
         span = {"lowest": F.min("order_number"), "highest": F.max("order_number")}
         delivered, seen = materialize_measured(first_deliveries(files, lines), "delivered-orders", **span)

@@ -26,7 +26,7 @@ def as_ledger_rows(
     return lines.select(*LINE_KEY, number, *(_stored(field, drop_placeholders) for field in fields), *keep)
 
 
-def _stored(field: str, drop_placeholders: bool) -> Column | str:
+def _stored(field: str, drop_placeholders: bool = False) -> Column | str:
     if field in DATE_FIELDS:
         return parse_date(field).alias(field)
     if field in COUNT_FIELDS:
@@ -36,7 +36,8 @@ def _stored(field: str, drop_placeholders: bool) -> Column | str:
 
 def order_lines_as_ledger_rows(order_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`as_ledger_rows` for lines with an ``order_number``, which is stored in plain digits."""
-    return as_ledger_rows(order_lines.withColumn("pedido_faturamento", F.col("order_number").cast("string")), keep=keep)
+    in_digits = order_lines.withColumn("pedido_faturamento", F.col("order_number").cast("string"))
+    return in_digits.select(*LINE_KEY, "order_number", *map(_stored, BILLING_FIELDS), *keep)
 
 
 def fields_not_stored(lines: DataFrame) -> list[str]:

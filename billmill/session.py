@@ -9,6 +9,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 MAX_NARROW_COLUMNS = 24
 
+SPLITS_PER_CORE = 3
+
 # Billing lines have 30 to 80 columns. The single method that Spark generates for a stage over such
 # rows is so long that the JVM compiles it late or never, so they run in code split by expression.
 # A few open files per task spare the sort before a write into a few folders.
@@ -18,12 +20,17 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+# Split code builds every row before a filter sees it. Where only a few pass, the single method is faster.
+FEW_WIDE_ROWS_SETTINGS = {"spark.sql.codegen.maxFields": "100"}
+
 # Looking each value up in its column's dictionary is the dearest part of writing a wide row.
-# Zstandard finds the same repeats faster, and leaves smaller files.
+# Zstandard finds the same repeats faster, and leaves smaller files. Tasks cannot share a row group,
+# and one of the usual 128 MB would hold some two million lines.
 WIDE_FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
+    "parquet.block.row.count.limit": "20000",
 }
 
 # Spark reads thousands of Parquet rows at a time, which is gigabytes when each row holds a whole file.
@@ -66,6 +73,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def fine_splits(spark: SparkSession) -> dict[str, str]:
+    """Settings that cut a scan into several tasks per core, so that no core waits long for the last of them."""
+    return {"spark.sql.files.minPartitionNum": str(SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
+
+
 def is_wide(rows: DataFrame) -> bool:
     """Whether the rows have about as many columns as billing lines."""
     return len(rows.columns) > MAX_NARROW_COLUMNS
@@ -89,3 +101,17 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply all of ``settings`` to the actions within, and then give the session its own choices back."""
+    chosen = {key: value for key in settings if (value := spark.conf.get(key, None)) not in (None, settings[key])}
+    for key in chosen:
+        spark.conf.set(key, settings[key])
+    try:
+        with default_settings(spark, settings):
+            yield
+    finally:
+        for key, value in chosen.items():
+            spark.conf.set(key, value)
